@@ -106,6 +106,10 @@ class Page:
                 while open_names.pop() != name:
                     ends[open_elements.pop()] = number
 
+    def elements(self) -> list[tuple[int, str, int]]:
+        """Every element as its number, its tag and the number of the tag that closes it."""
+        return [(number, tag, self._ends[number]) for tag, found in self._by_tag.items() for number in found]
+
     def attributes(self, element: int) -> dict[str, str]:
         """The element's attributes, by lower-cased name."""
         body = self._bodies[element]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,6 +31,11 @@ def utc_day(time: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(time) / 86_400).cast("int"))
 
 
+def within_days(time: str, first: date, last: date) -> Column:
+    """Whether ``time`` falls on a UTC day from ``first`` to ``last``, in a form that scans can skip by."""
+    return F.expr(f"{time} BETWEEN TIMESTAMP '{first} 00:00:00Z' AND TIMESTAMP '{last} 23:59:59.999999Z'")
+
+
 def monday(day: Column | str) -> Column:
     """The Monday on or before ``day``."""
     return F.trunc(day, "week")

@@ -29,6 +29,11 @@ def of_runs(rows: DataFrame, runs: Iterable[int] | None) -> DataFrame:
     return rows if runs is None else rows.where(F.col("run_id").isin(list(runs)))
 
 
+def run_ids(rows: DataFrame) -> list[int]:
+    """The runs that occur in ``rows``, in order. There are a few a week, however large each is."""
+    return sorted(run_id for (run_id,) in rows.select("run_id").distinct().collect())
+
+
 def list_pages(captures: DataFrame, modules: Iterable[str] | None = None) -> DataFrame:
     """The captures of product pages, of all modules or the named ones."""
     pages = captures.where("kind = 'list'")

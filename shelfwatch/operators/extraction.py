@@ -69,12 +69,9 @@ def cut_cards(
 
     def read(page: Page, module: str, url: str) -> tuple:
         layout = by_module[module]
-        layout = next((other for piece, other in layout.variants.items() if piece in url), layout)
-        container = page.find(layout.container)
-        elements = [] if container is None else page.find_all(layout.cards, container)
-        wanted = [layout.fields.get(name) for name in names]
-        cards = [tuple([field and page.read(field, card) for field in wanted]) for card in elements]
-        return page.read(PAGE_TITLE), container is not None, cards
+        found, wanted = layout.find_cards(page, url), [layout.fields.get(name) for name in names]
+        cards = [tuple([field and page.read(field, card) for field in wanted]) for card in found or ()]
+        return page.read(PAGE_TITLE), found is not None, cards
 
     card_type = columns(**dict.fromkeys(names, STRING))
     result = columns(title=STRING, has_container=BOOLEAN, cards=ArrayType(card_type))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -68,3 +69,12 @@ def relabel(rows: DataFrame, labels: DataFrame, column: str) -> DataFrame:
     """Replace each ``style_label`` in ``column`` by its ``store_name``; other values stay."""
     named = rows.join(labels, F.col(column) == F.col("style_label"), "left")
     return named.withColumn(column, F.coalesce("store_name", column)).select(*rows.columns)
+
+
+def time_slices(rows: DataFrame, time: str, count: int) -> list[DataFrame]:
+    """Split ``rows`` into ``count`` consecutive spans of ``time``, of equal length, that scans can skip to."""
+    first, last = rows.select(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
+    if first is None:
+        return [rows] * count
+    edges = [F.timestamp_micros(F.lit(first + (last + 1 - first) * step // count)) for step in range(count + 1)]
+    return [rows.where((F.col(time) >= start) & (F.col(time) < end)) for start, end in pairwise(edges)]

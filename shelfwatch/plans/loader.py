@@ -18,22 +18,22 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.times import utc_day
 from shelfwatch.operators import discovery, offers, reports
 from shelfwatch.operators.captures import of_runs
+from shelfwatch.operators.history import same_days
 from shelfwatch.operators.relational import lookup
 from shelfwatch.operators.reports import LOAD_COUNTS, UNIT
 from shelfwatch.shops.modules import ALL_MODULES, Module, module_is
 from shelfwatch.sinks import csv_export
+from shelfwatch.sinks.actions import run_together
 from shelfwatch.sinks.folders import Files, materialize, work_folder
 from shelfwatch.sinks.tables import read_written, replace_partitions, replacing
 from shelfwatch.sources.tables import read_checked
@@ -167,15 +167,16 @@ class SnapshotJob:
                 tables["withheld"] = offers.faulty_shops(outcomes)
                 usable = offers.without_shops(outcomes, tables["withheld"])
             tables["offers"] = offers.first_offers(usable, modules, inputs.labels)
-            self._at_once(
+            writes = (
                 partial(replace_partitions, rows, f"{self.output_dir}/{name}", UNIT, covering=units)
                 for name, rows in tables.items()
             )
+            run_together(self.spark, *writes)
 
             table = read_written(self.spark, f"{self.output_dir}/offers", offers.SNAPSHOT)
             counts = reports.load_counts(inputs.captures, outcomes, usable, table.where(wanted))
-            counts, _ = self._at_once(
-                [partial(materialize, counts, work), partial(self._export, table, wanted, first_load)]
+            counts, _ = run_together(
+                self.spark, partial(materialize, counts, work), partial(self._export, table, wanted, first_load)
             )
             counts.withColumn("loaded_at", F.now()).write.mode("append").parquet(f"{self.output_dir}/loads")
             if log.isEnabledFor(logging.INFO):
@@ -215,12 +216,6 @@ class SnapshotJob:
             F.lit(failed).cast("array<string>").alias("failed_modules"),
         ).write.mode("append").parquet(f"{self.output_dir}/jobs")
 
-    def _at_once(self, actions: Iterable[Callable[[], object]]) -> list:
-        """Run independent Spark actions side by side, so that the small ones fill idle cores."""
-        with ThreadPoolExecutor() as pool:
-            running = [pool.submit(inheritable_thread_target(self.spark)(action)) for action in actions]
-        return [future.result() for future in running]
-
 
 def _is_one_of(units: set[Unit]) -> Column:
     """A filter for ``units`` that scans can prune partitions and row groups by."""
@@ -235,8 +230,4 @@ def _sharing_a_file(table: DataFrame, loaded: DataFrame) -> DataFrame:
     """All offers of the stores and days that ``loaded`` has: earlier runs of a day share its files."""
     day = utc_day("timestamp")
     touched = loaded.select("store", day.alias("day")).distinct()
-    first, last = loaded.select(F.unix_seconds(F.min("timestamp")), F.unix_seconds(F.max("timestamp"))).first()
-    if first is None:
-        return loaded
-    nearby = F.col("timestamp").between(*(F.timestamp_seconds(F.lit(t)) for t in (first - 86_400, last + 86_400)))
-    return lookup(table.where(nearby).withColumn("day", day), touched, ["store", "day"], "left_semi")
+    return lookup(same_days(table, loaded).withColumn("day", day), touched, ["store", "day"], "left_semi")

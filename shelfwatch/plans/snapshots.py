@@ -50,7 +50,7 @@ def all_or_nothing_run(spark: SparkSession, data_dir: str, output_dir: str | Non
     return full_run_snapshot(spark, data_dir, output_dir, strict=True)
 
 
-def module_snapshot(
+def _module_snapshot(
     spark: SparkSession, data_dir: str, output_dir: str | None, name: str, single_export: str | None = None
 ) -> DataFrame:
     """Load every run of the module called ``name``."""
@@ -66,7 +66,7 @@ def platform_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None
 
     Each load replaces the one export, ``exports/platform/platform.csv``.
     """
-    return module_snapshot(spark, data_dir, output_dir, "platform", single_export="platform")
+    return _module_snapshot(spark, data_dir, output_dir, "platform", single_export="platform")
 
 
 def marketplace_snapshot(
@@ -97,109 +97,109 @@ def marketplace_snapshot(
 
 def appliances_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Categories paged until the first error, with struck-out list prices in either currency."""
-    return module_snapshot(spark, data_dir, output_dir, "appliances")
+    return _module_snapshot(spark, data_dir, output_dir, "appliances")
 
 
 def audio_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Dollar prices with US separators; other currencies are booked as 0 'NA'."""
-    return module_snapshot(spark, data_dir, output_dir, "audio")
+    return _module_snapshot(spark, data_dir, output_dir, "audio")
 
 
 def bags_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Browser-rendered pages with relative links; pages that did not finish loading are passed over."""
-    return module_snapshot(spark, data_dir, output_dir, "bags")
+    return _module_snapshot(spark, data_dir, output_dir, "bags")
 
 
 def bazaar_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Multi-vendor collections: the vendor joins the name, and prices come from a worded box."""
-    return module_snapshot(spark, data_dir, output_dir, "bazaar")
+    return _module_snapshot(spark, data_dir, output_dir, "bazaar")
 
 
 def boutique_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clothing with typed old and final prices; failed pages are skipped."""
-    return module_snapshot(spark, data_dir, output_dir, "boutique")
+    return _module_snapshot(spark, data_dir, output_dir, "boutique")
 
 
 def deals_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Shops fetched with retries; the placeholder list price is repaired and counted in ``loads``."""
-    return module_snapshot(spark, data_dir, output_dir, "deals")
+    return _module_snapshot(spark, data_dir, output_dir, "deals")
 
 
 def electronics_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Microdata cards with relative links and defaults for missing names and prices."""
-    return module_snapshot(spark, data_dir, output_dir, "electronics")
+    return _module_snapshot(spark, data_dir, output_dir, "electronics")
 
 
 def fashion_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Prices mixed with instalment terms; shops over their error budget are listed in ``skipped``."""
-    return module_snapshot(spark, data_dir, output_dir, "fashion")
+    return _module_snapshot(spark, data_dir, output_dir, "fashion")
 
 
 def furniture_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Categories paged until the first error, where a price's place in its box says which it is."""
-    return module_snapshot(spark, data_dir, output_dir, "furniture")
+    return _module_snapshot(spark, data_dir, output_dir, "furniture")
 
 
 def gadgets_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Microdata cards without links, with defaults for missing names and prices."""
-    return module_snapshot(spark, data_dir, output_dir, "gadgets")
+    return _module_snapshot(spark, data_dir, output_dir, "gadgets")
 
 
 def hardware_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Shops crawled by menu and pager; one-page subcategories are listed in ``skipped``."""
-    return module_snapshot(spark, data_dir, output_dir, "hardware")
+    return _module_snapshot(spark, data_dir, output_dir, "hardware")
 
 
 def leather_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Lists whose markup depends on the page's address; only the final price is read."""
-    return module_snapshot(spark, data_dir, output_dir, "leather")
+    return _module_snapshot(spark, data_dir, output_dir, "leather")
 
 
 def linens_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """A fixed set of long category pages with best and old prices."""
-    return module_snapshot(spark, data_dir, output_dir, "linens")
+    return _module_snapshot(spark, data_dir, output_dir, "linens")
 
 
 def mall_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Pages whose title tells an error page, with prices in a free-text box."""
-    return module_snapshot(spark, data_dir, output_dir, "mall")
+    return _module_snapshot(spark, data_dir, output_dir, "mall")
 
 
 def menswear_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Endless-scroll pages; products that show no price are kept."""
-    return module_snapshot(spark, data_dir, output_dir, "menswear")
+    return _module_snapshot(spark, data_dir, output_dir, "menswear")
 
 
 def nursery_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Single-page shops; one that loses a page loses its run and is listed in ``skipped``."""
-    return module_snapshot(spark, data_dir, output_dir, "nursery")
+    return _module_snapshot(spark, data_dir, output_dir, "nursery")
 
 
 def office_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Supply shops whose price box holds one price, or a new and an old one."""
-    return module_snapshot(spark, data_dir, output_dir, "office")
+    return _module_snapshot(spark, data_dir, output_dir, "office")
 
 
 def phones_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Handset catalogues with one price and a relative link."""
-    return module_snapshot(spark, data_dir, output_dir, "phones")
+    return _module_snapshot(spark, data_dir, output_dir, "phones")
 
 
 def rewards_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Loyalty shops, where every card shows a member price and a list price."""
-    return module_snapshot(spark, data_dir, output_dir, "rewards")
+    return _module_snapshot(spark, data_dir, output_dir, "rewards")
 
 
 def telecom_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Devices whose price stands in a sales phrase or in the contract wording."""
-    return module_snapshot(spark, data_dir, output_dir, "telecom")
+    return _module_snapshot(spark, data_dir, output_dir, "telecom")
 
 
 def travel_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Packages on portals, told apart by their link and booked under their agency's name."""
-    return module_snapshot(spark, data_dir, output_dir, "travel")
+    return _module_snapshot(spark, data_dir, output_dir, "travel")
 
 
 def vintage_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Grid pages whose cards carry their own link."""
-    return module_snapshot(spark, data_dir, output_dir, "vintage")
+    return _module_snapshot(spark, data_dir, output_dir, "vintage")

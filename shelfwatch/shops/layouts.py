@@ -7,14 +7,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field, replace
 
-from shelfwatch.functions.markup import Field, Step
+from shelfwatch.functions.markup import Field, Page, Step
 
 
 @dataclass(frozen=True)
 class Layout:
     """The cards are all ``cards`` descendants of ``container``, or of the page if it is empty.
 
-    ``variants`` maps a piece of url to the layout that pages with such a url use instead.
+    ``variants`` maps a piece of url to the container and cards that pages with such a url use instead.
     """
 
     cards: Step
@@ -22,6 +22,12 @@ class Layout:
     container: tuple[Step, ...] = ()
     variants: dict[str, Layout] = field(default_factory=dict)
 
+    def find_cards(self, page: Page, url: str) -> list[int] | None:
+        """The cards of the page at ``url``, in document order; None if it lacks the container."""
+        layout = next((other for piece, other in self.variants.items() if piece in url), self)
+        container = page.find(layout.container)
+        return None if container is None else page.find_all(layout.cards, container)
+
     def unless_url_has(self, *pieces: str, **changes: object) -> Layout:
         """This layout, but with ``changes`` on pages whose url contains one of ``pieces``."""
         return replace(self, variants=dict.fromkeys(pieces, replace(self, **changes)))

@@ -87,12 +87,13 @@ def work_folder(spark: SparkSession) -> Iterator[str]:
         yield path
 
 
-def materialize(rows: DataFrame, folder: str) -> DataFrame:
+def materialize(rows: DataFrame, folder: str, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once into a new table in ``folder`` and read them from there.
 
     Unlike a cache, the table outlives any executor, cuts the lineage, lets readers prune
-    columns and tells the planner its true size.
+    columns and tells the planner its true size. It is read by ``spark`` if that is given: a
+    micro-batch belongs to a session of its own, in which adaptive execution may be off.
     """
     path = f"{folder}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return (spark or rows.sparkSession).read.schema(rows.schema).parquet(path)

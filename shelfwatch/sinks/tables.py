@@ -20,10 +20,15 @@ from pyspark.sql.types import StructType
 from shelfwatch.sinks.folders import Files
 
 
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """No rows, in a form that the optimizer sees through and drops from joins and unions."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def read_written(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The table at ``path`` with the columns of ``schema``; empty if it was never written."""
     if not Files(spark, path).exists(path):
-        return spark.createDataFrame([], schema).limit(0)
+        return empty_table(spark, schema)
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
@@ -52,15 +57,6 @@ def write_once(rows: DataFrame, path: str) -> None:
         replace_table(rows, path)
 
 
-def append_partitions(rows: DataFrame, path: str, by: Sequence[str]) -> None:
-    """Add the partitions that the table lacks and leave those that it has, so repeats add nothing."""
-    files = Files(rows.sparkSession, path)
-    with files.scratch(path) as scratch:
-        for partition in _stage(rows, files, f"{scratch}/rows", by):
-            if not files.exists(f"{path}/{partition}"):
-                files.move(f"{scratch}/rows/{partition}", f"{path}/{partition}")
-
-
 def replace_partitions(
     rows: DataFrame, path: str, by: Sequence[str], covering: Iterable[Sequence[int | str]] = ()
 ) -> None:
