@@ -44,6 +44,7 @@ OPTIONS = {
     "strict": ("--strict", {"action": "store_true", "help": "withhold every shop that has a fault"}),
     "reload": ("--reload", {"action": "store_true", "help": "redo finished work"}),
     "day": ("--day", {"type": date.fromisoformat, "help": "a UTC day, as YYYY-MM-DD"}),
+    "archive_dir": ("--archive", {"help": "a folder of CSV exports to read instead of the export_files table"}),
     "sellers_file": ("--sellers", {"help": "a text file with a seller per line"}),
 }
 

@@ -23,18 +23,24 @@ DOCUMENT = -1
 # The elements that the HTML standard gives no content.
 VOID_ELEMENTS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
-_TAG_BODY = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?+|'[^']*+'?+)?+)*+"""
+_TAG_BODY = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"?+|'[^']*+'?+|)[^>=]*+)*+"""
 _MARKUP = re.compile(
-    rf"""<(?: (script|style)(?=[\s/>]){_TAG_BODY}>.*?(?:</\1(?=[\s/>])[^>]*+>?|\Z)
-            | (/?[a-z][^\s/>]*+)({_TAG_BODY})>
+    rf"""<(?: [sS](?i:cript)(?=[\s/>]){_TAG_BODY}>(?:[^<]++|<(?!/(?i:script)[\s/>]))*+
+            | [sS](?i:tyle)(?=[\s/>]){_TAG_BODY}>(?:[^<]++|<(?!/(?i:style)[\s/>]))*+
+            | (/?[a-zA-Z][^\s/>]*+)({_TAG_BODY})>
             | !--.*?(?:-->|\Z)
-            | /?[a-z].*
+            | /?[a-zA-Z].*
             | [!?/][^>]*+>? )""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+    re.ASCII | re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
-_UNQUOTED_END = re.compile(r"""=\s*[^\s"']+\Z""", re.ASCII)
+_UNQUOTED_END = re.compile(r"""=\s*[^\s"'=]+\Z""", re.ASCII)
 _ENTITY = re.compile(r"&(#[0-9]+;?|#[xX][0-9a-fA-F]+;?|[A-Za-z0-9]+[;=]?)")
+_LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+
+# Pages repeat the same few start tags, so their attributes are remembered from page to page.
+_KNOWN_ATTRIBUTES: dict[str, dict[str, str]] = {}
+_MAX_KNOWN_ATTRIBUTES = 4096
 
 
 class Step(NamedTuple):
@@ -68,11 +74,21 @@ class Field(NamedTuple):
     fallback: Field | None = None
 
 
-def _decode_attribute(value: str) -> str:
-    """Decode entities, but leave query strings such as '?a=1&copy=2' as they are."""
-    if "&" not in value:
-        return value
-    return _ENTITY.sub(lambda m: unescape(m[0]) if m[1][0] == "#" or m[1] in html5 else m[0], value)
+def _decode(text: str) -> str:
+    """Decode entities. A character number is shortened first, as ``int`` refuses thousands of digits."""
+    return unescape(_LONG_NUMBER.sub(r"&#\1", text))
+
+
+def _parse_attributes(body: str) -> dict[str, str]:
+    """Entities are decoded, but query strings such as '?a=1&copy=2' stay as they are."""
+    found = {name.lower(): double or single or bare for name, double, single, bare in _ATTRIBUTE.findall(body)}
+    if "&" in body:
+        for name, value in found.items():
+            found[name] = _ENTITY.sub(lambda m: _decode(m[0]) if m[1][0] == "#" or m[1] in html5 else m[0], value)
+    if len(_KNOWN_ATTRIBUTES) >= _MAX_KNOWN_ATTRIBUTES:
+        _KNOWN_ATTRIBUTES.clear()
+    _KNOWN_ATTRIBUTES[body] = found
+    return found
 
 
 class Page:
@@ -80,31 +96,27 @@ class Page:
 
     def __init__(self, html: str | None) -> None:
         parts = _MARKUP.split(html or "")
-        names = parts[2::4]
-        self._texts, self._bodies = parts[0::4], parts[3::4]
-        self._ends = ends = [len(names)] * (len(names) + 1)
-        self._by_tag: dict[str, list[int]] = defaultdict(list)
-        self._matches: dict[Step, list[int]] = {}
-        self._attributes: dict[str, dict[str, str]] = {}
-
-        open_names: list[str] = []
-        open_elements: list[int] = []
+        names, bodies = parts[1::3], parts[2::3]
+        ends, by_tag = [len(names)] * (len(names) + 1), defaultdict(list)
+        unclosed, stack = defaultdict(list), []
         for number, name in enumerate(names):
             if name is None:
                 continue
             name = name.lower()
             if name[0] != "/":
-                self._by_tag[name].append(number)
-                body = self._bodies[number]
-                if name in VOID_ELEMENTS or (body[-1:] == "/" and not _UNQUOTED_END.search(body)):
+                by_tag[name].append(number)
+                if name in VOID_ELEMENTS or (bodies[number][-1:] == "/" and not _UNQUOTED_END.search(bodies[number])):
                     ends[number] = number
                 else:
-                    open_names.append("/" + name)
-                    open_elements.append(number)
-            elif open_names and (name == open_names[-1] or name in open_names):
-                ends[open_elements.pop()] = number
-                while open_names.pop() != name:
-                    ends[open_elements.pop()] = number
+                    namesakes = unclosed[name]
+                    namesakes.append(number)
+                    stack.append(namesakes)
+            elif namesakes := unclosed[name[1:]]:
+                while (inner := stack.pop()) is not namesakes:
+                    ends[inner.pop()] = number
+                ends[namesakes.pop()] = number
+        self._texts, self._bodies, self._ends, self._by_tag = parts[0::3], bodies, ends, by_tag
+        self._matches: dict[Step, list[int]] = {}
 
     def elements(self) -> list[tuple[int, str, int]]:
         """Every element as its number, its tag and the number of the tag that closes it."""
@@ -113,18 +125,13 @@ class Page:
     def attributes(self, element: int) -> dict[str, str]:
         """The element's attributes, by lower-cased name."""
         body = self._bodies[element]
-        if body not in self._attributes:
-            self._attributes[body] = {
-                name.lower(): _decode_attribute(double or single or bare)
-                for name, double, single, bare in _ATTRIBUTE.findall(body)
-            }
-        return self._attributes[body]
+        return _KNOWN_ATTRIBUTES.get(body) or _parse_attributes(body)
 
     def text(self, element: int) -> str:
         """All text within the element, white space as written."""
         pieces = self._texts[element + 1 : self._ends[element] + 1]
         joined = "".join(pieces)
-        return "".join(map(unescape, pieces)) if "&" in joined else joined
+        return "".join(map(_decode, pieces)) if "&" in joined else joined
 
     def find_all(self, step: Step, within: int = DOCUMENT) -> list[int]:
         """All descendants that the step accepts, nested ones too, in document order."""
@@ -133,31 +140,41 @@ class Page:
 
     def find(self, path: tuple[Step, ...], within: int = DOCUMENT) -> int | None:
         """Follow ``path`` without backtracking: each step looks only inside the step before."""
-        for step in path:
-            matches = self._matching(step)
-            place = bisect_right(matches, within) + step.nth - 1
-            if place >= len(matches) or matches[place] >= self._ends[within]:
-                return None
-            within = matches[place]
-        return within
+        return self._follow(path, [within])[0]
 
     def read(self, field: Field, within: int = DOCUMENT) -> str | None:
         """The field's value, or None if its element or attribute is missing."""
-        element = self.find(field.path, within)
-        if element is not None:
-            if field.attribute is None:
-                return self.text(element)
-            if (value := self.attributes(element).get(field.attribute)) is not None:
-                return value
-        return self.read(field.fallback, within) if field.fallback else None
+        return self.read_each(field, [within])[0]
+
+    def read_each(self, field: Field, elements: list[int]) -> list[str | None]:
+        """``read`` within each of ``elements``."""
+        found, attribute = self._follow(field.path, elements), field.attribute
+        if attribute is None:
+            values = [None if e is None else self.text(e) for e in found]
+        else:
+            values = [None if e is None else self.attributes(e).get(attribute) for e in found]
+        if field.fallback:
+            return [self.read(field.fallback, e) if value is None else value for e, value in zip(elements, values)]
+        return values
+
+    def _follow(self, path: tuple[Step, ...], elements: list[int | None]) -> list[int | None]:
+        ends = self._ends
+        for step in path:
+            matches, skipped = self._matching(step), step.nth - 1
+            elements = [
+                inner if e is not None and (inner := matches[bisect_right(matches, e) + skipped]) < ends[e] else None
+                for e in elements
+            ]
+        return elements
 
     def _matching(self, step: Step) -> list[int]:
+        """The elements that a step accepts, followed by ``nth`` numbers that lie inside no element."""
         matches = self._matches.get(step)
         if matches is None:
             matches = self._by_tag.get(step.tag, [])
             if step.css_class or step.attribute:
                 clue, bodies = step.css_class or step.value or "", self._bodies
-                likely = (e for e in matches if clue in bodies[e] or "&" in bodies[e])
+                likely = [e for e in matches if clue in bodies[e] or "&" in bodies[e]]
                 matches = [e for e in likely if step.accepts(self.attributes(e))]
-            self._matches[step] = matches
+            matches = self._matches[step] = matches + [self._ends[DOCUMENT]] * step.nth
         return matches

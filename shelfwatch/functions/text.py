@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -64,6 +66,11 @@ def trim_space(text: Column) -> Column:
     return F.regexp_replace(text, rf"\A{SPACE}++|(?<!{SPACE}){SPACE}++\z", "")
 
 
+def ascii_lower(text: Column | str) -> Column:
+    """Lower-case A to Z. Spark's ``lower`` takes seconds in every new JVM to build its Unicode tables."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def match_name(product: Column) -> Column:
     """The spelling under which shops' names are compared: 'Sillón  "XL"' is 'sillon xl'.
 
@@ -79,7 +86,7 @@ def match_name(product: Column) -> Column:
         F.lit(True),
     )
     unmarked = F.regexp_replace(decomposed, r"\p{M}+", "")
-    return F.lower(F.trim(F.regexp_replace(unmarked, "[^A-Za-z0-9]+", " ")))
+    return F.trim(F.regexp_replace(ascii_lower(unmarked), "[^a-z0-9]+", " "))
 
 
 def identifies_product(name: Column) -> Column:

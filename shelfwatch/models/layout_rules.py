@@ -11,11 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from shelfwatch.functions.markup import Page
+from shelfwatch.functions.markup import Field, Page, Step
 from shelfwatch.functions.prices import inferred_price
 from shelfwatch.functions.statuses import OK
 from shelfwatch.functions.text import delete, match_name
@@ -24,7 +24,7 @@ from shelfwatch.operators.competition import with_match_name
 from shelfwatch.operators.extraction import layouts_of, read_pages
 from shelfwatch.operators.relational import keep_first, lookup
 from shelfwatch.operators.series import priced
-from shelfwatch.shops.layouts import Layout, having, text
+from shelfwatch.shops.layouts import Layout, having
 from shelfwatch.sinks.folders import materialize, output_folder, work_folder
 from shelfwatch.sinks.tables import replace_table
 from shelfwatch.sources.schemas import INT, STRING, columns
@@ -38,30 +38,37 @@ MAX_TAGS_IN_PHRASE = 8
 # How far, as a factor, a price may have moved since it was last seen.
 PRICE_TOLERANCE = 1.25
 
-_SELECTOR = columns(tag=STRING, attribute=STRING, value=STRING)
-_ELEMENTS = columns(elements=ArrayType(columns(start=INT, end=INT, phrase=STRING, selectors=ArrayType(_SELECTOR))))
+# An element without text may name its product in one of these.
+CAPTION_ATTRIBUTES = ("title", "alt")
+
+_SELECTORS = ArrayType(columns(tag=STRING, attribute=STRING, value=STRING))
+_ELEMENT = columns(start=INT, end=INT, phrase=STRING, read_from=STRING, selectors=_SELECTORS)
 
 
 def _unread_elements(captures: DataFrame, current: Mapping[str, Layout]) -> DataFrame:
-    """A row per element of the loaded pages on which the ``current`` layouts find no card."""
+    """A row per element of the loaded pages on which the ``current`` layouts find no card.
+
+    Its ``phrase`` is its text, or the attribute that ``read_from`` names.
+    """
 
-    def read(page: Page, layout_name: str, url: str) -> tuple:
-        if layout_name in current and current[layout_name].find_cards(page, url):
+    def describe(page: Page, start: int, tag: str, end: int) -> tuple:
+        attributes = page.attributes(start)
+        phrase, read_from = page.text(start).strip() if end - start <= MAX_TAGS_IN_PHRASE else "", None
+        if not phrase:
+            read_from = next((name for name in CAPTION_ATTRIBUTES if attributes.get(name)), None)
+            phrase = attributes.get(read_from)
+        tests = {*attributes.items(), *(("class", token) for token in attributes.get("class", "").split())}
+        return start, end, phrase, read_from, [(tag, None, None), *((tag, *test) for test in sorted(tests))]
+
+    def read(page: Page, layout: str, url: str) -> tuple:
+        if layout in current and current[layout].find_cards(page, url):
             return ([],)
-        elements = [
-            (
-                start,
-                end,
-                page.text(start) if end - start <= MAX_TAGS_IN_PHRASE else None,
-                [(tag, None, None), *((tag, *pair) for pair in page.attributes(start).items())],
-            )
-            for start, tag, end in page.elements()
-        ]
-        return (elements,)
+        return ([describe(page, *element) for element in page.elements()],)
 
     loaded = list_pages(captures).where(F.col("status") == OK)
     pages = loaded.selectExpr("capture_id", *SHOP, "module AS layout", "url", "html")
-    unread = read_pages(pages, read, _ELEMENTS, using=("layout", "url")).where("size(elements) > 0")
+    described = read_pages(pages, read, columns(elements=ArrayType(_ELEMENT)), using=("layout", "url"))
+    unread = described.where("size(elements) > 0")
     return unread.dropDuplicates(["capture_id"]).selectExpr("capture_id", *SHOP, "inline(elements)")
 
 
@@ -85,10 +92,12 @@ def _mark_examples(elements: DataFrame, known: DataFrame) -> DataFrame:
     """
     page = Window.partitionBy("capture_id")
     ahead, behind = page.orderBy(F.desc("start")), page.orderBy("start")
-    named = elements.withColumn("letters", delete(match_name(F.col("phrase")), " ")).join(known, "letters", "left")
+    # Most elements have no phrase. Each page's get a key of their own that no name has, to spread the join.
+    letters = F.nvl2("phrase", delete(match_name(F.col("phrase")), " "), F.expr("'#' || capture_id"))
+    named = lookup(elements.withColumn("letters", letters), known, ["letters"])
     is_name = F.isnotnull("prices")
 
-    def nearest(condition: Column, value: Column, window) -> Column:
+    def nearest(condition: Column, value: Column, window: WindowSpec) -> Column:
         return F.last(F.when(condition, value), ignorenulls=True).over(window)
 
     following = F.lag("name").over(ahead)
@@ -96,7 +105,8 @@ def _mark_examples(elements: DataFrame, known: DataFrame) -> DataFrame:
     placed = (
         named.withColumn("name", nearest(is_name, F.struct("start", "letters", "prices"), ahead))
         .withColumn("other_name_at", F.when(is_name & (following["letters"] != F.col("letters")), following["start"]))
-        .withColumns({"other_name_at": F.min("other_name_at").over(ahead), "telling": F.max("other_name_at").over(page)})
+        .withColumn("telling", F.max("other_name_at").over(page))
+        .withColumn("other_name_at", F.min("other_name_at").over(ahead))
         .where("telling IS NOT NULL")
         .withColumn("holds_one", F.expr("name.start < end AND end <= coalesce(other_name_at, end)"))
         .withColumn("is_card", F.col("holds_one") & (F.coalesce(enclosed, F.lit(0)) <= F.col("start")))
@@ -107,7 +117,7 @@ def _mark_examples(elements: DataFrame, known: DataFrame) -> DataFrame:
     is_price = F.exists("card.prices", lambda price: amount.between(price / PRICE_TOLERANCE, price * PRICE_TOLERANCE))
     role = F.when(F.col("is_card"), "card").when(is_name, "name").when(is_price, "price")
     card = F.expr("if(start < card.end, card.start, NULL)")
-    return placed.select("capture_id", *SHOP, "start", "selectors", card.alias("card"), role.alias("role"))
+    return placed.select("capture_id", *SHOP, "start", "selectors", "read_from", card.alias("card"), role.alias("role"))
 
 
 def _elect(examples: DataFrame) -> DataFrame:
@@ -123,17 +133,18 @@ def _elect(examples: DataFrame) -> DataFrame:
     fields = (
         votes.where("start > card")
         .groupBy("capture_id", "card", *SHOP, "selector")
-        .agg(F.min_by("role", "start").alias("role"))
+        .agg(F.min_by("role", "start").alias("role"), F.min_by("read_from", "start").alias("read_from"))
         .where("role IS NOT NULL")
-        .groupBy(*SHOP, "selector", "role")
+        .groupBy(*SHOP, "selector", "role", "read_from")
         .agg(F.count("*").alias("agreeing"))
     )
     totals = examples.where("role = 'card'").groupBy(*SHOP).agg(F.count("*").alias("examples"))
     scored = lookup(cards.where("agreeing > 0").unionByName(fields, True), totals, SHOP, "inner").withColumn(
         "score", F.expr("2 * agreeing / (examples + coalesce(matches, examples))")
     )
-    best = keep_first(scored, [*SHOP, "role"], [F.desc("score"), F.isnull("selector.attribute"), "selector"])
-    return best.select(*SHOP, "role", "selector.*", "examples", "agreeing", "score")
+    order = [F.desc("score"), "read_from", F.isnull("selector.attribute"), "selector"]
+    best = keep_first(scored, [*SHOP, "role"], order)
+    return best.select(*SHOP, "role", "selector.*", "read_from", "examples", "agreeing", "score")
 
 
 def propose_rules(captures: DataFrame, offers: DataFrame, current: Mapping[str, Layout], work: str) -> DataFrame:
@@ -143,8 +154,11 @@ def propose_rules(captures: DataFrame, offers: DataFrame, current: Mapping[str,
 
 def layout_from(proposals: Iterable[Row]) -> Layout:
     """One shop's proposals as a layout that ``cut_cards`` can try out."""
-    steps = {row.role: having(row.tag, row.attribute, row.value) for row in proposals}
-    return Layout(cards=steps.pop("card"), fields={role: text(step) for role, step in steps.items()})
+    fields = {}
+    for row in proposals:
+        step = Step(row.tag, row.value) if row.attribute == "class" else having(row.tag, row.attribute, row.value)
+        fields[row.role] = Field((step,), row.read_from)
+    return Layout(cards=fields.pop("card").path[0], fields=fields)
 
 
 def layout_rule_learning(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwatch.functions.text import ascii_lower
 from shelfwatch.models.training import fit_and_save, hold_out, report_quality, term_vectors, with_terms
 from shelfwatch.operators.asof import in_pesos
 from shelfwatch.operators.medians import exact_median
 from shelfwatch.operators.series import daily_closes
-from shelfwatch.sinks.folders import output_folder
+from shelfwatch.sinks.folders import materialize, output_folder, work_folder
 from shelfwatch.sinks.tables import replace_table
 from shelfwatch.sources.tables import read_table
 
@@ -21,9 +22,9 @@ PENALTY = 30.0
 MAX_LOG_PRICE = 700.0
 
 
-def typical_prices(offers: DataFrame, rates: DataFrame) -> DataFrame:
+def typical_prices(offers: DataFrame, rates: DataFrame, work: str) -> DataFrame:
     """Each distinct ``product`` with the median of its daily peso prices as ``actual``; null without any."""
-    prices = in_pesos(daily_closes(offers), rates).groupBy("product", "price_pesos").count()
+    prices = materialize(in_pesos(daily_closes(offers), rates).groupBy("product", "price_pesos").count(), work)
     medians = exact_median(prices, ["product"], "price_pesos").withColumnRenamed("median", "actual")
     return offers.select("product").distinct().join(medians, "product", "left")
 
@@ -31,20 +32,21 @@ def typical_prices(offers: DataFrame, rates: DataFrame) -> DataFrame:
 def estimate_prices(products: DataFrame, folder: str) -> DataFrame:
     """Add the ``estimate`` of a ridge regression of the logarithm of ``actual`` on the name's terms."""
     examples = replace_table(with_terms(products), f"{folder}/examples")
-    examples, size = hold_out(examples, "actual", F.lower("product"))
+    examples, size = hold_out(examples, "actual", ascii_lower("product"))
     if not size:
         return examples.drop("terms").withColumn("estimate", F.lit(None).cast("double"))
 
-    def bounded(log_price):
+    def bounded(log_price: Column) -> Column:
         return F.greatest(F.least(log_price, F.lit(MAX_LOG_PRICE)), F.lit(-MAX_LOG_PRICE))
 
     training = examples.where("actual IS NOT NULL AND NOT held_out").withColumn("label", bounded(F.log("actual")))
     regression = LinearRegression(solver="l-bfgs", regParam=PENALTY / size, standardization=False, maxIter=25)
-    model = fit_and_save([term_vectors(min_names=3), regression], training, folder)
+    model = fit_and_save([term_vectors(min_names=min(3, size)), regression], training, folder)
     estimate = F.exp(bounded(F.col("prediction")))
     estimated = model.transform(examples).select("product", "actual", "held_out", estimate.alias("estimate"))
 
-    guessed = estimated.where("held_out").withColumn("guess", training.select(F.percentile_approx("actual", 0.5)).scalar())
+    median = training.select(F.percentile_approx("actual", 0.5)).scalar()
+    guessed = estimated.where("held_out").withColumn("guess", median)
     figures = guessed.selectExpr(
         "count(*) AS held_out",
         "avg(abs(ln(estimate / actual))) AS log_error",
@@ -56,5 +58,6 @@ def estimate_prices(products: DataFrame, folder: str) -> DataFrame:
 
 def price_from_name_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn what the words of a name say about its price, and estimate one for every product."""
-    products = typical_prices(read_table(spark, data_dir, "offer_history"), read_table(spark, data_dir, "fx_rates"))
-    return estimate_prices(products, output_folder(spark, output_dir, "name_prices"))
+    offers, rates = read_table(spark, data_dir, "offer_history"), read_table(spark, data_dir, "fx_rates")
+    with work_folder(spark) as work:
+        return estimate_prices(typical_prices(offers, rates, work), output_folder(spark, output_dir, "name_prices"))

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions.prices import DOLLARS
 from shelfwatch.models.training import report_quality, score_chance
-from shelfwatch.operators.relational import lookup
 from shelfwatch.operators.series import SERIES, along_series, daily_closes
 from shelfwatch.sinks.folders import materialize, output_folder, work_folder
 from shelfwatch.sinks.tables import replace_table
@@ -18,8 +17,8 @@ FEATURES = {
     "own_odds": "ln((changes + 1) / (closes - changes + 3))",
     "store_odds": "ln((store_changes + 1) / (store_comparisons - store_changes + 4))",
     "steady_for": "ln(1 + date_diff(day, steady_since))",
-    "just_rose": "double(step > 0)",
-    "just_fell": "double(step < 0)",
+    "just_rose": "if(step > 0, 1, 0)",
+    "just_fell": "if(step < 0, 1, 0)",
     "looks_misread": "double(abs(ln(price) - usual) > 1.5)",
     "on_sale": "double(list_price > price)",
     "fresh_sale": "if(list_price > price, 1 - sale_share, 0)",
@@ -31,12 +30,12 @@ FEATURES = {
 def _track_records(closes: DataFrame) -> DataFrame:
     """Each close with its series' past, and the ``next_day`` and whether the price had ``changed`` by then."""
     series, price = along_series(), F.col("price")
-    stepped = closes.withColumn("step", F.coalesce(F.log(price) - F.log(F.lag(price).over(series)), F.lit(0.0)))
+    stepped = closes.withColumn("step", price - F.lag(price).over(series))
     return stepped.withColumns(
         {
             "closes": F.count("*").over(series),
             "changes": F.count_if(F.expr("step != 0")).over(series),
-            "steady_since": F.coalesce(F.max(F.expr("if(step != 0, day, NULL)")).over(series), F.min("day").over(series)),
+            "steady_since": F.max(F.expr("if(step = 0, NULL, day)")).over(series),
             "usual": F.avg(F.log(price)).over(series),
             "sale_share": F.avg(F.expr("int(list_price > price)")).over(series),
             "next_day": F.lead("day").over(series),
@@ -45,14 +44,15 @@ def _track_records(closes: DataFrame) -> DataFrame:
     )
 
 
-def _with_features(records: DataFrame) -> DataFrame:
+def _with_features(records: DataFrame, work: str) -> DataFrame:
     so_far = Window.partitionBy("store").orderBy("day")
     store_days = records.groupBy("store", "day").agg(
         F.sum(F.count_if(F.expr("step != 0"))).over(so_far).alias("store_changes"),
         F.sum(F.count_if(F.expr("closes > 1"))).over(so_far).alias("store_comparisons"),
     )
     features = (f"{formula} AS {name}" for name, formula in FEATURES.items())
-    return lookup(records, store_days, ["store", "day"], "inner").selectExpr(*SERIES, "next_day", "changed", *features)
+    informed = records.join(materialize(store_days, work), ["store", "day"])
+    return informed.selectExpr(*SERIES, "next_day", "changed", *features)
 
 
 def _ranking_quality(scored: DataFrame) -> DataFrame:
@@ -78,7 +78,7 @@ def forecast_changes(offers: DataFrame, folder: str) -> DataFrame:
     with work_folder(offers.sparkSession) as work:
         records = materialize(_track_records(daily_closes(offers, with_list_price=True)), work)
         test_day = F.lit(records.select(F.max("day")).first()[0])
-        examples, next_day = _with_features(records), F.col("next_day")
+        examples, next_day = _with_features(records, work), F.col("next_day")
         scored = score_chance(
             examples.where(next_day == test_day), examples.where(next_day < test_day), list(FEATURES), "changed", folder
         )

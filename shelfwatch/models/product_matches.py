@@ -37,7 +37,8 @@ def _likeness(a: Column, b: Column) -> dict[str, Column]:
 
 def score_pairs(pairs: DataFrame, folder: str) -> DataFrame:
     """Each pair with the chance, as ``score``, that its names are one article; unreviewed pairs too."""
-    named = pairs.select("pair_id", "same_article", *(match_name(F.col(f"product_{side}")).alias(side) for side in "ab"))
+    names = (match_name(F.col(f"product_{side}")).alias(side) for side in "ab")
+    named = pairs.select("pair_id", "same_article", *names)
     features = _likeness(F.col("a"), F.col("b"))
     examples = replace_table(named.withColumns(features), f"{folder}/examples")
     examples, _ = hold_out(examples, "same_article", F.least("a", "b"), F.greatest("a", "b"))

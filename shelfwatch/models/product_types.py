@@ -7,6 +7,7 @@ from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwatch.functions.text import ascii_lower
 from shelfwatch.models.training import fit_and_save, hold_out, report_quality, term_vectors, with_terms
 from shelfwatch.operators.relational import keep_first
 from shelfwatch.sinks.folders import output_folder
@@ -26,7 +27,7 @@ def assign_types(products: DataFrame, labels: DataFrame, folder: str) -> DataFra
     Naive Bayes needs one pass over the labels and shrugs off the few that are wrong.
     """
     examples = replace_table(majority_labels(labels), f"{folder}/examples")
-    examples, size = hold_out(examples, "label", F.lower("product"))
+    examples, size = hold_out(examples, "label", ascii_lower("product"))
     named = products.join(examples, "product", "left").fillna({"held_out": False})
     if not size:
         return named.withColumn("predicted", F.lit(None).cast("string"))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.text import match_name
+from shelfwatch.sinks.folders import materialize, work_folder
 from shelfwatch.sinks.tables import replace_table, replacing
 
 log = logging.getLogger(__name__)
@@ -23,6 +24,7 @@ MAX_VOCABULARY = 1 << 18
 
 # Tasks add up their sums in varying order. Rounding keeps that noise out of the results.
 SCORE_DECIMALS = 6
+FEATURE_DECIMALS = 1
 
 
 def letter_runs(text: Column, length: int) -> Column:
@@ -31,10 +33,13 @@ def letter_runs(text: Column, length: int) -> Column:
 
 
 def with_terms(names: DataFrame) -> DataFrame:
-    """Add ``terms``: the words of ``product`` and, as some shops drop the spaces, its runs of five letters."""
+    """Add ``terms``: the words of ``product`` and, as some shops drop the spaces, its runs of five letters.
+
+    Every name also has the term '^', so that a vocabulary is never empty.
+    """
     named = names.withColumn("terms", match_name(F.col("product")))
     marked = F.concat(F.lit("^"), "terms", F.lit("$"))
-    return named.withColumn("terms", F.concat(F.split("terms", " "), letter_runs(marked, 5)))
+    return named.withColumn("terms", F.concat(F.array(F.lit("^")), F.split("terms", " "), letter_runs(marked, 5)))
 
 
 def term_vectors(min_names: int) -> CountVectorizer:
@@ -67,14 +72,22 @@ def fit_and_save(stages: list[Estimator | Transformer], training: DataFrame, fol
 
 
 def score_chance(rows: DataFrame, training: DataFrame, features: list[str], target: str, folder: str) -> DataFrame:
-    """Add the ``score``, from 0 to 1, of a logistic regression on ``training``; 0.5 if that is empty."""
-    if training.isEmpty():
-        return rows.withColumn("score", F.lit(0.5))
+    """Add the ``score``, from 0 to 1, of a logistic regression on ``training``; 0.5 if that is empty.
+
+    The solver passes over its input dozens of times. So the features are rounded and equal
+    examples are counted first, and what it passes over soon stops growing with the data.
+    """
+    rounded = (f"round({name}, {FEATURE_DECIMALS}) AS {name}" for name in features)
+    counted = training.selectExpr(*rounded, f"double({target}) AS label").groupBy(*features, "label").count()
     stages = [
         VectorAssembler(inputCols=features, outputCol="features"),
-        LogisticRegression(family="binomial", regParam=0.001, maxIter=30, tol=1e-4),
+        LogisticRegression(family="binomial", weightCol="count", regParam=0.001, maxIter=30, tol=1e-4),
     ]
-    model = fit_and_save(stages, training.withColumn("label", F.col(target).cast("double")), folder)
+    with work_folder(rows.sparkSession) as work:
+        examples = materialize(counted, work)
+        if examples.isEmpty():
+            return rows.withColumn("score", F.lit(0.5))
+        model = fit_and_save(stages, examples, folder)
     return model.transform(rows).withColumn("score", F.round(vector_to_array("probability")[1], SCORE_DECIMALS))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions.prices import PESOS, is_positive
 from shelfwatch.functions.times import utc_day
+from shelfwatch.operators.relational import keep_first
 
 
 def join_as_of(rows: DataFrame, at: str, calendar: DataFrame, since: str, day: Callable[[str], Column]) -> DataFrame:
@@ -33,7 +34,7 @@ def numbered_runs(runs: DataFrame) -> DataFrame:
 
 def with_run(offers: DataFrame, runs: DataFrame) -> DataFrame:
     """Add ``run_id`` and ``run_no`` of the last run that had started when the offer was read."""
-    starts = numbered_runs(runs).groupBy("started_at").agg(F.max("run_id").alias("run_id"), F.max("run_no").alias("run_no"))
+    starts = keep_first(numbered_runs(runs), ["started_at"], [F.desc("run_no")])
     return join_as_of(offers, "timestamp", starts, "started_at", utc_day).drop("started_at")
 
 

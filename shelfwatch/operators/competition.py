@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions.text import identifies_product, match_name
 from shelfwatch.operators.relational import keep_first, lookup
-from shelfwatch.operators.series import SERIES, priced, with_previous
+from shelfwatch.operators.series import SERIES, daily_closes, priced, with_previous
 
 ARTICLE = ("match_name", "price_currency")
 
@@ -17,13 +17,22 @@ def with_match_name(rows: DataFrame) -> DataFrame:
     return rows.withColumn("match_name", match_name(F.col("product"))).where(identifies_product(F.col("match_name")))
 
 
-def best_quotes(closes: DataFrame) -> DataFrame:
-    """Per article and day with two or more stores: the spread of their lowest prices, and the cheapest.
+def best_quotes(offers: DataFrame) -> DataFrame:
+    """Per article and day with two or more stores: the spread of their lowest closes, and the cheapest.
 
-    The median is combined from counts per price point, so a name that every shop sells costs
-    no more than its distinct prices on that day.
+    Names are normalised once per product, and those of a single store drop out before the daily
+    grouping. The median is merged from counts per price point, so a name that every shop sells
+    costs no more than its distinct prices on that day.
     """
-    quotes = with_match_name(closes).groupBy(*ARTICLE, "day", "store").agg(F.min("price").alias("price"))
+    products = priced(offers).select("product", "store").distinct().groupBy("product")
+    names = with_match_name(products.agg(F.min("store").alias("lowest"), F.max("store").alias("highest")))
+    contested = names.groupBy("match_name").agg(F.expr("min(lowest) < max(highest) AS several")).where("several")
+    spellings = lookup(names, contested, ["match_name"], "left_semi").select("product", "match_name")
+    quotes = (
+        lookup(daily_closes(offers), spellings, ["product"], "inner")
+        .groupBy(*ARTICLE, "day", "store")
+        .agg(F.min("price").alias("price"))
+    )
     return (
         quotes.groupBy(*ARTICLE, "day")
         .agg(

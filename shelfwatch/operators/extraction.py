@@ -69,9 +69,10 @@ def cut_cards(
 
     def read(page: Page, module: str, url: str) -> tuple:
         layout = by_module[module]
-        found, wanted = layout.find_cards(page, url), [layout.fields.get(name) for name in names]
-        cards = [tuple([field and page.read(field, card) for field in wanted]) for card in found or ()]
-        return page.read(PAGE_TITLE), found is not None, cards
+        found = layout.find_cards(page, url)
+        nothing = [None] * len(found or ())
+        values = (page.read_each(layout.fields[name], found) if name in layout.fields else nothing for name in names)
+        return page.read(PAGE_TITLE), found is not None, list(zip(*values)) if found else []
 
     card_type = columns(**dict.fromkeys(names, STRING))
     result = columns(title=STRING, has_container=BOOLEAN, cards=ArrayType(card_type))

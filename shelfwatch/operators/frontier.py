@@ -111,8 +111,8 @@ def pages_to_refetch(captures: DataFrame, frontier: DataFrame) -> DataFrame:
 def paging_extent(captures: DataFrame, sites: DataFrame) -> DataFrame:
     """For sites paged until the first error, per run: where paging 'ended' or is 'unfinished'.
 
-    Paging can stop only at the first page or behind a good one. Each captured page names that
-    candidate, and the lowest candidate that is not itself good is the stop: no ordered pass
+    Paging can stop only at the first page or behind a good one. Each captured page names those
+    candidates, and the lowest one that is not itself good is the stop: no ordered pass
     over a site's pages is needed.
     """
     open_sites = sites.where("paging = 'open'").selectExpr("site_id", "coalesce(first_page, 0) AS start")
@@ -121,9 +121,9 @@ def paging_extent(captures: DataFrame, sites: DataFrame) -> DataFrame:
         "run_id",
         "site_id",
         "start",
-        f"""stack(2, page_no, true, status,
-                     if(status = {OK} AND page_no >= start, page_no + 1, start), false, int(NULL))
-            AS (stop_page, captured, stop_status)""",
+        f"""stack(3, page_no, true, status,
+                     start, false, int(NULL),
+                     if(status = {OK}, page_no + 1, NULL), false, int(NULL)) AS (stop_page, captured, stop_status)""",
     )
     numbers = (
         candidates.where("stop_page >= start")

@@ -18,7 +18,7 @@ from shelfwatch.functions.prices import (
 from shelfwatch.functions.text import NO_NAME, is_blank
 from shelfwatch.functions.times import utc_day, within_days
 from shelfwatch.operators.asof import numbered_runs, with_run
-from shelfwatch.operators.relational import keep_first, lookup
+from shelfwatch.operators.relational import keep_first, lookup, sort_key
 from shelfwatch.sources.schemas import DOUBLE, STRING, TIMESTAMP, columns
 
 # How the style text of an agency's logo begins.
@@ -87,14 +87,14 @@ def rule_violations(offers: DataFrame) -> DataFrame:
 
 def compact(offers: DataFrame, runs: DataFrame) -> DataFrame:
     """Each offer once per run, as first read, with ``run_id`` and the number of its ``copies``."""
-    prices = [nan_to_null(name).alias(name) for name in ("price", "price_no_discount")]
+    keys = ["run_id", "store", "product", "price", "price_no_discount", "price_currency", "url"]
     first = F.min(F.struct("timestamp", "installments", "installment_payment", "installment_currency"))
     return (
         with_run(offers, runs)
-        .groupBy("url", "product", "store", "run_id", *prices, "price_currency")
+        .withColumns({name: nan_to_null(name) for name in ("price", "price_no_discount")})
+        .groupBy(*sort_key(keys))
         .agg(first.alias("first"), F.count("*").alias("copies"))
-        .select("*", "first.*")
-        .drop("first")
+        .select(*keys, "first.*", "copies")
     )
 
 
@@ -132,7 +132,7 @@ def merge_current(current: DataFrame, load: DataFrame) -> DataFrame:
     newest_first = ", ".join(["-unix_micros(last_seen)", *(f"{name} IS NULL, {name}" for name in values)])
     return (
         current.unionByName(seen)
-        .groupBy("product", "store")
+        .groupBy(*sort_key(["store", "product"]))
         .agg(
             F.expr(f"min(struct({newest_first})) AS newest"),
             F.min("first_seen").alias("first_seen"),
@@ -150,7 +150,8 @@ def range_changes(offers: DataFrame, runs: DataFrame) -> DataFrame:
     """
     sightings = with_run(offers, runs).where("run_id IS NOT NULL").select("product", "store", "run_id", "run_no")
     last_seen = F.lag("run_no").over(Window.partitionBy("product", "store").orderBy("run_no"))
-    counts = sightings.distinct().withColumn("last_seen", last_seen).groupBy("store", "run_id", "run_no", "last_seen").count()
+    followed = sightings.distinct().withColumn("last_seen", last_seen)
+    counts = followed.groupBy("store", "run_id", "run_no", "last_seen").count()
     in_order = Window.partitionBy("store").orderBy("run_no")
     by_run = (
         counts.withColumn("previous_run", F.max("run_no").over(in_order.rangeBetween(Window.unboundedPreceding, -1)))

@@ -47,8 +47,9 @@ def multilateral_index(closes: DataFrame) -> DataFrame:
     """
     comparisons = week_comparisons(closes)
     first_week = F.min("base").over(Window.partitionBy("price_currency"))
-    # A comparison turned round has the opposite logarithm, which gives the way from the first week.
-    from_first = F.max(F.expr("if(week = first_week, -log_ratio, NULL)")).over(Window.partitionBy("price_currency", "base"))
+    # A reversed comparison has the opposite logarithm, which gives the way from the first week.
+    stopover = Window.partitionBy("price_currency", "base")
+    from_first = F.max(F.expr("if(week = first_week, -log_ratio, NULL)")).over(stopover)
     return (
         comparisons.withColumn("first_week", first_week)
         .withColumn("from_first", from_first)

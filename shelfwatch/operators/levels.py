@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shelfwatch.operators.relational import lookup
@@ -80,8 +80,10 @@ def _solve_iteratively(shared: DataFrame, stores: DataFrame, work: str) -> DataF
     state = stores.selectExpr("*", "0D AS level", "excess AS residual", "0D AS direction", "0D AS effect")
     first_norm = last_norm = step = None
     for _ in range(MAX_STEPS):
-        state = materialize(_with_image(shared, state.withColumn("guess", F.expr("residual / weight"))), work)
-        norm, curvature = state.selectExpr("sum(guess * residual)", "sum(guess * image)").first()
+        state, sums = _with_image(shared, state.withColumn("guess", F.expr("residual / weight"))), Observation()
+        products = F.expr("sum(guess * residual) AS norm"), F.expr("sum(guess * image) AS curvature")
+        state = materialize(state.observe(sums, *products), work)
+        norm, curvature = sums.get["norm"], sums.get["curvature"]
         first_norm = norm if first_norm is None else first_norm
         if norm <= first_norm * TOLERANCE**2:
             return state

@@ -10,7 +10,7 @@ from shelfwatch.functions.statuses import OK
 from shelfwatch.functions.text import NUMBER, tokens
 from shelfwatch.operators.captures import LISTING, SHOP_RUN
 from shelfwatch.operators.extraction import explode_cards, final_pages, layouts_of
-from shelfwatch.operators.relational import lookup
+from shelfwatch.operators.relational import keep_first, lookup
 from shelfwatch.shops.layouts import FASHION, PLATFORM_TILES
 
 # '6 x de $ 255.00 sin interés', in a text whose tokens stand between single spaces.
@@ -21,6 +21,11 @@ def _loaded_pages(captures: DataFrame) -> DataFrame:
     return final_pages(captures, layouts_of(), ["name"]).where(F.col("status") == OK)
 
 
+def _digested(pages: DataFrame) -> DataFrame:
+    """Pages with their number ``n`` of cards and a ``digest`` of the names, by which equal pages group."""
+    return pages.selectExpr("capture_id", *LISTING, "page_no", "sha2(to_json(cards), 256) digest", "size(cards) n")
+
+
 def card_yield(captures: DataFrame, drift_below: float = 0.5) -> DataFrame:
     """Cards per loaded page for each shop and run; ``drifted`` if it fell below that share of the last."""
     shops = (
@@ -40,16 +45,9 @@ def card_yield(captures: DataFrame, drift_below: float = 0.5) -> DataFrame:
 
 
 def page_repeats(captures: DataFrame) -> DataFrame:
-    """Pages that list the same names in the same order as an earlier page of their listing.
-
-    Pages are grouped by a SHA-256 digest of their names, so none is compared with another.
-    """
+    """Pages that list the same names in the same order as an earlier page of their listing."""
     alike = [*LISTING, "digest"]
-    pages = (
-        _loaded_pages(captures)
-        .where("size(cards) > 0")
-        .selectExpr("capture_id", *LISTING, "page_no", "sha2(to_json(cards), 256) AS digest", "size(cards) AS n")
-    )
+    pages = _digested(_loaded_pages(captures)).where("n > 0")
     originals = pages.groupBy(*alike).agg(F.min("page_no").alias("first_page_no"), F.max("page_no").alias("last"))
     return (
         lookup(pages, originals.where("first_page_no < last"), alike, "inner")
@@ -89,3 +87,54 @@ def installment_terms(captures: DataFrame) -> DataFrame:
         F.when(sign != "", PESOS).otherwise(DOLLARS).alias("installment_currency"),
         (free != "").alias("interest_free"),
     )
+
+
+def field_shares(captures: DataFrame, fade_below: float = 0.5) -> DataFrame:
+    """Per shop, run and field of its module, the ``share`` of cards that have it.
+
+    A field has ``faded`` if its share fell below that part of its share in the shop's run before.
+    """
+    by_module = layouts_of()
+    cards = explode_cards(final_pages(captures, by_module).where(F.col("status") == OK))
+    fields = cards.schema["card"].dataType.names
+    counts = cards.groupBy(*SHOP_RUN).agg(
+        F.count("*").alias("cards"), *(F.count(f"card.{field}").alias(field) for field in fields)
+    )
+    in_layout = [f"{module}.{field}" for module, layout in by_module.items() for field in layout.fields]
+    share = F.col("present") / F.col("cards")
+    previous = F.lag(share).over(Window.partitionBy("module", "store", "field").orderBy("run_id"))
+    return (
+        counts.unpivot([*SHOP_RUN, "cards"], fields, "field", "present")
+        .where(F.concat_ws(".", "module", "field").isin(in_layout))
+        .withColumns({"share": share, "faded": (share < previous * fade_below).eqNullSafe(True)})
+    )
+
+
+def page_count_findings(captures: DataFrame, sites: DataFrame) -> DataFrame:
+    """Sites whose hand-kept ``last_page`` is off, going by their latest run that showed any card.
+
+    A page is useful if it has cards and repeats no earlier page. The count is 'too_high' if
+    pages after the last useful one were loaded in vain. It is 'maybe_too_low' if the last of
+    several pages is as full as any, since a range seldom ends exactly at the end of a page.
+    """
+    versions = (
+        _digested(_loaded_pages(captures))
+        .groupBy(*LISTING, "digest", "n")
+        .agg(F.min("page_no").alias("first"), F.max("page_no").alias("last"))
+    )
+    listings = versions.groupBy("run_id", "site_id").agg(
+        F.expr("max(struct(first, n)) FILTER (WHERE n > 0) AS useful"),
+        F.expr("count_if(n > 0) AS useful_pages"),
+        F.max("last").alias("last_loaded"),
+        F.max("n").alias("fullest"),
+    )
+    newest = keep_first(listings.where("useful_pages > 0"), ["site_id"], [F.desc("run_id")])
+    finding = F.when(F.expr("useful.first < least(last_loaded, last_page)"), "too_high").when(
+        F.expr("useful.first >= last_page AND useful.n = fullest AND useful_pages > 1"), "maybe_too_low"
+    )
+    return (
+        newest.join(sites.where("paging = 'closed' AND last_page IS NOT NULL"), "site_id")
+        .withColumns({"last_useful_page": F.col("useful.first"), "finding": finding})
+        .where("finding IS NOT NULL")
+        .select("site_id", "store", "run_id", "last_page", "last_useful_page", "finding")
+    )

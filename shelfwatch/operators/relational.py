@@ -12,13 +12,17 @@ from pyspark.sql import functions as F
 RANGE_BLOCK = 10_000
 
 
+def sort_key(keys: Sequence[str | Column]) -> list[str | Column]:
+    """``keys`` behind their hash: the same groups, but Spark's sort decides on eight bytes, not on long names."""
+    return [F.xxhash64(*keys), *keys]
+
+
 def keep_first(rows: DataFrame, keys: Sequence[str | Column], order: Sequence[str | Column]) -> DataFrame:
     """The first row of each key by ``order``. Null keys equal each other.
 
-    Spark applies the rank filter before the shuffle as well, so a hot key sends one row per
-    task. The leading hash lets the sort decide on eight bytes instead of comparing long names.
+    Spark applies the rank filter before the shuffle as well, so a hot key sends one row per task.
     """
-    group = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order)
+    group = Window.partitionBy(*sort_key(keys)).orderBy(*order)
     return rows.withColumn("_place", F.row_number().over(group)).where("_place = 1").drop("_place")
 
 

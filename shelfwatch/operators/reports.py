@@ -11,8 +11,8 @@ from shelfwatch.functions.statuses import failed
 from shelfwatch.functions.times import seconds_between
 from shelfwatch.operators.captures import LISTING, SHOP_RUN, final_captures, latest
 from shelfwatch.operators.discovery import MENU_CRAWLED
-from shelfwatch.operators.offers import accepted, offer_identity
-from shelfwatch.operators.relational import lookup, union_all
+from shelfwatch.operators.offers import CARD_ORDER, accepted, offer_identity
+from shelfwatch.operators.relational import keep_first, lookup, union_all
 from shelfwatch.shops.modules import Module
 from shelfwatch.sources.schemas import BIGINT, STRING, columns
 
@@ -20,6 +20,7 @@ UNIT = ("run_id", "module")
 LOAD_COUNTS = columns(
     run_id=BIGINT,
     module=STRING,
+    captures=BIGINT,
     cards=BIGINT,
     rejected=BIGINT,
     withheld=BIGINT,
@@ -35,12 +36,13 @@ def load_counts(captures: DataFrame, outcomes: DataFrame, usable: DataFrame, loa
     Each card is rejected, withheld (accepted, but not among ``usable``), a duplicate or ``loaded``.
     """
     tallies = union_all(
-        captures.select(*UNIT),
+        captures.selectExpr(*UNIT, "1 AS capture"),
         outcomes.where("pos > 0").selectExpr(*UNIT, "1 AS card", "reason", "repaired"),
         accepted(usable).selectExpr(*UNIT, "1 AS candidate"),
         loaded.selectExpr(*UNIT, "1 AS offer"),
     )
     return tallies.groupBy(*UNIT).agg(
+        F.expr("count(capture) AS captures"),
         F.expr("count(card) AS cards"),
         F.expr("count(reason) AS rejected"),
         F.expr("count(card) - count(reason) - count(candidate) AS withheld"),
@@ -102,3 +104,36 @@ def attempt_outcomes(attempts: DataFrame, max_tries: int) -> DataFrame:
         "minutes",
         "last_error",
     )
+
+
+def module_states(shops: DataFrame) -> DataFrame:
+    """Each module in its latest run: 'working' if all its shops were done, 'down' if none, else 'degraded'.
+
+    ``shops`` are attempt outcomes. ``last_clean_run`` is the latest run in which it was working.
+    """
+    runs = shops.groupBy(*UNIT).agg(F.count("*").alias("shops"), F.expr("count_if(outcome = 'done') AS done"))
+    modules = runs.groupBy("module").agg(
+        F.max(F.struct("run_id", "shops", "done")).alias("latest"),
+        F.expr("max(run_id) FILTER (WHERE done = shops) AS last_clean_run"),
+    )
+    state = "CASE latest.done WHEN latest.shops THEN 'working' WHEN 0 THEN 'down' ELSE 'degraded' END AS state"
+    return modules.selectExpr("module", "latest.*", state, "last_clean_run")
+
+
+def offers_lost_to_others(outcomes: DataFrame) -> DataFrame:
+    """Per shop and run, its distinct ``offers`` and those ``lost`` when duplicates are dropped across shops.
+
+    ``lost_to_other_currency`` were not even duplicates: the amount was equal, but not the currency.
+    """
+    offer = [*UNIT, "product", "price", "price_no_discount"]
+    own = keep_first(accepted(outcomes), [*offer, "store"], CARD_ORDER)
+    kept = keep_first(own, offer, CARD_ORDER).selectExpr(*offer, "store AS keeper", "price_currency AS kept_currency")
+    return (
+        lookup(own, kept, offer, "inner")
+        .groupBy("run_id", "store")
+        .agg(
+            F.count("*").alias("offers"),
+            F.expr("count_if(store != keeper) AS lost"),
+            F.expr("count_if(price_currency != kept_currency) AS lost_to_other_currency"),
+        )
+    )

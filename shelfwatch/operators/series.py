@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shelfwatch.functions.prices import DOLLARS, PESOS, is_positive, list_price
 from shelfwatch.functions.times import utc_day
 from shelfwatch.operators.medians import exact_median
-from shelfwatch.operators.relational import keep_first
+from shelfwatch.operators.relational import keep_first, lookup
 from shelfwatch.sources.schemas import BIGINT, DATE, DOUBLE, STRING, columns
 
 SERIES = ("store", "product", "price_currency")
@@ -63,7 +63,8 @@ def changes(closes: DataFrame) -> DataFrame:
     return (
         with_previous(closes)
         .where("price != old_price")
-        .selectExpr(*SERIES, "day", "previous_day", "old_price", "price AS new_price", "price / old_price AS price_ratio")
+        .selectExpr(*SERIES, "day", "previous_day", "old_price", "price AS new_price")
+        .withColumn("price_ratio", F.expr("new_price / old_price"))
     )
 
 
@@ -91,7 +92,7 @@ def repricing(closes: DataFrame) -> DataFrame:
     )
     # Mentioning the count keeps this filter above the shuffle that the totals read as well.
     sizes = steps.withColumn("size", F.expr("if(step != 0 AND count > 0, abs(step), NULL)"))
-    return totals.join(exact_median(sizes, keys, "size"), keys, "left").withColumnRenamed("median", "median_size")
+    return lookup(totals, exact_median(sizes, keys, "size"), keys).withColumnRenamed("median", "median_size")
 
 
 def validity_periods(closes: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
@@ -107,7 +108,22 @@ def validity_periods(closes: DataFrame, earlier: DataFrame | None = None) -> Dat
         pieces.withColumn("opens", ~prices.eqNullSafe(F.lag(prices).over(series)))
         .withColumn("period", F.count_if("opens").over(series))
         .groupBy(*SERIES, "period", "price", "list_price")
-        .agg(F.min("valid_from").alias("valid_from"), F.max("last_seen").alias("last_seen"), F.sum("closes").alias("closes"))
+        .agg(
+            F.min("valid_from").alias("valid_from"),
+            F.max("last_seen").alias("last_seen"),
+            F.sum("closes").alias("closes"),
+        )
         .withColumn("valid_to", F.lead("valid_from").over(series))
         .select(*PERIOD.names)
     )
+
+
+def place_closes(closes: DataFrame, periods: DataFrame) -> DataFrame:
+    """Add each close's ``standing``: 'new' after its series' periods, 'known' as their last close, else 'late'."""
+    ends = periods.where("valid_to IS NULL").selectExpr(*SERIES, "last_seen", "struct(price, list_price) AS prices")
+    standing = (
+        F.when(F.expr("last_seen IS NULL OR day > last_seen"), "new")
+        .when(F.expr("day = last_seen AND struct(price, list_price) = prices"), "known")
+        .otherwise("late")
+    )
+    return closes.join(ends, list(SERIES), "left").select(*closes.columns, standing.alias("standing"))

@@ -48,7 +48,11 @@ def similar_sets(sets: DataFrame, work: str, spanning: bool = False, tile_size:
     entries = _entries(union_all(_whole_signatures(sets), _prefix_signatures(sets)))
     crowds = (
         entries.groupBy("signature", "host_skips")
-        .agg(F.count("*").alias("members"), F.count_if("hosts").alias("host_count"), F.expr("min(if(hosts, id, NULL)) AS hub"))
+        .agg(
+            F.count("*").alias("members"),
+            F.count_if("hosts").alias("host_count"),
+            F.expr("min(if(hosts, id, NULL)) AS hub"),
+        )
         .where("members > 1 AND host_count > 0")
     )
     met = materialize(lookup(entries, crowds, ["signature", "host_skips"], "inner"), work)
@@ -56,7 +60,8 @@ def similar_sets(sets: DataFrame, work: str, spanning: bool = False, tile_size:
     starred = F.col("whole") & F.lit(spanning)
     tiles = F.when(starred, 1).otherwise(F.ceil(F.col("host_count") / tile_size))
     place = ["signature", "host_skips", "tile"]
-    hosts = met.where(F.col("hosts") & (~starred | F.expr("id = hub"))).withColumn("tile", F.pmod(F.xxhash64("id"), tiles))
+    receiving = F.col("hosts") & (~starred | F.expr("id = hub"))
+    hosts = met.where(receiving).withColumn("tile", F.pmod(F.xxhash64("id"), tiles))
     guests = met.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
     tasks = sets.sparkSession.sparkContext.defaultParallelism
     candidates = (
@@ -116,7 +121,8 @@ def _prefix_signatures(sets: DataFrame) -> DataFrame:
         picks = picks.withColumn("picked", F.expr("array_append(picked, element_at(words, place))"))
     # No word is empty, so the leading blank keeps these apart from whole signatures.
     signature = set_id(F.array_prepend("picked", ""))
-    return picks.select("id", "size", F.expr("place - length AS skips"), signature.alias("signature"), F.lit(False).alias("whole"))
+    signed = picks.withColumn("signature", signature)
+    return signed.selectExpr("id", "size", "place - length AS skips", "signature", "false AS whole")
 
 
 def _entries(signatures: DataFrame) -> DataFrame:
@@ -125,5 +131,5 @@ def _entries(signatures: DataFrame) -> DataFrame:
     Of two sets, the one with fewer skips *hosts* the meeting, under its own number.
     """
     affordable = f"least(skips, {_spare('size - skips')} - skips)"
-    filed = signatures.where(f"{affordable} >= 0").withColumn("host_skips", F.expr(f"explode(sequence(0, {affordable}))"))
+    filed = signatures.where(f"{affordable} >= 0").selectExpr("*", f"explode(sequence(0, {affordable})) AS host_skips")
     return filed.selectExpr("signature", "host_skips", "id", "whole", "host_skips = skips AS hosts")

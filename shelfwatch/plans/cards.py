@@ -63,6 +63,17 @@ def repeated_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return page_checks.page_repeats(read_table(spark, data_dir, "page_captures"))
 
 
+def field_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Detect the partial redesign that keeps a shop's cards but moves one field, such as the old price."""
+    return page_checks.field_shares(read_table(spark, data_dir, "page_captures"))
+
+
+def page_count_advice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the catalogue's page counts against the pages, to save requests and to stop missing products."""
+    captures, sites = read_table(spark, data_dir, "page_captures"), read_table(spark, data_dir, "site_catalog")
+    return page_checks.page_count_findings(captures, sites)
+
+
 def stock_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much of each platform shop's range is sold out, which its snapshot leaves out."""
     return page_checks.sold_out_shares(read_table(spark, data_dir, "page_captures"))

@@ -16,7 +16,8 @@ _RULED = f"""marked AS (
     FROM (SELECT DISTINCT * FROM raw_cards) LEFT JOIN cleaning_rules USING (module)),
 ruled AS (
     SELECT *, {number(_after("price_raw", "price_steps"))} AS rule_price,
-           coalesce([m.put FOR m IN currency_marks IF m.find <> '' AND m.put IS NOT NULL AND contains(marks, m.find)][1],
+           coalesce([m.put FOR m IN currency_marks
+                     IF m.find <> '' AND m.put IS NOT NULL AND contains(marks, m.find)][1],
                     default_currency) AS rule_currency
     FROM marked)"""
 

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from shelfwatch.operators import captures, discovery, frontier, gating
 from shelfwatch.sinks.folders import output_folder
 from shelfwatch.sinks.tables import replace_table
-from shelfwatch.sources.tables import read_checked, read_table
+from shelfwatch.sources.tables import read_table
 
 
 def page_frontier(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Expand the site catalogue into the addresses that a run must fetch, and write them to ``frontier``."""
-    pages = frontier.planned_pages(read_checked(spark, data_dir, "site_catalog"))
+    pages = frontier.planned_pages(read_table(spark, data_dir, "site_catalog", checked=True))
     return replace_table(pages, f"{output_folder(spark, output_dir, 'crawl')}/frontier")
 
 

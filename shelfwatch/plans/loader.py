@@ -10,8 +10,9 @@ The unit of work is one run of one module. Under the output folder the job keeps
     loads/       one row of counts per finished unit, written last
     jobs/        one row per job: how long it took and which modules failed
 
-A unit without a row in ``loads`` is unfinished. Starting the job again redoes exactly those
-units and replaces whatever they had written, so nothing is ever appended twice.
+A unit is finished once ``loads`` has a row for it with as many captures as it has now. Starting
+the job again redoes exactly the others, whether they were interrupted or got late pages, and
+replaces whatever they had written. So nothing is ever appended twice.
 """
 
 from __future__ import annotations
@@ -25,10 +26,9 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.times import utc_day
+from shelfwatch.functions.times import utc_day, within_days
 from shelfwatch.operators import discovery, offers, reports
 from shelfwatch.operators.captures import of_runs
-from shelfwatch.operators.history import same_days
 from shelfwatch.operators.relational import lookup
 from shelfwatch.operators.reports import LOAD_COUNTS, UNIT
 from shelfwatch.shops.modules import ALL_MODULES, Module, module_is
@@ -36,7 +36,7 @@ from shelfwatch.sinks import csv_export
 from shelfwatch.sinks.actions import run_together
 from shelfwatch.sinks.folders import Files, materialize, work_folder
 from shelfwatch.sinks.tables import read_written, replace_partitions, replacing
-from shelfwatch.sources.tables import read_checked
+from shelfwatch.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
@@ -46,13 +46,13 @@ Unit = tuple[int, str]
 MAX_TRIES = 5
 PAUSE_SECONDS = 3.0
 
+# A list of stores up to this length becomes a filter of the scan.
+MAX_STORES_IN_FILTER = 1000
+
 
 @dataclass(frozen=True)
 class Inputs:
-    """The tables that a snapshot reads. Modules that don't need sites or labels run without.
-
-    ``stores``, a list of distinct names, limits the snapshot to those shops.
-    """
+    """The tables that a snapshot reads. Modules that don't need sites or labels run without."""
 
     captures: DataFrame
     sites: DataFrame | None = None
@@ -71,15 +71,26 @@ class Inputs:
         needs_sites = any(module.relative_links or module.menu_crawled for module in modules)
         needs_labels = any("agency" in module.layout.fields for module in modules)
         return cls(
-            of_runs(read_checked(spark, data_dir, "page_captures"), runs),
-            read_checked(spark, data_dir, "site_catalog") if needs_sites else None,
-            read_checked(spark, data_dir, "store_labels") if needs_labels else None,
+            of_runs(read_table(spark, data_dir, "page_captures", checked=True), runs),
+            read_table(spark, data_dir, "site_catalog", checked=True) if needs_sites else None,
+            read_table(spark, data_dir, "store_labels", checked=True) if needs_labels else None,
         )
 
-    def units(self, modules: Sequence[Module] = ALL_MODULES) -> set[Unit]:
-        """The units that have captures: at most one per run and module, however many pages."""
-        present = self.captures.where(module_is(modules)).select(*UNIT).distinct()
-        return {tuple(row) for row in present.collect()}
+    def of_stores(self, stores: DataFrame) -> Inputs:
+        """Limit the snapshot to a list of distinct ``store`` names.
+
+        A short list spares the other shops' pages from being parsed. A long one is joined to
+        the outcomes instead, since joining it to the captures would shuffle their markup.
+        """
+        names = [row.store for row in stores.limit(MAX_STORES_IN_FILTER + 1).collect()]
+        if len(names) > MAX_STORES_IN_FILTER:
+            return replace(self, stores=stores)
+        return replace(self, captures=self.captures.where(F.col("store").isin(names)))
+
+    def units(self, modules: Sequence[Module] = ALL_MODULES) -> dict[Unit, int]:
+        """The units that have captures, with how many: one entry per run and module, however large."""
+        counts = self.captures.where(module_is(modules)).groupBy(*UNIT).count()
+        return {(run_id, module): count for run_id, module, count in counts.collect()}
 
     def judge(self, modules: Sequence[Module], work: str) -> tuple[DataFrame, DataFrame | None]:
         """The outcomes of ``modules`` and the subcategories discovered on the way, stored in ``work``."""
@@ -122,13 +133,13 @@ class SnapshotJob:
 
     def offers(self) -> DataFrame:
         """The written offers of this job's modules."""
-        table = read_written(self.spark, f"{self.output_dir}/offers", offers.SNAPSHOT)
-        return table.where(module_is(self.modules))
+        return self._all_offers().where(module_is(self.modules))
 
     def unfinished(self) -> set[Unit]:
-        """The units that have captures but no row in ``loads``."""
+        """The units that have not been loaded with all the captures that they have now."""
         loads = read_written(self.spark, f"{self.output_dir}/loads", LOAD_COUNTS)
-        return self.inputs.units(self.modules) - {tuple(row) for row in loads.select(*UNIT).collect()}
+        finished = {tuple(row) for row in loads.select(*UNIT, "captures").collect()}
+        return {unit for unit, count in self.inputs.units(self.modules).items() if (*unit, count) not in finished}
 
     def run(self, reload: bool = False, tries: int = MAX_TRIES, pause: float = PAUSE_SECONDS) -> JobResult:
         """Load what is unfinished, or everything again, without letting one module stop the rest.
@@ -136,8 +147,8 @@ class SnapshotJob:
         All modules share one scan at first. Only if that fails is each tried on its own.
         """
         started = time.monotonic()
-        units = self.inputs.units(self.modules) if reload else self.unfinished()
-        names = sorted({name for _, name in units})
+        units = set(self.inputs.units(self.modules)) if reload else self.unfinished()
+        names = _module_names(units)
         errors = {}
         if len(names) < 2 or self._try(units, tries=1, pause=0):
             for name in names:
@@ -152,36 +163,29 @@ class SnapshotJob:
         """Load ``units`` in one pass over their captures; any error is raised."""
         if not units:
             return
-        modules = [module for module in self.modules if any(name == module.name for _, name in units)]
+        modules = [module for module in self.modules if module.name in _module_names(units)]
         wanted = _is_one_of(units)
         inputs = replace(self.inputs, captures=self.inputs.captures.where(wanted))
-        first_load = not Files(self.spark, self.output_dir).exists(f"{self.output_dir}/offers")
+        entry = f"{self.output_dir}/loads/load={time.time_ns()}"
 
         with work_folder(self.spark) as work:
             outcomes, menus = inputs.judge(modules, work)
-            tables = {"quarantine": offers.quarantined(outcomes), "skipped": offers.skipped_pages(outcomes)}
-            if menus is not None:
-                tables["skipped"] = tables["skipped"].unionByName(reports.unread_menus(menus, inputs.captures))
-            usable = outcomes
-            if self.strict:
-                tables["withheld"] = offers.faulty_shops(outcomes)
-                usable = offers.without_shops(outcomes, tables["withheld"])
-            tables["offers"] = offers.first_offers(usable, modules, inputs.labels)
-            writes = (
-                partial(replace_partitions, rows, f"{self.output_dir}/{name}", UNIT, covering=units)
-                for name, rows in tables.items()
-            )
-            run_together(self.spark, *writes)
-
-            table = read_written(self.spark, f"{self.output_dir}/offers", offers.SNAPSHOT)
-            counts = reports.load_counts(inputs.captures, outcomes, usable, table.where(wanted))
-            counts, _ = run_together(
-                self.spark, partial(materialize, counts, work), partial(self._export, table, wanted, first_load)
-            )
-            counts.withColumn("loaded_at", F.now()).write.mode("append").parquet(f"{self.output_dir}/loads")
-            if log.isEnabledFor(logging.INFO):
-                for row in counts.collect():
-                    log.info("loaded %s", row.asDict())
+            old_files = None
+            if Files(self.spark, self.output_dir).exists(f"{self.output_dir}/offers"):
+                old_files = materialize(_export_files(self._all_offers().where(wanted)), work)
+            usable = self._write_tables(inputs, modules, outcomes, menus, units)
+            loaded = self._all_offers().where(wanted)
+            counts = reports.load_counts(inputs.captures, outcomes, usable, loaded)
+            with replacing(self.spark, entry) as staged:
+                export = partial(self._export, loaded, old_files, work)
+                run_together(self.spark, export, partial(counts.write.parquet, staged))
+
+        if log.isEnabledFor(logging.INFO):
+            for row in read_written(self.spark, entry, LOAD_COUNTS).orderBy(*UNIT).collect():
+                log.info("loaded %s", row.asDict())
+
+    def _all_offers(self) -> DataFrame:
+        return read_written(self.spark, f"{self.output_dir}/offers", offers.SNAPSHOT)
 
     def _try(self, units: set[Unit], tries: int, pause: float) -> Exception | None:
         """Load ``units`` in at most ``tries`` tries; return the last error if none succeeds."""
@@ -192,19 +196,44 @@ class SnapshotJob:
                 self.load(units)
                 return None
             except Exception as error:
-                log.exception("try %d failed for %s", done + 1, sorted({name for _, name in units}))
+                log.exception("try %d failed for %s", done + 1, _module_names(units))
                 last_error = error
         return last_error
 
-    def _export(self, table: DataFrame, wanted: Column, first_load: bool) -> None:
-        folder, rows = f"{self.output_dir}/exports", table.where(wanted)
+    def _write_tables(
+        self, inputs: Inputs, modules: Sequence[Module], outcomes: DataFrame, menus: DataFrame | None, units: set[Unit]
+    ) -> DataFrame:
+        """Replace the partitions of ``units`` in every table; return the outcomes that were not withheld."""
+        usable, skipped = outcomes, offers.skipped_pages(outcomes)
+        if menus is not None:
+            skipped = skipped.unionByName(reports.unread_menus(menus, inputs.captures))
+        tables = {"quarantine": offers.quarantined(outcomes), "skipped": skipped}
+        if self.strict:
+            tables["withheld"] = offers.faulty_shops(outcomes)
+            usable = offers.without_shops(outcomes, tables["withheld"])
+        tables["offers"] = offers.first_offers(usable, modules, inputs.labels)
+        write = partial(replace_partitions, by=UNIT, covering=units)
+        run_together(self.spark, *(partial(write, rows, f"{self.output_dir}/{name}") for name, rows in tables.items()))
+        return usable
+
+    def _export(self, loaded: DataFrame, old_files: DataFrame | None, work: str) -> None:
+        """Export a load. ``old_files`` are those that its units had rows in before; None in a new table.
+
+        Earlier runs of a day share that day's files, so these are written anew from the table.
+        """
+        folder = f"{self.output_dir}/exports"
         if self.single_export:
             with replacing(self.spark, f"{folder}/{self.single_export}") as staged:
-                csv_export.export_as(rows, staged, self.single_export)
-            return
-        if not first_load:
-            rows = _sharing_a_file(table, rows)
-        csv_export.export_by_store_and_day(rows, folder)
+                csv_export.export_as(loaded, staged, self.single_export)
+        elif old_files is None:
+            csv_export.export_by_store_and_day(loaded, folder)
+        else:
+            files = materialize(_export_files(loaded).union(old_files).distinct(), work)
+            first, last = files.select(F.min("day"), F.max("day")).first()
+            if first is not None:
+                nearby = self._all_offers().where(within_days("timestamp", first, last))
+                rows = lookup(nearby.withColumn("day", utc_day("timestamp")), files, files.columns, "left_semi")
+                csv_export.export_by_store_and_day(rows, folder, even_if_empty=files)
 
     def _record(self, result: JobResult) -> None:
         failed = sorted(result.errors)
@@ -217,17 +246,21 @@ class SnapshotJob:
         ).write.mode("append").parquet(f"{self.output_dir}/jobs")
 
 
+def _module_names(units: set[Unit]) -> list[str]:
+    return sorted({name for _, name in units})
+
+
 def _is_one_of(units: set[Unit]) -> Column:
     """A filter for ``units`` that scans can prune partitions and row groups by."""
+    with_same_runs: dict[tuple[int, ...], list[str]] = {}
+    for name in _module_names(units):
+        runs = tuple(sorted(run_id for run_id, module in units if module == name))
+        with_same_runs.setdefault(runs, []).append(name)
     wanted = F.lit(False)
-    for run_id in sorted({run_id for run_id, _ in units}):
-        names = sorted(name for other, name in units if other == run_id)
-        wanted |= (F.col("run_id") == run_id) & F.col("module").isin(names)
+    for runs, names in with_same_runs.items():
+        wanted |= F.col("run_id").isin(*runs) & F.col("module").isin(names)
     return wanted
 
 
-def _sharing_a_file(table: DataFrame, loaded: DataFrame) -> DataFrame:
-    """All offers of the stores and days that ``loaded`` has: earlier runs of a day share its files."""
-    day = utc_day("timestamp")
-    touched = loaded.select("store", day.alias("day")).distinct()
-    return lookup(same_days(table, loaded).withColumn("day", day), touched, ["store", "day"], "left_semi")
+def _export_files(rows: DataFrame) -> DataFrame:
+    return rows.select("store", utc_day("timestamp").alias("day")).distinct()

@@ -15,7 +15,7 @@ from shelfwatch.sources.tables import read_table
 
 def cheapest_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each day's price of the same product across shops and name the cheapest."""
-    return competition.best_quotes(daily_closes(read_table(spark, data_dir, "offer_history")))
+    return competition.best_quotes(read_table(spark, data_dir, "offer_history"))
 
 
 def price_cut_responses(spark: SparkSession, data_dir: str) -> DataFrame:

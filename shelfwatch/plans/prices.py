@@ -12,7 +12,7 @@ from shelfwatch.operators import asof, discounts, indices, series, sketches
 from shelfwatch.operators.history import day_range
 from shelfwatch.operators.relational import lookup
 from shelfwatch.operators.series import PERIOD, SERIES, daily_closes
-from shelfwatch.sinks.folders import output_folder
+from shelfwatch.sinks.folders import materialize, output_folder, work_folder
 from shelfwatch.sinks.tables import replace_table
 from shelfwatch.sinks.upserts import KeyedTable
 from shelfwatch.sources.tables import read_table
@@ -50,30 +50,33 @@ def period_table(spark: SparkSession, folder: str) -> KeyedTable:
 def merge_periods(table: KeyedTable, load: DataFrame, offers: DataFrame) -> None:
     """Bring the periods of a load's series up to date. ``offers`` is the history, the load included.
 
-    A load of new days extends and closes the stored periods without reading the history. A late
-    or repeated one may change any of them, so its series are cut anew.
+    New days extend and close the stored periods, and a repeat of the last day changes nothing;
+    neither reads the history. Only the series whose past the load rewrites are cut anew from it.
     """
-    if not (days := day_range(series.priced(load))):
-        return
-    stored = table.read(only=load)
-    if stored.where(F.col("last_seen") >= days[0]).isEmpty():
-        table.upsert(series.validity_periods(daily_closes(load, with_list_price=True), earlier=stored))
-    else:
-        affected = lookup(offers, load.select(*SERIES).distinct(), SERIES, "left_semi")
-        table.upsert(series.validity_periods(daily_closes(affected, with_list_price=True)))
+    with work_folder(table.spark) as work:
+        closes = materialize(daily_closes(load, with_list_price=True), work)
+        stored = table.read(only=closes)
+        placed = materialize(series.place_closes(closes, stored), work)
+        periods = series.validity_periods(placed.where("standing = 'new'"), earlier=stored)
+        if not (late := placed.where("standing = 'late'")).isEmpty():
+            rewritten = late.select(*SERIES).distinct()
+            past = daily_closes(lookup(offers, rewritten, SERIES, "left_semi"), with_list_price=True)
+            periods = lookup(periods, rewritten, SERIES, "left_anti").unionByName(series.validity_periods(past))
+        table.upsert(periods)
 
 
 def price_intervals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep a table of price validity periods: build it up to the newest day once, then merge that day in.
 
-    Run again on a longer history, it merges every day from the last one that it holds.
+    Run again on a longer history, it merges every day from the last one that it holds. A load
+    for an earlier day goes through ``merge_periods``.
     """
     offers = read_table(spark, data_dir, "offer_history")
     table = period_table(spark, output_folder(spark, output_dir, "prices"))
-    if days := day_range(series.priced(offers)):
-        since = table.read().select(F.max("last_seen")).first()[0] if table.version() >= 0 else None
-        recent = within_days("timestamp", since or days[1], date.max)
-        if since is None:
+    if days := day_range(offers):
+        held_until = table.read().select(F.max("last_seen")).first()[0]
+        recent = within_days("timestamp", held_until or days[1], date.max)
+        if held_until is None:
             table.upsert(series.validity_periods(daily_closes(offers.where(~recent), with_list_price=True)))
         merge_periods(table, offers.where(recent), offers)
     return table.read()

@@ -76,7 +76,8 @@ FROM weekly LEFT JOIN levels USING (price_currency, week) GROUP BY ALL
 DISCOUNT_ROLLUP = f"""
 WITH {CLOSES},
 weekly AS (SELECT *, CAST(date_trunc('week', day) AS DATE) AS week FROM closes)
-SELECT CASE grouping(week, store) WHEN 0 THEN 'week_store' WHEN 1 THEN 'week' WHEN 2 THEN 'store' ELSE 'all' END AS level,
+SELECT CASE grouping(week, store) WHEN 0 THEN 'week_store' WHEN 1 THEN 'week' WHEN 2 THEN 'store'
+                                  ELSE 'all' END AS level,
        week, store, count(*) AS closes, count(*) FILTER (list_price > price) AS discounted,
        avg(1 - price / list_price) FILTER (list_price > price) AS mean_depth
 FROM weekly GROUP BY CUBE (week, store) HAVING count(*) > 0

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwatch.operators import offers, reports
 from shelfwatch.operators.captures import run_ids
 from shelfwatch.plans.loader import MAX_TRIES, Inputs
-from shelfwatch.shops.modules import ALL_MODULES
+from shelfwatch.shops.modules import ALL_MODULES, modules_named
 from shelfwatch.sinks.folders import output_folder, work_folder
 from shelfwatch.sinks.tables import read_written, replace_partitions, replace_table
 from shelfwatch.sources.tables import read_table
@@ -44,3 +44,17 @@ def run_report(spark: SparkSession, data_dir: str, output_dir: str | None = None
 def attempt_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the log of tries, tell which shops finished, which failed for good and which to take up again."""
     return reports.attempt_outcomes(read_table(spark, data_dir, "job_attempts"), MAX_TRIES)
+
+
+def module_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List which modules work, which are degraded and which are down, and when each last worked fully."""
+    return reports.module_states(attempt_report(spark, data_dir))
+
+
+def cross_store_losses(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Count the offers that each platform shop loses from the snapshot because an earlier shop has them too."""
+    platform = modules_named(["platform"])
+    with work_folder(spark) as work:
+        outcomes, _ = Inputs.read(spark, data_dir, platform).judge(platform, work)
+        losses = reports.offers_lost_to_others(outcomes)
+        return replace_table(losses, f"{output_folder(spark, output_dir, 'runs')}/cross_store_losses")

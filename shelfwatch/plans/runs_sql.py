@@ -1,4 +1,4 @@
-"""What the job in ``runs`` that reads no markup returns, in DuckDB's SQL."""
+"""What the jobs in ``runs`` that read no markup return, in DuckDB's SQL."""
 
 ATTEMPT_REPORT = """
 WITH shops AS (
@@ -13,3 +13,12 @@ SELECT run_id, module, store, tries,
        minutes, string_split(message, chr(10))[1] AS last_error
 FROM shops
 """
+
+MODULE_STATUS = f"""
+WITH runs AS (
+    SELECT module, run_id, count(*) AS shops, count(*) FILTER (outcome = 'done') AS done
+    FROM ({ATTEMPT_REPORT}) GROUP BY ALL)
+SELECT *, CASE WHEN done = shops THEN 'working' WHEN done > 0 THEN 'degraded' ELSE 'down' END AS state,
+       (SELECT max(run_id) FROM runs clean WHERE clean.module = runs.module AND done = shops) AS last_clean_run
+FROM runs QUALIFY run_id = max(run_id) OVER (PARTITION BY module)
+"""

@@ -19,7 +19,7 @@ from shelfwatch.plans.loader import Inputs, SnapshotJob
 from shelfwatch.shops.modules import MODULES, Duplicates, modules_named
 from shelfwatch.sinks.folders import output_folder
 from shelfwatch.sinks.tables import replace_table
-from shelfwatch.sources.tables import read_checked
+from shelfwatch.sources.tables import read_table
 
 
 def full_run_snapshot(
@@ -84,11 +84,11 @@ def marketplace_snapshot(
         names = spark.read.text(sellers_file).select(trim_space(F.col("value")).alias("store"))
         names = names.where("store != ''")
     else:
-        names = read_checked(spark, data_dir, "site_catalog").where(F.col("module") == module.name)
+        names = read_table(spark, data_dir, "site_catalog", checked=True).where(F.col("module") == module.name)
     sellers = replace_table(names.select("store").distinct(), f"{folder}/seller_list")
 
-    job = SnapshotJob(replace(Inputs.read(spark, data_dir, [module]), stores=sellers), folder, [module])
-    job.load(job.unfinished())
+    job = SnapshotJob(Inputs.read(spark, data_dir, [module]).of_stores(sellers), folder, [module])
+    job.load(set(job.inputs.units([module])))
     loaded = job.offers().drop("module")
     counts = loaded.groupBy("store").agg(F.count("*").alias("offers"))
     replace_table(lookup(sellers, counts, ["store"]).fillna(0), f"{folder}/sellers")

@@ -20,9 +20,9 @@ from shelfwatch.sinks.folders import materialize, output_folder, work_folder
 from shelfwatch.sinks.tables import read_written, replace_partitions, replace_table, replacing
 from shelfwatch.sinks.upserts import KeyedTable
 from shelfwatch.sinks.warehouse import Warehouse
-from shelfwatch.sources.csv_archive import ARCHIVE_RECORD, read_records
+from shelfwatch.sources.csv_archive import ARCHIVE_RECORD, read_archive_folder, read_records
 from shelfwatch.sources.schemas import BIGINT, OFFER, TABLES, columns, joined
-from shelfwatch.sources.tables import read_checked, read_table
+from shelfwatch.sources.tables import read_table
 
 
 def warehouse_append(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -32,7 +32,8 @@ def warehouse_append(spark: SparkSession, data_dir: str, output_dir: str | None
     go to ``bad_cards``. Returns the table's offers and price total per store and day.
     """
     folder = output_folder(spark, output_dir, "warehouse")
-    cards, rules, sites = (read_table(spark, data_dir, name) for name in ("raw_cards", "cleaning_rules", "site_catalog"))
+    cards, rules = read_table(spark, data_dir, "raw_cards"), read_table(spark, data_dir, "cleaning_rules")
+    sites = read_table(spark, data_dir, "site_catalog")
     with work_folder(spark) as work:
         warehouse, cleaned = run_together(
             spark,
@@ -67,15 +68,22 @@ def daily_csv_export(
     return csv_export.read_export(spark, folder).select(file_day.alias("file_day"), *OFFER.names)
 
 
-def csv_archive_import(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Read the old CSV exports into ``archived_offers``, and set damaged records aside in ``bad_records``."""
+def csv_archive_import(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, archive_dir: str | None = None
+) -> DataFrame:
+    """Read the old CSV exports into ``archived_offers``, and set damaged records aside in ``bad_records``.
+
+    The exports are the rows of ``export_files``, or the files in ``archive_dir``.
+    """
     folder = output_folder(spark, output_dir, "archive")
     with work_folder(spark) as work:
-        good = _sound_records(spark, data_dir, folder, work)
+        good = _sound_records(_archive(spark, data_dir, archive_dir), folder, work)
         return replace_table(good.select("file_id", *ARCHIVE_RECORD.names), f"{folder}/archived_offers")
 
 
-def archive_backfill_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def archive_backfill_merge(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, archive_dir: str | None = None
+) -> DataFrame:
     """Add the archived offers that the ``warehouse`` table lacks, as one load, and return them.
 
     A second merge finds nothing lacking and so inserts nothing.
@@ -85,7 +93,7 @@ def archive_backfill_merge(spark: SparkSession, data_dir: str, output_dir: str |
         warehouse, archived = run_together(
             spark,
             partial(_open_warehouse, spark, data_dir, folder),
-            partial(_sound_records, spark, data_dir, folder, work),
+            partial(_sound_records, _archive(spark, data_dir, archive_dir), folder, work),
         )
         load = f"backfill-{len(warehouse.loads())}"
         warehouse.append(load, history.missing_offers(archived, warehouse.read()), provenance=["file_id"])
@@ -128,7 +136,8 @@ def history_compaction(
     compacted = of_runs(history.compact(offers, calendar), runs).select("run_id", *OFFER.names, "copies")
     path = f"{output_folder(spark, output_dir, 'warehouse')}/compacted"
     replace_partitions(compacted, path, ["run_id"], covering=[(run_id,) for run_id in runs or ()])
-    return read_written(spark, path, compacted.schema).drop("installments", "installment_payment", "installment_currency")
+    table = read_written(spark, path, compacted.schema)
+    return table.drop("installments", "installment_payment", "installment_currency")
 
 
 def history_relabel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -140,7 +149,8 @@ def history_relabel(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def history_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split the history into ``clean`` and ``unusable`` offers, and count the violations per store."""
-    offers, folder = read_checked(spark, data_dir, "offer_history"), output_folder(spark, output_dir, "warehouse")
+    offers = read_table(spark, data_dir, "offer_history", checked=True)
+    folder = output_folder(spark, output_dir, "warehouse")
     clean, unusable = history.split_usable(offers)
     run_together(
         spark, partial(replace_table, clean, f"{folder}/clean"), partial(replace_table, unusable, f"{folder}/unusable")
@@ -150,7 +160,8 @@ def history_validation(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def assortment_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per shop and run the products that are new, back again or gone."""
-    return history.range_changes(read_table(spark, data_dir, "offer_history"), read_table(spark, data_dir, "crawl_runs"))
+    offers, calendar = read_table(spark, data_dir, "offer_history"), read_table(spark, data_dir, "crawl_runs")
+    return history.range_changes(offers, calendar)
 
 
 def snapshot_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,13 +172,17 @@ def snapshot_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def _open_warehouse(spark: SparkSession, data_dir: str, folder: str) -> Warehouse:
     """The warehouse table in ``folder``. Its first load, made only once, is the whole history."""
     warehouse = Warehouse(spark, f"{folder}/warehouse")
-    warehouse.append("history", read_checked(spark, data_dir, "offer_history"))
+    warehouse.append("history", read_table(spark, data_dir, "offer_history", checked=True))
     return warehouse
 
 
-def _sound_records(spark: SparkSession, data_dir: str, folder: str, work: str) -> DataFrame:
+def _archive(spark: SparkSession, data_dir: str, archive_dir: str | None) -> DataFrame:
+    return read_archive_folder(spark, archive_dir) if archive_dir else read_table(spark, data_dir, "export_files")
+
+
+def _sound_records(files: DataFrame, folder: str, work: str) -> DataFrame:
     """Parse the archive once, quarantine its damaged records and return the others."""
-    records = materialize(read_records(read_table(spark, data_dir, "export_files")), work)
+    records = materialize(read_records(files), work)
     damaged = records.where("problem IS NOT NULL").select("file_id", "record_no", "problem", "record")
     replace_table(damaged, f"{folder}/bad_records")
     return records.where("problem IS NULL")

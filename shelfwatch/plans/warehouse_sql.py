@@ -32,7 +32,8 @@ SELECT store, product, price, price_no_discount, price_currency, url,
 FROM offer_history
 QUALIFY row_number() OVER (
     PARTITION BY store, product
-    ORDER BY timestamp DESC, price NULLS LAST, price_no_discount NULLS LAST, price_currency NULLS LAST, url NULLS LAST) = 1
+    ORDER BY timestamp DESC, price NULLS LAST, price_no_discount NULLS LAST,
+             price_currency NULLS LAST, url NULLS LAST) = 1
 """
 
 HISTORY_COMPACTION = f"""
@@ -70,7 +71,8 @@ WHERE rule IS NOT NULL GROUP BY store, rule, total
 ASSORTMENT_CHANGES = f"""
 WITH {RUN_OFFERS},
 ranges AS (
-    SELECT store, run_id, run_no, list(DISTINCT product) AS names FROM run_offers WHERE run_id IS NOT NULL GROUP BY ALL),
+    SELECT store, run_id, run_no, list(DISTINCT product) AS names
+    FROM run_offers WHERE run_id IS NOT NULL GROUP BY ALL),
 debuts AS (
     SELECT store, run_no, count(*) AS fresh
     FROM (SELECT store, product, min(run_no) AS run_no FROM run_offers GROUP BY ALL) GROUP BY ALL),

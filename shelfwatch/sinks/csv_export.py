@@ -36,15 +36,24 @@ UNSAFE_IN_NAME = r'[\x00-\x1f\x7f/\\:*?"<>|%]|\A[._]'
 MAX_NAME_BYTES = 200
 
 
-def export_by_store_and_day(offers: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE) -> None:
-    """Write ``<store>_<MMDDYYYY>.csv`` for every store and UTC day, in place of any earlier one."""
-    suffix = F.date_format(utc_day("timestamp"), "'_'MMddyyyy")
-    _export(offers, folder, F.col("store"), suffix, rows_per_file)
+def export_by_store_and_day(
+    offers: DataFrame, folder: str, even_if_empty: DataFrame | None = None, rows_per_file: int = ROWS_PER_FILE
+) -> None:
+    """Write ``<store>_<MMDDYYYY>.csv`` for every store and UTC day, in place of any earlier one.
+
+    ``even_if_empty`` names, by ``store`` and ``day``, files that must not keep their old rows.
+    """
+    name = F.col("store").alias("stem"), F.date_format("day", "'_'MMddyyyy").alias("suffix")
+    lines = offers.withColumn("day", utc_day("timestamp")).select(*name, _line().alias("line"))
+    if even_if_empty is not None:
+        lines = lines.union(even_if_empty.select(*name, F.lit("")))
+    _export(lines, folder, rows_per_file)
 
 
 def export_as(offers: DataFrame, folder: str, name: str, rows_per_file: int = ROWS_PER_FILE) -> None:
-    """Write all offers to ``<name>.csv``, in place of any earlier one."""
-    _export(offers, folder, F.lit(name), F.lit(""), rows_per_file)
+    """Write all offers, if only the header, to ``<name>.csv``, in place of any earlier one."""
+    lines = offers.select(_line().alias("line")).union(offers.sparkSession.sql("SELECT ''"))
+    _export(lines.withColumns({"stem": F.lit(name), "suffix": F.lit("")}), folder, rows_per_file)
 
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,9 +61,8 @@ def read_export(spark: SparkSession, folder: str) -> DataFrame:
 
     CSV has one spelling for null and empty text. It reads as null for ``url`` and as '' elsewhere.
     """
-    rows = spark.read.options(header=True, multiLine=True, escape='"', lineSep="\n", timeZone="UTC").csv(
-        folder, OFFER
-    )
+    dialect = {"header": True, "multiLine": True, "escape": '"', "lineSep": "\n", "timeZone": "UTC"}
+    rows = spark.read.options(**dialect, maxColumns=2 * len(OFFER), mode="FAILFAST").csv(folder, OFFER)
     return rows.select("*", "_metadata.file_name").fillna(
         "", ["store", "product", "price_currency", "installment_currency"]
     )
@@ -78,17 +86,16 @@ def _line() -> Column:
     return F.concat(F.array_join(F.array(*cells), ",", null_replacement=""), F.lit("\n"))
 
 
-def _export(offers: DataFrame, folder: str, stem: Column, suffix: Column, rows_per_file: int) -> None:
-    lines = offers.select(stem.alias("stem"), suffix.alias("suffix"), _line().alias("line"))
-    if offers.count() <= rows_per_file:
+def _export(lines: DataFrame, folder: str, rows_per_file: int) -> None:
+    if lines.count() <= rows_per_file:
         _write_files(lines, folder)
         return
-    with work_folder(offers.sparkSession) as work:
+    with work_folder(lines.sparkSession) as work:
         _write_files(_split_large_files(materialize(lines, work), rows_per_file, work), folder)
 
 
 def _split_large_files(stored_lines: DataFrame, rows_per_file: int, work: str) -> DataFrame:
-    """Deal the lines of oversized files out to numbered parts of about ``rows_per_file`` at most.
+    """Deal the lines of oversized files out over the file itself, '.part2' and so on.
 
     A line's place in the stored table picks its part: that separates equal lines, and a
     retried task picks the same.
@@ -96,7 +103,8 @@ def _split_large_files(stored_lines: DataFrame, rows_per_file: int, work: str) -
     sizes = stored_lines.groupBy("stem", "suffix").agg(F.ceil(F.count("*") / rows_per_file).alias("parts"))
     placed = stored_lines.withColumn("place", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
     dealt = placed.join(materialize(sizes.where("parts > 1"), work), ["stem", "suffix"], "left")
-    return dealt.selectExpr("stem", "concat_ws('.part', suffix, string(pmod(place, parts) + 1)) AS suffix", "line")
+    part = "nullif(pmod(place, parts), 0) + 1"
+    return dealt.selectExpr("stem", f"concat_ws('.part', suffix, string({part})) AS suffix", "line")
 
 
 def _write_files(lines: DataFrame, folder: str) -> None:

@@ -7,7 +7,7 @@ All quantifiers are possessive: the work is linear in the text, whatever it hold
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
@@ -22,7 +22,19 @@ MAX_DIGITS = 18
 
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?:\A﻿)?+({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+_RECORD = rf"(?:\A{_BYTE_ORDER_MARK})?+({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+
+
+def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The CSV files in and below ``folder`` as rows of the archive; a hash of the path is the ``file_id``."""
+    files = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.csv", recursiveFileLookup=True)
+    return files.selectExpr(
+        "xxhash64(path) AS file_id",
+        "substring_index(path, '/', -1) AS file_name",
+        "modificationTime AS written_at",
+        "make_valid_utf8(string(content)) AS csv_text",
+    )
 
 
 def read_records(files: DataFrame) -> DataFrame:

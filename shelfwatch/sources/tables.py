@@ -1,31 +1,35 @@
-"""Reads the input tables, each a Parquet file or folder named ``<table>.parquet``."""
+"""Reads the input tables, each a Parquet file or folder named ``<table>.parquet``.
+
+A table that people keep by hand may instead be ``<table>.json``, an array of objects.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from shelfwatch.sinks.folders import Files
 from shelfwatch.sources.schemas import TABLES
 
+HAND_KEPT = ("site_catalog", "cleaning_rules", "store_labels")
+
 
 class SchemaMismatch(ValueError):
     """A table lacks a declared column or holds it with another type."""
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Where the table called ``name`` lies."""
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
-
+def read_table(spark: SparkSession, data_dir: str, name: str, checked: bool = False) -> DataFrame:
+    """Scan a table with its declared schema.
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan a table with its declared schema; no file is opened to infer one."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
-
-
-def read_checked(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """``read_table``, but a missing or retyped column fails now instead of reading as null."""
-    check_schema(spark.read.parquet(table_path(data_dir, name)), TABLES[name], name)
-    return read_table(spark, data_dir, name)
+    With ``checked``, one footer is read first, so that a missing or retyped column fails now
+    instead of reading as null.
+    """
+    path, reader = f"{data_dir.rstrip('/')}/{name}", spark.read.schema(TABLES[name])
+    if name in HAND_KEPT and Files(spark, path).exists(f"{path}.json"):
+        return reader.json(f"{path}.json", multiLine=True, mode="FAILFAST")
+    if checked:
+        check_schema(spark.read.parquet(f"{path}.parquet"), TABLES[name], name)
+    return reader.parquet(f"{path}.parquet")
 
 
 def check_schema(rows: DataFrame, declared: StructType, label: str) -> None:

@@ -21,7 +21,7 @@ PRODUCTS = [
 PRICES = [100.0] * 6 + [80.0, 80.0, 99.5, 120.0, 1.0, 10000.0, 12345678.9, 0.0, -5.0, None, math.nan, math.inf]
 STATUSES = [200] * 12 + [None, None, 404, 429, 503, 301, 410]
 AMOUNTS = ["10", "10", "25", "1.299", "1.299,50", "1,299.50", "1.000", "1.000.000", "0", "+7", ".5", "5."]
-JUNK = ["", " ", "12d", "NaN", "1e3", "Consultar", "١٢", "1 2", "\n 8 "]
+JUNK = ["", " ", "12d", "NaN", "1e3", "Consultar", "١٢", "1 2", "\n 8\N{EM SPACE}"]
 MARKS = ["", "", "$", "$ ", "$\xa0", "$U\xa0", "USD ", "U$S ", "UYU ", "u$s ", "US$", "R$ ", "eur "]
 
 
@@ -126,12 +126,13 @@ def _crawl_menu(rng, fetch, listing):
         texts = rng.sample(["", "…", "0", "2", "\xa03 ", "004", "10", "1234567", "-1", "٣"], rng.randrange(4))
         return "".join(f'<button class="pager-button">{text}</button>' for text in texts)
 
-    fetch(menu, [200] * 9 + [500], kind="home", page_no=0, url="https://s.example/", **listing)
+    statuses = STATUSES + [200] * 25
+    fetch(menu, statuses, kind="home", page_no=0, url="https://s.example/", **listing)
     for base in (f"https://s.example/{n}" for n in range(6)):
-        fetch(pager, kind="landing", page_no=0, url=base, **listing)
+        fetch(pager, statuses, kind="landing", page_no=0, url=base, **listing)
         for page_no in range(5):
             url = f"{base}?currentpage={rng.choice([page_no] * 9 + [1])}&sortBy=variant.name%2Casc"
-            fetch(lambda: _list_page(rng, "hardware", url), page_no=page_no, url=url, **listing)
+            fetch(lambda: _list_page(rng, "hardware", url), statuses, page_no=page_no, url=url, **listing)
 
 
 def _price(rng, marks=MARKS):
@@ -163,8 +164,8 @@ def _grow(node, path):
     for step in STEP.finditer(path):
         tag, exact, token, attribute, value, nth = step.groups()
         while len(node.all(step[0])) < int(nth or 1):
-            attributes = [("class", exact or f"wide {token}")] if exact or token else [(attribute or "id", value or "x")]
-            node.children.append(Node(tag, attributes))
+            wanted = ("class", exact or f"wide {token}") if exact or token else (attribute or "id", value or "x")
+            node.children.append(Node(tag, [wanted]))
         node = node.all(step[0])[int(nth or 1) - 1]
     return node
 
@@ -175,7 +176,8 @@ def _list_page(rng, module, url):
     container, cards, fields = layout(module.lower(), url)
     page = Node("html")
     if rng.random() < 0.9:
-        _grow(page, "h1.page-heading").children.append(rng.choice(["Todo"] * 7 + ["", "Error 404 - No se encontró la página"]))
+        title = rng.choice(["Todo"] * 7 + ["", "Error 404 - No se encontró la página"])
+        _grow(page, "h1.page-heading").children.append(title)
     holder = _grow(page, container)
     for _ in range(rng.choice([0, 1, 1, 5, 9, 14])):
         card, marks = _grow(Node("div"), cards), [rng.choice(MARKS + ["", "$"] * 4)]
@@ -186,7 +188,8 @@ def _list_page(rng, module, url):
                 element.attributes.update({attribute: text}) if attribute else element.children.append(text)
         rng.choice([holder] * 9 + [page]).children.append(card)
     html = _render(rng, page)
-    return html[: html.index("</", rng.randrange(len(html) // 2 + 1))] if rng.random() < 0.05 and html.endswith("l>") else html
+    cut_off = rng.random() < 0.05 and html.endswith("l>")
+    return html[: html.index("</", rng.randrange(len(html) // 2 + 1))] if cut_off else html
 
 
 def _render(rng, node):
@@ -213,7 +216,9 @@ def _raw_card(rng, card_id):
         "pos": rng.randrange(2),
         "name_raw": rng.choice(["Mesa", "Me\nsa", "Silla", "", None]),
         "href_raw": rng.choice(["/a", "/b", "", None]),
-        "price_raw": rng.choice([_price(rng, ["", "$"]), _price(rng), _price(rng, [""]) + rng.choice(["", ",-"]), None]),
+        "price_raw": rng.choice(
+            [_price(rng, ["", "$"]), _price(rng), _price(rng, [""]) + rng.choice(["", ",-"]), None]
+        ),
         "list_raw": rng.choice([None, None, _price(rng, [""])]),
         "currency_raw": rng.choice([None, *MARKS]),
         "captured_text": rng.choice(times),
@@ -266,7 +271,7 @@ def _export(rng, file_id):
         return rng.choice([",".join(cells)] * 12 + ["", " "])
 
     ending = rng.choice(["\n", "\r\n"])
-    text = ending.join(["﻿,store,product", *(record() for _ in range(rng.randrange(20)))]) + ending
+    text = ending.join(["\N{BYTE ORDER MARK},store,product", *(record() for _ in range(rng.randrange(20)))]) + ending
     text = rng.choice([text, text, text, text.rstrip(), text[: rng.randrange(len(text))], text + '8,"cut\noff', None])
     return {"file_id": file_id, "file_name": "Casa_01292024.csv", "written_at": at(), "csv_text": text}
 

@@ -123,7 +123,8 @@ def read_card(module, fields, prefix):
     *amounts, currency = texts_of(module, card)
     price, listed = (None if text is None else number(edit(text, PRICE_EDITS.get(module, []))) for text in amounts)
     listed = price if module == "deals" and listed == 1_000_000 else listed
-    return {"product": product, "price": price, "price_no_discount": listed, "price_currency": currency, "url": url}, agency
+    values = {"product": product, "price": price, "price_no_discount": listed, "price_currency": currency, "url": url}
+    return values, agency
 
 
 def latest(captures):
@@ -131,7 +132,8 @@ def latest(captures):
 
 
 def finals(captures):
-    return [latest(page) for page in grouped(captures, "run_id", "module", "site_id", "kind", "page_no", "url").values()]
+    pages = grouped(captures, "run_id", "module", "site_id", "kind", "page_no", "url")
+    return [latest(page) for page in pages.values()]
 
 
 class SlowRun:
@@ -190,8 +192,10 @@ class SlowRun:
         shops = grouped(self.pages, "run_id", "module", "store")
         by_address = grouped(self.pages, "module", "run_id", "site_id", "page_no", "url")
         entries = {}
-        for (run_id, site_id, *entry), planned in grouped(self.frontier, "run_id", "site_id", "group_no", "entry_no").items():
-            for page in (p for row in planned for p in by_address["hardware", run_id, site_id, row["page_no"], row["url"]]):
+        by_entry = grouped(self.frontier, "run_id", "site_id", "group_no", "entry_no")
+        for (run_id, site_id, *entry), planned in by_entry.items():
+            addresses = [("hardware", run_id, site_id, row["page_no"], row["url"]) for row in planned]
+            for page in (page for address in addresses for page in by_address[address]):
                 if page["status"] != 200:
                     break
                 entries.setdefault(page["capture_id"], entry)
@@ -202,7 +206,8 @@ class SlowRun:
             statuses = Counter(other["status"] for other in shops[page["run_id"], module, page["store"]])
             title = module == "mall" and parse(page["html"]).field("h1.page-heading")
             left_out = (
-                module in STOPS_AT_FAILURE and any(p["status"] != 200 and p["page_no"] <= page["page_no"] for p in listing),
+                module in STOPS_AT_FAILURE
+                and any(other["status"] != 200 and other["page_no"] <= page["page_no"] for other in listing),
                 module in ("audio", "boutique") and status != 200,
                 module == "deals" and status in RETRYABLE,
                 module == "fashion" and statuses[None] >= 6,

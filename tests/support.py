@@ -59,6 +59,11 @@ def load(data_dir, name):
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
+def priced_offers(data_dir):
+    offers = load(data_dir, "offer_history")
+    return [row for row in offers if row["price_currency"] in ("$", "U$S") and 0 < (row["price"] or 0) < math.inf]
+
+
 def rows_of(result):
     return result.toArrow().to_pylist()
 

@@ -19,7 +19,14 @@ from shelfwatch.plans import (
 from shelfwatch.streaming import monitors, record_lows, results_sql
 from tests.support import assert_matches_sql
 
-BATCH_JOBS = {cards: cards_sql, crawl: crawl_sql, market: market_sql, prices: prices_sql, runs: runs_sql, warehouse: warehouse_sql}
+BATCH_JOBS = {
+    cards: cards_sql,
+    crawl: crawl_sql,
+    market: market_sql,
+    prices: prices_sql,
+    runs: runs_sql,
+    warehouse: warehouse_sql,
+}
 STATED = {
     getattr(jobs, name.lower()): statement
     for jobs, statements in BATCH_JOBS.items()

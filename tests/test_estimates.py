@@ -1,6 +1,5 @@
 """Sketches stay within their error bounds, and the median is exact."""
 
-import math
 import random
 import statistics
 from collections import Counter, defaultdict
@@ -9,12 +8,7 @@ from datetime import timedelta
 from shelfwatch.operators.medians import exact_median
 from shelfwatch.operators.sketches import QUANTILES
 from shelfwatch.plans import prices
-from tests.support import assert_same_rows, grouped, load, offer, rows_of, write_tables
-
-
-def priced(data_dir):
-    offers = load(data_dir, "offer_history")
-    return [row for row in offers if row["price_currency"] in ("$", "U$S") and 0 < (row["price"] or 0) < math.inf]
+from tests.support import assert_same_rows, grouped, load, offer, priced_offers, rows_of, write_tables
 
 
 def test_assortment_sizes(spark, data_dir):
@@ -35,7 +29,8 @@ def test_assortment_sizes(spark, data_dir):
 
 def test_price_quantiles(spark, data_dir):
     keys = ("store", "price_currency", "month")
-    groups = grouped(({**row, "month": row["timestamp"].date().replace(day=1)} for row in priced(data_dir)), *keys)
+    dated = ({**row, "month": row["timestamp"].date().replace(day=1)} for row in priced_offers(data_dir))
+    groups = grouped(dated, *keys)
     found = grouped(rows_of(prices.approx_price_quantiles(spark, data_dir)), *keys)
     assert found.keys() == groups.keys()
     for key, (row,) in found.items():
@@ -49,9 +44,10 @@ def test_price_quantiles(spark, data_dir):
 
 
 def check_common_prices(spark, data_dir):
-    counts = Counter((row["price_currency"], row["price"]) for row in priced(data_dir))
+    counts = Counter((row["price_currency"], row["price"]) for row in priced_offers(data_dir))
     totals = Counter(currency for currency, _ in counts.elements())
-    found = {(row["price_currency"], row["price"]): row for row in rows_of(prices.approx_common_prices(spark, data_dir))}
+    rows = rows_of(prices.approx_common_prices(spark, data_dir))
+    found = {(row["price_currency"], row["price"]): row for row in rows}
     assert found.keys() >= {key for key, count in counts.items() if count >= 0.005 * totals[key[0]]} != set()
     for key, row in found.items():
         assert row["total"] == totals[key[0]]

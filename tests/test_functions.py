@@ -18,9 +18,9 @@ def check(spark, expression, cases):
 
 
 def test_to_number_is_stricter_than_a_cast(spark):
-    numbers = {"12": 12.0, "\xa0+1.5\n ": 1.5, "-.5": -0.5, "5.": 5.0, "007": 7.0}
-    others = dict.fromkeys(["", " ", ".", "12d", "1e3", "NaN", "Infinity", "1,5", "1.2.3", "- 1", "1 2", "١٢", "\x1f1", None])
-    check(spark, text.to_number, numbers | others)
+    numbers = {"12": 12.0, "\xa0+1.5\n\N{EM SPACE}": 1.5, "-.5": -0.5, "5.": 5.0, "007": 7.0}
+    junk = ["", " ", ".", "12d", "1e3", "NaN", "Infinity", "1,5", "1.2.3", "- 1", "1 2", "١٢", "\x1f1", None]
+    check(spark, text.to_number, numbers | dict.fromkeys(junk))
 
 
 def test_replacements_are_literal_and_ordered(spark):
@@ -29,7 +29,7 @@ def test_replacements_are_literal_and_ordered(spark):
 
 
 def test_tokens_split_on_all_white_space(spark):
-    check(spark, lambda x: text.token(text.tokens(x), 2), {" a\xa0b　c": "b", "a": "", "": "", None: None})
+    check(spark, lambda x: text.token(text.tokens(x), 2), {" a\xa0b\N{EM SPACE}c": "b", "a": "", "": "", None: None})
     check(spark, text.trim_space, {"\xa0 a  b \n": "a  b", " ": ""})
 
 
@@ -66,7 +66,8 @@ def test_times_are_utc_in_any_session(spark):
     skipped_in_session_zone = datetime(2024, 3, 10, 2, 30, tzinfo=UTC)
     before_epoch = datetime(1969, 12, 31, 23, 59, 59, 500_000, tzinfo=UTC)
     check(spark, times.utc_day, {skipped_in_session_zone: date(2024, 3, 10), before_epoch: date(1969, 12, 31)})
-    check(spark, times.format_utc, {skipped_in_session_zone: "2024-03-10 02:30:00", before_epoch: "1969-12-31 23:59:59"})
+    clocks = {skipped_in_session_zone: "2024-03-10 02:30:00", before_epoch: "1969-12-31 23:59:59"}
+    check(spark, times.format_utc, clocks)
     check(spark, lambda x: times.slot_number(x, 300), {before_epoch: -1})
     unreal = ["02/30/2024 00:00:00", "3/10/2024 02:30:00", "03/10/2024 02:30:60", "01/01/0000 00:00:00", None]
     cases = {"03/10/2024 02:30:00": skipped_in_session_zone, **dict.fromkeys(unreal)}

@@ -20,7 +20,8 @@ PIECES = [
 @given(st.lists(st.sampled_from(PIECES), max_size=25).map("".join))
 def test_agrees_with_a_tree_from_the_standard_parser(html):
     page, tree = Page(html), parse(html)
-    steps = {"div": Step("div"), "div.a": Step("div", "a"), 'div."a b"': Step("div", "a b"), "span": Step("span"), "a": Step("a")}
+    steps = {"div.a": Step("div", "a"), 'div."a b"': Step("div", "a b")}
+    steps |= {tag: Step(tag) for tag in ("div", "span", "a")}
     for selector, step in steps.items():
         found = [(page.text(e), page.attributes(e), len(page.find_all(Step("span"), e))) for e in page.find_all(step)]
         assert found == [(node.text(), node.attributes, len(node.all("span"))) for node in tree.all(selector)]
@@ -62,7 +63,9 @@ def test_absurd_character_numbers_do_not_raise():
     assert page.text(0) and page.attributes(0)["title"]
 
 
-@pytest.mark.parametrize("piece", ["<a ", '<a b="', "<!--", "<script>", "<script ", "<", "</", "<p>", "<p></i>", "<a =x/>"])
+@pytest.mark.parametrize(
+    "piece", ["<a ", '<a b="', "<!--", "<script>", "<script ", "<", "</", "<p>", "<p></i>", "<a =x/>"]
+)
 def test_hostile_pages_take_linear_time(piece):
     started = time.perf_counter()
     Page(piece * 100_000)

@@ -15,7 +15,7 @@ from shelfwatch.operators.components import connected_components
 from shelfwatch.operators.similarity import similar_sets
 from shelfwatch.plans import market
 from shelfwatch.sources.tables import read_table
-from tests.support import assert_same_rows, grouped, load, offer, write_tables
+from tests.support import assert_same_rows, grouped, load, offer, priced_offers, write_tables
 
 
 def match_name(product):
@@ -55,7 +55,7 @@ def near_copies(seed):
 @pytest.mark.parametrize("seed", [1, 2])
 def test_similar_sets_of_all_sizes(spark, tmp_path, seed):
     sets = near_copies(seed)
-    table = spark.createDataFrame([(number, sorted(words)) for number, words in sets.items()], "id int, words array<string>")
+    table = spark.createDataFrame([(n, sorted(words)) for n, words in sets.items()], "id int, words array<string>")
     expected = list(all_similar(sets))
     assert sorted(map(tuple, similar_sets(table, str(tmp_path), tile_size=3).collect())) == expected
     spanning = list(map(tuple, similar_sets(table, str(tmp_path), spanning=True).collect()))
@@ -86,7 +86,8 @@ def test_components_of_long_chains_and_hubs_spread_over_many_tasks(spark, tmp_pa
     edges += [(rng.randrange(2000, 2400), rng.randrange(2000, 2400)) for _ in range(220)]
     found = connected_components(spark.createDataFrame(edges, "a int, b int"), str(tmp_path)).collect()
     expected = components({node for edge in edges for node in edge}, edges)
-    assert sorted(map(tuple, found)) == sorted((node, min(group)) for node, group in expected.items() if node != min(group))
+    roots = [(node, min(group)) for node, group in expected.items() if node != min(group)]
+    assert sorted(map(tuple, found)) == sorted(roots)
 
 
 def test_lineages(spark, data_dir):
@@ -109,8 +110,7 @@ def test_lineages(spark, data_dir):
 
 def least_squares_levels(data_dir):
     articles = defaultdict(dict)
-    usable = (r for r in load(data_dir, "offer_history") if r["price_currency"] in ("$", "U$S") and 0 < (r["price"] or 0) < math.inf)
-    for row in sorted(usable, key=lambda row: (row["timestamp"], -row["price"])):
+    for row in sorted(priced_offers(data_dir), key=lambda row: (row["timestamp"], -row["price"])):
         if name := match_name(row["product"]):
             articles[name, row["price_currency"]][row["store"]] = math.log(row["price"])
     shared = [quotes for quotes in articles.values() if len(quotes) > 1]
@@ -131,4 +131,5 @@ def test_price_levels(spark, data_dir):
 
 def test_price_levels_of_more_stores_than_the_direct_method_takes(spark, data_dir, tmp_path):
     log_prices = competition.latest_log_prices(read_table(spark, data_dir, "offer_history"))
-    assert_same_rows(levels.price_levels(log_prices, str(tmp_path), max_direct_stores=2), least_squares_levels(data_dir))
+    solved = levels.price_levels(log_prices, str(tmp_path), max_direct_stores=2)
+    assert_same_rows(solved, least_squares_levels(data_dir))

@@ -35,7 +35,8 @@ def test_product_types(spark, sample_dir, tmp_path):
     for label in load(sample_dir, "product_labels"):
         votes[label["product"]].update(filter(None, [label["product_type"]]))
     rows = rows_of(product_type_model(spark, sample_dir, str(tmp_path)))
-    assert sorted(row["product"] for row in rows) == sorted({row["product"] for row in load(sample_dir, "offer_history")})
+    products = {row["product"] for row in load(sample_dir, "offer_history")}
+    assert sorted(row["product"] for row in rows) == sorted(products)
     for row in rows:
         counts = votes[row["product"]]
         assert row["predicted"] and row["label"] == min(counts, key=lambda kind: (-counts[kind], kind), default=None)
@@ -65,7 +66,8 @@ def test_product_matches_ignore_order_and_case(spark, sample_dir, tmp_path):
 
 def test_product_matches_from_reviews_of_one_kind(spark, tmp_path):
     pairs = [{"pair_id": n, "product_a": "", "product_b": "x" * n, "same_article": n > 1 or None} for n in range(4)]
-    assert all(0 <= row["score"] <= 1 for row in rows_of(product_match_model(spark, write_tables(tmp_path, match_labels=pairs))))
+    rows = rows_of(product_match_model(spark, write_tables(tmp_path, match_labels=pairs)))
+    assert len(rows) == 4 and all(0 <= row["score"] <= 1 for row in rows)
 
 
 def test_the_forecast_ranks_changes_first_without_seeing_the_test_day(spark, sample_dir, tmp_path):
@@ -80,14 +82,18 @@ def test_the_forecast_ranks_changes_first_without_seeing_the_test_day(spark, sam
     auc = (np.sign(moved[:, None] - steady).mean() + 1) / 2
     assert auc > 0.65 and abs(auc - quality(spark, tmp_path / "out").auc) < 0.005
 
-    altered = [{**r, "price": r["price"] and r["price"] * 3} if r["timestamp"].date() == test_day else r for r in offers]
+    altered = [
+        {**row, "price": row["price"] * 3} if row["price"] and row["timestamp"].date() == test_day else row
+        for row in offers
+    ]
     again = price_change_forecast(spark, write_tables(tmp_path, offer_history=altered))
     assert_same_rows(again.drop("changed"), forecast.drop("changed"))
 
 
 def test_prices_from_names(spark, sample_dir, tmp_path):
     rows = rows_of(price_from_name_model(spark, sample_dir, str(tmp_path)))
-    converted = grouped((row for row in run_sql(sample_dir, PRICES_IN_PESOS).to_pylist() if row["price_pesos"]), "product")
+    closes = run_sql(sample_dir, PRICES_IN_PESOS).to_pylist()
+    converted = grouped((row for row in closes if row["price_pesos"]), "product")
     medians = {product: statistics.median(row["price_pesos"] for row in days) for (product,), days in converted.items()}
     products = {row["product"] for row in load(sample_dir, "offer_history")}
     assert {row["product"]: row["actual"] for row in rows} == {product: medians.get(product) for product in products}
@@ -109,10 +115,14 @@ def test_prices_from_a_single_priced_name(spark, tmp_path):
 def test_rules_are_proposed_for_a_new_layout_and_not_for_a_working_one(spark, tmp_path):
     prices = {"Mesa": 1200.0, "Silla": 300.0, "Cama": 5000.0}
     tiles = "".join(
-        f'<li class="tile"><i>-10%</i><b id="n{price}" role="title">{name.upper()}</b><b class="eur">$ {price:.0f}</b></li>'
+        f'<li class="tile"><i>-10%</i><b id="n{price}" role="title">{name.upper()}</b>'
+        f'<b class="eur">$ {price:.0f}</b></li>'
         for name, price in {**prices, "Novedad": 70.0}.items()
     )
-    pages = [capture(1, f"<ul><li>Menu</li></ul><ul>{tiles}</ul>", module="new"), capture(2, "".join(map(platform_card, prices)))]
+    pages = [
+        capture(1, f"<ul><li>Menu</li></ul><ul>{tiles}</ul>", module="new"),
+        capture(2, "".join(map(platform_card, prices))),
+    ]
     data_dir = write_tables(tmp_path, page_captures=pages, offer_history=[offer(*item) for item in prices.items()])
     proposed = layout_rule_learning(spark, data_dir).select("module", "role", "tag", "attribute", "value")
     assert sorted(map(tuple, proposed.collect())) == [

@@ -6,7 +6,7 @@ from collections import defaultdict
 from shelfwatch.plans import cards, crawl
 from tests.slow_pages import parse
 from tests.slow_snapshots import number, slow_run
-from tests.support import assert_same_rows, grouped, load, pick
+from tests.support import assert_same_rows, capture, grouped, load, pick, platform_card, write_tables
 
 RAW_FIELDS = {"name": "name", "href": "link", "list": "old", "currency": "symbol"}
 
@@ -47,7 +47,7 @@ def test_repeated_pages(spark, data_dir):
     loaded = (page for page in slow_run(data_dir).pages if page["status"] == 200 and page["cards"])
     named = [{**page, "names": tuple(card["name"] for card in page["cards"])} for page in loaded]
     expected = [
-        {**pick(page, "capture_id", "run_id", "site_id", "page_no"), "first_page_no": first, "cards": len(page["names"])}
+        pick(page, "capture_id", "run_id", "site_id", "page_no") | {"first_page_no": first, "cards": len(page["names"])}
         for alike in grouped(named, "run_id", "module", "site_id", "names").values()
         for page in alike
         if page["page_no"] > (first := min(other["page_no"] for other in alike))
@@ -108,7 +108,44 @@ def test_nav_link_discovery(spark, data_dir):
                 if link.startswith("/") and not link.startswith("//"):
                     found[host, link.split("#")[0]].add(page["page_id"])
     expected = [
-        {"host": host, "path": path, "page_count": len(ids), "first_page_id": min(ids)} for (host, path), ids in found.items()
+        {"host": host, "path": path, "page_count": len(ids), "first_page_id": min(ids)}
+        for (host, path), ids in found.items()
     ]
     assert expected
     assert_same_rows(crawl.nav_link_discovery(spark, data_dir), expected)
+
+
+def test_field_coverage(spark, data_dir):
+    loaded = [page for page in slow_run(data_dir).pages if page["status"] == 200 and page["cards"]]
+    expected, last_share = [], {}
+    for (run_id, module, store), pages in sorted(grouped(loaded, "run_id", "module", "store").items()):
+        found = [card for page in pages for card in page["cards"]]
+        for field in found[0]:
+            present = sum(card[field] is not None for card in found)
+            share, previous = present / len(found), last_share.get((module, store, field), 0)
+            last_share[module, store, field] = share
+            counts = {"cards": len(found), "present": present, "share": share, "faded": share < previous / 2}
+            expected.append({"run_id": run_id, "module": module, "store": store, "field": field, **counts})
+    assert any(row["faded"] for row in expected)
+    assert_same_rows(cards.field_coverage(spark, data_dir), expected)
+
+
+def test_page_count_advice(spark, tmp_path):
+    listings = {
+        1: ["ab", "cd", "e"],
+        2: ["ab", "c", ""],
+        3: ["ab", "ab", "ab"],
+        4: ["ab", "cd", "ef"],
+        5: ["ab", "cd", None],
+        6: ["", "", ""],
+    }
+    pages = [capture(1, platform_card("x"), site_id=2, page_no=3, run_id=0)] + [
+        capture(10 * site_id + n, "".join(map(platform_card, names)), site_id=site_id, page_no=n)
+        for site_id, listing in listings.items()
+        for n, names in enumerate(listing, 1)
+        if names is not None
+    ]
+    sites = [{"site_id": site_id, "store": "Shop", "paging": "closed", "last_page": 3} for site_id in listings]
+    advice = cards.page_count_advice(spark, write_tables(tmp_path, page_captures=pages, site_catalog=sites))
+    found = sorted(map(tuple, advice.select("site_id", "last_useful_page", "finding").collect()))
+    assert found == [(2, 2, "too_high"), (3, 1, "too_high"), (4, 3, "maybe_too_low")]

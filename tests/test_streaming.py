@@ -98,4 +98,5 @@ def test_an_interrupted_replay_goes_on_where_it_stopped(spark, awkward_dir, tmp_
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         crash_after_next_upsert(patch)
         stream_crawl_sessions(spark, awkward_dir, str(tmp_path))
-    assert_matches_sql(stream_crawl_sessions(spark, awkward_dir, str(tmp_path)), awkward_dir, results_sql.CRAWL_SESSIONS)
+    resumed = stream_crawl_sessions(spark, awkward_dir, str(tmp_path))
+    assert_matches_sql(resumed, awkward_dir, results_sql.CRAWL_SESSIONS)

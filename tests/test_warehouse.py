@@ -25,7 +25,8 @@ SAME_OFFER = ("store", "product", "price", "price_no_discount", "url", "timestam
 def typed_record(cells):
     row = dict(zip(["row_no", *OFFER.names], cells, strict=True))
     time = datetime.strptime(row["timestamp"], "%Y-%m-%d %H:%M:%S")
-    if str(time) != row["timestamp"] or not re.fullmatch("[0-9]{1,18} [0-9]{0,18}", f"{row['row_no']} {row['installments']}"):
+    digits = re.fullmatch("[0-9]{1,18}", row["row_no"]) and re.fullmatch("[0-9]{0,18}", row["installments"])
+    if str(time) != row["timestamp"] or not digits:
         raise ValueError(cells)
     readers = {"row_no": int, "installments": int, "url": str}
     readers |= dict.fromkeys(["price", "price_no_discount", "installment_payment"], number)
@@ -37,10 +38,10 @@ def read_archive_slowly(data_dir):
     good, bad = [], []
     for file in sorted(load(data_dir, "export_files"), key=lambda file: file["file_id"]):
         # The standard reader would end a record at a lone carriage return.
-        text = re.sub("\r(?!\n)", "", file["csv_text"] or "")
+        text = re.sub("\r(?!\n)", "<CR>", file["csv_text"] or "")
         for cells in filter(None, list(csv.reader(io.StringIO(text, newline="")))[1:]):
             try:
-                good.append({"file_id": file["file_id"], **typed_record([c.replace("", "\r") for c in cells])})
+                good.append({"file_id": file["file_id"], **typed_record([c.replace("<CR>", "\r") for c in cells])})
             except ValueError:
                 bad.append(file["file_id"])
     return good, bad
@@ -63,6 +64,14 @@ def test_archive_records_of_any_length_and_unclosed_quotes(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/out/bad_records").first().problem == "unclosed_quote"
 
 
+def test_an_archive_can_be_a_folder_of_files(spark, awkward_dir, tmp_path):
+    for file in load(awkward_dir, "export_files"):
+        (tmp_path / f"Shop {file['file_id']}.csv").write_bytes((file["csv_text"] or "").encode())
+    imported = warehouse.csv_archive_import(spark, awkward_dir, archive_dir=str(tmp_path))
+    expected = [{**row, "file_id": 0} for row in read_archive_slowly(awkward_dir)[0]]
+    assert_same_rows(imported.withColumn("file_id", F.lit(0)), expected)
+
+
 def test_backfill_inserts_what_is_missing_once(spark, data_dir, tmp_path):
     history, expected = load(data_dir, "offer_history"), []
     present = {tuple(row[name] for name in SAME_OFFER) for row in history}
@@ -96,13 +105,14 @@ def test_a_load_that_fails_or_has_the_wrong_shape_leaves_no_trace(spark, tmp_pat
 
 def test_exporting_a_day_again_replaces_its_files_and_no_others(spark, tmp_path):
     def files():
-        return sorted(path.relative_to(tmp_path / "out/daily").as_posix() for path in tmp_path.glob("out/daily/2*/*.csv"))
+        return sorted(f"{path.parent.name}/{path.name}" for path in tmp_path.glob("out/daily/2*/*.csv"))
 
     offers = [offer(), offer(store="a/b", timestamp=at(days=1)), offer(store="a%2Fb", timestamp=at(days=1))]
     both_days = write_tables(tmp_path / "before", offer_history=offers)
     warehouse.daily_csv_export(spark, both_days, f"{tmp_path}/out", date(2024, 1, 29))
     warehouse.daily_csv_export(spark, both_days, f"{tmp_path}/out")
-    assert files() == ["2024-01-29/Shop_01292024.csv", "2024-01-30/a%252Fb_01302024.csv", "2024-01-30/a%2Fb_01302024.csv"]
+    second_day = ["2024-01-30/a%252Fb_01302024.csv", "2024-01-30/a%2Fb_01302024.csv"]
+    assert files() == ["2024-01-29/Shop_01292024.csv", *second_day]
     warehouse.daily_csv_export(spark, write_tables(tmp_path / "after", offer_history=offers[1:2]), f"{tmp_path}/out")
     assert files() == ["2024-01-29/Shop_01292024.csv", "2024-01-30/a%2Fb_01302024.csv"]
 
@@ -111,7 +121,7 @@ def test_an_export_too_long_for_a_spreadsheet_is_split_even_if_its_rows_are_equa
     offers = [offer(url=None, installments=None)] * 250 + [offer(store="Small", url="/x", installments=3)]
     csv_export.export_by_store_and_day(frame(spark, "offer_history", offers), f"{tmp_path}/a b%", rows_per_file=100)
     names = sorted(path.name for path in tmp_path.glob("a b%/*"))
-    assert names == [*(f"Shop_01292024.part{n}.csv" for n in (1, 2, 3)), "Small_01292024.csv"]
+    assert names == [*(f"Shop_01292024{part}.csv" for part in ("", ".part2", ".part3")), "Small_01292024.csv"]
     assert_same_rows(csv_export.read_export(spark, f"{tmp_path}/a b%").drop("file_name"), offers)
 
 
@@ -160,4 +170,5 @@ def test_price_intervals_catch_up_with_a_longer_history(spark, awkward_dir, tmp_
     early = [row for row in load(awkward_dir, "offer_history") if row["timestamp"] < at(days=10, hours=1)]
     prices.price_intervals(spark, write_tables(tmp_path, offer_history=early), f"{tmp_path}/out")
     for _ in range(2):
-        assert_matches_sql(prices.price_intervals(spark, awkward_dir, f"{tmp_path}/out"), awkward_dir, prices_sql.PRICE_INTERVALS)
+        periods = prices.price_intervals(spark, awkward_dir, f"{tmp_path}/out")
+        assert_matches_sql(periods, awkward_dir, prices_sql.PRICE_INTERVALS)
