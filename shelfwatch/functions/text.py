@@ -66,6 +66,11 @@ def trim_space(text: Column) -> Column:
     return F.regexp_replace(text, rf"\A{SPACE}++|(?<!{SPACE}){SPACE}++\z", "")
 
 
+def digest(text: Column) -> Column:
+    """Sixteen bytes to stand for ``text`` in shuffles; enough that a trillion texts won't collide."""
+    return F.unhex(F.md5(text))
+
+
 def ascii_lower(text: Column | str) -> Column:
     """Lower-case A to Z. Spark's ``lower`` takes seconds in every new JVM to build its Unicode tables."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

@@ -21,6 +21,9 @@ PENALTY = 30.0
 # Logarithms within this bound give a finite price above 0.
 MAX_LOG_PRICE = 700.0
 
+# Estimates move in steps of 0.1%, which hides the order in which tasks added up their sums.
+LOG_DECIMALS = 3
+
 
 def typical_prices(offers: DataFrame, rates: DataFrame, work: str) -> DataFrame:
     """Each distinct ``product`` with the median of its daily peso prices as ``actual``; null without any."""
@@ -42,7 +45,7 @@ def estimate_prices(products: DataFrame, folder: str) -> DataFrame:
     training = examples.where("actual IS NOT NULL AND NOT held_out").withColumn("label", bounded(F.log("actual")))
     regression = LinearRegression(solver="l-bfgs", regParam=PENALTY / size, standardization=False, maxIter=25)
     model = fit_and_save([term_vectors(min_names=min(3, size)), regression], training, folder)
-    estimate = F.exp(bounded(F.col("prediction")))
+    estimate = F.exp(bounded(F.round("prediction", LOG_DECIMALS)))
     estimated = model.transform(examples).select("product", "actual", "held_out", estimate.alias("estimate"))
 
     median = training.select(F.percentile_approx("actual", 0.5)).scalar()

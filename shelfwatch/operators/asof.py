@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,6 +38,15 @@ def with_run(offers: DataFrame, runs: DataFrame) -> DataFrame:
     return join_as_of(offers, "timestamp", starts, "started_at", utc_day).drop("started_at")
 
 
+def around_runs(offers: DataFrame, runs: DataFrame, chosen: Sequence[int]) -> DataFrame:
+    """The offers from the start of the first ``chosen`` run to the end of the last; the scan skips the rest."""
+    spans = runs.withColumn("ended_at", F.lead("started_at").over(Window.orderBy("started_at", "run_id")))
+    bounds = "unix_micros(min(started_at))", "unix_micros(max_by(ended_at, struct(started_at, run_id)))"
+    start, end = spans.where(F.col("run_id").isin(list(chosen))).selectExpr(*bounds).first()
+    read_since = offers.where(F.col("timestamp") >= F.timestamp_micros(F.lit(start).cast("bigint")))
+    return read_since if end is None else read_since.where(F.col("timestamp") < F.timestamp_micros(F.lit(end)))
+
+
 def in_pesos(closes: DataFrame, rates: DataFrame) -> DataFrame:
     """Add ``price_pesos`` and, for dollar prices, the ``rate_date`` of the last usable rate."""
     rated = join_as_of(closes, "day", rates.where(is_positive(F.col("pesos_per_dollar"))), "rate_date", F.col)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.text import identifies_product, match_name
+from shelfwatch.functions.text import digest, identifies_product, match_name
 from shelfwatch.operators.relational import keep_first, lookup
 from shelfwatch.operators.series import SERIES, daily_closes, priced, with_previous
 
@@ -111,4 +111,5 @@ def latest_log_prices(offers: DataFrame) -> DataFrame:
     order = [F.desc("timestamp"), "price"]
     per_series = keep_first(priced(offers).select(*SERIES, "timestamp", "price"), SERIES, order)
     newest = keep_first(with_match_name(per_series), ["store", *ARTICLE], order)
-    return newest.select("store", F.concat_ws("|", *ARTICLE).alias("article"), F.log("price").alias("log_price"))
+    article = digest(F.concat_ws("|", *ARTICLE))
+    return newest.select("store", article.alias("article"), F.log("price").alias("log_price"))

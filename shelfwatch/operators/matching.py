@@ -5,33 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.text import NO_NAME
+from shelfwatch.functions.text import NO_NAME, digest
 from shelfwatch.operators.competition import with_match_name
 from shelfwatch.operators.components import connected_components
 from shelfwatch.operators.relational import lookup
-from shelfwatch.operators.similarity import set_id, similar_sets
+from shelfwatch.operators.similarity import similar_sets
 from shelfwatch.sinks.folders import materialize
 
 
-def _word_sets(offers: DataFrame, work: str) -> tuple[DataFrame, DataFrame]:
-    """The distinct match names with the ``id`` of their set of words, and those sets, each once."""
+def _worded_names(offers: DataFrame) -> DataFrame:
+    """Each distinct ``match_name`` with its sorted, distinct ``words``."""
     names = with_match_name(offers.select("product").distinct()).select("match_name").distinct()
-    worded = names.withColumn("words", F.expr("sort_array(array_distinct(split(match_name, ' ')))"))
-    stored = materialize(worded.withColumn("id", set_id("words")), work)
-    return stored.select("match_name", "id"), materialize(stored.select("id", "words").distinct(), work)
+    return names.withColumn("words", F.expr("sort_array(array_distinct(split(match_name, ' ')))"))
 
 
 def similar_names(offers: DataFrame, work: str) -> DataFrame:
     """Every two match names that share at least four fifths of the words in either."""
-    names, sets = _word_sets(offers, work)
-    respelt = names.groupBy("id").count().where("count > 1").selectExpr("id AS id_a", "id AS id_b", "1D AS similarity")
-    return (
-        similar_sets(sets, work)
-        .unionByName(respelt)
-        .join(names.toDF("a", "id_a"), "id_a")
-        .join(names.toDF("b", "id_b"), "id_b")
-        .where("id_a != id_b OR a < b")
-        .selectExpr("least(a, b) AS name_a", "greatest(a, b) AS name_b", "similarity")
+    names = materialize(_worded_names(offers).withColumn("id", digest(F.col("match_name"))), work)
+    return similar_sets(names, work).selectExpr(
+        "least(a.match_name, b.match_name) AS name_a", "greatest(a.match_name, b.match_name) AS name_b", "similarity"
     )
 
 
@@ -42,9 +34,10 @@ def _with_component(nodes: DataFrame, edges: DataFrame, work: str) -> DataFrame:
 
 def name_groups(offers: DataFrame, work: str) -> DataFrame:
     """Each match name with the first name and the size of the group that near matches chain it to."""
-    names, sets = _word_sets(offers, work)
-    links = similar_sets(sets, work, spanning=True).select("id_a", "id_b")
-    placed = _with_component(names.withColumnRenamed("id", "node"), links, work)
+    names = materialize(_worded_names(offers).withColumn("id", digest(F.array_join("words", " "))), work)
+    sets = materialize(names.select("id", "words").distinct(), work)
+    links = similar_sets(sets, work, spanning=True).selectExpr("a.id AS one", "b.id AS other")
+    placed = _with_component(names.selectExpr("match_name", "id AS node"), links, work)
     groups = placed.groupBy("root").agg(F.min("match_name").alias("group_name"), F.count("*").alias("group_size"))
     return lookup(placed, groups, ["root"], "inner").select("match_name", "group_name", "group_size")
 
@@ -58,7 +51,7 @@ def lineages(offers: DataFrame, work: str) -> DataFrame:
         offers.where(~F.col("product").isin("", NO_NAME))
         .groupBy("store", "product", "url")
         .agg(F.min("timestamp").alias("first_seen"))
-        .withColumn("node", F.unhex(F.md5(F.concat_ws(":", F.length("store"), "store", "product")))),
+        .withColumn("node", digest(F.concat_ws(":", F.length("store"), "store", "product"))),
         work,
     )
     addressed = sightings.where("url != ''")

@@ -15,9 +15,10 @@ Nothing is capped: a crowded signature is cut into tiles that different tasks jo
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwatch.functions.text import digest
 from shelfwatch.operators.relational import lookup, union_all
 from shelfwatch.sinks.folders import materialize
 
@@ -33,13 +34,8 @@ VERY_LONG = 12 * SHARED_PER_UNSHARED
 TILE_SIZE = 1000
 
 
-def set_id(words: Column | str) -> Column:
-    """A 128-bit digest of an ordered array of words."""
-    return F.unhex(F.md5(F.array_join(words, " ")))
-
-
 def similar_sets(sets: DataFrame, work: str, spanning: bool = False, tile_size: int = TILE_SIZE) -> DataFrame:
-    """Every two sets that are four fifths alike, once: ``id_a``, ``id_b`` and their ``similarity``.
+    """Every two sets that are four fifths alike, once: their rows as ``a`` and ``b``, and their ``similarity``.
 
     ``sets`` has one row per ``id`` with its sorted, distinct ``words``; it is read several times.
     With ``spanning``, pairs may be left out if others connect the same sets, which turns a
@@ -72,11 +68,11 @@ def similar_sets(sets: DataFrame, work: str, spanning: bool = False, tile_size:
         .distinct()
     )
     return (
-        candidates.join(sets.selectExpr("id AS id_a", "words AS a"), "id_a")
-        .join(sets.selectExpr("id AS id_b", "words AS b"), "id_b")
-        .selectExpr("id_a", "id_b", "size(array_intersect(a, b)) AS shared", "size(a) + size(b) AS total")
+        candidates.join(sets.selectExpr("id AS id_a", "struct(*) AS a"), "id_a")
+        .join(sets.selectExpr("id AS id_b", "struct(*) AS b"), "id_b")
+        .selectExpr("a", "b", "size(array_intersect(a.words, b.words)) shared", "size(a.words) + size(b.words) total")
         .where(F.col("shared") >= F.expr("total - 2 * shared") * SHARED_PER_UNSHARED)
-        .selectExpr("id_a", "id_b", "shared / (total - shared) AS similarity")
+        .selectExpr("a", "b", "shared / (total - shared) AS similarity")
     )
 
 
@@ -99,7 +95,8 @@ def _whole_signatures(sets: DataFrame) -> DataFrame:
         .withColumn("kept", F.expr("filter(words, (word, i) -> i + 1 != first AND i + 1 != second)"))
         .withColumn("skips", F.expr("int(first > 0) + int(second > 0)"))
         .where(f"size - skips < {LONG}")
-        .select("id", "size", "skips", set_id("kept").alias("signature"), F.lit(True).alias("whole"))
+        .withColumn("signature", digest(F.array_join("kept", " ")))
+        .selectExpr("id", "size", "skips", "signature", "true AS whole")
     )
 
 
@@ -120,7 +117,7 @@ def _prefix_signatures(sets: DataFrame) -> DataFrame:
         picks = picks.withColumn("place", F.explode(F.expr(places)))
         picks = picks.withColumn("picked", F.expr("array_append(picked, element_at(words, place))"))
     # No word is empty, so the leading blank keeps these apart from whole signatures.
-    signature = set_id(F.array_prepend("picked", ""))
+    signature = digest(F.concat_ws(" ", F.lit(""), "picked"))
     signed = picks.withColumn("signature", signature)
     return signed.selectExpr("id", "size", "place - length AS skips", "signature", "false AS whole")
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shelfwatch.functions.prices import is_finite
 from shelfwatch.functions.times import utc_day, within_days
 from shelfwatch.operators import cleaning, history
+from shelfwatch.operators.asof import around_runs
 from shelfwatch.operators.captures import of_runs, run_ids
 from shelfwatch.operators.relational import relabel, time_slices
 from shelfwatch.sinks import csv_export
@@ -133,6 +134,8 @@ def history_compaction(
     Only the given runs, by default all, are replaced in the table, which is returned whole.
     """
     offers, calendar = read_table(spark, data_dir, "offer_history"), read_table(spark, data_dir, "crawl_runs")
+    if runs is not None:
+        offers = around_runs(offers, calendar, runs)
     compacted = of_runs(history.compact(offers, calendar), runs).select("run_id", *OFFER.names, "copies")
     path = f"{output_folder(spark, output_dir, 'warehouse')}/compacted"
     replace_partitions(compacted, path, ["run_id"], covering=[(run_id,) for run_id in runs or ()])

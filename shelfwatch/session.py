@@ -15,9 +15,9 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # One shop can hold a third of a table: split its join partitions even at the cost of a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Markup compresses about fifteen-fold, so even a small file is worth several tasks.
+    # Markup compresses so well that even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "128k",
-    # Recording the call site of every Column triples the time it takes to build the rules.
+    # Recording the call site of every Column makes building the reading rules several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streams remember every capture they have seen, which belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (

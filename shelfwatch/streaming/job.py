@@ -1,7 +1,8 @@
 """What all streaming jobs share: the checkpointed query, and replaying a stored table through it.
 
-No job sets a watermark, because captures arrive days late and must still count. Results go to
-keyed tables under the batch's number, so a batch that is run again after a crash changes nothing.
+No job sets a watermark on the time of fetching, because captures arrive days late and must still
+count. Results go to keyed tables under the batch's number, so a batch that is run again after a
+crash changes nothing.
 """
 
 from __future__ import annotations

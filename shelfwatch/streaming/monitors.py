@@ -26,16 +26,29 @@ ALARM = joined(_SHOP_RUN, columns(capture_id=BIGINT, alarm_at=TIMESTAMP, bad_pag
 SESSION = columns(store=STRING, session_start=TIMESTAMP, session_end=TIMESTAMP, requests=BIGINT, failed=BIGINT)
 
 
+def _each_once(stream: DataFrame, horizon: str | None) -> DataFrame:
+    """Drop the copies of captures.
+
+    Without a ``horizon`` every id is remembered for good. With one, such as '30 days', an id is
+    forgotten that long after it was stored, and rows that reach the stream later than that
+    after being stored are ignored. How long ago they were fetched never matters.
+    """
+    if horizon is None:
+        return stream.dropDuplicates(["capture_id"])
+    return stream.withWatermark("stored_at", horizon).dropDuplicates(["capture_id", "stored_at"])
+
+
 class FetchHealth(StreamJob):
     """Requests, failures, throttling and late arrivals per module and ten minutes of fetching."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, horizon: str | None = None) -> None:
         super().__init__(spark, folder)
+        self.horizon = horizon
         self.windows = self.table("windows", HEALTH, ["module", "window_start"])
 
     def track(self, stream: DataFrame) -> DataFrame:
         return (
-            stream.dropDuplicates(["capture_id"])
+            _each_once(stream, self.horizon)
             .groupBy("module", F.window("fetched_at", HEALTH_WINDOW))
             .agg(
                 F.count("*").alias("requests"),
@@ -92,13 +105,15 @@ class CrawlSessions(StreamJob):
     the gap, within which no session can end, and the slots are joined up with the stored sessions.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, gap_seconds: int = SESSION_GAP_SECONDS) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, horizon: str | None = None, gap_seconds: int = SESSION_GAP_SECONDS
+    ) -> None:
         super().__init__(spark, folder)
-        self.gap_seconds = gap_seconds
+        self.horizon, self.gap_seconds = horizon, gap_seconds
         self.sessions = self.table("sessions", SESSION, ["store"])
 
     def track(self, stream: DataFrame) -> DataFrame:
-        return stream.dropDuplicates(["capture_id"])
+        return _each_once(stream, self.horizon)
 
     def condense(self, batch: DataFrame) -> DataFrame:
         slots = batch.groupBy("store", slot_number("fetched_at", self.gap_seconds)).agg(

@@ -57,8 +57,11 @@ def test_similar_sets_of_all_sizes(spark, tmp_path, seed):
     sets = near_copies(seed)
     table = spark.createDataFrame([(n, sorted(words)) for n, words in sets.items()], "id int, words array<string>")
     expected = list(all_similar(sets))
-    assert sorted(map(tuple, similar_sets(table, str(tmp_path), tile_size=3).collect())) == expected
-    spanning = list(map(tuple, similar_sets(table, str(tmp_path), spanning=True).collect()))
+    whole, spanning = (
+        sorted(map(tuple, similar_sets(table, str(tmp_path), **options).select("a.id", "b.id", "similarity").collect()))
+        for options in ({"tile_size": 3}, {"spanning": True})
+    )
+    assert whole == expected
     assert set(spanning) <= set(expected) and components(sets, spanning) == components(sets, expected)
 
 

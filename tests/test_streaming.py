@@ -20,7 +20,9 @@ from tests.support import arrow_table, assert_matches_sql, assert_same_rows, at,
 def deliver(job, inbox, table, rows):
     inbox.mkdir(exist_ok=True)
     pq.write_table(arrow_table(table, rows), inbox / f"{len(list(inbox.iterdir()))}.parquet")
-    job.start(read_inbox(job.spark, str(inbox), TABLES[table])).awaitTermination()
+    query = job.start(read_inbox(job.spark, str(inbox), TABLES[table]))
+    query.awaitTermination()
+    return query
 
 
 def crash_after_next_upsert(patch):
@@ -94,6 +96,15 @@ def test_a_late_request_joins_two_sessions(spark, tmp_path):
     assert_same_rows(job.result(), [session])
 
 
+def test_a_horizon_bounds_the_state_and_still_counts_old_fetches(spark, tmp_path):
+    job, inbox = FetchHealth(spark, f"{tmp_path}/out", horizon="7 days"), tmp_path / "inbox"
+    deliver(job, inbox, "page_captures", [capture(1), capture(2), capture(3, stored_at=at(days=30))])
+    query = deliver(job, inbox, "page_captures", [capture(n, stored_at=at(days=30)) for n in (3, 4)])
+    assert [(row["requests"], row["late"]) for row in rows_of(job.result())] == [(4, 2)]
+    remembered = {state.operatorName: state.numRowsTotal for state in query.lastProgress.stateOperators}
+    assert remembered["dedupe"] == 2
+
+
 def test_an_interrupted_replay_goes_on_where_it_stopped(spark, awkward_dir, tmp_path, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         crash_after_next_upsert(patch)

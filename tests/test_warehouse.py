@@ -97,7 +97,7 @@ def test_a_load_that_fails_or_has_the_wrong_shape_leaves_no_trace(spark, tmp_pat
     with pytest.raises(SchemaMismatch, match="price is string"):
         table.append("one", rows.withColumn("price", F.lit("1")))
     with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
-        table.append("one", rows.repartition(2).withColumn("price", F.expr("rand() / price")))
+        table.append("one", rows.coalesce(1).withColumn("price", F.expr("rand() / price")))
     assert (table.loads(), list(tmp_path.iterdir())) == ([], [])
     table.append("one", rows)
     assert table.read().count() == 2
