@@ -74,18 +74,17 @@ def loadable_offers(cleaned: DataFrame) -> DataFrame:
 
 def dropped_duplicates(cleaned: DataFrame) -> DataFrame:
     """Per run and module, how many cards deduplication drops under three ever stricter keys."""
-
-    def dropped(*extra: str) -> Column:
-        return F.count("*") - F.count_distinct(F.struct("product", "price", "price_no_discount", *extra))
-
+    offer = ["product", "price", "price_no_discount"]
+    strictest = cleaned.groupBy("run_id", "module", *offer, "store", "url").agg(F.expr("count_if(error IS NULL) AS n"))
+    cards = F.sum("n")
     return (
-        cleaned.where("error IS NULL")
+        strictest.where("n > 0")
         .groupBy("run_id", "module")
         .agg(
-            F.count("*").alias("cards"),
-            dropped().alias("dropped"),
-            dropped("store").alias("dropped_within_store"),
-            dropped("store", "url").alias("dropped_with_url"),
+            cards.alias("cards"),
+            (cards - F.count_distinct(*offer)).alias("dropped"),
+            (cards - F.count_distinct(*offer, "store")).alias("dropped_within_store"),
+            (cards - F.count("*")).alias("dropped_with_url"),
         )
     )
 

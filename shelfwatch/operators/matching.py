@@ -9,7 +9,7 @@ from shelfwatch.functions.text import NO_NAME, digest
 from shelfwatch.operators.competition import with_match_name
 from shelfwatch.operators.components import connected_components
 from shelfwatch.operators.relational import lookup
-from shelfwatch.operators.similarity import similar_sets
+from shelfwatch.operators.similarity import connecting_links, similar_sets
 from shelfwatch.sinks.folders import materialize
 
 
@@ -36,8 +36,7 @@ def name_groups(offers: DataFrame, work: str) -> DataFrame:
     """Each match name with the first name and the size of the group that near matches chain it to."""
     names = materialize(_worded_names(offers).withColumn("id", digest(F.array_join("words", " "))), work)
     sets = materialize(names.select("id", "words").distinct(), work)
-    links = similar_sets(sets, work, spanning=True).selectExpr("a.id AS one", "b.id AS other")
-    placed = _with_component(names.selectExpr("match_name", "id AS node"), links, work)
+    placed = _with_component(names.selectExpr("match_name", "id AS node"), connecting_links(sets, work), work)
     groups = placed.groupBy("root").agg(F.min("match_name").alias("group_name"), F.count("*").alias("group_size"))
     return lookup(placed, groups, ["root"], "inner").select("match_name", "group_name", "group_size")
 

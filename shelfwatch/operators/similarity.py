@@ -1,4 +1,4 @@
-"""An exact Jaccard self-join of word sets that common words cannot blow up.
+"""An exact Jaccard self-join of word sets in which a common word alone brings no two sets together.
 
 Two sets that share ``n`` words reach four fifths only if together they have at most ``n / 4``
 other words. So each set publishes *signatures*, guesses at what it shares with a match, each
@@ -15,6 +15,8 @@ Nothing is capped: a crowded signature is cut into tiles that different tasks jo
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,42 +35,59 @@ VERY_LONG = 12 * SHARED_PER_UNSHARED
 
 TILE_SIZE = 1000
 
+# The sets that are filed under one signature and number of skips.
+CROWD = ("signature", "host_skips")
+
 
-def similar_sets(sets: DataFrame, work: str, spanning: bool = False, tile_size: int = TILE_SIZE) -> DataFrame:
+def similar_sets(sets: DataFrame, work: str, tile_size: int = TILE_SIZE) -> DataFrame:
     """Every two sets that are four fifths alike, once: their rows as ``a`` and ``b``, and their ``similarity``.
 
     ``sets`` has one row per ``id`` with its sorted, distinct ``words``; it is read several times.
-    With ``spanning``, pairs may be left out if others connect the same sets, which turns a
-    clique of short names into a star.
     """
-    entries = _entries(union_all(_whole_signatures(sets), _prefix_signatures(sets)))
-    crowds = (
-        entries.groupBy("signature", "host_skips")
-        .agg(
-            F.count("*").alias("members"),
-            F.count_if("hosts").alias("host_count"),
-            F.expr("min(if(hosts, id, NULL)) AS hub"),
-        )
-        .where("members > 1 AND host_count > 0")
+    members = _crowd_members(sets, work)
+    return _verified(_meetings(members, members.where("hosts"), CROWD, tile_size), sets)
+
+
+def connecting_links(sets: DataFrame, work: str, tile_size: int = TILE_SIZE) -> DataFrame:
+    """Just enough of the similar pairs, as ``id_a`` and ``id_b``, to connect all that they connect.
+
+    Each member of a crowd is compared with one of them, its hub. Those that match it are
+    connected already and need not meet each other, so a clique costs no more than a star.
+    """
+    members, ids = _crowd_members(sets, work), ("a.id AS id_a", "b.id AS id_b")
+    spokes = materialize(_verified(members.selectExpr("id", "hub AS host"), sets).selectExpr(*ids), work)
+    checked = (
+        members.selectExpr("*", "least(id, hub) AS id_a", "greatest(id, hub) AS id_b")
+        .join(spokes.selectExpr("*", "true AS matches_hub"), ["id_a", "id_b"], "left")
+        .selectExpr(*CROWD, "id", "hosts", "id = hub OR matches_hub IS NOT NULL AS linked")
     )
-    met = materialize(lookup(entries, crowds, ["signature", "host_skips"], "inner"), work)
-
-    starred = F.col("whole") & F.lit(spanning)
-    tiles = F.when(starred, 1).otherwise(F.ceil(F.col("host_count") / tile_size))
-    place = ["signature", "host_skips", "tile"]
-    receiving = F.col("hosts") & (~starred | F.expr("id = hub"))
-    hosts = met.where(receiving).withColumn("tile", F.pmod(F.xxhash64("id"), tiles))
-    guests = met.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
-    tasks = sets.sparkSession.sparkContext.defaultParallelism
-    candidates = (
-        guests.repartition(tasks, *place)
-        .join(hosts.selectExpr(*place, "id AS host"), place)
-        .where("id != host")
+    guests = materialize(checked, work)
+    hosts = guests.where("hosts").withColumn("linked", F.expr("explode(if(linked, array(false), array(false, true)))"))
+    return spokes.union(_verified(_meetings(guests, hosts, [*CROWD, "linked"], tile_size), sets).selectExpr(*ids))
+
+
+def _crowd_members(sets: DataFrame, work: str) -> DataFrame:
+    """The entries that have company and a host, each with its crowd's first host as ``hub``."""
+    entries = materialize(_entries(union_all(_whole_signatures(sets), _prefix_signatures(sets))), work)
+    crowds = entries.groupBy(*CROWD).agg(F.count("*").alias("size"), F.expr("min(if(hosts, id, NULL)) AS hub"))
+    return materialize(lookup(entries, crowds.where("size > 1 AND hub IS NOT NULL"), CROWD, "inner"), work)
+
+
+def _meetings(guests: DataFrame, hosts: DataFrame, keys: Sequence[str], tile_size: int) -> DataFrame:
+    """The ``id`` of each guest with each ``host`` of the same keys; every tile of hosts is a join key of its own."""
+    tilings, place = hosts.groupBy(*keys).agg(F.ceil(F.count("*") / tile_size).alias("tiles")), [*keys, "tile"]
+    seated = lookup(hosts, tilings, keys, "inner").selectExpr(*keys, "pmod(xxhash64(id), tiles) AS tile", "id AS host")
+    touring = lookup(guests, tilings, keys, "inner").selectExpr(*keys, "explode(sequence(0, tiles - 1)) AS tile", "id")
+    tasks = guests.sparkSession.sparkContext.defaultParallelism
+    return touring.repartition(tasks, *place).join(seated.hint("shuffle_hash"), place).select("id", "host")
+
+
+def _verified(meetings: DataFrame, sets: DataFrame) -> DataFrame:
+    return (
+        meetings.where("id != host")
         .selectExpr("least(id, host) AS id_a", "greatest(id, host) AS id_b")
         .distinct()
-    )
-    return (
-        candidates.join(sets.selectExpr("id AS id_a", "struct(*) AS a"), "id_a")
+        .join(sets.selectExpr("id AS id_a", "struct(*) AS a"), "id_a")
         .join(sets.selectExpr("id AS id_b", "struct(*) AS b"), "id_b")
         .selectExpr("a", "b", "size(array_intersect(a.words, b.words)) shared", "size(a.words) + size(b.words) total")
         .where(F.col("shared") >= F.expr("total - 2 * shared") * SHARED_PER_UNSHARED)
@@ -82,7 +101,7 @@ def _spare(kept: str) -> str:
 
 
 def _whole_signatures(sets: DataFrame) -> DataFrame:
-    """Each short set without none, one or two of its words; ``first`` and ``second`` count from 1."""
+    """Each short set less none, one or two of its words; ``first`` and ``second`` count from 1."""
 
     def may_skip(count: int) -> str:
         return f"{count} <= {_spare(f'size - {count}')} AND size - {count} < {LONG}"
@@ -96,7 +115,7 @@ def _whole_signatures(sets: DataFrame) -> DataFrame:
         .withColumn("skips", F.expr("int(first > 0) + int(second > 0)"))
         .where(f"size - skips < {LONG}")
         .withColumn("signature", digest(F.array_join("kept", " ")))
-        .selectExpr("id", "size", "skips", "signature", "true AS whole")
+        .selectExpr("id", "size", "skips", "signature")
     )
 
 
@@ -119,7 +138,7 @@ def _prefix_signatures(sets: DataFrame) -> DataFrame:
     # No word is empty, so the leading blank keeps these apart from whole signatures.
     signature = digest(F.concat_ws(" ", F.lit(""), "picked"))
     signed = picks.withColumn("signature", signature)
-    return signed.selectExpr("id", "size", "place - length AS skips", "signature", "false AS whole")
+    return signed.selectExpr("id", "size", "place - length AS skips", "signature")
 
 
 def _entries(signatures: DataFrame) -> DataFrame:
@@ -129,4 +148,4 @@ def _entries(signatures: DataFrame) -> DataFrame:
     """
     affordable = f"least(skips, {_spare('size - skips')} - skips)"
     filed = signatures.where(f"{affordable} >= 0").selectExpr("*", f"explode(sequence(0, {affordable})) AS host_skips")
-    return filed.selectExpr("signature", "host_skips", "id", "whole", "host_skips = skips AS hosts")
+    return filed.selectExpr("signature", "host_skips", "id", "host_skips = skips AS hosts")

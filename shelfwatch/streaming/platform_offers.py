@@ -27,7 +27,7 @@ FINAL_CAPTURE = joined(_PAGE, columns(fetched_at=TIMESTAMP, capture_id=BIGINT))
 class PlatformOffers(StreamJob):
     """After every batch, ``result`` is what ``platform_snapshot`` would make of the pages so far.
 
-    Each page is parsed once, into an append-only log of ``cards``. When a page gets a new final
+    Each page is parsed once, into its run's log of ``cards``. When a page gets a new final
     capture, only the offers that its old or new cards belong to are decided again. An offer
     that no card backs any more is stored without a capture, which withdraws it.
     """
@@ -41,18 +41,20 @@ class PlatformOffers(StreamJob):
         return judge_cards(batch, [PLATFORM])
 
     def merge(self, changes: DataFrame, version: int) -> None:
+        if not (runs := run_ids(changes)):
+            return
         with work_folder(self.spark) as work:
-            contenders = materialize(self._contenders(changes, version), work)
+            contenders = materialize(self._contenders(changes, runs, version), work)
             winners = contenders.where("arriving AND place = 1")
             fresh = changes.join(winners, "capture_id", "left_semi")
-            runs, *_ = run_together(
+            logs = {run_id: f"{self.folder}/cards/run-{run_id}" for run_id in runs}
+            run_together(
                 self.spark,
-                partial(run_ids, winners),
                 partial(self.finals.upsert, winners, version),
-                partial(write_once, accepted(fresh), f"{self.folder}/cards/batch={version}"),
                 partial(write_once, quarantined(fresh), f"{self.folder}/quarantine/batch={version}"),
+                *(partial(write_once, of_runs(accepted(fresh), [run]), f"{logs[run]}/{version}") for run in runs),
             )
-            cards = of_runs(read_written(self.spark, f"{self.folder}/cards", changes.schema), runs)
+            cards = self.spark.read.schema(changes.schema).parquet(*logs.values(), recursiveFileLookup=True)
             affected = cards.join(contenders, "capture_id", "left_semi").select(*OFFER_KEY).distinct()
             backing = lookup(cards, affected, OFFER_KEY, "left_semi")
             standing = backing.join(of_runs(self.finals.read(), runs), "capture_id", "left_semi")
@@ -66,10 +68,10 @@ class PlatformOffers(StreamJob):
         rejected = read_written(self.spark, f"{self.folder}/quarantine", QUARANTINE)
         return rejected.join(self.finals.read(), "capture_id", "left_semi")
 
-    def _contenders(self, outcomes: DataFrame, version: int) -> DataFrame:
+    def _contenders(self, outcomes: DataFrame, runs: list[int], version: int) -> DataFrame:
         """For each page in the batch, its arriving and its stored final capture, the later in ``place`` 1."""
         arriving = outcomes.where("pos <= 1").selectExpr(*FINAL_CAPTURE.names, "true AS arriving")
-        stored = self.finals.read(only=arriving, before=version).withColumn("arriving", F.lit(False))
+        stored = of_runs(self.finals.read(only=arriving, before=version), runs).withColumn("arriving", F.lit(False))
         latest_first = Window.partitionBy(*_PAGE.names).orderBy(F.desc("fetched_at"), F.desc("capture_id"), "arriving")
         return stored.unionByName(arriving).withColumn("place", F.row_number().over(latest_first))
 

@@ -2,6 +2,7 @@
 
 import math
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -64,8 +65,19 @@ def priced_offers(data_dir):
     return [row for row in offers if row["price_currency"] in ("$", "U$S") and 0 < (row["price"] or 0) < math.inf]
 
 
+def as_arrow(result):
+    return result if isinstance(result, pa.Table) else result.toArrow()
+
+
 def rows_of(result):
-    return result.toArrow().to_pylist()
+    return as_arrow(result).to_pylist()
+
+
+def run_ahead(spark, data_dir, jobs):
+    """For a fixture: the future result of each job. Small jobs mostly wait, so several share the session."""
+    pool = ThreadPoolExecutor(4)
+    yield {job: pool.submit(lambda job: job(spark, data_dir).toArrow(), job) for job in jobs}
+    pool.shutdown(cancel_futures=True)
 
 
 def run_sql(data_dir, statement):
@@ -110,7 +122,7 @@ def assert_same_rows(actual, expected):
 
 def assert_matches_sql(result, data_dir, statement):
     """``result`` has the statement's columns, types and rows."""
-    actual, expected = result.toArrow(), run_sql(data_dir, statement)
+    actual, expected = as_arrow(result), run_sql(data_dir, statement)
 
     def shape(table):
         return [(field.name, str(field.type).removeprefix("large_").split("[")[0]) for field in table.schema]

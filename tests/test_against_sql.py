@@ -17,7 +17,7 @@ from shelfwatch.plans import (
     warehouse_sql,
 )
 from shelfwatch.streaming import monitors, record_lows, results_sql
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, run_ahead
 
 BATCH_JOBS = {
     cards: cards_sql,
@@ -40,6 +40,11 @@ STATED = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(spark, data_dir):
+    yield from run_ahead(spark, data_dir, STATED)
+
+
 @pytest.mark.parametrize("job", STATED, ids=lambda job: job.__name__)
-def test_job_returns_what_its_sql_does(spark, data_dir, job):
-    assert assert_matches_sql(job(spark, data_dir), data_dir, STATED[job]) > 0
+def test_job_returns_what_its_sql_does(results, data_dir, job):
+    assert assert_matches_sql(results[job].result(), data_dir, STATED[job]) > 0

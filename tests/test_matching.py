@@ -12,7 +12,7 @@ import pytest
 
 from shelfwatch.operators import competition, levels
 from shelfwatch.operators.components import connected_components
-from shelfwatch.operators.similarity import similar_sets
+from shelfwatch.operators.similarity import connecting_links, similar_sets
 from shelfwatch.plans import market
 from shelfwatch.sources.tables import read_table
 from tests.support import assert_same_rows, grouped, load, offer, priced_offers, write_tables
@@ -57,18 +57,18 @@ def test_similar_sets_of_all_sizes(spark, tmp_path, seed):
     sets = near_copies(seed)
     table = spark.createDataFrame([(n, sorted(words)) for n, words in sets.items()], "id int, words array<string>")
     expected = list(all_similar(sets))
-    whole, spanning = (
-        sorted(map(tuple, similar_sets(table, str(tmp_path), **options).select("a.id", "b.id", "similarity").collect()))
-        for options in ({"tile_size": 3}, {"spanning": True})
-    )
-    assert whole == expected
-    assert set(spanning) <= set(expected) and components(sets, spanning) == components(sets, expected)
+    pairs = similar_sets(table, str(tmp_path), tile_size=3).select("a.id", "b.id", "similarity")
+    assert sorted(map(tuple, pairs.collect())) == expected
+    links = set(map(tuple, connecting_links(table, str(tmp_path), tile_size=3).collect()))
+    assert links < {(a, b) for a, b, _ in expected} and components(sets, links) == components(sets, expected)
 
 
-def test_a_clique_of_names_is_grouped_without_listing_its_pairs(spark, tmp_path):
-    offers = [offer(f"a b c d e f g h n{n}") for n in range(20_000)]
+@pytest.mark.parametrize("common_words", [8, 20])
+def test_a_clique_of_names_is_grouped_without_listing_its_pairs(spark, tmp_path, common_words):
+    common = " ".join(f"w{n}" for n in range(common_words))
+    offers = [offer(f"{common} n{n}") for n in range(20_000)]
     groups = market.product_groups(spark, write_tables(tmp_path, offer_history=offers))
-    assert [tuple(row) for row in groups.drop("match_name").distinct().collect()] == [("a b c d e f g h n0", 20_000)]
+    assert [tuple(row) for row in groups.drop("match_name").distinct().collect()] == [(f"{common} n0", 20_000)]
 
 
 def test_similar_names_and_their_groups(spark, data_dir):
