@@ -31,9 +31,10 @@ HEADER = ("\N{BYTE ORDER MARK}" + ",".join(OFFER.names) + "\n").encode()
 # A spreadsheet ends at 1,048,576 rows. A larger file is split, and its parts are written in parallel.
 ROWS_PER_FILE = 1_000_000
 
-# What a file name can't hold, the escape sign itself, and the first letters that hide a file.
-UNSAFE_IN_NAME = r'[\x00-\x1f\x7f/\\:*?"<>|%]|\A[._]'
-MAX_NAME_BYTES = 200
+# Percent-escaped in names: what a file name can't hold, the escape sign and the first letters
+# that hide a file. That includes all but ASCII, as a JVM without a UTF-8 locale overlooks such files.
+UNSAFE_IN_NAME = r'[^ -~]|[/\\:*?"<>|%]|\A[._]'
+MAX_NAME_LENGTH = 200
 
 
 def export_by_store_and_day(
@@ -114,10 +115,9 @@ def _write_files(lines: DataFrame, folder: str) -> None:
     address = quote(re.sub(r"\As3[an]:", "s3:", files.qualified(folder)), safe="/:@")
 
     def file_name(stem: str, suffix: str) -> str:
-        safe = re.sub(UNSAFE_IN_NAME, lambda match: f"%{ord(match[0]):02X}", stem) if stem else "%"
-        if len(encoded := safe.encode()) > MAX_NAME_BYTES:
-            start = encoded[: MAX_NAME_BYTES // 2].decode(errors="ignore")
-            safe = f"{start}%%{hashlib.sha256(encoded).hexdigest()}"
+        safe = re.sub(UNSAFE_IN_NAME, lambda match: "%" + match[0].encode().hex("%").upper(), stem) or "%"
+        if len(safe) > MAX_NAME_LENGTH:
+            safe = f"{safe[: MAX_NAME_LENGTH // 2]}%%{hashlib.sha256(stem.encode()).hexdigest()}"
         return f"{safe}{suffix}.csv"
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:

@@ -117,6 +117,12 @@ def test_exporting_a_day_again_replaces_its_files_and_no_others(spark, tmp_path)
     assert files() == ["2024-01-29/Shop_01292024.csv", "2024-01-30/a%2Fb_01302024.csv"]
 
 
+def test_file_names_are_plain_ascii_and_never_hidden(spark, tmp_path):
+    stems = {"Almacén & Cía.": "Almac%C3%A9n & C%C3%ADa.", ".com": "%2Ecom", "_a_b": "%5Fa_b", "": "%", "a\tb": "a%09b"}
+    csv_export.export_by_store_and_day(frame(spark, "offer_history", [offer(store=s) for s in stems]), str(tmp_path))
+    assert {path.name for path in tmp_path.iterdir()} == {f"{stem}_01292024.csv" for stem in stems.values()}
+
+
 def test_an_export_too_long_for_a_spreadsheet_is_split_even_if_its_rows_are_equal(spark, tmp_path):
     offers = [offer(url=None, installments=None)] * 250 + [offer(store="Small", url="/x", installments=3)]
     csv_export.export_by_store_and_day(frame(spark, "offer_history", offers), f"{tmp_path}/a b%", rows_per_file=100)
