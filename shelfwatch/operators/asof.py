@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfwatch.functions.prices import PESOS, is_positive
 from shelfwatch.functions.times import utc_day
 from shelfwatch.operators.relational import keep_first
+from shelfwatch.operators.series import SERIES
 
 
 def join_as_of(rows: DataFrame, at: str, calendar: DataFrame, since: str, day: Callable[[str], Column]) -> DataFrame:
@@ -52,7 +53,9 @@ def in_pesos(closes: DataFrame, rates: DataFrame) -> DataFrame:
     rated = join_as_of(closes, "day", rates.where(is_positive(F.col("pesos_per_dollar"))), "rate_date", F.col)
     converted = F.col("price_currency") != PESOS
     return rated.select(
-        *closes.columns,
+        *SERIES,
+        "day",
+        "price",
         F.when(converted, F.col("rate_date")).alias("rate_date"),
         F.when(converted, F.expr("price * pesos_per_dollar")).otherwise(F.col("price")).alias("price_pesos"),
     )

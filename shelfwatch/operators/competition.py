@@ -54,6 +54,7 @@ def cut_responses(closes: DataFrame, days: int = 7) -> DataFrame:
     """
     cuts = with_match_name(with_previous(closes).where("price < old_price")).groupBy(*ARTICLE, "day", "store").count()
     coming = Window.partitionBy(*ARTICLE).orderBy(F.unix_date("day")).rangeBetween(1, days)
+    # Mentioning the count lets this share the shuffle of the cuts instead of computing them again.
     outlook = (
         cuts.where("count > 0")
         .groupBy(*ARTICLE, "day")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.times import monday
-from shelfwatch.operators.series import SERIES, along_series
+from shelfwatch.operators.series import BY_SERIES, SERIES, along_series
 
 ON_SALE = "list_price > price"
 
@@ -73,7 +73,7 @@ def sales(closes: DataFrame) -> DataFrame:
     )
     return (
         placed.where(ON_SALE)
-        .groupBy(*SERIES, "sale")
+        .groupBy(*BY_SERIES, "sale")
         .agg(
             F.min("day").alias("first_day"),
             F.max("day").alias("last_day"),
@@ -82,5 +82,5 @@ def sales(closes: DataFrame) -> DataFrame:
             F.min_by("before", "day").alias("price_before"),
             F.max_by("after", "day").alias("price_after"),
         )
-        .drop("sale")
+        .drop("series_hash", "sale")
     )

@@ -148,14 +148,17 @@ def range_changes(offers: DataFrame, runs: DataFrame) -> DataFrame:
     Products are counted by the run in which they were last seen. The store's previous run is
     then found among those few counts, so a store's products never meet in one task.
     """
-    sightings = with_run(offers, runs).where("run_id IS NOT NULL").select("product", "store", "run_id", "run_no")
-    last_seen = F.lag("run_no").over(Window.partitionBy("product", "store").orderBy("run_no"))
-    followed = sightings.distinct().withColumn("last_seen", last_seen)
-    counts = followed.groupBy("store", "run_id", "run_no", "last_seen").count()
+    products = with_run(offers, runs).groupBy(*sort_key(["store", "product"]))
+    counts = (
+        products.agg(F.sort_array(F.collect_set("run_no")).alias("seen_in"))
+        .selectExpr("store", "seen_in", "posexplode(seen_in) AS (place, run_no)")
+        .groupBy("store", "run_no", F.expr("get(seen_in, place - 1) AS last_seen"))
+        .count()
+    )
     in_order = Window.partitionBy("store").orderBy("run_no")
     by_run = (
         counts.withColumn("previous_run", F.max("run_no").over(in_order.rangeBetween(Window.unboundedPreceding, -1)))
-        .groupBy("store", "run_id", "run_no")
+        .groupBy("store", "run_no")
         .agg(
             F.expr("sum(count) AS products"),
             F.expr("sum(if(last_seen IS NULL, count, 0)) AS added"),
@@ -163,7 +166,8 @@ def range_changes(offers: DataFrame, runs: DataFrame) -> DataFrame:
         )
     )
     removed = F.lag("products", default=0).over(in_order) + F.expr("added + returned - products")
-    return by_run.select("store", "run_id", "products", "added", "returned", removed.alias("removed"))
+    named = by_run.withColumn("removed", removed).join(numbered_runs(runs), "run_no")
+    return named.select("store", "run_id", "products", "added", "returned", "removed")
 
 
 def load_gaps(offers: DataFrame, runs: DataFrame, thin: float = 0.5, swollen: float = 1.5) -> DataFrame:
@@ -173,6 +177,7 @@ def load_gaps(offers: DataFrame, runs: DataFrame, thin: float = 0.5, swollen: fl
     """
     loads = with_run(offers, runs).where("run_id IS NOT NULL").groupBy("store", "run_no").count()
     of_store = Window.partitionBy("store")
+    # Mentioning the count lets this share the shuffle of the loads instead of scanning again.
     last_run = loads.where("count > 0").select(F.max("run_no")).scalar()
     spans = loads.select(
         "store",

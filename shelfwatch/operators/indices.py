@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.times import monday
-from shelfwatch.operators.series import SERIES, with_previous
+from shelfwatch.operators.series import BY_SERIES, with_previous
 
 
 def chained_index(closes: DataFrame) -> DataFrame:
@@ -87,10 +87,10 @@ def week_comparisons(closes: DataFrame) -> DataFrame:
                 )
 
     return (
-        closes.repartition(*SERIES)
-        .groupBy(*SERIES, monday("day").alias("week"))
+        closes.repartition(*BY_SERIES)
+        .groupBy(*BY_SERIES, monday("day").alias("week"))
         .agg(F.avg(F.log("price")).alias("log_price"))
-        .groupBy(*SERIES)
+        .groupBy(*BY_SERIES)
         .agg(F.collect_list(F.struct("week", "log_price")).alias("weeks"))
         .select("price_currency", "weeks")
         .mapInArrow(compare, "price_currency string, base date, week date, series bigint, log_ratios double")

@@ -15,10 +15,15 @@ from pyspark.sql import functions as F
 from shelfwatch.functions.prices import DOLLARS, PESOS, is_positive, list_price
 from shelfwatch.functions.times import utc_day
 from shelfwatch.operators.medians import exact_median
-from shelfwatch.operators.relational import keep_first, lookup
+from shelfwatch.operators.relational import lookup
 from shelfwatch.sources.schemas import BIGINT, DATE, DOUBLE, STRING, columns
 
 SERIES = ("store", "product", "price_currency")
+
+# Closes also carry a hash of their series. With it in front, every sort decides on eight bytes
+# and leaves a series' rows side by side, which makes shuffles smaller and later sorts shorter.
+BY_SERIES = ("series_hash", *SERIES)
+
 PERIOD = columns(
     store=STRING,
     product=STRING,
@@ -43,13 +48,14 @@ def daily_closes(offers: DataFrame, with_list_price: bool = False) -> DataFrame:
     if with_list_price:
         values["list_price"] = list_price(F.col("price"), F.col("price_no_discount"))
         order.append(F.desc("list_price"))
-    dated = priced(offers).withColumns({"day": utc_day("timestamp"), **values})
-    return keep_first(dated, [*SERIES, "day"], order).select(*SERIES, "day", *values)
+    dated = priced(offers).withColumns({"series_hash": F.xxhash64(*SERIES), "day": utc_day("timestamp"), **values})
+    place = F.row_number().over(Window.partitionBy("series_hash", "day", *SERIES).orderBy(*order))
+    return dated.withColumn("place", place).where("place = 1").select(*BY_SERIES, "day", *values)
 
 
 def along_series(order: str | Column = "day") -> WindowSpec:
     """A window over each series in time."""
-    return Window.partitionBy(*SERIES).orderBy(order)
+    return Window.partitionBy(*BY_SERIES).orderBy(order)
 
 
 def with_previous(closes: DataFrame) -> DataFrame:
@@ -70,10 +76,11 @@ def changes(closes: DataFrame) -> DataFrame:
 
 def outliers(closes: DataFrame, factor: float = 10.0, min_closes: int = 5) -> DataFrame:
     """Closes at least ``factor`` times 'high' or 'low' against the median of their own series."""
-    series, price, median = Window.partitionBy(*SERIES), F.col("price"), F.col("median_price")
+    series, price, median = Window.partitionBy(*BY_SERIES), F.col("price"), F.col("median_price")
     judged = F.when(F.count("*").over(series) >= min_closes, F.median("price").over(series))
     direction = F.when(price >= median * factor, "high").when(median >= price * factor, "low")
-    return closes.withColumn("median_price", judged).withColumn("direction", direction).where("direction IS NOT NULL")
+    compared = closes.select(*SERIES, "day", "price", judged.alias("median_price"))
+    return compared.withColumn("direction", direction).where("direction IS NOT NULL")
 
 
 def repricing(closes: DataFrame) -> DataFrame:
@@ -105,9 +112,10 @@ def validity_periods(closes: DataFrame, earlier: DataFrame | None = None) -> Dat
         pieces = pieces.unionByName(earlier.drop("valid_to"))
     series, prices = along_series("valid_from"), F.struct("price", "list_price")
     return (
-        pieces.withColumn("opens", ~prices.eqNullSafe(F.lag(prices).over(series)))
+        pieces.withColumn("series_hash", F.xxhash64(*SERIES))
+        .withColumn("opens", ~prices.eqNullSafe(F.lag(prices).over(series)))
         .withColumn("period", F.count_if("opens").over(series))
-        .groupBy(*SERIES, "period", "price", "list_price")
+        .groupBy(*BY_SERIES, "period", "price", "list_price")
         .agg(
             F.min("valid_from").alias("valid_from"),
             F.max("last_seen").alias("last_seen"),

@@ -32,10 +32,15 @@ class RecordLows(StreamJob):
         return priced(batch).groupBy(*SERIES, "price").agg(F.min("timestamp").alias("timestamp"))
 
     def merge(self, changes: DataFrame, version: int) -> None:
-        earlier = Window.partitionBy(*SERIES).orderBy("timestamp", "price").rowsBetween(Window.unboundedPreceding, -1)
-        sightings = changes.unionByName(self.lows.read(only=changes).drop("previous_low"))
-        judged = sightings.withColumn("previous_low", F.min("price").over(earlier))
-        self.lows.upsert(judged.where("previous_low IS NULL OR price < previous_low"), version)
+        series = Window.partitionBy(*SERIES)
+        earlier = series.orderBy("timestamp", "price", "arriving").rowsBetween(Window.unboundedPreceding, -1)
+        stored = self.lows.read(only=changes).drop("previous_low").withColumn("arriving", F.lit(False))
+        staircases = (
+            stored.unionByName(changes.withColumn("arriving", F.lit(True)))
+            .withColumn("previous_low", F.min("price").over(earlier))
+            .where("previous_low IS NULL OR price < previous_low")
+        )
+        self.lows.upsert(staircases.withColumn("changed", F.max("arriving").over(series)).where("changed"), version)
 
     def result(self) -> DataFrame:
         return self.lows.read().where("previous_low IS NOT NULL")

@@ -76,6 +76,13 @@ def test_the_history_is_read_once_without_links_and_without_products_of_tables(s
     assert not any(re.search("CartesianProduct|NestedLoop|BatchEvalPython", line) for line in plan)
 
 
+@pytest.mark.parametrize(
+    "job", [prices.price_changes, prices.price_outliers, prices.sale_episodes, prices.inflated_list_prices]
+)
+def test_series_are_shuffled_once_to_thin_them_and_once_to_line_them_up(spark, small_dir, job):
+    assert sum("Exchange" in line for line in executed_plan(job(spark, small_dir))) == 2
+
+
 def test_keep_first_thins_a_hot_key_before_the_shuffle(spark):
     rows = spark.range(10_000, numPartitions=4).withColumn("key", F.col("id") % 2)
     plan = "\n".join(executed_plan(keep_first(rows, ["key"], ["id"])))
