@@ -51,9 +51,11 @@ def is_blank(text: Column) -> Column:
 def to_number(text: Column) -> Column:
     """Read ASCII digits with an optional sign and decimal point; anything else is null.
 
-    A bare cast will not do: it accepts '12d', '1e3' and 'NaN' and trips over no-break spaces.
+    A bare cast will not do: it accepts '12d', '1e3' and 'NaN', trips over no-break spaces
+    and pays for an exception on every text that it refuses.
     """
-    return F.regexp_extract(text, rf"\A{SPACE}*+({NUMBER}){SPACE}*+\z", 1).try_cast("double")
+    digits = F.regexp_extract(text, rf"\A{SPACE}*+({NUMBER}){SPACE}*+\z", 1)
+    return F.nullif(digits, F.lit("")).cast("double")
 
 
 def to_whole_number(text: Column, max_digits: int) -> Column:

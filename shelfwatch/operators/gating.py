@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.statuses import failed, retryable
@@ -38,7 +38,7 @@ def apply_policies(
     """
     status, kept = F.col("status"), pages.columns
 
-    def under(*names: OnError):
+    def under(*names: OnError) -> Column:
         return F.col("policy").isin([name.value for name in names])
 
     verdict = F.when(~under(*policies).eqNullSafe(True), "no_policy")
