@@ -16,7 +16,7 @@ from shelfwatch.sinks.tables import replace_table
 from shelfwatch.sources.tables import read_table
 
 # The ridge penalty, in names: a term is believed by half once this many names have it.
-PENALTY = 30.0
+PENALTY = 5.0
 
 # Logarithms within this bound give a finite price above 0.
 MAX_LOG_PRICE = 700.0

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.text import match_name
-from shelfwatch.models.training import hold_out, letter_runs, report_quality, score_chance
+from shelfwatch.functions.text import delete, match_name
+from shelfwatch.models.training import hold_out, report_quality, score_chance
 from shelfwatch.sinks.folders import output_folder
 from shelfwatch.sinks.tables import replace_table
 from shelfwatch.sources.tables import read_table
@@ -21,9 +21,9 @@ def _likeness(a: Column, b: Column) -> dict[str, Column]:
     views = {
         "words": lambda name: F.split(name, " "),
         "numbers": lambda name: F.regexp_extract_all(name, F.lit("[0-9]+"), 0),
-        "letters": lambda name: letter_runs(name, 3),
+        "trigrams": lambda name: F.regexp_extract_all(delete(name, " "), F.lit("(?=(...))")),
     }
-    features = {"same_letters": (F.replace(a, F.lit(" ")) == F.replace(b, F.lit(" "))).cast("double")}
+    features = {"same_letters": (delete(a, " ") == delete(b, " ")).cast("double")}
     for view, cut in views.items():
         left, right = cut(a), cut(b)
         own = [F.size(F.array_except(left, right)), F.size(F.array_except(right, left))]

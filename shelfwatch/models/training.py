@@ -27,19 +27,16 @@ SCORE_DECIMALS = 6
 FEATURE_DECIMALS = 1
 
 
-def letter_runs(text: Column, length: int) -> Column:
-    """Every run of ``length`` characters in a match name, read across its spaces."""
-    return F.regexp_extract_all(F.replace(text, F.lit(" ")), F.lit(f"(?=(.{{{length}}}))"))
-
-
 def with_terms(names: DataFrame) -> DataFrame:
-    """Add ``terms``: the words of ``product`` and, as some shops drop the spaces, its runs of five letters.
+    """Add ``terms``: the words of ``product`` and, as some shops drop the spaces, how it begins and ends.
 
-    Every name also has the term '^', so that a vocabulary is never empty.
+    The beginning of length 0 is a term of every name, so a vocabulary is never empty.
     """
+    letters = F.replace("terms", F.lit(" "))
+    edges = [F.concat(F.lit("^"), F.left(letters, F.lit(length))) for length in (0, 4, 6)]
+    edges += [F.concat(F.right(letters, F.lit(length)), F.lit("$")) for length in (4, 6)]
     named = names.withColumn("terms", match_name(F.col("product")))
-    marked = F.concat(F.lit("^"), "terms", F.lit("$"))
-    return named.withColumn("terms", F.concat(F.array(F.lit("^")), F.split("terms", " "), letter_runs(marked, 5)))
+    return named.withColumn("terms", F.concat(F.split("terms", " "), F.array(*edges)))
 
 
 def term_vectors(min_names: int) -> CountVectorizer:
