@@ -17,7 +17,7 @@ from shelfwatch.llm.arrays import edges_of, framed_code_points, owners_of, range
 DECAY = 0.7
 MAX_SKIPPED = 3
 # The cosine of two words is raised to this power, so that a few common syllables count for little.
-SHARPNESS = 3
+SHARPNESS = 2
 FEATURE_BITS = 20
 WORD_BYTES = 16 << 10
 

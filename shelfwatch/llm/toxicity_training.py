@@ -20,8 +20,6 @@ from shelfwatch.llm.arrays import (
     GOLDEN,
     edges_of,
     framed_code_points,
-    hash_words,
-    list_sums,
     owners_of,
     ranges,
     runs_of,
@@ -32,6 +30,8 @@ from shelfwatch.llm.string_kernel import Landmarks
 from shelfwatch.llm.toxicity import Sentences, ToxicityModel, text_evidence
 
 STEM_LENGTH = 5
+# One harmless word, however common, speaks only this much against the stems in it.
+LEAST_VOTE = -10.0
 SKETCH_SIZE = 8
 # Each machine is fitted on so many more clean sentences: first any, then the hardest.
 CLEAN_SENTENCES = 8000
@@ -44,7 +44,7 @@ def fit_toxicity_model(
     max_rows: int = 2000,
     max_bytes: int = 6_000_000,
     n_landmarks: int = 384,
-    cost: float = 1.0,
+    cost: float = 0.5,
 ) -> ToxicityModel:
     """Learn from ``documents`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
@@ -71,12 +71,12 @@ def fit_on_texts(texts: pa.Array, toxic: np.ndarray, n_landmarks: int, cost: flo
     sentences, toxic = Sentences(texts.filter(original)), toxic[original]
     words, in_toxic_text = sentences.vocabulary, toxic[owners_of(sentences.text_edges)]
     holders, held = _distinct_pairs(owners_of(sentences.edges[sentences.text_edges]), sentences.codes)
-    suspicion = _suspicion(words, holders, held, toxic)
+    toxic_uses, clean_uses = (np.bincount(held[toxic[holders] == kind], minlength=len(words)) for kind in (True, False))
+    suspicion = _suspicion(words, toxic_uses, clean_uses)
 
     sentence_suspicion = np.maximum.reduceat(suspicion[sentences.codes], sentences.edges[:-1])
     marked = in_toxic_text & (sentence_suspicion > np.log(len(words)))
     clean = np.flatnonzero(~in_toxic_text)
-    clean_uses = np.bincount(held[~toxic[holders]], minlength=len(words))
 
     def train(chosen: np.ndarray, positive: np.ndarray, ranking: np.ndarray, negative: np.ndarray) -> tuple:
         landmarks = Landmarks(words.take(chosen))
@@ -127,26 +127,19 @@ def _originals(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
     return np.array(original)
 
 
-def _suspicion(words: pa.Array, holders: np.ndarray, held: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+def _suspicion(words: pa.Array, toxic_uses: np.ndarray, clean_uses: np.ndarray) -> np.ndarray:
     """For each word, the log likelihood ratio that it, or a stem in it, marks toxic texts."""
-    chance = toxic[holders].mean()
-    votes = np.where(toxic, np.log((0.9 + 0.1 * chance) / chance), np.log(0.1))
+    chance = toxic_uses.sum() / (toxic_uses.sum() + clean_uses.sum())
+    whole = toxic_uses * np.log((0.9 + 0.1 * chance) / chance) + clean_uses * np.log(0.1)
     points, edges = framed_code_points(words)
     counts = np.maximum(np.diff(edges) - STEM_LENGTH + 1, 0)
     starts, stems = ranges(edges[:-1], counts), np.zeros(counts.sum(), np.uint64)
     for step in range(STEM_LENGTH):
         stems = stems * GOLDEN + points[starts + step]
-    stems = np.unique(np.insert(stems, edges_of(counts)[:-1], hash_words(words)), return_inverse=True)[1]
-    edges, ratios = edges_of(counts + 1), np.zeros(stems.max() + 1)
-    text_edges = edges_of(np.bincount(holders))
-    for run in runs_of(np.diff(text_edges), 1 << 17):
-        own = slice(text_edges[run.start], text_edges[run.stop])
-        each = counts[held[own]] + 1
-        texts, found = _distinct_pairs(holders[own].repeat(each), stems[ranges(edges[held[own]], each)])
-        ratios += np.bincount(found, votes[texts], len(ratios))
+    stems, owners, best = np.unique(stems, return_inverse=True)[1], owners_of(edges_of(counts)), whole.copy()
+    np.maximum.at(best, owners, np.bincount(stems, np.maximum(whole, LEAST_VOTE)[owners])[stems])
     # A stem casts no suspicion on a word that clean texts are seen to use.
-    whole = ratios[stems[edges[:-1]]]
-    return np.where(whole > 0, np.maximum.reduceat(ratios[stems], edges[:-1]), whole)
+    return np.where(whole > 0, best, whole)
 
 
 def _covering_words(holders: np.ndarray, held: np.ndarray, suspicion: np.ndarray, count: int) -> np.ndarray:
