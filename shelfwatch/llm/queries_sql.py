@@ -11,10 +11,10 @@ words AS (
 
 NEAR_DUPLICATE_GROUPS = f"""
 WITH RECURSIVE {_WORDS},
+places AS (SELECT doc_id, len(lowered) AS n, unnest(lowered) AS word, unnest(range(len(lowered))) AS place FROM words),
 shingles AS (
-    SELECT DISTINCT doc_id, unnest(list_transform(
-        range(1, greatest(len(lowered) - 1, 2)), lambda i: array_to_string(lowered[i:i + 2], ' '))) AS shingle
-    FROM words WHERE len(lowered) > 0
+    SELECT DISTINCT doc_id, concat_ws(' ', word, lead(word) OVER text, lead(word, 2) OVER text) AS shingle
+    FROM places WINDOW text AS (PARTITION BY doc_id ORDER BY place) QUALIFY place = 0 OR place + 3 <= n
 ),
 sizes AS (SELECT doc_id, count(shingle) AS size FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
 shared AS (
@@ -39,10 +39,10 @@ FROM sizes
 
 TEXT_STATISTICS = rf"""
 WITH {_WORDS},
+places AS (SELECT doc_id, unnest(written) AS word, unnest(range(len(written))) AS place FROM words),
 runs AS (
-    SELECT doc_id, unnest(range(1, len(written) - 1)) AS place,
-           unnest(list_transform(range(1, len(written) - 1), lambda i: array_to_string(written[i:i + 2], ' '))) AS run
-    FROM words
+    SELECT doc_id, place, word || ' ' || lead(word) OVER text || ' ' || lead(word, 2) OVER text AS run
+    FROM places WINDOW text AS (PARTITION BY doc_id ORDER BY place) QUALIFY run IS NOT NULL
 ),
 repeated AS (SELECT * FROM runs QUALIFY count(*) OVER (PARTITION BY doc_id, run) > 1),
 covered AS (
