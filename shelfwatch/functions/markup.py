@@ -133,6 +133,10 @@ class Page:
         joined = "".join(pieces)
         return "".join(map(_decode, pieces)) if "&" in joined else joined
 
+    def pieces(self) -> list[str]:
+        """The text before each tag and after the last. An element's are those from its number + 1 to its end."""
+        return [_decode(piece) if "&" in piece else piece for piece in self._texts]
+
     def find_all(self, step: Step, within: int = DOCUMENT) -> list[int]:
         """All descendants that the step accepts, nested ones too, in document order."""
         matches = self._matching(step)

@@ -1,6 +1,6 @@
 """Proposes reading rules for redesigned and new shops, from the products that are already known.
 
-Nobody labels anything. On the pages where the current rules find no card, an element whose text
+Nobody labels anything. On the pages that the current rules can't read, an element whose text
 is a known product name is an example of a *name*; the largest element around it that holds no
 other known name is an example of a *card*; and an amount in that card that is close to the
 product's last price is an example of a *price*. Every tag, alone and with each of its
@@ -9,16 +9,20 @@ attributes, then stands for election, and each shop's best fit per role is propo
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+import hashlib
+import re
+import unicodedata
+from collections.abc import Iterable, Iterator, Mapping
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, BinaryType
 
 from shelfwatch.functions.markup import Field, Page, Step
 from shelfwatch.functions.prices import inferred_price
 from shelfwatch.functions.statuses import OK
-from shelfwatch.functions.text import delete, match_name
+from shelfwatch.functions.text import delete, digest
 from shelfwatch.operators.captures import list_pages
 from shelfwatch.operators.competition import with_match_name
 from shelfwatch.operators.extraction import layouts_of, read_pages
@@ -32,38 +36,53 @@ from shelfwatch.sources.tables import read_table
 
 SHOP = ("module", "store")
 
-# A name or a price is a short phrase with some emphasis at most, never a large part of the page.
-MAX_TAGS_IN_PHRASE = 8
-
 # How far, as a factor, a price may have moved since it was last seen.
 PRICE_TOLERANCE = 1.25
 
 # An element without text may name its product in one of these.
 CAPTION_ATTRIBUTES = ("title", "alt")
 
+# A card needs one field of each of these groups to be read.
+NEEDED_FIELDS = (("name",), ("price", "sale", "box", "heading"))
+
 _SELECTORS = ArrayType(columns(tag=STRING, attribute=STRING, value=STRING))
-_ELEMENT = columns(start=INT, end=INT, phrase=STRING, read_from=STRING, selectors=_SELECTORS)
+_ELEMENT = columns(start=INT, end=INT, letters=BinaryType(), figure=STRING, read_from=STRING, selectors=_SELECTORS)
 
 
 def _unread_elements(captures: DataFrame, current: Mapping[str, Layout]) -> DataFrame:
-    """A row per element of the loaded pages on which the ``current`` layouts find no card.
+    """A row per element of the loaded pages on which the ``current`` layouts miss the cards or their fields.
 
-    Its ``phrase`` is its text, or the attribute that ``read_from`` names.
+    Texts of any length count, but none leaves the task. ``letters`` is the digest of an element's
+    match name without spaces, and ``figure`` its first number. Both come from its text, or from the
+    attribute that ``read_from`` names.
     """
 
-    def describe(page: Page, start: int, tag: str, end: int) -> tuple:
-        attributes = page.attributes(start)
-        phrase, read_from = page.text(start).strip() if end - start <= MAX_TAGS_IN_PHRASE else "", None
-        if not phrase:
-            read_from = next((name for name in CAPTION_ATTRIBUTES if attributes.get(name)), None)
-            phrase = attributes.get(read_from)
-        tests = {*attributes.items(), *(("class", token) for token in attributes.get("class", "").split())}
-        return start, end, phrase, read_from, [(tag, None, None), *((tag, *test) for test in sorted(tests))]
+    def letters_of(text: str) -> bytes:
+        return re.sub("[^A-Za-z0-9]+", "", unicodedata.normalize("NFKD", text)).lower().encode()
+
+    def is_read(page: Page, layout: Layout, url: str) -> bool:
+        cards = layout.find_cards(page, url) or []
+        groups = ([layout.fields[name] for name in group if name in layout.fields] for group in NEEDED_FIELDS)
+        found = (sum(map(any, zip(*(page.read_each(field, cards) for field in group)))) for group in groups)
+        return all(2 * count > len(cards) for count in found)
+
+    def describe(page: Page) -> Iterator[tuple]:
+        pieces, number = page.pieces(), re.compile("[0-9][0-9.,]*")
+        folded = [letters_of(piece) for piece in pieces]
+        text, letters = "".join(pieces), memoryview(b"".join(folded))
+        text_ends, letter_ends = (list(accumulate(map(len, parts))) for parts in (pieces, folded))
+        for start, tag, end in page.elements():
+            attributes, read_from = page.attributes(start), None
+            own = letters[letter_ends[start] : letter_ends[end]]
+            figure = number.search(text, text_ends[start], text_ends[end])
+            if not own and (read_from := next(filter(attributes.get, CAPTION_ATTRIBUTES), None)):
+                own, figure = letters_of(attributes[read_from]), number.search(attributes[read_from])
+            tests = {*attributes.items(), *(("class", token) for token in attributes.get("class", "").split())}
+            selectors = [(tag, None, None), *((tag, *test) for test in sorted(tests))]
+            yield start, end, hashlib.md5(own).digest() if own else None, figure and figure[0], read_from, selectors
 
     def read(page: Page, layout: str, url: str) -> tuple:
-        if layout in current and current[layout].find_cards(page, url):
-            return ([],)
-        return ([describe(page, *element) for element in page.elements()],)
+        return ([] if layout in current and is_read(page, current[layout], url) else list(describe(page)),)
 
     loaded = list_pages(captures).where(F.col("status") == OK)
     pages = loaded.selectExpr("capture_id", *SHOP, "module AS layout", "url", "html")
@@ -73,12 +92,12 @@ def _unread_elements(captures: DataFrame, current: Mapping[str, Layout]) -> Data
 
 
 def _known_products(offers: DataFrame) -> DataFrame:
-    """Each match name, without its spaces, and its last price in either currency."""
+    """The digest of each match name without its spaces, and its last price in either currency."""
     last = F.max(F.struct("timestamp", "price")).alias("last")
     products = priced(offers).groupBy("product", "price_currency").agg(last)
     return (
         with_match_name(products)
-        .groupBy(delete(F.col("match_name"), " ").alias("letters"), "price_currency")
+        .groupBy(digest(delete(F.col("match_name"), " ")).alias("letters"), "price_currency")
         .agg(F.max("last")["price"].alias("price"))
         .groupBy("letters")
         .agg(F.collect_list("price").alias("prices"))
@@ -92,8 +111,8 @@ def _mark_examples(elements: DataFrame, known: DataFrame) -> DataFrame:
     """
     page = Window.partitionBy("capture_id")
     ahead, behind = page.orderBy(F.desc("start")), page.orderBy("start")
-    # Most elements have no phrase. Each page's get a key of their own that no name has, to spread the join.
-    letters = F.nvl2("phrase", delete(match_name(F.col("phrase")), " "), F.expr("'#' || capture_id"))
+    # Many elements have no letters. Each page's get a key of their own that no name has, to spread the join.
+    letters = F.expr("coalesce(letters, binary('#' || capture_id))")
     named = lookup(elements.withColumn("letters", letters), known, ["letters"])
     is_name = F.isnotnull("prices")
 
@@ -111,13 +130,14 @@ def _mark_examples(elements: DataFrame, known: DataFrame) -> DataFrame:
         .withColumn("holds_one", F.expr("name.start < end AND end <= coalesce(other_name_at, end)"))
         .withColumn("is_card", F.col("holds_one") & (F.coalesce(enclosed, F.lit(0)) <= F.col("start")))
         .withColumn("card", nearest(F.col("is_card"), F.struct("start", "end", "name.prices"), behind))
-        .withColumn("amount", inferred_price(F.col("phrase")))
+        .withColumn("amount", inferred_price(F.col("figure")))
     )
     amount = F.col("amount")
     is_price = F.exists("card.prices", lambda price: amount.between(price / PRICE_TOLERANCE, price * PRICE_TOLERANCE))
     role = F.when(F.col("is_card"), "card").when(is_name, "name").when(is_price, "price")
     card = F.expr("if(start < card.end, card.start, NULL)")
-    return placed.select("capture_id", *SHOP, "start", "selectors", "read_from", card.alias("card"), role.alias("role"))
+    element = ["capture_id", *SHOP, "start", "end", "selectors", "read_from"]
+    return placed.select(*element, card.alias("card"), role.alias("role"))
 
 
 def _elect(examples: DataFrame) -> DataFrame:
@@ -125,6 +145,7 @@ def _elect(examples: DataFrame) -> DataFrame:
 
     A card selector should match the example cards and little else, so it is scored by F1. A
     field is the first match within a card, so it is scored by the cards in which that is right.
+    Of selectors that are equally right, the one that encloses the least markup wins.
     """
     votes = examples.withColumn("selector", F.explode("selectors"))
     cards = votes.groupBy(*SHOP, "selector").agg(
@@ -133,16 +154,16 @@ def _elect(examples: DataFrame) -> DataFrame:
     fields = (
         votes.where("start > card")
         .groupBy("capture_id", "card", *SHOP, "selector")
-        .agg(F.min_by("role", "start").alias("role"), F.min_by("read_from", "start").alias("read_from"))
-        .where("role IS NOT NULL")
-        .groupBy(*SHOP, "selector", "role", "read_from")
-        .agg(F.count("*").alias("agreeing"))
+        .agg(F.expr("min_by(struct(role, read_from, end - start AS tags), start) AS first"))
+        .where("first.role IS NOT NULL")
+        .groupBy(*SHOP, "selector", "first.role", "first.read_from")
+        .agg(F.count("*").alias("agreeing"), F.sum("first.tags").alias("tags"))
     )
     totals = examples.where("role = 'card'").groupBy(*SHOP).agg(F.count("*").alias("examples"))
     scored = lookup(cards.where("agreeing > 0").unionByName(fields, True), totals, SHOP, "inner").withColumn(
         "score", F.expr("2 * agreeing / (examples + coalesce(matches, examples))")
     )
-    order = [F.desc("score"), "read_from", F.isnull("selector.attribute"), "selector"]
+    order = [F.desc("score"), "read_from", "tags", F.isnull("selector.attribute"), "selector"]
     best = keep_first(scored, [*SHOP, "role"], order)
     return best.select(*SHOP, "role", "selector.*", "read_from", "examples", "agreeing", "score")
 

@@ -16,7 +16,7 @@ from shelfwatch.sinks.tables import replace_table
 from shelfwatch.sources.tables import read_table
 
 # The ridge penalty, in names: a term is believed by half once this many names have it.
-PENALTY = 5.0
+PENALTY = 20.0
 
 # Logarithms within this bound give a finite price above 0.
 MAX_LOG_PRICE = 700.0
@@ -44,7 +44,7 @@ def estimate_prices(products: DataFrame, folder: str) -> DataFrame:
 
     training = examples.where("actual IS NOT NULL AND NOT held_out").withColumn("label", bounded(F.log("actual")))
     regression = LinearRegression(solver="l-bfgs", regParam=PENALTY / size, standardization=False, maxIter=25)
-    model = fit_and_save([term_vectors(min_names=min(3, size)), regression], training, folder)
+    model = fit_and_save([term_vectors(), regression], training, folder)
     estimate = F.exp(bounded(F.round("prediction", LOG_DECIMALS)))
     estimated = model.transform(examples).select("product", "actual", "held_out", estimate.alias("estimate"))
 

@@ -34,7 +34,7 @@ def assign_types(products: DataFrame, labels: DataFrame, folder: str) -> DataFra
 
     stages = [
         StringIndexer(inputCol="type", outputCol="type_no", stringOrderType="alphabetAsc"),
-        term_vectors(min_names=1),
+        term_vectors(),
         NaiveBayes(labelCol="type_no", smoothing=0.1),
     ]
     training = with_terms(examples.where("NOT held_out")).withColumnRenamed("label", "type")

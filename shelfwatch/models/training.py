@@ -6,7 +6,7 @@ import logging
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,31 +19,25 @@ log = logging.getLogger(__name__)
 
 HOLD_OUT_ONE_IN = 5
 
-# Bounds the size of a model of names, whatever the size of the catalogue.
-MAX_VOCABULARY = 1 << 18
+# All terms are hashed to this many features, which bounds a model whatever the size of the catalogue.
+TERM_BUCKETS = 1 << 16
+LETTERS_PER_RUN = 5
 
 # Tasks add up their sums in varying order. Rounding keeps that noise out of the results.
 SCORE_DECIMALS = 6
-FEATURE_DECIMALS = 1
 
 
 def with_terms(names: DataFrame) -> DataFrame:
-    """Add ``terms``: the words of ``product`` and, as some shops drop the spaces, how it begins and ends.
-
-    The beginning of length 0 is a term of every name, so a vocabulary is never empty.
-    """
-    letters = F.replace("terms", F.lit(" "))
-    edges = [F.concat(F.lit("^"), F.left(letters, F.lit(length))) for length in (0, 4, 6)]
-    edges += [F.concat(F.right(letters, F.lit(length)), F.lit("$")) for length in (4, 6)]
+    """Add ``terms``: the words of ``product`` and, as some shops drop the spaces, all runs of letters across them."""
+    letters = F.concat(F.lit("^"), F.replace("terms", F.lit(" ")), F.lit("$"))
+    runs = F.regexp_extract_all(letters, F.lit(f"(?=(.{{{LETTERS_PER_RUN}}}))"))
     named = names.withColumn("terms", match_name(F.col("product")))
-    return named.withColumn("terms", F.concat(F.split("terms", " "), F.array(*edges)))
+    return named.withColumn("terms", F.concat(F.split("terms", " "), runs))
 
 
-def term_vectors(min_names: int) -> CountVectorizer:
-    """Turns ``terms`` into 0/1 ``features``, for the terms of at least ``min_names`` training names."""
-    return CountVectorizer(
-        inputCol="terms", outputCol="features", binary=True, minDF=float(min_names), vocabSize=MAX_VOCABULARY
-    )
+def term_vectors() -> HashingTF:
+    """Turns ``terms`` into 0/1 ``features``. No term is dropped, however rare."""
+    return HashingTF(inputCol="terms", outputCol="features", binary=True, numFeatures=TERM_BUCKETS)
 
 
 def hold_out(rows: DataFrame, target: str, *identity: Column) -> tuple[DataFrame, int]:
@@ -71,11 +65,9 @@ def fit_and_save(stages: list[Estimator | Transformer], training: DataFrame, fol
 def score_chance(rows: DataFrame, training: DataFrame, features: list[str], target: str, folder: str) -> DataFrame:
     """Add the ``score``, from 0 to 1, of a logistic regression on ``training``; 0.5 if that is empty.
 
-    The solver passes over its input dozens of times. So the features are rounded and equal
-    examples are counted first, and what it passes over soon stops growing with the data.
+    The solver passes over its input dozens of times. So equal examples are counted first.
     """
-    rounded = (f"round({name}, {FEATURE_DECIMALS}) AS {name}" for name in features)
-    counted = training.selectExpr(*rounded, f"double({target}) AS label").groupBy(*features, "label").count()
+    counted = training.selectExpr(*features, f"double({target}) AS label").groupBy(*features, "label").count()
     stages = [
         VectorAssembler(inputCols=features, outputCol="features"),
         LogisticRegression(family="binomial", weightCol="count", regParam=0.001, maxIter=30, tol=1e-4),

@@ -1,6 +1,7 @@
 """The models are accurate on held-out rows, repeatable, and blind to what they must not see."""
 
 import math
+import re
 import statistics
 from collections import Counter, defaultdict
 
@@ -132,17 +133,45 @@ def test_rules_are_proposed_for_a_new_layout_and_not_for_a_working_one(spark, tm
     ]
 
 
-def test_rules_learnt_from_one_run_find_the_names_of_the_next(spark, sample_dir, tmp_path):
+def test_rules_are_proposed_for_heavily_tagged_names_in_a_card_that_was_kept(spark, tmp_path):
+    prices = {"Mesa de roble muy larga y ancha": 1200.0, "Sillón de cuero muy suave y bajo": 300.0}
+    cards = "".join(
+        f'<div data-disp="1"><h5>{" ".join(f"<em>{word}</em>" for word in name.split())}</h5><u>$ {price:.0f}</u></div>'
+        for name, price in prices.items()
+    )
+    known = [offer(*item) for item in prices.items()]
+    data_dir = write_tables(tmp_path, page_captures=[capture(1, cards)], offer_history=known)
+    proposed = layout_rule_learning(spark, data_dir)
+    assert {row.role: row.tag for row in proposed.collect()} == {"card": "div", "name": "h5", "price": "u"}
+
+
+def test_a_type_word_counts_in_the_middle_of_a_name_without_spaces(spark, tmp_path):
+    kinds = {"Cartera": "bag", "Sandalia": "shoe"}
+    names = {f"Nuevisima{n}{word}{n}Artesanal": kind for word, kind in kinds.items() for n in range(20)}
+    labels = [{"product": name, "product_type": kind} for name, kind in names.items()]
+    offers = [offer(f"NuevisimaGran{word}MuyArtesanal") for word in kinds]
+    typed = product_type_model(spark, write_tables(tmp_path, product_labels=labels, offer_history=offers))
+    assert [row.predicted for row in typed.orderBy("product").collect()] == ["bag", "shoe"]
+
+
+def test_rules_learnt_from_one_run_find_the_names_and_prices_of_the_next(spark, sample_dir, tmp_path):
     pages = [page for page in slow_run(sample_dir).pages if page["cards"]]
     first_run = min(page["run_id"] for page in pages)
     captures = read_table(spark, sample_dir, "page_captures").where(f"run_id = {first_run}")
     proposals = propose_rules(captures, read_table(spark, sample_dir, "offer_history"), {}, str(tmp_path)).collect()
     layouts = {shop: layout_from(rules) for shop, rules in grouped(proposals, "module", "store").items()}
 
-    found = []
+    def digits(text):
+        return re.sub("[^0-9]", "", text or "")
+
+    found, priced = [], []
     for page in (page for page in pages if page["run_id"] == first_run + 1):
         markup, layout = Page(page["html"]), layouts.get((page["module"], page["store"]))
         name = layout and layout.fields.get("name")
         names = {(markup.read(name, card) or "").strip() for card in layout.find_cards(markup, "")} if name else set()
         found += [card["name"].strip() in names for card in page["cards"] if card["name"]]
-    assert statistics.mean(found) > 0.9
+        price = layout and layout.fields.get("price")
+        amounts = {digits(markup.read(price, card)) for card in layout.find_cards(markup, "")} if price else set()
+        shown = (digits(card.get("sale") or card.get("price")) for card in page["cards"])
+        priced += [amount in amounts for amount in shown if amount]
+    assert statistics.mean(found) > 0.9 and statistics.mean(priced) > 0.8
