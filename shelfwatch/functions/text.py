@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import re
 import string
+import unicodedata
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -78,22 +81,31 @@ def ascii_lower(text: Column | str) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+@cache
+def _decompositions() -> dict[str, str]:
+    """The characters beyond ASCII whose NFKD form has ASCII letters or digits, and that form."""
+    forms = ((char, unicodedata.normalize("NFKD", char)) for char in map(chr, range(0x80, 0x20000)))
+    return {char: form for char, form in forms if form != char and re.search("[A-Za-z0-9]", form)}
+
+
 def match_name(product: Column) -> Column:
     """The spelling under which shops' names are compared: 'Sillón  "XL"' is 'sillon xl'.
 
     The name is decomposed (NFKD), loses its combining marks and its case, and every run of
-    characters outside a-z and 0-9 becomes one space. Spark has no normalisation function, so
-    the ICU library that it ships is called; names never leave the JVM. Spark regards that call
-    as non-deterministic: select it into a column before grouping or joining on it.
+    characters outside a-z and 0-9 becomes one space. Spark has no normalisation function. But
+    only the decompositions that yield ASCII matter here, and those are few enough for a table:
+    accented letters are translated, and only a name with a rarer character is taken apart.
     """
-    decomposed = F.java_method(
-        F.lit("com.ibm.icu.text.Normalizer"),
-        F.lit("decompose"),
-        F.coalesce(product, F.lit("")),
-        F.lit(True),
-    )
-    unmarked = F.regexp_replace(decomposed, r"\p{M}+", "")
-    return F.trim(F.regexp_replace(ascii_lower(unmarked), "[^a-z0-9]+", " "))
+    forms, name = _decompositions(), F.coalesce(product, F.lit(""))
+    latin = [char for char in forms if "\xc0" <= char <= "\xff"]
+    plain = "".join(forms[char][0] for char in latin) + string.ascii_uppercase
+    table = F.str_to_map(F.lit("\n".join(f"{char}\t{form}" for char, form in forms.items())), F.lit("\n"), F.lit("\t"))
+    pieces = F.regexp_extract_all(name, F.lit(r"(?s)\p{ASCII}++|."), 0)
+    decomposed = F.array_join(F.transform(pieces, lambda piece: F.coalesce(F.try_element_at(table, piece), piece)), "")
+    is_rare = name.rlike(r"[^\p{ASCII}\xa0\xc0-\xff]")
+    unmarked = F.when(is_rare, F.regexp_replace(decomposed, r"\p{M}+", "")).otherwise(name)
+    lowered = F.translate(unmarked, "".join(latin) + string.ascii_uppercase, plain.lower())
+    return F.trim(F.regexp_replace(lowered, "[^a-z0-9]+", " "))
 
 
 def identifies_product(name: Column) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.text import digest, identifies_product, match_name
+from shelfwatch.operators.medians import exact_median
 from shelfwatch.operators.relational import keep_first, lookup
 from shelfwatch.operators.series import SERIES, daily_closes, priced, with_previous
 
@@ -14,35 +15,31 @@ ARTICLE = ("match_name", "price_currency")
 
 def with_match_name(rows: DataFrame) -> DataFrame:
     """Add the product's ``match_name``, and leave out the rows whose name says nothing."""
-    return rows.withColumn("match_name", match_name(F.col("product"))).where(identifies_product(F.col("match_name")))
+    # Behind a generator the name is computed once; a filter on a plain column would repeat the work.
+    named = rows.withColumn("match_name", F.explode(F.array(match_name(F.col("product")))))
+    return named.where(identifies_product(F.col("match_name")))
 
 
 def best_quotes(offers: DataFrame) -> DataFrame:
     """Per article and day with two or more stores: the spread of their lowest closes, and the cheapest.
 
-    Names are normalised once per product, and those of a single store drop out before the daily
-    grouping. The median is merged from counts per price point, so a name that every shop sells
-    costs no more than its distinct prices on that day.
+    The history is read once. The median is found from counts per price point, so that no task
+    holds the quotes of a name that every shop sells.
     """
-    products = priced(offers).select("product", "store").distinct().groupBy("product")
-    names = with_match_name(products.agg(F.min("store").alias("lowest"), F.max("store").alias("highest")))
-    contested = names.groupBy("match_name").agg(F.expr("min(lowest) < max(highest) AS several")).where("several")
-    spellings = lookup(names, contested, ["match_name"], "left_semi").select("product", "match_name")
-    quotes = (
-        lookup(daily_closes(offers), spellings, ["product"], "inner")
-        .groupBy(*ARTICLE, "day", "store")
-        .agg(F.min("price").alias("price"))
+    day = [*ARTICLE, "day"]
+    quotes = with_match_name(daily_closes(offers)).groupBy(*day, "store").agg(F.min("price").alias("price"))
+    points = quotes.groupBy(*day, "price").agg(F.count("*").alias("count"), F.min("store").alias("store"))
+    # Mentioning every column lets all readers of the points share one shuffle.
+    points = points.where("count > 0 AND (store IS NOT NULL OR price > 0)")
+    spreads = points.groupBy(*day).agg(
+        F.sum("count").alias("stores"),
+        F.min("price").alias("lowest"),
+        F.max("price").alias("highest"),
+        F.min_by("store", "price").alias("best_store"),
     )
-    return (
-        quotes.groupBy(*ARTICLE, "day")
-        .agg(
-            F.count("*").alias("stores"),
-            F.min("price").alias("lowest"),
-            F.median("price").alias("median_price"),
-            F.max("price").alias("highest"),
-            F.min(F.struct("price", "store"))["store"].alias("best_store"),
-        )
-        .where("stores >= 2")
+    contested = lookup(points, spreads.where("stores >= 2"), day, "inner")
+    return exact_median(contested, spreads.columns, "price").selectExpr(
+        *day, "stores", "lowest", "median AS median_price", "highest", "best_store"
     )
 
 

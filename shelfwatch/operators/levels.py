@@ -7,34 +7,24 @@ one linear equation per store remains::
     (articles + penalty) * level - sum over its articles of (mean level of the article's sellers)
         = sum over its articles of (log_price - mean log_price of the article)
 
-A few thousand stores are solved directly, from a matrix that Spark sums in one pass. Beyond
-that, conjugate gradients run on DataFrames and only two numbers per step leave the cluster.
+Conjugate gradients solve these on DataFrames, and only two numbers per step leave the cluster.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.operators.relational import lookup
 from shelfwatch.sinks.folders import materialize
 
 PENALTY = 5.0
-
-# The matrix of the direct method then has at most four million cells.
-MAX_DIRECT_STORES = 2000
 TOLERANCE = 1e-10
 MAX_STEPS = 1000
+SALES_PER_TASK = 1_000_000
 
 
-def price_levels(
-    log_prices: DataFrame, work: str, penalty: float = PENALTY, max_direct_stores: int = MAX_DIRECT_STORES
-) -> DataFrame:
+def price_levels(log_prices: DataFrame, work: str, penalty: float = PENALTY) -> DataFrame:
     """Per store, its ``articles`` that others sell too and its ``price_level``; above 1 is dear."""
     stored = materialize(log_prices, work)
     articles = stored.groupBy("article").agg(F.count("*").alias("sellers"), F.avg("log_price").alias("mean"))
@@ -42,48 +32,26 @@ def price_levels(
     stores = shared.groupBy("store").agg(
         F.count("*").alias("articles"),
         (F.count("*") + penalty).alias("weight"),
-        F.expr("sum(log_price - mean) AS excess"),
+        F.expr("sum(log_price - mean) AS residual"),
     )
-    few = stores.limit(max_direct_stores + 1).toArrow()
-    solved = _solve_directly(shared, few) if len(few) <= max_direct_stores else _solve_iteratively(shared, stores, work)
-    return solved.select("store", "articles", F.exp("level").alias("price_level"))
-
+    # Partitioned once for all steps. What a lost executor held is read again from the stored table.
+    sales = shared.select("article", "store").repartition(1 + shared.count() // SALES_PER_TASK, "article")
+    sales = sales.sortWithinPartitions("article").persist()
+    try:
+        return _solve(sales, stores, work).select("store", "articles", F.exp("level").alias("price_level"))
+    finally:
+        sales.unpersist()
 
-def _solve_directly(shared: DataFrame, stores: pa.Table) -> DataFrame:
-    names, size = stores["store"].combine_chunks(), len(stores)
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((size, size))
-        for batch in batches:
-            numbers = pc.index_in(batch["stores"].flatten(), names).to_numpy()
-            for sellers in np.split(numbers, np.cumsum(batch["stores"].value_lengths())[:-1]):
-                total[np.ix_(sellers, sellers)] += 1 / len(sellers)
-        cells = np.flatnonzero(total)
-        yield pa.record_batch({"cell": cells, "share": total.flat[cells]})
-
-    cells = (
-        shared.groupBy("article")
-        .agg(F.collect_list("store").alias("stores"))
-        .mapInArrow(add_up, "cell bigint, share double")
-        .groupBy("cell")
-        .agg(F.sum("share").alias("share"))
-        .toArrow()
-    )
-    matrix = np.diag(stores["weight"].to_numpy())
-    matrix.flat[cells["cell"].to_numpy()] -= cells["share"].to_numpy()
-    levels = np.linalg.solve(matrix, stores["excess"].to_numpy())
-    return shared.sparkSession.createDataFrame(stores.append_column("level", pa.array(levels, pa.float64())))
-
-
-def _solve_iteratively(shared: DataFrame, stores: DataFrame, work: str) -> DataFrame:
+def _solve(sales: DataFrame, stores: DataFrame, work: str) -> DataFrame:
     """Preconditioned conjugate gradients in the one-reduction form of Chronopoulos and Gear (1989)."""
-    state = stores.selectExpr("*", "0D AS level", "excess AS residual", "0D AS direction", "0D AS effect")
+    state = stores.selectExpr("*", "0D AS level", "0D AS direction", "0D AS effect")
     first_norm = last_norm = step = None
     for _ in range(MAX_STEPS):
-        state, sums = _with_image(shared, state.withColumn("guess", F.expr("residual / weight"))), Observation()
+        state, sums = _with_image(sales, state.withColumn("guess", F.expr("residual / weight"))), Observation()
         products = F.expr("sum(guess * residual) AS norm"), F.expr("sum(guess * image) AS curvature")
         state = materialize(state.observe(sums, *products), work)
-        norm, curvature = sums.get["norm"], sums.get["curvature"]
+        norm, curvature = sums.get["norm"] or 0.0, sums.get["curvature"]
         first_norm = norm if first_norm is None else first_norm
         if norm <= first_norm * TOLERANCE**2:
             return state
@@ -92,16 +60,17 @@ def _solve_iteratively(shared: DataFrame, stores: DataFrame, work: str) -> DataF
         direction = F.col("guess") + momentum * F.col("direction")
         effect = F.col("image") + momentum * F.col("effect")
         moved = {"level": F.col("level") + step * direction, "residual": F.col("residual") - step * effect}
-        state, last_norm = state.withColumns({"direction": direction, "effect": effect, **moved}), norm
+        state, last_norm = state.withColumns({"direction": direction, "effect": effect, **moved}).drop("image"), norm
     raise ArithmeticError(f"store levels did not converge in {MAX_STEPS} steps")
 
 
-def _with_image(shared: DataFrame, state: DataFrame) -> DataFrame:
-    """Add ``image``, the left side of each store's equation with ``guess`` put in for the levels."""
-    means = (
-        shared.join(state.select("store", "guess"), "store")
-        .groupBy("article")
-        .agg(F.avg("guess").alias("mean_guess"))
-    )
-    pulls = lookup(shared, means, ["article"], "inner").groupBy("store").agg(F.sum("mean_guess").alias("pull"))
-    return state.join(pulls, "store").withColumn("image", F.expr("weight * guess - pull")).drop("pull")
+def _with_image(sales: DataFrame, state: DataFrame) -> DataFrame:
+    """Add ``image``, the left side of each store's equation with ``guess`` put in for the levels.
+
+    An article has at most one row per store, so its window is no larger than the list of stores.
+    """
+    pull = F.avg("guess").over(Window.partitionBy("article"))
+    pulls = sales.join(state.select("store", "guess"), "store").select("store", pull.alias("pull"))
+    own = (F.max(name).alias(name) for name in state.drop("store").columns)
+    both = pulls.unionByName(state, allowMissingColumns=True)
+    return both.groupBy("store").agg(*own, F.expr("max(weight * guess) - sum(pull) AS image"))

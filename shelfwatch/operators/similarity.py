@@ -78,8 +78,7 @@ def _meetings(guests: DataFrame, hosts: DataFrame, keys: Sequence[str], tile_siz
     tilings, place = hosts.groupBy(*keys).agg(F.ceil(F.count("*") / tile_size).alias("tiles")), [*keys, "tile"]
     seated = lookup(hosts, tilings, keys, "inner").selectExpr(*keys, "pmod(xxhash64(id), tiles) AS tile", "id AS host")
     touring = lookup(guests, tilings, keys, "inner").selectExpr(*keys, "explode(sequence(0, tiles - 1)) AS tile", "id")
-    tasks = guests.sparkSession.sparkContext.defaultParallelism
-    return touring.repartition(tasks, *place).join(seated.hint("shuffle_hash"), place).select("id", "host")
+    return touring.join(seated, place).select("id", "host")
 
 
 def _verified(meetings: DataFrame, sets: DataFrame) -> DataFrame:

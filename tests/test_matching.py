@@ -10,11 +10,9 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from shelfwatch.operators import competition, levels
 from shelfwatch.operators.components import connected_components
 from shelfwatch.operators.similarity import connecting_links, similar_sets
 from shelfwatch.plans import market
-from shelfwatch.sources.tables import read_table
 from tests.support import assert_same_rows, grouped, load, offer, priced_offers, write_tables
 
 
@@ -130,9 +128,3 @@ def least_squares_levels(data_dir):
 
 def test_price_levels(spark, data_dir):
     assert_same_rows(market.store_price_levels(spark, data_dir), least_squares_levels(data_dir))
-
-
-def test_price_levels_of_more_stores_than_the_direct_method_takes(spark, data_dir, tmp_path):
-    log_prices = competition.latest_log_prices(read_table(spark, data_dir, "offer_history"))
-    solved = levels.price_levels(log_prices, str(tmp_path), max_direct_stores=2)
-    assert_same_rows(solved, least_squares_levels(data_dir))

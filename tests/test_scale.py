@@ -65,6 +65,7 @@ def test_decisions_on_statuses_read_no_markup(spark, sample_dir, job):
         prices.store_price_index,
         prices.market_price_index,
         prices.top_discounts,
+        market.cheapest_store,
         market.price_cut_responses,
         market.closest_competitors,
         warehouse.assortment_changes,
