@@ -9,21 +9,23 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import warnings
 from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwatch.models import layout_rules, name_prices, price_forecast, product_matches, product_types
-from shelfwatch.plans import cards, crawl, market, prices, runs, snapshots, warehouse
+from shelfwatch.plans import cards, crawl, market, marketplace, prices, runs, snapshots, warehouse
 from shelfwatch.session import build_session
 from shelfwatch.shops.modules import MODULES
+from shelfwatch.sinks.actions import IncompleteJob
 from shelfwatch.sources.schemas import TABLES
 from shelfwatch.streaming import monitors, platform_offers, record_lows
 from shelfwatch.streaming.job import read_inbox
 
 JOB_MODULES = (
-    *(snapshots, runs, crawl, cards, warehouse, prices, market),
+    *(snapshots, runs, crawl, cards, warehouse, prices, market, marketplace),
     *(monitors, platform_offers, record_lows),
     *(layout_rules, name_prices, price_forecast, product_matches, product_types),
 )
@@ -46,6 +48,7 @@ OPTIONS = {
     "day": ("--day", {"type": date.fromisoformat, "help": "a UTC day, as YYYY-MM-DD"}),
     "archive_dir": ("--archive", {"help": "a folder of CSV exports to read instead of the export_files table"}),
     "sellers_file": ("--sellers", {"help": "a text file with a seller per line"}),
+    "table": ("--table", {"help": "the name of the destination table in the session's catalog"}),
 }
 
 
@@ -80,10 +83,12 @@ def build_parser() -> argparse.ArgumentParser:
     watch.add_argument("--inbox", required=True, help="folder that the files land in")
     watch.add_argument("--output", required=True, help="folder for the job's tables and checkpoint")
     watch.add_argument("--every", help="keep running at this interval, such as '1 minute', instead of catching up once")
+    watch.add_argument("--batch-size", default="1g", help="take a backlog in batches of about this many bytes")
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run a command. The exit status is 1 if the job had to go on without some of its loads."""
     options = vars(build_parser().parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("shelfwatch").setLevel(logging.INFO)
@@ -92,9 +97,18 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     if command == "watch":
         watcher, table = WATCHERS[options["stream"]]
-        stream = read_inbox(spark, options["inbox"], TABLES[table])
+        stream = read_inbox(spark, options["inbox"], TABLES[table], maxBytesPerTrigger=options["batch_size"])
         watcher(spark, options["output"]).start(stream, options["every"]).awaitTermination()
-    elif path := options.pop("save"):
-        jobs()[command](spark, **options).write.parquet(path)
+        return 0
+
+    path = options.pop("save")
+    with warnings.catch_warnings(record=True) as raised:
+        warnings.simplefilter("always", IncompleteJob)
+        result = jobs()[command](spark, **options)
+    if path:
+        result.write.parquet(path)
     else:
-        jobs()[command](spark, **options).show(truncate=50)
+        result.show(truncate=50)
+    for warning in raised:
+        logging.warning("%s", warning.message)
+    return int(any(warning.category is IncompleteJob for warning in raised))

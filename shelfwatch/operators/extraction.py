@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StructType
@@ -77,7 +77,10 @@ def cut_cards(
     card_type = columns(**dict.fromkeys(names, STRING))
     result = columns(title=STRING, has_container=BOOLEAN, cards=ArrayType(card_type))
     pages = captures.select("capture_id", "module", "url", "html")
-    return read_pages(pages, read, result, using=("module", "url")).dropDuplicates(["capture_id"])
+    # A rank, unlike an aggregate, doesn't copy the cards, and leaves them sorted for the merge join that follows.
+    copy_no = F.row_number().over(Window.partitionBy("capture_id").orderBy("capture_id"))
+    cut = read_pages(pages, read, result, using=("module", "url"))
+    return cut.withColumn("copy_no", copy_no).where("copy_no = 1").drop("copy_no")
 
 
 def final_pages(

@@ -79,6 +79,17 @@ def gate_by_site(captures: DataFrame, sites: DataFrame) -> DataFrame:
     )
 
 
+def ruled_out_by_status(modules: Sequence[Module]) -> Column:
+    """Whether a capture's own status keeps its module from reading it, so that it needn't be parsed."""
+
+    def under(*policies: OnError) -> Column:
+        return module_is(module for module in modules if module.on_error in policies)
+
+    status = F.col("status")
+    if_failed, if_retryable = under(OnError.SKIP, OnError.BREAK), under(OnError.SKIP_RETRYABLE, OnError.FAIL)
+    return (if_failed & failed(status)) | (if_retryable & retryable(status))
+
+
 def gate_by_module(pages: DataFrame, modules: Sequence[Module], menus: DataFrame | None = None) -> DataFrame:
     """The final captures of product ``pages`` with the ``verdict`` of their module's policy.
 

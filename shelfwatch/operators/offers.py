@@ -11,20 +11,27 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfwatch.functions.prices import PLACEHOLDER_LIST_PRICE
 from shelfwatch.functions.text import to_number
 from shelfwatch.functions.times import cut_to_seconds
 from shelfwatch.operators.captures import SHOP_RUN, list_pages
 from shelfwatch.operators.extraction import cut_cards, explode_cards, layouts_of
-from shelfwatch.operators.gating import gate_by_module
+from shelfwatch.operators.gating import gate_by_module, ruled_out_by_status
 from shelfwatch.operators.relational import keep_first, lookup, relabel
 from shelfwatch.shops.modules import Duplicates, Module, module_is, per_module
-from shelfwatch.sources.schemas import BIGINT, INT, OFFER, STRING, columns, joined
+from shelfwatch.sources.schemas import BIGINT, INT, OFFER, STRING, TIMESTAMP, columns, joined
 
 CARD_SOURCE = columns(capture_id=BIGINT, pos=INT, run_id=BIGINT, module=STRING)
 SNAPSHOT = joined(CARD_SOURCE, OFFER)
 QUARANTINE = joined(CARD_SOURCE, columns(store=STRING, reason=STRING, evidence=STRING))
+# A load's quarantine also keeps what is needed to make an offer of a card whose prices are read again.
+REPLAYABLE = joined(
+    QUARANTINE,
+    columns(site_id=BIGINT, group_no=INT, entry_no=INT, page_no=INT, page_url=STRING, fetched_at=TIMESTAMP),
+    columns(product=STRING, url=STRING, agency=STRING),
+)
 
 # The order in which a crawl meets cards. The first of several equal offers is the one kept.
 CARD_ORDER = ("site_id", "group_no", "entry_no", "page_no", "page_url", "pos")
@@ -46,8 +53,9 @@ def judge_cards(
     by_module = layouts_of(modules)
     pages = list_pages(captures, by_module)
     gated = _with_link_prefix(gate_by_module(pages, modules, menus), modules, sites)
+    readable = pages.withColumn("html", F.when(~ruled_out_by_status(modules), F.col("html")))
     counted = (
-        gated.join(cut_cards(pages, by_module).hint("merge"), "capture_id")
+        gated.join(cut_cards(readable, by_module).hint("merge"), "capture_id")
         .withColumn("page_reason", _page_reason(modules))
         .withColumn("cards", F.expr("if(page_reason IS NULL, cards, NULL)"))
     )
@@ -154,9 +162,9 @@ def first_offers(outcomes: DataFrame, modules: Sequence[Module], labels: DataFra
     return with_no_installments(offers).select(*SNAPSHOT.names)
 
 
-def quarantined(outcomes: DataFrame) -> DataFrame:
+def quarantined(outcomes: DataFrame, schema: StructType = QUARANTINE) -> DataFrame:
     """Rejected cards and broken pages. ``evidence`` holds the address and raw texts as JSON."""
-    return outcomes.where(F.col("reason").isin(*FAULTS)).select(*QUARANTINE.names)
+    return outcomes.where(F.col("reason").isin(*FAULTS)).select(*schema.names)
 
 
 def skipped_pages(outcomes: DataFrame) -> DataFrame:

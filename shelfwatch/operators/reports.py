@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions.statuses import failed
 from shelfwatch.functions.times import seconds_between
-from shelfwatch.operators.captures import LISTING, SHOP_RUN, final_captures, latest
+from shelfwatch.operators.captures import LISTING, PAGE, SHOP_RUN, latest
 from shelfwatch.operators.discovery import MENU_CRAWLED
 from shelfwatch.operators.offers import CARD_ORDER, accepted, offer_identity
 from shelfwatch.operators.relational import keep_first, lookup, union_all
@@ -17,32 +17,22 @@ from shelfwatch.shops.modules import Module
 from shelfwatch.sources.schemas import BIGINT, STRING, columns
 
 UNIT = ("run_id", "module")
-LOAD_COUNTS = columns(
-    run_id=BIGINT,
-    module=STRING,
-    captures=BIGINT,
-    cards=BIGINT,
-    rejected=BIGINT,
-    withheld=BIGINT,
-    duplicates=BIGINT,
-    offers=BIGINT,
-    repaired_list_prices=BIGINT,
+CARD_COUNTS = columns(
+    cards=BIGINT, rejected=BIGINT, withheld=BIGINT, duplicates=BIGINT, offers=BIGINT, repaired_list_prices=BIGINT
 )
 
 
-def load_counts(captures: DataFrame, outcomes: DataFrame, usable: DataFrame, loaded: DataFrame) -> DataFrame:
-    """``LOAD_COUNTS`` for every run and module that has ``captures``.
+def load_counts(units: DataFrame, outcomes: DataFrame, usable: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Add ``CARD_COUNTS`` to ``units``, which has a row per run and module.
 
     Each card is rejected, withheld (accepted, but not among ``usable``), a duplicate or ``loaded``.
     """
     tallies = union_all(
-        captures.selectExpr(*UNIT, "1 AS capture"),
         outcomes.where("pos > 0").selectExpr(*UNIT, "1 AS card", "reason", "repaired"),
         accepted(usable).selectExpr(*UNIT, "1 AS candidate"),
         loaded.selectExpr(*UNIT, "1 AS offer"),
     )
-    return tallies.groupBy(*UNIT).agg(
-        F.expr("count(capture) AS captures"),
+    counts = tallies.groupBy(*UNIT).agg(
         F.expr("count(card) AS cards"),
         F.expr("count(reason) AS rejected"),
         F.expr("count(card) - count(reason) - count(candidate) AS withheld"),
@@ -50,6 +40,7 @@ def load_counts(captures: DataFrame, outcomes: DataFrame, usable: DataFrame, loa
         F.expr("count(offer) AS offers"),
         F.expr("count_if(repaired AND reason IS NULL) AS repaired_list_prices"),
     )
+    return units.join(counts, list(UNIT), "left").fillna(0, CARD_COUNTS.names)
 
 
 def unread_menus(menus: DataFrame, captures: DataFrame) -> DataFrame:
@@ -62,21 +53,25 @@ def unread_menus(menus: DataFrame, captures: DataFrame) -> DataFrame:
 
 def run_summary(captures: DataFrame, outcomes: DataFrame, modules: Sequence[Module]) -> DataFrame:
     """Per run and module: shops, pages and minutes of fetching, and what became of the cards."""
-    fetching = captures.groupBy(*UNIT).agg(
-        F.count_distinct("store").alias("stores"),
-        (seconds_between(F.min("fetched_at"), F.max("fetched_at")) / 60).alias("minutes"),
+    pages = captures.groupBy(*PAGE).agg(
+        F.min("fetched_at").alias("first_fetched_at"),
+        F.max(F.struct("fetched_at", "capture_id", "status")).alias("final"),
+        F.collect_set("store").alias("stores"),
     )
-    pages = (
-        final_captures(captures)
+    once = F.col("store_no") == 0
+    fetching = (
+        pages.select("*", F.posexplode("stores").alias("store_no", "store"))
         .groupBy(*UNIT)
-        .agg(F.count("*").alias("page_count"), F.count_if(failed(F.col("status"))).alias("failed_pages"))
+        .agg(
+            F.count_distinct("store").alias("stores"),
+            F.count_if(once).alias("page_count"),
+            F.count_if(once & failed(F.col("final.status"))).alias("failed_pages"),
+            (seconds_between(F.min("first_fetched_at"), F.max("final.fetched_at")) / 60).alias("minutes"),
+        )
     )
     distinct_offers = accepted(outcomes).select(*offer_identity(modules)).distinct()
-    cards = load_counts(captures, outcomes, outcomes, distinct_offers)
-    return (
-        fetching.join(pages, list(UNIT))
-        .join(cards, list(UNIT))
-        .select(*UNIT, "stores", "page_count", "failed_pages", "cards", "rejected", "duplicates", "offers", "minutes")
+    return load_counts(fetching, outcomes, outcomes, distinct_offers).select(
+        *UNIT, "stores", "page_count", "failed_pages", "cards", "rejected", "duplicates", "offers", "minutes"
     )
 
 

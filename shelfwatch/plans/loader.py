@@ -7,47 +7,50 @@ The unit of work is one run of one module. Under the output folder the job keeps
     skipped/     pages that were not read (lost shops, one-page subcategories, ...), likewise
     withheld/    under the strict rule, the shops left out and their fault counts, likewise
     exports/     the CSV files
-    loads/       one row of counts per finished unit, written last
+    loads/       one row of counts each time a unit is loaded, written last
     jobs/        one row per job: how long it took and which modules failed
 
-A unit is finished once ``loads`` has a row for it with as many captures as it has now. Starting
-the job again redoes exactly the others, whether they were interrupted or got late pages, and
-replaces whatever they had written. So nothing is ever appended twice.
+A unit is finished if its newest row in ``loads`` has as many captures as it has now and was
+written under the same rule. Starting the job again redoes exactly the others, whether they were
+interrupted or got late pages, and replaces whatever they had written. So nothing is ever appended
+twice, and a used folder ends up with the offers that a fresh one would get.
 """
 
 from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Iterable, Sequence
+import warnings
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.times import utc_day, within_days
-from shelfwatch.operators import discovery, offers, reports
+from shelfwatch.operators import discovery, offers, replay, reports
 from shelfwatch.operators.captures import of_runs
-from shelfwatch.operators.relational import lookup
-from shelfwatch.operators.reports import LOAD_COUNTS, UNIT
+from shelfwatch.operators.relational import keep_first, lookup
+from shelfwatch.operators.reports import CARD_COUNTS, UNIT
 from shelfwatch.shops.modules import ALL_MODULES, Module, module_is
 from shelfwatch.sinks import csv_export
-from shelfwatch.sinks.actions import run_together
+from shelfwatch.sinks.actions import IncompleteJob, run_together, try_repeatedly
 from shelfwatch.sinks.folders import Files, materialize, work_folder
-from shelfwatch.sinks.tables import read_written, replace_partitions, replacing
+from shelfwatch.sinks.tables import append_partitions, is_written, read_written, replace_partitions, replacing
+from shelfwatch.sources.schemas import BIGINT, BOOLEAN, STRING, columns, joined
 from shelfwatch.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
 Unit = tuple[int, str]
 
-# How often a module is tried, and the pause that grows with each try.
-MAX_TRIES = 5
-PAUSE_SECONDS = 3.0
-
-# A list of stores up to this length becomes a filter of the scan.
-MAX_STORES_IN_FILTER = 1000
+LOAD = joined(
+    columns(load=BIGINT, run_id=BIGINT, module=STRING, captures=BIGINT, strict=BOOLEAN, exported=BOOLEAN), CARD_COUNTS
+)
+# ``recovered`` is true for the offers that a replay of the quarantine added, and else null.
+STORED_OFFER = joined(offers.SNAPSHOT, columns(recovered=BOOLEAN))
 
 
 @dataclass(frozen=True)
@@ -57,7 +60,6 @@ class Inputs:
     captures: DataFrame
     sites: DataFrame | None = None
     labels: DataFrame | None = None
-    stores: DataFrame | None = None
 
     @classmethod
     def read(
@@ -76,20 +78,9 @@ class Inputs:
             read_table(spark, data_dir, "store_labels", checked=True) if needs_labels else None,
         )
 
-    def of_stores(self, stores: DataFrame) -> Inputs:
-        """Limit the snapshot to a list of distinct ``store`` names.
-
-        A short list spares the other shops' pages from being parsed. A long one is joined to
-        the outcomes instead, since joining it to the captures would shuffle their markup.
-        """
-        names = [row.store for row in stores.limit(MAX_STORES_IN_FILTER + 1).collect()]
-        if len(names) > MAX_STORES_IN_FILTER:
-            return replace(self, stores=stores)
-        return replace(self, captures=self.captures.where(F.col("store").isin(names)))
-
     def units(self, modules: Sequence[Module] = ALL_MODULES) -> dict[Unit, int]:
         """The units that have captures, with how many: one entry per run and module, however large."""
-        counts = self.captures.where(module_is(modules)).groupBy(*UNIT).count()
+        counts = self.captures.where(module_is(modules)).groupBy(*UNIT).agg(F.count_distinct("capture_id"))
         return {(run_id, module): count for run_id, module, count in counts.collect()}
 
     def judge(self, modules: Sequence[Module], work: str) -> tuple[DataFrame, DataFrame | None]:
@@ -97,10 +88,7 @@ class Inputs:
         menus = None
         if any(module.menu_crawled for module in modules):
             menus = materialize(discovery.subcategories(self.captures, self.sites), work)
-        outcomes = offers.judge_cards(self.captures, modules, self.sites, menus)
-        if self.stores is not None:
-            outcomes = lookup(outcomes, self.stores, ["store"], "left_semi")
-        return materialize(outcomes, work), menus
+        return materialize(offers.judge_cards(self.captures, modules, self.sites, menus), work), menus
 
 
 @dataclass(frozen=True)
@@ -117,100 +105,119 @@ class SnapshotJob:
     """Loads the unfinished units of ``modules`` into ``output_dir``.
 
     ``strict`` withholds a shop's whole run if one of its cards or pages is faulty.
-    ``single_export`` names one CSV file that holds the latest load, instead of a file per
-    store and day.
+    Without ``daily_exports`` no CSV files per store and day are written.
     """
 
     inputs: Inputs
     output_dir: str
     modules: Sequence[Module] = ALL_MODULES
     strict: bool = False
-    single_export: str | None = None
+    daily_exports: bool = True
 
     @property
     def spark(self) -> SparkSession:
         return self.inputs.captures.sparkSession
 
-    def offers(self) -> DataFrame:
-        """The written offers of this job's modules."""
-        return self._all_offers().where(module_is(self.modules))
+    def offers(self, recovered: bool = False) -> DataFrame:
+        """The written offers of this job's modules: those that were loaded, or those that a replay added."""
+        return self._all_offers(recovered).where(module_is(self.modules))
 
-    def unfinished(self) -> set[Unit]:
-        """The units that have not been loaded with all the captures that they have now."""
-        loads = read_written(self.spark, f"{self.output_dir}/loads", LOAD_COUNTS)
-        finished = {tuple(row) for row in loads.select(*UNIT, "captures").collect()}
-        return {unit for unit, count in self.inputs.units(self.modules).items() if (*unit, count) not in finished}
+    def unfinished(self) -> dict[Unit, int]:
+        """The units, with their number of captures, that aren't loaded as this job would load them."""
+        newest = keep_first(self._loads(), UNIT, [F.desc("load")])
+        alike = newest.where((F.col("strict") == self.strict) & (F.col("exported") >= self.daily_exports))
+        finished = {tuple(row) for row in alike.select(*UNIT, "captures").collect()}
+        units = self.inputs.units(self.modules)
+        return {unit: count for unit, count in units.items() if (*unit, count) not in finished}
 
-    def run(self, reload: bool = False, tries: int = MAX_TRIES, pause: float = PAUSE_SECONDS) -> JobResult:
+    def run(self, reload: bool = False) -> JobResult:
         """Load what is unfinished, or everything again, without letting one module stop the rest.
 
-        All modules share one scan at first. Only if that fails is each tried on its own.
+        All modules share one scan at first. Only if that fails is each tried on its own. Modules
+        that fail every try are named in an ``IncompleteJob`` warning.
         """
         started = time.monotonic()
-        units = set(self.inputs.units(self.modules)) if reload else self.unfinished()
-        names = _module_names(units)
-        errors = {}
-        if len(names) < 2 or self._try(units, tries=1, pause=0):
+        units = self.inputs.units(self.modules) if reload else self.unfinished()
+        names, errors = _module_names(units), {}
+        if len(names) < 2 or try_repeatedly(partial(self.load, units), "all modules", tries=1):
             for name in names:
-                if error := self._try({unit for unit in units if unit[1] == name}, tries, pause):
+                own = {unit: count for unit, count in units.items() if unit[1] == name}
+                if error := try_repeatedly(partial(self.load, own), name):
                     errors[name] = error
         loaded = frozenset(unit for unit in units if unit[1] not in errors)
-        result = JobResult(loaded, errors, (time.monotonic() - started) / 60)
-        self._record(result)
-        return result
+        minutes = record_job(self.spark, f"{self.output_dir}/jobs", started, len(loaded), errors)
+        return JobResult(loaded, errors, minutes)
 
-    def load(self, units: set[Unit]) -> None:
+    def load(self, units: Mapping[Unit, int]) -> None:
         """Load ``units`` in one pass over their captures; any error is raised."""
-        if not units:
-            return
         modules = [module for module in self.modules if module.name in _module_names(units)]
         wanted = _is_one_of(units)
         inputs = replace(self.inputs, captures=self.inputs.captures.where(wanted))
-        entry = f"{self.output_dir}/loads/load={time.time_ns()}"
+        listed = pa.table([*zip(*units), list(units.values())], [*UNIT, "captures"])
+        entries = self.spark.createDataFrame(listed).coalesce(1)
 
         with work_folder(self.spark) as work:
             outcomes, menus = inputs.judge(modules, work)
             old_files = None
-            if Files(self.spark, self.output_dir).exists(f"{self.output_dir}/offers"):
+            if is_written(self.spark, f"{self.output_dir}/offers"):
                 old_files = materialize(_export_files(self._all_offers().where(wanted)), work)
+                # A row that names no rule leaves its unit unfinished for every job, should this one stop.
+                with replacing(self.spark, self._next_load()) as staged:
+                    entries.write.parquet(staged)
             usable = self._write_tables(inputs, modules, outcomes, menus, units)
-            loaded = self._all_offers().where(wanted)
-            counts = reports.load_counts(inputs.captures, outcomes, usable, loaded)
+            loaded, entry = self._all_offers().where(wanted), self._next_load()
+            rule = {"strict": F.lit(self.strict), "exported": F.lit(self.daily_exports)}
+            counts = reports.load_counts(entries.withColumns(rule), outcomes, usable, loaded)
             with replacing(self.spark, entry) as staged:
                 export = partial(self._export, loaded, old_files, work)
                 run_together(self.spark, export, partial(counts.write.parquet, staged))
 
         if log.isEnabledFor(logging.INFO):
-            for row in read_written(self.spark, entry, LOAD_COUNTS).orderBy(*UNIT).collect():
+            for row in self.spark.read.parquet(entry).orderBy(*UNIT).collect():
                 log.info("loaded %s", row.asDict())
 
-    def _all_offers(self) -> DataFrame:
-        return read_written(self.spark, f"{self.output_dir}/offers", offers.SNAPSHOT)
-
-    def _try(self, units: set[Unit], tries: int, pause: float) -> Exception | None:
-        """Load ``units`` in at most ``tries`` tries; return the last error if none succeeds."""
-        last_error = None
-        for done in range(tries):
-            time.sleep(done * pause)
-            try:
-                self.load(units)
-                return None
-            except Exception as error:
-                log.exception("try %d failed for %s", done + 1, _module_names(units))
-                last_error = error
-        return last_error
+    def replay_quarantine(self) -> None:
+        """Append the offers of the quarantined cards that a second reading recovers, and release those cards.
+
+        Offers are added first and never twice, so a replay that stops can simply be repeated.
+        Loading a unit again puts its cards back into quarantine.
+        """
+        table, held_in = f"{self.output_dir}/offers", f"{self.output_dir}/quarantine"
+        quarantine = read_written(self.spark, held_in, offers.REPLAYABLE).where(module_is(self.modules))
+        with work_folder(self.spark) as work:
+            cards = materialize(replay.reread(quarantine), work)
+            if units := {tuple(row) for row in cards.select(*UNIT).distinct().collect()}:
+                loaded = read_written(self.spark, table, STORED_OFFER).where(_is_one_of(units))
+                captures = self.inputs.captures.where(_is_one_of(units))
+                append_partitions(replay.new_offers(cards, loaded, captures, self.inputs.labels), table, UNIT)
+                remaining = quarantine.where(_is_one_of(units)).join(cards, ["capture_id", "pos"], "left_anti")
+                replace_partitions(remaining, held_in, UNIT, covering=units)
+
+    def _all_offers(self, recovered: bool = False) -> DataFrame:
+        stored = read_written(self.spark, f"{self.output_dir}/offers", STORED_OFFER)
+        return stored.where("recovered" if recovered else "recovered IS NULL").drop("recovered")
+
+    def _loads(self) -> DataFrame:
+        return read_written(self.spark, f"{self.output_dir}/loads", LOAD)
+
+    def _next_load(self) -> str:
+        names = Files(self.spark, self.output_dir).children(f"{self.output_dir}/loads")
+        numbers = (int(name.removeprefix("load=")) for name in names if name.startswith("load="))
+        return f"{self.output_dir}/loads/load={max(numbers, default=0) + 1}"
 
     def _write_tables(
-        self, inputs: Inputs, modules: Sequence[Module], outcomes: DataFrame, menus: DataFrame | None, units: set[Unit]
+        self, inputs: Inputs, modules: Sequence[Module], outcomes: DataFrame, menus: DataFrame | None, units: Iterable
     ) -> DataFrame:
         """Replace the partitions of ``units`` in every table; return the outcomes that were not withheld."""
         usable, skipped = outcomes, offers.skipped_pages(outcomes)
         if menus is not None:
             skipped = skipped.unionByName(reports.unread_menus(menus, inputs.captures))
-        tables = {"quarantine": offers.quarantined(outcomes), "skipped": skipped}
+        tables = {"quarantine": offers.quarantined(outcomes, offers.REPLAYABLE), "skipped": skipped}
         if self.strict:
             tables["withheld"] = offers.faulty_shops(outcomes)
             usable = offers.without_shops(outcomes, tables["withheld"])
+        elif is_written(self.spark, f"{self.output_dir}/withheld"):
+            tables["withheld"] = offers.faulty_shops(outcomes).limit(0)
         tables["offers"] = offers.first_offers(usable, modules, inputs.labels)
         write = partial(replace_partitions, by=UNIT, covering=units)
         run_together(self.spark, *(partial(write, rows, f"{self.output_dir}/{name}") for name, rows in tables.items()))
@@ -222,10 +229,9 @@ class SnapshotJob:
         Earlier runs of a day share that day's files, so these are written anew from the table.
         """
         folder = f"{self.output_dir}/exports"
-        if self.single_export:
-            with replacing(self.spark, f"{folder}/{self.single_export}") as staged:
-                csv_export.export_as(loaded, staged, self.single_export)
-        elif old_files is None:
+        if not self.daily_exports:
+            return
+        if old_files is None:
             csv_export.export_by_store_and_day(loaded, folder)
         else:
             files = materialize(_export_files(loaded).union(old_files).distinct(), work)
@@ -235,22 +241,27 @@ class SnapshotJob:
                 rows = lookup(nearby.withColumn("day", utc_day("timestamp")), files, files.columns, "left_semi")
                 csv_export.export_by_store_and_day(rows, folder, even_if_empty=files)
 
-    def _record(self, result: JobResult) -> None:
-        failed = sorted(result.errors)
-        log.info("finished in %.2f minutes; failed modules: %s", result.minutes, failed or "none")
-        self.spark.range(1, numPartitions=1).select(
-            F.now().alias("finished_at"),
-            F.lit(result.minutes).alias("minutes"),
-            F.lit(len(result.loaded)).alias("units_loaded"),
-            F.lit(failed).cast("array<string>").alias("failed_modules"),
-        ).write.mode("append").parquet(f"{self.output_dir}/jobs")
+
+def record_job(spark: SparkSession, path: str, started: float, loaded: int, failures: Iterable[str]) -> float:
+    """Log a job's duration and what ``failed``, add both to the table at ``path``, and return the minutes."""
+    minutes, failed = (time.monotonic() - started) / 60, sorted(failures)
+    log.info("finished in %.2f minutes; failed: %s", minutes, failed or "nothing")
+    spark.range(1, numPartitions=1).select(
+        F.now().alias("finished_at"),
+        F.lit(minutes).alias("minutes"),
+        F.lit(loaded).alias("loaded"),
+        F.lit(failed).cast("array<string>").alias("failed"),
+    ).write.mode("append").parquet(path)
+    if failed:
+        warnings.warn(f"failed on every try: {', '.join(failed)}", IncompleteJob, stacklevel=2)
+    return minutes
 
 
-def _module_names(units: set[Unit]) -> list[str]:
+def _module_names(units: Collection[Unit]) -> list[str]:
     return sorted({name for _, name in units})
 
 
-def _is_one_of(units: set[Unit]) -> Column:
+def _is_one_of(units: Collection[Unit]) -> Column:
     """A filter for ``units`` that scans can prune partitions and row groups by."""
     with_same_runs: dict[tuple[int, ...], list[str]] = {}
     for name in _module_names(units):

@@ -7,13 +7,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.times import within_days
+from shelfwatch.functions.times import utc_day, within_days
 from shelfwatch.operators import asof, discounts, indices, series, sketches
-from shelfwatch.operators.history import day_range
 from shelfwatch.operators.relational import lookup
 from shelfwatch.operators.series import PERIOD, SERIES, daily_closes
 from shelfwatch.sinks.folders import materialize, output_folder, work_folder
-from shelfwatch.sinks.tables import replace_table
+from shelfwatch.sinks.tables import read_written, replace_table
 from shelfwatch.sinks.upserts import KeyedTable
 from shelfwatch.sources.tables import read_table
 
@@ -68,17 +67,22 @@ def merge_periods(table: KeyedTable, load: DataFrame, offers: DataFrame) -> None
 def price_intervals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep a table of price validity periods: build it up to the newest day once, then merge that day in.
 
-    Run again on a longer history, it merges every day from the last one that it holds. A load
-    for an earlier day goes through ``merge_periods``.
+    ``merged_days`` keeps a count and a checksum of every day's offers. Run again, the job merges
+    each day for which these have changed, whether it is new or got a late load.
     """
-    offers = read_table(spark, data_dir, "offer_history")
-    table = period_table(spark, output_folder(spark, output_dir, "prices"))
-    if days := day_range(offers):
-        held_until = table.read().select(F.max("last_seen")).first()[0]
-        recent = within_days("timestamp", held_until or days[1], date.max)
-        if held_until is None:
-            table.upsert(series.validity_periods(daily_closes(offers.where(~recent), with_list_price=True)))
-        merge_periods(table, offers.where(recent), offers)
+    offers, folder = read_table(spark, data_dir, "offer_history"), output_folder(spark, output_dir, "prices")
+    table, day = period_table(spark, folder), utc_day("timestamp")
+    checksum = F.sum(F.xxhash64(*SERIES, "timestamp", "price", "price_no_discount").cast("decimal(28)"))
+    tally = series.priced(offers).groupBy(day.alias("day")).agg(F.count("*").alias("offers"), checksum.alias("sum"))
+    with work_folder(spark) as work:
+        tally, merged = materialize(tally, work), read_written(spark, f"{folder}/merged_days", tally.schema)
+        if changed := sorted(row.day for row in tally.subtract(merged).collect()):
+            if table.version() < 0:
+                earlier, changed = offers.where(~within_days("timestamp", changed[-1], date.max)), changed[-1:]
+                table.upsert(series.validity_periods(daily_closes(earlier, with_list_price=True)))
+            load = offers.where(within_days("timestamp", changed[0], changed[-1]) & day.isin(changed))
+            merge_periods(table, load, offers)
+            replace_table(tally, f"{folder}/merged_days")
     return table.read()
 
 

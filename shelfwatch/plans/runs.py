@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwatch.operators import offers, reports
 from shelfwatch.operators.captures import run_ids
-from shelfwatch.plans.loader import MAX_TRIES, Inputs
+from shelfwatch.plans.loader import Inputs
 from shelfwatch.shops.modules import ALL_MODULES, modules_named
+from shelfwatch.sinks.actions import MAX_TRIES
 from shelfwatch.sinks.folders import output_folder, work_folder
 from shelfwatch.sinks.tables import read_written, replace_partitions, replace_table
 from shelfwatch.sources.tables import read_table

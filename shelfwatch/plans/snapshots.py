@@ -6,20 +6,32 @@ the written table. ``plans.loader`` describes what else is written.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from dataclasses import replace
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shelfwatch.functions.text import trim_space
 from shelfwatch.operators.captures import of_runs
-from shelfwatch.operators.relational import lookup
 from shelfwatch.plans.loader import Inputs, SnapshotJob
-from shelfwatch.shops.modules import MODULES, Duplicates, modules_named
+from shelfwatch.shops.modules import modules_named
+from shelfwatch.sinks import csv_export
 from shelfwatch.sinks.folders import output_folder
-from shelfwatch.sinks.tables import replace_table
-from shelfwatch.sources.tables import read_table
+
+
+def _load(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str,
+    runs: Iterable[int] | None,
+    modules: Iterable[str] | None,
+    reload: bool,
+    **options: bool,
+) -> DataFrame:
+    chosen, runs = modules_named(modules), None if runs is None else list(runs)
+    job = SnapshotJob(Inputs.read(spark, data_dir, chosen, runs), folder, chosen, **options)
+    result = job.run(reload)
+    if result.errors and not result.loaded:
+        raise ExceptionGroup("no module could be loaded", list(result.errors.values()))
+    return of_runs(job.offers(), runs)
 
 
 def full_run_snapshot(
@@ -36,13 +48,7 @@ def full_run_snapshot(
     A module that keeps failing is recorded in ``jobs`` and does not stop the others; the job
     raises only if nothing could be loaded. ``reload`` redoes finished work, as after a rule repair.
     """
-    chosen, runs = modules_named(modules), None if runs is None else list(runs)
-    inputs = Inputs.read(spark, data_dir, chosen, runs)
-    job = SnapshotJob(inputs, output_folder(spark, output_dir, "snapshot"), chosen, strict)
-    result = job.run(reload)
-    if result.errors and not result.loaded:
-        raise ExceptionGroup("no module could be loaded", list(result.errors.values()))
-    return of_runs(job.offers(), runs)
+    return _load(spark, data_dir, output_folder(spark, output_dir, "snapshot"), runs, modules, reload, strict=strict)
 
 
 def all_or_nothing_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -50,156 +56,94 @@ def all_or_nothing_run(spark: SparkSession, data_dir: str, output_dir: str | Non
     return full_run_snapshot(spark, data_dir, output_dir, strict=True)
 
 
-def _module_snapshot(
-    spark: SparkSession, data_dir: str, output_dir: str | None, name: str, single_export: str | None = None
-) -> DataFrame:
-    """Load every run of the module called ``name``."""
-    modules = modules_named([name])
-    inputs = Inputs.read(spark, data_dir, modules)
-    job = SnapshotJob(inputs, output_folder(spark, output_dir, name), modules, single_export=single_export)
-    job.load(job.unfinished())
-    return job.offers().drop("module")
-
+def quarantine_replay(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Win back the offers of cards that were quarantined for their prices, and return them.
 
-def platform_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The main job: all shops of the hosting platform, deduplicated across shops.
-
-    Each load replaces the one export, ``exports/platform/platform.csv``.
+    After the full run is brought up to date, such cards are read with the inferred decimal mark and
+    the currency that they show. Their offers join the table as ``recovered``; the rest stay in quarantine.
     """
-    return _module_snapshot(spark, data_dir, output_dir, "platform", single_export="platform")
+    folder = output_folder(spark, output_dir, "snapshot")
+    full_run_snapshot(spark, data_dir, folder)
+    job = SnapshotJob(Inputs.read(spark, data_dir), folder)
+    job.replay_quarantine()
+    return job.offers(recovered=True)
 
 
-def marketplace_snapshot(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, sellers_file: str | None = None
+def platform_snapshot(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    runs: Iterable[int] | None = None,
+    reload: bool = False,
 ) -> DataFrame:
-    """Load the offers of the sellers on a list: a text file with a name per line.
+    """The main job: all shops of the hosting platform, deduplicated across shops.
 
-    Without a file the sellers are all catalogued shops of the hosting platform. Sellers compete,
-    so unlike in ``platform_snapshot`` each keeps an offer that another has too. ``sellers`` in
-    the output folder counts every listed seller's offers, which exposes misspelt names.
+    The offers that it returns replace those of the one export, ``exports/platform/platform.csv``.
     """
-    folder = output_folder(spark, output_dir, "marketplace")
-    module = replace(MODULES["platform"], duplicates=Duplicates.WITHIN_STORE)
-    if sellers_file:
-        names = spark.read.text(sellers_file).select(trim_space(F.col("value")).alias("store"))
-        names = names.where("store != ''")
-    else:
-        names = read_table(spark, data_dir, "site_catalog", checked=True).where(F.col("module") == module.name)
-    sellers = replace_table(names.select("store").distinct(), f"{folder}/seller_list")
-
-    job = SnapshotJob(Inputs.read(spark, data_dir, [module]).of_stores(sellers), folder, [module])
-    job.load(set(job.inputs.units([module])))
-    loaded = job.offers().drop("module")
-    counts = loaded.groupBy("store").agg(F.count("*").alias("offers"))
-    replace_table(lookup(sellers, counts, ["store"]).fillna(0), f"{folder}/sellers")
-    return loaded
-
-
-def appliances_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Categories paged until the first error, with struck-out list prices in either currency."""
-    return _module_snapshot(spark, data_dir, output_dir, "appliances")
-
-
-def audio_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Dollar prices with US separators; other currencies are booked as 0 'NA'."""
-    return _module_snapshot(spark, data_dir, output_dir, "audio")
-
-
-def bags_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Browser-rendered pages with relative links; pages that did not finish loading are passed over."""
-    return _module_snapshot(spark, data_dir, output_dir, "bags")
-
-
-def bazaar_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Multi-vendor collections: the vendor joins the name, and prices come from a worded box."""
-    return _module_snapshot(spark, data_dir, output_dir, "bazaar")
-
-
-def boutique_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Clothing with typed old and final prices; failed pages are skipped."""
-    return _module_snapshot(spark, data_dir, output_dir, "boutique")
-
-
-def deals_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Shops fetched with retries; the placeholder list price is repaired and counted in ``loads``."""
-    return _module_snapshot(spark, data_dir, output_dir, "deals")
-
-
-def electronics_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Microdata cards with relative links and defaults for missing names and prices."""
-    return _module_snapshot(spark, data_dir, output_dir, "electronics")
-
-
-def fashion_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Prices mixed with instalment terms; shops over their error budget are listed in ``skipped``."""
-    return _module_snapshot(spark, data_dir, output_dir, "fashion")
-
-
-def furniture_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Categories paged until the first error, where a price's place in its box says which it is."""
-    return _module_snapshot(spark, data_dir, output_dir, "furniture")
-
-
-def gadgets_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Microdata cards without links, with defaults for missing names and prices."""
-    return _module_snapshot(spark, data_dir, output_dir, "gadgets")
-
-
-def hardware_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Shops crawled by menu and pager; one-page subcategories are listed in ``skipped``."""
-    return _module_snapshot(spark, data_dir, output_dir, "hardware")
-
-
-def leather_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Lists whose markup depends on the page's address; only the final price is read."""
-    return _module_snapshot(spark, data_dir, output_dir, "leather")
-
-
-def linens_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """A fixed set of long category pages with best and old prices."""
-    return _module_snapshot(spark, data_dir, output_dir, "linens")
-
-
-def mall_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Pages whose title tells an error page, with prices in a free-text box."""
-    return _module_snapshot(spark, data_dir, output_dir, "mall")
-
-
-def menswear_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Endless-scroll pages; products that show no price are kept."""
-    return _module_snapshot(spark, data_dir, output_dir, "menswear")
-
-
-def nursery_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Single-page shops; one that loses a page loses its run and is listed in ``skipped``."""
-    return _module_snapshot(spark, data_dir, output_dir, "nursery")
-
-
-def office_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Supply shops whose price box holds one price, or a new and an old one."""
-    return _module_snapshot(spark, data_dir, output_dir, "office")
-
-
-def phones_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Handset catalogues with one price and a relative link."""
-    return _module_snapshot(spark, data_dir, output_dir, "phones")
-
-
-def rewards_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Loyalty shops, where every card shows a member price and a list price."""
-    return _module_snapshot(spark, data_dir, output_dir, "rewards")
-
-
-def telecom_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Devices whose price stands in a sales phrase or in the contract wording."""
-    return _module_snapshot(spark, data_dir, output_dir, "telecom")
-
-
-def travel_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Packages on portals, told apart by their link and booked under their agency's name."""
-    return _module_snapshot(spark, data_dir, output_dir, "travel")
-
-
-def vintage_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Grid pages whose cards carry their own link."""
-    return _module_snapshot(spark, data_dir, output_dir, "vintage")
+    folder = output_folder(spark, output_dir, "platform")
+    offers = _load(spark, data_dir, folder, runs, ["platform"], reload, daily_exports=False).drop("module")
+    csv_export.export_as(offers, f"{folder}/exports/platform", "platform")
+    return offers
+
+
+def _module_job(name: str, about: str) -> Callable[..., DataFrame]:
+    """The job that loads one module, with the tries, the report and the options of the full run."""
+
+    def job(
+        spark: SparkSession,
+        data_dir: str,
+        output_dir: str | None = None,
+        runs: Iterable[int] | None = None,
+        reload: bool = False,
+    ) -> DataFrame:
+        return full_run_snapshot(spark, data_dir, output_dir, runs, [name], reload=reload).drop("module")
+
+    job.__name__ = job.__qualname__ = f"{name}_snapshot"
+    job.__doc__ = about
+    return job
+
+
+appliances_snapshot = _module_job(
+    "appliances", "Categories paged until the first error, with struck-out list prices in either currency."
+)
+audio_snapshot = _module_job("audio", "Dollar prices with US separators; other currencies are booked as 0 'NA'.")
+bags_snapshot = _module_job(
+    "bags", "Browser-rendered pages with relative links; pages that did not finish loading are passed over."
+)
+bazaar_snapshot = _module_job(
+    "bazaar", "Multi-vendor collections: the vendor joins the name, and prices come from a worded box."
+)
+boutique_snapshot = _module_job("boutique", "Clothing with typed old and final prices; failed pages are skipped.")
+deals_snapshot = _module_job(
+    "deals", "Shops fetched with retries; the placeholder list price is repaired and counted in ``loads``."
+)
+electronics_snapshot = _module_job(
+    "electronics", "Microdata cards with relative links and defaults for missing names and prices."
+)
+fashion_snapshot = _module_job(
+    "fashion", "Prices mixed with instalment terms; shops over their error budget are listed in ``skipped``."
+)
+furniture_snapshot = _module_job(
+    "furniture", "Categories paged until the first error, where a price's place in its box says which it is."
+)
+gadgets_snapshot = _module_job("gadgets", "Microdata cards without links, with defaults for missing names and prices.")
+hardware_snapshot = _module_job(
+    "hardware", "Shops crawled by menu and pager; one-page subcategories are listed in ``skipped``."
+)
+leather_snapshot = _module_job(
+    "leather", "Lists whose markup depends on the page's address; only the final price is read."
+)
+linens_snapshot = _module_job("linens", "A fixed set of long category pages with best and old prices.")
+mall_snapshot = _module_job("mall", "Pages whose title tells an error page, with prices in a free-text box.")
+menswear_snapshot = _module_job("menswear", "Endless-scroll pages; products that show no price are kept.")
+nursery_snapshot = _module_job(
+    "nursery", "Single-page shops; one that loses a page loses its run and is listed in ``skipped``."
+)
+office_snapshot = _module_job("office", "Supply shops whose price box holds one price, or a new and an old one.")
+phones_snapshot = _module_job("phones", "Handset catalogues with one price and a relative link.")
+rewards_snapshot = _module_job("rewards", "Loyalty shops, where every card shows a member price and a list price.")
+telecom_snapshot = _module_job("telecom", "Devices whose price stands in a sales phrase or in the contract wording.")
+travel_snapshot = _module_job(
+    "travel", "Packages on portals, told apart by their link and booked under their agency's name."
+)
+vintage_snapshot = _module_job("vintage", "Grid pages whose cards carry their own link.")

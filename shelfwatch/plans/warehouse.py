@@ -2,29 +2,36 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import time
+from collections.abc import Iterable, Sequence
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.prices import is_finite
 from shelfwatch.functions.times import utc_day, within_days
-from shelfwatch.operators import cleaning, history
+from shelfwatch.operators import cleaning, history, series
 from shelfwatch.operators.asof import around_runs
 from shelfwatch.operators.captures import of_runs, run_ids
 from shelfwatch.operators.relational import relabel, time_slices
-from shelfwatch.sinks import csv_export
-from shelfwatch.sinks.actions import run_together
+from shelfwatch.plans.loader import Inputs, SnapshotJob, record_job
+from shelfwatch.shops.modules import ALL_MODULES, module_is, modules_named
+from shelfwatch.sinks import catalog, csv_export
+from shelfwatch.sinks.actions import run_together, try_repeatedly
 from shelfwatch.sinks.folders import materialize, output_folder, work_folder
 from shelfwatch.sinks.tables import read_written, replace_partitions, replace_table, replacing
 from shelfwatch.sinks.upserts import KeyedTable
 from shelfwatch.sinks.warehouse import Warehouse
 from shelfwatch.sources.csv_archive import ARCHIVE_RECORD, read_archive_folder, read_records
-from shelfwatch.sources.schemas import BIGINT, OFFER, TABLES, columns, joined
+from shelfwatch.sources.schemas import BIGINT, OFFER, STRING, TABLES, columns, joined
 from shelfwatch.sources.tables import read_table
 
+HISTORY_LOAD = "history"
+_CARD_OFFER = joined(columns(module=STRING), OFFER)
+
 
 def warehouse_append(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean the waiting raw cards and append them to the ``warehouse`` table, one load per run.
@@ -33,24 +40,67 @@ def warehouse_append(spark: SparkSession, data_dir: str, output_dir: str | None
     go to ``bad_cards``. Returns the table's offers and price total per store and day.
     """
     folder = output_folder(spark, output_dir, "warehouse")
-    cards, rules = read_table(spark, data_dir, "raw_cards"), read_table(spark, data_dir, "cleaning_rules")
-    sites = read_table(spark, data_dir, "site_catalog")
     with work_folder(spark) as work:
         warehouse, cleaned = run_together(
             spark,
             partial(_open_warehouse, spark, data_dir, folder),
-            partial(materialize, cleaning.clean_cards(cards, rules, sites), work),
+            partial(materialize, _waiting_cards(spark, data_dir), work),
         )
-        waiting = run_ids(cleaned)
-        rejected = cleaned.where("error IS NOT NULL").select(*TABLES["raw_cards"].names, "error")
-        replace_partitions(rejected, f"{folder}/bad_cards", ["run_id"], [(run_id,) for run_id in waiting])
-        offers = cleaning.loadable_offers(cleaned)
+        waiting, offers = _set_bad_cards_aside(cleaned, folder), cleaning.loadable_offers(cleaned)
         # The last load is offered twice, as after a stop that left it unclear whether it had landed.
         for run_id in [*waiting, *waiting[-1:]]:
-            warehouse.append(f"run-{run_id}", of_runs(offers, [run_id]))
-    amount = F.when(is_finite(F.col("price")), F.col("price")).otherwise(0.0)
-    days = warehouse.read().groupBy("store", utc_day("timestamp").alias("day"))
-    return days.agg(F.count("*").alias("offers"), F.sum(amount).alias("price_sum"))
+            warehouse.append(f"run-{run_id}", of_runs(offers, [run_id]), provenance=["module"])
+    return _daily_totals(warehouse.read())
+
+
+def warehouse_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    runs: Iterable[int] | None = None,
+    modules: Iterable[str] | None = None,
+    table: str | None = None,
+) -> DataFrame:
+    """The whole monitor: load waiting cards and captured pages into the warehouse, and find the price changes.
+
+    The warehouse is the catalog table ``table``. The cards of a run are one load and its pages
+    another. A load replaces only its own earlier rows, gets five tries and stops no other;
+    ``refreshes`` reports the duration and what failed. ``price_changes`` is written for old and new
+    offers together. Returns per store and day the offers, those appended, their total, rises and cuts.
+    """
+    started, (table, folder) = time.monotonic(), catalog.destination(spark, table, output_dir, "warehouse")
+    runs, chosen = None if runs is None else list(runs), modules_named(modules)
+    wanted = F.lit(True) if modules is None else module_is(chosen)
+    snapshot = SnapshotJob(Inputs.read(spark, data_dir, chosen, runs), folder, chosen)
+    with work_folder(spark) as work:
+        warehouse, cleaned, snapshot_result = run_together(
+            spark,
+            partial(_open_warehouse, spark, data_dir, folder),
+            partial(materialize, of_runs(_waiting_cards(spark, data_dir), runs), work),
+            snapshot.run,
+        )
+
+        def load_cards(name: str, run_id: int) -> None:
+            others = read_written(spark, warehouse.load_path(name), _CARD_OFFER).where(~wanted)
+            offers = cleaning.loadable_offers(of_runs(cleaned, [run_id]).where(wanted))
+            warehouse.replace(name, others.union(offers.select(*others.columns)), provenance=["module"])
+
+        def load_pages(name: str, run_id: int) -> None:
+            warehouse.replace(name, of_runs(replace(snapshot, modules=ALL_MODULES).offers(), [run_id]))
+
+        loads = [(load_cards, f"run-{run_id}", run_id) for run_id in _set_bad_cards_aside(cleaned, folder)]
+        loads += [(load_pages, f"pages-{run_id}", run_id) for run_id in run_ids(snapshot.inputs.captures)]
+        failed = [name for load, name, run_id in loads if try_repeatedly(partial(load, name, run_id), name)]
+    catalog.publish(spark, table, warehouse.path, OFFER)
+
+    changes = replace_table(series.changes(series.daily_closes(spark.table(table))), f"{folder}/price_changes")
+    record_job(spark, f"{folder}/refreshes", started, len(loads) - len(failed), [*failed, *snapshot_result.errors])
+    moves = changes.groupBy("store", "day").agg(
+        F.expr("count_if(new_price > old_price) AS rises"), F.expr("count_if(new_price < old_price) AS cuts")
+    )
+    stored = read_written(spark, warehouse.path, joined(OFFER, columns(load=STRING)))
+    totals = _daily_totals(stored, F.count_if(F.col("load") != HISTORY_LOAD).alias("appended"))
+    return totals.join(moves, ["store", "day"], "left").fillna(0, ["rises", "cuts"])
 
 
 def daily_csv_export(
@@ -74,7 +124,8 @@ def csv_archive_import(
 ) -> DataFrame:
     """Read the old CSV exports into ``archived_offers``, and set damaged records aside in ``bad_records``.
 
-    The exports are the rows of ``export_files``, or the files in ``archive_dir``.
+    The exports are the rows of ``export_files``, or the files in ``archive_dir``, where this
+    library's own exports may lie among them.
     """
     folder = output_folder(spark, output_dir, "archive")
     with work_folder(spark) as work:
@@ -82,6 +133,33 @@ def csv_archive_import(
         return replace_table(good.select("file_id", *ARCHIVE_RECORD.names), f"{folder}/archived_offers")
 
 
+def csv_backup_restore(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, table: str | None = None
+) -> DataFrame:
+    """Back the history and the old exports up as CSV files in ``backup``, and restore ``table`` from there alone.
+
+    Each offer's ``form`` says whether it came from an 'export' or an 'archive' file. Damaged records
+    go to ``unrestored`` with the name of their file. Running it again replaces all three.
+    """
+    table, folder = catalog.destination(spark, table, output_dir, "restored")
+    archive = read_table(spark, data_dir, "export_files").where("csv_text IS NOT NULL")
+    old_files = archive.selectExpr("'archive' AS stem", "'-' || file_id AS suffix", "csv_text AS text")
+    with replacing(spark, f"{folder}/backup") as staged:
+        run_together(
+            spark,
+            partial(csv_export.export_in_parts, read_table(spark, data_dir, "offer_history"), staged, "offers"),
+            partial(csv_export.write_files, old_files, staged, header=b""),
+        )
+    with work_folder(spark) as work:
+        files = read_archive_folder(spark, f"{folder}/backup")
+        records = materialize(read_records(files, with_exports=True), work)
+        damaged = records.where("problem IS NOT NULL").join(files.select("file_id", "file_name"), "file_id")
+        replace_table(damaged.select("file_name", "record_no", "problem", "record"), f"{folder}/unrestored")
+        restored = replace_table(records.where("problem IS NULL").select("form", *OFFER.names), f"{folder}/restored")
+    catalog.publish(spark, table, f"{folder}/restored", restored.schema)
+    return spark.table(table)
+
+
 def archive_backfill_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, archive_dir: str | None = None
 ) -> DataFrame:
@@ -173,19 +251,44 @@ def snapshot_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _open_warehouse(spark: SparkSession, data_dir: str, folder: str) -> Warehouse:
-    """The warehouse table in ``folder``. Its first load, made only once, is the whole history."""
+    """The warehouse table in ``folder``. Its first load, made only once, is the whole history.
+
+    Each of that load's files holds one span of time, so that a filter on days skips the others.
+    """
     warehouse = Warehouse(spark, f"{folder}/warehouse")
-    warehouse.append("history", read_table(spark, data_dir, "offer_history", checked=True))
+    offers = read_table(spark, data_dir, "offer_history", checked=True)
+    warehouse.append(HISTORY_LOAD, offers.repartitionByRange("timestamp", F.xxhash64("store", "product")))
     return warehouse
 
 
+def _waiting_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = (read_table(spark, data_dir, name) for name in ("raw_cards", "cleaning_rules", "site_catalog"))
+    return cleaning.clean_cards(*tables)
+
+
+def _set_bad_cards_aside(cleaned: DataFrame, folder: str) -> list[int]:
+    """Replace the ``bad_cards`` of the runs that have cards, and return those runs."""
+    waiting = run_ids(cleaned)
+    rejected = cleaned.where("error IS NOT NULL").select(*TABLES["raw_cards"].names, "error")
+    replace_partitions(rejected, f"{folder}/bad_cards", ["run_id"], [(run_id,) for run_id in waiting])
+    return waiting
+
+
+def _daily_totals(offers: DataFrame, *counts: Column) -> DataFrame:
+    amount = F.when(is_finite(F.col("price")), F.col("price")).otherwise(0.0)
+    days = offers.groupBy("store", utc_day("timestamp").alias("day"))
+    return days.agg(F.count("*").alias("offers"), *counts, F.sum(amount).alias("price_sum"))
+
+
 def _archive(spark: SparkSession, data_dir: str, archive_dir: str | None) -> DataFrame:
-    return read_archive_folder(spark, archive_dir) if archive_dir else read_table(spark, data_dir, "export_files")
+    if archive_dir:
+        return read_records(read_archive_folder(spark, archive_dir), with_exports=True)
+    return read_records(read_table(spark, data_dir, "export_files"))
 
 
-def _sound_records(files: DataFrame, folder: str, work: str) -> DataFrame:
+def _sound_records(archive: DataFrame, folder: str, work: str) -> DataFrame:
     """Parse the archive once, quarantine its damaged records and return the others."""
-    records = materialize(read_records(files), work)
+    records = materialize(archive, work)
     damaged = records.where("problem IS NOT NULL").select("file_id", "record_no", "problem", "record")
     replace_table(damaged, f"{folder}/bad_records")
     return records.where("problem IS NULL")

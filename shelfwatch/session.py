@@ -19,7 +19,9 @@ SETTINGS = {
     "spark.sql.files.openCostInBytes": "128k",
     # Recording the call site of every Column makes building the reading rules several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Streams remember every capture they have seen, which belongs on disk and not on the heap.
+    # Unlike the default type, this one has the statistics by which scans skip days.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The error budget remembers every failed page, which belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

@@ -302,3 +302,17 @@ AUDIO = Layout(
     cards=Step("div", "product-layout has-extra-button"),
     fields={**heading(Step("div", "name")), "price": text(Step("span", "price-normal")), **_NEW_AND_OLD},
 )
+
+# The marketplace's search results. They belong to no module: a page mixes the cards of many sellers.
+MARKETPLACE = Layout(
+    container=(Step("ol", "results"),),
+    cards=Step("li", "result"),
+    fields={
+        "name": text(Step("h2")),
+        "link": href(Step("a", "result-link")),
+        "price": text(Step("div", "now"), Step("span", "amount")),
+        "symbol": text(Step("div", "now"), Step("span", "symbol")),
+        "old": text(Step("s", "was"), Step("span", "amount")),
+        "seller": text(Step("span", "seller")),
+    },
+)

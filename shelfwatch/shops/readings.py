@@ -38,7 +38,7 @@ def _price_and_old(card: Column, clean: Callable[[Column], Column]) -> tuple[Col
     return clean(card["price"]), clean(F.coalesce(card["old"], card["price"]))
 
 
-def _sale_pair(card: Column, signal: str) -> tuple[Column, Column]:
+def sale_pair(card: Column, signal: str) -> tuple[Column, Column]:
     """The sale and the old price if the ``signal`` field is there, else the plain price twice."""
     return tuple(F.nvl2(card[signal], card[field], card["price"]) for field in ("sale", "old"))
 
@@ -107,40 +107,39 @@ def gadgets(card: Column) -> Reading:
 
 
 def office(card: Column) -> Reading:
-    price, listed = _sale_pair(card, "old")
+    price, listed = sale_pair(card, "old")
     amounts = (delete(decimal_comma(delete(text, "\n")), "$", "US") for text in (price, listed))
     return Reading(card["name"], *amounts, pesos_if(price, "$"))
 
 
-def bazaar(card: Column) -> Reading:
+def bazaar_amounts(box: Column, old: Column, *separators: tuple[str, str]) -> tuple[Column, Column]:
     """One worded box holds the list price and, on sale, the price after it."""
-    bare = delete(card["box"], "Precio habitual", "De", ".")
-    amounts = tokens(replace_each(bare, ("Precio de oferta", " "), ("$", " "), (",", ".")))
-    return Reading(
-        product=F.concat(card["name"], F.lit(" "), card["vendor"]),
-        price=token(amounts, F.nvl2(card["old"], F.lit(2), F.lit(1))),
-        list_price=token(amounts, 1),
-        currency=pesos_if(card["box"], "$"),
-    )
+    bare = replace_each(delete(box, "Precio habitual", "De"), *separators)
+    amounts = tokens(replace_each(bare, ("Precio de oferta", " "), ("$", " ")))
+    return token(amounts, F.nvl2(old, F.lit(2), F.lit(1))), token(amounts, 1)
 
 
-def fashion(card: Column) -> Reading:
+def bazaar(card: Column) -> Reading:
+    amounts = bazaar_amounts(card["box"], card["old"], (".", ""), (",", "."))
+    return Reading(F.concat(card["name"], F.lit(" "), card["vendor"]), *amounts, pesos_if(card["box"], "$"))
+
+
+def fashion_amounts(box: Column) -> tuple[Column, Column]:
     """Instalment terms follow the prices, so the number of tokens tells one price from two."""
-    box = card["box"]
     amounts = tokens(delete(box, "$", "12 x de", "sin interés", "De", "Para", "O"))
     count = F.array_size(amounts)
-    price = (
-        F.when(box.isNull(), "0")
-        .when(count.isin(2, 5), token(amounts, 1))
-        .when(count.isin(3, 6), token(amounts, 2))
-        .otherwise(NO_NUMBER)
-    )
-    listed = F.coalesce(token(amounts, 1), F.lit("0"))
-    return Reading(card["name"], price, listed, F.nvl2(box, pesos_if(box, "$"), F.lit("")))
+    price = F.when(count.isin(2, 5), token(amounts, 1)).when(count.isin(3, 6), token(amounts, 2)).otherwise(NO_NUMBER)
+    return price, token(amounts, 1)
+
+
+def fashion(card: Column) -> Reading:
+    box = card["box"]
+    amounts = (F.nvl2(box, amount, F.lit("0")) for amount in fashion_amounts(box))
+    return Reading(card["name"], *amounts, F.nvl2(box, pesos_if(box, "$"), F.lit("")))
 
 
 def appliances(card: Column) -> Reading:
-    price, listed = _sale_pair(card, "old")
+    price, listed = sale_pair(card, "old")
     amounts = (delete(text, "USD", "$", ".") for text in (price, listed))
     return Reading(delete(card["name"], "\n\t\t\t", "\t\t"), *amounts, dollars_if(price, "USD"))
 
@@ -190,27 +189,28 @@ def hardware(card: Column) -> Reading:
     return Reading(card["name"], price, listed, pesos_if(text, "$"))
 
 
-def mall(card: Column) -> Reading:
+def mall_amounts(box: Column) -> tuple[Column, Column]:
     """Two amounts are list price and price; of three only the last counts, else the first."""
-    amounts = tokens(delete(decimal_comma(delete(card["box"], "\n")), "USD", "$U"))
+    amounts = tokens(delete(box, "USD", "$U"))
     count = F.array_size(amounts)
-    return Reading(
-        product=delete(card["name"], "\n"),
-        price=token(amounts, F.when(count.isin(2, 3), count).otherwise(1)),
-        list_price=token(amounts, F.when(count == 3, 3).otherwise(1)),
-        currency=pesos_if(card["box"], "$U"),
-    )
+    price_place, list_place = F.when(count.isin(2, 3), count).otherwise(1), F.when(count == 3, 3).otherwise(1)
+    return token(amounts, price_place), token(amounts, list_place)
+
+
+def mall(card: Column) -> Reading:
+    amounts = mall_amounts(decimal_comma(delete(card["box"], "\n")))
+    return Reading(delete(card["name"], "\n"), *amounts, pesos_if(card["box"], "$U"))
 
 
 def deals(card: Column) -> Reading:
-    price, listed = _sale_pair(card, "sale")
+    price, listed = sale_pair(card, "sale")
     amounts = (delete(text, "U$S", "$", ",", ".") for text in (price, listed))
     return Reading(delete(card["name"], "\n"), *amounts, dollars_if(price, "U$S"))
 
 
 def audio(card: Column) -> Reading:
     """Only dollar prices are read; any other card costs 0 in the currency 'NA'."""
-    price, listed = _sale_pair(card, "sale")
+    price, listed = sale_pair(card, "sale")
     in_dollars = price.contains("u$s")
     amounts = (
         F.when(in_dollars, delete(text, ",", "u$s")).when(text.isNotNull(), "0") for text in (price, listed)

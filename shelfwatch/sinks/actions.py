@@ -1,7 +1,9 @@
-"""Runs independent Spark actions side by side, so that small ones fill the cores a large one leaves idle."""
+"""Runs Spark actions side by side, or again when they fail."""
 
 from __future__ import annotations
 
+import logging
+import time
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -9,9 +11,36 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
+# How often a load is tried, and the pause that grows with each try.
+MAX_TRIES = 5
+PAUSE_SECONDS = 3.0
+
+
+class IncompleteJob(UserWarning):
+    """A job went on without a part of its work that failed every try."""
+
+
+def try_repeatedly(action: Callable[[], Any], label: str, tries: int = MAX_TRIES) -> Exception | None:
+    """Run ``action`` until it succeeds, at most ``tries`` times; return the last error if it never does."""
+    last_error = None
+    for done in range(tries):
+        time.sleep(done * PAUSE_SECONDS)
+        try:
+            action()
+            return None
+        except Exception as error:
+            log.exception("try %d failed for %s", done + 1, label)
+            last_error = error
+    return last_error
+
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """The results of ``actions``, in order. All have ended before the first error is raised."""
+    """The results of ``actions``, run side by side so that small ones fill the cores a large one leaves idle.
+
+    All have ended before the first error is raised.
+    """
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in running]

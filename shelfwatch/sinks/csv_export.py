@@ -1,8 +1,9 @@
 """CSV files for spreadsheets: UTF-8 with a byte-order mark, a header and a meaningful name.
 
-Spark's CSV writer can neither name its files nor write the mark. So Spark renders and groups
-the lines, and the tasks stream them to their files through Arrow's file systems (local, HDFS,
-S3, GCS, Azure). Each file appears by rename, so a retried task leaves no half or double rows.
+Spark's CSV writer can neither name its files nor write the mark. So all tasks render pieces of the
+files into the work folder, however large a single file is, and each file's pieces are then copied
+together. Tasks use Arrow's file systems (local, HDFS, S3, GCS, Azure), which unlike a JVM see every
+file name under any locale. Each file appears by rename, so a retried task leaves no half or double rows.
 """
 
 from __future__ import annotations
@@ -18,43 +19,48 @@ from urllib.parse import quote
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import pyarrow.fs
+from pyarrow import csv
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.times import format_utc, utc_day
-from shelfwatch.sinks.folders import Files, materialize, work_folder
-from shelfwatch.sources.schemas import DOUBLE, OFFER, STRING, TIMESTAMP
+from shelfwatch.sinks.folders import Files, work_folder
+from shelfwatch.sources.csv_archive import exported_value
+from shelfwatch.sources.schemas import DOUBLE, OFFER, STRING, TIMESTAMP, columns
 
 HEADER = ("\N{BYTE ORDER MARK}" + ",".join(OFFER.names) + "\n").encode()
 
-# A spreadsheet ends at 1,048,576 rows. A larger file is split, and its parts are written in parallel.
-ROWS_PER_FILE = 1_000_000
+# Percent-escaped in names: what a file name can't hold, the escape sign and the first letters that hide a file.
+UNSAFE_IN_NAME = r'[\x00-\x1f\x7f/\\:*?"<>|%]|\A[._]'
+MAX_NAME_BYTES = 200
 
-# Percent-escaped in names: what a file name can't hold, the escape sign and the first letters
-# that hide a file. That includes all but ASCII, as a JVM without a UTF-8 locale overlooks such files.
-UNSAFE_IN_NAME = r'[^ -~]|[/\\:*?"<>|%]|\A[._]'
-MAX_NAME_LENGTH = 200
+ROWS_PER_BACKUP_FILE = 20_000
+READ_BLOCK_BYTES = 16 << 20
 
 
-def export_by_store_and_day(
-    offers: DataFrame, folder: str, even_if_empty: DataFrame | None = None, rows_per_file: int = ROWS_PER_FILE
-) -> None:
+def export_by_store_and_day(offers: DataFrame, folder: str, even_if_empty: DataFrame | None = None) -> None:
     """Write ``<store>_<MMDDYYYY>.csv`` for every store and UTC day, in place of any earlier one.
 
     ``even_if_empty`` names, by ``store`` and ``day``, files that must not keep their old rows.
     """
     name = F.col("store").alias("stem"), F.date_format("day", "'_'MMddyyyy").alias("suffix")
-    lines = offers.withColumn("day", utc_day("timestamp")).select(*name, _line().alias("line"))
+    lines = offers.withColumn("day", utc_day("timestamp")).select(*name, _line().alias("text"))
     if even_if_empty is not None:
         lines = lines.union(even_if_empty.select(*name, F.lit("")))
-    _export(lines, folder, rows_per_file)
+    write_files(lines, folder)
 
 
-def export_as(offers: DataFrame, folder: str, name: str, rows_per_file: int = ROWS_PER_FILE) -> None:
+def export_as(offers: DataFrame, folder: str, name: str) -> None:
     """Write all offers, if only the header, to ``<name>.csv``, in place of any earlier one."""
-    lines = offers.select(_line().alias("line")).union(offers.sparkSession.sql("SELECT ''"))
-    _export(lines.withColumns({"stem": F.lit(name), "suffix": F.lit("")}), folder, rows_per_file)
+    lines = offers.select(_line().alias("text")).union(offers.sparkSession.sql("SELECT ''"))
+    write_files(lines.withColumns({"stem": F.lit(name), "suffix": F.lit("")}), folder)
+
+
+def export_in_parts(offers: DataFrame, folder: str, name: str) -> None:
+    """Write a scanned table to many small files ``<name>-<number>.csv``, which can be read in parallel."""
+    suffix = F.expr(f"'-' || (monotonically_increasing_id() DIV {ROWS_PER_BACKUP_FILE})")
+    write_files(offers.select(F.lit(name).alias("stem"), suffix.alias("suffix"), _line().alias("text")), folder)
 
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,11 +68,81 @@ def read_export(spark: SparkSession, folder: str) -> DataFrame:
 
     CSV has one spelling for null and empty text. It reads as null for ``url`` and as '' elsewhere.
     """
-    dialect = {"header": True, "multiLine": True, "escape": '"', "lineSep": "\n", "timeZone": "UTC"}
-    rows = spark.read.options(**dialect, maxColumns=2 * len(OFFER), mode="FAILFAST").csv(folder, OFFER)
-    return rows.select("*", "_metadata.file_name").fillna(
-        "", ["store", "product", "price_currency", "installment_currency"]
-    )
+    address, fields = _arrow_address(spark, folder), OFFER.names
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = FileSystem.from_uri(address)
+        options = (
+            csv.ReadOptions(block_size=READ_BLOCK_BYTES, use_threads=False),
+            csv.ParseOptions(newlines_in_values=True),
+            csv.ConvertOptions(column_types=dict.fromkeys(fields, pa.string())),
+        )
+        for name in (name for batch in batches for name in batch["name"].to_pylist()):
+            with system.open_input_stream(f"{root}/{name}") as stream:
+                for rows in csv.open_csv(stream, *options):
+                    yield rows.append_column("file_name", pa.repeat(name, len(rows)))
+
+    system, root = FileSystem.from_uri(address)
+    names = [entry.base_name for entry in system.get_file_info(FileSelector(root)) if entry.extension == "csv"]
+    files = spark.createDataFrame(pa.table({"name": pa.array(names, pa.string())}))
+    cells = files.mapInArrow(read, columns(**dict.fromkeys([*fields, "file_name"], STRING)))
+    return cells.withColumns({field.name: exported_value(F.col(field.name), field) for field in OFFER})
+
+
+def write_files(texts: DataFrame, folder: str, header: bytes = HEADER) -> None:
+    """Write ``header`` and each ``text`` of a ``stem`` and ``suffix``, in any order, to ``<stem><suffix>.csv``."""
+    spark = texts.sparkSession
+    Files(spark, folder).create_folder(folder)
+    with work_folder(spark) as work:
+        source, target = _arrow_address(spark, work), _arrow_address(spark, folder)
+
+        def file_name(stem: str, suffix: str) -> str:
+            safe = re.sub(UNSAFE_IN_NAME, lambda match: f"%{ord(match[0]):02X}", stem) or "%"
+            if len(safe.encode()) > MAX_NAME_BYTES:
+                safe = f"{safe[: MAX_NAME_BYTES // 6]}%%{hashlib.sha256(stem.encode()).hexdigest()}"
+            return f"{safe}{suffix}.csv"
+
+        def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            (spools, spool_root), (system, root) = FileSystem.from_uri(source), FileSystem.from_uri(target)
+            rows = (row for batch in batches for row in batch.to_pylist())
+            for name, pieces in groupby(rows, key=itemgetter("stem", "suffix")):
+                unfinished = f"{root}/_{uuid.uuid4().hex}"
+                with system.open_output_stream(unfinished) as stream:
+                    stream.write(header)
+                    for piece in pieces:
+                        with spools.open_input_file(f"{spool_root}/{piece['spool']}") as spool:
+                            stream.write(spool.read_at(piece["size"], piece["offset"]))
+                system.move(unfinished, f"{root}/{file_name(*name)}")
+            yield from ()
+
+        by_file = _spool(texts, source).repartition(spark.sparkContext.defaultParallelism, "stem", "suffix")
+        assembled = by_file.sortWithinPartitions("stem", "suffix").mapInArrow(assemble, "nothing string")
+        assembled.write.format("noop").mode("append").save()
+
+
+def _spool(texts: DataFrame, address: str) -> DataFrame:
+    """Let each task write its texts to a ``spool`` file, and say where the pieces of each file lie in it."""
+
+    def spool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (system, root), name = FileSystem.from_uri(address), uuid.uuid4().hex
+        with system.open_output_stream(f"{root}/{name}") as stream:
+            for batch in batches:
+                stems, suffixes, records = batch.columns
+                changes = pc.or_(pc.not_equal(stems[1:], stems[:-1]), pc.not_equal(suffixes[1:], suffixes[:-1]))
+                starts = np.append(0, np.flatnonzero(changes) + 1)
+                sizes = np.add.reduceat(pc.binary_length(records).to_numpy().astype(np.int64), starts)
+                place = {"spool": [name] * len(starts), "offset": stream.tell() + sizes.cumsum() - sizes, "size": sizes}
+                stream.write(b"".join(records.to_pylist()))
+                yield pa.record_batch({"stem": stems.take(starts), "suffix": suffixes.take(starts), **place})
+
+    named = texts.selectExpr("coalesce(stem, '') AS stem", "coalesce(suffix, '') AS suffix", "binary(text) AS text")
+    # Rebalancing gives a small file to one task and spreads a large one over many.
+    grouped = named.hint("rebalance", "stem", "suffix").sortWithinPartitions("stem", "suffix")
+    return grouped.mapInArrow(spool, "stem string, suffix string, spool string, offset bigint, size bigint")
+
+
+def _arrow_address(spark: SparkSession, folder: str) -> str:
+    return quote(re.sub(r"\As3[an]:", "s3:", Files(spark, folder).qualified(folder)), safe="/:@")
 
 
 def _line() -> Column:
@@ -85,66 +161,3 @@ def _line() -> Column:
             cell = format_utc(name) if field.dataType == TIMESTAMP else F.col(name).cast("string")
         cells.append(cell)
     return F.concat(F.array_join(F.array(*cells), ",", null_replacement=""), F.lit("\n"))
-
-
-def _export(lines: DataFrame, folder: str, rows_per_file: int) -> None:
-    if lines.count() <= rows_per_file:
-        _write_files(lines, folder)
-        return
-    with work_folder(lines.sparkSession) as work:
-        _write_files(_split_large_files(materialize(lines, work), rows_per_file, work), folder)
-
-
-def _split_large_files(stored_lines: DataFrame, rows_per_file: int, work: str) -> DataFrame:
-    """Deal the lines of oversized files out over the file itself, '.part2' and so on.
-
-    A line's place in the stored table picks its part: that separates equal lines, and a
-    retried task picks the same.
-    """
-    sizes = stored_lines.groupBy("stem", "suffix").agg(F.ceil(F.count("*") / rows_per_file).alias("parts"))
-    placed = stored_lines.withColumn("place", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
-    dealt = placed.join(materialize(sizes.where("parts > 1"), work), ["stem", "suffix"], "left")
-    part = "nullif(pmod(place, parts), 0) + 1"
-    return dealt.selectExpr("stem", f"concat_ws('.part', suffix, string({part})) AS suffix", "line")
-
-
-def _write_files(lines: DataFrame, folder: str) -> None:
-    """Stream ``(stem, suffix, line)`` rows into ``<stem><suffix>.csv``, a batch at a time."""
-    files = Files(lines.sparkSession, folder)
-    files.create_folder(folder)
-    address = quote(re.sub(r"\As3[an]:", "s3:", files.qualified(folder)), safe="/:@")
-
-    def file_name(stem: str, suffix: str) -> str:
-        safe = re.sub(UNSAFE_IN_NAME, lambda match: "%" + match[0].encode().hex("%").upper(), stem) or "%"
-        if len(safe) > MAX_NAME_LENGTH:
-            safe = f"{safe[: MAX_NAME_LENGTH // 2]}%%{hashlib.sha256(stem.encode()).hexdigest()}"
-        return f"{safe}{suffix}.csv"
-
-    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
-        for batch in batches:
-            stems, suffixes, records = batch.columns
-            changes = pc.or_(pc.not_equal(stems[1:], stems[:-1]), pc.not_equal(suffixes[1:], suffixes[:-1]))
-            starts = [0, *(np.flatnonzero(changes) + 1).tolist()]
-            for start, end in zip(starts, [*starts[1:], len(batch)]):
-                name = file_name(stems[start].as_py(), suffixes[start].as_py())
-                yield name, b"".join(records[start:end].to_pylist())
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = pyarrow.fs.FileSystem.from_uri(address)
-        written = []
-        for name, pieces in groupby(stretches(batches), key=itemgetter(0)):
-            unfinished = f"{root}/_{uuid.uuid4().hex}"
-            with system.open_output_stream(unfinished) as stream:
-                stream.write(HEADER)
-                for _, piece in pieces:
-                    stream.write(piece)
-            system.move(unfinished, f"{root}/{name}")
-            written.append(name)
-        yield pa.record_batch([pa.array(written, pa.string())], ["file_name"])
-
-    grouped = (
-        lines.selectExpr("coalesce(stem, '') AS stem", "coalesce(suffix, '') AS suffix", "binary(line) AS line")
-        .repartition("stem", "suffix")
-        .sortWithinPartitions("stem", "suffix", "line")
-    )
-    grouped.mapInArrow(write, "file_name string").write.format("noop").mode("append").save()

@@ -3,7 +3,8 @@
 Rows are written to a hidden folder beside their destination and then renamed into place.
 Nothing that was published is ever deleted: what a rerun replaces moves to ``_replaced``, which
 scans skip, so a bad rerun can be undone and retention stays the owner's decision.
-A table expects one writer at a time.
+Replacing takes two renames. Meanwhile the old folder waits in ``_leaving``, and if the job stops
+there, it is put back when the table is next opened. A table expects one job at a time.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -25,9 +27,18 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether there is a table at ``path``, once any interrupted replacement of it or in it is undone."""
+    files = Files(spark, path)
+    _settle(files, *posixpath.split(files.qualified(path)))
+    for name in files.children(f"{path}/_leaving"):
+        _settle(files, path, unquote(name))
+    return files.exists(path)
+
+
 def read_written(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The table at ``path`` with the columns of ``schema``; empty if it was never written."""
-    if not Files(spark, path).exists(path):
+    if not is_written(spark, path):
         return empty_table(spark, schema)
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
@@ -39,9 +50,7 @@ def replacing(spark: SparkSession, path: str) -> Iterator[str]:
     parent, name = posixpath.split(files.qualified(path))
     with files.scratch(parent) as scratch:
         yield f"{scratch}/{name}"
-        if files.exists(path):
-            files.move(path, f"{_new_archive(parent)}/{name}")
-        files.move(f"{scratch}/{name}", path)
+        _swap(files, f"{scratch}/{name}", parent, name)
 
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
@@ -53,7 +62,7 @@ def replace_table(rows: DataFrame, path: str) -> DataFrame:
 
 def write_once(rows: DataFrame, path: str) -> None:
     """Publish ``rows`` as the folder ``path``. If it exists they are not even computed."""
-    if not Files(rows.sparkSession, path).exists(path):
+    if not is_written(rows.sparkSession, path):
         replace_table(rows, path)
 
 
@@ -65,18 +74,24 @@ def replace_partitions(
     ``covering`` lists the values of ``by`` (numbers or plain words) that were recomputed. Those
     that have no rows any more are emptied, which Spark's dynamic overwrite would not do.
     """
-    files, archive = Files(rows.sparkSession, path), _new_archive(path)
+    files = Files(rows.sparkSession, path)
     covered = {"/".join(f"{name}={value}" for name, value in zip(by, key)) for key in covering}
     with files.scratch(path) as scratch:
-        staged = set(_stage(rows, files, f"{scratch}/rows", by))
+        staged = set(stage_partitions(rows, files, f"{scratch}/rows", by))
         for partition in sorted(staged | covered):
-            if files.exists(f"{path}/{partition}"):
-                files.move(f"{path}/{partition}", f"{archive}/{partition}")
-            if partition in staged:
-                files.move(f"{scratch}/rows/{partition}", f"{path}/{partition}")
+            _swap(files, f"{scratch}/rows/{partition}" if partition in staged else None, path, partition)
+
+
+def append_partitions(rows: DataFrame, path: str, by: Sequence[str]) -> None:
+    """Add ``rows`` to a partitioned table, a whole file at a time, and leave its files as they are."""
+    files = Files(rows.sparkSession, path)
+    with files.scratch(path) as scratch:
+        for partition in stage_partitions(rows, files, f"{scratch}/rows", by):
+            for name in files.children(f"{scratch}/rows/{partition}"):
+                files.move(f"{scratch}/rows/{partition}/{name}", f"{path}/{partition}/{name}")
 
 
-def _stage(rows: DataFrame, files: Files, path: str, by: Sequence[str]) -> list[str]:
+def stage_partitions(rows: DataFrame, files: Files, path: str, by: Sequence[str]) -> list[str]:
     """Write ``rows`` to ``path`` and list the partition folders, relative to it.
 
     Rebalancing gives a small partition one file and spreads a large one over many tasks.
@@ -93,5 +108,27 @@ def _stage(rows: DataFrame, files: Files, path: str, by: Sequence[str]) -> list[
     return found
 
 
-def _new_archive(parent: str) -> str:
-    return f"{parent}/_replaced/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+def _swap(files: Files, staged: str | None, parent: str, name: str) -> None:
+    """Put the folder ``staged``, or nothing, in the place of ``name`` below ``parent``."""
+    if files.exists(f"{parent}/{name}"):
+        _settle(files, parent, name)
+        files.move(f"{parent}/{name}", _leaving(parent, name) if staged else _archived(parent, name))
+    if staged:
+        files.move(staged, f"{parent}/{name}")
+    if files.exists(_leaving(parent, name)):
+        files.move(_leaving(parent, name), _archived(parent, name))
+
+
+def _settle(files: Files, parent: str, name: str) -> None:
+    """Finish a replacement whose new folder has arrived, and undo one whose hasn't."""
+    if files.exists(_leaving(parent, name)):
+        arrived = files.exists(f"{parent}/{name}")
+        files.move(_leaving(parent, name), _archived(parent, name) if arrived else f"{parent}/{name}")
+
+
+def _leaving(parent: str, name: str) -> str:
+    return f"{parent}/_leaving/{quote(name, safe='')}"
+
+
+def _archived(parent: str, name: str) -> str:
+    return f"{parent}/_replaced/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}/{name}"

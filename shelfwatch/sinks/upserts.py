@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from shelfwatch.operators.relational import lookup
 from shelfwatch.sinks.folders import Files
-from shelfwatch.sinks.tables import empty_table, write_once
+from shelfwatch.sinks.tables import empty_table, stage_partitions, write_once
 from shelfwatch.sources.schemas import BIGINT, columns, joined
 
 _VERSION_FOLDER = re.compile(r"([0-9]{12})-(changes|full)")
@@ -25,32 +25,39 @@ class KeyedTable:
     A version appears by one rename, so a stop during an upsert leaves the previous table
     readable. Every ``compact_every`` versions a full copy is written, and reads start from
     there; older folders are then needed by nobody and may be expired.
+
+    If ``split_by`` names a key that is a number or a date, each of its values has folders and full
+    copies of its own. The work of an upsert then doesn't grow with the parts that it leaves alone.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     keys: Sequence[str]
+    split_by: str | None = None
     compact_every: int = 8
 
     def version(self) -> int:
         """The number of the newest version; -1 for a table that has none."""
-        return max((number for number, _ in self._folders()), default=-1)
+        return max((number for part in self._parts() for number, _ in self._folders(part)), default=-1)
 
-    def read(self, only: DataFrame | None = None, before: int | None = None) -> DataFrame:
+    def read(
+        self, only: DataFrame | None = None, before: int | None = None, within: Iterable | None = None
+    ) -> DataFrame:
         """The table as it is, or was ``before`` a version.
 
         ``only`` limits it to the keys that occur there, going by the key columns that it has.
+        ``within`` limits it to some values of ``split_by``; the other parts are not even listed.
         """
-        folders = self._folders(before)
-        if not folders:
+        parts = [self._folders(part, before) for part in self._parts(within)]
+        if not any(parts):
             return empty_table(self.spark, self.schema)
         stored = joined(self.schema, columns(version=BIGINT))
-        rows = self.spark.read.schema(stored).parquet(*(f"{self.path}/{name}" for _, name in folders))
+        rows = self.spark.read.schema(stored).parquet(*(path for folders in parts for _, path in folders))
         if only is not None:
             keys = [key for key in self.keys if key in only.columns]
             rows = lookup(rows, only.select(*keys).distinct(), keys, "left_semi")
-        if len(folders) > 1:
+        if max(map(len, parts)) > 1:
             age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("version")))
             rows = rows.withColumn("age", age).where("age = 1")
         return rows.select(*self.schema.names)
@@ -58,26 +65,50 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Let ``rows`` take the place of all rows with their keys.
 
-        A stream passes its batch number as ``version``; a batch that is replayed then writes nothing.
+        A stream passes its batch number as ``version``; a batch that is replayed then writes only what is missing.
         """
-        newest = self.version()
-        version = newest + 1 if version is None else version
-        if version <= newest:
+        version = self.version() + 1 if version is None else version
+        if self.split_by:
+            changed = [[value] for value in self._write_parts(rows, version)]
+        elif version > self.version():
+            write_once(self._numbered(rows, version), f"{self.path}/{version:012d}-changes")
+            changed = [None]
+        else:
             return
-        self._write(rows, version, "changes")
-        if len(self._folders()) > self.compact_every:
-            self._write(self.read(), version, "full")
-
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        numbered = rows.selectExpr(*self.schema.names, f"bigint({version}) AS version")
-        write_once(numbered, f"{self.path}/{version:012d}-{kind}")
-
-    def _folders(self, before: int | None = None) -> list[tuple[int, str]]:
-        """The newest full copy and the changes since, as (version, name)."""
+        for within in changed:
+            (part,) = self._parts(within)
+            if len(self._folders(part)) > self.compact_every:
+                write_once(self._numbered(self.read(within=within), version), f"{part}/{version:012d}-full")
+
+    def _write_parts(self, rows: DataFrame, version: int) -> list[str]:
+        """Add a version to the parts that ``rows`` fall into, in one pass, and return their values."""
+        files = Files(self.spark, self.path)
+        split = self._numbered(rows, version).withColumn("part", F.col(self.split_by))
+        with files.scratch(self.path) as scratch:
+            staged = stage_partitions(split, files, f"{scratch}/rows", ["part"])
+            values = [name.removeprefix("part=") for name in staged]
+            for value, part in zip(values, self._parts(values)):
+                if not files.exists(target := f"{part}/{version:012d}-changes"):
+                    files.move(f"{scratch}/rows/part={value}", target)
+        return values
+
+    def _numbered(self, rows: DataFrame, version: int) -> DataFrame:
+        return rows.selectExpr(*self.schema.names, f"bigint({version}) AS version")
+
+    def _parts(self, within: Iterable | None = None) -> list[str]:
+        if not self.split_by:
+            return [self.path]
+        if within is not None:
+            return [f"{self.path}/{self.split_by}-{value}" for value in within]
+        names = Files(self.spark, self.path).children(self.path)
+        return [f"{self.path}/{name}" for name in names if name.startswith(f"{self.split_by}-")]
+
+    def _folders(self, part: str, before: int | None = None) -> list[tuple[int, str]]:
+        """A part's newest full copy and the changes since, as (version, path)."""
         live = []
-        for name in Files(self.spark, self.path).children(self.path):
+        for name in Files(self.spark, part).children(part):
             if (match := _VERSION_FOLDER.fullmatch(name)) and (before is None or int(match[1]) < before):
                 if match[2] == "full":
                     live.clear()
-                live.append((int(match[1]), name))
+                live.append((int(match[1]), f"{part}/{name}"))
         return live

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwatch.sinks.folders import Files
-from shelfwatch.sinks.tables import read_written, write_once
+from shelfwatch.sinks.tables import is_written, read_written, replace_table, write_once
 from shelfwatch.sources.schemas import OFFER
 from shelfwatch.sources.tables import check_schema
 
@@ -26,7 +26,7 @@ class Warehouse:
 
     def loads(self) -> list[str]:
         """The names of the loads that the table holds."""
-        folders = Files(self.spark, self.path).children(self.path)
+        folders = Files(self.spark, self.path).children(self.path) if is_written(self.spark, self.path) else []
         return [name.removeprefix("load=") for name in folders if name.startswith("load=")]
 
     def load_path(self, load: str) -> str:
@@ -40,3 +40,8 @@ class Warehouse:
         """
         check_schema(offers, OFFER, f"load {load}")
         write_once(offers.select(*provenance, *OFFER.names), self.load_path(load))
+
+    def replace(self, load: str, offers: DataFrame, provenance: Sequence[str] = ()) -> None:
+        """``append``, but in place of a load of that name. All other loads stay as they are."""
+        check_schema(offers, OFFER, f"load {load}")
+        replace_table(offers.select(*provenance, *OFFER.names), self.load_path(load))

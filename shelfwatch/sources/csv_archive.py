@@ -17,13 +17,13 @@ from shelfwatch.operators.relational import spread_scan
 from shelfwatch.sources.schemas import BIGINT, DOUBLE, OFFER, STRING, TIMESTAMP, columns, joined
 
 ARCHIVE_RECORD = joined(columns(row_no=BIGINT), OFFER)
-REQUIRED_FIELDS = ("row_no", "timestamp")
 MAX_DIGITS = 18
 
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _RECORD = rf"(?:\A{_BYTE_ORDER_MARK})?+({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+_EXPORT_HEADER = rf"\A{_BYTE_ORDER_MARK}?+{','.join(OFFER.names)}\r?\n"
 
 
 def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,30 +37,46 @@ def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def read_records(files: DataFrame) -> DataFrame:
-    """Every record below a header: ``file_id``, ``record_no``, the typed fields and any ``problem``.
+def read_records(files: DataFrame, with_exports: bool = False) -> DataFrame:
+    """Every record below a header: ``file_id``, ``form``, ``record_no``, the typed fields and any ``problem``.
 
-    A record with a problem keeps its text in ``record``.
+    Files have the ``form`` 'archive', with a row number in front. ``with_exports`` also reads the
+    files that ``sinks.csv_export`` writes, which their header tells. A record with a problem keeps
+    its text in ``record``.
     """
-    texts = spread_scan(files.select("file_id", "csv_text"), "file_id")
-    records = texts.select(
-        "file_id", F.posexplode(F.regexp_extract_all("csv_text", F.lit(_RECORD))).alias("record_no", "record")
-    ).where("record_no > 0 AND record != ''")
-    cut = records.withColumn("raw", F.regexp_extract_all(F.concat(F.lit(","), "record"), F.lit(f",({_FIELD})")))
-    cut = cut.withColumn("cells", F.transform("raw", _unquote))
+    is_export = F.lit(with_exports) & F.col("csv_text").rlike(_EXPORT_HEADER)
+    texts = spread_scan(files.select("file_id", "csv_text"), "file_id").withColumn("exported", is_export)
+    found = F.posexplode(F.regexp_extract_all("csv_text", F.lit(_RECORD))).alias("record_no", "record")
+    records = texts.select("file_id", "exported", found).where("record_no > 0 AND record != ''")
+    # An exported record gets an empty row number, so that both forms have the same fields.
+    fields = F.regexp_extract_all(F.expr("if(exported, ',,', ',') || record"), F.lit(f",({_FIELD})"))
+    cut = records.withColumn("raw", fields).withColumn("cells", F.transform("raw", _unquote))
     cells = {field.name: F.get("cells", place) for place, field in enumerate(ARCHIVE_RECORD)}
-    typed = cut.withColumns({field.name: _typed(cells[field.name], field) for field in ARCHIVE_RECORD})
+    exported = F.col("exported")
+
+    def value(field: StructField) -> Column:
+        return F.when(exported, exported_value(cells[field.name], field)).otherwise(_typed(cells[field.name], field))
 
     unclosed = F.element_at("raw", -1).rlike(rf'\A"{_INSIDE_QUOTES}\z')
     problem = F.when(unclosed, "unclosed_quote").when(F.size("raw") != len(ARCHIVE_RECORD), "field_count")
+    required = {"row_no": ~exported, "timestamp": F.lit(True)}
     for name in (field.name for field in ARCHIVE_RECORD if field.dataType != STRING):
-        expected = F.lit(name in REQUIRED_FIELDS) | (cells[name] != "")
+        expected = required.get(name, F.lit(False)) | (cells[name] != "")
         problem = problem.when(expected & F.isnull(name), f"bad_{name}")
+    typed = cut.withColumns({field.name: value(field) for field in ARCHIVE_RECORD})
     return typed.withColumn("problem", problem).selectExpr(
-        "file_id", "record_no", *ARCHIVE_RECORD.names, "problem", "nvl2(problem, record, NULL) AS record"
+        *("file_id", "if(exported, 'export', 'archive') AS form", "record_no", *ARCHIVE_RECORD.names),
+        *("problem", "nvl2(problem, record, NULL) AS record"),
     )
 
 
+def exported_value(cell: Column, field: StructField) -> Column:
+    """Read a cell of an export, whose numbers may have a sign or an exponent or be infinite."""
+    if field.dataType in (BIGINT, DOUBLE):
+        return F.nullif(cell, F.lit("")).try_cast(field.dataType)
+    return _typed(cell, field)
+
+
 def _unquote(field: Column) -> Column:
     quoted = rf'(?s)\A"({_INSIDE_QUOTES})"(.*)'
     inside = F.replace(F.regexp_extract(field, quoted, 1), F.lit('""'), F.lit('"'))

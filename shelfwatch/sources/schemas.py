@@ -115,5 +115,16 @@ TABLES = {
     "crawl_runs": columns(run_id=BIGINT, started_at=TIMESTAMP, started_by=STRING),
     "store_labels": columns(style_label=STRING, store_name=STRING),
     "fx_rates": columns(rate_date=DATE, pesos_per_dollar=DOUBLE),
+    "marketplace_pages": columns(
+        capture_id=BIGINT,
+        run_id=BIGINT,
+        search_id=BIGINT,
+        page_no=INT,
+        url=STRING,
+        status=INT,
+        fetched_at=TIMESTAMP,
+        html=STRING,
+    ),
+    "marketplace_sellers": columns(line_id=BIGINT, seller=STRING, store=STRING),
     "pages": columns(page_id=BIGINT, url=STRING, html=STRING),
 }

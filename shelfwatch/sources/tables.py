@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from shelfwatch.sinks.folders import Files
 from shelfwatch.sources.schemas import TABLES
 
-HAND_KEPT = ("site_catalog", "cleaning_rules", "store_labels")
+HAND_KEPT = ("site_catalog", "cleaning_rules", "store_labels", "marketplace_sellers")
 
 
 class SchemaMismatch(ValueError):

@@ -7,6 +7,7 @@ crash changes nothing.
 
 from __future__ import annotations
 
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from functools import partial
@@ -15,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from shelfwatch.operators.relational import time_slices
+from shelfwatch.operators.relational import lookup, time_slices
 from shelfwatch.sinks.actions import run_together
 from shelfwatch.sinks.folders import Files, materialize, work_folder
-from shelfwatch.sinks.tables import replacing
+from shelfwatch.sinks.tables import replacing, write_once
 from shelfwatch.sinks.upserts import KeyedTable
 
 
@@ -55,29 +56,38 @@ class StreamJob(ABC):
         writer = self.track(stream).writeStream.outputMode("update").foreachBatch(self._handle)
         return writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
 
-    def replay(self, rows: DataFrame, arrival: str, deliveries: int = 3) -> DataFrame:
+    def replay(self, rows: DataFrame, arrival: str, identity: Sequence[str], deliveries: int = 3) -> DataFrame:
         """Catch up on stored ``rows`` as if they came in ``deliveries``, in order of ``arrival``.
 
         The query stops after each delivery and restarts from its checkpoint, as a scheduled job
-        would. A replay that was interrupted goes on with the deliveries that are left.
+        would. A later replay goes on with the deliveries that are left, and then delivers the
+        rows whose ``identity`` the inbox doesn't hold yet.
         """
         files, waiting, inbox = Files(self.spark, self.folder), f"{self.folder}/waiting", f"{self.folder}/inbox"
-        if not files.exists(waiting):
+        if not (resumed := files.exists(waiting)):
             with replacing(self.spark, waiting) as staged:
                 parts = enumerate(time_slices(rows, arrival, deliveries))
                 run_together(self.spark, *(partial(part.write.parquet, f"{staged}/{n:06d}") for n, part in parts))
         files.create_folder(inbox)
         stream = read_inbox(self.spark, inbox, rows.schema)
-        if files.children(inbox):
-            self.start(stream).awaitTermination()
         for name in files.children(waiting):
             files.move(f"{waiting}/{name}", f"{inbox}/{name}")
             self.start(stream).awaitTermination()
+        if resumed:
+            self._deliver_missing(rows, identity, inbox)
+            self.start(stream).awaitTermination()
         return self.result()
 
-    def table(self, name: str, schema: StructType, keys: Sequence[str]) -> KeyedTable:
+    def table(self, name: str, schema: StructType, keys: Sequence[str], split_by: str | None = None) -> KeyedTable:
         """A keyed table in the job's folder."""
-        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys)
+        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys, split_by)
+
+    def _deliver_missing(self, rows: DataFrame, identity: Sequence[str], inbox: str) -> None:
+        delivered = self.spark.read.schema(rows.schema).parquet(inbox, recursiveFileLookup=True)
+        with work_folder(self.spark) as work:
+            missing = materialize(rows.select(*identity).subtract(delivered.select(*identity).distinct()), work)
+            if not missing.isEmpty():
+                write_once(lookup(rows, missing, identity, "left_semi"), f"{inbox}/late-{uuid.uuid4().hex}")
 
     def _handle(self, batch: DataFrame, version: int) -> None:
         # Stored first, so that the stateful steps run exactly once and the planner knows the size.

@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+from abc import abstractmethod
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfwatch.functions.statuses import THROTTLED, failed
-from shelfwatch.functions.times import seconds_between, slot_number
-from shelfwatch.operators.captures import SHOP_RUN
+from shelfwatch.functions.times import seconds_between, slot_number, utc_day
+from shelfwatch.operators.captures import SHOP_RUN, run_ids
 from shelfwatch.operators.gating import ERROR_BUDGET
+from shelfwatch.sinks.actions import run_together
 from shelfwatch.sinks.folders import output_folder
-from shelfwatch.sources.schemas import BIGINT, INT, STRING, TIMESTAMP, columns, joined
+from shelfwatch.sources.schemas import BIGINT, DATE, INT, STRING, TIMESTAMP, columns, joined
 from shelfwatch.sources.tables import read_table
 from shelfwatch.streaming.job import StreamJob
 
-HEALTH_WINDOW = "10 minutes"
+HEALTH_WINDOW_SECONDS = 600
 LATE_AFTER_SECONDS = 3600
 SESSION_GAP_SECONDS = 300
 
@@ -26,45 +31,55 @@ ALARM = joined(_SHOP_RUN, columns(capture_id=BIGINT, alarm_at=TIMESTAMP, bad_pag
 SESSION = columns(store=STRING, session_start=TIMESTAMP, session_end=TIMESTAMP, requests=BIGINT, failed=BIGINT)
 
 
-def _each_once(stream: DataFrame, horizon: str | None) -> DataFrame:
-    """Drop the copies of captures.
+class _DailySummary(StreamJob):
+    """Sums up requests per UTC day of fetching, counting each capture once however late its copies come.
 
-    Without a ``horizon`` every id is remembered for good. With one, such as '30 days', an id is
-    forgotten that long after it was stored, and rows that reach the stream later than that
-    after being stored are ignored. How long ago they were fetched never matters.
+    Copies share their time of fetching. So the ids seen so far are a table split by that day, like
+    the summary, and a batch reads and writes only its own days. Spark keeps no state.
     """
-    if horizon is None:
-        return stream.dropDuplicates(["capture_id"])
-    return stream.withWatermark("stored_at", horizon).dropDuplicates(["capture_id", "stored_at"])
-
-
-class FetchHealth(StreamJob):
-    """Requests, failures, throttling and late arrivals per module and ten minutes of fetching."""
 
-    def __init__(self, spark: SparkSession, folder: str, horizon: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, folder: str, name: str, schema: StructType, key: str) -> None:
         super().__init__(spark, folder)
-        self.horizon = horizon
-        self.windows = self.table("windows", HEALTH, ["module", "window_start"])
+        day = columns(day=DATE)
+        self.seen = self.table("seen", joined(day, columns(capture_id=BIGINT)), ["day", "capture_id"], "day")
+        self.summary = self.table(name, joined(day, schema), ["day", key], "day")
 
-    def track(self, stream: DataFrame) -> DataFrame:
-        return (
-            _each_once(stream, self.horizon)
-            .groupBy("module", F.window("fetched_at", HEALTH_WINDOW))
-            .agg(
-                F.count("*").alias("requests"),
-                F.count_if(failed(F.col("status"))).alias("failed"),
-                F.count_if(F.col("status") == THROTTLED).alias("throttled"),
-                F.count_if(seconds_between("fetched_at", "stored_at") > LATE_AFTER_SECONDS).alias("late"),
-            )
-            .withColumn("window_start", F.col("window.start"))
-            .drop("window")
-        )
+    @abstractmethod
+    def summarise(self, requests: DataFrame, earlier: DataFrame) -> DataFrame:
+        """Add new ``requests`` to the ``earlier`` rows of the summary."""
+
+    def condense(self, batch: DataFrame) -> DataFrame:
+        requests = batch.select("capture_id", "module", "store", "status", "fetched_at", "stored_at")
+        return requests.distinct().withColumn("day", utc_day("fetched_at"))
 
     def merge(self, changes: DataFrame, version: int) -> None:
-        self.windows.upsert(changes, version)
+        if days := [day for (day,) in changes.select("day").distinct().collect()]:
+            fresh = changes.join(self.seen.read(before=version, within=days), "capture_id", "left_anti")
+            summary = self.summarise(fresh, self.summary.read(only=changes, before=version, within=days))
+            upserts = partial(self.seen.upsert, fresh, version), partial(self.summary.upsert, summary, version)
+            run_together(self.spark, *upserts)
+
+
+class FetchHealth(_DailySummary):
+    """Requests, failures, throttling and late arrivals per module and ten minutes of fetching."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder, "windows", HEALTH, "module")
+
+    def summarise(self, requests: DataFrame, earlier: DataFrame) -> DataFrame:
+        start = F.timestamp_seconds(slot_number("fetched_at", HEALTH_WINDOW_SECONDS) * HEALTH_WINDOW_SECONDS)
+        counted = {
+            "requests": F.lit(True),
+            "failed": failed(F.col("status")),
+            "throttled": F.col("status").eqNullSafe(THROTTLED),
+            "late": seconds_between("fetched_at", "stored_at") > LATE_AFTER_SECONDS,
+        }
+        ones = (condition.cast("bigint").alias(name) for name, condition in counted.items())
+        both = requests.select("day", "module", start.alias("window_start"), *ones).unionByName(earlier)
+        return both.groupBy("day", "module", "window_start").agg(*(F.sum(name).alias(name) for name in counted))
 
     def result(self) -> DataFrame:
-        return self.windows.read()
+        return self.summary.read().drop("day")
 
 
 class ErrorBudget(StreamJob):
@@ -73,8 +88,8 @@ class ErrorBudget(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, budget: int = ERROR_BUDGET) -> None:
         super().__init__(spark, folder)
         self.budget = budget
-        self.bad_pages = self.table("bad_pages", BAD_PAGE, _SHOP_PAGE.names)
-        self.alarms = self.table("alarms", ALARM, SHOP_RUN)
+        self.bad_pages = self.table("bad_pages", BAD_PAGE, _SHOP_PAGE.names, split_by="run_id")
+        self.alarms = self.table("alarms", ALARM, SHOP_RUN, split_by="run_id")
 
     def track(self, stream: DataFrame) -> DataFrame:
         return (
@@ -86,7 +101,7 @@ class ErrorBudget(StreamJob):
 
     def merge(self, changes: DataFrame, version: int) -> None:
         self.bad_pages.upsert(changes, version)
-        pages = self.bad_pages.read(only=changes.select(*SHOP_RUN))
+        pages = self.bad_pages.read(only=changes.select(*SHOP_RUN), within=run_ids(changes))
         place = F.row_number().over(Window.partitionBy(*SHOP_RUN).orderBy("fetched_at", "capture_id"))
         one_too_many = pages.withColumn("place", place).where(F.col("place") == self.budget + 1)
         totals = pages.groupBy(*SHOP_RUN).agg(F.count("*").alias("bad_pages"))
@@ -97,52 +112,46 @@ class ErrorBudget(StreamJob):
         return self.alarms.read()
 
 
-class CrawlSessions(StreamJob):
+class CrawlSessions(_DailySummary):
     """Each shop's requests, grouped into sessions that a pause of over five minutes ends.
 
     Spark's session windows would send all of a shop's requests to one task and can't report a
     session before a watermark closes it. Instead each batch is summed up in slots as long as
-    the gap, within which no session can end, and the slots are joined up with the stored sessions.
+    the gap, within which no session can end, and the slots are joined up with the stored sessions
+    of their day. Sessions that cross midnight are joined when the result is read.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, horizon: str | None = None, gap_seconds: int = SESSION_GAP_SECONDS
-    ) -> None:
-        super().__init__(spark, folder)
-        self.horizon, self.gap_seconds = horizon, gap_seconds
-        self.sessions = self.table("sessions", SESSION, ["store"])
-
-    def track(self, stream: DataFrame) -> DataFrame:
-        return _each_once(stream, self.horizon)
+    def __init__(self, spark: SparkSession, folder: str, gap_seconds: int = SESSION_GAP_SECONDS) -> None:
+        super().__init__(spark, folder, "sessions", SESSION, "store")
+        self.gap_seconds = gap_seconds
 
-    def condense(self, batch: DataFrame) -> DataFrame:
-        slots = batch.groupBy("store", slot_number("fetched_at", self.gap_seconds)).agg(
+    def summarise(self, requests: DataFrame, earlier: DataFrame) -> DataFrame:
+        slots = requests.groupBy("day", "store", slot_number("fetched_at", self.gap_seconds)).agg(
             F.min("fetched_at").alias("session_start"),
             F.max("fetched_at").alias("session_end"),
             F.count("*").alias("requests"),
             F.count_if(failed(F.col("status"))).alias("failed"),
         )
-        return slots.select(*SESSION.names)
+        return self._join_up(slots.select(*earlier.columns).union(earlier), "day", "store")
 
-    def merge(self, changes: DataFrame, version: int) -> None:
-        in_order = Window.partitionBy("store").orderBy("session_start")
+    def result(self) -> DataFrame:
+        return self._join_up(self.summary.read(), "store")
+
+    def _join_up(self, spans: DataFrame, *within: str) -> DataFrame:
+        in_order = Window.partitionBy(*within).orderBy("session_start")
         reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        sessions = (
-            changes.unionByName(self.sessions.read(only=changes))
-            .withColumn("opens", seconds_between(reached, "session_start") > self.gap_seconds)
+        return (
+            spans.withColumn("opens", seconds_between(reached, "session_start") > self.gap_seconds)
             .withColumn("session", F.count_if("opens").over(in_order))
-            .groupBy("store", "session")
+            .groupBy(*within, "session")
             .agg(
                 F.min("session_start").alias("session_start"),
                 F.max("session_end").alias("session_end"),
                 F.sum("requests").alias("requests"),
                 F.sum("failed").alias("failed"),
             )
+            .drop("session")
         )
-        self.sessions.upsert(sessions, version)
-
-    def result(self) -> DataFrame:
-        return self.sessions.read()
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -161,4 +170,4 @@ def stream_crawl_sessions(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def _replay_requests(job: StreamJob, data_dir: str) -> DataFrame:
-    return job.replay(read_table(job.spark, data_dir, "page_captures").drop("html"), "stored_at")
+    return job.replay(read_table(job.spark, data_dir, "page_captures").drop("html"), "stored_at", ["capture_id"])

@@ -34,8 +34,8 @@ class PlatformOffers(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.finals = self.table("final_captures", FINAL_CAPTURE, _PAGE.names)
-        self.offers = self.table("offers", SNAPSHOT, OFFER_KEY)
+        self.finals = self.table("final_captures", FINAL_CAPTURE, _PAGE.names, split_by="run_id")
+        self.offers = self.table("offers", SNAPSHOT, OFFER_KEY, split_by="run_id")
 
     def condense(self, batch: DataFrame) -> DataFrame:
         return judge_cards(batch, [PLATFORM])
@@ -57,7 +57,7 @@ class PlatformOffers(StreamJob):
             cards = self.spark.read.schema(changes.schema).parquet(*logs.values(), recursiveFileLookup=True)
             affected = cards.join(contenders, "capture_id", "left_semi").select(*OFFER_KEY).distinct()
             backing = lookup(cards, affected, OFFER_KEY, "left_semi")
-            standing = backing.join(of_runs(self.finals.read(), runs), "capture_id", "left_semi")
+            standing = backing.join(self.finals.read(within=runs), "capture_id", "left_semi")
             self.offers.upsert(lookup(affected, first_offers(standing, [PLATFORM]), OFFER_KEY), version)
 
     def result(self) -> DataFrame:
@@ -71,7 +71,7 @@ class PlatformOffers(StreamJob):
     def _contenders(self, outcomes: DataFrame, runs: list[int], version: int) -> DataFrame:
         """For each page in the batch, its arriving and its stored final capture, the later in ``place`` 1."""
         arriving = outcomes.where("pos <= 1").selectExpr(*FINAL_CAPTURE.names, "true AS arriving")
-        stored = of_runs(self.finals.read(only=arriving, before=version), runs).withColumn("arriving", F.lit(False))
+        stored = self.finals.read(only=arriving, before=version, within=runs).withColumn("arriving", F.lit(False))
         latest_first = Window.partitionBy(*_PAGE.names).orderBy(F.desc("fetched_at"), F.desc("capture_id"), "arriving")
         return stored.unionByName(arriving).withColumn("place", F.row_number().over(latest_first))
 
@@ -79,4 +79,5 @@ class PlatformOffers(StreamJob):
 def stream_platform_offers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay the platform's captured pages through ``PlatformOffers``."""
     pages = list_pages(read_table(spark, data_dir, "page_captures"), [PLATFORM.name])
-    return PlatformOffers(spark, output_folder(spark, output_dir, "platform_offers")).replay(pages, "stored_at")
+    job = PlatformOffers(spark, output_folder(spark, output_dir, "platform_offers"))
+    return job.replay(pages, "stored_at", ["capture_id"])

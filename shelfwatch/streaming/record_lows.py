@@ -49,4 +49,5 @@ class RecordLows(StreamJob):
 def stream_record_lows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay the offer history through ``RecordLows``."""
     offers = read_table(spark, data_dir, "offer_history").select(*SERIES, "price", "timestamp")
-    return RecordLows(spark, output_folder(spark, output_dir, "record_lows")).replay(offers, "timestamp")
+    job = RecordLows(spark, output_folder(spark, output_dir, "record_lows"))
+    return job.replay(offers, "timestamp", offers.columns)

@@ -5,6 +5,7 @@ import os
 import pytest
 
 from shelfwatch.session import build_session
+from shelfwatch.sinks import actions
 from tests import awkward_tables
 
 
@@ -44,6 +45,11 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def no_pauses(monkeypatch):
+    monkeypatch.setattr(actions, "PAUSE_SECONDS", 0)
+
+
 @pytest.fixture
 def settings(spark):
     """Set session options for one test."""

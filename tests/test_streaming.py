@@ -96,13 +96,27 @@ def test_a_late_request_joins_two_sessions(spark, tmp_path):
     assert_same_rows(job.result(), [session])
 
 
-def test_a_horizon_bounds_the_state_and_still_counts_old_fetches(spark, tmp_path):
-    job, inbox = FetchHealth(spark, f"{tmp_path}/out", horizon="7 days"), tmp_path / "inbox"
-    deliver(job, inbox, "page_captures", [capture(1), capture(2), capture(3, stored_at=at(days=30))])
-    query = deliver(job, inbox, "page_captures", [capture(n, stored_at=at(days=30)) for n in (3, 4)])
-    assert [(row["requests"], row["late"]) for row in rows_of(job.result())] == [(4, 2)]
-    remembered = {state.operatorName: state.numRowsTotal for state in query.lastProgress.stateOperators}
-    assert remembered["dedupe"] == 2
+def test_a_session_goes_on_past_midnight(spark, tmp_path):
+    job = CrawlSessions(spark, f"{tmp_path}/out")
+    deliver(job, tmp_path / "inbox", "page_captures", [capture(-100), capture(200), capture(501)])
+    assert sorted(row.requests for row in job.result().collect()) == [1, 2]
+
+
+@pytest.mark.parametrize("kind", [FetchHealth, CrawlSessions])
+def test_a_batch_reads_only_its_own_days_and_counts_however_late_it_is(spark, tmp_path, monkeypatch, kind):
+    def recording(*arguments, **options):
+        rows = read(*arguments, **options)
+        opened.extend(path for path in rows.inputFiles() if job.folder in path)
+        return rows
+
+    job, inbox, opened, read = kind(spark, f"{tmp_path}/out"), tmp_path / "inbox", [], KeyedTable.read
+    deliver(job, inbox, "page_captures", [capture(1), capture(2, fetched_at=at(days=400))])
+    with monkeypatch.context() as patch:
+        patch.setattr(KeyedTable, "read", recording)
+        query = deliver(job, inbox, "page_captures", [capture(1), capture(3)])
+    assert opened and all("/day-2024-01-29/" in path for path in opened)
+    assert not query.lastProgress.stateOperators
+    assert sorted(row.requests for row in job.result().collect()) == [1, 2]
 
 
 def test_an_interrupted_replay_goes_on_where_it_stopped(spark, awkward_dir, tmp_path, monkeypatch):

@@ -6,6 +6,7 @@ import math
 import re
 from datetime import UTC, date, datetime
 
+import pyarrow.csv
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,11 +14,24 @@ from shelfwatch.operators.history import split_usable
 from shelfwatch.operators.relational import time_slices, union_all
 from shelfwatch.plans import prices, prices_sql, warehouse, warehouse_sql
 from shelfwatch.sinks import csv_export
+from shelfwatch.sinks.actions import IncompleteJob
 from shelfwatch.sinks.warehouse import Warehouse
 from shelfwatch.sources.schemas import OFFER
 from shelfwatch.sources.tables import SchemaMismatch, read_table
 from tests.slow_snapshots import number
-from tests.support import assert_matches_sql, assert_same_rows, at, frame, load, offer, rows_of, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    capture,
+    frame,
+    load,
+    offer,
+    pick,
+    platform_card,
+    rows_of,
+    write_tables,
+)
 
 SAME_OFFER = ("store", "product", "price", "price_no_discount", "url", "timestamp")
 
@@ -117,18 +131,73 @@ def test_exporting_a_day_again_replaces_its_files_and_no_others(spark, tmp_path)
     assert files() == ["2024-01-29/Shop_01292024.csv", "2024-01-30/a%2Fb_01302024.csv"]
 
 
-def test_file_names_are_plain_ascii_and_never_hidden(spark, tmp_path):
-    stems = {"Almacén & Cía.": "Almac%C3%A9n & C%C3%ADa.", ".com": "%2Ecom", "_a_b": "%5Fa_b", "": "%", "a\tb": "a%09b"}
-    csv_export.export_by_store_and_day(frame(spark, "offer_history", [offer(store=s) for s in stems]), str(tmp_path))
-    assert {path.name for path in tmp_path.iterdir()} == {f"{stem}_01292024.csv" for stem in stems.values()}
+def test_file_names_keep_their_accents_and_are_never_hidden(spark, tmp_path):
+    stems = {"Almacén & Cía.": "Almacén & Cía.", ".com": "%2Ecom", "_a_b": "%5Fa_b", "": "%", "a\tb": "a%09b"}
+    offers = [offer(store=store, url=None, installments=None) for store in (*stems, "ñ" * 300)]
+    folder = tmp_path / "a b%"
+    csv_export.export_by_store_and_day(frame(spark, "offer_history", offers), str(folder))
+    assert {path.name for path in folder.iterdir()} > {f"{stem}_01292024.csv" for stem in stems.values()}
+    assert_same_rows(csv_export.read_export(spark, str(folder)).drop("file_name"), offers)
 
 
-def test_an_export_too_long_for_a_spreadsheet_is_split_even_if_its_rows_are_equal(spark, tmp_path):
-    offers = [offer(url=None, installments=None)] * 250 + [offer(store="Small", url="/x", installments=3)]
-    csv_export.export_by_store_and_day(frame(spark, "offer_history", offers), f"{tmp_path}/a b%", rows_per_file=100)
-    names = sorted(path.name for path in tmp_path.glob("a b%/*"))
-    assert names == [*(f"Shop_01292024{part}.csv" for part in ("", ".part2", ".part3")), "Small_01292024.csv"]
-    assert_same_rows(csv_export.read_export(spark, f"{tmp_path}/a b%").drop("file_name"), offers)
+def test_a_store_of_any_size_gets_one_file_and_a_smaller_export_leaves_no_old_row(spark, tmp_path, settings):
+    settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m"})
+    same = {field.name: F.lit(offer().get(field.name)).cast(field.dataType) for field in OFFER}
+    for size in (1_000_001, 3):
+        rows = spark.range(size).withColumns({**same, "installments": F.col("id")})
+        csv_export.export_by_store_and_day(rows, str(tmp_path))
+        (path,) = tmp_path.iterdir()
+        assert sorted(pyarrow.csv.read_csv(path)["installments"].to_pylist()) == list(range(size))
+
+
+def test_own_exports_can_be_imported_from_a_folder(spark, tmp_path):
+    offers = [offer('a "b",\r\nc', 1e-7, url="/x", installments=-3), offer("", -math.inf, url=None, installments=None)]
+    csv_export.export_by_store_and_day(frame(spark, "offer_history", offers), str(tmp_path))
+    assert_same_rows(warehouse.csv_archive_import(spark, "", archive_dir=str(tmp_path)).select(OFFER.names), offers)
+
+
+def test_a_backup_restores_every_offer_and_every_sound_archive_record(spark, data_dir, tmp_path):
+    def as_exported(row):
+        texts = {name: row[name] or "" for name in ("price_currency", "installment_currency")}
+        known = {name: None if value != value else value for name, value in row.items()}
+        return {**known, **texts, "url": row["url"] or None, "timestamp": row["timestamp"].replace(microsecond=0)}
+
+    good, bad = read_archive_slowly(data_dir)
+    expected = [{"form": "export", **as_exported(row)} for row in load(data_dir, "offer_history")]
+    expected += [{"form": "archive", **pick(row, *OFFER.names)} for row in good]
+    assert_same_rows(warehouse.csv_backup_restore(spark, data_dir, str(tmp_path)), expected)
+    unrestored = spark.read.parquet(f"{tmp_path}/unrestored").collect()
+    assert sorted(row.file_name for row in unrestored) == sorted(f"archive-{file_id}.csv" for file_id in bad)
+
+
+def test_a_refresh_brings_cards_and_pages_into_one_named_table(spark, tmp_path, monkeypatch, no_pauses):
+    def card(card_id, module, price):
+        place = {"card_id": card_id, "run_id": 1, "module": module, "store": "Shop"}
+        return {**place, "name_raw": "Mesa", "price_raw": price, "captured_text": "01/28/2024 00:00:00"}
+
+    def refresh(cards, **options):
+        rules = [{"module": name, **rule} for name in ("platform", "mall")]
+        data_dir = write_tables(tmp_path / str(len(cards)), raw_cards=cards, cleaning_rules=rules, **tables)
+        days = warehouse.warehouse_refresh(spark, data_dir, table="all_offers", **options).orderBy("day").collect()
+        return [tuple(row)[2:] for row in days]
+
+    def fail_for_pages(self, name, *others, **options):
+        tried.append(name)
+        if name.startswith("pages"):
+            raise OSError("made-up fault")
+        replace(self, name, *others, **options)
+
+    rule = {"name_steps": [], "price_steps": [], "currency_marks": [], "default_currency": "$"}
+    tables = {"offer_history": [offer(timestamp=at(days=-2))] * 2, "page_captures": [capture(1, platform_card("Mesa"))]}
+    cards, tried, replace = [card(1, "platform", "120"), card(2, "mall", "130")], [], Warehouse.replace
+    with monkeypatch.context() as patch, pytest.warns(IncompleteJob, match="pages-1"):
+        patch.setattr(Warehouse, "replace", fail_for_pages)
+        assert refresh(cards[:1], output_dir=f"{tmp_path}/out") == [(2, 0, 200, 0, 0), (1, 1, 120, 1, 0)]
+    assert tried == ["run-1", *["pages-1"] * 5]
+    assert refresh(cards, modules=["mall"]) == [(2, 0, 200, 0, 0), (2, 2, 250, 1, 0), (1, 1, 100, 0, 1)]
+    assert spark.table("all_offers").count() == 5
+    with pytest.raises(ValueError, match="all_offers exists"):
+        refresh(cards, output_dir=f"{tmp_path}/elsewhere")
 
 
 def test_validation_keeps_every_row_on_exactly_one_side(spark):
