@@ -82,7 +82,8 @@ def _join(documents: DataFrame, width: int, percent: int, every_link: bool, keep
     classes = keep(named.groupBy(*SET_KEY, "size").agg(F.min("row").alias("row")))
 
     bands = Bands(percent)
-    wanted = texts.join(keep(unsettled_sets(texts, classes, width, bands).drop(*SET_KEY)), "row")
+    # The unsettled sets are a share of the corpus, so they are never broadcast and all sizes run one plan.
+    wanted = texts.join(keep(unsettled_sets(texts, classes, width, bands).drop(*SET_KEY)).hint("merge"), "row")
     spelt = annotate(keep_first(wanted, ["row"], ["size"]), "text", spell_out, "shingles array<bigint>", TEXT_BYTES)
     sets = keep(spelt.select(F.monotonically_increasing_id().alias("node"), "row.doc_id", "size", "bands", "shingles"))
     links = verified_links(keep(index_uses(sets, bands, keep)), sets, percent, every_link, keep)
