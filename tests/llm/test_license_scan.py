@@ -27,10 +27,11 @@ def test_every_template_is_found_wherever_it_stands(spark):
 
 def test_containment_decides_on_edited_notices(spark):
     notice = [f"word{at}" for at in range(52)]
-    edited = [["other" if at in range(5, 5 + 10 * edits, 10) else word for at, word in enumerate(notice)] for edits in range(5)]
+    edited = [["x" if at in range(5, 10 * edits, 10) else word for at, word in enumerate(notice)] for edits in range(5)]
     texts = documents(spark, [planted(" ".join(words), 7) for words in edited])
     rows = by_id(scan_licenses(texts, [("Own", " ".join(notice))]))
-    assert [[match["containment"] for match in rows[at]["matches"]] for at in range(5)] == [[1], [0.94], [0.88], [0.82], []]
+    containments = [[match["containment"] for match in rows[at]["matches"]] for at in range(5)]
+    assert containments == [[1], [0.94], [0.88], [0.82], []]
     assert (rows[3]["matches"][0]["first_word"], rows[3]["matches"][0]["last_word"]) == (7, 58)
 
 
@@ -39,7 +40,8 @@ def test_several_licences_and_none(spark):
     scattered = " ".join(planted(" ".join(words[at : at + 12]), 150) for at in range(0, len(words), 10))
     texts = [planted("All rights reserved. Released under the MIT License.", 9), scattered, *odd_texts()]
     rows = by_id(scan_licenses(documents(spark, texts)))
-    assert {at: row["licenses"] for at, row in rows.items() if row["licenses"]} == {0: ["LicenseRef-Proprietary", "MIT"]}
+    found = {at: row["licenses"] for at, row in rows.items() if row["licenses"]}
+    assert found == {0: ["LicenseRef-Proprietary", "MIT"]}
 
 
 @pytest.mark.parametrize("miss", [1e-2, 1e-3, 1e-6])

@@ -29,7 +29,8 @@ def test_the_hash_takes_a_few_bits_a_key():
 
 
 @pytest.mark.parametrize(
-    "name, end_id, by_word, id_type", [("word_bpe_49k.json", 1, True, "<u2"), ("byte_bpe_50k.json", 70_000, False, "<u4")]
+    "name, end_id, by_word, id_type",
+    [("word_bpe_49k.json", 1, True, "<u2"), ("byte_bpe_50k.json", 70_000, False, "<u4")],
 )
 def test_round_trip_over_several_shards_and_index_parts(spark, settings, tmp_path, name, end_id, by_word, id_type):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
