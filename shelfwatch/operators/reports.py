@@ -14,7 +14,7 @@ from shelfwatch.operators.discovery import MENU_CRAWLED
 from shelfwatch.operators.offers import CARD_ORDER, accepted, offer_identity
 from shelfwatch.operators.relational import keep_first, lookup, union_all
 from shelfwatch.shops.modules import Module
-from shelfwatch.sources.schemas import BIGINT, STRING, columns
+from shelfwatch.sources.schemas import BIGINT, columns
 
 UNIT = ("run_id", "module")
 CARD_COUNTS = columns(
