@@ -83,7 +83,7 @@ def build_parser() -> argparse.ArgumentParser:
     watch.add_argument("--inbox", required=True, help="folder that the files land in")
     watch.add_argument("--output", required=True, help="folder for the job's tables and checkpoint")
     watch.add_argument("--every", help="keep running at this interval, such as '1 minute', instead of catching up once")
-    watch.add_argument("--batch-size", default="1g", help="take a backlog in batches of about this many bytes")
+    watch.add_argument("--batch-bytes", type=int, default=1 << 30, help="take a backlog in batches of about this size")
     return parser
 
 
@@ -97,7 +97,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     if command == "watch":
         watcher, table = WATCHERS[options["stream"]]
-        stream = read_inbox(spark, options["inbox"], TABLES[table], maxBytesPerTrigger=options["batch_size"])
+        stream = read_inbox(spark, options["inbox"], TABLES[table], maxBytesPerTrigger=options["batch_bytes"])
         watcher(spark, options["output"]).start(stream, options["every"]).awaitTermination()
         return 0
 
