@@ -51,6 +51,8 @@ def annotate(rows: DataFrame, text: str, compute: Callable[[pa.Array], Sequence]
 
     def compute_batch(texts: pa.Array) -> pa.Array:
         found = [pa.record_batch(list(compute(texts[run])), schema=schema) for run in text_runs(texts, size)]
+        # Workers outlive the job, and Arrow would let them keep all the memory that it once needed.
+        pa.default_memory_pool().release_unused()
         return pa.concat_batches(found).to_struct_array()
 
     # Declared non-deterministic so that a filter on the result doesn't make Spark compute it twice.
@@ -65,6 +67,7 @@ def map_texts(rows: DataFrame, compute: Callable[[pa.RecordBatch], Sequence], co
         for batch in batches:
             for run in text_runs(batch["text"], size):
                 yield pa.record_batch(list(compute(batch[run])), schema=schema)
+            pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(compute_batches, columns)
 

@@ -69,6 +69,7 @@ def fit_on_texts(texts: pa.Array, toxic: np.ndarray, n_landmarks: int, cost: flo
         return ToxicityModel((), np.zeros(0, np.float32), -1.0, np.array([50.0 if toxic.any() else -50.0, 0, 0, 0]))
     original = _originals(texts, toxic)
     sentences, toxic = Sentences(texts.filter(original)), toxic[original]
+    pa.default_memory_pool().release_unused()
     words, in_toxic_text = sentences.vocabulary, toxic[owners_of(sentences.text_edges)]
     holders, held = _distinct_pairs(owners_of(sentences.edges[sentences.text_edges]), sentences.codes)
     toxic_uses, clean_uses = (np.bincount(held[toxic[holders] == kind], minlength=len(words)) for kind in (True, False))
@@ -157,7 +158,7 @@ def _covering_words(holders: np.ndarray, held: np.ndarray, suspicion: np.ndarray
 def _features(sentences: Sentences, rows: np.ndarray, landmarks: Landmarks, whitening: np.ndarray) -> np.ndarray:
     """The Nyström features of some sentences, and a last one that is always 1."""
     features, lengths = np.ones((len(rows), whitening.shape[1] + 1), np.float32), np.diff(sentences.edges)[rows]
-    for run in runs_of(lengths, 1 << 15):
+    for run in runs_of(lengths, 1 << 14):
         codes = sentences.codes[ranges(sentences.edges[rows[run]], lengths[run])]
         distinct, places = np.unique(codes, return_inverse=True)
         kernel = landmarks.kernel(sentences.vocabulary.take(distinct))
@@ -175,8 +176,9 @@ def _fit_machine(features: np.ndarray, positive: np.ndarray, cost: float) -> np.
 
     for _ in range(NEWTON_STEPS):
         inside = signs * (features @ weights) < 1
-        support = features[inside]
-        goal = np.linalg.solve(support.T @ support + np.eye(len(weights)) / (2 * cost), support.T @ signs[inside])
+        blocks = (features[rows] for rows in np.array_split(np.flatnonzero(inside), 16))
+        curvature = sum(block.T @ block for block in blocks) + np.eye(len(weights)) / (2 * cost)
+        goal = np.linalg.solve(curvature, (signs * inside) @ features)
         best = min(((weights + step * (goal - weights)).astype(np.float32) for step in (1, 0.5, 0.2)), key=objective)
         if objective(best) > 0.999 * objective(weights):
             break
