@@ -16,8 +16,8 @@ from shelfwatch.llm.arrays import text_runs
 from shelfwatch.operators.relational import lookup
 from shelfwatch.sinks.folders import materialize, output_folder, work_folder
 
-# A word is a run of anything but ASCII white space.
-WORD = r"[^\x20\x09-\x0D]+"
+# A word is a run of anything but ASCII white space, which is all that Java counts as such.
+WORD = r"\S+"
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 

@@ -23,6 +23,8 @@ SYMBOL = "[#*$%&|<>]"
 SENTENCE_END = r"""[.!?…。！？؟।]["'”’»)\]]*+"""
 MARK_RUN = "[!?#*$%&<>=~^]{2,}+"
 MENU_SEPARATOR = r"[|›•·]|\s[»>/](?=\s)"
+# Separators and runs need one of these. Most lines have none, and they are quicker to look for.
+ANY_MARK = "[|·»/!?#*$%&<>=~^›•]"
 
 # What links and buttons say when they stand on a line of their own.
 NAVIGATION_LABELS = (
@@ -79,12 +81,15 @@ class LineRules:
         """The name of the first rule that ``line`` fails, or null."""
         is_label = line.rlike(rf"(?iu)\A[^\p{{L}}]*+{_any_of(self.labels)}[^\p{{L}}]*+\z")
         is_notice = (F.length(line) <= self.notice_chars) & line.rlike(f"(?iu){_any_of(self.phrases)}")
-        is_prose = (_count(line, rf"{SENTENCE_END}(?:\s|\z)") >= 2) | line.rlike(rf"{SENTENCE_END}\s*+\z")
-        return (
-            F.when(is_label | _is_crowded(line, MENU_SEPARATOR, self.words_per_separator), "navigation")
-            .when(is_notice, "boilerplate")
-            .when(~is_prose | _is_crowded(line, MARK_RUN, self.words_per_mark_run), "punctuation")
-        )
+        is_prose = line.rlike(rf"(?s)\A.*{SENTENCE_END}\s*+\z") | (_count(line, rf"{SENTENCE_END}(?:\s|\z)") >= 2)
+
+        def judge(has_marks: Column) -> Column:
+            is_menu = has_marks & _is_crowded(line, MENU_SEPARATOR, self.words_per_separator)
+            is_noisy = has_marks & _is_crowded(line, MARK_RUN, self.words_per_mark_run)
+            verdict = F.when(is_label | is_menu, "navigation").when(is_notice, "boilerplate")
+            return verdict.when(~is_prose | is_noisy, "punctuation")
+
+        return bind(line.rlike(ANY_MARK), judge)
 
 
 def clean_lines(documents: DataFrame, rules: LineRules = LineRules(), text: str = "text") -> DataFrame:
@@ -137,18 +142,27 @@ def text_statistics(documents: DataFrame, text: str = "text") -> DataFrame:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sorting the runs puts equal ones side by side, so a long text needs no quadratic search."""
+    """Sorting puts equal runs side by side: first all runs by a hash, then those that tie by their text."""
+    runs = F.arrays_zip(*(F.slice(words, first, F.size(words) - 2) for first in (1, 2, 3)))
+    hashed = F.transform(runs, lambda run, place: F.shiftleft(F.xxhash64(run), 32).bitwiseOR(place))
+
+    def tied_places(keys: Column) -> Column:
+        ties = F.filter(
+            F.sequence(F.lit(1), F.size(keys) - 1), lambda at: F.shiftright(keys[at].bitwiseXOR(keys[at - 1]), 32) == 0
+        )
+        tied = F.array_distinct(F.flatten(F.transform(ties, lambda at: F.array(keys[at - 1], keys[at]))))
+        return F.transform(tied, lambda key: key.bitwiseAND(2**31 - 1).cast("int"))
 
     def run_at(place: Column) -> Column:
         run = F.concat_ws(" ", words[place], words[place + 1], words[place + 2])
         return F.struct(run.alias("run"), place.alias("place"))
 
-    def count_covered(runs: Column) -> Column:
-        repeated = F.filter(runs, lambda one, at: one.run.isin(F.get(runs, at - 1).run, F.get(runs, at + 1).run))
+    def count_covered(tied: Column) -> Column:
+        repeated = F.filter(tied, lambda one, at: one.run.isin(F.get(tied, at - 1).run, F.get(tied, at + 1).run))
         covered = F.transform(repeated.place, lambda place: F.array(place, place + 1, place + 2))
         return F.size(F.array_distinct(F.flatten(covered)))
 
-    return bind(F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - 3), run_at)), count_covered)
+    return bind(F.sort_array(F.transform(bind(F.sort_array(hashed), tied_places), run_at)), count_covered)
 
 
 def _worded_lines(text: Column) -> Column:
