@@ -25,8 +25,12 @@ Keep = Callable[[DataFrame], DataFrame]
 
 
 def word_count(text: str | Column) -> Column:
-    """The number of words; 0 for null."""
-    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("bigint")
+    """The number of words; 0 for null.
+
+    It counts the gaps around them, because matching the words makes several objects for each.
+    """
+    spaced = F.regexp_replace(F.concat_ws("", F.lit(" "), text, F.lit(" ")), r"\s\s+|[\t-\r]", " ")
+    return (F.octet_length(spaced) - F.octet_length(F.replace(spaced, F.lit(" "))) - 1).cast("bigint")
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
