@@ -3,6 +3,9 @@
 Each stage takes the session, the documents that the stage before it kept, and the folder of input
 tables. All but the last return the columns that they were given, unchanged, whatever those are
 named. Every stage reads texts whole and turns an empty table into an empty one.
+
+The stages leave ``BATCH_SETTINGS`` set in the session, unless it has values of its own, since their
+results are computed only when the caller writes them. No result depends on these settings.
 """
 
 from __future__ import annotations
@@ -23,6 +26,19 @@ from shelfwatch.operators.relational import spread_scan
 
 MIN_LANGUAGE_CONFIDENCE = 0.5
 
+# Spark's own batch sizes suit short rows. With a whole text in each row they take hundreds of megabytes a task.
+BATCH_SETTINGS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": 3 << 20,
+    "spark.sql.parquet.columnarReaderBatchSize": 256,
+    "parquet.block.size": 32 << 20,
+}
+
+
+def _size_batches(spark: SparkSession) -> None:
+    for name, value in BATCH_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
 
 def _shielded(docs: DataFrame, *needed: str) -> DataFrame:
     """Rename all but the ``needed`` columns by their place, so that no operator's result replaces them."""
@@ -40,6 +56,7 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     A text that is null or has no letter goes. If no document is labelled, all others stay.
     Repeated rows stay or go together.
     """
+    _size_batches(spark)
     model = fit_language_model(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
@@ -52,6 +69,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null text counts as empty. Without toxic examples all stay. Repeated rows stay or go together.
     """
+    _size_batches(spark)
     model = fit_toxicity_model(docs, read_corpus_table(spark, sf_dir, "labels"))
     return _restored(score_toxicity(_shielded(docs, "text"), model).where(F.col("toxicity") < TOXIC_FROM), docs)
 
@@ -61,6 +79,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Of rows that repeat an id, one stays. Rows without an id or without words are in no group and stay.
     """
+    _size_batches(spark)
     groups = jaccard_components(docs, width=5, percent=80)
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text")))
     rows = _shielded(docs, "doc_id", "text")
@@ -74,6 +93,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A text without words is never taken. A null source is a source, and repeated rows are treated alike.
     """
+    _size_batches(spark)
     sized = _shielded(docs, "doc_id", "source", "text").withColumn("size", word_count("text"))
     with workspace(spark) as keep:
         sizes = keep(sized.select("doc_id", "source", "size"))
@@ -86,6 +106,7 @@ def pack_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
     A null text is just the end token, and repeated rows are all packed.
     """
+    _size_batches(spark)
     return bucket_batches(count_tokens(docs.select("doc_id", "text"), word_encoder()))
 
 
