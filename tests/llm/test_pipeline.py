@@ -58,6 +58,14 @@ def test_unlabelled_documents_keep_their_place(spark, empty_dir):
     assert [row.text for row in kept.collect()] == ["words"]
 
 
+def test_batch_sizes_that_the_caller_chose_stay(spark, settings, empty_dir):
+    chosen, *others = corpus_pipeline.BATCH_SETTINGS
+    settings({chosen: "1m"})
+    corpus_pipeline.keep_identified(spark, documents(spark, ["words"]), empty_dir)
+    assert spark.conf.get(chosen) == "1m"
+    assert all(spark.conf.get(name) == str(corpus_pipeline.BATCH_SETTINGS[name]) for name in others)
+
+
 def test_run_equals_the_stages_in_turn(spark, odd_dir, tmp_path):
     with ThreadPoolExecutor(1) as pool:
         whole = pool.submit(lambda: rows_of(corpus_pipeline.run(spark, odd_dir)))
