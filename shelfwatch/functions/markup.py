@@ -1,8 +1,8 @@
 """Finds elements in one page of forgiving HTML. Runs inside tasks; never raises on bad markup.
 
 An end tag closes the nearest open element of its name and all that is still open inside it;
-a stray one is ignored. Void elements hold nothing, comments, scripts and styles hold neither
-elements nor text, and the end of the page closes everything.
+a stray one is ignored. Void elements hold nothing, and a slash as in ``<div/>`` empties no other.
+Comments and scripts hold neither elements nor text, and the end of the page closes everything.
 
 No tree is built. One regular-expression split numbers the tags, an element is the number of
 its start tag, and its descendants are the numbers up to the tag that closes it. Attributes and
@@ -26,7 +26,6 @@ VOID_ELEMENTS = frozenset("area base br col embed hr img input link meta param s
 _TAG_BODY = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"?+|'[^']*+'?+|)[^>=]*+)*+"""
 _MARKUP = re.compile(
     rf"""<(?: [sS](?i:cript)(?=[\s/>]){_TAG_BODY}>(?:[^<]++|<(?!/(?i:script)[\s/>]))*+
-            | [sS](?i:tyle)(?=[\s/>]){_TAG_BODY}>(?:[^<]++|<(?!/(?i:style)[\s/>]))*+
             | (/?[a-zA-Z][^\s/>]*+)({_TAG_BODY})>
             | !--.*?(?:-->|\Z)
             | /?[a-zA-Z].*
@@ -34,7 +33,6 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
-_UNQUOTED_END = re.compile(r"""=\s*[^\s"'=]+\Z""", re.ASCII)
 _ENTITY = re.compile(r"&(#[0-9]+;?|#[xX][0-9a-fA-F]+;?|[A-Za-z0-9]+[;=]?)")
 _LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
@@ -105,7 +103,7 @@ class Page:
             name = name.lower()
             if name[0] != "/":
                 by_tag[name].append(number)
-                if name in VOID_ELEMENTS or (bodies[number][-1:] == "/" and not _UNQUOTED_END.search(bodies[number])):
+                if name in VOID_ELEMENTS:
                     ends[number] = number
                 else:
                     namesakes = unclosed[name]

@@ -126,6 +126,8 @@ class Node:
 
 
 class _TreeBuilder(HTMLParser):
+    CDATA_CONTENT_ELEMENTS = ("script",)
+
     def __init__(self):
         super().__init__()
         self.stack = [Node("document")]
@@ -136,13 +138,15 @@ class _TreeBuilder(HTMLParser):
         if tag not in VOID:
             self.stack.append(node)
 
+    handle_startendtag = handle_starttag
+
     def handle_endtag(self, tag):
         places = [place for place, node in enumerate(self.stack) if node.tag == tag]
         if places:
             del self.stack[places[-1] :]
 
     def handle_data(self, data):
-        if self.stack[-1].tag not in ("script", "style"):
+        if self.stack[-1].tag != "script":
             self.stack[-1].children.append(data)
 
 

@@ -12,7 +12,7 @@ from tests.slow_pages import parse
 PIECES = [
     "<div>", "<DIV class='a b'>", '<div class="a">', "</div>", "<span class=a>", "</SPAN >", "<p>", "</p>", "<span/>",
     "<a href=/x/>", '<a title="1>2" href="?a&amp;b">', "</a>", "<br>", "</br>", "<img src=x>", "<!-- <div> -->",
-    "<script>'<div>'</script>", "<!DOCTYPE html>", "x", " \r\n", "&amp;", "&#243;", "1 < 2",
+    "<script>'<div>'</script>", "<!DOCTYPE html>", "x", " \r\n", "&amp;", "&#243;", "1 < 2", "<style>a{}</style>",
 ]
 
 
@@ -42,6 +42,15 @@ def test_a_path_does_not_backtrack():
     assert page.read(Field((Step("p", nth=2), Step("b")))) == "2"
 
 
+def test_a_closing_slash_does_not_empty_an_element():
+    page = Page("<p><span/>1<br/>2</p>3")
+    assert [page.read(Field((Step(tag),))) for tag in ("span", "br")] == ["12", ""]
+
+
+def test_only_comments_and_scripts_hold_no_text():
+    assert Page("<p>1<style>2</style><script>3</script><!--4-->5</p>").text(0) == "125"
+
+
 def test_empty_is_not_missing():
     page = Page("<a href></a>")
     assert [page.read(Field((Step("a"),), name)) for name in (None, "href", "title")] == ["", "", None]
