@@ -21,11 +21,6 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Unlike the default type, this one has the statistics by which scans skip days.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # The error budget remembers every failed page, which belongs on disk and not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -34,10 +34,6 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark, self.folder = spark, folder
 
-    def track(self, stream: DataFrame) -> DataFrame:
-        """The steps whose state Spark keeps between batches. They emit the rows that changed."""
-        return stream
-
     def condense(self, batch: DataFrame) -> DataFrame:
         """Reduce one batch to what ``merge`` needs of it."""
         return batch
@@ -53,7 +49,7 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Resume from the checkpoint: for good with a trigger interval, else until the input is used up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.track(stream).writeStream.outputMode("update").foreachBatch(self._handle)
+        writer = stream.writeStream.foreachBatch(self._handle)
         return writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def replay(self, rows: DataFrame, arrival: str, identity: Sequence[str], deliveries: int = 3) -> DataFrame:
@@ -90,6 +86,6 @@ class StreamJob(ABC):
                 write_once(lookup(rows, missing, identity, "left_semi"), f"{inbox}/late-{uuid.uuid4().hex}")
 
     def _handle(self, batch: DataFrame, version: int) -> None:
-        # Stored first, so that the stateful steps run exactly once and the planner knows the size.
+        # Stored first, so that the batch is read only once and the planner knows the size.
         with work_folder(self.spark) as work:
             self.merge(materialize(self.condense(batch), work, self.spark), version)

@@ -83,7 +83,10 @@ class FetchHealth(_DailySummary):
 
 
 class ErrorBudget(StreamJob):
-    """One alarm per shop and run, dated to the moment at which its sixth page first failed."""
+    """One alarm per shop and run, dated to the moment at which its sixth page first failed.
+
+    The failed pages are a table split by run, and a batch opens only its own runs. Spark keeps no state.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, budget: int = ERROR_BUDGET) -> None:
         super().__init__(spark, folder)
@@ -91,17 +94,15 @@ class ErrorBudget(StreamJob):
         self.bad_pages = self.table("bad_pages", BAD_PAGE, _SHOP_PAGE.names, split_by="run_id")
         self.alarms = self.table("alarms", ALARM, SHOP_RUN, split_by="run_id")
 
-    def track(self, stream: DataFrame) -> DataFrame:
-        return (
-            stream.where(failed(F.col("status")))
-            .groupBy(*_SHOP_PAGE.names)
-            .agg(F.min(F.struct("fetched_at", "capture_id")).alias("first"))
-            .select(*_SHOP_PAGE.names, "first.*")
-        )
+    def condense(self, batch: DataFrame) -> DataFrame:
+        return _first_per_page(batch.where(failed(F.col("status"))))
 
     def merge(self, changes: DataFrame, version: int) -> None:
-        self.bad_pages.upsert(changes, version)
-        pages = self.bad_pages.read(only=changes.select(*SHOP_RUN), within=run_ids(changes))
+        if not (runs := run_ids(changes)):
+            return
+        known = self.bad_pages.read(only=changes, before=version, within=runs)
+        self.bad_pages.upsert(_first_per_page(changes.unionByName(known)), version)
+        pages = self.bad_pages.read(only=changes.select(*SHOP_RUN), within=runs)
         place = F.row_number().over(Window.partitionBy(*SHOP_RUN).orderBy("fetched_at", "capture_id"))
         one_too_many = pages.withColumn("place", place).where(F.col("place") == self.budget + 1)
         totals = pages.groupBy(*SHOP_RUN).agg(F.count("*").alias("bad_pages"))
@@ -169,5 +170,10 @@ def stream_crawl_sessions(spark: SparkSession, data_dir: str, output_dir: str |
     return _replay_requests(CrawlSessions(spark, output_folder(spark, output_dir, "crawl_sessions")), data_dir)
 
 
+def _first_per_page(failures: DataFrame) -> DataFrame:
+    first = F.min(F.struct("fetched_at", "capture_id")).alias("first")
+    return failures.groupBy(*_SHOP_PAGE.names).agg(first).select(*_SHOP_PAGE.names, "first.*")
+
+
 def _replay_requests(job: StreamJob, data_dir: str) -> DataFrame:
     return job.replay(read_table(job.spark, data_dir, "page_captures").drop("html"), "stored_at", ["capture_id"])

@@ -119,6 +119,18 @@ def test_a_batch_reads_only_its_own_days_and_counts_however_late_it_is(spark, tm
     assert sorted(row.requests for row in job.result().collect()) == [1, 2]
 
 
+def test_a_late_failure_moves_the_alarm_and_spark_keeps_no_state(spark, tmp_path):
+    job = ErrorBudget(spark, f"{tmp_path}/out")
+
+    def after(*requests):
+        assert not deliver(job, tmp_path / "inbox", "page_captures", list(requests)).lastProgress.stateOperators
+        return [(row["capture_id"], row["bad_pages"]) for row in rows_of(job.result())]
+
+    assert after(capture(1)) == []
+    assert after(*(capture(10 * page, status=500, page_no=page) for page in range(1, 7))) == [(60, 6)]
+    assert after(capture(99, status=500, page_no=1), capture(5, status=None, page_no=6)) == [(50, 6)]
+
+
 def test_an_interrupted_replay_goes_on_where_it_stopped(spark, awkward_dir, tmp_path, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         crash_after_next_upsert(patch)
