@@ -22,6 +22,9 @@ JOBS = (
     queries.token_export,
     queries.document_licenses,
     queries.training_batches,
+    queries.embedding_clusters,
+    queries.document_shards,
+    queries.training_triples,
 )
 
 OPTIONS = {

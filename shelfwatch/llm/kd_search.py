@@ -22,6 +22,7 @@ from pyspark.sql.types import IntegralType
 
 from shelfwatch.llm.arrays import owners_of, ranges, unpack_lists
 from shelfwatch.llm.frames import arrow_schema, stored, workspace
+from shelfwatch.llm.vectors import is_finite
 from shelfwatch.operators.relational import keep_first
 
 METRICS = ("inner_product", "euclidean")
@@ -182,11 +183,6 @@ def _usable(rows: DataFrame, number: str) -> DataFrame:
     return keep_first(rows.where(F.col("vec_id").isNotNull() & is_finite("embedding")), ["vec_id"], ["embedding"])
 
 
-def is_finite(vector: str) -> Column:
-    """True if the vector is there and all its components are finite numbers."""
-    return F.forall(vector, lambda value: F.abs(value.cast("double")) < math.inf)
-
-
 def _one_of(count: int, name: str) -> Column:
     return F.pmod(F.xxhash64("vec_id", F.lit(name)), F.lit(count)).cast("int").alias(name)
 

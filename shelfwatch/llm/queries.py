@@ -1,8 +1,8 @@
 """Each corpus operator applied with production settings to a whole table in a folder.
 
 The tables are ``documents`` (``doc_id``, ``text``, ``lang``, ``source``), ``labels`` (``doc_id``,
-``toxic``) and ``embeddings`` (``vec_id``, ``embedding``). The jobs that learn keep a fold of the
-documents out of their training and mark it ``held_out``, so that their quality can be measured.
+``toxic``) and ``embeddings`` (``vec_id``, ``embedding``, ``label``). The jobs that learn keep a fold of
+the documents out of their training and mark it ``held_out``, so that their quality can be measured.
 """
 
 from __future__ import annotations
@@ -11,18 +11,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.llm.context_mixing import fit_context_model, score_texts
+from shelfwatch.llm.drift_kmeans import cluster_vectors, hashed_seeds
 from shelfwatch.llm.frames import stored, word_count
+from shelfwatch.llm.hard_negatives import mine_hard_negatives
 from shelfwatch.llm.jaccard_join import jaccard_components
-from shelfwatch.llm.kd_search import is_finite, top_k
+from shelfwatch.llm.kd_search import top_k
 from shelfwatch.llm.language_mixture import fit_language_model, identify_languages
 from shelfwatch.llm.length_buckets import bucket_batches
 from shelfwatch.llm.license_scan import scan_licenses
 from shelfwatch.llm.line_quality import clean_lines, text_statistics
+from shelfwatch.llm.ring_sharding import Ring, write_shards
 from shelfwatch.llm.source_mixing import apply_mix, cycled_weights, plan_mix
 from shelfwatch.llm.token_store import read_token_store, write_token_store
 from shelfwatch.llm.tokenizing import TextEncoder, count_tokens, tokenizer_path
 from shelfwatch.llm.toxicity import score_toxicity
 from shelfwatch.llm.toxicity_training import fit_toxicity_model
+from shelfwatch.llm.vectors import quantized
 from shelfwatch.llm.word_counts import word_scores
 from shelfwatch.operators.relational import lookup, spread_scan
 from shelfwatch.sinks.folders import output_folder
@@ -73,8 +77,7 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth embedding, the five others with the highest inner product, in steps of 1/256."""
-    embeddings = read_corpus_table(spark, data_dir, "embeddings").where(is_finite("embedding"))
-    vectors = embeddings.selectExpr("vec_id", "transform(embedding, x -> floor(256 * double(x))) AS embedding")
+    vectors = quantized(read_corpus_table(spark, data_dir, "embeddings"), 256)
     return top_k(vectors, vectors.where("vec_id % 50 = 0"), k=5)
 
 
@@ -134,3 +137,33 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_batches(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Cut all documents into sequences of tokens and batch them with the least padding."""
     return bucket_batches(count_tokens(_documents(spark, data_dir), word_encoder(tokenizer_dir)))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sixteen clusters of the embeddings with 64 components, in steps of 1/64, after three rounds of k-means."""
+    vectors = quantized(read_corpus_table(spark, data_dir, "embeddings"), 64)
+    found = cluster_vectors(vectors, hashed_seeds(vectors, k=16, dimensions=64), rounds=3)
+    clusters = found.clusters.withColumn("centroid_sha256", F.expr("sha2(array_join(centroid, ','), 256)"))
+    return found.assignments.join(F.broadcast(clusters), "cluster").selectExpr(
+        "vec_id", "cluster", "distance", "cluster_inertia", f"{found.inertia}L AS inertia", "centroid_sha256"
+    )
+
+
+def document_shards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write all documents to sixteen shards with equal numbers of rows, and report each one's place and checksum."""
+    path = f"{output_folder(spark, output_dir, 'document_shards')}/shards"
+    return write_shards(read_corpus_table(spark, data_dir, "documents"), path, Ring(shards=16)).selectExpr(
+        *("doc_id", "coalesce(octet_length(text), 0) + 1L AS size", "crc32(coalesce(text, '')) AS text_crc32"),
+        *("'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard", "home_shard"),
+    )
+
+
+def training_triples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, its five best positives with three hard negatives each."""
+    return triples_of(read_corpus_table(spark, data_dir, "embeddings"))
+
+
+def triples_of(embeddings: DataFrame) -> DataFrame:
+    """``training_triples`` for any labelled embeddings: steps of 1/256, and 50% to 95% of the positive's score."""
+    vectors = quantized(embeddings, 256)
+    return mine_hard_negatives(vectors, F.expr("vec_id % 50 = 0"), positives=5, negatives=3, percent=(50, 95))

@@ -84,3 +84,58 @@ SELECT doc_id, held_out, count(*) AS n_tokens, count(n) AS n_known,
        sum(log10((coalesce(n, 0) + 1) / (SELECT coalesce(sum(n + 1), 0) + 1 FROM counts))) AS base_score
 FROM tokens LEFT JOIN counts USING (token) GROUP BY doc_id, held_out
 """
+
+_ASSIGNED = """
+assigned{done} AS (
+    SELECT vec_id, steps, cluster, centroid,
+           list_sum(list_transform(steps, lambda x, i: (x - centroid[i]) * (x - centroid[i])))::BIGINT AS distance
+    FROM vectors, centroids{done} QUALIFY row_number() OVER (PARTITION BY row_no ORDER BY distance, cluster) = 1
+)"""
+
+_MOVED = """
+means{done} AS (
+    SELECT cluster, place, floor(sum(x) / count(*))::BIGINT AS mean
+    FROM (SELECT cluster, unnest(steps) AS x, unnest(range(64)) AS place FROM assigned{done}) GROUP BY ALL
+),
+centroids{next} AS (
+    SELECT cluster, coalesce(moved, centroid) AS centroid FROM centroids{done}
+    LEFT JOIN (SELECT cluster, list(mean ORDER BY place) AS moved FROM means{done} GROUP BY ALL) USING (cluster)
+)"""
+
+EMBEDDING_CLUSTERS = f"""
+WITH vectors AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_no, vec_id,
+           list_transform(embedding, lambda x: floor(64 * x::DOUBLE)::BIGINT) AS steps
+    FROM embeddings WHERE len(embedding) = 64 AND len(list_filter(embedding, lambda x: isfinite(x))) = 64
+),
+centroids0 AS (
+    SELECT (row_number() OVER (ORDER BY sha256('1:' || vec_id), steps) - 1)::INT AS cluster, steps AS centroid
+    FROM vectors QUALIFY cluster < 16
+),
+{"".join(f"{_ASSIGNED},{_MOVED},".format(done=done, next=done + 1) for done in range(3))}
+{_ASSIGNED.format(done=3)}
+SELECT vec_id, cluster, distance, (sum(distance) OVER (PARTITION BY cluster))::BIGINT AS cluster_inertia,
+       (sum(distance) OVER ())::BIGINT AS inertia, sha256(array_to_string(centroid, ',')) AS centroid_sha256
+FROM assigned3
+"""
+
+TRAINING_TRIPLES = """
+WITH vectors AS (
+    SELECT vec_id, label, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS steps
+    FROM embeddings WHERE label IS NOT NULL AND len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+),
+scored AS MATERIALIZED (
+    SELECT a.vec_id AS anchor_id, v.vec_id, a.label = v.label AS alike,
+           list_inner_product(a.steps, v.steps)::BIGINT AS score
+    FROM vectors a JOIN vectors v ON a.vec_id != v.vec_id WHERE a.vec_id % 50 = 0
+),
+positives AS (
+    SELECT anchor_id, vec_id AS positive_id, score AS positive_score FROM scored WHERE alike
+    QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5
+)
+SELECT anchor_id, positive_id,
+       (row_number() OVER (PARTITION BY anchor_id, positive_id ORDER BY score DESC, vec_id))::INT AS rank,
+       vec_id AS negative_id, positive_score, score AS negative_score
+FROM positives JOIN scored USING (anchor_id)
+WHERE NOT alike AND 100 * score BETWEEN 50 * positive_score AND 95 * positive_score QUALIFY rank <= 3
+"""

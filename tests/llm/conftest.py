@@ -16,7 +16,10 @@ def odd_dir(tmp_path_factory):
     rng = random.Random(3)
     vectors = [[rng.choice([-0.5, 0, 0.001, 0.5]) for _ in range(3)] for _ in range(260)]
     vectors[50], vectors[100], vectors[7], vectors[8] = None, [1, None, 1], [9, math.inf, 9], [9, math.nan, 9]
-    embeddings = [{"vec_id": at - 50, "embedding": vector} for at, vector in enumerate(vectors)]
+    embeddings = [
+        {"vec_id": at - 50, "embedding": vector and vector + [0] * 61, "label": (0, 1, 9, 9, 1, 0, None)[at % 7]}
+        for at, vector in enumerate(vectors)
+    ]
     return write_corpus(tmp_path_factory.mktemp("odd-corpus"), odd_documents(), LABELS, embeddings)
 
 

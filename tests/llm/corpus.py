@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 
 DOCUMENTS = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string()})
 LABELS = pa.schema({"doc_id": pa.int64(), "toxic": pa.int32()})
-EMBEDDINGS = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32())})
+EMBEDDINGS = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32()), "label": pa.int32()})
 
 SYLLABLES = {
     "north": ("th", "an", "er", "ing", "st", "wh", "ly", "ed"),
@@ -24,6 +24,7 @@ INSULTS = ("numbskull", "dimwit", "blockhead", "nincompoop")
 CLASHING = (
     *("size", "count", "row", "node", "others", "place", "rank", "copy", "copies", "before", "score", "start"),
     *("language", "confidence", "toxicity", "n_tokens", "shingles", "band", "weight", "held_out", "_key", "_"),
+    *("cluster", "distance", "shard", "slot", "law"),
 )
 
 

@@ -23,7 +23,10 @@ PER_DOCUMENT = (
     queries.toxicity_scores,
     queries.document_licenses,
 )
-JOBS = (*PER_DOCUMENT, queries.nearest_embeddings, queries.token_export, queries.training_batches)
+JOBS = (
+    *(*PER_DOCUMENT, queries.token_export, queries.training_batches, queries.document_shards),
+    *(queries.nearest_embeddings, queries.embedding_clusters, queries.training_triples),
+)
 both_tables = pytest.mark.parametrize("tables", ["sample", "odd"])
 
 
@@ -65,6 +68,8 @@ def token_ids(folders):
         pytest.param(queries.quality_report, queries_sql.TEXT_STATISTICS, id="statistics"),
         pytest.param(queries.nearest_embeddings, queries_sql.NEAREST_EMBEDDINGS, id="neighbours"),
         pytest.param(queries.text_likelihoods, queries_sql.WORD_SCORES, id="word_scores"),
+        pytest.param(queries.embedding_clusters, queries_sql.EMBEDDING_CLUSTERS, id="clusters"),
+        pytest.param(queries.training_triples, queries_sql.TRAINING_TRIPLES, id="triples"),
     ],
 )
 def test_matches_sql(result, folders, job, statement, tables):
@@ -169,6 +174,17 @@ def test_batches_hold_every_token(result, token_ids, tables):
     assert counts == {doc_id: len(ids) for doc_id, ids in token_ids(tables).items()}
 
 
+@pytest.mark.parametrize("tables", ["sample", "odd", "repeated"])
+def test_shards_hold_every_document_once_and_equally_many(result, folders, tables):
+    rows = result(queries.document_shards, tables).to_pylist()
+    texts = ((row["doc_id"], (row["text"] or "").encode()) for row in load(folders[tables], "documents"))
+    expected = Counter((doc_id, len(text) + 1, zlib.crc32(text)) for doc_id, text in texts)
+    assert Counter((row["doc_id"], row["size"], row["text_crc32"]) for row in rows) == expected
+    for shard in range(16):
+        slots = sorted(row["slot"] for row in rows if row["shard"] == shard)
+        assert slots == list(range(len(rows) // 16 + (shard < len(rows) % 16)))
+
+
 def test_license_lines_are_found_and_nothing_else(result, sample_dir):
     marks = {
         "Apache-2.0": "apache license, version 2.0",
