@@ -16,7 +16,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwatch.models import layout_rules, name_prices, price_forecast, product_matches, product_types
-from shelfwatch.plans import cards, crawl, market, marketplace, prices, runs, snapshots, warehouse
+from shelfwatch.plans import cards, crawl, exports, market, marketplace, prices, rule_runs, runs, snapshots, warehouse
 from shelfwatch.session import build_session
 from shelfwatch.shops.modules import MODULES
 from shelfwatch.sinks.actions import IncompleteJob
@@ -25,7 +25,7 @@ from shelfwatch.streaming import monitors, platform_offers, record_lows
 from shelfwatch.streaming.job import read_inbox
 
 JOB_MODULES = (
-    *(snapshots, runs, crawl, cards, warehouse, prices, market, marketplace),
+    *(snapshots, rule_runs, runs, crawl, cards, warehouse, exports, prices, market, marketplace),
     *(monitors, platform_offers, record_lows),
     *(layout_rules, name_prices, price_forecast, product_matches, product_types),
 )
@@ -49,6 +49,11 @@ OPTIONS = {
     "archive_dir": ("--archive", {"help": "a folder of CSV exports to read instead of the export_files table"}),
     "sellers_file": ("--sellers", {"help": "a text file with a seller per line"}),
     "table": ("--table", {"help": "the name of the destination table in the session's catalog"}),
+    "rules_path": ("--rules", {"help": "a rule table, as a TOML or JSON file or in Parquet"}),
+    "time_limit": ("--time-limit", {"type": float, "help": "cancel a try after so many seconds"}),
+    "per_store": ("--per-store", {"action": "store_true", "help": "drop duplicates only within a shop and currency"}),
+    "single_pages": ("--single-pages", {"action": "store_true", "help": "read subcategories that have no pager too"}),
+    "buckets": ("--buckets", {"type": int, "help": "the number of buckets of a new capture store"}),
 }
 
 

@@ -46,6 +46,7 @@ class Step(NamedTuple):
 
     A ``css_class`` of one word may be any token of the class attribute; one of several words
     must equal it. An ``attribute`` must equal ``value``, or only be present if that is None.
+    Some shops keep their classes in another ``class_attribute``.
     """
 
     tag: str
@@ -53,10 +54,11 @@ class Step(NamedTuple):
     attribute: str | None = None
     value: str | None = None
     nth: int = 1
+    class_attribute: str = "class"
 
     def accepts(self, attributes: dict[str, str]) -> bool:
         if self.css_class is not None:
-            classes = attributes.get("class", "")
+            classes = attributes.get(self.class_attribute, "")
             if classes != self.css_class and self.css_class not in classes.split():
                 return False
         if self.attribute is None:

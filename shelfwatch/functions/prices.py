@@ -16,22 +16,16 @@ DOLLARS = "U$S"
 # What some shops print where a product has no list price.
 PLACEHOLDER_LIST_PRICE = 1_000_000.0
 
+# Patterns for digits with separators between them, and for the separators in those that are no decimal mark.
+AMOUNT = "[0-9](?:[0-9.,]*[0-9])?"
+GROUPING_MARK = r"[.,](?![0-9]{1,2}\z)"
+
 
 def decimal_comma(text: Column) -> Column:
     """Rewrite '1.299,50' as '1299.50'."""
     return replace_each(text, (".", ""), (",", "."))
 
 
-def pesos_if(text: Column, mark: str) -> Column:
-    """Pesos if ``text`` contains ``mark``, else dollars."""
-    return F.when(text.contains(mark), PESOS).otherwise(DOLLARS)
-
-
-def dollars_if(text: Column, mark: str) -> Column:
-    """Dollars if ``text`` contains ``mark``, else pesos."""
-    return F.when(text.contains(mark), DOLLARS).otherwise(PESOS)
-
-
 def shown_currency(text: Column) -> Column:
     """The currency that a shopper would read in ``text``: dollars, 'other', pesos or 'none'."""
     return (
@@ -48,8 +42,7 @@ def inferred_price(text: Column) -> Column:
     A last separator with one or two digits behind it is the decimal mark and all others only
     group, so '1.299,00', '1,299.00' and '1.299' are all 1299.
     """
-    amount = F.regexp_substr(text, F.lit("[0-9](?:[0-9.,]*[0-9])?"))
-    ungrouped = F.regexp_replace(amount, r"[.,](?![0-9]{1,2}\z)", "")
+    ungrouped = F.regexp_replace(F.regexp_substr(text, F.lit(AMOUNT)), GROUPING_MARK, "")
     return F.translate(ungrouped, ",", ".").try_cast("double")
 
 

@@ -12,25 +12,28 @@ from __future__ import annotations
 import hashlib
 import re
 import unicodedata
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType
 
-from shelfwatch.functions.markup import Field, Page, Step
-from shelfwatch.functions.prices import inferred_price
+from shelfwatch.functions.markup import Page
+from shelfwatch.functions.prices import AMOUNT, DOLLARS, GROUPING_MARK, PESOS, inferred_price
 from shelfwatch.functions.statuses import OK
 from shelfwatch.functions.text import delete, digest
 from shelfwatch.operators.captures import list_pages
 from shelfwatch.operators.competition import with_match_name
 from shelfwatch.operators.extraction import layouts_of, read_pages
-from shelfwatch.operators.relational import keep_first, lookup
+from shelfwatch.operators.relational import keep_first, lookup, union_all
 from shelfwatch.operators.series import priced
-from shelfwatch.shops.layouts import Layout, having
+from shelfwatch.plans.rule_runs import rule_table_run
+from shelfwatch.shops.layouts import Layout
+from shelfwatch.shops.modules import ALL_MODULES, module_is
+from shelfwatch.shops.rules import RULE, OnError
 from shelfwatch.sinks.folders import materialize, output_folder, work_folder
-from shelfwatch.sinks.tables import replace_table
+from shelfwatch.sinks.tables import empty_table, replace_table
 from shelfwatch.sources.schemas import INT, STRING, columns
 from shelfwatch.sources.tables import read_table
 
@@ -42,6 +45,9 @@ PRICE_TOLERANCE = 1.25
 # An element without text may name its product in one of these.
 CAPTION_ATTRIBUTES = ("title", "alt")
 
+# How shops mark a dollar price.
+DOLLAR_MARKS = ("U$S", "u$s", "US$", "USD")
+
 # A card needs one field of each of these groups to be read.
 NEEDED_FIELDS = (("name",), ("price", "sale", "box", "heading"))
 
@@ -173,13 +179,32 @@ def propose_rules(captures: DataFrame, offers: DataFrame, current: Mapping[str,
     return _elect(materialize(_mark_examples(_unread_elements(captures, current), _known_products(offers)), work))
 
 
-def layout_from(proposals: Iterable[Row]) -> Layout:
-    """One shop's proposals as a layout that ``cut_cards`` can try out."""
-    fields = {}
-    for row in proposals:
-        step = Step(row.tag, row.value) if row.attribute == "class" else having(row.tag, row.attribute, row.value)
-        fields[row.role] = Field((step,), row.read_from)
-    return Layout(cards=fields.pop("card").path[0], fields=fields)
+def as_rule_table(proposals: DataFrame) -> DataFrame:
+    """A rule for each layout that was proposed with a card, a name and a price; it takes its shops over.
+
+    Nothing is known of how such a shop writes amounts, so the decimal mark is inferred. A card is in dollars
+    if its text has a dollar mark anywhere, and else in pesos. Failed pages are skipped, and links are not read.
+    """
+    quoted = "trim(BOTH '[]' FROM to_json(array(value)))"
+    test = f"if(attribute = 'class', '.' || {quoted}, '[' || attribute || '=' || {quoted} || ']')"
+    selector, roles = F.expr(f"concat_ws('', tag, {test}, '@' || read_from)"), ["card", "name", "price"]
+    shops = proposals.groupBy(*SHOP).pivot("role", roles).agg(F.max(selector))
+    layouts = shops.dropna().groupBy("module", *roles).agg(F.sort_array(F.collect_list("store")).alias("stores"))
+    rules = layouts.select(
+        F.concat(F.lit("learned_"), F.md5(F.to_json(F.struct("module", *roles)))[1:12]).alias("module"),
+        F.col("module").alias("takes_from"),
+        "stores",
+        F.col("card").alias("cards"),
+        F.expr("map('name', name, 'price', price, 'text', '') AS fields"),
+        F.lit(f"regexp_replace(regexp_extract(card.price, r'{AMOUNT}', 0), r'{GROUPING_MARK}', '')").alias("price"),
+        F.lit([[",", "."]]).alias("price_steps"),
+        F.lit("card.text").alias("currency"),
+        F.lit([[mark, DOLLARS] for mark in DOLLAR_MARKS]).alias("currency_marks"),
+        F.lit(PESOS).alias("default_currency"),
+        F.lit(OnError.SKIP.value).alias("on_error"),
+        module_is(module for module in ALL_MODULES if module.menu_crawled).alias("menu_crawled"),
+    )
+    return union_all(empty_table(proposals.sparkSession, RULE), rules)
 
 
 def layout_rule_learning(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -188,3 +213,13 @@ def layout_rule_learning(spark: SparkSession, data_dir: str, output_dir: str | N
     with work_folder(spark) as work:
         proposals = propose_rules(captures, offers, layouts_of(), work)
         return replace_table(proposals, f"{output_folder(spark, output_dir, 'layout_rules')}/proposed_rules")
+
+
+def learned_rule_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the offers of redesigned and new shops by learned rules, until somebody has written better ones.
+
+    The proposals are stored as the rule table ``learned_rules``, which ``rule_table_run`` then runs.
+    """
+    folder = output_folder(spark, output_dir, "layout_rules")
+    replace_table(as_rule_table(layout_rule_learning(spark, data_dir, folder)), f"{folder}/learned_rules")
+    return rule_table_run(spark, data_dir, folder, f"{folder}/learned_rules")

@@ -85,3 +85,17 @@ def resolve_retries(captures: DataFrame, max_requests: int = MAX_REQUESTS) -> Da
         "tries",
         seconds_between("first_fetched_at", "fetched_at").alias("waited_seconds"),
     )
+
+
+def revisions(captures: DataFrame) -> DataFrame:
+    """The latest capture of each address in each run, and its ``revision`` against the address's previous run.
+
+    ``captures`` holds each capture once, with a digest of its html as ``content``. A revision is 'first',
+    'unchanged' if status and content are as before, or 'changed'.
+    """
+    newest = F.max(F.struct("fetched_at", "capture_id", "status", "content")).alias("newest")
+    runs = captures.groupBy("url", "run_id").agg(newest, F.count("*").alias("captures")).select("*", "newest.*")
+    answer = F.struct("status", "content")
+    before = F.lag(answer).over(Window.partitionBy("url").orderBy("run_id"))
+    revision = F.when(before.isNull(), "first").when(before == answer, "unchanged").otherwise("changed")
+    return runs.select("run_id", "url", "capture_id", "status", "fetched_at", "captures", revision.alias("revision"))

@@ -13,7 +13,8 @@ from shelfwatch.functions.text import replace_by_steps, to_number
 from shelfwatch.functions.times import CARD_TIME, parse_utc
 from shelfwatch.operators.offers import with_no_installments
 from shelfwatch.operators.relational import keep_first
-from shelfwatch.shops.modules import ALL_MODULES, Duplicates, module_is
+from shelfwatch.shops.modules import ALL_MODULES, module_is
+from shelfwatch.shops.rules import Duplicates
 
 # The error that a null in each cleaned column stands for; the first that applies is reported.
 ERRORS = {

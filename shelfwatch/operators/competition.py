@@ -71,26 +71,32 @@ def cut_responses(closes: DataFrame, days: int = 7) -> DataFrame:
     )
 
 
-def rivals(offers: DataFrame, places: int = 3, commodity_above: int = 100) -> DataFrame:
-    """Each store's closest rivals by the number of match names that they share.
+def range_holders(offers: DataFrame, commodity_above: int = 100) -> DataFrame:
+    """Each ``match_name`` with the sorted ``sellers``, the stores in whose range it is.
 
     A name sold by more than ``commodity_above`` stores, such as a gift card, says nothing about
-    rivalry and is in no store's range. Names with the same sellers are counted together, so
-    stores are set against each other once per distinct circle of sellers, not once per name.
+    rivalry and is in no store's range.
     """
     listings = with_match_name(offers.select("product", "store").distinct()).select("match_name", "store").distinct()
     # One seller beyond the limit proves a commodity, so no task needs to see more of its sellers.
     seller_no = F.row_number().over(Window.partitionBy("match_name").orderBy("store"))
-    circles = (
+    return (
         listings.withColumn("seller_no", seller_no)
         .where(F.col("seller_no") <= commodity_above + 1)
         .groupBy("match_name")
         .agg(F.sort_array(F.collect_list("store")).alias("sellers"))
         .where(F.size("sellers") <= commodity_above)
-        .groupBy("sellers")
-        .count()
-        .withColumn("store", F.explode("sellers"))
     )
+
+
+def rivals(offers: DataFrame, places: int = 3, commodity_above: int = 100) -> DataFrame:
+    """Each store's closest rivals by the number of match names that their ranges share.
+
+    Names with the same sellers are counted together, so stores are set against each other once
+    per distinct circle of sellers, not once per name.
+    """
+    circles = range_holders(offers, commodity_above).groupBy("sellers").count()
+    circles = circles.withColumn("store", F.explode("sellers"))
     ranges = circles.groupBy("store").agg(F.sum("count").alias("names"))
     place = F.row_number().over(Window.partitionBy("store").orderBy(F.desc("shared"), "rival"))
     return (

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -9,15 +11,16 @@ from pyspark.sql.types import ArrayType
 from shelfwatch.functions.markup import Page, Step
 from shelfwatch.functions.statuses import OK, failed
 from shelfwatch.functions.text import to_whole_number, trim_space
-from shelfwatch.operators.captures import latest, list_pages
+from shelfwatch.operators.captures import LISTING, latest
 from shelfwatch.operators.extraction import read_pages
-from shelfwatch.operators.relational import explode_range, lookup
+from shelfwatch.operators.relational import explode_range, keep_first, lookup
 from shelfwatch.shops.layouts import MENU_ENTRY, MENU_FIELDS, MENU_GROUP, MENU_HEADER, PAGER_BUTTON
-from shelfwatch.shops.modules import ALL_MODULES
+from shelfwatch.shops.modules import ALL_MODULES, module_is
+from shelfwatch.shops.rules import Module
 from shelfwatch.sources.schemas import INT, STRING, columns
 
-MENU_CRAWLED = [module.name for module in ALL_MODULES if module.menu_crawled]
-ENTRY = ("run_id", "site_id", "group_no", "entry_no")
+ENTRY = (*LISTING, "group_no", "entry_no")
+LANDING = (*LISTING, "url")
 
 # What a menu-crawled shop expects behind a subcategory's address to show one of its pages.
 PAGE_QUERY = "?currentpage={}&sortBy=variant.name%2Casc"
@@ -40,14 +43,16 @@ def subcategory_url() -> Column:
     return F.when(is_page, F.left(url, F.length(url) - F.length(query)))
 
 
-def _captures_of_kind(captures: DataFrame, kind: str) -> DataFrame:
-    wanted = F.col("module").isin(MENU_CRAWLED) & (F.col("kind") == kind)
-    return captures.where(wanted).select(
-        "capture_id", "run_id", "site_id", "url", "status", "fetched_at", "html"
-    )
+def menu_captures(captures: DataFrame, modules: Sequence[Module], kind: str) -> DataFrame:
+    """The captures of one kind of those ``modules`` that are menu-crawled."""
+    return captures.where(module_is(module for module in modules if module.menu_crawled) & (F.col("kind") == kind))
+
+
+def _markup(captures: DataFrame) -> DataFrame:
+    return captures.select("capture_id", *LANDING, "status", "fetched_at", "html")
 
 
-def menu_links(captures: DataFrame, sites: DataFrame) -> DataFrame:
+def menu_links(captures: DataFrame, sites: DataFrame, modules: Sequence[Module] = ALL_MODULES) -> DataFrame:
     """The menu entries with a link on each listing's latest home page, if that was fetched.
 
     Groups and entries are numbered as they stand on the page, entries without a link included.
@@ -62,17 +67,17 @@ def menu_links(captures: DataFrame, sites: DataFrame) -> DataFrame:
         ]
         return (links,)
 
-    homes = latest(read_pages(_captures_of_kind(captures, "home"), read, _MENU), ["run_id", "site_id"])
+    homes = latest(read_pages(_markup(menu_captures(captures, modules, "home")), read, _MENU), LISTING)
     return (
         homes.where(F.col("status") == OK)
         .join(sites.select("site_id", "link_prefix"), "site_id")
-        .selectExpr("run_id", "site_id", "link_prefix", "inline(links)")
+        .selectExpr(*LISTING, "link_prefix", "inline(links)")
         .selectExpr(*ENTRY, "group_name", "entry_name", "link_prefix || link AS url")
         .where("url IS NOT NULL")
     )
 
 
-def subcategories(captures: DataFrame, sites: DataFrame) -> DataFrame:
+def subcategories(captures: DataFrame, sites: DataFrame, modules: Sequence[Module] = ALL_MODULES) -> DataFrame:
     """Each menu link with a ``verdict`` on its landing page and, if 'paged', its ``last_page``.
 
     A 'failed' landing leaves the later entries of its group 'cut'. A landing that was never
@@ -82,18 +87,13 @@ def subcategories(captures: DataFrame, sites: DataFrame) -> DataFrame:
     def read(page: Page) -> tuple:
         return ([page.text(button) for button in page.find_all(PAGER_BUTTON)],)
 
-    address = ["run_id", "site_id", "url"]
-    pagers = read_pages(_captures_of_kind(captures, "landing"), read, columns(buttons=ArrayType(STRING)))
+    pagers = read_pages(_markup(menu_captures(captures, modules, "landing")), read, columns(buttons=ArrayType(STRING)))
     numbers = F.transform("buttons", lambda text: to_whole_number(trim_space(text), MAX_PAGER_DIGITS))
-    landings = latest(pagers, address).select(
-        *address, failed(F.col("status")).alias("failed"), F.array_max(numbers).cast("int").alias("highest")
+    landings = latest(pagers, LANDING).select(
+        *LANDING, failed(F.col("status")).alias("failed"), F.array_max(numbers).cast("int").alias("highest")
     )
     # A group is part of one page's menu, so this window is no larger than a single row of input.
-    earlier = (
-        Window.partitionBy("run_id", "site_id", "group_no")
-        .orderBy("entry_no")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
+    earlier = Window.partitionBy(*LISTING, "group_no").orderBy("entry_no").rowsBetween(Window.unboundedPreceding, -1)
     verdict = (
         F.when(F.max("failed").over(earlier), "cut")
         .when(F.isnull("failed"), "missing")
@@ -101,17 +101,23 @@ def subcategories(captures: DataFrame, sites: DataFrame) -> DataFrame:
         .when(F.isnull("highest"), "one_page")
         .otherwise("paged")
     )
-    judged = lookup(menu_links(captures, sites), landings, address).withColumn("verdict", verdict)
+    judged = lookup(menu_links(captures, sites, modules), landings, LANDING).withColumn("verdict", verdict)
     return judged.selectExpr(*ENTRY, "url", "verdict", "if(verdict = 'paged', highest, NULL) AS last_page")
 
 
-def discovered_pages(captures: DataFrame, found: DataFrame) -> DataFrame:
+def single_page_landings(landings: DataFrame, found: DataFrame) -> DataFrame:
+    """The latest landing capture, without html, of each 'one_page' subcategory ``found``, with its first menu entry."""
+    entries = keep_first(found.where("verdict = 'one_page'").select(*ENTRY, "url"), LANDING, ["group_no", "entry_no"])
+    return lookup(latest(landings.drop("html"), LANDING), entries, LANDING, "inner")
+
+
+def discovered_pages(captures: DataFrame, found: DataFrame, modules: Sequence[Module] = ALL_MODULES) -> DataFrame:
     """Every page of the paged subcategories ``found``, and whether it has been ``captured``."""
     planned = explode_range(found, F.lit(1), F.col("last_page"), "page_no").withColumn(
         "url", F.concat("url", _page_query())
     )
-    address = ["run_id", "site_id", "page_no", "url"]
-    captured = list_pages(captures, MENU_CRAWLED).selectExpr(*address, "true AS seen").distinct()
+    address = [*LISTING, "page_no", "url"]
+    captured = menu_captures(captures, modules, "list").selectExpr(*address, "true AS seen").distinct()
     return lookup(planned, captured, address).selectExpr(
         *ENTRY, "page_no", "url", "seen IS NOT NULL AS captured"
     )

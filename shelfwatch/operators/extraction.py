@@ -22,7 +22,8 @@ from shelfwatch.operators.captures import final_captures, list_pages
 from shelfwatch.operators.relational import spread_scan
 from shelfwatch.shops import layouts
 from shelfwatch.shops.layouts import PAGE_TITLE, Layout
-from shelfwatch.shops.modules import ALL_MODULES, Module
+from shelfwatch.shops.modules import ALL_MODULES
+from shelfwatch.shops.rules import Module
 from shelfwatch.sources.schemas import BOOLEAN, STRING, columns, joined
 
 # These travel with the tasks, so executors need no copy of the package and never run stale rules.

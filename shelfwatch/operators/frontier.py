@@ -58,6 +58,14 @@ def planned_pages(sites: DataFrame) -> DataFrame:
     )
 
 
+def plan_sizes(sites: DataFrame) -> DataFrame:
+    """Each site with the number of its ``planned_pages`` and the ``last_url``, that of the highest."""
+    plans = planned_pages(sites).groupBy("site_id").agg(F.count("*"), F.max_by("url", "page_no"))
+    return sites.join(plans.toDF("site_id", "pages", "last_url"), "site_id", "left").selectExpr(
+        "site_id", "module", "store", "url_template", "paging", "coalesce(pages, 0) AS planned_pages", "last_url"
+    )
+
+
 def catalog_problems(sites: DataFrame) -> DataFrame:
     """One row per site and ``problem`` that would make it fetch nothing, repeat itself or break."""
     address = ["module", "store", "url_template", "args"]

@@ -16,7 +16,8 @@ from shelfwatch.functions.statuses import failed, retryable
 from shelfwatch.operators.captures import LISTING, SHOP_RUN, final_captures, list_pages
 from shelfwatch.operators.discovery import subcategory_url
 from shelfwatch.operators.relational import keep_first, lookup
-from shelfwatch.shops.modules import Module, OnError, module_is, per_module
+from shelfwatch.shops.modules import module_is, per_module
+from shelfwatch.shops.rules import Module, OnError
 
 # How many bad pages a shop may have in one run.
 ERROR_BUDGET = 5
@@ -98,7 +99,8 @@ def gate_by_module(pages: DataFrame, modules: Sequence[Module], menus: DataFrame
     are 'unplanned' if none does.
     """
     policies = {module.on_error for module in modules}
-    finals = final_captures(pages).withColumn("policy", per_module(modules, lambda m: m.on_error.value))
+    policy = per_module(modules, lambda module: module.on_error.value, alike=lambda module: module.on_error)
+    finals = final_captures(pages).withColumn("policy", policy)
     if not any(module.menu_crawled for module in modules):
         return apply_policies(finals, policies).selectExpr("*", "0 AS group_no", "0 AS entry_no")
     if menus is None:
@@ -107,7 +109,7 @@ def gate_by_module(pages: DataFrame, modules: Sequence[Module], menus: DataFrame
     menu_crawled = module_is(module for module in modules if module.menu_crawled)
     finals = finals.withColumn("subcategory", F.when(menu_crawled, subcategory_url()))
     judged = apply_policies(finals, policies, category=(*LISTING, "subcategory"))
-    address = ["run_id", "site_id", "subcategory"]
+    address = [*LISTING, "subcategory"]
     paged = menus.where("verdict = 'paged'").drop("verdict").withColumnRenamed("url", "subcategory")
     placed = lookup(judged, keep_first(paged, address, ["group_no", "entry_no"]), address)
     unplanned = menu_crawled & F.expr("last_page IS NULL OR page_no > last_page")

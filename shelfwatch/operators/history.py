@@ -195,3 +195,10 @@ def load_gaps(offers: DataFrame, runs: DataFrame, thin: float = 0.5, swollen: fl
         .select("store", "run_id", "offers", "usual", finding.alias("finding"))
         .where("finding IS NOT NULL")
     )
+
+
+def daily_totals(offers: DataFrame, *counts: Column) -> DataFrame:
+    """Per ``store`` and UTC ``day``: the ``offers``, any further ``counts``, and the sum of the finite prices."""
+    amount = F.when(is_finite(F.col("price")), F.col("price")).otherwise(0.0)
+    days = offers.groupBy("store", utc_day("timestamp").alias("day"))
+    return days.agg(F.count("*").alias("offers"), *counts, F.sum(amount).alias("price_sum"))

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.prices import DOLLARS, PESOS, decimal_comma, shown_currency
+from shelfwatch.functions.prices import DOLLARS, decimal_comma, shown_currency
 from shelfwatch.functions.statuses import OK
-from shelfwatch.functions.text import to_number, trim_space
+from shelfwatch.functions.text import identifies_product, match_name, to_number, trim_space
 from shelfwatch.functions.times import cut_to_seconds
 from shelfwatch.operators.captures import latest
-from shelfwatch.operators.competition import with_match_name
+from shelfwatch.operators.competition import range_holders, with_match_name
 from shelfwatch.operators.extraction import cut_cards, explode_cards
 from shelfwatch.operators.offers import with_no_installments
 from shelfwatch.operators.relational import keep_first, lookup
@@ -32,14 +34,17 @@ def followed_sellers(lines: DataFrame) -> DataFrame:
     return keep_first(named, ["seller"], ["line_id"]).select("seller", "store")
 
 
-def judge_results(captures: DataFrame, sellers: DataFrame) -> DataFrame:
-    """The typed cards of the followed ``sellers``, with the ``reason`` why one is unusable.
-
-    A page counts by its final capture, unless that failed.
-    """
+def result_cards(captures: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:
+    """Every ``card`` with its page. A page counts by its final capture, unless that failed."""
     finals = latest(captures.drop("html"), ["run_id", "search_id", "page_no", "url"]).where(F.col("status") == OK)
     loaded = captures.where(F.col("status") == OK).withColumn("module", F.lit("marketplace"))
-    cards = explode_cards(finals.join(cut_cards(loaded, {"marketplace": MARKETPLACE}).hint("merge"), "capture_id"))
+    cut = cut_cards(loaded, {"marketplace": MARKETPLACE}, fields)
+    return explode_cards(finals.join(cut.hint("merge"), "capture_id"))
+
+
+def judge_results(captures: DataFrame, sellers: DataFrame) -> DataFrame:
+    """The typed cards of the followed ``sellers``, with the ``reason`` why one is unusable."""
+    cards = result_cards(captures)
     card, shown = F.col("card"), shown_currency(F.col("card.symbol"))
     typed = cards.select(
         *("capture_id", "pos", "run_id", "search_id", "page_no"),
@@ -48,7 +53,7 @@ def judge_results(captures: DataFrame, sellers: DataFrame) -> DataFrame:
         card["name"].alias("product"),
         to_number(decimal_comma(card["price"])).alias("price"),
         to_number(decimal_comma(F.coalesce(card["old"], card["price"]))).alias("price_no_discount"),
-        F.when(shown.isin(PESOS, DOLLARS), shown).otherwise(card["symbol"]).alias("price_currency"),
+        F.when(shown == DOLLARS, DOLLARS).otherwise(card["symbol"]).alias("price_currency"),
         card["link"].alias("url"),
         cut_to_seconds("fetched_at").alias("timestamp"),
         "card",
@@ -67,6 +72,35 @@ def seller_offers(cards: DataFrame) -> DataFrame:
     return with_no_installments(firsts).select(*SELLER_OFFER.names)
 
 
+def run_counts(cards: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Per run, the judged ``cards``, and how many of them were ``rejected``, ``duplicates`` or became ``offers``."""
+    judged = cards.groupBy("run_id").agg(F.count("*").alias("cards"), F.count("reason").alias("rejected"))
+    counted = judged.join(loaded.groupBy("run_id").agg(F.count("*").alias("offers")), "run_id", "left").fillna(0)
+    return counted.selectExpr("run_id", "cards", "rejected", "cards - rejected - offers AS duplicates", "offers")
+
+
+def unlisted_accounts(captures: DataFrame, lines: DataFrame, offers: DataFrame) -> DataFrame:
+    """Each ``seller`` on the pages that no line names, its ``products``, and the store that has most of them.
+
+    Products are distinct match names. A name is in the range of at most a hundred stores, so a seller is
+    never set against all stores, and its names are counted before they meet in one task.
+    """
+    cards = result_cards(captures, ["name", "seller"])
+    shown = cards.select(account(F.col("card.seller")).alias("seller"), "card.name").where("seller IS NOT NULL")
+    unlisted = lookup(shown.distinct(), followed_sellers(lines), ["seller"], "left_anti")
+    names = unlisted.select("seller", match_name(F.col("name")).alias("match_name")).distinct()
+    # A row without a store stands for the name itself, so that one pass counts both.
+    held = lookup(names, range_holders(offers), ["match_name"]).withColumn(
+        "store", F.explode(F.array_append(F.coalesce("sellers", F.array()), F.lit(None).cast("string")))
+    )
+    counts = held.groupBy("seller", "store").agg(F.count_if(identifies_product(F.col("match_name"))).alias("names"))
+    sellers = counts.groupBy("seller").agg(
+        F.max("names").alias("products"),
+        F.expr("min(struct(-names AS rank, store)) FILTER (WHERE store IS NOT NULL) AS best"),
+    )
+    return sellers.selectExpr("seller", "products", "best.store AS closest_store", "coalesce(-best.rank, 0) AS shared")
+
+
 def channel_gaps(on_marketplace: DataFrame, on_sites: DataFrame) -> DataFrame:
     """A store's lowest price for an article in a run on either channel, and that of its cheapest rival.
 

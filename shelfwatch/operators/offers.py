@@ -8,6 +8,7 @@ are all cheap views of that table.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from operator import attrgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,11 +18,13 @@ from shelfwatch.functions.prices import PLACEHOLDER_LIST_PRICE
 from shelfwatch.functions.text import to_number
 from shelfwatch.functions.times import cut_to_seconds
 from shelfwatch.operators.captures import SHOP_RUN, list_pages
+from shelfwatch.operators.discovery import single_page_landings
 from shelfwatch.operators.extraction import cut_cards, explode_cards, layouts_of
 from shelfwatch.operators.gating import gate_by_module, ruled_out_by_status
-from shelfwatch.operators.relational import keep_first, lookup, relabel
-from shelfwatch.shops.modules import Duplicates, Module, module_is, per_module
-from shelfwatch.sources.schemas import BIGINT, INT, OFFER, STRING, TIMESTAMP, columns, joined
+from shelfwatch.operators.relational import keep_first, lookup, relabel, union_all
+from shelfwatch.shops.modules import module_is, per_module
+from shelfwatch.shops.rules import Duplicates, Module
+from shelfwatch.sources.schemas import BIGINT, BOOLEAN, INT, OFFER, STRING, TIMESTAMP, columns, joined
 
 CARD_SOURCE = columns(capture_id=BIGINT, pos=INT, run_id=BIGINT, module=STRING)
 SNAPSHOT = joined(CARD_SOURCE, OFFER)
@@ -30,11 +33,12 @@ QUARANTINE = joined(CARD_SOURCE, columns(store=STRING, reason=STRING, evidence=S
 REPLAYABLE = joined(
     QUARANTINE,
     columns(site_id=BIGINT, group_no=INT, entry_no=INT, page_no=INT, page_url=STRING, fetched_at=TIMESTAMP),
-    columns(product=STRING, url=STRING, agency=STRING),
+    columns(on_landing=BOOLEAN, product=STRING, url=STRING, agency=STRING),
 )
 
 # The order in which a crawl meets cards. The first of several equal offers is the one kept.
-CARD_ORDER = ("site_id", "group_no", "entry_no", "page_no", "page_url", "pos")
+# Landing pages come last, so that reading them takes no offer from a product page.
+CARD_ORDER = ("on_landing", "site_id", "group_no", "entry_no", "page_no", "page_url", "pos")
 
 # The reasons that point at a broken rule or page. All others are pages skipped on purpose.
 FAULTS = ("missing_field", "bad_number", "no_container")
@@ -52,14 +56,20 @@ def judge_cards(
     """
     by_module = layouts_of(modules)
     pages = list_pages(captures, by_module)
-    gated = _with_link_prefix(gate_by_module(pages, modules, menus), modules, sites)
+    gated = gate_by_module(pages, modules, menus)
+    if landing_readers := [module for module in modules if module.single_pages]:
+        is_landing = module_is(landing_readers) & (F.col("kind") == "landing")
+        landings = single_page_landings(captures.where(is_landing), menus)
+        gated = union_all(gated, landings.withColumn("verdict", F.lit("parse")))
+        pages = captures.where(is_landing | module_is(modules) & (F.col("kind") == "list"))
+    gated = _with_link_prefix(gated, modules, sites)
     readable = pages.withColumn("html", F.when(~ruled_out_by_status(modules), F.col("html")))
     counted = (
         gated.join(cut_cards(readable, by_module).hint("merge"), "capture_id")
         .withColumn("page_reason", _page_reason(modules))
         .withColumn("cards", F.expr("if(page_reason IS NULL, cards, NULL)"))
     )
-    read = explode_cards(counted, keep_empty=True).withColumn("texts", per_module(modules, _texts))
+    read = _with_texts(explode_cards(counted, keep_empty=True), modules)
     typed = read.withColumns(
         {"price": to_number(F.col("texts.price")), "listed": to_number(F.col("texts.list_price"))}
     )
@@ -70,6 +80,7 @@ def judge_cards(
     return judged.select(
         *CARD_SOURCE.names,
         "store",
+        (F.col("kind") == "landing").alias("on_landing"),
         "site_id",
         "group_no",
         "entry_no",
@@ -80,8 +91,8 @@ def judge_cards(
         "price",
         F.when(repaired, price).otherwise(listed).alias("price_no_discount"),
         F.col("texts.currency").alias("price_currency"),
-        F.concat("link_prefix", "texts.link").alias("url"),
-        "texts.agency",
+        F.concat("link_prefix", "link").alias("url"),
+        "agency",
         repaired.alias("repaired"),
         "reason",
         F.when(F.isnotnull("reason"), evidence).alias("evidence"),
@@ -109,17 +120,18 @@ def _page_reason(modules: Sequence[Module]) -> Column:
     )
 
 
-def _texts(module: Module) -> Column:
-    card = F.col("card")
-    texts = dict(vars(module.read(card)))
-    for field in ("link", "agency"):
-        texts[field] = card[field] if field in module.layout.fields else F.expr("string(NULL)")
-    return F.named_struct(*(part for name, text in texts.items() for part in (F.lit(name), text)))
+def _with_texts(cards: DataFrame, modules: Sequence[Module]) -> DataFrame:
+    """Add the ``texts`` that each card's module reads from it, and its ``link`` and ``agency``."""
+    known, alike = {name for module in modules for name in module.layout.fields}, attrgetter("reading")
+    plain = {name: F.expr(f"card.{name}" if name in known else "string(NULL)") for name in ("link", "agency")}
+    words = per_module([m for m in modules if m.reading.words], lambda m: m.reading.tokens(), alike)
+    worded = cards.withColumns({**plain, "words": words.cast("array<string>")})
+    return worded.withColumn("texts", per_module(modules, lambda m: m.reading.texts(), alike))
 
 
 def _card_reason(modules: Sequence[Module]) -> Column:
     def lacks(field: str) -> Column:
-        return module_is(m for m in modules if field in m.layout.fields) & F.isnull(f"texts.{field}")
+        return module_is(m for m in modules if field in m.layout.fields) & F.isnull(field)
 
     unpriced = F.expr("texts.price IS NULL OR texts.list_price IS NULL OR texts.currency IS NULL")
     needs_price = ~module_is(m for m in modules if m.price_optional)
@@ -144,12 +156,16 @@ def offer_identity(modules: Sequence[Module]) -> list[str | Column]:
     """The key under which cards are duplicates of each other."""
     across_stores = module_is(m for m in modules if m.duplicates is Duplicates.ACROSS_STORES)
     by_link = module_is(m for m in modules if m.duplicates is Duplicates.SAME_LINK)
-    store, link = F.when(~across_stores, F.col("store")), F.when(by_link, F.col("url"))
-    return ["run_id", "module", "product", "price", "price_no_discount", store, link]
+    by_currency = module_is(m for m in modules if m.duplicates is Duplicates.SAME_CURRENCY)
+    store = F.when(~across_stores, F.col("store"))
+    detail = F.when(by_link, F.col("url")).when(by_currency, F.col("price_currency"))
+    return ["run_id", "module", "product", "price", "price_no_discount", store, detail]
 
 
-def first_offers(outcomes: DataFrame, modules: Sequence[Module], labels: DataFrame | None = None) -> DataFrame:
-    """The first accepted card of every offer, in the ``SNAPSHOT`` columns.
+def first_offers(
+    outcomes: DataFrame, modules: Sequence[Module], labels: DataFrame | None = None, *others: Column
+) -> DataFrame:
+    """The first accepted card of every offer, in the ``SNAPSHOT`` columns and any ``others``.
 
     A card that names an agency is that agency's offer; ``labels`` give agencies their names.
     """
@@ -159,7 +175,7 @@ def first_offers(outcomes: DataFrame, modules: Sequence[Module], labels: DataFra
     offers = firsts.withColumns(
         {"store": F.coalesce("agency", "store"), "timestamp": cut_to_seconds("fetched_at")}
     )
-    return with_no_installments(offers).select(*SNAPSHOT.names)
+    return with_no_installments(offers).select(*SNAPSHOT.names, *others)
 
 
 def quarantined(outcomes: DataFrame, schema: StructType = QUARANTINE) -> DataFrame:

@@ -11,7 +11,8 @@ from shelfwatch.functions.text import NUMBER, tokens
 from shelfwatch.operators.captures import LISTING, SHOP_RUN
 from shelfwatch.operators.extraction import explode_cards, final_pages, layouts_of
 from shelfwatch.operators.relational import keep_first, lookup
-from shelfwatch.shops.layouts import FASHION, PLATFORM_TILES
+from shelfwatch.shops.layouts import PLATFORM_TILES
+from shelfwatch.shops.modules import modules_named
 
 # '6 x de $ 255.00 sin interés', in a text whose tokens stand between single spaces.
 INSTALLMENT_PLAN = rf" ([0-9]{{1,3}}) x de (\$ )?({NUMBER}) (sin interés )?"
@@ -73,7 +74,7 @@ def sold_out_shares(captures: DataFrame) -> DataFrame:
 
 def installment_terms(captures: DataFrame) -> DataFrame:
     """The first instalment plan in each fashion card's price box, in the offer schema's terms."""
-    cards = explode_cards(final_pages(captures, {"fashion": FASHION}))
+    cards = explode_cards(final_pages(captures, layouts_of(modules_named(["fashion"]))))
     words = F.concat(F.lit(" "), F.array_join(tokens(F.col("card.box")), " "), F.lit(" "))
     planned = cards.withColumn("plan", F.regexp_substr(words, F.lit(INSTALLMENT_PLAN))).where("plan IS NOT NULL")
     count, sign, payment, free = (F.regexp_extract("plan", INSTALLMENT_PLAN, group) for group in (1, 2, 3, 4))

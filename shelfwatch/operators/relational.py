@@ -38,6 +38,12 @@ def lookup(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str =
     return rows.withColumn("_key", packed).join(summary, "_key", how).drop("_key")
 
 
+def checksum(*values: str | Column) -> Column:
+    """An aggregate text that tells whether two groups hold the same rows equally often, in any order."""
+    hashed = F.xxhash64(*values, *map(F.isnull, values))
+    return F.concat_ws(":", F.count("*"), F.sum(hashed.cast("decimal(28)")))
+
+
 def union_all(*frames: DataFrame) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda done, frame: done.unionByName(frame, allowMissingColumns=True), frames)

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from shelfwatch.functions.statuses import failed
 from shelfwatch.functions.times import seconds_between
 from shelfwatch.operators.captures import LISTING, PAGE, SHOP_RUN, latest
-from shelfwatch.operators.discovery import MENU_CRAWLED
+from shelfwatch.operators.discovery import menu_captures
 from shelfwatch.operators.offers import CARD_ORDER, accepted, offer_identity
 from shelfwatch.operators.relational import keep_first, lookup, union_all
-from shelfwatch.shops.modules import Module
+from shelfwatch.shops.modules import module_is
+from shelfwatch.shops.rules import Module
 from shelfwatch.sources.schemas import BIGINT, columns
 
 UNIT = ("run_id", "module")
@@ -43,11 +44,11 @@ def load_counts(units: DataFrame, outcomes: DataFrame, usable: DataFrame, loaded
     return units.join(counts, list(UNIT), "left").fillna(0, CARD_COUNTS.names)
 
 
-def unread_menus(menus: DataFrame, captures: DataFrame) -> DataFrame:
+def unread_menus(menus: DataFrame, captures: DataFrame, modules: Sequence[Module]) -> DataFrame:
     """The discovered subcategories that gave no pages to read, in the shape of skipped pages."""
-    homes = captures.where(F.col("module").isin(MENU_CRAWLED) & (F.col("kind") == "home"))
-    shops = latest(homes, LISTING).select(*LISTING, "store")
-    unread = lookup(menus.where("verdict != 'paged'"), shops, ["run_id", "site_id"])
+    shops = latest(menu_captures(captures, modules, "home"), LISTING).select(*LISTING, "store")
+    on_landing = module_is(module for module in modules if module.single_pages) & (F.col("verdict") == "one_page")
+    unread = lookup(menus.where((F.col("verdict") != "paged") & ~on_landing), shops, LISTING)
     return unread.selectExpr(*SHOP_RUN, "site_id", "url", "verdict AS reason")
 
 

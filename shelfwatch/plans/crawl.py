@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwatch.functions.text import digest
 from shelfwatch.operators import captures, discovery, frontier, gating
-from shelfwatch.sinks.folders import output_folder
+from shelfwatch.sinks import catalog
+from shelfwatch.sinks.folders import materialize, output_folder, work_folder
 from shelfwatch.sinks.tables import replace_table
+from shelfwatch.sources import shop_lists
+from shelfwatch.sources.capture_store import CaptureStore
 from shelfwatch.sources.tables import read_table
 
 
@@ -17,6 +21,19 @@ def page_frontier(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return replace_table(pages, f"{output_folder(spark, output_dir, 'crawl')}/frontier")
 
 
+def catalog_import(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Import the hand-kept lists in the folder ``shop_lists`` into one typed catalogue, ``site_catalog.parquet``.
+
+    ``sources.shop_lists`` describes the records. Bad ones go to ``bad_sites`` with their text and a reason.
+    Returns each imported site with the number of pages that it plans and the address of the last.
+    """
+    folder, lines = output_folder(spark, output_dir, "crawl"), shop_lists.read_lines(spark, f"{data_dir}/shop_lists")
+    with work_folder(spark) as work:
+        sites, bad = shop_lists.split_sites(materialize(shop_lists.judge_lines(lines), work))
+        replace_table(bad, f"{folder}/bad_sites")
+        return frontier.plan_sizes(replace_table(sites, f"{folder}/site_catalog.parquet"))
+
+
 def catalog_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the catalogue rows that would fetch nothing, fetch one page over and over or break the crawl."""
     return frontier.catalog_problems(read_table(spark, data_dir, "site_catalog"))
@@ -36,18 +53,18 @@ def open_paging_extent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def menu_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover the subcategory addresses of menu-crawled shops from their home pages."""
-    return discovery.menu_links(*_captures_and_sites(spark, data_dir))
+    return discovery.menu_links(*_captures_and_sites(spark, data_dir)).drop("module")
 
 
 def subcategory_page_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read each discovered subcategory's page count from its pager, or say why there is none."""
-    return discovery.subcategories(*_captures_and_sites(spark, data_dir))
+    return discovery.subcategories(*_captures_and_sites(spark, data_dir)).drop("module")
 
 
 def discovered_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expand the discovered subcategories into product pages, and show which are captured already."""
     fetched, sites = _captures_and_sites(spark, data_dir)
-    return discovery.discovered_pages(fetched, discovery.subcategories(fetched, sites))
+    return discovery.discovered_pages(fetched, discovery.subcategories(fetched, sites)).drop("module")
 
 
 def nav_link_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,6 +85,24 @@ def latest_capture_per_url(spark: SparkSession, data_dir: str, output_dir: str |
     return kept.join(fetched.groupBy(*address).agg(F.count_distinct("capture_id").alias("captures")), address)
 
 
+def page_revisions(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    table: str | None = None,
+    buckets: int | None = None,
+) -> DataFrame:
+    """File new captures in the bucketed ``capture_store``, and tell which pages have changed since their last run.
+
+    Returns the latest capture of every address and run, found without a shuffle. Addresses that stay
+    'unchanged' can be fetched less often.
+    """
+    table, folder = catalog.destination(spark, table, output_dir, "capture_store")
+    store = CaptureStore.open(spark, table, f"{folder}/capture_store", buckets)
+    store.add(read_table(spark, data_dir, "page_captures", checked=True))
+    return captures.revisions(store.read().withColumn("content", digest(F.col("html"))))
+
+
 def retry_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the four-retry policy to the request log: what settled each page, and which were given up."""
     return captures.resolve_retries(read_table(spark, data_dir, "page_captures"))

@@ -116,3 +116,14 @@ SELECT capture_id, run_id, site_id, page_no,
 FROM in_context LEFT JOIN site_catalog USING (site_id)
 WHERE paging IS DISTINCT FROM 'discovered'
 """
+
+PAGE_REVISIONS = """
+WITH newest AS (
+    SELECT *, count(DISTINCT capture_id) OVER (PARTITION BY run_id, url) AS captures FROM page_captures
+    QUALIFY row_number() OVER (PARTITION BY run_id, url ORDER BY fetched_at DESC, capture_id DESC) = 1)
+SELECT run_id, url, capture_id, status, fetched_at, captures,
+       CASE WHEN lag(run_id) OVER runs IS NULL THEN 'first'
+            WHEN lag(status) OVER runs IS DISTINCT FROM status OR lag(html) OVER runs IS DISTINCT FROM html
+            THEN 'changed' ELSE 'unchanged' END AS revision
+FROM newest WINDOW runs AS (PARTITION BY url ORDER BY run_id)
+"""

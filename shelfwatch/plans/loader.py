@@ -7,13 +7,14 @@ The unit of work is one run of one module. Under the output folder the job keeps
     skipped/     pages that were not read (lost shops, one-page subcategories, ...), likewise
     withheld/    under the strict rule, the shops left out and their fault counts, likewise
     exports/     the CSV files
+    outdated/    the files in which replaced offers had rows, so that no later export forgets them
     loads/       one row of counts each time a unit is loaded, written last
     jobs/        one row per job: how long it took and which modules failed
 
-A unit is finished if its newest row in ``loads`` has as many captures as it has now and was
-written under the same rule. Starting the job again redoes exactly the others, whether they were
-interrupted or got late pages, and replaces whatever they had written. So nothing is ever appended
-twice, and a used folder ends up with the offers that a fresh one would get.
+A unit is finished if its newest row in ``loads`` has the ``Basis`` that the unit has now and was
+written with the same options. Starting the job again redoes exactly the others, whether they were
+interrupted, got late pages or have a new rule, link prefix or agency name, and replaces whatever they
+had written. So nothing is ever appended twice, and a used folder ends up like a fresh one.
 """
 
 from __future__ import annotations
@@ -21,9 +22,10 @@ from __future__ import annotations
 import logging
 import time
 import warnings
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,34 +34,60 @@ from pyspark.sql import functions as F
 from shelfwatch.functions.times import utc_day, within_days
 from shelfwatch.operators import discovery, offers, replay, reports
 from shelfwatch.operators.captures import of_runs
-from shelfwatch.operators.relational import keep_first, lookup
+from shelfwatch.operators.relational import checksum, keep_first, lookup
 from shelfwatch.operators.reports import CARD_COUNTS, UNIT
-from shelfwatch.shops.modules import ALL_MODULES, Module, module_is
+from shelfwatch.operators.routing import reroute
+from shelfwatch.shops.modules import ALL_MODULES, module_is, widened
+from shelfwatch.shops.rules import Module
 from shelfwatch.sinks import csv_export
-from shelfwatch.sinks.actions import IncompleteJob, run_together, try_repeatedly
+from shelfwatch.sinks.actions import MAX_TRIES, IncompleteJob, cancelled_after, run_together, try_repeatedly
 from shelfwatch.sinks.folders import Files, materialize, work_folder
-from shelfwatch.sinks.tables import append_partitions, is_written, read_written, replace_partitions, replacing
-from shelfwatch.sources.schemas import BIGINT, BOOLEAN, STRING, columns, joined
+from shelfwatch.sinks.offer_table import OfferTable
+from shelfwatch.sinks.tables import (
+    append_partitions,
+    is_written,
+    read_written,
+    replace_partitions,
+    replace_table,
+    replacing,
+)
+from shelfwatch.sources.schemas import BIGINT, BOOLEAN, DATE, OFFER, STRING, columns, joined
 from shelfwatch.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
 Unit = tuple[int, str]
 
-LOAD = joined(
-    columns(load=BIGINT, run_id=BIGINT, module=STRING, captures=BIGINT, strict=BOOLEAN, exported=BOOLEAN), CARD_COUNTS
-)
-# ``recovered`` is true for the offers that a replay of the quarantine added, and else null.
-STORED_OFFER = joined(offers.SNAPSHOT, columns(recovered=BOOLEAN))
+_CARD = ["capture_id", "pos"]
+_BASIS = columns(run_id=BIGINT, module=STRING, source=STRING, captures=BIGINT, checksum=STRING)
+LOAD = joined(columns(load=BIGINT), _BASIS, columns(strict=BOOLEAN, exported=BOOLEAN), CARD_COUNTS)
+# An offer that was added after its load is ``recovered`` by a replay, or has the ``cause`` of its backfill.
+STORED_OFFER = joined(offers.SNAPSHOT, columns(recovered=BOOLEAN, cause=STRING))
+_OUTDATED = columns(run_id=BIGINT, module=STRING, store=STRING, day=DATE)
+
+
+class Basis(NamedTuple):
+    """What a unit's offers are made of: so many captures of the module ``source``.
+
+    The checksum covers their ids, the module's rule, and the link prefixes and agency names that it uses.
+    """
+
+    source: str
+    captures: int
+    checksum: str
 
 
 @dataclass(frozen=True)
 class Inputs:
-    """The tables that a snapshot reads. Modules that don't need sites or labels run without."""
+    """The tables that a snapshot reads. Modules that don't need sites or labels run without.
+
+    ``routes`` lists the shops' runs that other modules have taken over.
+    """
 
     captures: DataFrame
     sites: DataFrame | None = None
     labels: DataFrame | None = None
+    routes: DataFrame | None = None
 
     @classmethod
     def read(
@@ -70,24 +98,39 @@ class Inputs:
         runs: Iterable[int] | None = None,
     ) -> Inputs:
         """Open the tables that ``modules`` need and check them against their declared schemas."""
-        needs_sites = any(module.relative_links or module.menu_crawled for module in modules)
-        needs_labels = any("agency" in module.layout.fields for module in modules)
         return cls(
             of_runs(read_table(spark, data_dir, "page_captures", checked=True), runs),
-            read_table(spark, data_dir, "site_catalog", checked=True) if needs_sites else None,
-            read_table(spark, data_dir, "store_labels", checked=True) if needs_labels else None,
+            read_table(spark, data_dir, "site_catalog", checked=True) if _using_sites(modules) else None,
+            read_table(spark, data_dir, "store_labels", checked=True) if _using_labels(modules) else None,
         )
 
-    def units(self, modules: Sequence[Module] = ALL_MODULES) -> dict[Unit, int]:
-        """The units that have captures, with how many: one entry per run and module, however large."""
-        counts = self.captures.where(module_is(modules)).groupBy(*UNIT).agg(F.count_distinct("capture_id"))
-        return {(run_id, module): count for run_id, module, count in counts.collect()}
+    def captures_of(self, modules: Sequence[Module]) -> DataFrame:
+        """The captures that ``modules`` read, under their names."""
+        captured = self.captures.where(F.col("module").isin(sorted({module.source for module in modules})))
+        return (captured if self.routes is None else reroute(captured, self.routes)).where(module_is(modules))
+
+    def units(self, modules: Sequence[Module] = ALL_MODULES) -> dict[Unit, Basis]:
+        """The units that have captures: one entry per run and module, however large."""
+        captures = self.captures_of(modules).select(*UNIT, "capture_id", "site_id").distinct()
+        prefix = labels = F.lit(None).cast("string")
+        if self.sites is not None and _using_sites(modules):
+            captures = captures.join(self.sites.select("site_id", "link_prefix"), "site_id", "left")
+            prefix = F.when(module_is(_using_sites(modules)), F.col("link_prefix"))
+        if self.labels is not None and _using_labels(modules):
+            captures = captures.withColumn("labels", self.labels.agg(checksum(*self.labels.columns)).scalar())
+            labels = F.when(module_is(_using_labels(modules)), F.col("labels"))
+        summaries = captures.groupBy(*UNIT).agg(F.count("*"), checksum("capture_id", prefix, labels))
+        by_name = {module.name: module for module in modules}
+        return {
+            (run_id, name): Basis(by_name[name].source, count, f"{by_name[name].fingerprint}:{content}")
+            for run_id, name, count, content in summaries.collect()
+        }
 
     def judge(self, modules: Sequence[Module], work: str) -> tuple[DataFrame, DataFrame | None]:
         """The outcomes of ``modules`` and the subcategories discovered on the way, stored in ``work``."""
         menus = None
         if any(module.menu_crawled for module in modules):
-            menus = materialize(discovery.subcategories(self.captures, self.sites), work)
+            menus = materialize(discovery.subcategories(self.captures, self.sites, modules), work)
         return materialize(offers.judge_cards(self.captures, modules, self.sites, menus), work), menus
 
 
@@ -106,6 +149,9 @@ class SnapshotJob:
 
     ``strict`` withholds a shop's whole run if one of its cards or pages is faulty.
     Without ``daily_exports`` no CSV files per store and day are written.
+    ``table`` names an existing table, an ``OfferTable``, that is to hold every unit's offers once.
+    A try that takes more than ``time_limit`` seconds is cancelled and counts as failed.
+    ``faults`` names modules that can't even be tried; they are reported with those that fail.
     """
 
     inputs: Inputs
@@ -113,69 +159,110 @@ class SnapshotJob:
     modules: Sequence[Module] = ALL_MODULES
     strict: bool = False
     daily_exports: bool = True
+    table: str | None = None
+    time_limit: float | None = None
+    faults: Collection[str] = ()
 
     @property
     def spark(self) -> SparkSession:
         return self.inputs.captures.sparkSession
 
-    def offers(self, recovered: bool = False) -> DataFrame:
-        """The written offers of this job's modules: those that were loaded, or those that a replay added."""
-        return self._all_offers(recovered).where(module_is(self.modules))
+    def offers(self) -> DataFrame:
+        """The offers that were loaded for this job's modules."""
+        return self._loaded_offers().where(module_is(self.modules))
+
+    def recovered_offers(self) -> DataFrame:
+        """Those that a replay of the quarantine added."""
+        return self._stored_offers().where(module_is(self.modules) & F.col("recovered")).select(*offers.SNAPSHOT.names)
+
+    def backfilled_offers(self) -> DataFrame:
+        """Those that a backfill added, with their ``cause``."""
+        added = self._stored_offers().where(module_is(self.modules) & F.isnotnull("cause"))
+        return added.select(*offers.CARD_SOURCE.names, "cause", *OFFER.names)
+
+    def units(self) -> dict[Unit, Basis]:
+        """The units that this job is to load."""
+        return self.inputs.units(self.modules)
 
-    def unfinished(self) -> dict[Unit, int]:
-        """The units, with their number of captures, that aren't loaded as this job would load them."""
-        newest = keep_first(self._loads(), UNIT, [F.desc("load")])
-        alike = newest.where((F.col("strict") == self.strict) & (F.col("exported") >= self.daily_exports))
-        finished = {tuple(row) for row in alike.select(*UNIT, "captures").collect()}
-        units = self.inputs.units(self.modules)
-        return {unit: count for unit, count in units.items() if (*unit, count) not in finished}
+    def recorded(self, alike: bool = False) -> dict[Unit, Basis]:
+        """What each unit in the folder was last loaded from; with ``alike``, only if under this job's options."""
+        newest = keep_first(read_written(self.spark, f"{self.output_dir}/loads", LOAD), UNIT, [F.desc("load")])
+        if alike:
+            newest = newest.where((F.col("strict") == self.strict) & (F.col("exported") >= self.daily_exports))
+        return {(run_id, name): Basis(*basis) for run_id, name, *basis in newest.select(*_BASIS.names).collect()}
 
     def run(self, reload: bool = False) -> JobResult:
         """Load what is unfinished, or everything again, without letting one module stop the rest.
 
         All modules share one scan at first. Only if that fails is each tried on its own. Modules
-        that fail every try are named in an ``IncompleteJob`` warning.
+        that fail every try are named in an ``IncompleteJob`` warning. An unfit ``table`` is refused
+        before anything is written.
         """
-        started = time.monotonic()
-        units = self.inputs.units(self.modules) if reload else self.unfinished()
-        names, errors = _module_names(units), {}
-        if len(names) < 2 or try_repeatedly(partial(self.load, units), "all modules", tries=1):
+        started, target = time.monotonic(), self.table and OfferTable.open(self.spark, self.table)
+        units, finished = self.units(), {} if reload else self.recorded(alike=True)
+        waiting = {unit: basis for unit, basis in units.items() if finished.get(unit) != basis}
+        names, errors = _module_names(waiting), {}
+        if len(names) < 2 or self._attempt(partial(self.load, waiting), "all modules", tries=1):
             for name in names:
-                own = {unit: count for unit, count in units.items() if unit[1] == name}
-                if error := try_repeatedly(partial(self.load, own), name):
+                own = {unit: basis for unit, basis in waiting.items() if unit[1] == name}
+                if error := self._attempt(partial(self.load, own), name):
                     errors[name] = error
-        loaded = frozenset(unit for unit in units if unit[1] not in errors)
-        minutes = record_job(self.spark, f"{self.output_dir}/jobs", started, len(loaded), errors)
+        if target:
+            loads = [f"run-{run_id}-{name}" for run_id, name in units if name not in errors]
+            named = self.offers().where(_is_one_of(units)).withColumn("load", F.concat_ws("-", F.lit("run"), *UNIT))
+            if error := self._attempt(partial(target.append, named, loads), self.table):
+                raise error
+        loaded = frozenset(unit for unit in waiting if unit[1] not in errors)
+        minutes = record_job(self.spark, f"{self.output_dir}/jobs", started, len(loaded), [*errors, *self.faults])
         return JobResult(loaded, errors, minutes)
 
-    def load(self, units: Mapping[Unit, int]) -> None:
+    def load(self, units: Mapping[Unit, Basis]) -> None:
         """Load ``units`` in one pass over their captures; any error is raised."""
-        modules = [module for module in self.modules if module.name in _module_names(units)]
+        # Units that have lost all their captures are emptied, for which any module will do.
+        modules = [module for module in self.modules if module.name in _module_names(units)] or self.modules[:1]
         wanted = _is_one_of(units)
-        inputs = replace(self.inputs, captures=self.inputs.captures.where(wanted))
-        listed = pa.table([*zip(*units), list(units.values())], [*UNIT, "captures"])
+        inputs = replace(self.inputs, captures=self.inputs.captures_of(modules).where(wanted), routes=None)
+        listed = pa.table([*zip(*units), *zip(*units.values())], _BASIS.names)
         entries = self.spark.createDataFrame(listed).coalesce(1)
 
         with work_folder(self.spark) as work:
             outcomes, menus = inputs.judge(modules, work)
-            old_files = None
-            if is_written(self.spark, f"{self.output_dir}/offers"):
-                old_files = materialize(_export_files(self._all_offers().where(wanted)), work)
-                # A row that names no rule leaves its unit unfinished for every job, should this one stop.
-                with replacing(self.spark, self._next_load()) as staged:
-                    entries.write.parquet(staged)
+            if is_used := is_written(self.spark, f"{self.output_dir}/offers"):
+                old_files, number = _export_files(self._loaded_offers().where(wanted), *UNIT), self._next_load()
+                # A row that names no options leaves its unit unfinished for every job, should this one stop.
+                replace_table(entries, f"{self.output_dir}/loads/{number}")
+                replace_table(old_files, f"{self.output_dir}/outdated/{number}")
             usable = self._write_tables(inputs, modules, outcomes, menus, units)
-            loaded, entry = self._all_offers().where(wanted), self._next_load()
-            rule = {"strict": F.lit(self.strict), "exported": F.lit(self.daily_exports)}
-            counts = reports.load_counts(entries.withColumns(rule), outcomes, usable, loaded)
+            loaded, entry = self._loaded_offers().where(wanted), f"{self.output_dir}/loads/{self._next_load()}"
+            options = {"strict": F.lit(self.strict), "exported": F.lit(self.daily_exports)}
+            counts = reports.load_counts(entries.withColumns(options), outcomes, usable, loaded)
             with replacing(self.spark, entry) as staged:
-                export = partial(self._export, loaded, old_files, work)
+                export = partial(self._export, loaded, wanted if is_used else None, work)
                 run_together(self.spark, export, partial(counts.write.parquet, staged))
 
         if log.isEnabledFor(logging.INFO):
-            for row in self.spark.read.parquet(entry).orderBy(*UNIT).collect():
+            for row in self.spark.read.parquet(entry).drop("checksum").orderBy(*UNIT).collect():
                 log.info("loaded %s", row.asDict())
 
+    def backfill(self) -> None:
+        """Append the offers that the loaded units lack because their modules are not ``widened``.
+
+        Each card is added at most once, so a backfill that stops can simply be repeated. Rejected cards of
+        landing pages go to ``landing_quarantine``. Loading a unit again takes its added offers away.
+        """
+        if not (modules := [widened(module) for module in self.modules if widened(module) != module]):
+            return
+        units = self.inputs.units(modules)
+        inputs = replace(self.inputs, captures=self.inputs.captures_of(modules), routes=None)
+        with work_folder(self.spark) as work:
+            outcomes, _ = inputs.judge(modules, work)
+            rejected = offers.quarantined(outcomes.where("on_landing"))
+            replace_partitions(rejected, f"{self.output_dir}/landing_quarantine", UNIT, covering=units)
+            cause = F.expr("if(on_landing, 'one_page', 'shared_price') AS cause")
+            stored = self._stored_offers().where(_is_one_of(units))
+            added = offers.first_offers(outcomes, modules, inputs.labels, cause).join(stored, _CARD, "left_anti")
+            append_partitions(added, f"{self.output_dir}/offers", UNIT)
+
     def replay_quarantine(self) -> None:
         """Append the offers of the quarantined cards that a second reading recovers, and release those cards.
 
@@ -187,23 +274,29 @@ class SnapshotJob:
         with work_folder(self.spark) as work:
             cards = materialize(replay.reread(quarantine), work)
             if units := {tuple(row) for row in cards.select(*UNIT).distinct().collect()}:
-                loaded = read_written(self.spark, table, STORED_OFFER).where(_is_one_of(units))
+                loaded = self._stored_offers().where(_is_one_of(units))
                 captures = self.inputs.captures.where(_is_one_of(units))
                 append_partitions(replay.new_offers(cards, loaded, captures, self.inputs.labels), table, UNIT)
-                remaining = quarantine.where(_is_one_of(units)).join(cards, ["capture_id", "pos"], "left_anti")
+                remaining = quarantine.where(_is_one_of(units)).join(cards, _CARD, "left_anti")
                 replace_partitions(remaining, held_in, UNIT, covering=units)
 
-    def _all_offers(self, recovered: bool = False) -> DataFrame:
-        stored = read_written(self.spark, f"{self.output_dir}/offers", STORED_OFFER)
-        return stored.where("recovered" if recovered else "recovered IS NULL").drop("recovered")
+    def _attempt(self, action: Callable[[], object], label: str, tries: int = MAX_TRIES) -> Exception | None:
+        def within_limit() -> None:
+            with cancelled_after(self.spark, self.time_limit):
+                action()
+
+        return try_repeatedly(within_limit, label, tries)
 
-    def _loads(self) -> DataFrame:
-        return read_written(self.spark, f"{self.output_dir}/loads", LOAD)
+    def _stored_offers(self) -> DataFrame:
+        return read_written(self.spark, f"{self.output_dir}/offers", STORED_OFFER)
+
+    def _loaded_offers(self) -> DataFrame:
+        return self._stored_offers().where("recovered IS NULL AND cause IS NULL").select(*offers.SNAPSHOT.names)
 
     def _next_load(self) -> str:
         names = Files(self.spark, self.output_dir).children(f"{self.output_dir}/loads")
         numbers = (int(name.removeprefix("load=")) for name in names if name.startswith("load="))
-        return f"{self.output_dir}/loads/load={max(numbers, default=0) + 1}"
+        return f"load={max(numbers, default=0) + 1}"
 
     def _write_tables(
         self, inputs: Inputs, modules: Sequence[Module], outcomes: DataFrame, menus: DataFrame | None, units: Iterable
@@ -211,7 +304,7 @@ class SnapshotJob:
         """Replace the partitions of ``units`` in every table; return the outcomes that were not withheld."""
         usable, skipped = outcomes, offers.skipped_pages(outcomes)
         if menus is not None:
-            skipped = skipped.unionByName(reports.unread_menus(menus, inputs.captures))
+            skipped = skipped.unionByName(reports.unread_menus(menus, inputs.captures, modules))
         tables = {"quarantine": offers.quarantined(outcomes, offers.REPLAYABLE), "skipped": skipped}
         if self.strict:
             tables["withheld"] = offers.faulty_shops(outcomes)
@@ -223,21 +316,23 @@ class SnapshotJob:
         run_together(self.spark, *(partial(write, rows, f"{self.output_dir}/{name}") for name, rows in tables.items()))
         return usable
 
-    def _export(self, loaded: DataFrame, old_files: DataFrame | None, work: str) -> None:
-        """Export a load. ``old_files`` are those that its units had rows in before; None in a new table.
+    def _export(self, loaded: DataFrame, replaced: Column | None, work: str) -> None:
+        """Export a load. ``replaced`` picks its units, and is None in a new table.
 
-        Earlier runs of a day share that day's files, so these are written anew from the table.
+        Other units of a day share that day's files, so these are written anew from the table. So are all
+        in which its units ever had rows, as a job without exports may have taken those rows away meanwhile.
         """
         folder = f"{self.output_dir}/exports"
         if not self.daily_exports:
             return
-        if old_files is None:
+        if replaced is None:
             csv_export.export_by_store_and_day(loaded, folder)
         else:
-            files = materialize(_export_files(loaded).union(old_files).distinct(), work)
+            old_files = read_written(self.spark, f"{self.output_dir}/outdated", _OUTDATED).where(replaced)
+            files = materialize(_export_files(loaded).union(old_files.drop(*UNIT)).distinct(), work)
             first, last = files.select(F.min("day"), F.max("day")).first()
             if first is not None:
-                nearby = self._all_offers().where(within_days("timestamp", first, last))
+                nearby = self._loaded_offers().where(within_days("timestamp", first, last))
                 rows = lookup(nearby.withColumn("day", utc_day("timestamp")), files, files.columns, "left_semi")
                 csv_export.export_by_store_and_day(rows, folder, even_if_empty=files)
 
@@ -257,6 +352,14 @@ def record_job(spark: SparkSession, path: str, started: float, loaded: int, fail
     return minutes
 
 
+def _using_sites(modules: Sequence[Module]) -> list[Module]:
+    return [module for module in modules if module.relative_links or module.menu_crawled]
+
+
+def _using_labels(modules: Sequence[Module]) -> list[Module]:
+    return [module for module in modules if "agency" in module.layout.fields]
+
+
 def _module_names(units: Collection[Unit]) -> list[str]:
     return sorted({name for _, name in units})
 
@@ -273,5 +376,5 @@ def _is_one_of(units: Collection[Unit]) -> Column:
     return wanted
 
 
-def _export_files(rows: DataFrame) -> DataFrame:
-    return rows.select("store", utc_day("timestamp").alias("day")).distinct()
+def _export_files(rows: DataFrame, *beside: str) -> DataFrame:
+    return rows.select(*beside, "store", utc_day("timestamp").alias("day")).distinct()

@@ -34,9 +34,10 @@ def marketplace_snapshot(
     """Load the offers of the followed sellers from the marketplace's search results.
 
     The sellers are those of ``marketplace_sellers``, or of a text file with an account per line.
-    Each run replaces its own load in ``table``, so a seller that left the list leaves the result.
-    The output folder also gets the rejected cards, a CSV file per store and day, and a count of
-    every followed seller's offers, which exposes misspelt names.
+    Each run replaces its own load in ``table``, a name such as ``dataset.table``, so a seller that left
+    the list leaves the result. The output folder also gets the rejected cards, each run's count of them
+    and of duplicates, a CSV file per store and day, and a count of every followed seller's offers,
+    which exposes misspelt names.
     """
     table, folder = catalog.destination(spark, table, output_dir, "marketplace")
     warehouse, runs = Warehouse(spark, f"{folder}/marketplace"), None if runs is None else list(runs)
@@ -50,14 +51,15 @@ def marketplace_snapshot(
 
     with work_folder(spark) as work:
         cards, waiting = materialize(marketplace.judge_results(captures, sellers), work), run_ids(captures)
-        rejected = cards.where("reason IS NOT NULL")
-        replace_partitions(rejected, f"{folder}/marketplace_quarantine", ["run_id"], [(run,) for run in waiting])
+        replace_runs = partial(replace_partitions, by=["run_id"], covering=[(run,) for run in waiting])
+        replace_runs(cards.where("reason IS NOT NULL"), f"{folder}/marketplace_quarantine")
         offers = marketplace.seller_offers(cards)
         for run in waiting:
             warehouse.replace(f"run-{run}", of_runs(offers, [run]), provenance=offers.drop(*OFFER.names).columns)
+        loaded = read_written(spark, warehouse.path, SELLER_OFFER)
+        replace_runs(marketplace.run_counts(cards, of_runs(loaded, waiting)), f"{folder}/marketplace_loads")
     catalog.publish(spark, table, warehouse.path, OFFER)
 
-    loaded = read_written(spark, warehouse.path, SELLER_OFFER)
     counts = lookup(sellers, loaded.groupBy("seller").agg(F.count("*").alias("offers")), ["seller"]).fillna(0)
     with replacing(spark, f"{folder}/marketplace_exports") as staged:
         export = partial(csv_export.export_by_store_and_day, loaded, staged)
@@ -70,3 +72,9 @@ def channel_price_gaps(spark: SparkSession, data_dir: str, output_dir: str | Non
     folder = output_folder(spark, output_dir, "channels")
     channels = (partial(job, spark, data_dir, folder) for job in (marketplace_snapshot, full_run_snapshot))
     return marketplace.channel_gaps(*run_together(spark, *channels))
+
+
+def unlisted_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the marketplace accounts that the seller list misses, and the shop whose range each resembles most."""
+    names = ("marketplace_pages", "marketplace_sellers", "offer_history")
+    return marketplace.unlisted_accounts(*(read_table(spark, data_dir, name) for name in names))

@@ -43,7 +43,7 @@ def prices_in_pesos(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def period_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The table of price validity periods in an output folder."""
-    return KeyedTable(spark, f"{folder}/price_periods", PERIOD, SERIES)
+    return KeyedTable(spark, f"{folder}/price_periods", PERIOD, SERIES, cluster_by="store")
 
 
 def merge_periods(table: KeyedTable, load: DataFrame, offers: DataFrame) -> None:

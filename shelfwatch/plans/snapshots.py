@@ -1,18 +1,24 @@
 """The snapshot jobs: one per module, and the runs over all of them.
 
 Each loads what its output folder does not hold yet and returns its offers as read back from
-the written table. ``plans.loader`` describes what else is written.
+the written table. ``plans.loader`` describes what else is written. They share these options:
+
+* ``runs``: only these runs. ``reload``: redo finished work too.
+* ``table``: an existing table, to which each run of each module is appended exactly once.
+* ``time_limit``: the seconds after which a try is cancelled.
+* ``per_store`` and ``single_pages``: also load the offers that ``shops.modules.widened`` describes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwatch.operators.captures import of_runs
 from shelfwatch.plans.loader import Inputs, SnapshotJob
-from shelfwatch.shops.modules import modules_named
+from shelfwatch.shops.modules import MODULES, modules_named, widened
+from shelfwatch.shops.rules import Module
 from shelfwatch.sinks import csv_export
 from shelfwatch.sinks.folders import output_folder
 
@@ -22,12 +28,12 @@ def _load(
     data_dir: str,
     folder: str,
     runs: Iterable[int] | None,
-    modules: Iterable[str] | None,
+    modules: Sequence[Module],
     reload: bool,
-    **options: bool,
+    **options: object,
 ) -> DataFrame:
-    chosen, runs = modules_named(modules), None if runs is None else list(runs)
-    job = SnapshotJob(Inputs.read(spark, data_dir, chosen, runs), folder, chosen, **options)
+    runs = None if runs is None else list(runs)
+    job = SnapshotJob(Inputs.read(spark, data_dir, modules, runs), folder, modules, **options)
     result = job.run(reload)
     if result.errors and not result.loaded:
         raise ExceptionGroup("no module could be loaded", list(result.errors.values()))
@@ -42,31 +48,58 @@ def full_run_snapshot(
     modules: Iterable[str] | None = None,
     strict: bool = False,
     reload: bool = False,
+    table: str | None = None,
+    time_limit: float | None = None,
+    per_store: bool = False,
+    single_pages: bool = False,
 ) -> DataFrame:
     """Load the given runs of the given modules, by default all, and resume where a job stopped.
 
     A module that keeps failing is recorded in ``jobs`` and does not stop the others; the job
-    raises only if nothing could be loaded. ``reload`` redoes finished work, as after a rule repair.
+    raises only if nothing could be loaded.
     """
-    return _load(spark, data_dir, output_folder(spark, output_dir, "snapshot"), runs, modules, reload, strict=strict)
+    folder = output_folder(spark, output_dir, "snapshot")
+    chosen = [widened(module, per_store, single_pages) for module in modules_named(modules)]
+    return _load(spark, data_dir, folder, runs, chosen, reload, strict=strict, table=table, time_limit=time_limit)
 
 
-def all_or_nothing_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def all_or_nothing_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, reload: bool = False, table: str | None = None
+) -> DataFrame:
     """The full run under the strict rule: one bad card or broken page withholds a shop's run."""
-    return full_run_snapshot(spark, data_dir, output_dir, strict=True)
+    return full_run_snapshot(spark, data_dir, output_dir, strict=True, reload=reload, table=table)
 
 
-def quarantine_replay(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def quarantine_replay(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, reload: bool = False
+) -> DataFrame:
     """Win back the offers of cards that were quarantined for their prices, and return them.
 
     After the full run is brought up to date, such cards are read with the inferred decimal mark and
     the currency that they show. Their offers join the table as ``recovered``; the rest stay in quarantine.
     """
-    folder = output_folder(spark, output_dir, "snapshot")
-    full_run_snapshot(spark, data_dir, folder)
-    job = SnapshotJob(Inputs.read(spark, data_dir), folder)
+    job = _finished_job(spark, data_dir, output_dir, reload)
     job.replay_quarantine()
-    return job.offers(recovered=True)
+    return job.recovered_offers()
+
+
+def omitted_offer_backfill(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, reload: bool = False
+) -> DataFrame:
+    """Add the offers that the default rules leave out to the table of the full run, and return them.
+
+    Their ``cause`` is 'shared_price' if they were dropped for equalling an offer of another shop or in
+    another currency, and 'one_page' if they stand on the only page of a subcategory. No loaded offer changes.
+    """
+    job = _finished_job(spark, data_dir, output_dir, reload)
+    job.backfill()
+    return job.backfilled_offers()
+
+
+def _finished_job(spark: SparkSession, data_dir: str, output_dir: str | None, reload: bool) -> SnapshotJob:
+    folder = output_folder(spark, output_dir, "snapshot")
+    full_run_snapshot(spark, data_dir, folder, reload=reload)
+    return SnapshotJob(Inputs.read(spark, data_dir), folder)
 
 
 def platform_snapshot(
@@ -75,17 +108,36 @@ def platform_snapshot(
     output_dir: str | None = None,
     runs: Iterable[int] | None = None,
     reload: bool = False,
+    table: str | None = None,
+    time_limit: float | None = None,
+    per_store: bool = False,
 ) -> DataFrame:
     """The main job: all shops of the hosting platform, deduplicated across shops.
 
     The offers that it returns replace those of the one export, ``exports/platform/platform.csv``.
     """
-    folder = output_folder(spark, output_dir, "platform")
-    offers = _load(spark, data_dir, folder, runs, ["platform"], reload, daily_exports=False).drop("module")
+    folder, chosen = output_folder(spark, output_dir, "platform"), [widened(MODULES["platform"], per_store)]
+    options = {"daily_exports": False, "table": table, "time_limit": time_limit}
+    offers = _load(spark, data_dir, folder, runs, chosen, reload, **options).drop("module")
     csv_export.export_as(offers, f"{folder}/exports/platform", "platform")
     return offers
 
 
+def hardware_snapshot(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    runs: Iterable[int] | None = None,
+    reload: bool = False,
+    table: str | None = None,
+    time_limit: float | None = None,
+    single_pages: bool = False,
+) -> DataFrame:
+    """Shops crawled by menu and pager; one-page subcategories are read on request, and else listed in ``skipped``."""
+    options = {"reload": reload, "table": table, "time_limit": time_limit, "single_pages": single_pages}
+    return full_run_snapshot(spark, data_dir, output_dir, runs, ["hardware"], **options).drop("module")
+
+
 def _module_job(name: str, about: str) -> Callable[..., DataFrame]:
     """The job that loads one module, with the tries, the report and the options of the full run."""
 
@@ -95,8 +147,11 @@ def _module_job(name: str, about: str) -> Callable[..., DataFrame]:
         output_dir: str | None = None,
         runs: Iterable[int] | None = None,
         reload: bool = False,
+        table: str | None = None,
+        time_limit: float | None = None,
     ) -> DataFrame:
-        return full_run_snapshot(spark, data_dir, output_dir, runs, [name], reload=reload).drop("module")
+        options = {"reload": reload, "table": table, "time_limit": time_limit}
+        return full_run_snapshot(spark, data_dir, output_dir, runs, [name], **options).drop("module")
 
     job.__name__ = job.__qualname__ = f"{name}_snapshot"
     job.__doc__ = about
@@ -127,9 +182,6 @@ furniture_snapshot = _module_job(
     "furniture", "Categories paged until the first error, where a price's place in its box says which it is."
 )
 gadgets_snapshot = _module_job("gadgets", "Microdata cards without links, with defaults for missing names and prices.")
-hardware_snapshot = _module_job(
-    "hardware", "Shops crawled by menu and pager; one-page subcategories are listed in ``skipped``."
-)
 leather_snapshot = _module_job(
     "leather", "Lists whose markup depends on the page's address; only the final price is read."
 )

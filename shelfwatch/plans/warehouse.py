@@ -8,24 +8,23 @@ from dataclasses import replace
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.prices import is_finite
-from shelfwatch.functions.times import utc_day, within_days
+from shelfwatch.functions.times import within_days
 from shelfwatch.operators import cleaning, history, series
 from shelfwatch.operators.asof import around_runs
 from shelfwatch.operators.captures import of_runs, run_ids
-from shelfwatch.operators.relational import relabel, time_slices
+from shelfwatch.operators.relational import checksum, lookup, relabel, time_slices
 from shelfwatch.plans.loader import Inputs, SnapshotJob, record_job
 from shelfwatch.shops.modules import ALL_MODULES, module_is, modules_named
 from shelfwatch.sinks import catalog, csv_export
 from shelfwatch.sinks.actions import run_together, try_repeatedly
 from shelfwatch.sinks.folders import materialize, output_folder, work_folder
-from shelfwatch.sinks.tables import read_written, replace_partitions, replace_table, replacing
+from shelfwatch.sinks.tables import is_written, read_written, replace_partitions, replace_table, replacing
 from shelfwatch.sinks.upserts import KeyedTable
 from shelfwatch.sinks.warehouse import Warehouse
-from shelfwatch.sources.csv_archive import ARCHIVE_RECORD, read_archive_folder, read_records
+from shelfwatch.sources.csv_archive import ARCHIVE_RECORD, read_archive_folder, read_archive_table
 from shelfwatch.sources.schemas import BIGINT, OFFER, STRING, TABLES, columns, joined
 from shelfwatch.sources.tables import read_table
 
@@ -50,7 +49,7 @@ def warehouse_append(spark: SparkSession, data_dir: str, output_dir: str | None
         # The last load is offered twice, as after a stop that left it unclear whether it had landed.
         for run_id in [*waiting, *waiting[-1:]]:
             warehouse.append(f"run-{run_id}", of_runs(offers, [run_id]), provenance=["module"])
-    return _daily_totals(warehouse.read())
+    return history.daily_totals(warehouse.read())
 
 
 def warehouse_refresh(
@@ -60,12 +59,13 @@ def warehouse_refresh(
     runs: Iterable[int] | None = None,
     modules: Iterable[str] | None = None,
     table: str | None = None,
+    reload: bool = False,
 ) -> DataFrame:
     """The whole monitor: load waiting cards and captured pages into the warehouse, and find the price changes.
 
     The warehouse is the catalog table ``table``. The cards of a run are one load and its pages
-    another. A load replaces only its own earlier rows, gets five tries and stops no other;
-    ``refreshes`` reports the duration and what failed. ``price_changes`` is written for old and new
+    another. A load replaces its own earlier rows if they differ, gets five tries and stops no other;
+    ``refreshes`` reports the duration and what failed. ``price_changes`` is kept for old and new
     offers together. Returns per store and day the offers, those appended, their total, rises and cuts.
     """
     started, (table, folder) = time.monotonic(), catalog.destination(spark, table, output_dir, "warehouse")
@@ -77,7 +77,7 @@ def warehouse_refresh(
             spark,
             partial(_open_warehouse, spark, data_dir, folder),
             partial(materialize, of_runs(_waiting_cards(spark, data_dir), runs), work),
-            snapshot.run,
+            partial(snapshot.run, reload),
         )
 
         def load_cards(name: str, run_id: int) -> None:
@@ -93,13 +93,13 @@ def warehouse_refresh(
         failed = [name for load, name, run_id in loads if try_repeatedly(partial(load, name, run_id), name)]
     catalog.publish(spark, table, warehouse.path, OFFER)
 
-    changes = replace_table(series.changes(series.daily_closes(spark.table(table))), f"{folder}/price_changes")
+    changes = _refresh_changes(spark.table(table), f"{folder}/price_changes")
     record_job(spark, f"{folder}/refreshes", started, len(loads) - len(failed), [*failed, *snapshot_result.errors])
     moves = changes.groupBy("store", "day").agg(
         F.expr("count_if(new_price > old_price) AS rises"), F.expr("count_if(new_price < old_price) AS cuts")
     )
     stored = read_written(spark, warehouse.path, joined(OFFER, columns(load=STRING)))
-    totals = _daily_totals(stored, F.count_if(F.col("load") != HISTORY_LOAD).alias("appended"))
+    totals = history.daily_totals(stored, F.count_if(F.col("load") != HISTORY_LOAD).alias("appended"))
     return totals.join(moves, ["store", "day"], "left").fillna(0, ["rises", "cuts"])
 
 
@@ -151,10 +151,9 @@ def csv_backup_restore(
             partial(csv_export.write_files, old_files, staged, header=b""),
         )
     with work_folder(spark) as work:
-        files = read_archive_folder(spark, f"{folder}/backup")
-        records = materialize(read_records(files, with_exports=True), work)
-        damaged = records.where("problem IS NOT NULL").join(files.select("file_id", "file_name"), "file_id")
-        replace_table(damaged.select("file_name", "record_no", "problem", "record"), f"{folder}/unrestored")
+        records = materialize(read_archive_folder(spark, f"{folder}/backup"), work)
+        damaged = records.where("problem IS NOT NULL").select("file_name", "record_no", "problem", "record")
+        replace_table(damaged, f"{folder}/unrestored")
         restored = replace_table(records.where("problem IS NULL").select("form", *OFFER.names), f"{folder}/restored")
     catalog.publish(spark, table, f"{folder}/restored", restored.schema)
     return spark.table(table)
@@ -181,11 +180,12 @@ def archive_backfill_merge(
 
 def current_offer_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The table of every product's newest offer in an output folder."""
-    return KeyedTable(spark, f"{folder}/current_offers", history.CURRENT_OFFER, ["product", "store"])
+    keys = ["product", "store"]
+    return KeyedTable(spark, f"{folder}/current_offers", history.CURRENT_OFFER, keys, cluster_by="store")
 
 
 def upsert_current_offers(table: KeyedTable, load: DataFrame) -> None:
-    """Merge one load, however late or repeated: only the rows of its products are read and written."""
+    """Merge one load, however late or repeated: only files with its products are read, and their rows written."""
     table.upsert(history.merge_current(table.read(only=load), load))
 
 
@@ -274,16 +274,31 @@ def _set_bad_cards_aside(cleaned: DataFrame, folder: str) -> list[int]:
     return waiting
 
 
-def _daily_totals(offers: DataFrame, *counts: Column) -> DataFrame:
-    amount = F.when(is_finite(F.col("price")), F.col("price")).otherwise(0.0)
-    days = offers.groupBy("store", utc_day("timestamp").alias("day"))
-    return days.agg(F.count("*").alias("offers"), *counts, F.sum(amount).alias("price_sum"))
+def _refresh_changes(offers: DataFrame, path: str) -> DataFrame:
+    """Bring the price changes at ``path`` up to date, for just the stores whose offers differ from last time.
+
+    The table keeps a checksum of each store's offers, so it doesn't matter which job changed them.
+    """
+    spark, basis = offers.sparkSession, "_basis/stores"
+    with work_folder(spark) as work:
+        content = checksum("product", "price_currency", "price", "price_no_discount", "timestamp").alias("content")
+        now = materialize(offers.groupBy("store").agg(content), work)
+        both = now.union(read_written(spark, f"{path}/{basis}", now.schema)) if is_written(spark, path) else now
+        touched = both.groupBy("store", "content").count().where("count = 1").select("store").distinct()
+        touched = materialize(touched, work)
+        fresh = series.changes(series.daily_closes(lookup(offers, touched, ["store"], "left_semi")))
+        if not is_written(spark, path) or not touched.isEmpty():
+            kept = lookup(read_written(spark, path, fresh.schema), touched, ["store"], "left_anti")
+            with replacing(spark, path) as staged:
+                fresh.unionByName(kept).write.parquet(staged)
+                now.write.parquet(f"{staged}/{basis}")
+    return read_written(spark, path, fresh.schema)
 
 
 def _archive(spark: SparkSession, data_dir: str, archive_dir: str | None) -> DataFrame:
     if archive_dir:
-        return read_records(read_archive_folder(spark, archive_dir), with_exports=True)
-    return read_records(read_table(spark, data_dir, "export_files"))
+        return read_archive_folder(spark, archive_dir)
+    return read_archive_table(read_table(spark, data_dir, "export_files"))
 
 
 def _sound_records(archive: DataFrame, folder: str, work: str) -> DataFrame:

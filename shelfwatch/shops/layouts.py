@@ -1,13 +1,14 @@
-"""Where each module's cards and fields sit on a page.
+"""Where cards and fields sit on a page, and the markup that belongs to no module's rule.
 
-The tag, class and attribute names below are the shops' own markup and must equal it exactly.
+The tag, class and attribute names below are the shops' own and must equal them exactly.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 
 from shelfwatch.functions.markup import Field, Page, Step
+from shelfwatch.shops.selectors import parse_field, parse_path, parse_step
 
 
 @dataclass(frozen=True)
@@ -28,291 +29,33 @@ class Layout:
         container = page.find(layout.container)
         return None if container is None else page.find_all(layout.cards, container)
 
-    def unless_url_has(self, *pieces: str, **changes: object) -> Layout:
-        """This layout, but with ``changes`` on pages whose url contains one of ``pieces``."""
-        return replace(self, variants=dict.fromkeys(pieces, replace(self, **changes)))
 
+def _fields(**selectors: str) -> dict[str, Field]:
+    return {name: parse_field(selector) for name, selector in selectors.items()}
 
-def text(*path: Step, otherwise: Field | None = None) -> Field:
-    """The text of the element at the end of ``path``."""
-    return Field(path, fallback=otherwise)
 
-
-def href(*path: Step) -> Field:
-    """The address of the element at the end of ``path``; of the card itself without one."""
-    return Field(path, "href")
-
-
-def anchor(*path: Step) -> dict[str, Field]:
-    """Name and link from one ``a`` element."""
-    return {"name": text(*path), "link": href(*path)}
-
-
-def heading(step: Step) -> dict[str, Field]:
-    """The name from an element and the link from the first ``a`` inside it."""
-    return {"name": text(step), "link": href(step, Step("a"))}
-
-
-def having(tag: str, attribute: str, value: str | None = None) -> Step:
-    """Elements whose ``attribute`` equals ``value``, or is present at all."""
-    return Step(tag, attribute=attribute, value=value)
-
-
-PAGE_TITLE = text(Step("h1", "page-heading"))
-
-# Markup that several shop systems share.
-_PRICE = Step("span", "price")
-_ITEM_LINK = Step("a", "product-item-link")
-_ITEM = Step("li", "item product product-item")
-_ITEM_LIST = Step("ol", "products list items product-items")
-_FINAL_PRICE = text(having("span", "data-price-type", "finalPrice"), _PRICE)
-_TAXED_PRICE = text(Step("span", "price-container price-final_price tax"), _PRICE)
-_AMOUNT = text(Step("span", "Price-amount amount"))
-_PRICE_CARD = Step("div", "container-price price-card")
-_NEW_AND_OLD = {"sale": text(Step("span", "price-new")), "old": text(Step("span", "price-old"))}
-
-PLATFORM = Layout(
-    cards=having("div", "data-disp", "1"),
-    fields={
-        **anchor(Step("a", "tit")),
-        "price": text(Step("strong", "precio venta"), Step("span", "monto")),
-        "symbol": text(Step("strong", "precio venta"), Step("span", "sim")),
-        "old": text(Step("del", "precio lista"), Step("span", "monto")),
-    },
-)
+PAGE_TITLE = parse_field("h1.page-heading")
 
 # Every tile of a platform page, the sold-out ones too.
-PLATFORM_TILES = Layout(
-    cards=having("div", "data-disp"),
-    fields={"link": PLATFORM.fields["link"], "availability": Field((), "data-disp")},
-)
-
-BOUTIQUE = Layout(
-    container=(Step("ol", "products list items product-items grid-2"),),
-    cards=Step("li"),
-    fields={
-        **anchor(_ITEM_LINK),
-        "price": _FINAL_PRICE,
-        "old": text(having("span", "data-price-type", "oldPrice"), _PRICE),
-    },
-)
+PLATFORM_TILES = Layout(parse_step("div[data-disp]"), _fields(link="a.tit@href", availability="@data-disp"))
 
-TELECOM = Layout(
-    container=(Step("div", "row rowEquipos"),),
-    cards=Step("div", "contBottom"),
-    fields={
-        "name": Field((Step("a"),), "title"),
-        "link": href(Step("a")),
-        "heading": text(Step("h3")),
-        "plan": text(Step("p", "ptcptf")),
-    },
-)
-
-LINENS = Layout(
-    container=(Step("div", "product-list n1colunas"),),
-    cards=having("li", "layout", "shelf-main"),
-    fields={
-        "name": text(Step("span", "product-description")),
-        "link": href(Step("a", "product-link tracked")),
-        "price": text(Step("span", "best-price")),
-        "old": text(Step("span", "old-price")),
-    },
-)
-
-BAGS = Layout(
-    container=(Step("div", "page-body"),),
-    cards=Step("div", "item-box"),
-    fields={
-        **anchor(Step("div", "details"), Step("h2", "product-title"), Step("a")),
-        "price": text(Step("span", "price actual-price")),
-        "old": text(Step("span", "price old-price")),
-    },
-)
-
-NURSERY = Layout(
-    cards=Step("div", "info-product boxProductos"),
-    fields={
-        **anchor(Step("a", "not-href-hover")),
-        "price": text(Step("span", "price_fraction")),
-        "symbol": text(Step("span", "price_symbol")),
-        "old": text(Step("div", "price_old")),
-    },
-)
-
-MENSWEAR = Layout(
-    cards=Step("div", "product-inner"),
-    fields={
-        **heading(Step("h3", "product-title")),
-        "price": _AMOUNT,
-        "symbol": text(Step("span", "Price-currencySymbol")),
-    },
-)
-
-GADGETS = Layout(
-    cards=having("article", "itemtype", "http://schema.example/Product"),
-    fields={
-        "name": text(having("span", "itemprop", "name")),
-        "price": text(having("span", "itemprop", "price")),
-        "symbol": text(Step("span", "pmoneda")),
-        "old": text(Step("div", "precio_antes"), Step("span", "antes")),
-    },
-)
-
-ELECTRONICS = replace(GADGETS, fields={**GADGETS.fields, "link": href(Step("div", "accont"), Step("a"))})
-
-OFFICE = Layout(
-    cards=Step("div", "col-sm-25 col-xs-6"),
-    fields={
-        "name": text(Step("div", "name")),
-        "link": href(Step("div", "image"), Step("a")),
-        "price": text(Step("div", "price")),
-        **_NEW_AND_OLD,
-    },
-)
-
-BAZAAR = Layout(
-    container=(Step("div", "grid grid--uniform grid--collection"),),
-    cards=Step("div", "grid-product__meta"),
-    fields={
-        "name": text(Step("div", "grid-product__title body")),
-        "vendor": text(Step("div", "grid-product__vendor")),
-        "box": text(Step("div", "grid-product__price")),
-        "old": text(Step("span", "grid-product__price--original")),
-    },
-)
-
-FASHION = Layout(
-    container=(Step("div", "gallery flex"),),
-    cards=Step("article", "summary-element pointer"),
-    fields={
-        "name": text(Step("span", "brandName t-body")),
-        "box": text(Step("div", "priceContainer flex")),
-    },
-)
-
-APPLIANCES = Layout(
-    container=(Step("ul", "products products-loop"),),
-    cards=Step("li"),
-    fields={
-        **anchor(Step("h3", "product-name"), Step("a")),
-        "price": _AMOUNT,
-        "sale": text(_PRICE, Step("ins")),
-        "old": text(_PRICE, Step("del")),
-    },
-)
-
-TRAVEL = Layout(
-    container=(Step("section", "container-fluid"), Step("div", "container pt-3")),
-    cards=Step("div", "col-12 col-md-4 package"),
-    fields={
-        "name": text(Step("div", "col-12")),
-        "link": href(Step("a", "card")),
-        "price": text(Step("a", "btn btn-primary")),
-        "agency": Field((Step("div", "agency px-3"),), "style"),
-    },
-)
-
-REWARDS = Layout(
-    cards=_ITEM,
-    fields={
-        **heading(Step("h2", "product name")),
-        "price": text(Step("span", "price-wrapper")),
-        "old": _TAXED_PRICE,
-    },
-)
-
-PHONES = Layout(
-    container=(Step("div", "device-list"),),
-    cards=Step("div", "device-item"),
-    fields={
-        "name": text(Step("div", "device-title")),
-        "link": href(Step("a", "device-click")),
-        "price": text(Step("span", "device-price")),
-    },
-)
-
-FURNITURE = Layout(
-    cards=Step("li", "product"),
-    fields={
-        **heading(Step("h4", "card-title")),
-        "price": text(_PRICE_CARD, Step("span", nth=2)),
-        "old": text(_PRICE_CARD, Step("span")),
-    },
-)
-
-LEATHER = Layout(
-    container=(Step("ol", "products list items product-items special"),),
-    cards=Step("li"),
-    fields={"name": text(_ITEM_LINK), "link": href(Step("a")), "price": _FINAL_PRICE},
-).unless_url_has("ver-todo", "sale", container=(_ITEM_LIST,))
-
-VINTAGE = Layout(
-    container=(Step("div", "grid-3-4-desktop grid-2-mobile"),),
-    cards=Step("div", "datos"),
-    fields={
-        "name": text(Step("h3", "nombre")),
-        "link": href(),
-        "price": text(having("span", "itemprop", "price")),
-        "old": text(Step("p", "old-price"), _PRICE),
-    },
-)
-
-
-def _grid_amount(box: str, nth: int) -> Field:
-    """An amount in a hardware price box, which comes in a plain and an 'AB' design."""
-    amount = Step("span", "amount", nth=nth)
-    return text(Step("div", box), amount, otherwise=text(Step("div", f"{box} AB"), amount))
-
-
-HARDWARE = Layout(
-    cards=having("div", "itemprop", "offers"),
-    fields={
-        "name": text(Step("h2")),
-        "link": href(Step("a")),
-        "price": _grid_amount("main gridView", nth=1),
-        "old": _grid_amount("sub gridView", nth=3),
-    },
-)
-
-# The menu on a hardware home page and the pager on a landing page.
-MENU_GROUP = Step("div", "flyout-container")
-MENU_HEADER = text(Step("div", "flyout-header"))
-MENU_ENTRY = Step("li", "service-item")
-MENU_FIELDS = anchor(Step("a"))
-PAGER_BUTTON = Step("button", "pager-button")
-
-MALL = Layout(
-    container=(Step("ul", "productGrid"),),
-    cards=Step("li", "product"),
-    fields={**heading(Step("h4", "card-title")), "box": text(_PRICE_CARD)},
-).unless_url_has("moda-mujer", cards=Step("li", "product has-custom-displays"))
-
-DEALS = Layout(
-    container=(_ITEM_LIST,),
-    cards=_ITEM,
-    fields={
-        **anchor(_ITEM_LINK),
-        "price": _TAXED_PRICE,
-        "sale": text(Step("span", "special-price"), _PRICE),
-        "old": text(Step("span", "old-price"), _PRICE),
-    },
-)
-
-AUDIO = Layout(
-    cards=Step("div", "product-layout has-extra-button"),
-    fields={**heading(Step("div", "name")), "price": text(Step("span", "price-normal")), **_NEW_AND_OLD},
-)
+# The menu on a menu-crawled shop's home page and the pager on a landing page.
+MENU_GROUP = parse_step("div.flyout-container")
+MENU_HEADER = parse_field("div.flyout-header")
+MENU_ENTRY = parse_step("li.service-item")
+MENU_FIELDS = _fields(name="a", link="a@href")
+PAGER_BUTTON = parse_step("button.pager-button")
 
-# The marketplace's search results. They belong to no module: a page mixes the cards of many sellers.
+# The marketplace's search results, where a page mixes the cards of many sellers.
 MARKETPLACE = Layout(
-    container=(Step("ol", "results"),),
-    cards=Step("li", "result"),
-    fields={
-        "name": text(Step("h2")),
-        "link": href(Step("a", "result-link")),
-        "price": text(Step("div", "now"), Step("span", "amount")),
-        "symbol": text(Step("div", "now"), Step("span", "symbol")),
-        "old": text(Step("s", "was"), Step("span", "amount")),
-        "seller": text(Step("span", "seller")),
-    },
+    container=parse_path("ol.results"),
+    cards=parse_step("li.result"),
+    fields=_fields(
+        name="h2",
+        link="a.result-link@href",
+        price="div.now span.amount",
+        symbol="div.now span.symbol",
+        old="s.was span.amount",
+        seller="span.seller",
+    ),
 )

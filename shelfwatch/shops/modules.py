@@ -1,123 +1,57 @@
-"""The modules. A module is one page layout with its reading rules; many shops use each.
-
-To support a new shop system, describe its markup in ``layouts``, its texts in ``readings``
-and add one line here.
-"""
+"""The bundled modules. A module is one page layout with its reading rules; many shops use each."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
-from enum import StrEnum
+from collections.abc import Callable, Hashable, Iterable, Sequence
+from dataclasses import replace
+from operator import attrgetter
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfwatch.shops import layouts, readings
-from shelfwatch.shops.layouts import Layout
-from shelfwatch.shops.readings import Reading
-
-
-class OnError(StrEnum):
-    """What a failed page costs."""
-
-    IGNORE = "ignore"  # nothing: it is read all the same
-    SKIP = "skip"  # the page
-    SKIP_RETRYABLE = "skip_retryable"  # the page, but only if its status is retryable
-    BREAK = "break"  # the page and the rest of its category
-    FAIL = "fail"  # the shop's whole run, if its status is retryable
-    BUDGET = "budget"  # the page if it is unanswered, and the shop's run at the sixth such page
-    STORE_BUDGET = "store_budget"  # only the shop's run, at the sixth unanswered page
-
-
-class Duplicates(StrEnum):
-    """Where two cards with the same name and prices are one offer."""
-
-    WITHIN_STORE = "within_store"
-    ACROSS_STORES = "across_stores"
-    SAME_LINK = "same_link"
-
-
-@dataclass(frozen=True)
-class Module:
-    """How to get offers out of the pages of one shop system.
-
-    ``relative_links``: links need the site's ``link_prefix``.
-    ``menu_crawled``: only pages that the shop's menu and pagers lead to are read.
-    ``container_optional``: a page without the container is passed over, not quarantined.
-    ``price_optional``: a card without price or currency is kept, with nulls.
-    ``repairs_list_price``: the placeholder list price is replaced by the price.
-    ``error_title``: pages with this title, or with none, are error pages whatever their status.
-    """
-
-    name: str
-    layout: Layout
-    read: Callable[[Column], Reading]
-    on_error: OnError = OnError.IGNORE
-    duplicates: Duplicates = Duplicates.WITHIN_STORE
-    relative_links: bool = False
-    menu_crawled: bool = False
-    container_optional: bool = False
-    price_optional: bool = False
-    repairs_list_price: bool = False
-    error_title: str | None = None
-
-
-ALL_MODULES = (
-    Module("appliances", layouts.APPLIANCES, readings.appliances, OnError.BREAK),
-    Module("audio", layouts.AUDIO, readings.audio, OnError.SKIP),
-    Module("bags", layouts.BAGS, readings.whole_pesos, relative_links=True, container_optional=True),
-    Module("bazaar", layouts.BAZAAR, readings.bazaar, OnError.BREAK),
-    Module("boutique", layouts.BOUTIQUE, readings.boutique, OnError.SKIP),
-    Module(
-        "deals",
-        layouts.DEALS,
-        readings.deals,
-        OnError.SKIP_RETRYABLE,
-        container_optional=True,
-        repairs_list_price=True,
-    ),
-    Module("electronics", layouts.ELECTRONICS, readings.electronics, OnError.BREAK, relative_links=True),
-    Module("fashion", layouts.FASHION, readings.fashion, OnError.STORE_BUDGET, container_optional=True),
-    Module("furniture", layouts.FURNITURE, readings.furniture, OnError.BREAK),
-    Module("gadgets", layouts.GADGETS, readings.gadgets, OnError.BREAK),
-    Module(
-        "hardware", layouts.HARDWARE, readings.hardware, OnError.BREAK, relative_links=True, menu_crawled=True
-    ),
-    Module("leather", layouts.LEATHER, readings.leather, OnError.BREAK),
-    Module("linens", layouts.LINENS, readings.whole_pesos),
-    Module("mall", layouts.MALL, readings.mall, error_title="Error 404 - No se encontró la página"),
-    Module("menswear", layouts.MENSWEAR, readings.menswear, price_optional=True),
-    Module("nursery", layouts.NURSERY, readings.nursery, OnError.FAIL),
-    Module("office", layouts.OFFICE, readings.office, OnError.BREAK),
-    Module("phones", layouts.PHONES, readings.phones, relative_links=True),
-    Module("platform", layouts.PLATFORM, readings.platform, duplicates=Duplicates.ACROSS_STORES),
-    Module("rewards", layouts.REWARDS, readings.rewards, OnError.BREAK),
-    Module("telecom", layouts.TELECOM, readings.telecom),
-    Module("travel", layouts.TRAVEL, readings.travel, duplicates=Duplicates.SAME_LINK, relative_links=True),
-    Module("vintage", layouts.VINTAGE, readings.vintage, OnError.BREAK),
-)
+from shelfwatch.shops.rules import Duplicates, Module, bundled_rules, compile_rules
 
+ALL_MODULES = compile_rules(bundled_rules()).modules
 MODULES = {module.name: module for module in ALL_MODULES}
 
 
 def modules_named(names: Iterable[str] | None) -> tuple[Module, ...]:
-    """The modules with these names, each once; all of them for None."""
+    """The bundled modules with these names, each once; all of them for None."""
     wanted = list(MODULES if names is None else dict.fromkeys(names))
     if unknown := [name for name in wanted if name not in MODULES]:
-        raise ValueError(f"unknown modules {unknown}; choose from {list(MODULES)}")
+        raise ValueError(f"unknown modules {unknown}; choose from {list(MODULES)}, or describe them in a rule table")
     return tuple(MODULES[name] for name in wanted)
 
 
+def widened(module: Module, per_store: bool = True, single_pages: bool = True) -> Module:
+    """``module`` with the offers that it leaves out by default. It still gives all the others.
+
+    ``per_store`` keeps offers that equal those of another shop or currency, where they would be dropped.
+    ``single_pages`` reads the subcategories of a menu-crawled shop that have only their landing page.
+    """
+    if per_store and module.duplicates is Duplicates.ACROSS_STORES:
+        module = replace(module, duplicates=Duplicates.SAME_CURRENCY)
+    return replace(module, single_pages=True) if single_pages and module.menu_crawled else module
+
+
 def module_is(modules: Iterable[Module]) -> Column:
     """Whether the row's ``module`` column names one of ``modules``."""
     names = [module.name for module in modules]
     return F.col("module").isin(names) if names else F.lit(False)
 
 
-def per_module(modules: Sequence[Module], value: Callable[[Module], Column | str]) -> Column:
-    """One CASE expression that gives each row its module's ``value``, and other rows null."""
-    name, case = F.col("module"), F.when(F.lit(False), None)
+def per_module(
+    modules: Sequence[Module],
+    value: Callable[[Module], Column | str],
+    alike: Callable[[Module], Hashable] = attrgetter("name"),
+) -> Column:
+    """One CASE expression that gives each row its module's ``value``, and other rows null.
+
+    Modules that are ``alike`` share a branch, which keeps the generated code small.
+    """
+    groups, case = {}, F.when(F.lit(False), None)
     for module in modules:
-        case = case.when(name == module.name, value(module))
+        groups.setdefault(alike(module), []).append(module)
+    for group in groups.values():
+        case = case.when(module_is(group), value(group[0]))
     return case

@@ -1,218 +1,83 @@
-"""What the texts of each module's cards mean, as Column expressions.
+"""What the texts of a module's cards mean, turned into Column expressions.
 
-Each function takes the card, a struct of its layout's fields, and returns a ``Reading``.
-Nulls carry the faults: a missing field is null, so every text built from it is null too, and
-that rejects the card. A rule that allows a field to be missing gives it a default.
-
-The marks, words and separators are those that the shops print. Some rules are known to misread
-(nursery takes '1.000' for 10, deals and leather take '1.299,00' for 129900). They are kept so
-that new loads stay comparable with the history; ``price_format_audit`` lists the cases.
+Nulls carry the faults: a missing field is null, so every text built from it is null too, and that
+rejects the card. A rule that allows a field to be missing gives it a default.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
+from enum import StrEnum
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.prices import DOLLARS, PESOS, decimal_comma, dollars_if, pesos_if
-from shelfwatch.functions.text import NO_NAME, delete, replace_each, token, tokens
-
-NO_NUMBER = ""
-
-
-@dataclass(frozen=True)
-class Reading:
-    """A card's name, its two prices as texts ready to be read as numbers, and its currency."""
-
-    product: Column
-    price: Column
-    list_price: Column
-    currency: Column
-
-
-def _price_and_old(card: Column, clean: Callable[[Column], Column]) -> tuple[Column, Column]:
-    """The cleaned price and list price of a card whose old price is optional."""
-    return clean(card["price"]), clean(F.coalesce(card["old"], card["price"]))
-
-
-def sale_pair(card: Column, signal: str) -> tuple[Column, Column]:
-    """The sale and the old price if the ``signal`` field is there, else the plain price twice."""
-    return tuple(F.nvl2(card[signal], card[field], card["price"]) for field in ("sale", "old"))
-
-
-def _whole_pesos(text: Column) -> Column:
-    return delete(text, "$", ".")
-
-
-def platform(card: Column) -> Reading:
-    currency = replace_each(card["symbol"], ("USD", DOLLARS), ("UYU", PESOS))
-    return Reading(card["name"], *_price_and_old(card, decimal_comma), currency)
-
-
-def boutique(card: Column) -> Reading:
-    prices = _price_and_old(card, lambda text: delete(text, "UYU", "."))
-    return Reading(delete(card["name"], "\r\n", "\n", "  "), *prices, pesos_if(card["price"], "UYU"))
-
-
-def telecom(card: Column) -> Reading:
-    """The price stands in the sales phrase or, without one, in the contract wording."""
-    heading = card["heading"]
-    phrase, plan = tokens(delete(heading, "A solo", "\n")), tokens(card["plan"])
-    in_phrase = heading.contains("A solo")
-
-    def word(of_phrase: int, of_plan: int) -> Column:
-        return F.when(in_phrase, token(phrase, of_phrase)).when(~in_phrase, token(plan, of_plan))
-
-    amount = delete(word(2, 6), ".")
-    return Reading(card["name"], amount, amount, word(1, 2))
-
-
-def whole_pesos(card: Column) -> Reading:
-    """A price like '$ 1.299' and perhaps an old one."""
-    return Reading(card["name"], *_price_and_old(card, _whole_pesos), pesos_if(card["price"], "$"))
-
-
-def nursery(card: Column) -> Reading:
-    price, old = (decimal_comma(delete(card[field], ".00")) for field in ("price", "old"))
-    in_pesos = card["symbol"] == "$"
-    currency = F.when(in_pesos, PESOS).when(~in_pesos, DOLLARS)
-    return Reading(card["name"], price, F.coalesce(delete(old, "$"), price), currency)
-
-
-def menswear(card: Column) -> Reading:
-    price = delete(card["price"], ",", "$")
-    return Reading(delete(card["name"], "\n"), price, price, card["symbol"])
-
-
-def _microdata(card: Column, *symbols: tuple[str, str]) -> Reading:
-    """A card without a name gets a default one, and one without any price costs 0."""
-    listed = F.coalesce(card["old"], card["price"])
-    return Reading(
-        product=F.coalesce(card["name"], F.lit(NO_NAME)),
-        price=F.nvl2(listed, card["price"], F.lit("0")),
-        list_price=F.coalesce(listed, F.lit("0")),
-        currency=F.nvl2(listed, replace_each(card["symbol"], *symbols), F.lit("")),
-    )
-
-
-def electronics(card: Column) -> Reading:
-    return _microdata(card, ("$U", PESOS), ("USD", DOLLARS))
-
+from shelfwatch.functions.text import replace_each, tokens
 
-def gadgets(card: Column) -> Reading:
-    return _microdata(card, ("USD", DOLLARS), ("$U", PESOS))
+Pairs = tuple[tuple[str, str], ...]
 
 
-def office(card: Column) -> Reading:
-    price, listed = sale_pair(card, "old")
-    amounts = (delete(decimal_comma(delete(text, "\n")), "$", "US") for text in (price, listed))
-    return Reading(card["name"], *amounts, pesos_if(price, "$"))
+class ListPriceDefault(StrEnum):
+    """When the price stands in for the list price."""
 
+    IF_MISSING = "if_missing"
+    IF_EMPTY = "if_empty"  # also if cleaning leaves nothing of it
+    NEVER = "never"  # a card without a list price is rejected
 
-def bazaar_amounts(box: Column, old: Column, *separators: tuple[str, str]) -> tuple[Column, Column]:
-    """One worded box holds the list price and, on sale, the price after it."""
-    bare = replace_each(delete(box, "Precio habitual", "De"), *separators)
-    amounts = tokens(replace_each(bare, ("Precio de oferta", " "), ("$", " ")))
-    return token(amounts, F.nvl2(old, F.lit(2), F.lit(1))), token(amounts, 1)
 
-
-def bazaar(card: Column) -> Reading:
-    amounts = bazaar_amounts(card["box"], card["old"], (".", ""), (",", "."))
-    return Reading(F.concat(card["name"], F.lit(" "), card["vendor"]), *amounts, pesos_if(card["box"], "$"))
-
-
-def fashion_amounts(box: Column) -> tuple[Column, Column]:
-    """Instalment terms follow the prices, so the number of tokens tells one price from two."""
-    amounts = tokens(delete(box, "$", "12 x de", "sin interés", "De", "Para", "O"))
-    count = F.array_size(amounts)
-    price = F.when(count.isin(2, 5), token(amounts, 1)).when(count.isin(3, 6), token(amounts, 2)).otherwise(NO_NUMBER)
-    return price, token(amounts, 1)
-
-
-def fashion(card: Column) -> Reading:
-    box = card["box"]
-    amounts = (F.nvl2(box, amount, F.lit("0")) for amount in fashion_amounts(box))
-    return Reading(card["name"], *amounts, F.nvl2(box, pesos_if(box, "$"), F.lit("")))
-
-
-def appliances(card: Column) -> Reading:
-    price, listed = sale_pair(card, "old")
-    amounts = (delete(text, "USD", "$", ".") for text in (price, listed))
-    return Reading(delete(card["name"], "\n\t\t\t", "\t\t"), *amounts, dollars_if(price, "USD"))
-
-
-def travel(card: Column) -> Reading:
-    price = delete(card["price"], "USD", "$")
-    return Reading(card["name"], price, price, dollars_if(card["price"], "USD"))
-
-
-def rewards(card: Column) -> Reading:
-    amounts = (decimal_comma(delete(card[field], "U$S", "$")) for field in ("price", "old"))
-    return Reading(delete(card["name"], "\n"), *amounts, dollars_if(card["price"], "U$S"))
-
-
-def phones(card: Column) -> Reading:
-    price = _whole_pesos(card["price"])
-    return Reading(card["name"], price, price, pesos_if(card["price"], "$"))
-
-
-def furniture(card: Column) -> Reading:
-    """The old price's place in the box is always there, and blank unless the product is on sale."""
-    price = _whole_pesos(card["price"])
-    old = F.nullif(delete(_whole_pesos(card["old"]), "\n", " "), F.lit(""))
-    product = delete(card["name"], "\nCL", "\n")
-    return Reading(product, price, F.coalesce(old, price), pesos_if(card["price"], "$"))
-
-
-def leather(card: Column) -> Reading:
-    price = delete(card["price"], "$", "USD", ".", ",")
-    return Reading(delete(card["name"], "\r\n", " "), price, price, pesos_if(card["price"], "$"))
-
-
-def vintage(card: Column) -> Reading:
-    prices = _price_and_old(card, lambda text: delete(text, "$U\N{NO-BREAK SPACE}", "."))
-    return Reading(card["name"], *prices, pesos_if(card["price"], "$U"))
-
-
-def hardware(card: Column) -> Reading:
-    """A price without either currency mark is not trusted to be one."""
-    text = card["price"]
-    price = (
-        F.when(text.contains("$"), delete(text, ".", "$"))
-        .when(text.contains("USD "), delete(text, ".", "USD "))
-        .when(text.isNotNull(), NO_NUMBER)
-    )
-    listed = F.coalesce(delete(card["old"], ".", "$", "USD"), price)
-    return Reading(card["name"], price, listed, pesos_if(text, "$"))
-
-
-def mall_amounts(box: Column) -> tuple[Column, Column]:
-    """Two amounts are list price and price; of three only the last counts, else the first."""
-    amounts = tokens(delete(box, "USD", "$U"))
-    count = F.array_size(amounts)
-    price_place, list_place = F.when(count.isin(2, 3), count).otherwise(1), F.when(count == 3, 3).otherwise(1)
-    return token(amounts, price_place), token(amounts, list_place)
-
-
-def mall(card: Column) -> Reading:
-    amounts = mall_amounts(decimal_comma(delete(card["box"], "\n")))
-    return Reading(delete(card["name"], "\n"), *amounts, pesos_if(card["box"], "$U"))
-
-
-def deals(card: Column) -> Reading:
-    price, listed = sale_pair(card, "sale")
-    amounts = (delete(text, "U$S", "$", ",", ".") for text in (price, listed))
-    return Reading(delete(card["name"], "\n"), *amounts, dollars_if(price, "U$S"))
-
-
-def audio(card: Column) -> Reading:
-    """Only dollar prices are read; any other card costs 0 in the currency 'NA'."""
-    price, listed = sale_pair(card, "sale")
-    in_dollars = price.contains("u$s")
-    amounts = (
-        F.when(in_dollars, delete(text, ",", "u$s")).when(text.isNotNull(), "0") for text in (price, listed)
-    )
-    return Reading(card["name"], *amounts, F.when(in_dollars, DOLLARS).otherwise("NA"))
+@dataclass(frozen=True)
+class Reading:
+    """For each value of an offer, the SQL that picks its text and the replacements that clean it.
+
+    The SQL sees ``card``, a struct of the layout's fields, and ``words``, the tokens of the text of that name.
+    """
+
+    name: str
+    price: str
+    list_price: str | None
+    currency: str
+    words: str | None = None
+    name_steps: Pairs = ()
+    price_steps: Pairs = ()
+    list_price_steps: Pairs = ()
+    currency_steps: Pairs = ()
+    word_steps: Pairs = ()
+    list_price_default: ListPriceDefault = ListPriceDefault.IF_MISSING
+    currency_marks: Pairs = ()
+    default_currency: str | None = None
+
+    def tokens(self) -> Column:
+        """The column ``words``, on which ``texts`` depends."""
+        return tokens(_cleaned(self.words or "NULL", self.word_steps))
+
+    def texts(self) -> Column:
+        """A struct of ``product``, ``currency``, and ``price`` and ``list_price`` ready to be read as numbers."""
+        price = _cleaned(self.price, self.price_steps)
+        texts = {
+            "product": _cleaned(self.name, self.name_steps),
+            "price": price,
+            "list_price": self._list_price(price),
+            "currency": self._currency(),
+        }
+        return F.named_struct(*(part for name, text in texts.items() for part in (F.lit(name), text)))
+
+    def _list_price(self, price: Column) -> Column:
+        if self.list_price is None:
+            return price
+        listed = _cleaned(self.list_price, self.list_price_steps)
+        if self.list_price_default is ListPriceDefault.IF_EMPTY:
+            listed = F.nullif(listed, F.lit(""))
+        return listed if self.list_price_default is ListPriceDefault.NEVER else F.coalesce(listed, price)
+
+    def _currency(self) -> Column:
+        """That of the first mark in the text, else the default. Without marks or a default, the text itself."""
+        text, currency = _cleaned(self.currency, self.currency_steps), F.when(F.lit(False), "")
+        if not self.currency_marks and self.default_currency is None:
+            return text
+        for mark, code in self.currency_marks:
+            currency = currency.when(text.contains(mark), code)
+        return currency.otherwise(self.default_currency)
+
+
+def _cleaned(source: str, steps: Pairs) -> Column:
+    return replace_each(F.expr(f"string({source})"), *steps)

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions.prices import DOLLARS
 from shelfwatch.functions.text import delete, replace_each, token, tokens
-from shelfwatch.shops import readings
 
 Shown = tuple[Column, Column, Column]
 
@@ -23,7 +22,8 @@ def price_fields(card: Column) -> Shown:
 
 
 def _sale_fields(signal: str, card: Column) -> Shown:
-    price, listed = readings.sale_pair(card, signal)
+    """The sale and the old price if the ``signal`` field is there, else the plain price twice."""
+    price, listed = (F.nvl2(card[signal], card[field], card["price"]) for field in ("sale", "old"))
     return price, listed, price
 
 
@@ -33,15 +33,23 @@ def _one_sign(text: Column) -> Column:
 
 
 def _bazaar(card: Column) -> Shown:
-    return *readings.bazaar_amounts(_one_sign(card["box"]), card["old"]), card["box"]
+    bare = delete(_one_sign(card["box"]), "Precio habitual", "De")
+    amounts = tokens(replace_each(bare, ("Precio de oferta", " "), ("$", " ")))
+    return token(amounts, F.nvl2(card["old"], F.lit(2), F.lit(1))), token(amounts, 1), card["box"]
 
 
 def _fashion(card: Column) -> Shown:
-    return *readings.fashion_amounts(_one_sign(card["box"])), card["box"]
+    amounts = tokens(delete(_one_sign(card["box"]), "$", "12 x de", "sin interés", "De", "Para", "O"))
+    count = F.array_size(amounts)
+    price = F.when(count.isin(2, 5), token(amounts, 1)).when(count.isin(3, 6), token(amounts, 2))
+    return price, token(amounts, 1), card["box"]
 
 
 def _mall(card: Column) -> Shown:
-    return *readings.mall_amounts(delete(_one_sign(card["box"]), "\n")), card["box"]
+    amounts = tokens(delete(_one_sign(card["box"]), "\n", "USD", "$U"))
+    count = F.array_size(amounts)
+    price_place, list_place = F.when(count.isin(2, 3), count).otherwise(1), F.when(count == 3, 3).otherwise(1)
+    return token(amounts, price_place), token(amounts, list_place), card["box"]
 
 
 def _telecom(card: Column) -> Shown:

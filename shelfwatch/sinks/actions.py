@@ -1,11 +1,14 @@
-"""Runs Spark actions side by side, or again when they fail."""
+"""Runs Spark actions side by side, within a time limit, or again when they fail."""
 
 from __future__ import annotations
 
 import logging
+import threading
 import time
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -17,6 +20,9 @@ log = logging.getLogger(__name__)
 MAX_TRIES = 5
 PAUSE_SECONDS = 3.0
 
+# How often the jobs of a block that is over its time are cancelled.
+CANCEL_EVERY_SECONDS = 0.1
+
 
 class IncompleteJob(UserWarning):
     """A job went on without a part of its work that failed every try."""
@@ -36,6 +42,41 @@ def try_repeatedly(action: Callable[[], Any], label: str, tries: int = MAX_TRIES
     return last_error
 
 
+@contextmanager
+def cancelled_after(spark: SparkSession, seconds: float | None) -> Iterator[None]:
+    """Once the block has run for ``seconds``, cancel its Spark jobs and raise ``TimeoutError``.
+
+    Its jobs carry a tag, also those that it starts through ``run_together``, so nobody else's are hit.
+    The block runs in the caller's thread and has ended when the error is raised: a cancelled try can't
+    go on writing beside the next one.
+    """
+    if seconds is None:
+        yield
+        return
+    context, tag = spark.sparkContext, f"time-limit-{uuid.uuid4().hex}"
+    ended, expired = threading.Event(), threading.Event()
+
+    def watch() -> None:
+        while not ended.wait(CANCEL_EVERY_SECONDS if expired.is_set() else seconds):
+            expired.set()
+            context.cancelJobsWithTag(tag)
+
+    interrupting = context.getLocalProperty("spark.job.interruptOnCancel")
+    context.addJobTag(tag)
+    context.setInterruptOnCancel(True)
+    threading.Thread(target=watch, name=tag, daemon=True).start()
+    try:
+        yield
+    except Exception as error:
+        if expired.is_set():
+            raise TimeoutError(f"cancelled after {seconds:g} seconds") from error
+        raise
+    finally:
+        ended.set()
+        context.removeJobTag(tag)
+        context.setLocalProperty("spark.job.interruptOnCancel", interrupting)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """The results of ``actions``, run side by side so that small ones fill the cores a large one leaves idle.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import json
 import posixpath
 
 from pyspark.sql import SparkSession
@@ -11,6 +12,17 @@ from pyspark.sql.types import StructType
 from shelfwatch.sinks.folders import Files, output_folder
 
 
+def describe(spark: SparkSession, table: str, partition: str = "") -> dict:
+    """What the catalog knows of a table, or of the partition that a PARTITION clause names."""
+    (found,) = spark.sql(f"DESCRIBE TABLE EXTENDED IDENTIFIER(?) {partition} AS JSON", [table]).collect()
+    return json.loads(found[0])
+
+
+def sql_string(text: str) -> str:
+    """``text`` as a literal, for the places in a statement that take no parameter."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def destination(spark: SparkSession, table: str | None, output_dir: str | None, leaf: str) -> tuple[str, str]:
     """The name of a job's destination table, and the output folder that holds it as ``leaf``.
 
@@ -18,8 +30,7 @@ def destination(spark: SparkSession, table: str | None, output_dir: str | None,
     A table that lies anywhere else is never written to.
     """
     if table and spark.catalog.tableExists(table):
-        details = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(?)", [table]).collect()
-        location = {row.col_name: row.data_type for row in details}.get("Location", "")
+        location = describe(spark, table).get("location", "")
         folder = output_dir.rstrip("/") if output_dir else posixpath.dirname(location)
         if not folder or Files(spark, folder).qualified(f"{folder}/{leaf}") != location:
             raise ValueError(f"the table {table} exists, but is not the {leaf} of this job's output folder")
@@ -29,9 +40,14 @@ def destination(spark: SparkSession, table: str | None, output_dir: str | None,
 
 
 def publish(spark: SparkSession, table: str, path: str, schema: StructType) -> None:
-    """Let ``table`` show the Parquet files that are now in and below ``path``. Dropping it leaves them."""
+    """Let ``table`` show the Parquet files that are now in and below ``path``. Dropping it leaves them.
+
+    The dataset of a name such as ``prices.offers`` is made if it doesn't exist.
+    """
     if not spark.catalog.tableExists(table):
         files = Files(spark, path)
         files.create_folder(path)
+        if dataset := table.rpartition(".")[0]:
+            spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [dataset])
         spark.catalog.createTable(table, files.qualified(path), "parquet", schema, recursiveFileLookup="true")
     spark.catalog.refreshTable(table)

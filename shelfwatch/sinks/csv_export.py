@@ -8,35 +8,33 @@ file name under any locale. Each file appears by rename, so a retried task leave
 
 from __future__ import annotations
 
-import hashlib
-import re
+import posixpath
 import uuid
 from collections.abc import Iterator
-from itertools import groupby
-from operator import itemgetter
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import csv
-from pyarrow.fs import FileSelector, FileSystem
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.times import format_utc, utc_day
-from shelfwatch.sinks.folders import Files, work_folder
+from shelfwatch.sinks.file_writers import by_file, copy_pieces
+from shelfwatch.sinks.folders import Files, arrow_address, work_folder
 from shelfwatch.sources.csv_archive import exported_value
+from shelfwatch.sources.csv_ranges import RANGE_BYTES, Piece, list_csv_files, map_pieces
 from shelfwatch.sources.schemas import DOUBLE, OFFER, STRING, TIMESTAMP, columns
 
 HEADER = ("\N{BYTE ORDER MARK}" + ",".join(OFFER.names) + "\n").encode()
 
-# Percent-escaped in names: what a file name can't hold, the escape sign and the first letters that hide a file.
-UNSAFE_IN_NAME = r'[\x00-\x1f\x7f/\\:*?"<>|%]|\A[._]'
-MAX_NAME_BYTES = 200
-
 ROWS_PER_BACKUP_FILE = 20_000
-READ_BLOCK_BYTES = 16 << 20
+
+
+def dated_name() -> tuple[Column, Column]:
+    """The ``stem`` and ``suffix`` of the file for a row's ``store`` and ``day``."""
+    return F.col("store").alias("stem"), F.date_format("day", "'_'MMddyyyy").alias("suffix")
 
 
 def export_by_store_and_day(offers: DataFrame, folder: str, even_if_empty: DataFrame | None = None) -> None:
@@ -44,8 +42,8 @@ def export_by_store_and_day(offers: DataFrame, folder: str, even_if_empty: DataF
 
     ``even_if_empty`` names, by ``store`` and ``day``, files that must not keep their old rows.
     """
-    name = F.col("store").alias("stem"), F.date_format("day", "'_'MMddyyyy").alias("suffix")
-    lines = offers.withColumn("day", utc_day("timestamp")).select(*name, _line().alias("text"))
+    name = dated_name()
+    lines = offers.withColumn("day", utc_day("timestamp")).select(*name, record_line().alias("text"))
     if even_if_empty is not None:
         lines = lines.union(even_if_empty.select(*name, F.lit("")))
     write_files(lines, folder)
@@ -53,39 +51,41 @@ def export_by_store_and_day(offers: DataFrame, folder: str, even_if_empty: DataF
 
 def export_as(offers: DataFrame, folder: str, name: str) -> None:
     """Write all offers, if only the header, to ``<name>.csv``, in place of any earlier one."""
-    lines = offers.select(_line().alias("text")).union(offers.sparkSession.sql("SELECT ''"))
+    lines = offers.select(record_line().alias("text")).union(offers.sparkSession.sql("SELECT ''"))
     write_files(lines.withColumns({"stem": F.lit(name), "suffix": F.lit("")}), folder)
 
 
 def export_in_parts(offers: DataFrame, folder: str, name: str) -> None:
-    """Write a scanned table to many small files ``<name>-<number>.csv``, which can be read in parallel."""
+    """Write a scanned table to many small files ``<name>-<number>.csv``."""
     suffix = F.expr(f"'-' || (monotonically_increasing_id() DIV {ROWS_PER_BACKUP_FILE})")
-    write_files(offers.select(F.lit(name).alias("stem"), suffix.alias("suffix"), _line().alias("text")), folder)
+    lines = offers.select(F.lit(name).alias("stem"), suffix.alias("suffix"), record_line().alias("text"))
+    write_files(lines, folder)
 
 
-def read_export(spark: SparkSession, folder: str) -> DataFrame:
-    """The offers in a folder of exports, with their ``file_name``.
+def read_export(spark: SparkSession, folder: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """The offers in a folder of exports, with their ``file_name``."""
+    return read_exported_files(list_csv_files(spark, folder), folder, range_bytes)
+
+
+def read_exported_files(files: DataFrame, folder: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """``read_export`` for the ``files`` with this ``path`` and these ``bytes``. Several tasks share a large one.
 
     CSV has one spelling for null and empty text. It reads as null for ``url`` and as '' elsewhere.
     """
-    address, fields = _arrow_address(spark, folder), OFFER.names
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = FileSystem.from_uri(address)
-        options = (
-            csv.ReadOptions(block_size=READ_BLOCK_BYTES, use_threads=False),
-            csv.ParseOptions(newlines_in_values=True),
-            csv.ConvertOptions(column_types=dict.fromkeys(fields, pa.string())),
-        )
-        for name in (name for batch in batches for name in batch["name"].to_pylist()):
-            with system.open_input_stream(f"{root}/{name}") as stream:
-                for rows in csv.open_csv(stream, *options):
-                    yield rows.append_column("file_name", pa.repeat(name, len(rows)))
-
-    system, root = FileSystem.from_uri(address)
-    names = [entry.base_name for entry in system.get_file_info(FileSelector(root)) if entry.extension == "csv"]
-    files = spark.createDataFrame(pa.table({"name": pa.array(names, pa.string())}))
-    cells = files.mapInArrow(read, columns(**dict.fromkeys([*fields, "file_name"], STRING)))
+    fields = OFFER.names
+
+    def parse(piece: Piece) -> Iterator[pa.RecordBatch]:
+        if records := piece.text.partition(b"\n")[2]:
+            rows = csv.read_csv(
+                pa.BufferReader(records),
+                csv.ReadOptions(column_names=fields, block_size=len(records) + 1, use_threads=False),
+                csv.ParseOptions(newlines_in_values=True),
+                csv.ConvertOptions(column_types=dict.fromkeys(fields, pa.string())),
+            )
+            name = pa.repeat(posixpath.basename(piece.path), len(rows))
+            yield from rows.append_column("file_name", name).to_batches()
+
+    cells = map_pieces(files, folder, parse, columns(**dict.fromkeys([*fields, "file_name"], STRING)), range_bytes)
     return cells.withColumns({field.name: exported_value(F.col(field.name), field) for field in OFFER})
 
 
@@ -94,33 +94,29 @@ def write_files(texts: DataFrame, folder: str, header: bytes = HEADER) -> None:
     spark = texts.sparkSession
     Files(spark, folder).create_folder(folder)
     with work_folder(spark) as work:
-        source, target = _arrow_address(spark, work), _arrow_address(spark, folder)
-
-        def file_name(stem: str, suffix: str) -> str:
-            safe = re.sub(UNSAFE_IN_NAME, lambda match: f"%{ord(match[0]):02X}", stem) or "%"
-            if len(safe.encode()) > MAX_NAME_BYTES:
-                safe = f"{safe[: MAX_NAME_BYTES // 6]}%%{hashlib.sha256(stem.encode()).hexdigest()}"
-            return f"{safe}{suffix}.csv"
+        source, target = arrow_address(spark, work), arrow_address(spark, folder)
 
         def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            (spools, spool_root), (system, root) = FileSystem.from_uri(source), FileSystem.from_uri(target)
-            rows = (row for batch in batches for row in batch.to_pylist())
-            for name, pieces in groupby(rows, key=itemgetter("stem", "suffix")):
+            spools, (system, root) = FileSystem.from_uri(source), FileSystem.from_uri(target)
+            for name, pieces in by_file(batches):
                 unfinished = f"{root}/_{uuid.uuid4().hex}"
                 with system.open_output_stream(unfinished) as stream:
                     stream.write(header)
-                    for piece in pieces:
-                        with spools.open_input_file(f"{spool_root}/{piece['spool']}") as spool:
-                            stream.write(spool.read_at(piece["size"], piece["offset"]))
-                system.move(unfinished, f"{root}/{file_name(*name)}")
+                    copy_pieces(stream, pieces, spools)
+                system.move(unfinished, f"{root}/{name}")
             yield from ()
 
-        by_file = _spool(texts, source).repartition(spark.sparkContext.defaultParallelism, "stem", "suffix")
-        assembled = by_file.sortWithinPartitions("stem", "suffix").mapInArrow(assemble, "nothing string")
+        assembled = in_file_order(spool_pieces(texts, source)).mapInArrow(assemble, "nothing string")
         assembled.write.format("noop").mode("append").save()
 
 
-def _spool(texts: DataFrame, address: str) -> DataFrame:
+def in_file_order(pieces: DataFrame) -> DataFrame:
+    """Bring the pieces of each file together. They are tiny next to what they stand for, so all cores get some."""
+    cores = pieces.sparkSession.sparkContext.defaultParallelism
+    return pieces.repartition(cores, "stem", "suffix").sortWithinPartitions("stem", "suffix")
+
+
+def spool_pieces(texts: DataFrame, address: str) -> DataFrame:
     """Let each task write its texts to a ``spool`` file, and say where the pieces of each file lie in it."""
 
     def spool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,11 +137,7 @@ def _spool(texts: DataFrame, address: str) -> DataFrame:
     return grouped.mapInArrow(spool, "stem string, suffix string, spool string, offset bigint, size bigint")
 
 
-def _arrow_address(spark: SparkSession, folder: str) -> str:
-    return quote(re.sub(r"\As3[an]:", "s3:", Files(spark, folder).qualified(folder)), safe="/:@")
-
-
-def _line() -> Column:
+def record_line() -> Column:
     """An offer as a CSV record. Text is always quoted, and large amounts keep clear of exponents."""
     cells = []
     for field in OFFER:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from functools import cache
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,6 +34,22 @@ class Files:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path(path)))
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in and below a folder."""
+        return self._fs.getContentSummary(self._path(path)).getLength()
+
+    def read_text(self, path: str) -> str:
+        """The content of a small UTF-8 file."""
+        with closing(self._fs.open(self._path(path))) as stream:
+            return bytes(stream.readAllBytes()).decode("utf-8-sig")
+
+    def write_text(self, path: str, text: str) -> None:
+        """Make a small file, which must not exist yet. It appears whole."""
+        draft = f"{path}.{uuid.uuid4().hex}.draft"
+        with closing(self._fs.create(self._path(draft), False)) as stream:
+            stream.write(text.encode())
+        self.move(draft, path)
+
     def qualified(self, path: str) -> str:
         """``path`` with its scheme, so that it means the same on every machine."""
         return self._fs.makeQualified(self._path(path)).toString()
@@ -49,7 +67,7 @@ class Files:
     def scratch(self, parent: str) -> Iterator[str]:
         """A new folder in ``parent`` that table scans skip; it is removed when the block ends.
 
-        This is the only place where the library removes anything.
+        The library removes nothing else, but for the unpublished files of a release that fails.
         """
         path = f"{parent}/_scratch-{uuid.uuid4().hex}"
         self.create_folder(path)
@@ -59,6 +77,11 @@ class Files:
             self._fs.delete(self._path(path), True)
 
 
+def arrow_address(spark: SparkSession, folder: str) -> str:
+    """``folder`` as the URI by which tasks reach it through Arrow's file systems."""
+    return quote(re.sub(r"\As3[an]:", "s3:", Files(spark, folder).qualified(folder)), safe="/:@")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as the session names it.
 

@@ -112,23 +112,24 @@ def _swap(files: Files, staged: str | None, parent: str, name: str) -> None:
     """Put the folder ``staged``, or nothing, in the place of ``name`` below ``parent``."""
     if files.exists(f"{parent}/{name}"):
         _settle(files, parent, name)
-        files.move(f"{parent}/{name}", _leaving(parent, name) if staged else _archived(parent, name))
+        files.move(f"{parent}/{name}", _leaving(parent, name) if staged else archive_path(parent, name))
     if staged:
         files.move(staged, f"{parent}/{name}")
     if files.exists(_leaving(parent, name)):
-        files.move(_leaving(parent, name), _archived(parent, name))
+        files.move(_leaving(parent, name), archive_path(parent, name))
 
 
 def _settle(files: Files, parent: str, name: str) -> None:
     """Finish a replacement whose new folder has arrived, and undo one whose hasn't."""
     if files.exists(_leaving(parent, name)):
         arrived = files.exists(f"{parent}/{name}")
-        files.move(_leaving(parent, name), _archived(parent, name) if arrived else f"{parent}/{name}")
+        files.move(_leaving(parent, name), archive_path(parent, name) if arrived else f"{parent}/{name}")
 
 
 def _leaving(parent: str, name: str) -> str:
     return f"{parent}/_leaving/{quote(name, safe='')}"
 
 
-def _archived(parent: str, name: str) -> str:
+def archive_path(parent: str, name: str) -> str:
+    """A new place, out of the sight of scans, for what was ``name`` in ``parent``."""
     return f"{parent}/_replaced/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}/{name}"

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfwatch.operators.relational import lookup
+from shelfwatch.sinks import key_ranges
 from shelfwatch.sinks.folders import Files
-from shelfwatch.sinks.tables import empty_table, stage_partitions, write_once
+from shelfwatch.sinks.tables import empty_table, is_written, replacing, stage_partitions
 from shelfwatch.sources.schemas import BIGINT, columns, joined
 
 _VERSION_FOLDER = re.compile(r"([0-9]{12})-(changes|full)")
@@ -28,6 +29,9 @@ class KeyedTable:
 
     If ``split_by`` names a key that is a number or a date, each of its values has folders and full
     copies of its own. The work of an upsert then doesn't grow with the parts that it leaves alone.
+
+    A table that can't be split so may name a key to ``cluster_by``. Its files then hold ranges of keys
+    and are indexed (see ``key_ranges``), and a read of some keys opens only the files that may hold them.
     """
 
     spark: SparkSession
@@ -36,6 +40,7 @@ class KeyedTable:
     keys: Sequence[str]
     split_by: str | None = None
     compact_every: int = 8
+    cluster_by: str | None = None
 
     def version(self) -> int:
         """The number of the newest version; -1 for a table that has none."""
@@ -50,10 +55,13 @@ class KeyedTable:
         ``within`` limits it to some values of ``split_by``; the other parts are not even listed.
         """
         parts = [self._folders(part, before) for part in self._parts(within)]
-        if not any(parts):
+        paths = [path for folders in parts for _, path in folders]
+        if paths and self.cluster_by and only is not None and self.cluster_by in only.columns:
+            typed = [F.col(key).cast(self.schema[key].dataType) for key in self.keys if key in only.columns]
+            paths = key_ranges.files_with(only.select(*typed), paths, self.cluster_by, self.keys)
+        if not paths:
             return empty_table(self.spark, self.schema)
-        stored = joined(self.schema, columns(version=BIGINT))
-        rows = self.spark.read.schema(stored).parquet(*(path for folders in parts for _, path in folders))
+        rows = self.spark.read.schema(joined(self.schema, columns(version=BIGINT))).parquet(*paths)
         if only is not None:
             keys = [key for key in self.keys if key in only.columns]
             rows = lookup(rows, only.select(*keys).distinct(), keys, "left_semi")
@@ -71,14 +79,23 @@ class KeyedTable:
         if self.split_by:
             changed = [[value] for value in self._write_parts(rows, version)]
         elif version > self.version():
-            write_once(self._numbered(rows, version), f"{self.path}/{version:012d}-changes")
+            self._write_once(self._numbered(rows, version), f"{self.path}/{version:012d}-changes")
             changed = [None]
         else:
             return
         for within in changed:
             (part,) = self._parts(within)
             if len(self._folders(part)) > self.compact_every:
-                write_once(self._numbered(self.read(within=within), version), f"{part}/{version:012d}-full")
+                self._write_once(self._numbered(self.read(within=within), version), f"{part}/{version:012d}-full")
+
+    def _write_once(self, rows: DataFrame, path: str) -> None:
+        if is_written(self.spark, path):
+            return
+        with replacing(self.spark, path) as staged:
+            if self.cluster_by:
+                key_ranges.write_indexed(rows, staged, self.cluster_by, self.keys)
+            else:
+                rows.write.parquet(staged)
 
     def _write_parts(self, rows: DataFrame, version: int) -> list[str]:
         """Add a version to the parts that ``rows`` fall into, in one pass, and return their values."""

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwatch.operators.relational import checksum
 from shelfwatch.sinks.folders import Files
 from shelfwatch.sinks.tables import is_written, read_written, replace_table, write_once
 from shelfwatch.sources.schemas import OFFER
@@ -42,6 +43,12 @@ class Warehouse:
         write_once(offers.select(*provenance, *OFFER.names), self.load_path(load))
 
     def replace(self, load: str, offers: DataFrame, provenance: Sequence[str] = ()) -> None:
-        """``append``, but in place of a load of that name. All other loads stay as they are."""
+        """``append``, but in place of a load of that name, unless that has the same rows. Other loads stay."""
         check_schema(offers, OFFER, f"load {load}")
-        replace_table(offers.select(*provenance, *OFFER.names), self.load_path(load))
+        rows, path = offers.select(*provenance, *OFFER.names), self.load_path(load)
+        if is_written(self.spark, path):
+            held, content = read_written(self.spark, path, rows.schema), checksum(*rows.columns)
+            old, new = held.agg(content).union(rows.agg(content)).collect()
+            if old == new:
+                return
+        replace_table(rows, path)

@@ -1,4 +1,4 @@
-"""Reads archived CSV exports, stored one file per row, back into typed offers.
+"""Reads archived CSV exports, stored one file per row or in a folder, back into typed offers.
 
 Spark's CSV reader wants files and forgives damage silently. The archive is a column of texts
 whose damaged records must be named, so records and fields are cut with expressions instead.
@@ -7,13 +7,17 @@ All quantifiers are possessive: the work is linear in the text, whatever it hold
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import BinaryType, StructField
 
 from shelfwatch.functions.text import to_number, to_whole_number
 from shelfwatch.functions.times import EXPORT_TIME, parse_utc
 from shelfwatch.operators.relational import spread_scan
+from shelfwatch.sources.csv_ranges import RANGE_BYTES, Piece, list_csv_files, map_pieces
 from shelfwatch.sources.schemas import BIGINT, DOUBLE, OFFER, STRING, TIMESTAMP, columns, joined
 
 ARCHIVE_RECORD = joined(columns(row_no=BIGINT), OFFER)
@@ -26,28 +30,42 @@ _RECORD = rf"(?:\A{_BYTE_ORDER_MARK})?+({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 _EXPORT_HEADER = rf"\A{_BYTE_ORDER_MARK}?+{','.join(OFFER.names)}\r?\n"
 
 
-def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The CSV files in and below ``folder`` as rows of the archive; a hash of the path is the ``file_id``."""
-    files = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.csv", recursiveFileLookup=True)
-    return files.selectExpr(
-        "xxhash64(path) AS file_id",
-        "substring_index(path, '/', -1) AS file_name",
-        "modificationTime AS written_at",
-        "make_valid_utf8(string(content)) AS csv_text",
-    )
+def read_archive_table(files: DataFrame) -> DataFrame:
+    """Every record below a header in ``export_files``: its file, ``record_no``, typed fields and any ``problem``.
+
+    These files have the ``form`` 'archive', with a row number in front. A record with a problem keeps
+    its text in ``record``.
+    """
+    texts = spread_scan(files.select("file_id", "file_name", "csv_text"), "file_id")
+    return _records(texts.selectExpr("*", "false AS exported", "0L AS first_line"))
 
 
-def read_records(files: DataFrame, with_exports: bool = False) -> DataFrame:
-    """Every record below a header: ``file_id``, ``form``, ``record_no``, the typed fields and any ``problem``.
+def read_archive_folder(spark: SparkSession, folder: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """``read_archive_table`` for the CSV files, of any size, in and below ``folder``.
 
-    Files have the ``form`` 'archive', with a row number in front. ``with_exports`` also reads the
-    files that ``sinks.csv_export`` writes, which their header tells. A record with a problem keeps
-    its text in ``record``.
+    A hash of its path there is a file's ``file_id``. The files that ``sinks.csv_export`` writes may lie
+    among them; their header tells them, and their ``form`` is 'export'.
     """
-    is_export = F.lit(with_exports) & F.col("csv_text").rlike(_EXPORT_HEADER)
-    texts = spread_scan(files.select("file_id", "csv_text"), "file_id").withColumn("exported", is_export)
-    found = F.posexplode(F.regexp_extract_all("csv_text", F.lit(_RECORD))).alias("record_no", "record")
-    records = texts.select("file_id", "exported", found).where("record_no > 0 AND record != ''")
+
+    def as_row(piece: Piece) -> Iterator[pa.RecordBatch]:
+        yield pa.RecordBatch.from_pylist([piece._asdict()])
+
+    schema = columns(path=STRING, head=BinaryType(), first_line=BIGINT, text=BinaryType())
+    texts = map_pieces(list_csv_files(spark, folder, recursive=True), folder, as_row, schema, range_bytes).select(
+        F.xxhash64("path").alias("file_id"),
+        F.substring_index("path", "/", -1).alias("file_name"),
+        F.expr("make_valid_utf8(string(text)) AS csv_text"),
+        F.col("head").cast("string").rlike(_EXPORT_HEADER).alias("exported"),
+        "first_line",
+    )
+    return _records(texts)
+
+
+def _records(texts: DataFrame) -> DataFrame:
+    """The records of each ``csv_text`` but the first, whose number in its file is ``first_line``."""
+    found = F.posexplode(F.regexp_extract_all("csv_text", F.lit(_RECORD))).alias("line", "record")
+    lines = texts.select("file_id", "file_name", "exported", "first_line", found).where("line > 0 AND record != ''")
+    records = lines.withColumn("record_no", F.col("first_line") + F.col("line"))
     # An exported record gets an empty row number, so that both forms have the same fields.
     fields = F.regexp_extract_all(F.expr("if(exported, ',,', ',') || record"), F.lit(f",({_FIELD})"))
     cut = records.withColumn("raw", fields).withColumn("cells", F.transform("raw", _unquote))
@@ -65,7 +83,7 @@ def read_records(files: DataFrame, with_exports: bool = False) -> DataFrame:
         problem = problem.when(expected & F.isnull(name), f"bad_{name}")
     typed = cut.withColumns({field.name: value(field) for field in ARCHIVE_RECORD})
     return typed.withColumn("problem", problem).selectExpr(
-        *("file_id", "if(exported, 'export', 'archive') AS form", "record_no", *ARCHIVE_RECORD.names),
+        *("file_id", "file_name", "if(exported, 'export', 'archive') AS form", "record_no", *ARCHIVE_RECORD.names),
         *("problem", "nvl2(problem, record, NULL) AS record"),
     )
 

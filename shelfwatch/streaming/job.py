@@ -74,9 +74,9 @@ class StreamJob(ABC):
             self.start(stream).awaitTermination()
         return self.result()
 
-    def table(self, name: str, schema: StructType, keys: Sequence[str], split_by: str | None = None) -> KeyedTable:
-        """A keyed table in the job's folder."""
-        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys, split_by)
+    def table(self, name: str, schema: StructType, keys: Sequence[str], **layout: str) -> KeyedTable:
+        """A keyed table in the job's folder. ``layout`` says what to split or cluster it by."""
+        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys, **layout)
 
     def _deliver_missing(self, rows: DataFrame, identity: Sequence[str], inbox: str) -> None:
         delivered = self.spark.read.schema(rows.schema).parquet(inbox, recursiveFileLookup=True)

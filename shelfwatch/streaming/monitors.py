@@ -41,8 +41,8 @@ class _DailySummary(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, name: str, schema: StructType, key: str) -> None:
         super().__init__(spark, folder)
         day = columns(day=DATE)
-        self.seen = self.table("seen", joined(day, columns(capture_id=BIGINT)), ["day", "capture_id"], "day")
-        self.summary = self.table(name, joined(day, schema), ["day", key], "day")
+        self.seen = self.table("seen", joined(day, columns(capture_id=BIGINT)), ["day", "capture_id"], split_by="day")
+        self.summary = self.table(name, joined(day, schema), ["day", key], split_by="day")
 
     @abstractmethod
     def summarise(self, requests: DataFrame, earlier: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ class RecordLows(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.lows = self.table("lows", LOW, SERIES)
+        self.lows = self.table("lows", LOW, SERIES, cluster_by="store")
 
     def condense(self, batch: DataFrame) -> DataFrame:
         """Only the first sighting of a price can be a record."""

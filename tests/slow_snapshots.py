@@ -150,7 +150,7 @@ class SlowRun:
         self._discover()
         self.accepted, self.quarantine = [], []
         for page, entry in self._counted_pages():
-            self._read(page, entry)
+            self.read_page(page, entry)
 
     def _discover(self):
         hardware = [capture for capture in self.captures if capture["module"] == "hardware"]
@@ -218,7 +218,7 @@ class SlowRun:
             if not any(left_out):
                 yield page, entries.get(page["capture_id"], [])
 
-    def _read(self, page, entry):
+    def read_page(self, page, entry):
         source = pick(page, "capture_id", "run_id", "module", "store")
         if page["cards"] is None and page["module"] not in ("bags", "deals", "fashion"):
             self.quarantine.append({**source, "pos": 0, "reason": "no_container"})

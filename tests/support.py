@@ -50,7 +50,7 @@ def frame(spark, name, rows):
 
 def write_tables(folder, **tables):
     """Write every input table to ``folder``; those not given are empty."""
-    Path(folder).mkdir(exist_ok=True)
+    Path(folder, "shop_lists").mkdir(parents=True, exist_ok=True)
     for name in TABLES:
         pq.write_table(arrow_table(name, tables.get(name, [])), f"{folder}/{name}.parquet")
     return str(folder)
@@ -80,6 +80,14 @@ def run_ahead(spark, data_dir, jobs):
     pool.shutdown(cancel_futures=True)
 
 
+def executed_plan(rows):
+    """The plan as adaptive execution finally ran it, one operator per line."""
+    rows.collect()
+    plan = rows._jdf.queryExecution().executedPlan()
+    plan = plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan
+    return [line for line in plan.treeString().splitlines() if line.strip()]
+
+
 def run_sql(data_dir, statement):
     with duckdb.connect() as database:
         for name in TABLES:

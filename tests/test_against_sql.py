@@ -7,6 +7,8 @@ from shelfwatch.plans import (
     cards_sql,
     crawl,
     crawl_sql,
+    exports,
+    exports_sql,
     market,
     market_sql,
     prices,
@@ -22,6 +24,7 @@ from tests.support import assert_matches_sql, run_ahead
 BATCH_JOBS = {
     cards: cards_sql,
     crawl: crawl_sql,
+    exports: exports_sql,
     market: market_sql,
     prices: prices_sql,
     runs: runs_sql,

@@ -1,7 +1,14 @@
 """Sellers' offers from made-up search results, and their prices against the shops' own sites."""
 
-from shelfwatch.plans.marketplace import channel_price_gaps, marketplace_snapshot
-from tests.support import at, capture, platform_card, write_tables
+import re
+import unicodedata
+from collections import Counter
+from contextlib import suppress
+
+from shelfwatch.plans.marketplace import channel_price_gaps, marketplace_snapshot, unlisted_sellers
+from tests.slow_pages import parse
+from tests.slow_snapshots import latest, number
+from tests.support import assert_same_rows, at, capture, grouped, load, offer, pick, platform_card, write_tables
 
 
 def result(seller, name, amount, symbol="$", old=""):
@@ -36,7 +43,7 @@ PAGES = [
 
 def test_followed_sellers_are_loaded_and_a_changed_list_takes_effect(spark, tmp_path):
     data_dir, out = write_tables(tmp_path, marketplace_pages=PAGES, marketplace_sellers=SELLERS), tmp_path / "out"
-    loaded = marketplace_snapshot(spark, data_dir, str(out), table="followed")
+    loaded = marketplace_snapshot(spark, data_dir, str(out), table="sellers.followed")
     shown = loaded.select("capture_id", "pos", "store", "price", "price_no_discount", "price_currency")
     assert sorted(map(tuple, shown.collect())) == [
         (2, 1, "Shop", 1200.5, 1500, "$"),
@@ -47,11 +54,13 @@ def test_followed_sellers_are_loaded_and_a_changed_list_takes_effect(spark, tmp_
     counts = spark.read.parquet(f"{out}/sellers").select("seller", "offers")
     assert dict(counts.collect()) == {"DISEÑO": 2, "OUTLET": 1, "RIVAL": 1, "TYPO": 0}
     assert [row.reason for row in spark.read.parquet(f"{out}/marketplace_quarantine").collect()] == ["bad_number"]
+    counts = spark.read.parquet(f"{out}/marketplace_loads").select("cards", "rejected", "duplicates", "offers")
+    assert tuple(counts.first()) == (6, 1, 1, 4)
 
     for unknown in (0, 1500):
         (tmp_path / "list.txt").write_text("\n".join(["rival", "", *map(str, range(unknown))]), encoding="utf-8")
-        loaded = marketplace_snapshot(spark, data_dir, sellers_file=f"{tmp_path}/list.txt", table="followed")
-        assert [row.seller for row in loaded.collect()] == ["RIVAL"] and spark.table("followed").count() == 1
+        loaded = marketplace_snapshot(spark, data_dir, sellers_file=f"{tmp_path}/list.txt", table="sellers.followed")
+        assert [row.seller for row in loaded.collect()] == ["RIVAL"] and spark.table("sellers.followed").count() == 1
         assert [path.name for path in (out / "marketplace_exports").iterdir()] == ["rival_01292024.csv"]
 
 
@@ -60,3 +69,76 @@ def test_channel_gaps_take_each_sides_lowest_price_and_the_cheapest_other_store(
     data_dir = write_tables(tmp_path, marketplace_pages=PAGES, marketplace_sellers=SELLERS, page_captures=own_pages)
     gaps = channel_price_gaps(spark, data_dir).collect()
     assert list(map(tuple, gaps)) == [(1, "Shop", "mesa", "$", 900, 1000, 0.9, 1100)]
+
+
+FIELDS = {
+    "product": "h2",
+    "url": "a.result-link@href",
+    "price": "div.now span.amount",
+    "symbol": "div.now span.symbol",
+    "old": "s.was span.amount",
+}
+
+
+def account(name):
+    return (name or "").strip().upper()
+
+
+def cards_in_order(data_dir):
+    pages = grouped(load(data_dir, "marketplace_pages"), "run_id", "search_id", "page_no", "url")
+    for page in (latest(captures) for _, captures in sorted(pages.items())):
+        container = page["status"] == 200 and parse(page["html"]).follow("ol.results")
+        for pos, card in enumerate(container.all("li.result") if container else [], 1):
+            texts = {name: card.field(selector) for name, selector in FIELDS.items()}
+            yield {**page, **texts, "pos": pos, "seller": account(card.field("span.seller"))}
+
+
+def test_the_snapshot_agrees_with_a_plain_reading_of_the_sample(spark, sample_dir):
+    lines = sorted(load(sample_dir, "marketplace_sellers"), key=lambda line: -line["line_id"])
+    stores, firsts = {account(line["seller"]): line["store"] for line in lines if account(line["seller"])}, {}
+    for card in (card for card in cards_in_order(sample_dir) if card["seller"] in stores):
+        if None in pick(card, "product", "url", "price", "symbol").values():
+            continue
+        with suppress(ValueError):
+            texts = card["price"], card["price"] if card["old"] is None else card["old"]
+            price, listed = (number(text.replace(".", "").replace(",", ".")) for text in texts)
+            currency = "U$S" if re.search(r"(?i)US\$|U\$S|USD", card["symbol"]) else card["symbol"]
+            row = {**pick(card, "run_id", "seller", "product"), "store": stores[card["seller"]]}
+            row |= {"price": price, "price_no_discount": listed, "price_currency": currency}
+            firsts.setdefault(tuple(row.values()), row | pick(card, "capture_id", "pos", "url"))
+    expected = list(firsts.values())
+    assert_same_rows(marketplace_snapshot(spark, sample_dir).select(*expected[0]), expected)
+
+
+def test_unlisted_sellers_agree_with_a_plain_count_over_the_sample(spark, sample_dir):
+    def match_names(rows):
+        plain = {unicodedata.normalize("NFKD", row["product"] or "") for row in rows}
+        unmarked = ("".join(char for char in name if not unicodedata.combining(char)) for name in plain)
+        return {" ".join(re.findall("[a-z0-9]+", name.lower())) for name in unmarked} - {"", "no name given"}
+
+    by_store = grouped(load(sample_dir, "offer_history"), "store")
+    ranges = {store: match_names(rows) for (store,), rows in by_store.items()}
+    sold_by = Counter(name for names in ranges.values() for name in names)
+    listed, expected = {"", *(account(line["seller"]) for line in load(sample_dir, "marketplace_sellers"))}, []
+    for (seller,), cards in grouped(cards_in_order(sample_dir), "seller").items():
+        telling = {name for name in match_names(cards) if sold_by[name] <= 100}
+        lack, store = min((-len(telling & names), store) for store, names in ranges.items())
+        if seller not in listed:
+            closest = {"closest_store": store if lack else None, "shared": -lack}
+            expected.append({"seller": seller, "products": len(match_names(cards)), **closest})
+    assert_same_rows(unlisted_sellers(spark, sample_dir), expected)
+
+
+def test_unlisted_sellers_with_ties_commodities_and_no_names(spark, tmp_path):
+    names = {"tie": ["Mesa", "MÉSA!", "Silla", "Cama"], "gifts": ["Gift card"], "mute": ["", "No name given"]}
+    cards = [result(seller, name, "junk") for seller, own in {**names, "rival": ["Mesa"]}.items() for name in own]
+    pages = [search(1, *cards, '<li class="result"><span class="seller">bare</span></li>')]
+    history = [offer("Gift card", store=str(number)) for number in range(101)]
+    history += [offer("mesa", store="b"), offer("Silla", store="B")]
+    data_dir = write_tables(tmp_path, marketplace_pages=pages * 2, marketplace_sellers=SELLERS, offer_history=history)
+    assert sorted(map(tuple, unlisted_sellers(spark, data_dir).collect())) == [
+        ("BARE", 0, None, 0),
+        ("GIFTS", 1, None, 0),
+        ("MUTE", 0, None, 0),
+        ("TIE", 3, "B", 1),
+    ]

@@ -3,19 +3,22 @@
 import math
 import re
 import statistics
+from contextlib import suppress
 from collections import Counter, defaultdict
 
 import numpy as np
 
 from shelfwatch.functions.markup import Page
-from shelfwatch.models.layout_rules import layout_from, layout_rule_learning, propose_rules
+from shelfwatch.models.layout_rules import as_rule_table, layout_rule_learning, learned_rule_run, propose_rules
 from shelfwatch.models.name_prices import price_from_name_model
 from shelfwatch.models.price_forecast import price_change_forecast
 from shelfwatch.models.product_matches import product_match_model
 from shelfwatch.models.product_types import product_type_model
 from shelfwatch.plans.prices_sql import PRICE_CHANGES, PRICES_IN_PESOS
+from shelfwatch.shops.rules import compile_rules
 from shelfwatch.sources.tables import read_table
-from tests.slow_snapshots import slow_run
+from tests.slow_pages import cards_of
+from tests.slow_snapshots import read_card, slow_run
 from tests.support import assert_same_rows, capture, grouped, load, offer, platform_card, rows_of, run_sql, write_tables
 
 
@@ -158,8 +161,10 @@ def test_rules_learnt_from_one_run_find_the_names_and_prices_of_the_next(spark,
     pages = [page for page in slow_run(sample_dir).pages if page["cards"]]
     first_run = min(page["run_id"] for page in pages)
     captures = read_table(spark, sample_dir, "page_captures").where(f"run_id = {first_run}")
-    proposals = propose_rules(captures, read_table(spark, sample_dir, "offer_history"), {}, str(tmp_path)).collect()
-    layouts = {shop: layout_from(rules) for shop, rules in grouped(proposals, "module", "store").items()}
+    proposals = propose_rules(captures, read_table(spark, sample_dir, "offer_history"), {}, str(tmp_path))
+    rules = compile_rules([row.asDict() for row in as_rule_table(proposals).collect()])
+    layouts = {(m.source, store): m.layout for m in rules.modules for store in rules.takeovers[m.name].stores}
+    assert rules.faults == {}
 
     def digits(text):
         return re.sub("[^0-9]", "", text or "")
@@ -175,3 +180,15 @@ def test_rules_learnt_from_one_run_find_the_names_and_prices_of_the_next(spark,
         shown = (digits(card.get("sale") or card.get("price")) for card in page["cards"])
         priced += [amount in amounts for amount in shown if amount]
     assert statistics.mean(found) > 0.9 and statistics.mean(priced) > 0.8
+
+
+def test_learnt_rules_load_the_offers_of_redesigned_shops(spark, sample_dir):
+    expected = set()
+    for page in (page for page in slow_run(sample_dir).pages if "data-v2-" in (page["html"] or "")):
+        for card in cards_of({**page, "html": page["html"].replace("data-v2-", "")}) or []:
+            with suppress(KeyError, ValueError):
+                values, _ = read_card(page["module"], card, "")
+                expected.add((page["store"], values["product"], values["price"], values["price_currency"]))
+    loaded = learned_rule_run(spark, sample_dir).select("store", "product", "price", "price_currency")
+    loaded = set(map(tuple, loaded.collect()))
+    assert len(loaded & expected) > 0.85 * max(len(loaded), len(expected))

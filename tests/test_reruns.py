@@ -1,4 +1,4 @@
-"""A job in a used output folder returns what it would in a fresh one."""
+"""A job in a used output folder returns and exports what it would in a fresh one."""
 
 from concurrent.futures import ThreadPoolExecutor
 
@@ -19,6 +19,13 @@ AFTER = {
 }
 LATE_PAGES = {**AFTER, "offer_history": BEFORE["offer_history"]}
 
+PACKAGE = """<section class="container-fluid"><div class="container pt-3"><div class="col-12 col-md-4 package">
+    <a class="card" href="/1"><div class="col-12">Trip</div></a><a class="btn btn-primary">USD 9</a>
+    <div class="agency px-3" style="logo">"""
+TRAVEL = {"page_captures": [capture(1, PACKAGE, module="travel")], "site_catalog": [{"site_id": 1, "link_prefix": ""}]}
+NEW_LABEL = {**TRAVEL, "store_labels": [{"style_label": "logo", "store_name": "Agency"}]}
+NEW_PREFIX = {**TRAVEL, "site_catalog": [{"site_id": 1, "link_prefix": "//b"}]}
+
 LATE_ROWS = (
     snapshots.platform_snapshot,
     prices.price_intervals,
@@ -33,14 +40,22 @@ SEQUENCES = {
     "warehouse_refresh": [(warehouse.warehouse_refresh, BEFORE), (warehouse.warehouse_refresh, LATE_PAGES)],
     "strict_after_lenient": [(snapshots.full_run_snapshot, AFTER), (snapshots.all_or_nothing_run, AFTER)],
     "lenient_after_strict": [(snapshots.all_or_nothing_run, AFTER), (snapshots.full_run_snapshot, AFTER)],
+    "new_label": [(snapshots.travel_snapshot, TRAVEL), (snapshots.travel_snapshot, NEW_LABEL)],
+    "new_prefix": [(snapshots.travel_snapshot, TRAVEL), (snapshots.travel_snapshot, NEW_PREFIX)],
     **{job.__name__: [(job, BEFORE), (job, AFTER)] for job in LATE_ROWS},
 }
 
 
+def exported(folder):
+    """The records of all CSV files, each with the name of its file."""
+    files = folder.glob("exports/**/*.csv")
+    return sorted((path.name, line) for path in files for line in path.read_text(encoding="utf-8").splitlines()[1:])
+
+
 @pytest.fixture(scope="module")
 def results(spark, tmp_path_factory):
     def run(folder, steps):
-        return [
+        return folder, [
             rows_of(job(spark, write_tables(folder / f"tables{number}", **tables), f"{folder}/{output}"))
             for number, ((job, tables), output) in enumerate(zip([*steps, steps[-1]], ["used", "used", "fresh"]))
         ]
@@ -51,6 +66,23 @@ def results(spark, tmp_path_factory):
 
 @pytest.mark.parametrize("name", SEQUENCES)
 def test_a_rerun_equals_a_fresh_run(results, name):
-    first, again, fresh = results[name].result()
+    folder, (first, again, fresh) = results[name].result()
     assert_same_rows(again, fresh)
     assert sorted(map(str, first)) != sorted(map(str, fresh))
+    assert exported(folder / "used") == exported(folder / "fresh")
+
+
+def test_a_job_without_exports_in_between_leaves_no_stale_file(spark, tmp_path):
+    out, emptied = tmp_path / "out", write_tables(tmp_path / "after", page_captures=[capture(2, "")])
+    snapshots.full_run_snapshot(spark, write_tables(tmp_path / "before", **BEFORE), str(out))
+    snapshots.platform_snapshot(spark, emptied, str(out))
+    assert len(exported(out)) == 1
+    assert snapshots.full_run_snapshot(spark, emptied, str(out)).count() == 0 and exported(out) == []
+
+
+def test_a_refresh_of_unchanged_input_rewrites_nothing(spark, tmp_path):
+    def written():
+        warehouse.warehouse_refresh(spark, write_tables(tmp_path, **AFTER), f"{tmp_path}/out")
+        return {path for name in ("warehouse", "price_changes") for path in tmp_path.glob(f"out/{name}/**/*.parquet")}
+
+    assert written() == written() != set()

@@ -10,13 +10,7 @@ from shelfwatch.operators.relational import explode_range, keep_first, lookup
 from shelfwatch.plans import crawl, market, prices, warehouse
 from shelfwatch.shops.modules import ALL_MODULES, MODULES
 from shelfwatch.sources.tables import read_table
-
-
-def executed_plan(rows):
-    """The plan as adaptive execution finally ran it, one operator per line."""
-    rows.collect()
-    plan = rows._jdf.queryExecution().executedPlan().executedPlan().treeString()
-    return [line for line in plan.splitlines() if line.strip()]
+from tests.support import executed_plan
 
 
 def scans(plan, column):
