@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,15 +11,20 @@ from shelfwatch.operators.captures import SHOP_RUN
 from shelfwatch.shops.rules import Takeover
 
 
-def find_routes(captures: DataFrame, takeovers: Mapping[str, Takeover]) -> DataFrame:
+def find_routes(
+    captures: DataFrame, takeovers: Mapping[str, Takeover], confined: Mapping[str, Collection[int]]
+) -> DataFrame:
     """A row for each shop's run that a module claims, with the name of that module as ``taken_by``.
 
-    Of several claims, one that lists the shop goes first, and then the first by name. The markup is
-    searched where it lies, and each task sends one row per shop's run.
+    A module in ``confined`` claims only within the runs given there. Of several claims, one that lists the
+    shop goes first, and then the first by name. The markup is searched where it lies, and each task sends
+    one row per shop's run.
     """
     names, claim = sorted(takeovers, key=lambda name: (not takeovers[name].stores, name)), F.when(F.lit(False), 0)
     for place, takeover in enumerate(takeovers[name] for name in names):
         applies = F.col("module") == takeover.source
+        if names[place] in confined:
+            applies &= F.col("run_id").isin(list(confined[names[place]]))
         if takeover.stores:
             applies &= F.col("store").isin(*takeover.stores)
         if takeover.marker:

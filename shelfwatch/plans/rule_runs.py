@@ -36,6 +36,11 @@ class RuleJob(SnapshotJob):
         runs = run_ids(self.inputs.captures) if left else []
         return units | {unit: basis for unit, basis in left.items() if unit[0] in runs}
 
+    def held_runs(self) -> dict[str, list[int]]:
+        """The runs that each faulty module has loaded. It keeps its shops there, and takes none elsewhere."""
+        filled = [unit for unit, basis in self.recorded().items() if basis.captures] if self.faults else []
+        return {fault: [run_id for run_id, name in filled if name == fault] for fault in self.faults}
+
     def offers(self) -> DataFrame:
         """Also what faulty modules loaded while their rows were sound, which stays until they are mended."""
         return self._loaded_offers().where(F.col("module").isin([*self.faults, *(m.name for m in self.modules)]))
@@ -61,11 +66,12 @@ def rule_table_run(
     rules = checked_rules(spark, read_rules(spark, rules_path) if rules_path else bundled_rules())
     runs = None if runs is None else list(runs)
     inputs, folder = Inputs.read(spark, data_dir, rules.modules, runs), output_folder(spark, output_dir, "snapshot")
+    limit = time_limit or TIME_LIMIT_SECONDS
+    job = RuleJob(inputs, folder, rules.modules, table=table, time_limit=limit, faults=rules.faults)
     with work_folder(spark) as work:
         if rules.takeovers:
-            inputs = replace(inputs, routes=materialize(find_routes(inputs.captures, rules.takeovers), work))
-        limit = time_limit or TIME_LIMIT_SECONDS
-        job = RuleJob(inputs, folder, rules.modules, table=table, time_limit=limit, faults=rules.faults)
+            routes = materialize(find_routes(inputs.captures, rules.takeovers, job.held_runs()), work)
+            job = replace(job, inputs=replace(inputs, routes=routes))
         result = job.run(reload)
     replace_table(spark.createDataFrame(_module_report(rules, result)).coalesce(1), f"{folder}/modules")
     return of_runs(job.offers(), runs)

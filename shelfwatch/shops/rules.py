@@ -137,7 +137,7 @@ class Module:
 class RuleSet:
     """The sound ``modules`` of a table, and the reason why each of the others is faulty.
 
-    ``takeovers`` include those of faulty rows, whose shops thus wait instead of being misread.
+    ``takeovers`` include those of faulty rows, so that what these have loaded isn't loaded again by another.
     """
 
     modules: tuple[Module, ...]
