@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -19,10 +21,18 @@ from shelfwatch.sinks.folders import materialize, output_folder, work_folder
 # A word is a run of anything but ASCII white space, which is all that Java counts as such.
 WORD = r"\S+"
 
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Spark's own batch sizes suit short rows. With a whole text in each row they take hundreds of megabytes a task.
+BATCH_SETTINGS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": 3 << 20,
+    "spark.sql.parquet.columnarReaderBatchSize": 256,
+    "parquet.block.size": 32 << 20,
+}
 
 Keep = Callable[[DataFrame], DataFrame]
 
+_defaults_lock, _defaults_in_use = threading.Lock(), Counter()
+
 
 def word_count(text: str | Column) -> Column:
     """The number of words; 0 for null.
@@ -76,6 +86,24 @@ def map_texts(rows: DataFrame, compute: Callable[[pa.RecordBatch], Sequence], co
     return rows.mapInArrow(compute_batches, columns)
 
 
+@contextmanager
+def session_defaults(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Apply those ``settings`` for which the session has no value, until the last block that needs them ends."""
+    with _defaults_lock:
+        ours = [name for name in settings if _defaults_in_use[id(spark), name] or spark.conf.get(name, None) is None]
+        for name in ours:
+            _defaults_in_use[id(spark), name] += 1
+            spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        with _defaults_lock:
+            for name in ours:
+                _defaults_in_use[id(spark), name] -= 1
+                if not _defaults_in_use[id(spark), name]:
+                    spark.conf.unset(name)
+
+
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Keep]:
     """Yield a function that stores a DataFrame in the shared folder until the block ends.
@@ -83,13 +111,8 @@ def workspace(spark: SparkSession) -> Iterator[Keep]:
     A stored table survives the loss of any executor and is never recomputed, so meanwhile Spark
     is told to free the shuffle files of each step as soon as the step is done.
     """
-    before = spark.conf.get(SHUFFLE_CLEANUP)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
-    try:
-        with work_folder(spark) as work:
-            yield lambda rows: materialize(rows, work)
-    finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
+    with session_defaults(spark, SHUFFLE_CLEANUP), work_folder(spark) as work:
+        yield lambda rows: materialize(rows, work)
 
 
 def stored(rows: DataFrame, label: str) -> DataFrame:
