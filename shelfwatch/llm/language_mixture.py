@@ -1,19 +1,23 @@
 """Language identification for documents that may mix languages, after Lui, Lau and Baldwin (2014).
 
-A language is a distribution of hashed character n-grams, counted over all training texts. They
-give each word a likelihood in each language. Expectation-maximisation then estimates the
-proportions in which a document mixes the languages. Languages join its set in the order of those
-proportions, and the set with the best likelihood after a penalty for each language wins.
+A language is a distribution of hashed character n-grams, counted over all training texts. A text
+is read in *pieces*: its words, with long ones cut up, so that a script without spaces weighs as much
+as it is long. The n-grams give each piece a likelihood in each language. Expectation-maximisation
+then estimates the proportions in which a document mixes the languages. Languages join its set in the
+order of those proportions, and the set with the best likelihood after a penalty for each language wins.
 
 Odd input: a text that is null or has no letter is 'und' with a confidence of 0, and so is every
-text if no language was learned. Training rows with a null language are skipped. Texts are read
-whole. Ties go to the language that sorts first. Every row is judged on its own, repeated ones
-too. Result columns replace input columns of the same name. An empty table gives an empty one.
+text if no language was learned. Training rows with a null language are skipped, and every other
+label is learned, however many there are. Texts are read whole. Ties go to the language that sorts
+first. Every row is judged on its own, repeated ones too. Result columns replace input columns of
+the same name. An empty table gives an empty one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,17 +26,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.llm.arrays import edges_of, framed_code_points, list_sums, ranges, split_words
-from shelfwatch.llm.frames import annotate, map_texts
+from shelfwatch.llm.frames import annotate, map_texts, workspace
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 4
 BUCKET_BITS = 17
-# The model has a row of buckets per language, so this bounds it at 128 MB.
-MAX_LANGUAGES = 256
 # Each language borrows this share of the average language, so that an unseen n-gram doesn't rule it out.
 BORROWED = 0.02
-# No word, such as a name or a typo, counts as more than so many times as likely in one language as in another.
-MAX_WORD_ODDS = 1e4
+# In any language, this share of the pieces are strays from all languages, such as names and typos.
+STRAY_SHARE = 4e-4
+# A word of more bytes is taken for several written together, and cut into pieces of an ordinary word's size.
+WORD_BYTES = 24
+PIECE_BYTES = 6
 EM_STEPS = 8
 # Texts are taken in runs of this many bytes, divided by the number of languages when they are judged.
 TEXT_BYTES = 16 << 20
@@ -40,18 +45,37 @@ TEXT_BYTES = 16 << 20
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The languages in ascending order, and for each the log probability of every n-gram bucket."""
-
-    languages: tuple[str, ...]
-    log_probabilities: np.ndarray
+    """The languages in ascending order, and the n-gram ``buckets`` that each has, cut apart by ``edges``.
 
+    A bucket's gain is the logarithm of how much likelier it is than in a language that merely borrows it.
+    Each stored bucket stands for ``2 ** merged`` neighbouring ones.
+    """
 
-def fit_language_model(training: DataFrame, text: str = "text", language: str = "lang") -> LanguageModel:
-    """Count the n-grams of every labelled text."""
+    languages: tuple[str, ...]
+    edges: np.ndarray
+    buckets: np.ndarray
+    gains: np.ndarray
+    merged: int
+
+    def tables(self) -> Iterator[np.ndarray]:
+        """The gains of all buckets, one language at a time."""
+        for start, end in pairwise(self.edges):
+            table = np.zeros((1 << BUCKET_BITS - self.merged, 1 << self.merged), np.float32)
+            table[self.buckets[start:end]] = self.gains[start:end, None]
+            table[0, 0] = 0
+            yield table.ravel()
+
+
+def fit_language_model(
+    training: DataFrame, text: str = "text", language: str = "lang", max_cells: int = 1 << 23
+) -> LanguageModel:
+    """Count the n-grams of every labelled text.
+
+    The model, which is broadcast, has a cell of eight bytes for each bucket that a language uses. While there
+    are more than ``max_cells``, neighbouring buckets are merged. No language and no n-gram is left out.
+    """
     labelled = training.select(F.col(text).alias("text"), F.col(language).alias("lang")).where("lang IS NOT NULL")
-    languages = sorted(row.lang for row in labelled.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect())
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"{language} has more than {MAX_LANGUAGES} values")
+    languages = sorted(row.lang for row in labelled.select("lang").distinct().collect())
 
     def count(batch: pa.RecordBatch) -> list[np.ndarray]:
         cells, counts = [], []
@@ -60,18 +84,25 @@ def fit_language_model(training: DataFrame, text: str = "text", language: str =
             buckets, edges = _gram_buckets(words.field("values"))
             weights = words.field("counts").to_numpy().astype(np.float64).repeat(np.diff(edges))
             found = sum(np.bincount(row, weights, 1 << BUCKET_BITS) for row in buckets)
+            found[0] = 0
             cells.append(np.flatnonzero(found) + (languages.index(name.as_py()) << BUCKET_BITS))
             counts.append(found[found > 0].astype(np.int64))
         return [np.concatenate(cells), np.concatenate(counts)]
 
-    counted = map_texts(labelled, count, "cell bigint, n bigint", TEXT_BYTES // 2)
-    totals = counted.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros((len(languages), 1 << BUCKET_BITS), np.float32)
-    counts.ravel()[totals["cell"].to_numpy()] = totals["n"].to_numpy()
-    counts[:, 0] = 0
-    shares = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
-    average = shares.sum(axis=0) / max(len(languages), 1)
-    return LanguageModel(tuple(languages), np.log((1 - BORROWED) * shares + BORROWED * average + 1e-12))
+    def added_up(cells: DataFrame, shift: int) -> DataFrame:
+        return cells.groupBy(F.shiftright("cell", shift).alias("cell")).agg(F.sum("n").alias("n"))
+
+    totals, bits = added_up(map_texts(labelled, count, "cell bigint, n bigint", TEXT_BYTES // 2), 0), BUCKET_BITS
+    with workspace(training.sparkSession) as keep:
+        while bits and len(languages) << bits > max_cells and (totals := keep(totals)).count() > max_cells:
+            totals, bits = added_up(totals, 1), bits - 1
+        cells, counts = (column.to_numpy() for column in totals.toArrow().sort_by("cell").columns)
+    owners, buckets = cells >> bits, (cells % (1 << bits)).astype(np.int32)
+    shares = counts / np.bincount(owners, counts)[owners]
+    borrowed = BORROWED * np.bincount(buckets, shares)[buckets] / max(len(languages), 1)
+    gains = np.log1p((1 - BORROWED) * shares / borrowed).astype(np.float32)
+    edges = np.searchsorted(owners, np.arange(len(languages) + 1))
+    return LanguageModel(tuple(languages), edges, buckets, gains, BUCKET_BITS - bits)
 
 
 def identify_languages(
@@ -80,15 +111,15 @@ def identify_languages(
     """Add ``languages`` (pairs of a language and its share, largest first), ``language`` and ``confidence``.
 
     Each language after the first must raise the log likelihood by ``penalty`` plus half the
-    logarithm of the number of words. ``confidence`` is the main language's share of a mixed text,
+    logarithm of the number of pieces. ``confidence`` is the main language's share of a mixed text,
     and its posterior probability against the other languages for a text in one language.
     """
-    table, names = documents.sparkSession.sparkContext.broadcast(model.log_probabilities), model.languages
+    shared, names = documents.sparkSession.sparkContext.broadcast(vars(model)), model.languages
 
     def identify(texts: pa.Array) -> list:
         shares, confidence = np.zeros((len(texts), len(names) + 1)), np.zeros(len(texts))
         if names:
-            likelihoods, edges = _word_likelihoods(texts, table.value)
+            likelihoods, edges = piece_likelihoods(texts, LanguageModel(**shared.value))
             worded = np.flatnonzero(np.diff(edges))
             shares[worded, 1:], confidence[worded] = select_languages(likelihoods, np.diff(edges)[worded], penalty)
         labels, order = pa.array([UNDETERMINED, *names]), np.argsort(-shares, axis=1, kind="stable")
@@ -104,7 +135,7 @@ def identify_languages(
 def select_languages(likelihoods: np.ndarray, lengths: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
     """Each text's shares of the languages, and the confidence in the largest.
 
-    ``likelihoods`` has a row per language and a column per word; each text has ``lengths`` words.
+    ``likelihoods`` has a row per language and a column per piece; each text has ``lengths`` pieces.
     """
     edges, everyone = edges_of(lengths), np.arange(len(lengths))
     alone = list_sums(np.log(likelihoods), edges).astype(np.float64)
@@ -139,17 +170,24 @@ def _maximise(likelihoods: np.ndarray, lengths: np.ndarray, start: np.ndarray) -
     return proportions, list_sums(np.log(mixed), edges)
 
 
-def _word_likelihoods(texts: pa.Array, log_probabilities: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The likelihood of every word with a letter in every language, relative to its best, and the texts' edges."""
+def piece_likelihoods(texts: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
+    """The likelihood of every piece with a letter in every language, up to a factor, and the texts' edges."""
     words, edges = split_words(texts)
     coded = words.dictionary_encode()
     buckets, word_edges = _gram_buckets(coded.dictionary)
-    logs = np.stack([list_sums(sum(map(language.take, buckets)), word_edges) for language in log_probabilities])
+    sizes, codes = pc.binary_length(coded.dictionary).to_numpy(), coded.indices.to_numpy()
+    counts = np.where(sizes > WORD_BYTES, sizes // PIECE_BYTES, 1)
+    starts = word_edges[:-1].repeat(counts) + ranges(0, counts) * (np.diff(word_edges) / counts).repeat(counts)
+    cuts = np.append(starts.astype(np.int64), word_edges[-1])
+
+    logs = np.stack([list_sums(sum(map(table.take, buckets)), cuts) for table in model.tables()])
     # Every letter is counted once for each length of n-gram.
-    likelihoods = np.maximum(np.exp((logs - logs.max(axis=0)) / LONGEST_GRAM), 1 / MAX_WORD_ODDS)
-    codes = coded.indices.to_numpy()
-    lettered = (list_sums(buckets[0], word_edges) > 0)[codes]
-    return likelihoods.take(codes[lettered], axis=1), edges_of(lettered)[edges]
+    likelihoods = np.exp((logs - logs.max(axis=0)) / LONGEST_GRAM)
+    likelihoods += STRAY_SHARE * (likelihoods.mean(axis=0) - likelihoods)
+    lettered = list_sums(buckets[0], cuts) > 0
+    firsts = edges_of(lettered)[edges_of(counts)]
+    counts = np.diff(firsts)[codes]
+    return likelihoods[:, lettered].take(ranges(firsts[codes], counts), axis=1), edges_of(counts)[edges]
 
 
 def _gram_buckets(words: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:

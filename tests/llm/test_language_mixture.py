@@ -1,10 +1,14 @@
 """Proportions and language sets of made-up texts."""
 
+import math
 import random
+from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from shelfwatch.llm.language_mixture import fit_language_model, identify_languages
+from shelfwatch.llm.language_mixture import fit_language_model, identify_languages, piece_likelihoods, select_languages
 from tests.llm.corpus import SYLLABLES, by_id, documents, made_up_words, prose
 
 RNG = random.Random(8)
@@ -43,3 +47,45 @@ def test_texts_without_letters_and_unknown_letters(spark, model):
 def test_nothing_learned(spark):
     texts = documents(spark, ["some text"])
     assert identify_languages(texts, fit_language_model(texts)).first().language == "und"
+
+
+def test_the_chosen_set_is_the_best_of_all_sets(model):
+    def penalised(pieces, chosen):
+        shares = dict.fromkeys(chosen, 1 / len(chosen))
+        for _ in range(50):
+            mixed = [sum(shares[lang] * piece[lang] for lang in chosen) for piece in pieces]
+            shares = {c: sum(shares[c] * p[c] / m for p, m in zip(pieces, mixed)) / len(pieces) for c in chosen}
+        return sum(map(math.log, mixed)) - (len(chosen) - 1) * (12 + math.log(len(pieces)) / 2)
+
+    rng, sets = random.Random(1), [chosen for size in (1, 2, 3) for chosen in combinations(range(3), size)]
+    for _ in range(40):
+        words = [word for lang in SYLLABLES for word in made_up_words(rng, rng.choice([1, 2, 3, 10, 30]), lang)]
+        likelihoods, edges = piece_likelihoods(pa.array([" ".join(words)]), model)
+        shares, _ = select_languages(likelihoods, np.diff(edges), 12)
+        assert tuple(np.flatnonzero(shares[0])) == max(sets, key=lambda one: penalised(likelihoods.T.tolist(), one))
+
+
+def test_a_script_without_spaces_weighs_by_its_length_and_ties_go_to_the_first_name(spark):
+    def unspaced(length):
+        return "".join(chr(RNG.randrange(0x4E00, 0x5000)) for _ in range(length))
+
+    twice = prose(RNG, 200)
+    rows = [{"text": unspaced(5000), "lang": "han"}, {"text": twice, "lang": "twin"}, {"text": twice, "lang": "north"}]
+    texts = [f"{unspaced(5000)} thing anst", f"whered {unspaced(40)} thing anst", f"{prose(RNG, 9)} {unspaced(4)}"]
+    found = by_id(identify_languages(documents(spark, texts), fit_language_model(documents(spark, rows))))
+    assert [found[at]["language"] for at in range(3)] == ["han", "han", "north"]
+    assert found[0]["confidence"] > 0.99
+
+
+@pytest.mark.parametrize("max_cells", [1 << 23, 40_000])
+def test_three_hundred_languages_are_all_learned_within_the_size_of_the_model(spark, max_cells):
+    def written_in(number):
+        letters = [chr(0x4E00 + 3 * number + step) for step in range(3)]
+        return " ".join("".join(rng.choices(letters, k=4)) for _ in range(40))
+
+    rng = random.Random(3)
+    rows = [{"text": written_in(number), "lang": f"l{number}"} for number in range(300)]
+    model = fit_language_model(documents(spark, rows), max_cells=max_cells)
+    found = by_id(identify_languages(documents(spark, list(map(written_in, range(300)))), model))
+    assert len(model.gains) <= max_cells and (model.merged > 0) == (max_cells == 40_000)
+    assert [found[number]["language"] for number in range(300)] == [row["lang"] for row in rows]
