@@ -4,8 +4,8 @@ The kernel of two sentences is the sum of ``string_kernel`` over their distinct
 landmarks turn it into features, so the machine is linear, and a sentence's margin is a sum over
 its words, each of which is compared with the landmarks only once per worker. Marks inside a word
 are dropped and spaced-out letters joined ('i.d.i.o.t', 'i d i o t'); the kernel itself tolerates
-inserted, missing and swapped characters. A text's score comes from its two worst sentences.
-``toxicity_training`` fits the model.
+inserted, missing and swapped characters. A text's score comes from its two worst sentences and its
+worst stretch, so no clean text before or behind it can lower it. ``toxicity_training`` fits the model.
 
 Odd input: a null or wordless text scores as a sentence without words does. Texts are scored
 whole, however long. Every row is scored on its own, repeated ones too. Result columns replace
@@ -28,6 +28,8 @@ from shelfwatch.llm.string_kernel import Landmarks
 TEXT_BYTES = 8 << 20
 # Beyond this margin a sentence is simply clean or toxic.
 MARGIN_REACH = 1.5
+# A stretch is the sentences that start within so many words.
+STRETCH_WORDS = 400
 
 
 @dataclass(frozen=True)
@@ -71,13 +73,15 @@ class Sentences:
 
 
 def text_evidence(sentences: Sentences, margins: np.ndarray, bias: float) -> np.ndarray:
-    """For each text: 1, its two highest margins, and how dense its toxic sentences are, as a logarithm."""
+    """For each text: 1, its two highest margins, and the toxicity that its worst stretch holds, as a logarithm."""
     worst, others = sentences.highest(margins), margins.copy()
     others[worst] = bias
     tops = np.maximum([margins[worst], others[sentences.highest(others)]], bias).clip(-MARGIN_REACH, MARGIN_REACH)
-    toxic = list_sums((margins + 0.5).clip(0, MARGIN_REACH), sentences.text_edges)
-    words = np.diff(sentences.edges[sentences.text_edges])
-    return np.column_stack([np.ones(len(worst)), *tops, np.log1p(200 * toxic / (words + 50))])
+    so_far = np.append(0, (margins - max(bias, -0.5)).clip(0, MARGIN_REACH).cumsum())
+    ends = np.searchsorted(sentences.edges, sentences.edges[:-1] + STRETCH_WORDS)
+    stretches = so_far[np.minimum(ends, sentences.text_edges[1:].repeat(np.diff(sentences.text_edges)))] - so_far[:-1]
+    worst_stretch = np.maximum.reduceat(stretches, sentences.text_edges[:-1])
+    return np.column_stack([np.ones(len(worst)), *tops, np.log1p(worst_stretch)])
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:

@@ -2,7 +2,8 @@
 
 Labelled rows may be single sentences or longer texts. All sentences of a clean text are labelled
 clean. Of a toxic text, those are labelled toxic that have a word typical of toxic texts, and at
-least one. A first machine then corrects these labels and finds the hard clean sentences for a second.
+least one. A first machine then corrects these labels and adds landmarks for a second. Both are
+fitted on every clean sentence of the sample.
 
 Odd input: null labels and ids are skipped, and an id with both labels counts as toxic. Repeated
 rows and near copies count once. Without examples of both kinds, every text gets the share of
@@ -11,6 +12,8 @@ toxic ones, which is 0 without any. Other columns are ignored. Reruns give the s
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -33,9 +36,10 @@ STEM_LENGTH = 5
 # One harmless word, however common, speaks only this much against the stems in it.
 LEAST_VOTE = -10.0
 SKETCH_SIZE = 8
-# Each machine is fitted on so many more clean sentences: first any, then the hardest.
-CLEAN_SENTENCES = 8000
+# Features are kept in memory up to this size. The others are computed again whenever they are needed.
+FEATURE_BYTES = 128 << 20
 NEWTON_STEPS = 30
+STEP_LENGTHS = (1.5, 1, 0.5, 0.2, 0.05)
 
 
 def fit_toxicity_model(
@@ -79,25 +83,23 @@ def fit_on_texts(texts: pa.Array, toxic: np.ndarray, n_landmarks: int, cost: flo
     marked = in_toxic_text & (sentence_suspicion > np.log(len(words)))
     clean = np.flatnonzero(~in_toxic_text)
 
-    def train(chosen: np.ndarray, positive: np.ndarray, ranking: np.ndarray, negative: np.ndarray) -> tuple:
+    def train(chosen: np.ndarray, positive: np.ndarray, ranking: np.ndarray) -> tuple:
         landmarks = Landmarks(words.take(chosen))
-        rows = np.concatenate([np.union1d(np.flatnonzero(positive), sentences.highest(ranking)[toxic]), negative])
+        rows = np.concatenate([np.union1d(np.flatnonzero(positive), sentences.highest(ranking)[toxic]), clean])
         whitening = landmarks.whitening()
-        solution = _fit_machine(_features(sentences, rows, landmarks, whitening), in_toxic_text[rows], cost)
+        solution = fit_machine(SentenceFeatures(sentences, rows, landmarks, whitening), in_toxic_text[rows], cost)
         weights = (whitening @ solution[:-1]).astype(np.float32)
         return weights, float(solution[-1]), landmarks.weigh(words, weights)
 
     suspects = _covering_words(holders[toxic[holders]], held[toxic[holders]], suspicion, n_landmarks * 2 // 3)
     chosen = np.union1d(suspects, _largest(clean_uses, n_landmarks // 9))
-    easy = np.random.default_rng(0).permutation(clean)[:CLEAN_SENTENCES]
-    _, bias, word_weights = train(chosen, marked, sentence_suspicion, easy)
+    _, bias, word_weights = train(chosen, marked, sentence_suspicion)
 
     # Harmless words that resemble insults become landmarks too, so that the two can be told apart.
     margins, confusing = sentences.margins(word_weights, bias), np.maximum(word_weights, 0) ** 2 * np.sqrt(clean_uses)
     confusing[chosen] = -1
     chosen = np.union1d(chosen, _largest(confusing, n_landmarks - len(chosen)))
-    hard = np.union1d(easy, clean[_largest(margins[clean], CLEAN_SENTENCES)])
-    weights, bias, word_weights = train(chosen, marked & (margins > -0.5), margins, hard)
+    weights, bias, word_weights = train(chosen, marked & (margins > -0.5), margins)
 
     calibration = _fit_sigmoid(text_evidence(sentences, sentences.margins(word_weights, bias), bias), toxic)
     return ToxicityModel(tuple(words.take(chosen).to_pylist()), weights, bias, calibration)
@@ -155,34 +157,50 @@ def _covering_words(holders: np.ndarray, held: np.ndarray, suspicion: np.ndarray
     return candidates[np.array(chosen, np.int64)]
 
 
-def _features(sentences: Sentences, rows: np.ndarray, landmarks: Landmarks, whitening: np.ndarray) -> np.ndarray:
-    """The Nyström features of some sentences, and a last one that is always 1."""
-    features, lengths = np.ones((len(rows), whitening.shape[1] + 1), np.float32), np.diff(sentences.edges)[rows]
-    for run in runs_of(lengths, 1 << 14):
-        codes = sentences.codes[ranges(sentences.edges[rows[run]], lengths[run])]
+class SentenceFeatures:
+    """The Nyström features of some sentences, and a last one that is always 1, as runs of rows and their blocks."""
+
+    def __init__(self, sentences: Sentences, rows: np.ndarray, landmarks: Landmarks, whitening: np.ndarray) -> None:
+        self._sentences, self._landmarks, self._whitening = sentences, landmarks, whitening
+        self._starts, self._lengths = sentences.edges[rows], np.diff(sentences.edges)[rows]
+        self.width, self._kept = whitening.shape[1] + 1, {}
+
+    def __iter__(self) -> Iterator[tuple[slice, np.ndarray]]:
+        for run in runs_of(self._lengths, 1 << 14):
+            block = self._kept[run.start] if run.start in self._kept else self._compute(run)
+            if run.stop * block[0].nbytes <= FEATURE_BYTES:
+                self._kept[run.start] = block
+            yield run, block
+
+    def _compute(self, run: slice) -> np.ndarray:
+        codes = self._sentences.codes[ranges(self._starts[run], self._lengths[run])]
         distinct, places = np.unique(codes, return_inverse=True)
-        kernel = landmarks.kernel(sentences.vocabulary.take(distinct))
-        sums = [kernel[own].sum(axis=0) for own in np.split(places, edges_of(lengths[run])[1:-1])]
-        features[run, :-1] = np.stack(sums) @ whitening
-    return features
+        kernel = self._landmarks.kernel(self._sentences.vocabulary.take(distinct))
+        sums = np.stack([kernel[own].sum(axis=0) for own in np.split(places, edges_of(self._lengths[run])[1:-1])])
+        block = np.column_stack([sums @ self._whitening, np.ones(len(sums), np.float32)])
+        return block.astype(np.float16) if np.abs(block).max() < np.finfo(np.float16).max else block
 
 
-def _fit_machine(features: np.ndarray, positive: np.ndarray, cost: float) -> np.ndarray:
+def fit_machine(features: SentenceFeatures, positive: np.ndarray, cost: float) -> np.ndarray:
     """Minimise |w|² / 2 + cost × the squared hinge loss by Newton steps (Keerthi and DeCoste, 2005)."""
-    signs, weights = np.where(positive, 1, -1).astype(np.float32), np.zeros(features.shape[1], np.float32)
+    signs = np.where(positive, 1, -1).astype(np.float32)
+    weights, margins = np.zeros(features.width, np.float32), np.zeros_like(signs)
 
-    def objective(candidate: np.ndarray) -> float:
-        return candidate @ candidate / 2 + cost * (np.maximum(1 - signs * (features @ candidate), 0) ** 2).sum()
+    def objective(point: tuple[np.ndarray, np.ndarray]) -> float:
+        return point[0] @ point[0] / 2 + cost * (np.maximum(1 - signs * point[1], 0) ** 2).sum()
 
     for _ in range(NEWTON_STEPS):
-        inside = signs * (features @ weights) < 1
-        blocks = (features[rows] for rows in np.array_split(np.flatnonzero(inside), 16))
-        curvature = sum(block.T @ block for block in blocks) + np.eye(len(weights)) / (2 * cost)
-        goal = np.linalg.solve(curvature, (signs * inside) @ features)
-        best = min(((weights + step * (goal - weights)).astype(np.float32) for step in (1, 0.5, 0.2)), key=objective)
-        if objective(best) > 0.999 * objective(weights):
+        inside, curvature, pull = signs * margins < 1, np.eye(len(weights)) / (2 * cost), np.zeros(len(weights))
+        for run, block in features:
+            violators = block[inside[run]].astype(np.float32)
+            curvature += violators.T @ violators
+            pull += signs[run][inside[run]] @ violators
+        move = (np.linalg.solve(curvature, pull) - weights).astype(np.float32)
+        change = np.concatenate([block.astype(np.float32) @ move for _, block in features])
+        best = min(((weights + step * move, margins + step * change) for step in STEP_LENGTHS), key=objective)
+        if objective(best) > 0.999 * objective((weights, margins)):
             break
-        weights = best
+        weights, margins = best
     return weights
 
 

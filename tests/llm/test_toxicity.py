@@ -3,15 +3,17 @@
 import math
 import random
 from collections import Counter
-from itertools import combinations
+from functools import cache
+from itertools import accumulate, combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from shelfwatch.llm import toxicity_training
 from shelfwatch.llm.string_kernel import DECAY, MAX_SKIPPED, SHARPNESS, Landmarks
-from shelfwatch.llm.toxicity import score_toxicity
-from shelfwatch.llm.toxicity_training import fit_toxicity_model
+from shelfwatch.llm.toxicity import STRETCH_WORDS, Sentences, score_toxicity
+from shelfwatch.llm.toxicity_training import SentenceFeatures, fit_machine, fit_toxicity_model
 from tests.llm.corpus import INSULTS, by_id, documents, odd_texts, prose, with_words
 
 RNG = random.Random(9)
@@ -33,16 +35,53 @@ def model(spark):
     return fit_toxicity_model(documents(spark, SENTENCES), marks)
 
 
-def test_the_kernel_sums_over_gapped_subsequences():
-    def vector(word):
-        found, framed = Counter(), f" {word} "
-        for places in combinations(range(len(framed)), 3):
-            if (skipped := places[2] - places[0] - 2) <= MAX_SKIPPED:
-                found["".join(framed[at] for at in places)] += DECAY**skipped
-        return {key: weight / math.hypot(*found.values()) for key, weight in found.items()}
+@cache
+def subsequences(word):
+    found, framed = Counter(), f" {word} "
+    for places in combinations(range(len(framed)), 3):
+        if (skipped := places[2] - places[0] - 2) <= MAX_SKIPPED:
+            found["".join(framed[at] for at in places)] += DECAY**skipped
+    return {key: weight / math.hypot(*found.values()) for key, weight in found.items()}
+
+
+def cosine(one, other):
+    one, other = subsequences(one), subsequences(other)
+    return sum(one[key] * other[key] for key in one.keys() & other.keys())
+
+
+def test_scores_equal_a_sum_over_words_and_landmarks(spark, model):
+    @cache
+    def weight(word):
+        return sum(w * cosine(word, mark) ** SHARPNESS for mark, w in zip(model.landmarks, model.weights.tolist()))
+
+    def plain_score(text):
+        sentences = [set(sentence.split()) or {""} for sentence in text.split(".")]
+        margins = [model.bias + sum(map(weight, words)) for words in sentences]
+        tops = [min(max(margin, model.bias, -1.5), 1.5) for margin in sorted(margins, reverse=True)[:2]]
+        starts = [0, *accumulate(map(len, sentences))]
+        amounts = {at: min(max(margin - max(model.bias, -0.5), 0), 1.5) for at, margin in zip(starts, margins)}
+        stretch = max(sum(amounts[at] for at in amounts if 0 <= at - first < STRETCH_WORDS) for first in amounts)
+        return 1 / (1 + math.exp(-np.dot([1, *tops, math.log1p(stretch)], model.calibration)))
+
+    texts = [with_words(RNG, prose(RNG, length), INSULTS[:count]) for length in (1, 9, 120) for count in (0, 1, 4)]
+    assert scores(spark, model, texts) == pytest.approx(list(map(plain_score, texts)), abs=0.01)
 
+
+@pytest.mark.parametrize("room", [0, 1 << 30])
+def test_the_machine_is_the_one_that_gradient_descent_finds_on_all_sentences(monkeypatch, room):
+    monkeypatch.setattr(toxicity_training, "FEATURE_BYTES", room)
+    sentences, landmarks = Sentences(pa.array(SENTENCES)), Landmarks(pa.array([*INSULTS[:3], "thing", "anst"]))
+    features = SentenceFeatures(sentences, sentences.text_edges[:-1], landmarks, landmarks.whitening())
+    rows, signs = np.concatenate([block for _, block in features], dtype=float), np.where(np.arange(900) % 3, -1, 1)
+    weights = np.zeros(rows.shape[1])
+    for _ in range(5000):
+        weights -= 0.001 * (weights - (signs * np.maximum(1 - signs * (rows @ weights), 0)) @ rows)
+    assert fit_machine(features, signs > 0, 0.5) == pytest.approx(weights, abs=0.02)
+
+
+def test_the_kernel_sums_over_gapped_subsequences():
     words = ["dimwit", "dimmwit", "dmwit", "banana", "a", "", "кано"]
-    cosines = [[sum(w * vector(b).get(key, 0) for key, w in vector(a).items()) for b in words] for a in words]
+    cosines = [[cosine(one, other) for other in words] for one in words]
     landmarks = Landmarks(pa.array(words))
     kernel = landmarks.kernel(pa.array(words))
     features = kernel @ landmarks.whitening()
@@ -63,7 +102,13 @@ def test_clean_and_odd_texts_are_left_alone(spark, model):
 def test_insults_at_the_end_of_a_long_text_are_seen(spark, model):
     text = f"{prose(RNG, 5000)} You dimwit. What a blockhead."
     row = score_toxicity(documents(spark, [text]), model).first()
-    assert row.n_toxic_sentences == 2 and row.worst_margin > 0.5
+    assert row.n_toxic_sentences == 2 and row.worst_margin > 0.5 and row.toxicity >= 0.3
+
+
+def test_clean_text_around_a_toxic_one_never_lowers_its_score(spark, model):
+    toxic, padding = SENTENCES[:60:3], prose(RNG, 1500)
+    found = scores(spark, model, [*toxic, *(f"{padding} {text} {padding}" for text in toxic)])
+    assert all(padded >= alone - 1e-9 >= 0.3 for alone, padded in zip(found, found[len(toxic) :]))
 
 
 def test_the_sample_is_bounded_and_labels_of_one_kind_give_a_constant(spark):
