@@ -3,13 +3,14 @@
 Texts and templates are read as shingles of three words, ignoring case and punctuation. Overlapping
 windows of a text get MinHash bands, which retrieve the templates that have a window with an equal
 band. Each hit is then verified: the share of the template's shingles that lie around that place
-must reach the threshold. All of it is built-in expressions in the stage that scans the text; only
-matches and ids are shuffled.
+must reach the threshold, and its key phrases, such as the licence's name and version, must be there
+unchanged. All of it is built-in expressions in the stage that scans the text; only matches and ids
+are shuffled.
 
 Odd input: a text that is null or has fewer than three words has no match. Texts are scanned whole.
-Rows with one id, null too, are one document and each get its matches. Where matches of different
-licences overlap, only those with the highest containment and then the most shingles stay. Other
-columns are ignored. An empty table gives an empty one.
+Rows with one id, null too, are one document and each get its matches. Where the best matches of
+different licences overlap, the one with the most shingles and then the highest containment stays,
+and equally good ones all stay. Other columns are ignored. An empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.llm.frames import bind
-from shelfwatch.llm.license_templates import TEMPLATES
+from shelfwatch.llm.license_templates import PROPRIETARY, TEMPLATES
 from shelfwatch.operators.relational import lookup
 
 SHINGLE_WORDS = 3
@@ -51,11 +52,16 @@ def miss_chance(shingles: Column, threshold: float, rows: int, bands: int) -> Co
 
 
 def scan_licenses(
-    documents: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, threshold: float = 0.8, miss: float = 1e-3
+    documents: DataFrame,
+    templates: Sequence[tuple[str, str]] = TEMPLATES,
+    threshold: float = 0.8,
+    miss: float = 1e-3,
+    fallback: str = PROPRIETARY,
 ) -> DataFrame:
     """``doc_id``, the sorted ``licenses`` found in ``text``, and the best of the ``matches`` for each.
 
-    ``templates`` are pairs of a licence and a notice of at least three words. A match has its
+    ``templates`` are pairs of a licence and a notice of at least three words, with its key phrases in
+    braces. The ``fallback`` licence counts only in a document that has no other. A match has its
     ``license``, ``containment``, ``n_shingles`` and its ``first_word`` and ``last_word``, counted
     from 0. Each template gets bands of two rows if they miss it with a chance of at most ``miss``,
     and else twice as many of one row, which always do.
@@ -71,7 +77,7 @@ def scan_licenses(
         .selectExpr("band", "template", f"start - start % {WINDOW} AS offset")
         .distinct()
     )
-    notices = notices.selectExpr("template", "license", "size(shingles) AS span", "array_distinct(shingles) AS wanted")
+    notices = notices.selectExpr("*", "size(shingles) AS span", "array_distinct(shingles) AS wanted").drop("shingles")
     texts = documents.select("doc_id", _shingles(F.col("text")).alias("shingles"))
     hits = _bands(texts, STRIDE, pairs).join(F.broadcast(index), "band").join(F.broadcast(notices), "template")
 
@@ -83,7 +89,8 @@ def scan_licenses(
         "slice(shingles, skipped + 1, span + 2 * margin) AS excerpt",
         "array_intersect(excerpt, wanted) AS found",
     )
-    matches = around.where(F.size("found") / F.size("wanted") >= threshold).selectExpr(
+    is_match = (F.size("found") / F.size("wanted") >= threshold) & (F.size(F.array_except("keys", "excerpt")) == 0)
+    matches = around.where(is_match).selectExpr(
         "doc_id",
         "license",
         "size(found) / size(wanted) AS containment",
@@ -94,12 +101,12 @@ def scan_licenses(
     best = matches.groupBy("doc_id", "license").agg(
         F.expr(
             """max_by(struct(license, containment, n_shingles, first_word, last_word),
-                      struct(containment, n_shingles, -first_word, -last_word)) AS match"""
+                      struct(n_shingles, containment, -first_word, -last_word)) AS match"""
         )
     )
     found = best.groupBy("doc_id").agg(F.sort_array(F.collect_list("match")).alias("matches"))
-    unbeaten = F.coalesce(F.filter("matches", lambda match: ~_is_beaten(match, F.col("matches"))), F.array())
-    scanned = lookup(documents.select("doc_id"), found, ["doc_id"]).withColumn("matches", unbeaten)
+    unbeaten = F.filter("matches", lambda match: ~_is_beaten(match, F.col("matches"), fallback))
+    scanned = lookup(documents.select("doc_id"), found, ["doc_id"]).withColumn("matches", F.nvl(unbeaten, F.array()))
     return scanned.select("doc_id", F.col("matches.license").alias("licenses"), "matches")
 
 
@@ -107,7 +114,9 @@ def _notices(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataF
     licenses, texts = (F.lit(list(column)) for column in zip(*templates))
     numbered = spark.range(len(templates), numPartitions=1).select(F.col("id").cast("int").alias("template"))
     template = F.col("template")
-    return numbered.select(template, licenses[template].alias("license"), _shingles(texts[template]).alias("shingles"))
+    phrases = F.regexp_extract_all(texts[template], F.lit(r"\{([^{}]*)\}"))
+    keys = F.flatten(F.array_compact(F.transform(phrases, _shingles)))
+    return numbered.withColumns({"license": licenses[template], "shingles": _shingles(texts[template]), "keys": keys})
 
 
 def _shingles(text: Column) -> Column:
@@ -142,12 +151,13 @@ def _bands(rows: DataFrame, stride: int, pairs: int) -> DataFrame:
     return bands.select(*rows.columns, "start", "band", (F.col("kind") == 2).alias("paired"))
 
 
-def _is_beaten(match: Column, matches: Column) -> Column:
+def _is_beaten(match: Column, matches: Column, fallback: str) -> Column:
     def strength(one: Column) -> Column:
-        return F.array(one.containment, one.n_shingles)
+        return F.array(one.n_shingles, one.containment)
 
     def beats(other: Column) -> Column:
         overlaps = (other.first_word <= match.last_word) & (match.first_word <= other.last_word)
-        return overlaps & (strength(other) > strength(match))
+        is_better = (match.license == fallback) | overlaps & (strength(other) > strength(match))
+        return is_better & (other.license != fallback)
 
     return F.exists(matches, beats)

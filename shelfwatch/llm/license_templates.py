@@ -1,52 +1,61 @@
-"""The notices that ``license_scan`` looks for by default."""
+"""The notices that ``license_scan`` looks for by default. Braces mark what tells a notice from its siblings."""
 
-# SPDX identifiers with the customary one-line notices and the standard headers of those licences.
-TEMPLATES = (
-    ("AGPL-3.0", "Licensed under the GNU Affero General Public License, version 3."),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
+PROPRIETARY = "LicenseRef-Proprietary"
+
+# The GNU licences: SPDX identifier, name and version.
+_GNU = (
+    ("AGPL-3.0", "GNU Affero General Public License", "3"),
+    ("GPL-2.0", "GNU General Public License", "2"),
+    ("GPL-3.0", "GNU General Public License", "3"),
+    ("LGPL-2.0", "GNU Library General Public License", "2"),
+    ("LGPL-2.1", "GNU Lesser General Public License", "2.1"),
+    ("LGPL-3.0", "GNU Lesser General Public License", "3"),
+)
+# Their one-line notice and their standard header, with places for the name and the version.
+_GNU_NOTICES = (
+    "{%s, version %s}",
+    """is free software: you can redistribute it and/or modify it under the terms of the {%s} as published by
+    the Free Software Foundation, {either version %s of} the License, or (at your option) any later version.""",
+)
+
+# The Creative Commons licences by their codes, and their versions.
+_COMMONS = {
+    "BY": "Attribution",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-SA": "Attribution-ShareAlike",
+}
+_COMMONS_VERSIONS = ("3.0", "4.0")
+
+# The clauses of the BSD licences.
+_BSD_TWO_CLAUSES = """Redistribution and use in source and binary forms, with or without modification, are permitted
+    provided that the following conditions are met: 1. Redistributions of source code must retain the above
+    copyright notice, this list of conditions and the following disclaimer. 2. Redistributions in binary form
+    must reproduce the above copyright notice, this list of conditions and the following disclaimer in the
+    documentation and/or other materials provided with the distribution."""
+_BSD_THIRD_CLAUSE = """Neither the name of the copyright holder nor the names of its contributors may be used to
+    {endorse or promote} products derived from this software without specific prior written permission."""
+
+# SPDX identifiers with the customary one-line notices and the standard headers of the other licences.
+_OTHERS = (
+    ("Apache-2.0", "Licensed under the {Apache License, Version 2.0}."),
     (
         "Apache-2.0",
-        """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
+        """Licensed under the {Apache License, Version 2.0} (the "License"); you may not use this file except in
         compliance with the License. Unless required by applicable law or agreed to in writing, software
         distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF
         ANY KIND, either express or implied. See the License for the specific language governing permissions
         and limitations under the License.""",
     ),
-    ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
-    ("BSD-3-Clause", "SPDX-License-Identifier: BSD-3-Clause"),
-    (
-        "BSD-3-Clause",
-        """Neither the name of the copyright holder nor the names of its contributors may be used to endorse or
-        promote products derived from this software without specific prior written permission.""",
-    ),
-    ("CC-BY-4.0", "CC BY 4.0"),
-    ("CC-BY-4.0", "Creative Commons Attribution 4.0 International"),
-    ("CC-BY-NC-4.0", "CC BY-NC 4.0"),
-    ("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0 International"),
-    ("CC-BY-NC-SA-4.0", "CC BY-NC-SA 4.0"),
-    ("CC-BY-ND-4.0", "CC BY-ND 4.0"),
-    ("CC-BY-SA-4.0", "CC BY-SA 4.0"),
-    ("CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike 4.0 International"),
+    ("BSD-2-Clause", "Licensed under the {BSD 2-Clause} License."),
+    ("BSD-2-Clause", _BSD_TWO_CLAUSES),
+    ("BSD-3-Clause", "Licensed under the {BSD 3-Clause} License."),
+    ("BSD-3-Clause", f"{_BSD_TWO_CLAUSES} 3. {_BSD_THIRD_CLAUSE}"),
+    ("BSD-3-Clause", _BSD_THIRD_CLAUSE),
     ("CC0-1.0", "CC0 1.0 Universal"),
-    ("GPL-2.0", "GNU General Public License, version 2"),
-    (
-        "GPL-2.0",
-        """This program is free software; you can redistribute it and/or modify it under the terms of the GNU
-        General Public License as published by the Free Software Foundation; either version 2 of the License,
-        or (at your option) any later version.""",
-    ),
-    ("GPL-3.0", "GNU General Public License, version 3"),
-    (
-        "GPL-3.0",
-        """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
-        General Public License as published by the Free Software Foundation, either version 3 of the License,
-        or (at your option) any later version.""",
-    ),
-    ("LGPL-3.0", "GNU Lesser General Public License, version 3"),
-    ("LicenseRef-Proprietary", "All rights reserved."),
     ("MIT", "under the MIT License"),
-    ("MIT", "SPDX-License-Identifier: MIT"),
     (
         "MIT",
         """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
@@ -56,6 +65,24 @@ TEMPLATES = (
         following conditions: The above copyright notice and this permission notice shall be included in all
         copies or substantial portions of the Software.""",
     ),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("MIT-0", "MIT No Attribution"),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the {Mozilla Public License, v. 2.0}."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
 )
+
+_GRANTS = (
+    *((code, notice % (name, version)) for code, name, version in _GNU for notice in _GNU_NOTICES),
+    *(
+        (f"CC-{code}-{version}", f"{{{wording} {version}}}")
+        for code, name in _COMMONS.items()
+        for version in _COMMONS_VERSIONS
+        for wording in (f"CC {code}", f"Creative Commons {name}")
+    ),
+    *_OTHERS,
+)
+
+TEMPLATES = (
+    *_GRANTS,
+    *((code, f"{{SPDX-License-Identifier: {code}}}") for code in sorted(dict(_GRANTS))),
+    (PROPRIETARY, "All rights reserved."),
+)

@@ -1,6 +1,7 @@
 """Notices planted in made-up prose, at every alignment with the windows."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -38,12 +39,68 @@ def test_containment_decides_on_edited_notices(spark):
 def test_several_licences_and_none(spark):
     words = LONG_MIT.split()
     scattered = " ".join(planted(" ".join(words[at : at + 12]), 150) for at in range(0, len(words), 10))
-    texts = [planted("All rights reserved. Released under the MIT License.", 9), scattered, *odd_texts()]
+    texts = [planted("Text: CC BY 4.0. Code: released under the MIT License.", 9), scattered, *odd_texts()]
     rows = by_id(scan_licenses(documents(spark, texts)))
     found = {at: row["licenses"] for at, row in rows.items() if row["licenses"]}
-    assert found == {0: ["LicenseRef-Proprietary", "MIT"]}
+    assert found == {0: ["CC-BY-4.0", "MIT"]}
 
 
 @pytest.mark.parametrize("miss", [1e-2, 1e-3, 1e-6])
 def test_bands_of_one_row_meet_the_bound_for_every_length(spark, miss):
     assert spark.range(1, 500).select(F.max(miss_chance(F.col("id"), 0.8, 1, 2 * hash_pairs(miss)))).first()[0] <= miss
+
+
+def test_siblings_are_told_apart_and_a_grant_outranks_reserved_rights(spark):
+    header = """This library is free software; you can redistribute it and/or modify it under the terms of the GNU
+        {}General Public License as published by the Free Software Foundation; either version {} of the License,
+        or (at your option) any later version.""".format
+    three_clauses = max((notice for name, notice in TEMPLATES if name == "BSD-3-Clause"), key=len)
+    bsd = f"Copyright 2001 Acme. All rights reserved. {three_clauses.replace('the copyright holder', 'Acme')}"
+    cases = {
+        header("", 3): ["GPL-3.0"],
+        header("", 2): ["GPL-2.0"],
+        header("", 1): [],
+        header("Affero ", 3): ["AGPL-3.0"],
+        header("Lesser ", 3): ["LGPL-3.0"],
+        header("Lesser ", 2.1): ["LGPL-2.1"],
+        "GNU Lesser General Public License, version 2.1": ["LGPL-2.1"],
+        "Licensed under the Apache License, Version 2.1.": [],
+        "SPDX-License-Identifier: MIT-0": ["MIT-0"],
+        "SPDX-License-Identifier: GPL-3.0-or-later": ["GPL-3.0"],
+        "CC BY-NC-ND 4.0": ["CC-BY-NC-ND-4.0"],
+        "All rights reserved.": ["LicenseRef-Proprietary"],
+        bsd: ["BSD-3-Clause"],
+        bsd.partition(" 3. ")[0]: ["BSD-2-Clause"],
+    }
+    rows = by_id(scan_licenses(documents(spark, [planted(notice, 8) for notice in cases])))
+    assert {notice: rows[at]["licenses"] for at, notice in enumerate(cases)} == cases
+
+
+def test_equally_good_matches_in_one_place_all_stay(spark):
+    templates = [("B", "free for all to use"), ("A", "Free for all to use!"), ("Shorter", "free for all")]
+    assert scan_licenses(documents(spark, [planted("free for all to use", 4)]), templates).first().licenses == ["A", "B"]
+
+
+def test_edited_notices_are_found_as_by_containment_at_every_offset(spark):
+    def shingles(text):
+        words = re.findall(r"[^\W_]+", text.lower())
+        return list(zip(words, words[1:], words[2:]))
+
+    def holds(text, notice, margin):
+        own, wanted = shingles(text), set(shingles(notice))
+        keys = {key for phrase in re.findall(r"\{(.*?)\}", notice) for key in shingles(phrase)}
+        windows = (set(own[at : at + len(shingles(notice)) + margin]) for at in range(len(own)))
+        return any(keys <= window and len(wanted & window) >= 0.8 * len(wanted) for window in windows)
+
+    def edited(notice):
+        changes = ([word] if rng.random() > 0.05 else rng.choice([[], ["x"], [word, "x"]]) for word in notice.split())
+        return planted(" ".join(word for change in changes for word in change), rng.randrange(30))
+
+    rng, templates = random.Random(2), [pair for pair in TEMPLATES if len(pair[1]) > 70 and pair[0] != "BSD-2-Clause"]
+    cases = [(name, notice, edited(notice)) for name, notice in templates for _ in range(25)]
+    rows = by_id(scan_licenses(documents(spark, [text for _, _, text in cases]), templates))
+    hits = [name in rows[at]["licenses"] for at, (name, notice, text) in enumerate(cases) if holds(text, notice, 6)]
+    assert len(hits) > 150 and sum(hits) >= 0.99 * len(hits)
+    for at, (_, _, text) in enumerate(cases):
+        for found in rows[at]["licenses"]:
+            assert any(holds(text, notice, 70) for name, notice in templates if name == found)

@@ -196,4 +196,6 @@ def test_license_lines_are_found_and_nothing_else(result, sample_dir):
     rows = by_id(result(queries.document_licenses, "sample"))
     for document in load(sample_dir, "documents"):
         text = " ".join(document["text"].lower().split())
-        assert rows[document["doc_id"]]["licenses"] == [name for name, mark in marks.items() if mark in text]
+        named = [name for name, mark in marks.items() if mark in text]
+        grants = [name for name in named if name != "LicenseRef-Proprietary"]
+        assert rows[document["doc_id"]]["licenses"] == (grants or named)
