@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,21 +45,39 @@ NAVIGATION_LABELS = (
     "skip to content",
 )
 
-# Wording of the notices that sites put on every page.
-BOILERPLATE_PHRASES = (
+# Wording that only the notices on every page of a site have, in English, French, German and Spanish.
+NOTICE_PHRASES = (
     "all rights reserved",
-    "cookie policy",
+    "alle rechte vorbehalten",
+    "derechos reservados",
     "enable javascript",
     "follow us on",
     "lorem ipsum",
-    "privacy policy",
     "subscribe to our newsletter",
+    "tous droits réservés",
+)
+
+# What notices are about, in the same languages. Prose may speak of these things too.
+NOTICE_TOPICS = (
+    "cookie policy",
+    "datenschutzerklärung",
+    "política de privacidad",
+    "politique de confidentialité",
+    "privacy policy",
     "terms of service",
     "terms of use",
     "use cookies",
     "uses cookies",
+    "utilise des cookies",
+    "utiliza cookies",
+    "verwendet cookies",
 )
 
+# Words by which a site speaks of itself or to its reader, in the same languages.
+SITE_VOICE = r"\b(?:we|our|you|your|site|website|nous|notre|vous|wir|unsere[rn]?|nuestra|sitio|usted)\b"
+COPYRIGHT = r"©|(?:copyright|\(c\))\W{0,5}(?:19|20)\d\d"
+LINK = r"://|\bwww\.|\w@\w+\."
+
 
 @dataclass(frozen=True)
 class LineRules:
@@ -65,7 +85,9 @@ class LineRules:
 
     * navigation: the line is just a link label, or has two or more menu separators and at least
       one for every ``words_per_separator`` words;
-    * boilerplate: it has a notice's wording and is no longer than ``notice_chars``, as notices are;
+    * boilerplate: it is no longer than ``notice_chars``, and has one of the ``phrases`` or a copyright mark,
+      or one of the ``topics`` in a site's own voice or in a notice's form, or has that form and is the first or
+      last of several lines. The form is a link, or more than ``formal_share`` of capitals and digits;
     * punctuation: it neither ends a sentence nor holds two, or has two or more runs of marks such
       as ``!!`` or ``###`` and at least one for every ``words_per_mark_run`` words.
     """
@@ -74,13 +96,15 @@ class LineRules:
     words_per_separator: int = 5
     words_per_mark_run: int = 5
     notice_chars: int = 300
+    formal_share: float = 0.4
     labels: Sequence[str] = NAVIGATION_LABELS
-    phrases: Sequence[str] = BOILERPLATE_PHRASES
+    phrases: Sequence[str] = NOTICE_PHRASES
+    topics: Sequence[str] = NOTICE_TOPICS
 
-    def first_failed(self, line: Column) -> Column:
+    def first_failed(self, line: Column, at_edge: Column) -> Column:
         """The name of the first rule that ``line`` fails, or null."""
         is_label = line.rlike(rf"(?iu)\A[^\p{{L}}]*+{_any_of(self.labels)}[^\p{{L}}]*+\z")
-        is_notice = (F.length(line) <= self.notice_chars) & line.rlike(f"(?iu){_any_of(self.phrases)}")
+        is_notice = (F.length(line) <= self.notice_chars) & self._is_notice(line, at_edge)
         is_prose = line.rlike(rf"(?s)\A.*{SENTENCE_END}\s*+\z") | (_count(line, rf"{SENTENCE_END}(?:\s|\z)") >= 2)
 
         def judge(has_marks: Column) -> Column:
@@ -91,6 +115,14 @@ class LineRules:
 
         return bind(line.rlike(ANY_MARK), judge)
 
+    def _is_notice(self, line: Column, at_edge: Column) -> Column:
+        def judge(lowered: Column) -> Column:
+            has_form = lowered.rlike(LINK) | (_count(line, r"[\p{Lu}0-9]") > self.formal_share * F.length(line))
+            by_form = F.when(_has_any(lowered, self.topics), lowered.rlike(SITE_VOICE) | has_form)
+            return _has_any(lowered, self.phrases) | lowered.rlike(COPYRIGHT) | by_form.otherwise(at_edge & has_form)
+
+        return bind(F.lower(line), judge)
+
 
 def clean_lines(documents: DataFrame, rules: LineRules = LineRules(), text: str = "text") -> DataFrame:
     """Add ``clean_text``, the lines that each rule removed, ``lost_share`` and ``accepted``.
@@ -113,10 +145,14 @@ def clean_lines(documents: DataFrame, rules: LineRules = LineRules(), text: str
             ((left > 0) & (total - left <= total * rules.max_loss)).alias("accepted"),
         )
 
-    judged = F.transform(
-        _worded_lines(F.col(text)), lambda line: F.struct(line.alias("text"), rules.first_failed(line).alias("failed"))
-    )
-    return with_fields(documents, bind(judged, summarise))
+    def judge(lines: Column) -> Column:
+        def with_verdict(line: Column, place: Column) -> Column:
+            at_edge = (place == 0) != (place == F.size(lines) - 1)
+            return F.struct(line.alias("text"), rules.first_failed(line, at_edge).alias("failed"))
+
+        return F.transform(lines, with_verdict)
+
+    return with_fields(documents, bind(bind(_worded_lines(F.col(text)), judge), summarise))
 
 
 def text_statistics(documents: DataFrame, text: str = "text") -> DataFrame:
@@ -177,6 +213,10 @@ def _is_crowded(line: Column, pattern: str, words_each: int) -> Column:
     return bind(_count(line, pattern), lambda found: (found >= 2) & (found * words_each >= word_count(line)))
 
 
+def _has_any(lowered: Column, phrases: Sequence[str]) -> Column:
+    return reduce(or_, (lowered.contains(phrase.lower()) for phrase in phrases), F.lit(False))
+
+
 def _any_of(phrases: Sequence[str]) -> str:
     """A pattern for any of the literal ``phrases``; it matches nothing if there are none."""
     return "(?:" + ("|".join(rf"\Q{phrase}\E" for phrase in phrases) or "(?!)") + ")"
