@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shelfwatch.llm.source_mixing import apply_mix, cycled_weights, plan_mix
 from tests.support import assert_same_rows, grouped, rows_of
@@ -36,3 +37,23 @@ def test_documents_are_drawn_as_often_as_their_probabilities_say(spark):
 def test_weights_cycle_by_code_point_with_null_last(spark):
     documents = spark.createDataFrame([(name,) for name in ("é", None, "a", "B", "a")], "source string")
     assert dict(cycled_weights(documents, (5, 2, 1)).collect()) == {"B": 5, "a": 2, "é": 1, None: 5}
+
+
+def test_the_sample_is_the_head_of_the_pareto_ranking(spark):
+    documents = spark.range(600).selectExpr("id AS doc_id", "string(id % 3) AS source", "1 + id * id % 997 AS size")
+    documents = documents.withColumn("hash", F.xxhash64(F.lit(0), "doc_id", "size"))
+    for own in grouped(mix(documents, {"0": 5.0, "1": 2.0, "2": 1.0}), "source").values():
+        whole, rest = divmod(own[0]["target"], sum(row["size"] for row in own))
+        low, high = 0, 1
+        for _ in range(60):
+            level = (low + high) / 2
+            too_few = sum(row["size"] * min(level * row["size"] ** 0.5, 1) for row in own) < rest
+            low, high = (level, high) if too_few else (low, level)
+
+        def rank(row):
+            draw, chance = row["hash"] % 2**64 / 2**64, min(level * row["size"] ** 0.5, 1)
+            return draw / (1 - draw) * (1 - chance) / chance
+
+        ranked = sorted(own, key=rank)
+        count = min(range(len(own) + 1), key=lambda head: abs(sum(row["size"] for row in ranked[:head]) - rest))
+        assert [row["copies"] for row in ranked] == [whole + (place < count) for place in range(len(own))]
