@@ -1,8 +1,8 @@
 """Exact top-k search with a KD-tree per shard.
 
-The vectors are dealt to shards and the queries to blocks, both of bounded size, and a task
-searches one shard for one block. Each block first searches a single shard. The k-th score found
-there goes with the query to all other shards, whose trees skip every box that can't reach it.
+The vectors are dealt to shards of a bounded number of bytes, and each shard's tree is built and stored
+once. Blocks of queries then stream past the trees. Each block first searches a single shard. The k-th
+score found there goes with the query to all shards, whose trees skip every box that can't reach it.
 
 Odd input: a row takes no part if its id or vector is null, or a component is null or not finite.
 Shorter vectors are padded with zeros. Ties go to the smaller id. Rows that repeat an id count
@@ -13,16 +13,18 @@ columns are ignored, and an empty table on either side gives an empty result.
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from shelfwatch.llm.arrays import owners_of, ranges, unpack_lists
-from shelfwatch.llm.frames import arrow_schema, stored, workspace
-from shelfwatch.llm.vectors import is_finite
+from shelfwatch.llm.arrays import edges_of
+from shelfwatch.llm.frames import stored, workspace
+from shelfwatch.llm.shard_search import BLOCK_ROWS, SHARD_BYTES, Arrays, ShardIndexes, plan_shards
+from shelfwatch.llm.vectors import HIGHEST, LOWEST, is_finite, matrix_of
 from shelfwatch.operators.relational import keep_first
 
 METRICS = ("inner_product", "euclidean")
@@ -36,9 +38,9 @@ def top_k(
     k: int,
     metric: str = "inner_product",
     exclude_self: bool = True,
-    shard_rows: int = 8192,
-    block_rows: int = 4096,
-    leaf_rows: int = 128,
+    shard_bytes: int = SHARD_BYTES,
+    block_rows: int = BLOCK_ROWS,
+    leaf_rows: int = 512,
 ) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` best vectors.
 
@@ -51,61 +53,70 @@ def top_k(
     integral = all(isinstance(t.schema["embedding"].dataType.elementType, IntegralType) for t in (vectors, queries))
     number = "bigint" if integral else "double"
     columns = f"query_id bigint, vec_id bigint, score {number}"
-    schema = arrow_schema(columns)
-
-    def search_tile(shard: pa.Table, block: pa.Table) -> pa.Table:
-        if not len(shard) or not len(block):
-            return schema.empty_table()
-        points, asked = _matrices(shard["embedding"], block["embedding"])
-        query_ids = block["vec_id"].to_numpy()
-        floors = block["floor"].fill_null(0).to_numpy().astype(points.dtype)
-        floors[block["floor"].is_null().to_numpy()] = -np.inf
-        tree = KdTree(points, shard["vec_id"].to_numpy(), metric, leaf_rows)
-        rows, ids, scores = tree.search(asked, k, floors, query_ids if exclude_self else None)
-        scores = scores.clip(-(2**63), 2**63 - 1).astype(np.int64) if integral else scores.astype(np.float64)
-        return pa.table([query_ids[rows], ids, scores], schema=schema)
 
     with workspace(vectors.sparkSession) as keep:
         vectors, queries = keep(_usable(vectors, number)), keep(_usable(queries, number))
-        shards, blocks = 1 + vectors.count() // shard_rows, 1 + queries.count() // block_rows
-        points = vectors.select("*", _one_of(shards, "shard"), _each_of(blocks, "block"))
-
-        def search(asking: DataFrame, tiles: Column) -> DataFrame:
-            asking = asking.select("*", _each_of(shards, "shard"), _one_of(blocks, "block"))
-            shard, block = (side.where(tiles).groupBy("shard", "block") for side in (points, asking))
-            return shard.cogroup(block).applyInArrow(search_tile, columns)
-
-        is_first = F.col("shard") == F.col("block") % shards
-        first = keep(search(queries.withColumn("floor", F.lit(None).cast(number)), is_first))
+        shards, width = plan_shards(vectors.union(queries), shard_bytes)
+
+        def build_tree(shard: pa.Table) -> Arrays:
+            return split_points(matrix_of(shard["embedding"], width), shard["vec_id"].to_numpy(), leaf_rows)
+
+        def search_tree(tree: Arrays, block: pa.RecordBatch) -> list[np.ndarray]:
+            asked, query_ids = matrix_of(block["embedding"], width), block["vec_id"].to_numpy()
+            kind = _wide_enough(asked, tree["lows"][1], tree["highs"][1])
+            tree |= {name: tree[name].astype(kind, copy=False) for name in ("points", "lows", "highs")}
+            floors = block["floor"].fill_null(0).to_numpy().astype(kind)
+            floors[np.array(block["floor"].is_null())] = -np.inf
+            own_ids = query_ids if exclude_self else None
+            rows, ids, scores = KdTree(**tree, metric=metric).search(asked.astype(kind), k, floors, own_ids)
+            scores = scores.clip(LOWEST, HIGHEST).astype(np.int64) if integral else scores.astype(np.float64)
+            return [query_ids[rows], ids, scores]
+
+        trees = ShardIndexes.build(vectors, shards, build_tree, keep)
+        unaided = queries.withColumn("floor", F.lit(None).cast(number))
+        first = trees.search(unaided, search_tree, columns, block_rows, everywhere=False)
         floors = first.groupBy(F.col("query_id").alias("vec_id")).agg(
             F.when(F.count("*") == k, F.min("score")).alias("floor")
         )
-        found = first.union(search(queries.join(floors, "vec_id", "left"), ~is_first))
+        found = trees.search(keep(queries.join(floors, "vec_id", "left")), search_tree, columns, block_rows)
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
         return stored(found.select("query_id", rank.alias("rank"), "vec_id", "score").where(f"rank <= {k}"), "top_k")
 
 
+def split_points(points: np.ndarray, ids: np.ndarray, leaf_rows: int) -> Arrays:
+    """The arrays of a ``KdTree``. Splitting by position keeps it balanced however many points are equal."""
+    leaves = 1 << max(0, math.ceil(math.log2(len(points) / max(leaf_rows, 2))))
+    lows, highs = np.zeros((2, 2 * leaves, points.shape[1]), points.dtype)
+    members = {1: np.arange(len(points))}
+    for node in range(1, 2 * leaves):
+        inside = points[members[node]]
+        lows[node], highs[node] = inside.min(axis=0), inside.max(axis=0)
+        if node < leaves:
+            half, axis = len(inside) // 2, np.argmax(highs[node] / 2 - lows[node] / 2)
+            ordered = members.pop(node)[np.argpartition(inside[:, axis], half)]
+            members[2 * node], members[2 * node + 1] = ordered[:half], ordered[half:]
+    order, edges = np.concatenate(list(members.values())), edges_of(list(map(len, members.values())))
+    return {"points": points[order], "ids": ids[order], "edges": edges, "lows": lows, "highs": highs}
+
+
+@dataclass
 class KdTree:
-    """Points split at the median of their widest axis, with a tight box around every node.
+    """Points split at the median of their widest axis, with a tight box from ``lows`` to ``highs`` around every node.
 
-    Node 1 is the root and node ``n`` has the children ``2n`` and ``2n + 1``. Splitting by position
-    keeps the tree balanced however many points are equal.
+    Node 1 is the root and node ``n`` has the children ``2n`` and ``2n + 1``. ``edges`` cut the points into the leaves.
     """
 
-    def __init__(self, points: np.ndarray, ids: np.ndarray, metric: str, leaf_rows: int) -> None:
-        self.metric = metric
-        self.leaves = 1 << max(0, math.ceil(math.log2(len(points) / max(leaf_rows, 2))))
-        self.lows, self.highs = np.zeros((2, 2 * self.leaves, points.shape[1]), points.dtype)
-        self.leaves_scored = 0
-        members = {1: np.arange(len(points))}
-        for node in range(1, 2 * self.leaves):
-            inside = points[members[node]]
-            self.lows[node], self.highs[node] = inside.min(axis=0), inside.max(axis=0)
-            if node < self.leaves:
-                half, axis = len(inside) // 2, np.argmax(self.highs[node] - self.lows[node])
-                ordered = members.pop(node)[np.argpartition(inside[:, axis], half)]
-                members[2 * node], members[2 * node + 1] = ordered[:half], ordered[half:]
-        self.contents = {leaf: (points[rows], ids[rows]) for leaf, rows in members.items()}
+    points: np.ndarray
+    ids: np.ndarray
+    edges: np.ndarray
+    lows: np.ndarray
+    highs: np.ndarray
+    metric: str
+    leaves_scored: int = 0
+
+    @property
+    def leaves(self) -> int:
+        return len(self.edges) - 1
 
     def search(
         self, queries: np.ndarray, k: int, floors: np.ndarray, own_ids: np.ndarray | None = None
@@ -132,8 +143,8 @@ class KdTree:
                 frontier[rows, children] = self._bounds(queries[rows], children)
             hits = []
             for leaf in np.unique(nodes[active & (nodes >= self.leaves)]):
-                rows, (points, names) = np.flatnonzero(active & (nodes == leaf)), self.contents[leaf]
-                found = self._scores(queries[rows], points)
+                rows, inside = np.flatnonzero(active & (nodes == leaf)), slice(*self.edges[leaf - self.leaves :][:2])
+                names, found = self.ids[inside], self._scores(queries[rows], self.points[inside])
                 allowed = True if own_ids is None else names != own_ids[rows, None]
                 at, point = np.nonzero((found >= needed[rows, None]) & allowed)
                 hits.append((rows[at], names[point], found[at, point]))
@@ -166,26 +177,12 @@ def _merge(ids: np.ndarray, scores: np.ndarray, rows: np.ndarray, new_ids: np.nd
     ids[touched], scores[touched] = all_ids[best], all_scores[best]
 
 
-def _matrices(*columns: pa.ChunkedArray) -> list[np.ndarray]:
-    """Vectors as matrices of one width, in a type wide enough to keep integer scores exact."""
-    unpacked = [unpack_lists(column) for column in columns]
-    width = max(np.diff(edges).max(initial=1) for _, edges in unpacked)
-    largest = max(np.abs(values.astype(np.float64)).max(initial=0) for values, _ in unpacked)
-    kind = np.float64 if 2 * largest * math.sqrt(width) < 2**26 else np.longdouble
-    matrices = [np.zeros((len(edges) - 1, width), kind) for _, edges in unpacked]
-    for matrix, (values, edges) in zip(matrices, unpacked):
-        matrix[owners_of(edges), ranges(0, np.diff(edges))] = values
-    return matrices
+def _wide_enough(*arrays: np.ndarray) -> type:
+    """A type in which the scores of integer vectors with such components are exact."""
+    largest = max(np.abs(values.astype(np.float64)).max(initial=0) for values in arrays)
+    return np.float64 if 2 * largest * math.sqrt(arrays[0].shape[-1]) < 2**26 else np.longdouble
 
 
 def _usable(rows: DataFrame, number: str) -> DataFrame:
     rows = rows.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast(f"array<{number}>"))
     return keep_first(rows.where(F.col("vec_id").isNotNull() & is_finite("embedding")), ["vec_id"], ["embedding"])
-
-
-def _one_of(count: int, name: str) -> Column:
-    return F.pmod(F.xxhash64("vec_id", F.lit(name)), F.lit(count)).cast("int").alias(name)
-
-
-def _each_of(count: int, name: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(count - 1))).alias(name)

@@ -51,8 +51,12 @@ class ShardIndexes:
         search: Callable[[Arrays, pa.RecordBatch], Sequence],
         columns: str,
         block_rows: int = BLOCK_ROWS,
+        everywhere: bool = True,
     ) -> DataFrame:
-        """The ``columns`` that ``search`` finds for every index and every block of the stored table ``queries``."""
+        """The ``columns`` that ``search`` finds for every index and every block of the stored table ``queries``.
+
+        Unless it is to go ``everywhere``, each block visits a single shard.
+        """
         schema = arrow_schema(columns)
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,7 +78,8 @@ class ShardIndexes:
                         yield pa.record_batch(list(search(index, block)), schema=schema)
 
         blocks = queries.repartition(1 + queries.count() // block_rows).mapInArrow(pack, "payload binary")
-        copies = blocks.selectExpr(f"explode(sequence(0, {self.shards - 1}))", "true", "payload")
+        each, one = f"explode(sequence(0, {self.shards - 1}))", f"pmod(hash(payload), {self.shards})"
+        copies = blocks.selectExpr(each if everywhere else one, "true", "payload")
         both = self.table.selectExpr("shard", "false AS is_block", "payload").union(copies)
         in_turn = both.repartitionById(self.shards, "shard").sortWithinPartitions("shard", "is_block")
         return in_turn.mapInArrow(search_all, columns)

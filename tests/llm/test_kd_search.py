@@ -3,7 +3,8 @@
 import numpy as np
 import pytest
 
-from shelfwatch.llm.kd_search import KdTree, top_k
+from shelfwatch.llm import kd_search
+from shelfwatch.llm.kd_search import KdTree, split_points, top_k
 
 
 def table(spark, vectors, number="bigint"):
@@ -20,14 +21,14 @@ def test_many_shards_and_blocks_with_ties_and_copies(spark, metric):
         others = [other for other in np.argsort(-scores[query], kind="stable").tolist() if other != query]
         expected += [(query, rank, other, scores[query, other]) for rank, other in enumerate(others[:5], 1)]
     vectors = table(spark, points.tolist())
-    found = top_k(vectors, vectors.where("vec_id % 10 = 0"), 5, metric, shard_rows=90, block_rows=25, leaf_rows=4)
+    found = top_k(vectors, vectors.where("vec_id % 10 = 0"), 5, metric, shard_bytes=4500, block_rows=25, leaf_rows=4)
     assert sorted(map(tuple, found.collect())) == expected
 
 
 def test_few_ragged_and_huge_vectors(spark):
     big = 2**30 + 1
     vectors = table(spark, [[big, 1], [big], [big, 1, 9], [], None, [1, None]])
-    found = top_k(vectors, vectors.where("vec_id = 0"), 5, shard_rows=2)
+    found = top_k(vectors, vectors.where("vec_id = 0"), 5, shard_bytes=80)
     assert sorted(map(tuple, found.collect())) == [(0, 1, 2, big * big + 1), (0, 2, 1, big * big), (0, 3, 3, 0)]
 
 
@@ -39,8 +40,19 @@ def test_real_numbers_and_a_query_that_may_find_itself(spark):
 
 def test_boxes_and_floors_prune():
     rng = np.random.default_rng(6)
-    tree, queries = KdTree(rng.random((4096, 3)), np.arange(4096), "euclidean", 16), rng.random((50, 3))
+    tree = KdTree(**split_points(rng.random((4096, 3)), np.arange(4096), 16), metric="euclidean")
+    queries = rng.random((50, 3))
     tree.search(queries, 5, np.full(50, -np.inf))
     unaided, tree.leaves_scored = tree.leaves_scored, 0
     tree.search(queries, 5, np.full(50, -1e-4))
     assert tree.leaves_scored < unaided / 2 and unaided < 0.05 * 50 * tree.leaves
+
+
+def test_each_vector_enters_one_tree_however_many_blocks_ask(spark, monkeypatch):
+    def counting(points, ids, leaf_rows):
+        indexed.add(len(points))
+        return split_points(points, ids, leaf_rows)
+
+    indexed, vectors = spark.sparkContext.accumulator(0), table(spark, [[at % 7, at] for at in range(100)])
+    monkeypatch.setattr(kd_search, "split_points", counting)
+    assert top_k(vectors, vectors, 1, shard_bytes=2000, block_rows=20).count() == indexed.value == 100
