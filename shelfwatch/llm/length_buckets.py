@@ -7,7 +7,8 @@ reproducibly and dealt to batches that fill the token budget.
 
 Odd input: a document whose length is null or not positive gets one row of 0 tokens and no bucket
 or batch. Rows with the same id and length are numbered as copies and all packed; a null id is an
-id. Other columns are ignored. An empty table gives an empty one. Reruns agree.
+id. Of equally cheap bucket sets the one with the shorter lengths wins, compared from the longest down.
+Other columns are ignored. An empty table gives an empty one. Reruns agree.
 """
 
 from __future__ import annotations

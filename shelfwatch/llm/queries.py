@@ -17,13 +17,13 @@ from shelfwatch.llm.hard_negatives import mine_hard_negatives
 from shelfwatch.llm.jaccard_join import jaccard_components
 from shelfwatch.llm.kd_search import top_k
 from shelfwatch.llm.language_mixture import fit_language_model, identify_languages
-from shelfwatch.llm.length_buckets import bucket_batches
 from shelfwatch.llm.license_scan import scan_licenses
 from shelfwatch.llm.line_quality import clean_lines, text_statistics
 from shelfwatch.llm.ring_sharding import Ring, write_shards
 from shelfwatch.llm.source_mixing import apply_mix, cycled_weights, plan_mix
+from shelfwatch.llm.token_batches import token_sequences
 from shelfwatch.llm.token_store import read_token_store, write_token_store
-from shelfwatch.llm.tokenizing import TextEncoder, count_tokens, tokenizer_path
+from shelfwatch.llm.tokenizing import TextEncoder, tokenizer_path
 from shelfwatch.llm.toxicity import score_toxicity
 from shelfwatch.llm.toxicity_training import fit_toxicity_model
 from shelfwatch.llm.vectors import quantized
@@ -135,8 +135,8 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_batches(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Cut all documents into sequences of tokens and batch them with the least padding."""
-    return bucket_batches(count_tokens(_documents(spark, data_dir), word_encoder(tokenizer_dir)))
+    """Cut all documents into sequences of token ids and batch them with the least padding."""
+    return token_sequences(_documents(spark, data_dir), word_encoder(tokenizer_dir))
 
 
 def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

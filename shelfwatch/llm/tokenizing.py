@@ -76,7 +76,18 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return str(Path(folder or os.environ["TOKENIZER_DIR"], name))
 
 
-def count_tokens(documents: DataFrame, encoder: TextEncoder, text: str = "text") -> DataFrame:
-    """Add ``n_tokens``, the end id included. Nothing is shuffled."""
+def encode_texts(documents: DataFrame, encoder: TextEncoder, text: str = "text") -> DataFrame:
+    """Add ``n_tokens`` and ``ids``, the bytes of that many of the encoder's ``id_type``. Nothing is shuffled.
+
+    Equal texts that lie together, as the copies in a mix do, are encoded once.
+    """
     encode = encoder.for_tasks(documents.sparkSession)
-    return annotate(documents, text, lambda texts: [np.diff(encode(texts)[1])], "n_tokens bigint", TEXT_BYTES)
+
+    def encode_distinct(texts: pa.Array) -> list[pa.Array]:
+        coded = texts.fill_null("").dictionary_encode()
+        ids, edges = encode(coded.dictionary)
+        buffers = [None, pa.py_buffer(ids.itemsize * edges), pa.py_buffer(ids)]
+        payloads = pa.Array.from_buffers(pa.large_binary(), len(coded.dictionary), buffers)
+        return [pa.array(np.diff(edges)).take(coded.indices), payloads.take(coded.indices)]
+
+    return annotate(documents, text, encode_distinct, "n_tokens bigint, ids binary", TEXT_BYTES)

@@ -3,6 +3,7 @@
 import random
 import re
 import zlib
+from collections import Counter, defaultdict
 from pathlib import Path
 
 import duckdb
@@ -98,3 +99,11 @@ def run_sql(data_dir, statement):
 def by_id(result):
     table = result if isinstance(result, pa.Table) else result.toArrow()
     return {row["doc_id"]: row for row in table.to_pylist()}
+
+
+def rebuilt_documents(sequences):
+    """How often each id occurs with each list of tokens, going by the sequences of all batches."""
+    copies = defaultdict(list)
+    for row in sorted(sequences, key=lambda row: row["start"]):
+        copies[row["doc_id"], row["copy"]] += memoryview(row["ids"]).cast("H")
+    return Counter((doc_id, tuple(ids)) for (doc_id, _), ids in copies.items())

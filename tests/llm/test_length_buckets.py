@@ -42,3 +42,7 @@ def test_batches_are_full_within_budget_and_lose_nothing(spark, settings):
         assert all(row["padding"] == length - row["n_tokens"] >= 0 for row in own)
         assert len(own) == 450 // length or (len(own) < 450 // length and (batch_id + 1, length) not in batches)
     assert_same_rows(bucket_batches(documents.repartition(3), 100, 4, 450), rows)
+
+
+def test_of_equally_cheap_buckets_the_shorter_win():
+    assert optimal_buckets({1: 1, 2: 1, 3: 1}, 2) == [1, 3]

@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from shelfwatch.llm import queries, queries_sql
 from shelfwatch.llm.tokenizing import tokenizer_path
-from tests.llm.corpus import by_id, run_sql, words_of
+from tests.llm.corpus import by_id, rebuilt_documents, run_sql, words_of
 from tests.support import assert_same_rows, grouped, load
 
 PER_DOCUMENT = (
@@ -172,6 +172,8 @@ def test_batches_hold_every_token(result, token_ids, tables):
     packed = grouped(result(queries.training_batches, tables).to_pylist(), "doc_id")
     counts = {doc_id: sum(row["n_tokens"] for row in rows) for (doc_id,), rows in packed.items()}
     assert counts == {doc_id: len(ids) for doc_id, ids in token_ids(tables).items()}
+    rebuilt = rebuilt_documents(result(queries.training_batches, tables).to_pylist())
+    assert rebuilt == {(doc_id, tuple(ids)): 1 for doc_id, ids in token_ids(tables).items()}
 
 
 @pytest.mark.parametrize("tables", ["sample", "odd", "repeated"])
