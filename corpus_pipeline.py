@@ -4,8 +4,9 @@ Each stage takes the session, the documents that the stage before it kept, and t
 tables. All but the last return the columns that they were given, unchanged, whatever those are
 named. Every stage reads texts whole and turns an empty table into an empty one.
 
-The stages leave ``BATCH_SETTINGS`` set in the session, unless it has values of its own, since their
-results are computed only when the caller writes them. No result depends on these settings.
+The stages use ``BATCH_SETTINGS``, on which no result depends, unless the session has values of its own.
+``run`` takes them back. A stage that is called alone leaves them set, since its result is computed
+only when the caller writes it.
 """
 
 from __future__ import annotations
@@ -13,26 +14,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfwatch.llm.frames import stored, word_count, workspace
+from shelfwatch.llm.frames import BATCH_SETTINGS, session_defaults, stored, word_count, workspace
 from shelfwatch.llm.jaccard_join import jaccard_components
 from shelfwatch.llm.language_mixture import fit_language_model, identify_languages
-from shelfwatch.llm.length_buckets import bucket_batches
 from shelfwatch.llm.queries import SOURCE_WEIGHTS, TOXIC_FROM, read_corpus_table, word_encoder
 from shelfwatch.llm.source_mixing import apply_mix, cycled_weights, plan_mix
-from shelfwatch.llm.tokenizing import count_tokens
+from shelfwatch.llm.token_batches import token_sequences
 from shelfwatch.llm.toxicity import score_toxicity
 from shelfwatch.llm.toxicity_training import fit_toxicity_model
 from shelfwatch.operators.relational import spread_scan
 
 MIN_LANGUAGE_CONFIDENCE = 0.5
 
-# Spark's own batch sizes suit short rows. With a whole text in each row they take hundreds of megabytes a task.
-BATCH_SETTINGS = {
-    "spark.sql.execution.arrow.maxBytesPerBatch": 3 << 20,
-    "spark.sql.parquet.columnarReaderBatchSize": 256,
-    "parquet.block.size": 32 << 20,
-}
-
 
 def _size_batches(spark: SparkSession) -> None:
     for name, value in BATCH_SETTINGS.items():
@@ -102,12 +95,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every row into sequences of tokens and batch them by length; see ``bucket_batches``.
+    """Cut every row into sequences of token ids and batch them by length; see ``token_sequences``.
 
     A null text is just the end token, and repeated rows are all packed.
     """
     _size_batches(spark)
-    return bucket_batches(count_tokens(docs.select("doc_id", "text"), word_encoder()))
+    return token_sequences(docs, word_encoder())
 
 
 STAGES = [
@@ -122,7 +115,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table ``documents``. Each result is written to the shared folder and read back."""
     docs = spread_scan(read_corpus_table(spark, sf_dir, "documents"), "doc_id")
-    with workspace(spark) as keep:
+    with session_defaults(spark, BATCH_SETTINGS), workspace(spark) as keep:
         for _, stage in STAGES[:-1]:
             docs = keep(stage(spark, docs, sf_dir))
         name, last = STAGES[-1]
