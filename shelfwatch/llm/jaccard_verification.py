@@ -1,9 +1,10 @@
 """Verifies the candidates of the Jaccard join exactly, without listing them as pairs.
 
 Near copies meet in many index lists. The lists are therefore pooled around an *anchor*, the most
-central set nearby, and every member of a pool is compared with its anchor once. What is left is
-compared in tiles of bounded size, so a large pool spreads over many tasks and each set travels
-once per tile and not once per candidate.
+central set nearby, and every member of a pool is compared with its anchor once. A pool in which that
+leaves many members unattached is split by ``jaccard_crowds``, and its parts are treated alike. What
+is left is compared in tiles of bounded size, so a large pool spreads over many tasks and each set
+travels once per tile and not once per candidate.
 """
 
 from __future__ import annotations
@@ -16,7 +17,8 @@ from pyspark.sql import functions as F
 
 from shelfwatch.llm.arrays import owners_of, unpack_lists
 from shelfwatch.llm.frames import Keep
-from shelfwatch.operators.relational import lookup
+from shelfwatch.llm.jaccard_crowds import find_crowds, split_crowds
+from shelfwatch.operators.relational import lookup, union_all
 
 # A side of a tile holds about this many shingles, where each set counts as so many more than it has.
 TILE_SHINGLES = 1 << 19
@@ -32,21 +34,32 @@ def verified_links(uses: DataFrame, sets: DataFrame, percent: int, every_link: b
     on a group of close copies linear.
     """
     own = sets.select("node", "doc_id", "size", "shingles")
-    anchors = own.toDF("anchor", "other_id", "other_size", "other_shingles")
-    compared = keep(
-        _pools(uses, keep)
-        .join(own, "node")
-        .join(anchors, "anchor")
-        .withColumn("common", F.size(F.array_intersect("shingles", "other_shingles")).cast("bigint"))
-        .drop("shingles", "other_shingles")
-    ).selectExpr("*", "size + other_size - common AS either", f"100 * common >= {percent} * either AS linked")
-    to_anchors = compared.where("linked").selectExpr("doc_id", "other_id", "common / either AS similarity")
+    pools, compared, tiled = _pools(uses, keep).withColumn("pool", F.col("anchor")), [], []
+    while True:
+        members = keep(_with_anchors(pools, own, percent).selectExpr("*", f"linked AND {not every_link} AS attached"))
+        compared.append(members)
+        if (crowds := find_crowds(members)).isEmpty():
+            break
+        split, pools = split_crowds(keep(crowds), members, own, percent, every_link, keep)
+        tiled.append(members.join(split, "pool", "anti"))
+    to_anchors = union_all(*compared).where("linked").selectExpr("doc_id", "other_id", "common / either AS similarity")
 
     def compare(tile: pa.Table) -> pa.Table:
         return _compare(tile.filter(tile["left"]), tile.filter(pc.invert(tile["left"])), percent, every_link)
 
-    tiles = _tiles(compared.withColumn("attached", F.col("linked") & F.lit(not every_link))).join(own, "node")
-    return to_anchors.union(tiles.groupBy("anchor", "grid", "row", "column").applyInArrow(compare, to_anchors.schema))
+    tiles = _tiles(union_all(*tiled, members)).join(own, "node")
+    return to_anchors.union(tiles.groupBy("pool", "grid", "row", "column").applyInArrow(compare, to_anchors.schema))
+
+
+def _with_anchors(pools: DataFrame, own: DataFrame, percent: int) -> DataFrame:
+    """Compare each member with its anchor."""
+    return (
+        pools.join(own, "node")
+        .join(own.toDF("anchor", "other_id", "other_size", "other_shingles"), "anchor")
+        .withColumn("common", F.size(F.array_intersect("shingles", "other_shingles")).cast("bigint"))
+        .drop("shingles", "other_shingles")
+        .selectExpr("*", "size + other_size - common AS either", f"100 * common >= {percent} * either AS linked")
+    )
 
 
 def _pools(uses: DataFrame, keep: Keep) -> DataFrame:
@@ -66,25 +79,23 @@ def _pools(uses: DataFrame, keep: Keep) -> DataFrame:
 def _tiles(members: DataFrame) -> DataFrame:
     """Deal members to tiles so that two of a pool meet if one probes and they aren't both attached."""
     sides = members.selectExpr(
-        "anchor",
+        "pool",
         "node",
         f"size + {SET_OVERHEAD} AS weight",
         """stack(4, 0, true, probes AND NOT attached, 0, false, true,
                     1, true, probes AND attached, 1, false, NOT probes AND NOT attached) AS (grid, left, dealt)""",
     ).where("dealt")
-    grids = sides.groupBy("anchor", "grid").agg(
+    grids = sides.groupBy("pool", "grid").agg(
         F.expr(f"ceil(sum(if(left, weight, 0)) / {TILE_SHINGLES}) AS rows"),
         F.expr(f"ceil(sum(if(left, 0, weight)) / {TILE_SHINGLES}) AS columns"),
         F.expr("min(node) < max(node) AS has_pairs"),
     )
-    placed = lookup(sides, grids.where("rows > 0 AND columns > 0 AND has_pairs"), ["anchor", "grid"], "inner")
+    placed = lookup(sides, grids.where("rows > 0 AND columns > 0 AND has_pairs"), ["pool", "grid"], "inner")
     return placed.selectExpr(
         "*",
         "pmod(xxhash64(node), if(left, rows, columns)) AS own",
         "explode(sequence(0, if(left, columns, rows) - 1)) AS opposite",
-    ).selectExpr(
-        "anchor", "grid", "if(left, own, opposite) AS row", "if(left, opposite, own) AS column", "left", "node"
-    )
+    ).selectExpr("pool", "grid", "if(left, own, opposite) AS row", "if(left, opposite, own) AS column", "left", "node")
 
 
 def _compare(left: pa.Table, right: pa.Table, percent: int, every_link: bool) -> pa.Table:
