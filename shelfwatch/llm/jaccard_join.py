@@ -19,11 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.llm.arrays import scramble, shingle_sets
-from shelfwatch.llm.frames import Keep, annotate, stored, workspace
+from shelfwatch.llm.frames import Keep, annotate, map_texts, stored, workspace
 from shelfwatch.llm.jaccard_signatures import TEXT_BYTES, Bands, index_uses, set_hashes, unsettled_sets
 from shelfwatch.llm.jaccard_verification import verified_links
+from shelfwatch.llm.key_bitmap import key_test
 from shelfwatch.operators.components import connected_components
-from shelfwatch.operators.relational import keep_first
 from shelfwatch.sinks.folders import work_folder
 
 SET_KEY = ["set_hash", "set_check"]
@@ -70,10 +70,6 @@ def _join(documents: DataFrame, width: int, percent: int, every_link: bool, keep
         shingles, edges = shingle_sets(texts, width)
         return [np.diff(edges), set_hashes(shingles, edges), set_hashes(scramble(shingles), edges)]
 
-    def spell_out(texts: pa.Array) -> list[pa.Array]:
-        shingles, edges = shingle_sets(texts, width)
-        return [pa.ListArray.from_arrays(edges, shingles.view(np.int64))]
-
     # A row is named by its id and text together, since ids may repeat.
     texts = documents.select(F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("row"), "text")
     summary = "size bigint, set_hash bigint, set_check bigint"
@@ -82,12 +78,25 @@ def _join(documents: DataFrame, width: int, percent: int, every_link: bool, keep
     classes = keep(named.groupBy(*SET_KEY, "size").agg(F.min("row").alias("row")))
 
     bands = Bands(percent)
-    # The unsettled sets are a share of the corpus, so they are never broadcast and all sizes run one plan.
-    wanted = texts.join(keep(unsettled_sets(texts, classes, width, bands).drop(*SET_KEY)).hint("merge"), "row")
-    spelt = annotate(keep_first(wanted, ["row"], ["size"]), "text", spell_out, "shingles array<bigint>", TEXT_BYTES)
+    wanted = keep(unsettled_sets(texts, classes, width, bands).drop(*SET_KEY))
+    spelt = _spelt_out(texts, wanted, width)
     sets = keep(spelt.select(F.monotonically_increasing_id().alias("node"), "row.doc_id", "size", "bands", "shingles"))
     links = verified_links(keep(index_uses(sets, bands, keep)), sets, percent, every_link, keep)
 
     members = rows.join(classes.select(*SET_KEY, F.col("row.doc_id").alias("least_id")), SET_KEY, "left")
     class_id = "if(size = 0, row.doc_id, least_id) AS class_id"
     return members.selectExpr("row.doc_id", "size AS n_shingles", class_id), links
+
+
+def _spelt_out(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
+    """The ``wanted`` rows with their ``shingles``. Most other texts are dropped where they are scanned."""
+    may_be_wanted = key_test(wanted, F.xxhash64("row"))
+
+    def spell_out(batch: pa.RecordBatch) -> list[pa.Array]:
+        batch = batch.filter(may_be_wanted(batch["key"].to_numpy()))
+        shingles, edges = shingle_sets(batch["text"], width)
+        return [batch["row"], pa.ListArray.from_arrays(edges, shingles.view(np.int64))]
+
+    columns = f"row {texts.schema['row'].dataType.simpleString()}, shingles array<bigint>"
+    spelt = map_texts(texts.withColumn("key", F.xxhash64("row")), spell_out, columns, TEXT_BYTES)
+    return spelt.dropDuplicates(["row"]).join(wanted, "row")
