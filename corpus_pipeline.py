@@ -11,7 +11,7 @@ only when the caller writes it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.llm.frames import BATCH_SETTINGS, session_defaults, stored, word_count, workspace
@@ -22,7 +22,7 @@ from shelfwatch.llm.source_mixing import apply_mix, cycled_weights, plan_mix
 from shelfwatch.llm.token_batches import token_sequences
 from shelfwatch.llm.toxicity import score_toxicity
 from shelfwatch.llm.toxicity_training import fit_toxicity_model
-from shelfwatch.operators.relational import spread_scan
+from shelfwatch.operators.relational import keep_first, spread_scan
 
 MIN_LANGUAGE_CONFIDENCE = 0.5
 
@@ -70,15 +70,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each group that 80% Jaccard similarity of five-word shingles connects.
 
-    Of rows that repeat an id, one stays. Rows without an id or without words are in no group and stay.
+    Of rows that repeat an id, the one with the least text stays, a null text last; then the other columns decide.
+    Rows without an id or without words are in no group and stay. Only the rows of repeated ids are sorted.
     """
     _size_batches(spark)
-    groups = jaccard_components(docs, width=5, percent=80)
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text")))
+    groups = jaccard_components(docs, width=5, percent=80).where("doc_id IS NOT NULL")
+    ids = groups.groupBy("doc_id").agg(F.expr("bool_or(doc_id != component_id) AS goes"), F.count("*").alias("rows"))
+    affected = stored(ids.where("goes OR rows > 1"), "duplicate_ids")
     rows = _shielded(docs, "doc_id", "text")
-    once = rows.where("doc_id IS NOT NULL").withColumn("place", place).where("place = 1").drop("place")
-    firsts = once.join(groups.where("doc_id != component_id"), "doc_id", "anti")
-    return _restored(firsts.union(rows.where("doc_id IS NULL")), docs)
+    kept, repeated = rows.join(affected, "doc_id", "anti"), affected.where("NOT goes")
+    if not repeated.isEmpty():
+        order = [F.asc_nulls_last("text"), F.to_json(F.struct(*rows.columns))]
+        kept = kept.unionByName(keep_first(rows.join(repeated, "doc_id", "semi"), ["doc_id"], order))
+    return _restored(kept, docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
