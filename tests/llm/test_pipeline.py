@@ -4,9 +4,11 @@ from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tests.llm.corpus import documents
+from shelfwatch.llm.queries import word_encoder
+from tests.llm.corpus import documents, rebuilt_documents
 from tests.support import assert_same_rows, load, rows_of
 
 STAGES = dict(corpus_pipeline.STAGES)
@@ -53,6 +55,23 @@ def test_repeated_rows(alone, repeated_dir):
     assert ids(alone["packing", repeated_dir]) == ids(load(repeated_dir, "documents"))
 
 
+def test_of_rows_with_one_id_the_least_text_stays(spark, empty_dir):
+    rows = [{"doc_id": 1, "text": text, "source": source} for text in (None, "b", "a") for source in "yx"]
+    kept = corpus_pipeline.drop_near_duplicates(spark, documents(spark, rows), empty_dir)
+    assert [(row.text, row.source) for row in kept.collect()] == [("a", "x")]
+
+
+def test_run_takes_its_settings_back(spark, empty_dir, monkeypatch):
+    def noting(session, docs, folder):
+        seen.append([session.conf.get(name, None) for name in corpus_pipeline.BATCH_SETTINGS])
+        return docs
+
+    session, seen = spark.newSession(), []
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("noting", noting)])
+    noting(session, corpus_pipeline.run(session, empty_dir), empty_dir)
+    assert all(seen[0]) and not any(seen[1])
+
+
 def test_unlabelled_documents_keep_their_place(spark, empty_dir):
     kept = corpus_pipeline.keep_identified(spark, documents(spark, ["words", "123"]), empty_dir)
     assert [row.text for row in kept.collect()] == ["words"]
@@ -78,3 +97,7 @@ def test_run_equals_the_stages_in_turn(spark, odd_dir, tmp_path):
     assert set(ids(kept["mixing"])) < set(ids(kept["near_duplicates"])) < set(ids(kept["toxicity"]))
     assert 1 < max(ids(kept["mixing"]).values()) <= 3
     assert ids(row for row in kept["packing"] if row["start"] == 0) == ids(kept["mixing"])
+    tokenizer, mixed = Tokenizer.from_str(word_encoder().definition), kept["mixing"]
+    encoded = tokenizer.encode_batch([row["text"] for row in mixed], add_special_tokens=False)
+    expected = Counter((row["doc_id"], (*encoding.ids, 1)) for row, encoding in zip(mixed, encoded))
+    assert rebuilt_documents(kept["packing"]) == expected
