@@ -25,7 +25,7 @@ from shelfwatch.functions.statuses import OK
 from shelfwatch.functions.text import delete, digest
 from shelfwatch.operators.captures import list_pages
 from shelfwatch.operators.competition import with_match_name
-from shelfwatch.operators.extraction import layouts_of, read_pages
+from shelfwatch.operators.extraction import final_pages, layouts_of, read_pages
 from shelfwatch.operators.relational import keep_first, lookup, union_all
 from shelfwatch.operators.series import priced
 from shelfwatch.plans.rule_runs import rule_table_run
@@ -179,6 +179,16 @@ def propose_rules(captures: DataFrame, offers: DataFrame, current: Mapping[str,
     return _elect(materialize(_mark_examples(_unread_elements(captures, current), _known_products(offers)), work))
 
 
+def working_shops(captures: DataFrame, current: Mapping[str, Layout]) -> DataFrame:
+    """The shops for which the ``current`` layouts read most of the loaded pages of their latest run."""
+    fields = (", ".join(f"card.{name}" for name in group) for group in NEEDED_FIELDS)
+    found = (f"2 * size(filter(cards, card -> coalesce({group}) IS NOT NULL)) > size(cards)" for group in fields)
+    pages = final_pages(captures, current, [name for group in NEEDED_FIELDS for name in group])
+    runs = pages.where(F.col("status") == OK).groupBy("run_id", *SHOP)
+    shares = runs.agg(F.avg(F.expr(" AND ".join(found)).cast("int")).alias("share"))
+    return shares.groupBy(*SHOP).agg(F.max_by("share", "run_id").alias("share")).where("share > 0.5")
+
+
 def as_rule_table(proposals: DataFrame) -> DataFrame:
     """A rule for each layout that was proposed with a card, a name and a price; it takes its shops over.
 
@@ -219,7 +229,10 @@ def learned_rule_run(spark: SparkSession, data_dir: str, output_dir: str | None
     """Load the offers of redesigned and new shops by learned rules, until somebody has written better ones.
 
     The proposals are stored as the rule table ``learned_rules``, which ``rule_table_run`` then runs.
+    A shop whose own rule fails only on a few pages keeps that rule and is not loaded here.
     """
     folder = output_folder(spark, output_dir, "layout_rules")
-    replace_table(as_rule_table(layout_rule_learning(spark, data_dir, folder)), f"{folder}/learned_rules")
+    working = working_shops(read_table(spark, data_dir, "page_captures"), layouts_of())
+    needed = layout_rule_learning(spark, data_dir, folder).join(working, list(SHOP), "anti")
+    replace_table(as_rule_table(needed), f"{folder}/learned_rules")
     return rule_table_run(spark, data_dir, folder, f"{folder}/learned_rules")
