@@ -1,38 +1,47 @@
 """A byte-level language model by online logistic context mixing (Mahoney, 2005).
 
 A text is read as its words, with A to Z lower-cased, one space apart, and an end byte. Every bit
-of it is predicted in four steps:
+of it is predicted in five steps:
 
-1. Each *predictor* hashes the last few bytes and the bits of the current byte to a slot, which
-   holds the log odds of a 1 as counted over the whole training corpus.
+1. Each *corpus predictor* hashes the last few bytes and the bits of the current byte to a slot, which
+   holds the log odds of a 1 as counted over the whole training corpus. Of contexts that collide, the
+   most frequent has the slot, and check bits tell the others that it isn't theirs.
 2. The *mixer* adds these up with weights that are gated by the bits seen so far and by how many
    predictors know their context. It was trained online: predict, then step down the gradient.
 3. An *adaptive probability map*, trained along with the mixer, refines the mixed log odds.
-4. While a text is read, the weights go on adapting to it after every block. Each text starts
-   from the trained weights, so no score depends on other rows or on partitioning.
+4. Each *text predictor* learns while the text is read. It hashes the last bytes too, and expects the
+   byte that last followed them in this text, the more firmly the longer it has been right.
+5. A second mixer adds all predictors to the refined log odds. Its weights are gated by the bit's place
+   and by whether a text predictor is on a streak, and step down the gradient after every block.
+
+Each text starts from the same state, so no score depends on other rows or on partitioning.
 
 Odd input: a null text is empty and costs its end byte. Texts are read whole, however long.
 Repeated rows are counted as often as they occur and score alike. Result columns replace input
-columns of the same name. Without training texts every byte costs eight bits.
+columns of the same name. Without training texts a byte costs eight bits until the text repeats
+itself. An empty table gives an empty one.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwatch.llm.arrays import bytes_of, eight_bytes, scramble, split_words
+from shelfwatch.llm.arrays import GOLDEN, bytes_of, edges_of, eight_bytes, scramble, split_words
 from shelfwatch.llm.frames import annotate, map_texts, workspace
 
 TEXT_BYTES = 6 << 20
-# Log odds are stored as 16-bit integers in units of 1 / SCALE.
+# A slot has 16 bits: log odds in units of 1 / SLOT_SCALE, then the highest bits of its context's 31-bit hash.
+SLOT_SCALE = 16
+CHECK_BITS = 6
+# While texts are scored, log odds are held as 16-bit integers in units of 1 / SCALE.
 SCALE = 256
 PSEUDO_COUNT = 0.4
 # One text in so many is kept out of the counts that the mixer is trained against, and trains it.
@@ -45,7 +54,17 @@ MIXER_RATE = 0.04
 MAP_REACH = 12
 BLOCK_BYTES = 256
 TEXTS_PER_STEP = 16
-ADAPTATION_RATE = 0.00005
+ADAPTATION_RATE = 0.0003
+# The text predictors' context lengths, with their first weights when off and on a streak.
+TEXT_PREDICTORS = {5: (0.0, 0.1), 24: (1.0, 1.0)}
+# A predictor's level is the bit length of the number of bytes that it got right in a row, up to LEVELS - 1.
+LEVELS = 8
+STREAK_LEVEL = 3
+# A predictor's outcome is the number of leading bits that it got right, or this if its context is new.
+NO_GUESS = 9
+STATES = LEVELS * (NO_GUESS + 1)
+
+SCORES = "n_bytes bigint, bits double, bits_per_byte double, log10_probability double"
 
 
 class Mixer:
@@ -89,12 +108,17 @@ class Mixer:
 
 @dataclass(frozen=True)
 class ContextModel:
-    """The predictors' context lengths, their shared table of log odds, and the mixer's parameters."""
+    """The corpus predictors' context lengths, their shared table of slots, and the first mixer's parameters."""
 
     orders: tuple[int, ...]
     odds: np.ndarray
     parameters: np.ndarray
 
+    @property
+    def load(self) -> float:
+        """The share of the slots that are taken. Near 1, rare contexts are crowded out and more slots would pay."""
+        return np.count_nonzero(self.odds) / len(self.odds)
+
 
 def fit_context_model(
     training: DataFrame, orders: Sequence[int] = (1, 2, 3, 4, 5), table_bits: int = 24, text: str = "text"
@@ -123,38 +147,94 @@ def fit_context_model(
 
 def score_texts(documents: DataFrame, model: ContextModel, text: str = "text") -> DataFrame:
     """Add ``n_bytes``, their total ``bits``, ``bits_per_byte`` and ``log10_probability``. Nothing is shuffled."""
-    odds, orders, parameters = documents.sparkSession.sparkContext.broadcast(model.odds), model.orders, model.parameters
+    return annotate(documents, text, text_scorer(documents.sparkSession, model), SCORES, TEXT_BYTES)
+
+
+def text_scorer(spark: SparkSession, model: ContextModel) -> Callable[[pa.Array], list[np.ndarray]]:
+    """A function with which tasks find the ``SCORES`` of texts."""
+    odds, orders, parameters = spark.sparkContext.broadcast(model.odds), model.orders, model.parameters
 
     def score(texts: pa.Array) -> list[np.ndarray]:
         lengths, bits = code_lengths(texts, ContextModel(orders, odds.value, parameters))
         return [lengths, bits, bits / lengths, -bits * math.log10(2)]
 
-    columns = "n_bytes bigint, bits double, bits_per_byte double, log10_probability double"
-    return annotate(documents, text, score, columns, TEXT_BYTES)
+    return score
 
 
 def code_lengths(texts: pa.Array, model: ContextModel, rate: float = ADAPTATION_RATE) -> tuple[np.ndarray, np.ndarray]:
     """The bytes and the bits of each text. The first three steps are taken once per distinct gram."""
     grams, starts, lengths = _grams(texts, max(model.orders))
-    coded = pa.array(grams).dictionary_encode()
+    coded, written = pa.array(grams).dictionary_encode(), grams.view(np.uint8)[max(model.orders) :: 8].copy()
     del grams
     codes, evidence = coded.indices.to_numpy(), _evidence(coded.dictionary.to_numpy(), model)
-    nats, longest_first = np.zeros(len(texts)), np.argsort(-lengths)
+    nats, longest_first, guesses = np.zeros(len(texts)), np.argsort(-lengths), _guess_inputs()
+    # A byte's inputs lie in one row. Each bit has a column of weights, which is 0 for the inputs of the other bits.
+    is_refined, first_trust = np.arange(1 + len(model.orders)) == 0, np.ravel(list(TEXT_PREDICTORS.values()))
+    first_weights, first_trust, weight_rates, trust_rates = (
+        np.kron(np.eye(8), values[:, None]).astype(np.float32)
+        for values in (is_refined / SCALE, first_trust, ~is_refined * rate / SCALE**2, np.full(first_trust.shape, rate))
+    )
     for first in range(0, len(texts), TEXTS_PER_STEP):
         rows = longest_first[first : first + TEXTS_PER_STEP]
-        weights = np.zeros((len(rows), evidence.shape[-1], 1), np.float32)
-        weights[:, 0] = 1
+        states, offsets = _guess_states([written[starts[row] : starts[row] + lengths[row]] for row in rows])
+        weights, trust = (np.tile(values, (len(rows), 1, 1)) for values in (first_weights, first_trust))
         for done in range(0, lengths[rows[0]], BLOCK_BYTES):
             rows = rows[lengths[rows] > done]
-            weights, places = weights[: len(rows)], done + np.arange(min(BLOCK_BYTES, lengths[rows[0]] - done))
-            block = np.where(places < lengths[rows, None], codes.take(starts[rows, None] + places, mode="clip"), -1)
-            inputs = evidence.take(block, axis=0).reshape(len(rows), 8 * len(places), -1).astype(np.float32)
-            surprise = 1 + np.exp((inputs @ (weights / -SCALE)).clip(-30, 30))
+            weights, trust, offsets = weights[: len(rows)], trust[: len(rows)], offsets[: len(rows)]
+            places = done + np.arange(min(BLOCK_BYTES, lengths[rows[0]] - done))
+            inside = places < lengths[rows, None]
+            block = np.where(inside, codes.take(starts[rows, None] + places, mode="clip"), -1)
+            counted = evidence.take(block, axis=0).reshape(*block.shape, -1).astype(np.float32)
+            block = np.where(inside, states.take(offsets[:, None] + places, mode="clip"), -1)
+            guessed = guesses.take(block, axis=0).reshape(*block.shape, -1)
+            surprise = 1 + np.exp(-(counted @ weights + guessed @ trust).clip(-30, 30))
             nats[rows] += np.log(surprise).sum(axis=(1, 2))
-            weights[:, 1:] += rate / SCALE * (inputs.transpose(0, 2, 1) @ (1 - 1 / surprise))[:, 1:]
+            errors = 1 - 1 / surprise
+            weights += weight_rates * (counted.mT @ errors)
+            trust += trust_rates * (guessed.mT @ errors)
     return lengths, nats / math.log(2)
 
 
+def _guess_states(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """For each byte, the levels and outcomes of all text predictors as one number, and where each text starts.
+
+    Sorting the places by the hash of their context puts each right behind the last one with that context.
+    """
+    gap = max(TEXT_PREDICTORS)
+    stream = np.concatenate([part for text in texts for part in (np.zeros(gap, np.uint8), text)])
+    windows, written, edges = eight_bytes(stream), stream[gap:], edges_of([len(text) + gap for text in texts])
+    places, firsts = np.arange(len(written), dtype=np.int32), edges[:-1].astype(np.int32).repeat(np.diff(edges))[:-gap]
+    bit_lengths, states = np.frexp(np.arange(256))[1].astype(np.int16), np.zeros(len(written), np.int16)
+    for order in TEXT_PREDICTORS:
+        keys = np.zeros(len(written), np.uint64)
+        for back in range(order, 0, -8):
+            keys ^= keys >> 32
+            keys += windows[gap - back : -back] & np.uint64(256 ** min(back, 8) - 1)
+            keys *= GOLDEN
+        place_of, hash_of = keys.view(np.int32).reshape(-1, 2).T
+        place_of[:] = places
+        keys.sort()
+        earlier = np.full_like(places, -1)
+        earlier[place_of[1:]] = np.where(hash_of[1:] == hash_of[:-1], place_of[:-1], -1)
+        outcomes = np.where(earlier >= firsts, 8 - bit_lengths.take(written ^ written.take(earlier)), NO_GUESS)
+        streaks = places - np.maximum.accumulate(places * (outcomes != 8))
+        levels = np.minimum(bit_lengths.take(np.roll(streaks, 1), mode="clip"), LEVELS - 1)
+        states = states * STATES + levels * (NO_GUESS + 1) + outcomes
+    return states, edges[:-1]
+
+
+def _guess_inputs() -> np.ndarray:
+    """For each of the ``_guess_states`` and each bit, the text predictors' inputs for its true value.
+
+    A predictor is silent after a byte's first wrong bit. In the last state, which pads the blocks, all are.
+    """
+    levels, outcomes = np.divmod(np.arange(STATES)[:, None], NO_GUESS + 1)
+    signs = np.select([outcomes == NO_GUESS, np.arange(8) < outcomes, np.arange(8) == outcomes], [0, 1, -1])
+    own = np.stack([signs * (levels < STREAK_LEVEL), signs * np.maximum(levels - STREAK_LEVEL + 1, 0)], axis=-1)
+    each = np.unravel_index(np.arange(STATES ** len(TEXT_PREDICTORS)), [STATES] * len(TEXT_PREDICTORS))
+    return np.concatenate([own.astype(np.float32)[states] for states in each], axis=-1)
+
+
 def _evidence(grams: np.ndarray, model: ContextModel) -> np.ndarray:
     """For each bit of each gram, the refined and then each predictor's log odds of its true value.
 
@@ -205,8 +285,10 @@ def _predict(grams: np.ndarray, orders: Sequence[int], odds: np.ndarray) -> tupl
     inputs = np.empty((len(grams), 8, len(orders)), np.float32)
     for predictor, order in enumerate(orders):
         context = grams >> 8 * (longest - order) & 256**order - 1
-        inputs[..., predictor] = odds.take(_first_slot(context, order)[:, None] + nodes & len(odds) - 1)
-    return inputs / SCALE, nodes, bits
+        first = _first_slot(context, order)[:, None]
+        slots, check = odds.take(first + nodes & len(odds) - 1), (first >> 31 - CHECK_BITS).astype(np.int16)
+        inputs[..., predictor] = (slots >> CHECK_BITS) * (slots & 2**CHECK_BITS - 1 == check)
+    return inputs / SLOT_SCALE, nodes, bits
 
 
 def _odds_tables(grams: DataFrame, orders: Sequence[int], slots: int) -> tuple[np.ndarray, np.ndarray]:
@@ -219,13 +301,20 @@ def _odds_tables(grams: DataFrame, orders: Sequence[int], slots: int) -> tuple[n
         "shiftright(tail, 8 * length) + 256 AS marked",
         "explode(sequence(0, 7)) AS later",
     )
-    slot = (_first_slot(F.col("context"), F.col("length")) + F.expr("shiftright(marked, later + 1)")) % slots
+    first = _first_slot(F.col("context"), F.col("length"))
+    slot, check = (first + F.expr("shiftright(marked, later + 1)")) % slots, F.shiftright(first, 31 - CHECK_BITS)
 
-    def log_odds(count: str) -> Column:
+    def claim(count: str) -> Column:
+        """A context's count and then the 16 bits that it would put into its slot, so that the greatest claim wins."""
         ones, zeros = (F.sum(F.expr(f"if(getbit(marked, later) = {bit}, {count}, 0)")) for bit in (1, 0))
-        return F.rint(SCALE * F.log((ones + PSEUDO_COUNT) / (zeros + PSEUDO_COUNT))).cast("smallint").alias(count)
-
-    found = bits.groupBy(slot.cast("int").alias("slot")).agg(log_odds("n"), log_odds("n_early")).toArrow()
+        odds = F.least(F.greatest(F.log((ones + PSEUDO_COUNT) / (zeros + PSEUDO_COUNT)), F.lit(-30)), F.lit(30))
+        content = F.shiftleft(F.rint(SLOT_SCALE * odds).cast("bigint"), CHECK_BITS).bitwiseAND(0xFFFF) + F.col("check")
+        weight = F.least(ones + zeros, F.lit(2**46))
+        return F.when(weight > 0, F.shiftleft(weight, 16) + content).otherwise(0).alias(count)
+
+    claims = bits.groupBy(slot.cast("int").alias("slot"), check.alias("check")).agg(claim("n"), claim("n_early"))
+    winners = (F.expr(f"smallint(shiftright(shiftleft(max({count}), 48), 48)) AS {count}") for count in ("n", "n_early"))
+    found = claims.groupBy("slot").agg(*winners).toArrow()
     tables = np.zeros(slots, np.int16), np.zeros(slots, np.int16)
     for batch in found.to_batches():
         for table, count in zip(tables, ("n", "n_early")):

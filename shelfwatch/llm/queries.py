@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwatch.llm.context_mixing import fit_context_model, score_texts
+from shelfwatch.llm.context_mixing import SCORES, fit_context_model, text_scorer
 from shelfwatch.llm.drift_kmeans import cluster_vectors, hashed_seeds
-from shelfwatch.llm.frames import stored, word_count
+from shelfwatch.llm.frames import BATCH_SETTINGS, session_defaults, stored, word_count
 from shelfwatch.llm.hard_negatives import mine_hard_negatives
 from shelfwatch.llm.jaccard_join import jaccard_components
 from shelfwatch.llm.kd_search import top_k
@@ -83,14 +83,13 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under context mixing, beside that under add-one word counts."""
-    documents = _documents(spark, data_dir).withColumns({"held_out": _in_fold(2, 7), "text_hash": F.xxhash64("text")})
+    documents = _documents(spark, data_dir).withColumn("held_out", _in_fold(2, 7))
     training = documents.where("NOT held_out")
-    by_words = word_scores(documents, training)
-    scored = score_texts(documents, fit_context_model(training)).groupBy("doc_id", "text_hash")
-    mixed = scored.agg(F.max("log10_probability").alias("score"), F.max("bits_per_byte").alias("bits_per_byte"))
-    return lookup(by_words, mixed, ["doc_id", "text_hash"]).selectExpr(
+    with session_defaults(spark, BATCH_SETTINGS):
+        scored = word_scores(documents, training, beside=[(text_scorer(spark, fit_context_model(training)), SCORES)])
+    return scored.selectExpr(
         *("doc_id", "held_out", "n_tokens", "n_known", "train_tokens"),
-        *("word_score AS base_score", "score", "bits_per_byte"),
+        *("word_score AS base_score", "log10_probability AS score", "bits_per_byte"),
     )
 
 

@@ -2,7 +2,7 @@
 
 A text's tokens are its words, with A to Z lower-cased, and one end token. The vocabulary grows
 with the corpus and stays a table. Only its most frequent words, a bounded number, are broadcast;
-all others are joined. Since those are rare, that join has no hot key.
+all others are counted within each text and then joined.
 
 Odd input: a null text is empty and has just the end token. Texts are read whole. Repeated rows
 are counted as often as they occur and get a row each. An empty table gives an empty one. Without
@@ -11,26 +11,34 @@ training texts every token is unknown and has probability 1.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.llm.arrays import edges_of, list_sums, split_words
-from shelfwatch.llm.frames import annotate, map_texts, stored, workspace
+from shelfwatch.llm.arrays import edges_of, list_sums, owners_of, split_words
+from shelfwatch.llm.frames import annotate, arrow_schema, map_texts, stored, workspace
 
 TEXT_BYTES = 8 << 20
 # No word is empty, so the end token can be.
 END = ""
 
 
-def word_scores(documents: DataFrame, training: DataFrame, broadcast_bytes: int = 8 << 20) -> DataFrame:
+def word_scores(
+    documents: DataFrame,
+    training: DataFrame,
+    broadcast_bytes: int = 8 << 20,
+    beside: Sequence[tuple[Callable[[pa.Array], Sequence], str]] = (),
+) -> DataFrame:
     """Replace ``text`` by ``n_tokens``, ``n_known``, ``train_tokens`` and ``word_score``.
 
     ``word_score`` is the sum over the tokens of log10((count + 1) / (tokens + distinct + 1)),
     counted in the ``text`` of ``training``. ``broadcast_bytes`` changes no result. The other
     columns of ``documents``, at least one, are carried along unless a result has their name.
+    ``beside`` lists further functions of texts, with the columns that they add in the same pass.
     """
     with workspace(documents.sparkSession) as keep:
         counted = map_texts(training.select("text"), _count_words, "word string, count bigint", TEXT_BYTES)
@@ -47,16 +55,21 @@ def word_scores(documents: DataFrame, training: DataFrame, broadcast_bytes: int
         frequent = counts.where(is_frequent).toArrow().combine_chunks()
 
         rows = documents.select(F.struct(*documents.drop("text")).alias("carried"), "text")
-        columns = "n_tokens bigint, known bigint, logs double, others array<string>"
-        partial = annotate(rows, "text", lambda texts: _score_frequent(texts, frequent), columns, TEXT_BYTES)
+        own = "n_tokens bigint, known bigint, logs double, others array<struct<word: string, uses: bigint>>"
+
+        def score(texts: pa.Array) -> list:
+            return [*(column for compute, _ in beside for column in compute(texts)), *_score_frequent(texts, frequent)]
+
+        partial = annotate(rows, "text", score, ", ".join([*(columns for _, columns in beside), own]), TEXT_BYTES)
         partial = keep(partial.drop("text").withColumn("row", F.monotonically_increasing_id()))
         rare = (
-            partial.select("row", F.explode("others").alias("word"))
+            partial.select("row", F.inline("others"))
             .join(counts.where(~is_frequent), "word")
             .groupBy("row")
-            .agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_logs"))
+            .agg(F.sum("uses").alias("rare_known"), F.expr("sum(uses * log10(count + 1)) AS rare_logs"))
         )
         scores = {
+            **{name: F.col(name) for _, columns in beside for name in arrow_schema(columns).names},
             "n_tokens": F.col("n_tokens"),
             "n_known": F.expr("known + coalesce(rare_known, 0)"),
             "train_tokens": F.lit(tokens).cast("bigint"),
@@ -87,5 +100,7 @@ def _score_frequent(texts: pa.Array, frequent: pa.Table) -> list:
     counts = frequent["count"].take(pc.index_in(distinct, frequent["word"])).fill_null(0).to_numpy()
     logs = np.log10(counts + 1.0)[codes]
     missing = edges_of(logs == 0)[edges]
-    others = pa.ListArray.from_arrays(missing, distinct.take(codes[logs == 0]))
+    pairs, uses = np.unique(owners_of(missing) << 32 | codes[logs == 0], return_counts=True)
+    used = pa.StructArray.from_arrays([distinct.take(pairs & 0xFFFFFFFF), uses], ["word", "uses"])
+    others = pa.ListArray.from_arrays(np.searchsorted(pairs >> 32, np.arange(len(edges))), used)
     return [np.diff(edges), np.diff(edges - missing), list_sums(logs, edges), others]

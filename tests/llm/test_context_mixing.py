@@ -1,6 +1,8 @@
 """The byte model is a probability distribution, learns from the corpus and adapts to a text."""
 
+import math
 import random
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +11,7 @@ import pytest
 from shelfwatch.llm import context_mixing
 from shelfwatch.llm.context_mixing import ContextModel, code_lengths, fit_context_model, score_texts
 from shelfwatch.llm.word_counts import word_scores
-from tests.llm.corpus import by_id, documents, odd_texts, prose
+from tests.llm.corpus import by_id, documents, lowered, odd_texts, prose, words_of
 from tests.support import assert_same_rows
 
 RNG = random.Random(7)
@@ -68,3 +70,65 @@ def test_word_scores_are_the_same_however_few_words_are_broadcast(spark):
     expected = word_scores(texts, training)
     assert_same_rows(word_scores(texts, training, broadcast_bytes=2000), expected)
     assert_same_rows(word_scores(texts, training, broadcast_bytes=0), expected)
+
+
+def spelt(text):
+    return " ".join(words_of(lowered(text))).encode() + b"\n"
+
+
+def bits_of(data, at, model):
+    """Each bit of a byte with its node, and with the slot and check bits of each corpus predictor."""
+    before = b"\n" * 6 + data[max(at - 6, 0) : at]
+    firsts = [context_mixing._first_slot(int.from_bytes(before[-order:], "little"), order) for order in model.orders]
+    for place in range(8):
+        node = data[at] + 256 >> 8 - place
+        yield data[at] >> 7 - place & 1, node, [((first + node) % len(model.odds), first >> 25) for first in firsts]
+
+
+def plain_bits(text, model):
+    """Predict, pay and learn, one bit at a time."""
+    data, mixer, total = spelt(text), context_mixing.Mixer(len(model.orders), model.parameters), 0
+    weights = np.tile([0] * len(model.orders) + [0, 0.1, 1, 1], (8, 1))
+    pending, followers, streaks = np.zeros_like(weights), {}, {5: 0, 24: 0}
+    for at, byte in enumerate(data):
+        contexts = {order: (bytes(order) + data)[at : at + order] for order in streaks}
+        for place, (bit, node, slots) in enumerate(bits_of(data, at, model)):
+            inputs = [(int(model.odds[slot]) >> 6) / 16 * (model.odds[slot] & 63 == check) for slot, check in slots]
+            gated = mixer.weights[node] + mixer.weights[256 + 8 * np.count_nonzero(inputs) + place] + 1 / len(inputs)
+            odds = gated @ inputs + np.interp(gated @ inputs, range(-12, 13), mixer.knots[26 * node :][:25])
+            for order, context in contexts.items():
+                guess, level = followers.get(context, -256) + 256, min(streaks[order].bit_length(), 7)
+                vote = (guess >> 8 - place == node) * (2 * (guess >> 7 - place & 1) - 1)
+                inputs += [vote, 0] if level < 3 else [0, vote * (level - 2)]
+            chance = 1 / (1 + math.exp(-odds - weights[place] @ inputs))
+            total -= math.log2(chance if bit else 1 - chance)
+            pending[place] += context_mixing.ADAPTATION_RATE * (bit - chance) * np.array(inputs)
+        for order, context in contexts.items():
+            streaks[order], followers[context] = (streaks[order] + 1) * (followers.get(context) == byte), byte
+        if (at + 1) % context_mixing.BLOCK_BYTES == 0:
+            weights, pending = weights + pending, np.zeros_like(weights)
+    return total
+
+
+def test_scores_equal_those_of_going_bit_by_bit(model):
+    texts = [None, "A", HELD_OUT[0], HELD_OUT[1][:300] * 3, "qzx " * 200, "É\x00\x00\x00\x00\x00 😀\n\t" * 30]
+    _, bits = code_lengths(pa.array(texts), model)
+    assert bits == pytest.approx([plain_bits(text, model) for text in texts], rel=1e-3)
+
+
+def test_a_slot_holds_the_counted_odds_of_its_most_frequent_context(spark):
+    model, counts = fit_context_model(documents(spark, TRAINING[:4]), table_bits=14), defaultdict(Counter)
+    for data in map(spelt, TRAINING[:4]):
+        for bit, _, slots in (found for at in range(len(data)) for found in bits_of(data, at, model)):
+            for slot, check in slots:
+                counts[slot].update([check, (check, bit)])
+    for slot, own in counts.items():
+        odds, check = divmod(int(model.odds[slot]), 64)
+        assert own[check] == max(own.values())
+        assert odds == round(16 * math.log((own[check, 1] + 0.4) / (own[check, 0] + 0.4)))
+    assert 0.5 < model.load == pytest.approx(len(counts) / 2**14, abs=0.01)
+
+
+def test_what_a_text_repeats_costs_next_to_nothing(model):
+    assert bits_per_byte(["qzx " * 20_000], model) < 0.2
+    assert bits_per_byte([HELD_OUT[0] * 10], model) < 0.2 * bits_per_byte(HELD_OUT[:1], model)
