@@ -313,7 +313,7 @@ def _odds_tables(grams: DataFrame, orders: Sequence[int], slots: int) -> tuple[n
         return F.when(weight > 0, F.shiftleft(weight, 16) + content).otherwise(0).alias(count)
 
     claims = bits.groupBy(slot.cast("int").alias("slot"), check.alias("check")).agg(claim("n"), claim("n_early"))
-    winners = (F.expr(f"smallint(shiftright(shiftleft(max({count}), 48), 48)) AS {count}") for count in ("n", "n_early"))
+    winners = (F.expr(f"smallint(shiftright(shiftleft(max({name}), 48), 48)) AS {name}") for name in ("n", "n_early"))
     found = claims.groupBy("slot").agg(*winners).toArrow()
     tables = np.zeros(slots, np.int16), np.zeros(slots, np.int16)
     for batch in found.to_batches():

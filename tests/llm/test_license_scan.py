@@ -78,7 +78,8 @@ def test_siblings_are_told_apart_and_a_grant_outranks_reserved_rights(spark):
 
 def test_equally_good_matches_in_one_place_all_stay(spark):
     templates = [("B", "free for all to use"), ("A", "Free for all to use!"), ("Shorter", "free for all")]
-    assert scan_licenses(documents(spark, [planted("free for all to use", 4)]), templates).first().licenses == ["A", "B"]
+    texts = documents(spark, [planted("free for all to use", 4)])
+    assert scan_licenses(texts, templates).first().licenses == ["A", "B"]
 
 
 def test_edited_notices_are_found_as_by_containment_at_every_offset(spark):

@@ -43,7 +43,9 @@ def assert_walked(spark, ring, rows):
     assert [(row["home_shard"], row["shard"], row["slot"]) for row in rows] == walked(spark, ring, rows)
 
 
-@pytest.mark.parametrize("ring, count", [(Ring(7, 16), 3001), (Ring(5, 1, slack=0.2), 400), (Ring(16), 5), (Ring(1), 9)])
+@pytest.mark.parametrize(
+    "ring, count", [(Ring(7, 16), 3001), (Ring(5, 1, slack=0.2), 400), (Ring(16), 5), (Ring(1), 9)]
+)
 def test_rows_end_where_a_walk_takes_them(spark, tmp_path, ring, count):
     rows = rows_of(write_shards(numbered(spark, count), f"{tmp_path}/shards", ring))
     assert sorted(row["doc_id"] for row in rows) == list(range(count))
