@@ -20,7 +20,9 @@ def omitted(slow):
     """The offers to be added, and the rejected cards of landing pages."""
     loaded = grouped(slow.offers(), "capture_id", "pos")
     apart = firsts([item for item in slow.accepted if item[2]["module"] == "platform"], *OFFER_KEY, "price_currency")
-    added = [{**row, "cause": "shared_price"} for row in apart.values() if (row["capture_id"], row["pos"]) not in loaded]
+    added = [
+        {**row, "cause": "shared_price"} for row in apart.values() if (row["capture_id"], row["pos"]) not in loaded
+    ]
 
     landed, by_url = copy.copy(slow), grouped(slow.captures, "module", "kind", "run_id", "site_id", "url")
     landed.accepted, landed.quarantine = [], []
@@ -28,7 +30,9 @@ def omitted(slow):
         page = latest(by_url["hardware", "landing", entry["run_id"], entry["site_id"], entry["url"]])
         landed.read_page({**page, "cards": cards_of(page)}, [entry["group_no"], entry["entry_no"]])
     listed = grouped(slow.module_offers("hardware"), *OFFER_KEY)
-    added += [{**row, "cause": "one_page"} for key, row in firsts(landed.accepted, *OFFER_KEY).items() if key not in listed]
+    added += [
+        {**row, "cause": "one_page"} for key, row in firsts(landed.accepted, *OFFER_KEY).items() if key not in listed
+    ]
     return added, [rows[0] for rows in grouped(landed.quarantine, "capture_id", "pos").values()]
 
 
@@ -38,7 +42,9 @@ def test_the_table_grows_by_just_the_omitted_offers(spark, data_dir, tmp_path):
     stored = spark.read.parquet(f"{tmp_path}/offers").select("capture_id", "pos")
     assert_same_rows(stored, [pick(row, "capture_id", "pos") for row in slow_run(data_dir).offers() + added])
     held = spark.read.schema("capture_id bigint, pos int, reason string").parquet(f"{tmp_path}/landing_quarantine")
-    assert_same_rows(held.select("capture_id", "pos", "reason"), [pick(row, "capture_id", "pos", "reason") for row in rejected])
+    assert_same_rows(
+        held.select("capture_id", "pos", "reason"), [pick(row, "capture_id", "pos", "reason") for row in rejected]
+    )
 
 
 def tool(name, price="$ 5"):

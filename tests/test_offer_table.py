@@ -30,7 +30,8 @@ def name(spark, tmp_path):
 
 def append(spark, name, loads):
     rows = [{**row, "url": load} for load, offers in loads.items() for row in offers]
-    return OfferTable.open(spark, name).append(frame(spark, "offer_history", rows).withColumn("load", F.col("url")), loads)
+    named = frame(spark, "offer_history", rows).withColumn("load", F.col("url"))
+    return OfferTable.open(spark, name).append(named, loads)
 
 
 def content(spark, name):
@@ -100,7 +101,8 @@ def test_a_load_that_the_owner_has_rewritten_is_neither_repeated_nor_replaced(sp
     ],
 )
 def test_an_unfit_table_is_refused_before_anything_is_written(spark, tmp_path, definition, problem):
-    table, data_dir = f"unfit_{next(NUMBERS)}", write_tables(tmp_path, page_captures=[capture(1, platform_card("Mesa"))])
+    table = f"unfit_{next(NUMBERS)}"
+    data_dir = write_tables(tmp_path, page_captures=[capture(1, platform_card("Mesa"))])
     if definition:
         spark.sql("CREATE " + definition.format(table))
     with pytest.raises(UnfitTable, match=problem):

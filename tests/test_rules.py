@@ -59,7 +59,10 @@ def states(spark, folder):
         ("", Field(())),
         ("@HREF", Field((), "href")),
         (' LI."a b"  span.c#2 @title ', Field((Step("li", "a b"), Step("span", "c", nth=2)), "title")),
-        ("p[x=http://a/b c]|p[y]", Field((Step("p", None, "x", "http://a/b c"),), None, Field((Step("p", None, "y"),)))),
+        (
+            "p[x=http://a/b c]|p[y]",
+            Field((Step("p", None, "x", "http://a/b c"),), None, Field((Step("p", None, "y"),))),
+        ),
         (r'a.b[c="] \" | @"]', Field((Step("a", "b", "c", '] " | @'),))),
     ],
 )
