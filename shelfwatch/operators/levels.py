@@ -22,9 +22,13 @@ PENALTY = 5.0
 TOLERANCE = 1e-10
 MAX_STEPS = 1000
 SALES_PER_TASK = 1_000_000
+# The sellers of an article meet in one task only up to this number. The levels don't depend on it.
+SELLERS_IN_A_TASK = 10_000
 
 
-def price_levels(log_prices: DataFrame, work: str, penalty: float = PENALTY) -> DataFrame:
+def price_levels(
+    log_prices: DataFrame, work: str, penalty: float = PENALTY, sellers_in_a_task: int = SELLERS_IN_A_TASK
+) -> DataFrame:
     """Per store, its ``articles`` that others sell too and its ``price_level``; above 1 is dear."""
     stored = materialize(log_prices, work)
     articles = stored.groupBy("article").agg(F.count("*").alias("sellers"), F.avg("log_price").alias("mean"))
@@ -34,21 +38,23 @@ def price_levels(log_prices: DataFrame, work: str, penalty: float = PENALTY) ->
         (F.count("*") + penalty).alias("weight"),
         F.expr("sum(log_price - mean) AS residual"),
     )
+    is_staple = F.col("sellers") > sellers_in_a_task
+    sales, staples = (shared.where(part).select("article", "store") for part in (~is_staple, is_staple))
     # Partitioned once for all steps. What a lost executor held is read again from the stored table.
-    sales = shared.select("article", "store").repartition(1 + shared.count() // SALES_PER_TASK, "article")
-    sales = sales.sortWithinPartitions("article").persist()
+    sales = sales.repartition(1 + shared.count() // SALES_PER_TASK, "article").sortWithinPartitions("article").persist()
     try:
-        return _solve(sales, stores, work).select("store", "articles", F.exp("level").alias("price_level"))
+        solved = _solve(sales, None if staples.isEmpty() else staples, stores, work)
+        return solved.select("store", "articles", F.exp("level").alias("price_level"))
     finally:
         sales.unpersist()
 
 
-def _solve(sales: DataFrame, stores: DataFrame, work: str) -> DataFrame:
+def _solve(sales: DataFrame, staples: DataFrame | None, stores: DataFrame, work: str) -> DataFrame:
     """Preconditioned conjugate gradients in the one-reduction form of Chronopoulos and Gear (1989)."""
     state = stores.selectExpr("*", "0D AS level", "0D AS direction", "0D AS effect")
     first_norm = last_norm = step = None
     for _ in range(MAX_STEPS):
-        state, sums = _with_image(sales, state.withColumn("guess", F.expr("residual / weight"))), Observation()
+        state, sums = _with_image(sales, staples, state.withColumn("guess", F.expr("residual / weight"))), Observation()
         products = F.expr("sum(guess * residual) AS norm"), F.expr("sum(guess * image) AS curvature")
         state = materialize(state.observe(sums, *products), work)
         norm, curvature = sums.get["norm"] or 0.0, sums.get["curvature"]
@@ -64,13 +70,17 @@ def _solve(sales: DataFrame, stores: DataFrame, work: str) -> DataFrame:
     raise ArithmeticError(f"store levels did not converge in {MAX_STEPS} steps")
 
 
-def _with_image(sales: DataFrame, state: DataFrame) -> DataFrame:
+def _with_image(sales: DataFrame, staples: DataFrame | None, state: DataFrame) -> DataFrame:
     """Add ``image``, the left side of each store's equation with ``guess`` put in for the levels.
 
-    An article has at most one row per store, so its window is no larger than the list of stores.
+    An article in ``sales`` has few enough sellers for a window. The mean of one in ``staples`` is
+    added up by all tasks and joined back, so it may have any number.
     """
-    pull = F.avg("guess").over(Window.partitionBy("article"))
-    pulls = sales.join(state.select("store", "guess"), "store").select("store", pull.alias("pull"))
+    guesses, pull = state.select("store", "guess"), F.avg("guess")
+    pulls = sales.join(guesses, "store").select("store", pull.over(Window.partitionBy("article")).alias("pull"))
+    if staples is not None:
+        means = staples.join(guesses, "store").groupBy("article").agg(pull.alias("pull"))
+        pulls = pulls.union(lookup(staples, means, ["article"], "inner").select("store", "pull"))
     own = (F.max(name).alias(name) for name in state.drop("store").columns)
     both = pulls.unionByName(state, allowMissingColumns=True)
     return both.groupBy("store").agg(*own, F.expr("max(weight * guess) - sum(pull) AS image"))

@@ -119,7 +119,8 @@ class CrawlSessions(_DailySummary):
     Spark's session windows would send all of a shop's requests to one task and can't report a
     session before a watermark closes it. Instead each batch is summed up in slots as long as
     the gap, within which no session can end, and the slots are joined up with the stored sessions
-    of their day. Sessions that cross midnight are joined when the result is read.
+    of their day. Sessions that cross midnight are joined when the result is read; only those within
+    the gap of a midnight are shuffled for that, which are at most two for a shop and day.
     """
 
     def __init__(self, spark: SparkSession, folder: str, gap_seconds: int = SESSION_GAP_SECONDS) -> None:
@@ -136,7 +137,10 @@ class CrawlSessions(_DailySummary):
         return self._join_up(slots.select(*earlier.columns).union(earlier), "day", "store")
 
     def result(self) -> DataFrame:
-        return self._join_up(self.summary.read(), "store")
+        sessions, gap = self.summary.read(), F.make_dt_interval(secs=F.lit(self.gap_seconds))
+        near_midnight = utc_day(F.col("session_start") - gap) != utc_day(F.col("session_end") + gap)
+        crossing = self._join_up(sessions.where(near_midnight), "store")
+        return crossing.unionByName(sessions.where(~near_midnight).drop("day"))
 
     def _join_up(self, spans: DataFrame, *within: str) -> DataFrame:
         in_order = Window.partitionBy(*within).orderBy("session_start")

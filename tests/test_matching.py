@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 
 from shelfwatch.operators.components import connected_components
+from shelfwatch.operators.levels import price_levels
 from shelfwatch.operators.similarity import connecting_links, similar_sets
 from shelfwatch.plans import market
 from tests.support import assert_same_rows, grouped, load, offer, priced_offers, write_tables
@@ -128,3 +129,13 @@ def least_squares_levels(data_dir):
 
 def test_price_levels(spark, data_dir):
     assert_same_rows(market.store_price_levels(spark, data_dir), least_squares_levels(data_dir))
+
+
+def test_an_article_that_every_store_sells_needs_no_single_task(spark, tmp_path):
+    rng = random.Random(3)
+    sellers = {"milk": range(8), "lamp": [0, 1], "sofa": [1, 2, 5]}
+    sales = [(article, f"Shop {n}", rng.uniform(50, 150)) for article, shops in sellers.items() for n in shops]
+    data_dir = write_tables(tmp_path, offer_history=[offer(name, price, store=shop) for name, shop, price in sales])
+    prices = spark.createDataFrame(sales, "article string, store string, price double")
+    log_prices = prices.selectExpr("article", "store", "ln(price) AS log_price")
+    assert_same_rows(price_levels(log_prices, f"{tmp_path}/work", sellers_in_a_task=3), least_squares_levels(data_dir))

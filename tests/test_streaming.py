@@ -137,3 +137,13 @@ def test_an_interrupted_replay_goes_on_where_it_stopped(spark, awkward_dir, tmp_
         stream_crawl_sessions(spark, awkward_dir, str(tmp_path))
     resumed = stream_crawl_sessions(spark, awkward_dir, str(tmp_path))
     assert_matches_sql(resumed, awkward_dir, results_sql.CRAWL_SESSIONS)
+
+
+def test_a_pause_of_exactly_the_gap_is_bridged_on_either_side_of_midnight(spark, tmp_path):
+    seconds = {"Before": [-300, 0], "After": [-1, 299], "Too long": [-1, 300], "Noon": [43_200, 43_500]}
+    requests = [(store, second) for store, times in seconds.items() for second in times]
+    pages = [capture(n, store=store, fetched_at=at(seconds=second)) for n, (store, second) in enumerate(requests)]
+    job = CrawlSessions(spark, f"{tmp_path}/out")
+    deliver(job, tmp_path / "inbox", "page_captures", pages)
+    found = sorted((row.store, row.requests) for row in job.result().collect())
+    assert found == [("After", 2), ("Before", 2), ("Noon", 2), ("Too long", 1), ("Too long", 1)]
