@@ -41,6 +41,19 @@ def attempt(number, store, error=None, run_id=1, module="mall"):
     return {**place, **times, "attempt": number, "error_text": error}
 
 
+def raw_cards(*changes):
+    """Sound cards, numbered from 1, each with some values changed and stored twice."""
+    place = {"run_id": 1, "site_id": 1, "module": "mall", "store": "Shop", "page_no": 1}
+    texts = {"name_raw": "Mesa", "href_raw": "/mesa", "price_raw": "$ 100", "captured_text": "01/29/2024 00:00:00"}
+    return [{"card_id": n, "pos": n, **place, **texts, **changed} for n, changed in enumerate(changes, 1)] * 2
+
+
+MALL_RULE = {
+    "module": "mall",
+    "name_steps": [],
+    "price_steps": [{"find": mark, "put": ""} for mark in ("USD", "$", ".")],
+    "currency_marks": [{"find": "$", "put": "$"}, {"find": "USD", "put": "U$S"}],
+}
 CALENDAR = [{"run_id": number, "started_at": at(days=number), "started_by": "schedule"} for number in range(8)]
 
 case(
@@ -240,6 +253,63 @@ case(
         for row in series({0: 100, cut_on: 90}, product=product, store=store)
     ],
 )
+case(
+    cards.currency_audit,
+    "assigned shown cards conflict",
+    [
+        ("$", "$", 1, False),
+        ("$", "U$S", 2, True),
+        ("$", "other", 1, True),
+        ("U$S", "U$S", 1, False),
+        ("none", "U$S", 1, False),
+        ("none", "none", 1, False),
+    ],
+    raw_cards=raw_cards(
+        *({"price_raw": text} for text in ("$ 1", "U$S 1", "us$ 1", "R$ 1", "usd 1", "1", None)),
+        {"currency_raw": "USD"},
+        {"module": "without_a_rule"},
+    ),
+    cleaning_rules=[MALL_RULE],
+)
+case(
+    cards.price_format_audit,
+    "card_id rule_price inferred_price finding",
+    [
+        (2, 125.0, 12.5, "misread"),
+        (3, None, 1299.0, "rejected"),
+        (4, None, 1299.0, "rejected"),
+        (5, None, 3.0, "rejected"),
+    ],
+    raw_cards=raw_cards(
+        *({"price_raw": text} for text in ("$ 1.299", "12.5", "1.299,00", "1,299.00", "3 x 40", "7.", "ask", None)),
+        {"module": "without_a_rule", "price_raw": "12.5"},
+    ),
+    cleaning_rules=[MALL_RULE],
+)
+case(
+    cards.duplicate_drop_counts,
+    "run_id cards dropped dropped_within_store dropped_with_url",
+    [(1, 8, 5, 4, 2), (2, 1, 0, 0, 0)],
+    raw_cards=raw_cards(
+        *({}, {"price_raw": "USD 100"}, {"href_raw": None}, {"href_raw": None}, {"href_raw": "/other"}),
+        *({"store": "Rival"}, {"name_raw": "mesa"}, {"list_raw": "$ 120"}, {"run_id": 2}),
+        *({"captured_text": None}, {"run_id": 3, "price_raw": "$ ask"}),
+    ),
+    cleaning_rules=[MALL_RULE],
+)
+case(
+    crawl.latest_capture_per_url,
+    "run_id url capture_id status html_chars captures",
+    [(1, "/a", 2, 500, None, 2), (1, "/A", 4, 200, 2, 2), (2, "/a", 5, 200, 0, 2)],
+    page_captures=[
+        *[capture(1, "answered", url="/a", stored_at=at(days=9))] * 2,
+        capture(2, None, url="/a", status=500, site_id=2, kind="home"),
+        capture(4, "ñ\N{SHOPPING TROLLEY}", url="/A", fetched_at=START),
+        capture(3, "at the same time", url="/A", fetched_at=START),
+        capture(5, url="/a", run_id=2),
+        capture(6, "fetched earlier", url="/a", run_id=2, fetched_at=START),
+    ],
+)
 
 
 @pytest.fixture(scope="module")
