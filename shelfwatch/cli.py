@@ -45,11 +45,13 @@ OPTIONS = {
     "modules": ("--modules", {"nargs": "+", "choices": list(MODULES), "help": "only these modules"}),
     "strict": ("--strict", {"action": "store_true", "help": "withhold every shop that has a fault"}),
     "reload": ("--reload", {"action": "store_true", "help": "redo finished work"}),
+    "repair": ("--repair", {"action": "store_true", "help": "publish the damaged files again"}),
     "day": ("--day", {"type": date.fromisoformat, "help": "a UTC day, as YYYY-MM-DD"}),
     "archive_dir": ("--archive", {"help": "a folder of CSV exports to read instead of the export_files table"}),
     "sellers_file": ("--sellers", {"help": "a text file with a seller per line"}),
     "table": ("--table", {"help": "the name of the destination table in the session's catalog"}),
     "rules_path": ("--rules", {"help": "a rule table, as a TOML or JSON file or in Parquet"}),
+    "current_rules_path": ("--current-rules", {"help": "the rule table to compare with (default: the bundled one)"}),
     "time_limit": ("--time-limit", {"type": float, "help": "cancel a try after so many seconds"}),
     "per_store": ("--per-store", {"action": "store_true", "help": "drop duplicates only within a shop and currency"}),
     "single_pages": ("--single-pages", {"action": "store_true", "help": "read subcategories that have no pager too"}),

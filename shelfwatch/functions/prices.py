@@ -42,8 +42,16 @@ def inferred_price(text: Column) -> Column:
     A last separator with one or two digits behind it is the decimal mark and all others only
     group, so '1.299,00', '1,299.00' and '1.299' are all 1299.
     """
-    ungrouped = F.regexp_replace(F.regexp_substr(text, F.lit(AMOUNT)), GROUPING_MARK, "")
-    return F.translate(ungrouped, ",", ".").try_cast("double")
+    return _ungrouped(F.regexp_substr(text, F.lit(AMOUNT))).try_cast("double")
+
+
+def inferred_amount(text: Column) -> Column:
+    """``inferred_price`` as the text of a number; empty if ``text`` has no digit."""
+    return _ungrouped(F.regexp_extract(text, AMOUNT, 0))
+
+
+def _ungrouped(amount: Column) -> Column:
+    return F.translate(F.regexp_replace(amount, GROUPING_MARK, ""), ",", ".")
 
 
 def is_finite(amount: Column) -> Column:

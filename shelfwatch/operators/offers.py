@@ -122,11 +122,16 @@ def _page_reason(modules: Sequence[Module]) -> Column:
 
 def _with_texts(cards: DataFrame, modules: Sequence[Module]) -> DataFrame:
     """Add the ``texts`` that each card's module reads from it, and its ``link`` and ``agency``."""
-    known, alike = {name for module in modules for name in module.layout.fields}, attrgetter("reading")
+    known = {name for module in modules for name in module.layout.fields}
     plain = {name: F.expr(f"card.{name}" if name in known else "string(NULL)") for name in ("link", "agency")}
-    words = per_module([m for m in modules if m.reading.words], lambda m: m.reading.tokens(), alike)
-    worded = cards.withColumns({**plain, "words": words.cast("array<string>")})
-    return worded.withColumn("texts", per_module(modules, lambda m: m.reading.texts(), alike))
+    texts = per_module(modules, lambda m: m.reading.texts(), attrgetter("reading"))
+    return with_words(cards.withColumns(plain), modules).withColumn("texts", texts)
+
+
+def with_words(cards: DataFrame, modules: Sequence[Module]) -> DataFrame:
+    """Add the ``words`` that the SQL of each card's module sees."""
+    words = per_module([m for m in modules if m.reading.words], lambda m: m.reading.tokens(), attrgetter("reading"))
+    return cards.withColumn("words", words.cast("array<string>"))
 
 
 def _card_reason(modules: Sequence[Module]) -> Column:

@@ -1,20 +1,23 @@
-"""The snapshot job for the modules of a rule table, which plugs new and redesigned shops in without code."""
+"""Jobs for the modules of a rule table, which plugs new and redesigned shops in without code."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwatch.operators import rule_trials
 from shelfwatch.operators.captures import of_runs, run_ids
 from shelfwatch.operators.routing import find_routes
 from shelfwatch.plans.loader import Basis, Inputs, JobResult, SnapshotJob, Unit
-from shelfwatch.shops.rules import RuleSet, bundled_rules
+from shelfwatch.shops.rules import Rule, RuleSet, bundled_rules, corrected_rules
+from shelfwatch.sinks.actions import run_together
 from shelfwatch.sinks.folders import materialize, output_folder, work_folder
-from shelfwatch.sinks.tables import replace_table
+from shelfwatch.sinks.tables import empty_table, replace_table
 from shelfwatch.sources.rule_tables import checked_rules, read_rules
 
 # Rules that were never tried are the likeliest to hang, so this job has a time limit by default.
@@ -77,6 +80,71 @@ def rule_table_run(
     return of_runs(job.offers(), runs)
 
 
+def rule_change_preview(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rules_path: str | None = None,
+    current_rules_path: str | None = None,
+    runs: Iterable[int] | None = None,
+) -> DataFrame:
+    """Show what a proposed rule table would change, shop by shop, before anything is loaded by it.
+
+    By default the proposal is ``corrected_rules.toml`` and the current rules are the bundled ones. Only the
+    pages that the proposal reads differently are opened. Every card that changes goes to ``changed_cards``
+    with both readings. A faulty row in either table is an error that names all such rows.
+    """
+    current = _sound_rules(spark, current_rules_path, bundled_rules())
+    proposed, runs = _sound_rules(spark, rules_path, corrected_rules()), None if runs is None else list(runs)
+    sources = {m.source for m in proposed.modules if proposed.reading([m.source]) != current.reading([m.source])}
+    folder = output_folder(spark, output_dir, "rule_preview")
+    with work_folder(spark) as work:
+
+        def read_cards(rules: RuleSet) -> DataFrame:
+            if not rules.modules:
+                return empty_table(spark, rule_trials.CARD_READING)
+            outcomes, _ = _routed_inputs(spark, data_dir, rules, runs, work).judge(rules.modules, work)
+            return rule_trials.card_readings(outcomes, rules.modules)
+
+        sides = run_together(spark, *(partial(read_cards, rules.reading(sources)) for rules in (current, proposed)))
+        compared = materialize(rule_trials.compare_readings(*sides), work)
+        replace_table(compared.where(F.size("changes") > 0), f"{folder}/changed_cards")
+        return replace_table(rule_trials.change_counts(compared), f"{folder}/rule_changes")
+
+
+def rule_usage(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rules_path: str | None = None,
+    runs: Iterable[int] | None = None,
+) -> DataFrame:
+    """Count the cards on which each field, cleaning step and currency mark of a rule table is used.
+
+    A part that is never used has a typo, is shadowed by an earlier one, or is for markup that the shops have
+    given up. The rules are by default the bundled ones, and a faulty row is an error.
+    """
+    rules, path = _sound_rules(spark, rules_path, bundled_rules()), output_folder(spark, output_dir, "rule_usage")
+    with work_folder(spark) as work:
+        captures = _routed_inputs(spark, data_dir, rules, runs, work).captures
+        return replace_table(rule_trials.part_usage(captures, rules.modules), f"{path}/rule_usage")
+
+
+def _sound_rules(spark: SparkSession, path: str | None, default: list[Rule]) -> RuleSet:
+    rules = checked_rules(spark, read_rules(spark, path) if path else default)
+    if rules.faults or not rules.modules:
+        reasons = "; ".join(f"{name}: {reason}" for name, reason in rules.faults.items())
+        raise ValueError(f"{path} can't be tried: {reasons or 'it has no rows'}")
+    return rules
+
+
+def _routed_inputs(spark: SparkSession, data_dir: str, rules: RuleSet, runs: Iterable[int] | None, work: str) -> Inputs:
+    """The tables that ``rules`` need, with each capture under the name of the module that reads it."""
+    inputs = Inputs.read(spark, data_dir, rules.modules, runs)
+    routes = materialize(find_routes(inputs.captures, rules.takeovers, {}), work) if rules.takeovers else None
+    return replace(inputs, captures=replace(inputs, routes=routes).captures_of(rules.modules))
+
+
 def _module_report(rules: RuleSet, result: JobResult) -> pa.Table:
     outcomes = {module.name: ("unchanged", None) for module in rules.modules}
     outcomes |= {name: ("loaded" if name in outcomes else "withdrawn", None) for _, name in result.loaded}

@@ -6,12 +6,15 @@ rejects the card. A rule that allows a field to be missing gives it a default.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from enum import StrEnum
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shelfwatch.functions.prices import DOLLARS, PESOS, inferred_amount, shown_currency
 from shelfwatch.functions.text import replace_each, tokens
 
 Pairs = tuple[tuple[str, str], ...]
@@ -25,6 +28,29 @@ class ListPriceDefault(StrEnum):
     NEVER = "never"  # a card without a list price is rejected
 
 
+class PriceFormat(StrEnum):
+    """What the steps must leave of a price text."""
+
+    PLAIN = "plain"  # a number with a decimal point, and nothing else
+    INFERRED = "inferred"  # any text, whose first amount is read whatever its separators
+
+
+class CurrencyFormat(StrEnum):
+    """What decides the currency of a text in which none of the rule's marks occurs."""
+
+    PLAIN = "plain"  # the default
+    SHOWN = "shown"  # any usual sign for pesos or dollars, else the default; a foreign sign rejects the card
+
+
+class RulePart(NamedTuple):
+    """The entry ``text`` at a ``place``, from 1, in a ``column`` of a rule, and whether it ``applies`` to a card."""
+
+    column: str
+    place: int
+    text: str
+    applies: Column
+
+
 @dataclass(frozen=True)
 class Reading:
     """For each value of an offer, the SQL that picks its text and the replacements that clean it.
@@ -45,6 +71,8 @@ class Reading:
     list_price_default: ListPriceDefault = ListPriceDefault.IF_MISSING
     currency_marks: Pairs = ()
     default_currency: str | None = None
+    price_format: PriceFormat = PriceFormat.PLAIN
+    currency_format: CurrencyFormat = CurrencyFormat.PLAIN
 
     def tokens(self) -> Column:
         """The column ``words``, on which ``texts`` depends."""
@@ -52,7 +80,7 @@ class Reading:
 
     def texts(self) -> Column:
         """A struct of ``product``, ``currency``, and ``price`` and ``list_price`` ready to be read as numbers."""
-        price = _cleaned(self.price, self.price_steps)
+        price = self._amount(self.price, self.price_steps)
         texts = {
             "product": _cleaned(self.name, self.name_steps),
             "price": price,
@@ -61,10 +89,32 @@ class Reading:
         }
         return F.named_struct(*(part for name, text in texts.items() for part in (F.lit(name), text)))
 
+    def parts(self) -> Iterator[RulePart]:
+        """Each step, which applies if it finds its text in what the earlier ones left, and each mark that decides."""
+        sources = {
+            "word_steps": self.words,
+            "name_steps": self.name,
+            "price_steps": self.price,
+            "list_price_steps": self.list_price,
+            "currency_steps": self.currency,
+        }
+        for column, source in sources.items():
+            steps = getattr(self, column) if source else ()
+            for done, (find, _) in enumerate(steps):
+                yield RulePart(column, done + 1, find, _cleaned(source, steps[:done]).contains(find))
+        text, undecided = _cleaned(self.currency, self.currency_steps), F.lit(True)
+        for place, (mark, _) in enumerate(self.currency_marks, 1):
+            yield RulePart("currency_marks", place, mark, undecided & text.contains(mark))
+            undecided &= ~text.contains(mark)
+
+    def _amount(self, source: str, steps: Pairs) -> Column:
+        text = _cleaned(source, steps)
+        return inferred_amount(text) if self.price_format is PriceFormat.INFERRED else text
+
     def _list_price(self, price: Column) -> Column:
         if self.list_price is None:
             return price
-        listed = _cleaned(self.list_price, self.list_price_steps)
+        listed = self._amount(self.list_price, self.list_price_steps)
         if self.list_price_default is ListPriceDefault.IF_EMPTY:
             listed = F.nullif(listed, F.lit(""))
         return listed if self.list_price_default is ListPriceDefault.NEVER else F.coalesce(listed, price)
@@ -72,10 +122,14 @@ class Reading:
     def _currency(self) -> Column:
         """That of the first mark in the text, else the default. Without marks or a default, the text itself."""
         text, currency = _cleaned(self.currency, self.currency_steps), F.when(F.lit(False), "")
-        if not self.currency_marks and self.default_currency is None:
-            return text
         for mark, code in self.currency_marks:
             currency = currency.when(text.contains(mark), code)
+        if self.currency_format is CurrencyFormat.SHOWN:
+            meanings = {PESOS: PESOS, DOLLARS: DOLLARS, "none": self.default_currency}
+            codes = F.create_map(*(F.lit(value) for pair in meanings.items() for value in pair))
+            return currency.otherwise(F.try_element_at(codes, shown_currency(text)))
+        if not self.currency_marks and self.default_currency is None:
+            return text
         return currency.otherwise(self.default_currency)
 
 

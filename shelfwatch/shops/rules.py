@@ -17,6 +17,7 @@ Reading
     ``name_steps`` and so on: literal ``[find, put]`` replacements or ``[find]`` deletions, in order.
     ``list_price_steps`` are by default the ``price_steps``. ``list_price_default``: see ``ListPriceDefault``.
     ``currency_marks``: ``[mark, currency]``, of which the first that occurs counts; else ``default_currency``.
+    ``price_format``, ``currency_format``: see ``PriceFormat`` and ``CurrencyFormat``; they can spare all steps.
 Policy
     ``on_error``, ``duplicates`` and the switches of ``Module``.
 """
@@ -27,7 +28,7 @@ import hashlib
 import re
 import tomllib
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from enum import StrEnum
 from importlib.resources import files
@@ -36,7 +37,7 @@ from typing import Any
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from shelfwatch.shops.layouts import Layout
-from shelfwatch.shops.readings import ListPriceDefault, Pairs, Reading
+from shelfwatch.shops.readings import CurrencyFormat, ListPriceDefault, Pairs, PriceFormat, Reading
 from shelfwatch.shops.selectors import parse_field, parse_path, parse_step
 from shelfwatch.sources.schemas import BOOLEAN, STRING, columns
 
@@ -65,6 +66,7 @@ RULE = columns(
     **dict.fromkeys(["name", "price", "list_price", "currency", "words"], STRING),
     **dict.fromkeys([*_STEPS, "currency_marks"], ArrayType(ArrayType(STRING))),
     **dict.fromkeys(["list_price_default", "default_currency", "on_error", "duplicates", "error_title"], STRING),
+    **dict.fromkeys(["price_format", "currency_format"], STRING),
     **dict.fromkeys(_SWITCHES, BOOLEAN),
 )
 
@@ -144,6 +146,11 @@ class RuleSet:
     faults: dict[str, str]
     takeovers: dict[str, Takeover]
 
+    def reading(self, sources: Collection[str]) -> RuleSet:
+        """Just the sound modules that read the captures of these names."""
+        modules = tuple(module for module in self.modules if module.source in sources)
+        return RuleSet(modules, {}, {m.name: self.takeovers[m.name] for m in modules if m.name in self.takeovers})
+
 
 def rules_from_toml(text: str) -> list[Rule]:
     """The rows of a TOML document that has a table for each module."""
@@ -156,6 +163,11 @@ def bundled_rules() -> list[Rule]:
     return rules_from_toml(files(__package__).joinpath("module_rules.toml").read_text(encoding="utf-8"))
 
 
+def corrected_rules() -> list[Rule]:
+    """Rows that mend the bundled modules whose separator or currency rules misread their price fields."""
+    return rules_from_toml(files(__package__).joinpath("corrected_rules.toml").read_text(encoding="utf-8"))
+
+
 def compile_rules(rows: Sequence[Rule]) -> RuleSet:
     """Turn each row into a module, or into a fault that costs no other row. Order and repeats don't matter."""
     distinct = []
@@ -269,6 +281,8 @@ def _reading(rule: Rule) -> Reading:
         list_price_default=_choice(rule, "list_price_default", ListPriceDefault),
         currency_marks=_pairs(rule, "currency_marks", shortest=2),
         default_currency=rule.get("default_currency"),
+        price_format=_choice(rule, "price_format", PriceFormat),
+        currency_format=_choice(rule, "currency_format", CurrencyFormat),
         **{column: _pairs(rule, column, shortest=1) for column in _STEPS},
     )
 
