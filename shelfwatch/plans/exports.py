@@ -24,16 +24,31 @@ def export_publication(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def publish_snapshot(inputs: Inputs, folder: str) -> DataFrame:
     """``export_publication`` for any inputs. If a module can't be loaded, the last release stays."""
-    job = SnapshotJob(inputs, folder, daily_exports=False)
-    if errors := job.run().errors:
-        raise ExceptionGroup(f"nothing was published, as {', '.join(errors)} failed", list(errors.values()))
-    releases = Releases(job.spark, f"{folder}/releases")
-    with work_folder(job.spark) as work:
-        changes = releases.publish(job.offers(), work)
+    releases = Releases(inputs.captures.sparkSession, f"{folder}/releases")
+    with work_folder(releases.spark) as work:
+        changes = releases.publish(_complete_offers(inputs, folder), work)
         report = changes.join(daily_totals(releases.read()).drop("offers"), ["store", "day"], "left")
         return replace_table(report.fillna(0.0, ["price_sum"]), f"{folder}/release_changes")
 
 
+def release_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None, repair: bool = False) -> DataFrame:
+    """Find the published CSV files that were edited, cut off, taken away or put there since their release.
+
+    Returns each file with its ``state`` as it was found. A folder without a release gets its first one.
+    With ``repair``, any finding is followed by a publication that also writes the damaged files again
+    and moves the stray ones out. All that people had changed is kept in ``_replaced``.
+    """
+    folder = output_folder(spark, output_dir, "snapshot")
+    releases = Releases(spark, f"{folder}/releases")
+    with work_folder(spark) as work:
+        if not releases.number():
+            releases.publish(_complete_offers(Inputs.read(spark, data_dir), folder), work)
+        files = replace_table(releases.audit(work), f"{folder}/release_audit")
+        if repair and not (damaged := files.where("state != 'intact'")).isEmpty():
+            releases.publish(_complete_offers(Inputs.read(spark, data_dir), folder), work, damaged)
+    return files.selectExpr("substring_index(path, '/', -1) AS file_name", "* EXCEPT (path)")
+
+
 def single_file_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the whole history as the one file ``single/offers.csv``, for a tool that takes no more.
 
@@ -43,3 +58,10 @@ def single_file_export(spark: SparkSession, data_dir: str, output_dir: str | Non
     folder = f"{output_folder(spark, output_dir, 'exports')}/single"
     csv_export.export_as(read_table(spark, data_dir, "offer_history"), folder, "offers")
     return daily_totals(csv_export.read_export(spark, folder))
+
+
+def _complete_offers(inputs: Inputs, folder: str) -> DataFrame:
+    job = SnapshotJob(inputs, folder, daily_exports=False)
+    if errors := job.run().errors:
+        raise ExceptionGroup(f"nothing was published, as {', '.join(errors)} failed", list(errors.values()))
+    return job.offers()

@@ -19,13 +19,14 @@ from pyarrow import csv
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from shelfwatch.functions.times import format_utc, utc_day
 from shelfwatch.sinks.file_writers import by_file, copy_pieces
 from shelfwatch.sinks.folders import Files, arrow_address, work_folder
 from shelfwatch.sources.csv_archive import exported_value
-from shelfwatch.sources.csv_ranges import RANGE_BYTES, Piece, list_csv_files, map_pieces
-from shelfwatch.sources.schemas import DOUBLE, OFFER, STRING, TIMESTAMP, columns
+from shelfwatch.sources.csv_ranges import FIELD_START, RANGE_BYTES, Piece, list_csv_files, map_pieces, record_ends
+from shelfwatch.sources.schemas import BOOLEAN, DOUBLE, OFFER, STRING, TIMESTAMP, columns
 
 HEADER = ("\N{BYTE ORDER MARK}" + ",".join(OFFER.names) + "\n").encode()
 
@@ -89,6 +90,21 @@ def read_exported_files(files: DataFrame, folder: str, range_bytes: int = RANGE_
     return cells.withColumns({field.name: exported_value(F.col(field.name), field) for field in OFFER})
 
 
+def read_records(files: DataFrame, folder: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """The bytes of every record, as ``text``, with the ``path`` of its file and whether that ``has_header``.
+
+    Nothing is parsed or decoded, so any damage can be read. What is left of a record that was cut off is one too.
+    """
+
+    def split(piece: Piece) -> Iterator[pa.RecordBatch]:
+        edges = np.union1d(record_ends(piece.text, FIELD_START)[0], [len(piece.text)]).astype(np.int32)
+        texts = pa.Array.from_buffers(pa.binary(), len(edges) - 1, [None, *map(pa.py_buffer, (edges, piece.text))])
+        path, has_header = (pa.repeat(value, len(texts)) for value in (piece.path, piece.head.startswith(HEADER)))
+        yield pa.record_batch({"path": path, "has_header": has_header, "text": texts})
+
+    return map_pieces(files, folder, split, columns(path=STRING, has_header=BOOLEAN, text=BinaryType()), range_bytes)
+
+
 def write_files(texts: DataFrame, folder: str, header: bytes = HEADER) -> None:
     """Write ``header`` and each ``text`` of a ``stem`` and ``suffix``, in any order, to ``<stem><suffix>.csv``."""
     spark = texts.sparkSession

@@ -7,6 +7,9 @@ The manifest with the highest number is the release. Adding it is the only step
 see, so no folder has to be renamed. A file whose records are the same as before is listed again and not
 rewritten. Afterwards all that the release doesn't list moves out, to ``_replaced`` beside the destination;
 a reader that is still on the old release then fails instead of mixing the two. One job publishes at a time.
+
+People open these files in spreadsheets, and some save or move them. An audit finds every file that no longer
+has the records that the manifest promises, and the next release can write just those again.
 """
 
 from __future__ import annotations
@@ -27,6 +30,7 @@ from shelfwatch.sinks import csv_export
 from shelfwatch.sinks.file_writers import FILES_PREFIX, ReleaseSource
 from shelfwatch.sinks.folders import Files, arrow_address, materialize
 from shelfwatch.sinks.tables import archive_path, empty_table
+from shelfwatch.sources.csv_ranges import RANGE_BYTES
 from shelfwatch.sources.schemas import BIGINT, DATE, STRING, columns
 
 MANIFEST = columns(path=STRING, bytes=BIGINT, store=STRING, day=DATE, records=BIGINT, checksum=STRING)
@@ -35,6 +39,8 @@ _FILE = ["store", "day"]
 _MANIFEST_NAME = "manifest-{:06d}.jsonl"
 _CHANGE = """CASE WHEN path IS NULL THEN 'added' WHEN checksum IS NULL THEN 'removed'
                   WHEN checksum = checksum_before THEN 'kept' ELSE 'replaced' END"""
+_STATE = """CASE WHEN bytes IS NULL THEN 'unlisted' WHEN bytes_found IS NULL THEN 'missing'
+                 WHEN has_header AND checksum = checksum_found THEN 'intact' ELSE 'altered' END"""
 
 
 @dataclass(frozen=True)
@@ -58,17 +64,37 @@ class Releases:
         """The offers in the files of the current release, with their ``file_name``."""
         return csv_export.read_exported_files(self.manifest().select("path", "bytes"), self.folder)
 
-    def publish(self, offers: DataFrame, work: str) -> DataFrame:
+    def audit(self, work: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
+        """Read every listed file whole, and compare its header and records, in any order, with the manifest.
+
+        Returns, from the work folder, a row per ``path`` with its ``store``, ``day``, ``records``, ``records_found``
+        and ``state``: 'intact', 'altered', 'missing', or 'unlisted' for a stray file among the published ones.
+        """
+        present = self._present().withColumnRenamed("bytes", "bytes_found")
+        files = materialize(self.manifest().join(present, "path", "full"), work)
+        readable = files.where("bytes IS NOT NULL AND bytes_found > 0").selectExpr("path", "bytes_found AS bytes")
+        spread = readable.repartition(self.spark.sparkContext.defaultParallelism)
+        found = csv_export.read_records(spread, self.folder, range_bytes).groupBy("path", "has_header")
+        found = found.agg(F.count("*").alias("records_found"), checksum("text").alias("checksum_found"))
+        judged = files.join(found, "path", "left").fillna(0, ["records_found"]).withColumn("state", F.expr(_STATE))
+        return materialize(judged.select("path", *_FILE, "records", "records_found", "state"), work)
+
+    def publish(self, offers: DataFrame, work: str, damaged: DataFrame | None = None) -> DataFrame:
         """Make a stored table of ``offers`` the current release, unless it is that already.
 
         Returns, from the work folder, a row per ``store`` and ``day`` of either release with its ``change``
         ('added', 'removed', 'kept' or 'replaced') and its records then and now, ``offers_before`` and ``offers``.
+        A file whose ``path`` is in ``damaged`` is replaced even if its records haven't changed.
         """
         store, day = F.coalesce("store", F.lit("")).alias("store"), utc_day("timestamp").alias("day")
         lines = offers.select(store, day, csv_export.record_line().alias("text"))
         contents = lines.groupBy(*_FILE).agg(F.count("*").alias("records"), checksum("text").alias("checksum"))
         number, before = self.number(), {"records": "records_before", "checksum": "checksum_before"}
-        compared = contents.join(self.manifest().withColumnsRenamed(before), _FILE, "full")
+        listed = self.manifest()
+        if damaged is not None:
+            listed = listed.join(damaged.selectExpr("path", "true AS damaged"), "path", "left")
+            listed = listed.withColumn("checksum", F.expr("if(damaged, NULL, checksum)")).drop("damaged")
+        compared = contents.join(listed.withColumnsRenamed(before), _FILE, "full")
         files = materialize(compared.withColumn("change", F.expr(_CHANGE)), work)
         if not number or not files.where("change != 'kept'").isEmpty():
             self._commit(lines, files.where("change != 'removed'"), number + 1, work)
@@ -99,19 +125,28 @@ class Releases:
             header=csv_export.HEADER.decode(),
         )
 
+    def _present(self) -> DataFrame:
+        """The ``path`` and ``bytes`` of all files in the folders that publications have made, as tasks list them."""
+        address = arrow_address(self.spark, self.folder)
+
+        def list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            system, root = FileSystem.from_uri(address)
+            for folder in (folder for batch in batches for folder in batch["path"].to_pylist()):
+                found = system.get_file_info(FileSelector(f"{root}/{folder}", recursive=True))
+                sizes = {posixpath.relpath(entry.path, root): entry.size for entry in found if entry.is_file}
+                listed = [pa.array(list(sizes), pa.string()), pa.array(list(sizes.values()), pa.int64())]
+                yield pa.record_batch(listed, ["path", "bytes"])
+
+        names = Files(self.spark, self.folder).children(self.folder)
+        folders = pa.array([name for name in names if name.startswith(FILES_PREFIX)], pa.string())
+        return self.spark.createDataFrame(pa.table({"path": folders})).mapInArrow(list_files, MANIFEST[:2])
+
     def _move_out_unlisted(self) -> None:
         """Going by what is there, not by what changed, also clears up after a publication that was killed."""
         files = Files(self.spark, self.folder)
         archive = archive_path(*posixpath.split(files.qualified(self.folder)))
         source, target = arrow_address(self.spark, self.folder), arrow_address(self.spark, archive)
 
-        def list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            system, root = FileSystem.from_uri(source)
-            for folder in (folder for batch in batches for folder in batch["path"].to_pylist()):
-                found = system.get_file_info(FileSelector(f"{root}/{folder}", recursive=True))
-                paths = [posixpath.relpath(entry.path, root) for entry in found if entry.is_file]
-                yield pa.record_batch({"path": pa.array(paths, pa.string())})
-
         def move_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             (system, root), (_, outside) = FileSystem.from_uri(source), FileSystem.from_uri(target)
             for path in (path for batch in batches for path in batch["path"].to_pylist()):
@@ -120,9 +155,7 @@ class Releases:
                     system.move(f"{root}/{path}", f"{outside}/{path}")
             yield from ()
 
-        folders = [name for name in files.children(self.folder) if name.startswith(FILES_PREFIX)]
-        present = self.spark.createDataFrame(pa.table({"path": pa.array(folders, pa.string())}))
-        unlisted = present.mapInArrow(list_files, "path string").join(self.manifest(), "path", "left_anti")
+        unlisted = self._present().join(self.manifest(), "path", "left_anti")
         unlisted.mapInArrow(move_out, "nothing string").write.format("noop").mode("append").save()
         for name in map(_MANIFEST_NAME.format, self._numbers()[:-1]):
             files.move(f"{self.folder}/{name}", f"{archive}/{name}")

@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwatch.plans.exports import export_publication
+from shelfwatch.plans.exports import export_publication, release_audit
 from shelfwatch.sinks import csv_export
 from shelfwatch.sinks.releases import Releases
 from tests.support import assert_same_rows, at, capture, frame, offer, platform_card, write_tables
@@ -98,3 +98,48 @@ def test_a_late_capture_reaches_the_next_release(spark, tmp_path):
         ("Other", date(2024, 1, 29), "kept", 1, 1, 7),
         ("Shop", date(2024, 1, 29), "removed", 1, 0, 0),
     ]
+
+
+# Made-up damage of the kinds that spreadsheets and file managers do, by the name of the store that suffers it.
+DAMAGE = {
+    "Edited": lambda text: text.replace(b"100.0", b"900.0", 1),
+    "Cut": lambda text: text[: text.index(b"\nc")],
+    "Doubled": lambda text: text + text.partition(b"\n")[2],
+    "Recoded": lambda text: text.decode().encode("utf-16"),
+    "Unmarked": lambda text: text.decode("utf-8-sig").encode(),
+    "Headed": lambda text: text.partition(b"\n")[0],
+    "Emptied": lambda text: b"",
+}
+
+
+def test_an_audit_finds_every_kind_of_damage_and_only_those_files_are_written_again(spark, tmp_path, publish):
+    offers = [*KEPT, *(plain('a "b",\nc', store) for store in [*DAMAGE, "Renamed"])]
+    publish(offers)
+    for store, damage in DAMAGE.items():
+        (file,) = tmp_path.glob(f"out/*/*/{store}_*")
+        file.write_bytes(damage(file.read_bytes()))
+    (file,) = tmp_path.glob("out/*/*/Renamed_*")
+    file.rename(file.with_name("mine.csv"))
+
+    releases, before = Releases(spark, f"{tmp_path}/out"), files_in(tmp_path / "out")
+    audit = releases.audit(f"{tmp_path}/work", range_bytes=50)
+    states = {**dict.fromkeys(DAMAGE, "altered"), "Año/1": "intact", "Renamed": "missing", None: "unlisted"}
+    assert dict(audit.select("store", "state").collect()) == states and files_in(tmp_path / "out") == before
+    counts = dict(audit.select("store", "records_found").collect())
+    assert [counts[store] for store in ("Año/1", "Cut", "Doubled", "Headed", "Renamed")] == [2, 1, 2, 0, 0]
+
+    releases.publish(frame(spark, "offer_history", offers), f"{tmp_path}/work", audit.where("state != 'intact'"))
+    assert_holds_just(spark, tmp_path / "out", 2, offers)
+    assert len(before.items() & files_in(tmp_path / "out").items()) == 1
+    assert len(list(tmp_path.glob("_replaced/*/out/*/*/*.csv"))) == len(DAMAGE) + 1
+
+
+def test_the_audit_job_repairs_only_when_asked(spark, tmp_path):
+    def states(**options):
+        return [(row.file_name, row.state) for row in release_audit(spark, data_dir, folder, **options).collect()]
+
+    data_dir, folder = write_tables(tmp_path, page_captures=[capture(1, platform_card("Mesa"))]), f"{tmp_path}/out"
+    assert states() == [("Shop_01292024.csv", "intact")]
+    next(tmp_path.glob("out/releases/*/*/*.csv")).write_text("made-up damage")
+    assert states() == states(repair=True) == [("Shop_01292024.csv", "altered")]
+    assert states() == [("Shop_01292024.csv", "intact")]
