@@ -149,7 +149,7 @@ class SnapshotJob:
 
     ``strict`` withholds a shop's whole run if one of its cards or pages is faulty.
     Without ``daily_exports`` no CSV files per store and day are written.
-    ``table`` names an existing table, an ``OfferTable``, that is to hold every unit's offers once.
+    ``table`` names an existing table, an ``OfferTable``, that is to hold every unit's offers once, added ones too.
     A try that takes more than ``time_limit`` seconds is cancelled and counts as failed.
     ``faults`` names modules that can't even be tried; they are reported with those that fail.
     """
@@ -208,14 +208,22 @@ class SnapshotJob:
                 if error := self._attempt(partial(self.load, own), name):
                     errors[name] = error
         if target:
-            loads = [f"run-{run_id}-{name}" for run_id, name in units if name not in errors]
-            named = self.offers().where(_is_one_of(units)).withColumn("load", F.concat_ws("-", F.lit("run"), *UNIT))
-            if error := self._attempt(partial(target.append, named, loads), self.table):
-                raise error
+            self.deliver(target, [unit for unit in units if unit[1] not in errors])
         loaded = frozenset(unit for unit in waiting if unit[1] not in errors)
         minutes = record_job(self.spark, f"{self.output_dir}/jobs", started, len(loaded), [*errors, *self.faults])
         return JobResult(loaded, errors, minutes)
 
+    def deliver(self, target: OfferTable, units: Collection[Unit]) -> None:
+        """Let ``target`` hold what the folder holds of ``units``.
+
+        Added offers are part of their unit's load. So when a better rule loads them in the ordinary way,
+        the one replaces the other, and no card is in the table twice.
+        """
+        named = self._stored_offers().where(_is_one_of(units)).withColumn("load", F.concat_ws("-", F.lit("run"), *UNIT))
+        loads = [f"run-{run_id}-{name}" for run_id, name in units]
+        if error := self._attempt(partial(target.append, named, loads), target.name):
+            raise error
+
     def load(self, units: Mapping[Unit, Basis]) -> None:
         """Load ``units`` in one pass over their captures; any error is raised."""
         # Units that have lost all their captures are emptied, for which any module will do.

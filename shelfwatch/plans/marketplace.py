@@ -17,6 +17,7 @@ from shelfwatch.plans.snapshots import full_run_snapshot
 from shelfwatch.sinks import catalog, csv_export
 from shelfwatch.sinks.actions import run_together
 from shelfwatch.sinks.folders import materialize, output_folder, work_folder
+from shelfwatch.sinks.offer_table import OfferTable
 from shelfwatch.sinks.tables import read_written, replace_partitions, replace_table, replacing
 from shelfwatch.sinks.warehouse import Warehouse
 from shelfwatch.sources.schemas import OFFER
@@ -37,9 +38,10 @@ def marketplace_snapshot(
     Each run replaces its own load in ``table``, a name such as ``dataset.table``, so a seller that left
     the list leaves the result. The output folder also gets the rejected cards, each run's count of them
     and of duplicates, a CSV file per store and day, and a count of every followed seller's offers,
-    which exposes misspelt names.
+    which exposes misspelt names. The table is made if it doesn't exist, and may be somebody else's.
     """
-    table, folder = catalog.destination(spark, table, output_dir, "marketplace")
+    existing = OfferTable.if_made_elsewhere(spark, table)
+    table, folder = catalog.destination(spark, None if existing else table, output_dir, "marketplace")
     warehouse, runs = Warehouse(spark, f"{folder}/marketplace"), None if runs is None else list(runs)
     captures = of_runs(read_table(spark, data_dir, "marketplace_pages", checked=True), runs)
     if sellers_file:
@@ -58,7 +60,11 @@ def marketplace_snapshot(
             warehouse.replace(f"run-{run}", of_runs(offers, [run]), provenance=offers.drop(*OFFER.names).columns)
         loaded = read_written(spark, warehouse.path, SELLER_OFFER)
         replace_runs(marketplace.run_counts(cards, of_runs(loaded, waiting)), f"{folder}/marketplace_loads")
-    catalog.publish(spark, table, warehouse.path, OFFER)
+    if existing:
+        named = of_runs(loaded, waiting).withColumn("load", F.expr("'marketplace-' || run_id"))
+        existing.append(named, [f"marketplace-{run}" for run in waiting])
+    else:
+        catalog.publish(spark, table, warehouse.path, OFFER)
 
     counts = lookup(sellers, loaded.groupBy("seller").agg(F.count("*").alias("offers")), ["seller"]).fillna(0)
     with replacing(spark, f"{folder}/marketplace_exports") as staged:

@@ -11,7 +11,8 @@ the written table. ``plans.loader`` describes what else is written. They share t
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +22,7 @@ from shelfwatch.shops.modules import MODULES, modules_named, widened
 from shelfwatch.shops.rules import Module
 from shelfwatch.sinks import csv_export
 from shelfwatch.sinks.folders import output_folder
+from shelfwatch.sinks.offer_table import OfferTable
 
 
 def _load(
@@ -71,35 +73,41 @@ def all_or_nothing_run(
 
 
 def quarantine_replay(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, reload: bool = False
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, reload: bool = False, table: str | None = None
 ) -> DataFrame:
     """Win back the offers of cards that were quarantined for their prices, and return them.
 
     After the full run is brought up to date, such cards are read with the inferred decimal mark and
     the currency that they show. Their offers join the table as ``recovered``; the rest stay in quarantine.
     """
-    job = _finished_job(spark, data_dir, output_dir, reload)
-    job.replay_quarantine()
+    with _adding_offers(spark, data_dir, output_dir, reload, table) as job:
+        job.replay_quarantine()
     return job.recovered_offers()
 
 
 def omitted_offer_backfill(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, reload: bool = False
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, reload: bool = False, table: str | None = None
 ) -> DataFrame:
     """Add the offers that the default rules leave out to the table of the full run, and return them.
 
     Their ``cause`` is 'shared_price' if they were dropped for equalling an offer of another shop or in
     another currency, and 'one_page' if they stand on the only page of a subcategory. No loaded offer changes.
     """
-    job = _finished_job(spark, data_dir, output_dir, reload)
-    job.backfill()
+    with _adding_offers(spark, data_dir, output_dir, reload, table) as job:
+        job.backfill()
     return job.backfilled_offers()
 
 
-def _finished_job(spark: SparkSession, data_dir: str, output_dir: str | None, reload: bool) -> SnapshotJob:
-    folder = output_folder(spark, output_dir, "snapshot")
+@contextmanager
+def _adding_offers(
+    spark: SparkSession, data_dir: str, output_dir: str | None, reload: bool, table: str | None
+) -> Iterator[SnapshotJob]:
+    """Yield the finished full run. Once the block has added to it, ``table`` gets each of its units whole."""
+    folder, target = output_folder(spark, output_dir, "snapshot"), table and OfferTable.open(spark, table)
     full_run_snapshot(spark, data_dir, folder, reload=reload)
-    return SnapshotJob(Inputs.read(spark, data_dir), folder)
+    yield (job := SnapshotJob(Inputs.read(spark, data_dir), folder))
+    if target:
+        job.deliver(target, [unit for unit, _ in job.units().items() & job.recorded(alike=True).items()])
 
 
 def platform_snapshot(

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import replace
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.times import within_days
@@ -21,6 +21,7 @@ from shelfwatch.shops.modules import ALL_MODULES, module_is, modules_named
 from shelfwatch.sinks import catalog, csv_export
 from shelfwatch.sinks.actions import run_together, try_repeatedly
 from shelfwatch.sinks.folders import materialize, output_folder, work_folder
+from shelfwatch.sinks.offer_table import OfferTable
 from shelfwatch.sinks.tables import is_written, read_written, replace_partitions, replace_table, replacing
 from shelfwatch.sinks.upserts import KeyedTable
 from shelfwatch.sinks.warehouse import Warehouse
@@ -31,6 +32,8 @@ from shelfwatch.sources.tables import read_table
 HISTORY_LOAD = "history"
 _CARD_OFFER = joined(columns(module=STRING), OFFER)
 
+_Loads = dict[str, Callable[[], object]]
+
 
 def warehouse_append(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean the waiting raw cards and append them to the ``warehouse`` table, one load per run.
@@ -63,43 +66,43 @@ def warehouse_refresh(
 ) -> DataFrame:
     """The whole monitor: load waiting cards and captured pages into the warehouse, and find the price changes.
 
-    The warehouse is the catalog table ``table``. The cards of a run are one load and its pages
-    another. A load replaces its own earlier rows if they differ, gets five tries and stops no other;
+    The warehouse is the catalog table ``table``. If that doesn't exist, it is made from ``offer_history``.
+    If somebody else made it, its rows are the history and stay as they are. Cards and pages are loaded run
+    by run. A load replaces its own earlier rows if they differ, gets five tries and stops no other;
     ``refreshes`` reports the duration and what failed. ``price_changes`` is kept for old and new
     offers together. Returns per store and day the offers, those appended, their total, rises and cuts.
     """
-    started, (table, folder) = time.monotonic(), catalog.destination(spark, table, output_dir, "warehouse")
+    started, existing = time.monotonic(), OfferTable.if_made_elsewhere(spark, table)
+    table, folder = catalog.destination(spark, None if existing else table, output_dir, "warehouse")
     runs, chosen = None if runs is None else list(runs), modules_named(modules)
     wanted = F.lit(True) if modules is None else module_is(chosen)
     snapshot = SnapshotJob(Inputs.read(spark, data_dir, chosen, runs), folder, chosen)
     with work_folder(spark) as work:
-        warehouse, cleaned, snapshot_result = run_together(
+        warehouse, cleaned, result = run_together(
             spark,
-            partial(_open_warehouse, spark, data_dir, folder),
+            lambda: existing or _open_warehouse(spark, data_dir, folder),
             partial(materialize, of_runs(_waiting_cards(spark, data_dir), runs), work),
             partial(snapshot.run, reload),
         )
-
-        def load_cards(name: str, run_id: int) -> None:
-            others = read_written(spark, warehouse.load_path(name), _CARD_OFFER).where(~wanted)
-            offers = cleaning.loadable_offers(of_runs(cleaned, [run_id]).where(wanted))
-            warehouse.replace(name, others.union(offers.select(*others.columns)), provenance=["module"])
-
-        def load_pages(name: str, run_id: int) -> None:
-            warehouse.replace(name, of_runs(replace(snapshot, modules=ALL_MODULES).offers(), [run_id]))
-
-        loads = [(load_cards, f"run-{run_id}", run_id) for run_id in _set_bad_cards_aside(cleaned, folder)]
-        loads += [(load_pages, f"pages-{run_id}", run_id) for run_id in run_ids(snapshot.inputs.captures)]
-        failed = [name for load, name, run_id in loads if try_repeatedly(partial(load, name, run_id), name)]
-    catalog.publish(spark, table, warehouse.path, OFFER)
-
-    changes = _refresh_changes(spark.table(table), f"{folder}/price_changes")
-    record_job(spark, f"{folder}/refreshes", started, len(loads) - len(failed), [*failed, *snapshot_result.errors])
+        cards = {run_id: of_runs(cleaned, [run_id]).where(wanted) for run_id in _set_bad_cards_aside(cleaned, folder)}
+        if existing:
+            loads = _existing_table_loads(existing, cards, snapshot, result.errors)
+        else:
+            loads = _warehouse_loads(warehouse, cards, snapshot, wanted)
+        failed = [name for name, load in loads.items() if try_repeatedly(load, name)]
+    if existing:
+        stored, is_appended = existing.read(), F.isnotnull("load")
+    else:
+        catalog.publish(spark, table, warehouse.path, OFFER)
+        stored = read_written(spark, warehouse.path, joined(OFFER, columns(load=STRING)))
+        is_appended = F.col("load") != HISTORY_LOAD
+
+    changes = _refresh_changes(stored.drop("load"), f"{folder}/price_changes")
+    record_job(spark, f"{folder}/refreshes", started, len(loads) - len(failed), [*failed, *result.errors])
     moves = changes.groupBy("store", "day").agg(
         F.expr("count_if(new_price > old_price) AS rises"), F.expr("count_if(new_price < old_price) AS cuts")
     )
-    stored = read_written(spark, warehouse.path, joined(OFFER, columns(load=STRING)))
-    totals = history.daily_totals(stored, F.count_if(F.col("load") != HISTORY_LOAD).alias("appended"))
+    totals = history.daily_totals(stored, F.count_if(is_appended).alias("appended"))
     return totals.join(moves, ["store", "day"], "left").fillna(0, ["rises", "cuts"])
 
 
@@ -261,6 +264,42 @@ def _open_warehouse(spark: SparkSession, data_dir: str, folder: str) -> Warehous
     return warehouse
 
 
+def _warehouse_loads(
+    warehouse: Warehouse, cards: Mapping[int, DataFrame], snapshot: SnapshotJob, wanted: Column
+) -> _Loads:
+    """The cards of a run are one load and its pages another. Modules that are not ``wanted`` keep their rows."""
+
+    def load_cards(run_id: int) -> None:
+        others = read_written(warehouse.spark, warehouse.load_path(f"run-{run_id}"), _CARD_OFFER).where(~wanted)
+        offers = cleaning.loadable_offers(cards[run_id]).select(*others.columns)
+        warehouse.replace(f"run-{run_id}", others.union(offers), provenance=["module"])
+
+    def load_pages(run_id: int) -> None:
+        warehouse.replace(f"pages-{run_id}", of_runs(replace(snapshot, modules=ALL_MODULES).offers(), [run_id]))
+
+    loads = {f"run-{run_id}": partial(load_cards, run_id) for run_id in cards}
+    return loads | {f"pages-{run_id}": partial(load_pages, run_id) for run_id in run_ids(snapshot.inputs.captures)}
+
+
+def _existing_table_loads(
+    table: OfferTable, cards: Mapping[int, DataFrame], snapshot: SnapshotJob, failed_modules: Collection[str]
+) -> _Loads:
+    """Pages are loaded under the names that the snapshot jobs use, so either may go first and none doubles a row."""
+    units = [unit for unit in snapshot.units() if unit[1] not in failed_modules]
+    plain_name = F.when(F.col("module").rlike(r"\A\w{1,100}\z"), F.col("module")).otherwise(F.md5("module"))
+    load = F.concat_ws("-", F.lit("cards"), "run_id", plain_name)
+
+    def load_cards(run_id: int) -> None:
+        names = [name for (name,) in cards[run_id].select(load).distinct().collect()]
+        table.append(cleaning.loadable_offers(cards[run_id]).withColumn("load", load), names)
+
+    def load_pages(run_id: int) -> None:
+        snapshot.deliver(table, [unit for unit in units if unit[0] == run_id])
+
+    loads = {f"cards-{run_id}": partial(load_cards, run_id) for run_id in cards}
+    return loads | {f"pages-{run_id}": partial(load_pages, run_id) for run_id, _ in sorted(units)}
+
+
 def _waiting_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = (read_table(spark, data_dir, name) for name in ("raw_cards", "cleaning_rules", "site_catalog"))
     return cleaning.clean_cards(*tables)

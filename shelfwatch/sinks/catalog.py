@@ -23,6 +23,13 @@ def sql_string(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def made_elsewhere(spark: SparkSession, table: str | None) -> bool:
+    """Whether ``table`` exists and is not a view of all files below a folder, as ``publish`` makes them."""
+    if not table or not spark.catalog.tableExists(table):
+        return False
+    return "recursivefilelookup" not in map(str.lower, describe(spark, table).get("storage_properties", ()))
+
+
 def destination(spark: SparkSession, table: str | None, output_dir: str | None, leaf: str) -> tuple[str, str]:
     """The name of a job's destination table, and the output folder that holds it as ``leaf``.
 

@@ -27,13 +27,14 @@ from pyspark.sql.types import StructType
 
 from shelfwatch.functions.times import utc_day
 from shelfwatch.operators.relational import checksum
-from shelfwatch.sinks.catalog import describe, sql_string
+from shelfwatch.sinks.catalog import describe, made_elsewhere, sql_string
 from shelfwatch.sinks.folders import Files
 from shelfwatch.sinks.tables import stage_partitions
 from shelfwatch.sources.schemas import DATE, OFFER
 from shelfwatch.sources.tables import check_schema
 
 _LOAD = "shelfwatch_load"
+_LOADED_FILE = r"\A(.+)-[0-9]{6}-part-"
 
 
 class UnfitTable(ValueError):
@@ -83,6 +84,16 @@ class OfferTable:
             raise UnfitTable(f"{name}: {'; '.join(problems)}")
         return cls(spark, name, details["location"], schema, next(iter(partitioning), None))
 
+    @classmethod
+    def if_made_elsewhere(cls, spark: SparkSession, name: str | None) -> OfferTable | None:
+        """``open`` for a job that can also keep a table of its own; None if that is what ``name`` asks for."""
+        return cls.open(spark, name) if made_elsewhere(spark, name) else None
+
+    def read(self) -> DataFrame:
+        """The ten offer columns and the ``load`` that brought each row, which is null in the owner's files."""
+        load = F.nullif(F.regexp_extract("_metadata.file_name", _LOADED_FILE, 1), F.lit(""))
+        return self.spark.table(self.name).select(*OFFER.names, load.alias("load"))
+
     def append(self, offers: DataFrame, loads: Collection[str]) -> list[str]:
         """Let the table hold each of ``loads`` once, as the rows of ``offers`` with that ``load``.
 

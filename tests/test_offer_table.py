@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.times import utc_day
-from shelfwatch.plans import snapshots
+from shelfwatch.plans import marketplace, snapshots, warehouse
 from shelfwatch.sinks.folders import Files
 from shelfwatch.sinks.offer_table import OfferTable, UnfitTable
 from shelfwatch.sources.schemas import OFFER
@@ -116,3 +116,40 @@ def test_a_module_job_and_the_full_run_need_only_the_name_to_double_nothing(spar
     snapshots.menswear_snapshot(spark, write_tables(tmp_path / "tables", page_captures=pages), table=name)
     snapshots.full_run_snapshot(spark, f"{tmp_path}/tables", table=name)
     assert [product for product, *_ in content(spark, name)] == ["Camisa", "Mesa", "Owned"]
+
+
+def test_backfilled_offers_reach_the_table_and_are_not_doubled_by_a_wider_rule(spark, name, tmp_path):
+    pages = [capture(1, platform_card("Mesa")), capture(2, platform_card("Mesa"), site_id=2, store="Rival")]
+    data_dir, expected = write_tables(tmp_path / "tables", page_captures=pages), [("Mesa", "2024-01-29", None)] * 2
+    snapshots.omitted_offer_backfill(spark, data_dir, f"{tmp_path}/out", table=name)
+    assert content(spark, name) == [*expected, *OWNED]
+    for per_store in (False, True):
+        snapshots.full_run_snapshot(spark, data_dir, f"{tmp_path}/out", table=name, per_store=per_store)
+        assert content(spark, name) == [*expected, *OWNED]
+
+
+def test_recovered_offers_reach_the_table(spark, name, tmp_path):
+    pages = [capture(1, platform_card("Mesa") + platform_card("Cama", "1,299,00"))]
+    snapshots.quarantine_replay(spark, write_tables(tmp_path / "tables", page_captures=pages), table=name)
+    assert dict(spark.table(name).select("product", "price").collect()) == {"Cama": 1299, "Mesa": 100, "Owned": 100}
+
+
+def test_the_monitor_takes_the_owners_rows_for_the_history(spark, name, tmp_path):
+    card = {"card_id": 1, "run_id": 1, "site_id": 1, "module": "a/b", "store": "Shop", "page_no": 1, "pos": 1}
+    card |= {"name_raw": "Owned", "price_raw": "120", "captured_text": "01/30/2024 00:00:00"}
+    rule = {"module": "a/b", "name_steps": [], "price_steps": [], "currency_marks": [], "default_currency": "$"}
+    page = capture(1, platform_card("Owned", "90"), fetched_at=at(days=2))
+    tables = {"raw_cards": [card], "cleaning_rules": [rule], "page_captures": [page]}
+    data_dir = write_tables(tmp_path / "tables", offer_history=[offer("Unread")], **tables)
+    snapshots.platform_snapshot(spark, data_dir, table=name)
+    for modules in (None, ["mall"]):
+        days = warehouse.warehouse_refresh(spark, data_dir, f"{tmp_path}/out", modules=modules, table=name)
+        assert [row[2:] for row in sorted(days.collect())] == [(1, 0, 100, 0, 0), (1, 1, 120, 1, 0), (1, 1, 90, 0, 1)]
+    assert len(content(spark, name)) == 3 and not (tmp_path / "out/warehouse").exists()
+
+
+def test_the_marketplace_loads_into_the_owners_table_once(spark, name, small_dir):
+    for _ in range(2):
+        loaded = marketplace.marketplace_snapshot(spark, small_dir, runs=[31], table=name).count()
+    loads = OfferTable.open(spark, name).read().groupBy("load").count()
+    assert loaded and dict(loads.collect()) == {None: 1, "marketplace-31": loaded}
