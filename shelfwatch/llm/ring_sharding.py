@@ -11,6 +11,10 @@ was turned away, and each fills about half of the shards that are left. Rows are
 small spans of tickets whose counts are added up, so no shard has to fit into one task. It is all
 built-in expressions, and the driver sees one count per shard.
 
+A corpus that grows need not be written again. An increment finds the shards as full as the earlier
+rows left them and continues their slots, so nothing moves and the loads stay bounded. If the ring has
+gained shards, an old one that now exceeds its capacity keeps its rows and takes no more.
+
 Odd input: all rows are placed, whatever they hold. A null key is a key. Rows with one key share a
 home but overflow one by one, so the loads are bounded even if one key holds most rows. Equal texts
 under different keys are spread like any others. Result columns replace input columns of the same
@@ -72,18 +76,21 @@ class Ring:
         return copies.withColumn("point", self.hashed("node", "shard", "node")).drop("node")
 
 
-def write_shards(rows: DataFrame, path: str, ring: Ring, key: str = "doc_id") -> DataFrame:
+def write_shards(
+    rows: DataFrame, path: str, ring: Ring, key: str = "doc_id", after: DataFrame | None = None
+) -> DataFrame:
     """Write ``rows`` to the folders ``shard=0``, ``shard=1``, ... in ``path``, all at once, and read them back.
 
     Each row gains its ``shard``, its ``slot`` there (gapless from 0 and ascending in every file), its
-    ``home_shard``, and the ``position`` and ``ticket`` that decided them.
+    ``home_shard``, and the ``position`` and ``ticket`` that decided them. For an increment, ``after`` has
+    the ``shard`` of all rows that were written before, to other paths. Only that column is read.
     """
-    spark, files = rows.sparkSession, Files(rows.sparkSession, path)
+    spark, files, loads = rows.sparkSession, Files(rows.sparkSession, path), _loads_of(after, ring)
     with workspace(spark) as keep, replacing(spark, path) as staged, files.scratch(staged) as scratch:
-        waiting, capacities = _ticketed(rows, key, ring, keep), ring.capacities(rows.count())
-        loads = dict.fromkeys(range(ring.shards), 0)
+        waiting, capacities = _ticketed(rows, key, ring, keep), ring.capacities(rows.count() + sum(loads.values()))
+        room = max(capacities[shard] - load for shard, load in loads.items())
         while True:
-            placed, arrivals = _admit(waiting, _arcs(spark, ring, loads, capacities), ring, max(capacities), keep)
+            placed, arrivals = _admit(waiting, _arcs(spark, ring, loads, capacities), ring, room, keep)
             placed.write.partitionBy("shard").parquet(staged, mode="append")
             if all(loads[shard] + count <= capacities[shard] for shard, count in arrivals.items()):
                 break
@@ -94,6 +101,17 @@ def write_shards(rows: DataFrame, path: str, ring: Ring, key: str = "doc_id") ->
     return spark.read.schema(placed.schema).parquet(path)
 
 
+def _loads_of(placed: DataFrame | None, ring: Ring) -> dict[int, int]:
+    """How many of the ``placed`` rows each shard of the ring holds."""
+    loads = dict.fromkeys(range(ring.shards), 0)
+    if placed is not None:
+        shard = F.when(F.col("shard").between(0, ring.shards - 1), F.col("shard"))
+        loads |= dict(placed.groupBy(shard).count().collect())
+    if None in loads:
+        raise ValueError("the earlier rows lie in shards that the ring lacks; write all rows anew instead")
+    return loads
+
+
 def _packed(rows: DataFrame, *others: Column | str) -> DataFrame:
     """``others``, and the caller's columns in one struct, where no name of this module can clash with theirs."""
     own = ["`" + name.replace("`", "``") + "`" for name in rows.drop(*RESULT_COLUMNS).columns]
@@ -133,12 +151,10 @@ def _arcs(spark: SparkSession, ring: Ring, loads: Mapping[int, int], capacities:
     return arcs.withColumn("cell", F.explode(F.sequence(_cell("first", ring), _cell("last", ring))))
 
 
-def _admit(
-    waiting: DataFrame, arcs: DataFrame, ring: Ring, capacity: int, keep: Keep
-) -> tuple[DataFrame, dict[int, int]]:
+def _admit(waiting: DataFrame, arcs: DataFrame, ring: Ring, room: int, keep: Keep) -> tuple[DataFrame, dict[int, int]]:
     """Lead every row to the shard of its arc. Returns them with their slots, and how many arrived at each shard."""
     tasks = int(waiting.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    span_bits = max(capacity // SPAN_ROWS, 2 * tasks // ring.shards).bit_length()
+    span_bits = max(room // SPAN_ROWS, 2 * tasks // ring.shards).bit_length()
     on_arc = (_cell("position", ring) == F.col("cell")) & F.col("position").between(F.col("first"), F.col("last"))
     arrived = waiting.join(F.broadcast(arcs), on_arc).withColumn("span", F.shiftright("ticket", RING_BITS - span_bits))
 

@@ -17,11 +17,11 @@ def numbered(spark, count):
     return spark.range(count).selectExpr("id AS doc_id", "'text ' || id % 3 AS text")
 
 
-def walked(spark, ring, rows):
+def walked(spark, ring, rows, earlier=()):
     """Each row's home, shard and slot if every row steps from node to node."""
     shards = spark.range(ring.shards).selectExpr("int(id) AS shard")
     nodes = sorted((node.point, node.shard) for node in ring.nodes(shards).collect())
-    room, loads, places = ring.capacities(len(rows)), Counter(), {}
+    room, loads, places = ring.capacities(len(rows) + len(earlier)), Counter(row["shard"] for row in earlier), {}
 
     def clockwise(row):
         first = bisect_left(nodes, (row["position"],))
@@ -35,12 +35,12 @@ def walked(spark, ring, rows):
                 places[row["ticket"]] = (next(clockwise(row)), shard, loads[shard])
                 loads[shard] += 1
         waiting = [row for row in waiting if row["ticket"] not in places]
-        full = {shard for shard in range(ring.shards) if loads[shard] == room[shard]}
+        full = {shard for shard in range(ring.shards) if loads[shard] >= room[shard]}
     return [places[row["ticket"]] for row in rows]
 
 
-def assert_walked(spark, ring, rows):
-    assert [(row["home_shard"], row["shard"], row["slot"]) for row in rows] == walked(spark, ring, rows)
+def assert_walked(spark, ring, rows, earlier=()):
+    assert [(row["home_shard"], row["shard"], row["slot"]) for row in rows] == walked(spark, ring, rows, earlier)
 
 
 @pytest.mark.parametrize(
@@ -74,6 +74,19 @@ def test_few_rows_move_and_the_partitioning_does_not_matter(spark, tmp_path, set
     assert places(20_000, 8) == before
 
 
+@pytest.mark.parametrize("ring, loads", [(Ring(3), [121, 120, 120]), (Ring(5), [100, 100, 100])], ids=["same", "grown"])
+def test_an_increment_continues_the_slots_of_the_shards_that_have_room(spark, tmp_path, ring, loads):
+    earlier = spark.range(-300, 0).selectExpr("id AS doc_id", "int(pmod(id, 3)) AS shard", "(id + 300) DIV 3 AS slot")
+    added = rows_of(write_shards(numbered(spark, 61), f"{tmp_path}/added", ring, after=earlier))
+    assert sorted(row["doc_id"] for row in added) == list(range(61))
+    assert_walked(spark, ring, added, rows_of(earlier))
+    shards = grouped([*rows_of(earlier), *added], "shard")
+    assert all(sorted(row["slot"] for row in own) == list(range(len(own))) for own in shards.values())
+    assert [len(shards[shard,]) for shard in range(3)] == loads
+    with pytest.raises(ValueError, match="shards that the ring lacks"):
+        write_shards(numbered(spark, 1), f"{tmp_path}/refused", Ring(2), after=earlier)
+
+
 def test_a_key_with_most_of_the_rows_overflows_like_any_others(spark, tmp_path):
     key = "CASE WHEN id < 1200 THEN 7 WHEN id < 1500 THEN NULL ELSE id END AS doc_id"
     given = spark.range(2000).selectExpr(key, "string(id % 2) AS text")
