@@ -4,6 +4,7 @@ A negative is hard if it has another label than the anchor but scores nearly as
 One that scores even higher is left out, as it is likely to be mislabelled. The vectors are dealt to
 shards of bounded size, whatever their labels, and each shard's ``str_tree`` is packed once. The anchors
 then stream past the trees twice: for their positives, and for the negatives in each positive's window.
+Where the positives are known, ``negatives_for_pairs`` needs only the second pass.
 
 Odd input: a row takes no part if its id, label or vector is null or a component is null. Shorter vectors
 are padded with zeros. Ties go to the smaller id. Rows that repeat an id count once, with their least
@@ -14,6 +15,8 @@ ignored, and an empty table gives an empty result.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -22,10 +25,11 @@ from pyspark.sql import functions as F
 from shelfwatch.llm.frames import stored, workspace
 from shelfwatch.llm.shard_search import BLOCK_ROWS, SHARD_BYTES, Arrays, ShardIndexes, plan_shards
 from shelfwatch.llm.str_tree import RTree, WindowSearch, pack_tree
-from shelfwatch.llm.vectors import HIGHEST, LOWEST, integer_vectors, matrix_of, to_bigint
+from shelfwatch.llm.vectors import HIGHEST, LOWEST, exact_type, integer_vectors, matrix_of, to_bigint
 from shelfwatch.operators.relational import keep_first
 
 _POSITIVE = "anchor_id bigint, positive_id bigint, positive_score bigint"
+_Unpack = Callable[[pa.Table | pa.RecordBatch], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
 def mine_hard_negatives(
@@ -46,20 +50,10 @@ def mine_hard_negatives(
     of its label. Each of those gets the best ``negatives`` among the rows of other labels that score
     from ``percent[0]`` to ``percent[1]`` percent of it.
     """
-    if min(positives, negatives) < 1 or not 0 <= percent[0] < percent[1]:
-        raise ValueError("ask for at least one positive and one negative, and for a rising range of percentages")
-
+    _check_request(min(positives, negatives), percent)
     with workspace(vectors.sparkSession) as keep:
-        rows = integer_vectors(vectors, F.col("label"), is_anchor.alias("is_anchor")).dropna(subset=["vec_id", "label"])
-        rows = keep_first(rows, ["vec_id"], ["embedding", "label", F.desc("is_anchor")])
-        rows = keep(rows.withColumn("label", F.xxhash64("label")))
-        shards, width = plan_shards(rows, shard_bytes)
-
-        def unpacked(table: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-            return matrix_of(table["embedding"], width), table["vec_id"].to_numpy(), table["label"].to_numpy()
-
-        def build_tree(shard: pa.Table) -> Arrays:
-            return pack_tree(*unpacked(shard), leaf_rows, fanout)._asdict()
+        rows = keep(_usable(vectors, is_anchor))
+        trees, unpacked = _forest(rows, shard_bytes, leaf_rows, fanout, keep)
 
         def find_positives(tree: Arrays, block: pa.RecordBatch) -> list[np.ndarray]:
             everything = np.full((len(block), 1), LOWEST), np.full((len(block), 1), HIGHEST)
@@ -67,23 +61,40 @@ def mine_hard_negatives(
             anchor, _, ids, scores = search.run()
             return [search.query_ids[anchor], ids, scores]
 
-        def find_negatives(tree: Arrays, block: pa.RecordBatch) -> list[np.ndarray]:
-            partners, targets = (matrix_of(block[name], positives) for name in ("positive_id", "positive_score"))
-            windows = score_windows(targets, block["positive_id"].value_lengths().to_numpy(), percent)
-            search = WindowSearch(RTree(**tree), unpacked(block), *windows, negatives, same_label=False)
-            anchor, window, ids, scores = search.run()
-            return [search.query_ids[anchor], partners[anchor, window], targets[anchor, window], ids, scores]
-
-        trees, anchors = ShardIndexes.build(rows, shards, build_tree, keep), keep(rows.where("is_anchor"))
+        anchors = keep(rows.where("is_anchor"))
         pairs = trees.search(anchors, find_positives, _POSITIVE, block_rows)
         pairs = _best(pairs, ["anchor_id"], "positive", positives).groupBy(F.col("anchor_id").alias("vec_id"))
         pairs = pairs.agg(F.collect_list(F.struct("positive_id", "positive_score")).alias("found"))
         asking = keep(anchors.join(pairs.select("vec_id", "found.positive_id", "found.positive_score"), "vec_id"))
-        triple = f"{_POSITIVE}, negative_id bigint, negative_score bigint"
-        triples = trees.search(asking, find_negatives, triple, block_rows)
-        triples = _best(triples, ["anchor_id", "positive_id"], "negative", negatives)
-        order = "anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score"
-        return stored(triples.select(*order), "hard_negatives")
+        return _triples(trees, unpacked, asking, positives, negatives, percent, block_rows)
+
+
+def negatives_for_pairs(
+    vectors: DataFrame,
+    pairs: DataFrame,
+    negatives: int = 3,
+    percent: tuple[int, int] = (50, 95),
+    shard_bytes: int = SHARD_BYTES,
+    block_rows: int = BLOCK_ROWS,
+    leaf_rows: int = 256,
+    fanout: int = 16,
+) -> DataFrame:
+    """``mine_hard_negatives`` for known ``pairs`` of ``anchor_id`` and ``positive_id``, such as clicks or citations.
+
+    A positive may have any label, and is never its own pair's negative. Every pair is searched by itself,
+    so an anchor may have any number. Repeated pairs count once. A pair gives no row if one of its ids is
+    null or names no row that takes part.
+    """
+    _check_request(negatives, percent)
+    with workspace(vectors.sparkSession) as keep:
+        rows = keep(_usable(vectors, F.lit(False)).drop("is_anchor"))
+        trees, unpacked = _forest(rows, shard_bytes, leaf_rows, fanout, keep)
+        ids = pairs.selectExpr("bigint(anchor_id) AS vec_id", "bigint(positive_id) AS positive_id").distinct()
+        partners = rows.selectExpr("vec_id AS positive_id", "embedding AS partner")
+        score = F.arrow_udf(_inner_products, "bigint")("embedding", "partner")
+        lists = {"positive_id": F.array("positive_id"), "positive_score": F.array(score)}
+        asking = keep(ids.join(partners, "positive_id").join(rows, "vec_id").withColumns(lists).drop("partner"))
+        return _triples(trees, unpacked, asking, 1, negatives, percent, block_rows)
 
 
 def score_windows(scores: np.ndarray, counts: np.ndarray, percent: tuple[int, int]) -> tuple[np.ndarray, np.ndarray]:
@@ -93,7 +104,64 @@ def score_windows(scores: np.ndarray, counts: np.ndarray, percent: tuple[int, in
     return np.where(used, floors, HIGHEST), np.where(used, ceilings, LOWEST)
 
 
+def _check_request(wanted: int, percent: tuple[int, int]) -> None:
+    if wanted < 1 or not 0 <= percent[0] < percent[1]:
+        raise ValueError("ask for at least one positive and one negative, and for a rising range of percentages")
+
+
+def _usable(vectors: DataFrame, is_anchor: Column) -> DataFrame:
+    rows = integer_vectors(vectors, F.col("label"), is_anchor.alias("is_anchor")).dropna(subset=["vec_id", "label"])
+    rows = keep_first(rows, ["vec_id"], ["embedding", "label", F.desc("is_anchor")])
+    return rows.withColumn("label", F.xxhash64("label"))
+
+
+def _forest(rows: DataFrame, shard_bytes: int, leaf_rows: int, fanout: int, keep: Keep) -> tuple[ShardIndexes, _Unpack]:
+    """The trees of a stored table, and the function that turns its rows into their vectors, ids and labels."""
+    shards, width = plan_shards(rows, shard_bytes)
+
+    def unpacked(table: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        return matrix_of(table["embedding"], width), table["vec_id"].to_numpy(), table["label"].to_numpy()
+
+    def build_tree(shard: pa.Table) -> Arrays:
+        return pack_tree(*unpacked(shard), leaf_rows, fanout)._asdict()
+
+    return ShardIndexes.build(rows, shards, build_tree, keep), unpacked
+
+
+def _triples(
+    trees: ShardIndexes,
+    unpacked: _Unpack,
+    asking: DataFrame,
+    positives: int,
+    negatives: int,
+    percent: tuple[int, int],
+    block_rows: int,
+) -> DataFrame:
+    """Search for anchors with lists of up to so many ``positives``, as ``positive_id`` and ``positive_score``."""
+    # A window that reaches the positive's own score may hold that positive, which is no negative.
+    wanted = negatives + 1
+
+    def find_negatives(tree: Arrays, block: pa.RecordBatch) -> list[np.ndarray]:
+        partners, targets = (matrix_of(block[name], positives) for name in ("positive_id", "positive_score"))
+        windows = score_windows(targets, block["positive_id"].value_lengths().to_numpy(), percent)
+        search = WindowSearch(RTree(**tree), unpacked(block), *windows, wanted, same_label=False)
+        anchor, window, ids, scores = search.run()
+        return [search.query_ids[anchor], partners[anchor, window], targets[anchor, window], ids, scores]
+
+    found = trees.search(asking, find_negatives, f"{_POSITIVE}, negative_id bigint, negative_score bigint", block_rows)
+    triples = _best(found.where("negative_id != positive_id"), ["anchor_id", "positive_id"], "negative", negatives)
+    order = "anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score"
+    return stored(triples.select(*order), "hard_negatives")
+
+
+def _inner_products(left: pa.Array, right: pa.Array) -> pa.Array:
+    width = max(vectors.value_lengths().to_numpy().max(initial=1) for vectors in (left, right))
+    sides = [matrix_of(vectors, int(width)) for vectors in (left, right)]
+    first, second = (side.astype(exact_type(*sides)) for side in sides)
+    return pa.array(to_bigint((first * second).sum(axis=1)))
+
+
 def _best(found: DataFrame, group: list[str], role: str, count: int) -> DataFrame:
-    """Rank what the shards found. Each sends at most ``count`` rows to a group."""
+    """Rank what the shards found. Each sends no more than its few best rows to a group."""
     rank = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc(f"{role}_score"), f"{role}_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= count)

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwatch.llm.hard_negatives import mine_hard_negatives
+from shelfwatch.llm.hard_negatives import mine_hard_negatives, negatives_for_pairs
 from shelfwatch.llm.str_tree import WindowSearch, pack_tree
 
 COLUMNS = "vec_id bigint, label string, embedding array<bigint>"
@@ -62,6 +62,26 @@ def test_nothing_to_find(spark, rows):
     assert mined(spark, rows) == []
 
 
+def test_known_pairs_of_any_labels_and_an_anchor_with_most_of_them(spark):
+    def score(first, second):
+        return sum(a * b for a, b in zip(rows[first][2], rows[second][2]))
+
+    rng = random.Random(8)
+    rows = [(key, rng.choice("abc"), [rng.randint(-3, 9) for _ in range(rng.choice([0, 2, 3]))]) for key in range(150)]
+    rows[7] = (7, "a", [4, 1, 2])
+    pairs, expected = {*((7, key) for key in range(150)), *((key, key + 1) for key in range(40))}, []
+    for anchor, positive in pairs:
+        target = score(anchor, positive)
+        others = ((-score(anchor, key), key) for key, label, _ in rows if label != rows[anchor][1] and key != positive)
+        hard = sorted(found for found in others if 50 * target <= -100 * found[0] <= 100 * target)
+        expected += [(anchor, positive, at, key, target, -negated) for at, (negated, key) in enumerate(hard[:2], 1)]
+    given = spark.createDataFrame([*pairs, (7, 1), (None, 1), (1, None), (1, 999)], "anchor_id int, positive_id int")
+    vectors, given = spark.createDataFrame(rows, COLUMNS), given.withColumn("label", F.lit("x"))
+    found = negatives_for_pairs(vectors, given, negatives=2, percent=(50, 100), **SMALL_PARTS)
+    assert len(expected) > 200 and sorted(map(tuple, found.collect())) == sorted(expected)
+    assert negatives_for_pairs(vectors, given.limit(0)).count() == 0
+
+
 @pytest.fixture(scope="module")
 def tree():
     rng = np.random.default_rng(0)
