@@ -207,8 +207,9 @@ class SnapshotJob:
                 own = {unit: basis for unit, basis in waiting.items() if unit[1] == name}
                 if error := self._attempt(partial(self.load, own), name):
                     errors[name] = error
-        if target:
-            self.deliver(target, [unit for unit in units if unit[1] not in errors])
+        sound = [unit for unit in units if unit[1] not in errors]
+        if target and (error := self._attempt(partial(self.deliver, target, sound), self.table)):
+            raise error
         loaded = frozenset(unit for unit in waiting if unit[1] not in errors)
         minutes = record_job(self.spark, f"{self.output_dir}/jobs", started, len(loaded), [*errors, *self.faults])
         return JobResult(loaded, errors, minutes)
@@ -220,9 +221,7 @@ class SnapshotJob:
         the one replaces the other, and no card is in the table twice.
         """
         named = self._stored_offers().where(_is_one_of(units)).withColumn("load", F.concat_ws("-", F.lit("run"), *UNIT))
-        loads = [f"run-{run_id}-{name}" for run_id, name in units]
-        if error := self._attempt(partial(target.append, named, loads), target.name):
-            raise error
+        target.append(named, [f"run-{run_id}-{name}" for run_id, name in units])
 
     def load(self, units: Mapping[Unit, Basis]) -> None:
         """Load ``units`` in one pass over their captures; any error is raised."""
