@@ -54,6 +54,8 @@ MIXER_RATE = 0.04
 MAP_REACH = 12
 BLOCK_BYTES = 256
 TEXTS_PER_STEP = 16
+# The costs of so many bits share one logarithm. It divides a block, and their product fits into a double.
+BITS_PER_LOG = 16
 ADAPTATION_RATE = 0.0003
 # The text predictors' context lengths, with their first weights when off and on a streak.
 TEXT_PREDICTORS = {5: (0.0, 0.1), 24: (1.0, 1.0)}
@@ -168,30 +170,31 @@ def code_lengths(texts: pa.Array, model: ContextModel, rate: float = ADAPTATION_
     del grams
     codes, evidence = coded.indices.to_numpy(), _evidence(coded.dictionary.to_numpy(), model)
     nats, longest_first, guesses = np.zeros(len(texts)), np.argsort(-lengths), _guess_inputs()
-    # A byte's inputs lie in one row. Each bit has a column of weights, which is 0 for the inputs of the other bits.
-    is_refined, first_trust = np.arange(1 + len(model.orders)) == 0, np.ravel(list(TEXT_PREDICTORS.values()))
-    first_weights, first_trust, weight_rates, trust_rates = (
-        np.kron(np.eye(8), values[:, None]).astype(np.float32)
-        for values in (is_refined / SCALE, first_trust, ~is_refined * rate / SCALE**2, np.full(first_trust.shape, rate))
-    )
+    is_refined, trust = np.arange(1 + len(model.orders)) == 0, np.ravel(list(TEXT_PREDICTORS.values()))
+    first_weights = np.append(is_refined / SCALE, trust).astype(np.float32)[:, None]
+    rates = np.append(~is_refined * rate / SCALE**2, np.full(len(trust), rate)).astype(np.float32)[:, None]
+    # The eight bits of an input move as one item.
+    evidence = evidence.view("V16")[..., 0]
     for first in range(0, len(texts), TEXTS_PER_STEP):
         rows = longest_first[first : first + TEXTS_PER_STEP]
         states, offsets = _guess_states([written[starts[row] : starts[row] + lengths[row]] for row in rows])
-        weights, trust = (np.tile(values, (len(rows), 1, 1)) for values in (first_weights, first_trust))
+        weights = first_weights.repeat(8 * len(rows), axis=1)
         for done in range(0, lengths[rows[0]], BLOCK_BYTES):
             rows = rows[lengths[rows] > done]
-            weights, trust, offsets = weights[: len(rows)], trust[: len(rows)], offsets[: len(rows)]
-            places = done + np.arange(min(BLOCK_BYTES, lengths[rows[0]] - done))
-            inside = places < lengths[rows, None]
-            block = np.where(inside, codes.take(starts[rows, None] + places, mode="clip"), -1)
-            counted = evidence.take(block, axis=0).reshape(*block.shape, -1).astype(np.float32)
-            block = np.where(inside, states.take(offsets[:, None] + places, mode="clip"), -1)
-            guessed = guesses.take(block, axis=0).reshape(*block.shape, -1)
-            surprise = 1 + np.exp(-(counted @ weights + guessed @ trust).clip(-30, 30))
-            nats[rows] += np.log(surprise).sum(axis=(1, 2))
-            errors = 1 - 1 / surprise
-            weights += weight_rates * (counted.mT @ errors)
-            trust += trust_rates * (guessed.mT @ errors)
+            weights, offsets = weights[:, : 8 * len(rows)], offsets[: len(rows)]
+            left = BITS_PER_LOG * math.ceil((lengths[rows[0]] - done) / BITS_PER_LOG)
+            places = done + np.arange(min(BLOCK_BYTES, left))[:, None]
+            inside = places < lengths[rows]
+            # The axes are input, place, and the bits of all texts side by side, so that all loops are long.
+            inputs = np.empty((len(weights), len(places), 8 * len(rows)), np.float32)
+            counted = evidence.take(np.where(inside, codes.take(starts[rows] + places, mode="clip"), -1), axis=0)
+            inputs[: len(is_refined)] = np.moveaxis(counted, 2, 0).copy().view(np.int16)
+            guessed = guesses.take(np.where(inside, states.take(offsets + places, mode="clip"), -1), axis=1)
+            inputs[len(is_refined) :] = guessed.reshape(len(trust), len(places), -1)
+            surprise = 1 + np.exp(-np.einsum("ipb,ib->pb", inputs, weights).clip(-30, 30))
+            logs = np.log(surprise.reshape(BITS_PER_LOG, -1, len(rows), 8).prod(axis=0, dtype=np.float64))
+            nats[rows] += logs.sum(axis=0).sum(axis=1)
+            weights += rates * np.einsum("ipb,pb->ib", inputs, 1 - 1 / surprise)
     return lengths, nats / math.log(2)
 
 
@@ -199,55 +202,63 @@ def _guess_states(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """For each byte, the levels and outcomes of all text predictors as one number, and where each text starts.
 
     Sorting the places by the hash of their context puts each right behind the last one with that context.
+    A long context can recur only if all the shorter ones in it do, so few places are sorted for it.
     """
-    gap = max(TEXT_PREDICTORS)
+    gap, shorter = max(TEXT_PREDICTORS), min(TEXT_PREDICTORS)
     stream = np.concatenate([part for text in texts for part in (np.zeros(gap, np.uint8), text)])
     windows, written, edges = eight_bytes(stream), stream[gap:], edges_of([len(text) + gap for text in texts])
     places, firsts = np.arange(len(written), dtype=np.int32), edges[:-1].astype(np.int32).repeat(np.diff(edges))[:-gap]
     bit_lengths, states = np.frexp(np.arange(256))[1].astype(np.int16), np.zeros(len(written), np.int16)
-    for order in TEXT_PREDICTORS:
-        keys = np.zeros(len(written), np.uint64)
+    asked, unique_places = slice(None), places.copy()
+    for order in sorted(TEXT_PREDICTORS):
+        if order > shorter:
+            asked = np.flatnonzero(places - np.maximum.accumulate(unique_places) > order - shorter)
+        keys = np.zeros(len(places[asked]), np.uint64)
         for back in range(order, 0, -8):
             keys ^= keys >> 32
-            keys += windows[gap - back : -back] & np.uint64(256 ** min(back, 8) - 1)
+            keys += windows[gap - back : -back][asked] & np.uint64(256 ** min(back, 8) - 1)
             keys *= GOLDEN
         place_of, hash_of = keys.view(np.int32).reshape(-1, 2).T
-        place_of[:] = places
+        place_of[:] = places[asked]
         keys.sort()
-        earlier = np.full_like(places, -1)
-        earlier[place_of[1:]] = np.where(hash_of[1:] == hash_of[:-1], place_of[:-1], -1)
-        outcomes = np.where(earlier >= firsts, 8 - bit_lengths.take(written ^ written.take(earlier)), NO_GUESS)
+        recurring = np.flatnonzero(hash_of[1:] == hash_of[:-1])
+        earlier, later = place_of[recurring], place_of[recurring + 1]
+        unique_places[earlier] = unique_places[later] = -gap
+        in_one_text = earlier >= firsts.take(later)
+        earlier, later = earlier[in_one_text], later[in_one_text]
+        outcomes = np.full(len(written), NO_GUESS, np.int16)
+        outcomes[later] = 8 - bit_lengths.take(written.take(later) ^ written.take(earlier))
         streaks = places - np.maximum.accumulate(places * (outcomes != 8))
-        levels = np.minimum(bit_lengths.take(np.roll(streaks, 1), mode="clip"), LEVELS - 1)
+        levels = np.minimum(bit_lengths, LEVELS - 1).take(np.roll(streaks, 1), mode="clip")
         states = states * STATES + levels * (NO_GUESS + 1) + outcomes
     return states, edges[:-1]
 
 
 def _guess_inputs() -> np.ndarray:
-    """For each of the ``_guess_states`` and each bit, the text predictors' inputs for its true value.
+    """Each input of the text predictors, in each of the ``_guess_states``, for the true value of each bit.
 
     A predictor is silent after a byte's first wrong bit. In the last state, which pads the blocks, all are.
     """
     levels, outcomes = np.divmod(np.arange(STATES)[:, None], NO_GUESS + 1)
     signs = np.select([outcomes == NO_GUESS, np.arange(8) < outcomes, np.arange(8) == outcomes], [0, 1, -1])
-    own = np.stack([signs * (levels < STREAK_LEVEL), signs * np.maximum(levels - STREAK_LEVEL + 1, 0)], axis=-1)
+    own = np.stack([signs * (levels < STREAK_LEVEL), signs * np.maximum(levels - STREAK_LEVEL + 1, 0)])
     each = np.unravel_index(np.arange(STATES ** len(TEXT_PREDICTORS)), [STATES] * len(TEXT_PREDICTORS))
-    return np.concatenate([own.astype(np.float32)[states] for states in each], axis=-1)
+    return np.concatenate([own.astype(np.int8).take(states, axis=1) for states in each])
 
 
 def _evidence(grams: np.ndarray, model: ContextModel) -> np.ndarray:
-    """For each bit of each gram, the refined and then each predictor's log odds of its true value.
+    """For each gram, the refined and then each predictor's log odds of the true values of its bits.
 
     A last row, which is certain and so costs nothing, pads the blocks.
     """
     mixer = Mixer(len(model.orders), model.parameters)
-    evidence = np.zeros((len(grams) + 1, 8, 1 + len(model.orders)), np.int16)
-    evidence[-1, :, 0] = 30 * SCALE
+    evidence = np.zeros((len(grams) + 1, 1 + len(model.orders), 8), np.int16)
+    evidence[-1, 0] = 30 * SCALE
     for start in range(0, len(grams), GRAMS_PER_RUN):
         inputs, nodes, bits = _predict(grams[start : start + GRAMS_PER_RUN], model.orders, model.odds)
         signs, rows = (SCALE * (2 * bits - 1)).astype(np.float32), slice(start, start + len(bits))
-        evidence[rows, :, 0] = np.rint(signs * mixer.predict(inputs, nodes).clip(-30, 30))
-        evidence[rows, :, 1:] = signs[..., None] * inputs
+        evidence[rows, 0] = np.rint(signs * mixer.predict(inputs, nodes).clip(-30, 30))
+        evidence[rows, 1:] = (signs[..., None] * inputs).mT
     return evidence
 
 

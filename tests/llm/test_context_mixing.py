@@ -30,7 +30,7 @@ def bits_per_byte(texts, model, **options):
 
 def test_the_bytes_after_a_context_have_probabilities_that_add_up_to_one(model):
     grams = int.from_bytes(b"ng th", "little") + (np.arange(256) << 40)
-    odds = context_mixing._evidence(grams, model)[:-1, :, 0] / context_mixing.SCALE
+    odds = context_mixing._evidence(grams, model)[:-1, 0] / context_mixing.SCALE
     assert (1 / (1 + np.exp(-odds))).prod(axis=1).sum() == pytest.approx(1)
 
 
