@@ -8,7 +8,7 @@ from dataclasses import replace
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.times import within_days
@@ -153,11 +153,15 @@ def csv_backup_restore(
             partial(csv_export.export_in_parts, read_table(spark, data_dir, "offer_history"), staged, "offers"),
             partial(csv_export.write_files, old_files, staged, header=b""),
         )
-    with work_folder(spark) as work:
-        records = materialize(read_archive_folder(spark, f"{folder}/backup"), work)
-        damaged = records.where("problem IS NOT NULL").select("file_name", "record_no", "problem", "record")
+    # Offers go straight to their table. Only the files that showed damage on the way are opened again.
+    seen, damaged_files = Observation(), F.expr("collect_set(if(problem IS NULL, NULL, file_id)) AS damaged")
+    records = read_archive_folder(spark, f"{folder}/backup").observe(seen, damaged_files)
+    restored = records.where("problem IS NULL").select("form", *OFFER.names)
+    with replacing(spark, f"{folder}/restored") as staged:
+        restored.write.parquet(staged, compression="zstd")
+        again = read_archive_folder(spark, f"{folder}/backup", file_ids=list(seen.get["damaged"]))
+        damaged = again.where("problem IS NOT NULL").select("file_name", "record_no", "problem", "record")
         replace_table(damaged, f"{folder}/unrestored")
-        restored = replace_table(records.where("problem IS NULL").select("form", *OFFER.names), f"{folder}/restored")
     catalog.publish(spark, table, f"{folder}/restored", restored.schema)
     return spark.table(table)
 

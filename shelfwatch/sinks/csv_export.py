@@ -11,6 +11,8 @@ from __future__ import annotations
 import posixpath
 import uuid
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from shelfwatch.functions.times import format_utc, utc_day
-from shelfwatch.sinks.file_writers import by_file, copy_pieces
+from shelfwatch.sinks.file_writers import by_file, copy_pieces, file_name
 from shelfwatch.sinks.folders import Files, arrow_address, work_folder
 from shelfwatch.sources.csv_archive import exported_value
 from shelfwatch.sources.csv_ranges import FIELD_START, RANGE_BYTES, Piece, list_csv_files, map_pieces, record_ends
@@ -57,10 +59,28 @@ def export_as(offers: DataFrame, folder: str, name: str) -> None:
 
 
 def export_in_parts(offers: DataFrame, folder: str, name: str) -> None:
-    """Write a scanned table to many small files ``<name>-<number>.csv``."""
-    suffix = F.expr(f"'-' || (monotonically_increasing_id() DIV {ROWS_PER_BACKUP_FILE})")
-    lines = offers.select(F.lit(name).alias("stem"), suffix.alias("suffix"), record_line().alias("text"))
-    write_files(lines, folder)
+    """Write a scanned table to many small files ``<name>-<number>.csv``, each by the task that scans its rows."""
+    Files(offers.sparkSession, folder).create_folder(folder)
+    target = arrow_address(offers.sparkSession, folder)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = FileSystem.from_uri(target)
+        pieces = (
+            (part.as_py(), batch["text"].filter(pc.equal(batch["part"], part)))
+            for batch in batches
+            for part in pc.unique(batch["part"])
+        )
+        for part, own in groupby(pieces, key=itemgetter(0)):
+            with system.open_output_stream(unfinished := f"{root}/_{uuid.uuid4().hex}") as stream:
+                stream.write(HEADER)
+                for _, records in own:
+                    stream.write(b"".join(records.to_pylist()))
+            system.move(unfinished, f"{root}/{file_name(name, f'-{part}')}")
+        yield from ()
+
+    part = F.expr(f"monotonically_increasing_id() DIV {ROWS_PER_BACKUP_FILE} AS part")
+    lines = offers.select(part, record_line().cast("binary").alias("text"))
+    lines.mapInArrow(write, "nothing string").write.format("noop").mode("append").save()
 
 
 def read_export(spark: SparkSession, folder: str, range_bytes: int = RANGE_BYTES) -> DataFrame:

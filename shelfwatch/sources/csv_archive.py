@@ -3,13 +3,20 @@
 Spark's CSV reader wants files and forgives damage silently. The archive is a column of texts
 whose damaged records must be named, so records and fields are cut with expressions instead.
 All quantifiers are possessive: the work is linear in the text, whatever it holds.
+
+Expressions are slow, though. So in a folder, which may hold a whole warehouse, the records that are
+plainly well formed are cut by Arrow as they are read, and only the others are left to the expressions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Collection, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow import csv
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField
@@ -17,8 +24,8 @@ from pyspark.sql.types import BinaryType, StructField
 from shelfwatch.functions.text import to_number, to_whole_number
 from shelfwatch.functions.times import EXPORT_TIME, parse_utc
 from shelfwatch.operators.relational import spread_scan
-from shelfwatch.sources.csv_ranges import RANGE_BYTES, Piece, list_csv_files, map_pieces
-from shelfwatch.sources.schemas import BIGINT, DOUBLE, OFFER, STRING, TIMESTAMP, columns, joined
+from shelfwatch.sources.csv_ranges import RANGE_BYTES, Piece, list_csv_files, map_pieces, records_of
+from shelfwatch.sources.schemas import BIGINT, BOOLEAN, DOUBLE, OFFER, STRING, TIMESTAMP, columns, joined
 
 ARCHIVE_RECORD = joined(columns(row_no=BIGINT), OFFER)
 MAX_DIGITS = 18
@@ -28,6 +35,9 @@ _FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _RECORD = rf"(?:\A{_BYTE_ORDER_MARK})?+({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 _EXPORT_HEADER = rf"\A{_BYTE_ORDER_MARK}?+{','.join(OFFER.names)}\r?\n"
+# A field that every CSV reader takes the same way: wholly quoted, or without any quote or line break.
+_PLAIN_FIELD = r'(?:"(?:[^"\x00]|"")*"|[^",\r\n\x00]*)'
+_CELLS = [f"{name}_cell" for name in ARCHIVE_RECORD.names]
 
 
 def read_archive_table(files: DataFrame) -> DataFrame:
@@ -37,39 +47,59 @@ def read_archive_table(files: DataFrame) -> DataFrame:
     its text in ``record``.
     """
     texts = spread_scan(files.select("file_id", "file_name", "csv_text"), "file_id")
-    return _records(texts.selectExpr("*", "false AS exported", "0L AS first_line"))
+    found = F.posexplode(F.regexp_extract_all("csv_text", F.lit(_RECORD))).alias("record_no", "record")
+    records = texts.select("file_id", "file_name", found).where("record_no > 0 AND record != ''")
+    return _typed_records(records.withColumns({"exported": F.lit(False), **dict.fromkeys(_CELLS, F.lit(None))}))
 
 
-def read_archive_folder(spark: SparkSession, folder: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
-    """``read_archive_table`` for the CSV files, of any size, in and below ``folder``.
+def read_archive_folder(
+    spark: SparkSession, folder: str, range_bytes: int = RANGE_BYTES, file_ids: Collection[int] | None = None
+) -> DataFrame:
+    """``read_archive_table`` for the CSV files, of any size, in and below ``folder``: all, or those with ``file_ids``.
 
     A hash of its path there is a file's ``file_id``. The files that ``sinks.csv_export`` writes may lie
     among them; their header tells them, and their ``form`` is 'export'.
     """
 
-    def as_row(piece: Piece) -> Iterator[pa.RecordBatch]:
-        yield pa.RecordBatch.from_pylist([piece._asdict()])
-
-    schema = columns(path=STRING, head=BinaryType(), first_line=BIGINT, text=BinaryType())
-    texts = map_pieces(list_csv_files(spark, folder, recursive=True), folder, as_row, schema, range_bytes).select(
-        F.xxhash64("path").alias("file_id"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.expr("make_valid_utf8(string(text)) AS csv_text"),
-        F.col("head").cast("string").rlike(_EXPORT_HEADER).alias("exported"),
-        "first_line",
-    )
-    return _records(texts)
-
-
-def _records(texts: DataFrame) -> DataFrame:
-    """The records of each ``csv_text`` but the first, whose number in its file is ``first_line``."""
-    found = F.posexplode(F.regexp_extract_all("csv_text", F.lit(_RECORD))).alias("line", "record")
-    lines = texts.select("file_id", "file_name", "exported", "first_line", found).where("line > 0 AND record != ''")
-    records = lines.withColumn("record_no", F.col("first_line") + F.col("line"))
+    def cut(piece: Piece) -> Iterator[pa.RecordBatch]:
+        numbers, records = records_of(piece)
+        exported = re.match(_EXPORT_HEADER, piece.head.decode(errors="replace")) is not None
+        names = _CELLS[1:] if exported else _CELLS
+        plain = pc.match_substring_regex(records, rf"\A{_PLAIN_FIELD}(?:,{_PLAIN_FIELD}){{{len(names) - 1}}}\z")
+        cells = dict.fromkeys(_CELLS, pa.nulls(len(records), pa.binary()))
+        if plain.true_count:
+            # Behind an empty line, a byte-order mark in the first cell stays part of it.
+            text = b"\n".join([b"", *records.filter(plain).to_pylist(), b""])
+            rows = csv.read_csv(
+                pa.BufferReader(text),
+                csv.ReadOptions(column_names=names, block_size=len(text) + 1, use_threads=False),
+                csv.ParseOptions(newlines_in_values=True),
+                csv.ConvertOptions(column_types=dict.fromkeys(names, pa.binary())),
+            )
+            rows = rows.take(pc.if_else(plain, np.cumsum(plain) - 1, None))
+            cells |= {name: rows[name].combine_chunks() for name in names}
+        file = {"path": pa.repeat(piece.path, len(records)), "exported": pa.repeat(exported, len(records))}
+        yield pa.record_batch({**file, "record_no": numbers, "record": records, **cells})
+
+    files, file_id = list_csv_files(spark, folder, recursive=True), F.xxhash64("path")
+    if file_ids is not None:
+        wanted = spark.createDataFrame(pa.table({"wanted": pa.array(file_ids, pa.int64())}))
+        files = files.join(wanted, file_id == F.col("wanted"), "left_semi")
+    texts = dict.fromkeys(["record", *_CELLS], BinaryType())
+    schema = columns(path=STRING, exported=BOOLEAN, record_no=BIGINT, **texts)
+    decoded = {name: F.expr(f"make_valid_utf8(string({name}))") for name in texts}
+    file = {"file_id": file_id, "file_name": F.substring_index("path", "/", -1)}
+    return _typed_records(map_pieces(files, folder, cut, schema, range_bytes).withColumns(file | decoded))
+
+
+def _typed_records(records: DataFrame) -> DataFrame:
+    """Type and judge each ``record``. It is cut into fields here unless its ``_CELLS`` are filled already."""
     # An exported record gets an empty row number, so that both forms have the same fields.
     fields = F.regexp_extract_all(F.expr("if(exported, ',,', ',') || record"), F.lit(f",({_FIELD})"))
-    cut = records.withColumn("raw", fields).withColumn("cells", F.transform("raw", _unquote))
-    cells = {field.name: F.get("cells", place) for place, field in enumerate(ARCHIVE_RECORD)}
+    cut = records.withColumn("raw", F.when(F.isnull(_CELLS[-1]), fields))
+    cut = cut.withColumn("cells", F.transform("raw", _unquote))
+    cut = cut.withColumns({name: F.coalesce(name, F.get("cells", place)) for place, name in enumerate(_CELLS)})
+    cells = dict(zip(ARCHIVE_RECORD.names, map(F.col, _CELLS)))
     exported = F.col("exported")
 
     def value(field: StructField) -> Column:

@@ -27,14 +27,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
 
+from shelfwatch.functions.batches import merged
 from shelfwatch.sinks.folders import arrow_address
 from shelfwatch.sources.schemas import BIGINT, INT, STRING, columns, joined
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# The rows of small files go back to Spark together, in batches of about this size.
+RESULT_BYTES = 1 << 20
 RANGE_BYTES = 8 << 20
 RANGES_PER_TASK = 16
 HEAD_BYTES = 256
+# Opening a file costs a task about as much as reading so many bytes.
+OPEN_BYTES = 16 << 10
 
 # The states. Right behind a closing quote is like the start of a field: another quote leads back inside.
 FIELD_START, UNQUOTED, QUOTED = range(3)
@@ -80,6 +85,21 @@ def record_ends(data: bytes, state: int) -> tuple[np.ndarray, int]:
     return ends, FIELD_START if just_closed or chars[-1] in _SEPARATORS else UNQUOTED
 
 
+def records_of(piece: Piece) -> tuple[np.ndarray, pa.Array]:
+    """The numbers and the bytes of a piece's records, without their line ends. Empty lines only use up a number."""
+    text = piece.text
+    ends, _ = record_ends(_unmarked(text), FIELD_START)
+    stops = np.append(ends - 1 - (np.frombuffer(text, np.uint8)[ends - 2] == ord("\r")), len(text))[1:]
+    filled = np.flatnonzero(stops > ends)
+    records = [text[start:stop] for start, stop in zip(ends[filled].tolist(), stops[filled].tolist())]
+    return piece.first_line + 1 + filled, pa.array(records, pa.binary())
+
+
+def _unmarked(data: bytes) -> bytes:
+    """The start of a file with separators in place of any byte-order mark, so that a quote behind it opens a field."""
+    return data.removeprefix(_BYTE_ORDER_MARK).rjust(len(data), b",")
+
+
 def list_csv_files(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
     """The ``path`` within ``folder`` and the ``bytes`` of each CSV file that no leading _ or . hides."""
     system, root = FileSystem.from_uri(arrow_address(spark, folder))
@@ -103,7 +123,7 @@ def map_pieces(
     """
     address = arrow_address(files.sparkSession, folder)
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def parse_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = FileSystem.from_uri(address)
         for path, start, end, first_line in (row.values() for batch in batches for row in batch.to_pylist()):
             with system.open_input_file(f"{root}/{path}") as file:
@@ -111,14 +131,21 @@ def map_pieces(
                 head = file.read_at(HEAD_BYTES, 0) if start else text[:HEAD_BYTES]
             yield from parse(Piece(path, head, first_line, text))
 
-    is_large = F.col("bytes") > range_bytes
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return merged(parse_each(batches), RESULT_BYTES)
+
+    is_large, cores = F.col("bytes") > range_bytes, files.sparkSession.sparkContext.defaultParallelism
+    work, large = files.agg(F.sum(F.col("bytes") + OPEN_BYTES), F.count_if(is_large)).first()
+    tasks = max(cores, (work or 0) // (RANGE_BYTES * RANGES_PER_TASK))
+    # A listing keeps files of one kind together. Dealt out in turn, every task gets its share of the heavy ones.
     pieces = files.where(~is_large).selectExpr("path", "0L AS start", "bytes AS end", "0L AS first_line")
-    if not files.where(is_large).isEmpty():
-        pieces = pieces.union(_cut(files.where(is_large), address, range_bytes))
+    pieces = pieces.repartition(tasks)
+    if large:
+        pieces = pieces.union(_cut(files.where(is_large), address, range_bytes, tasks))
     return pieces.mapInArrow(read, schema)
 
 
-def _cut(files: DataFrame, address: str, range_bytes: int) -> DataFrame:
+def _cut(files: DataFrame, address: str, range_bytes: int, tasks: int) -> DataFrame:
     """The pieces of large files. Only the reports, a few bytes for each range, meet in one task per file."""
     report_schema, piece_schema = to_arrow_schema(_REPORT), to_arrow_schema(_PIECE)
 
@@ -129,8 +156,7 @@ def _cut(files: DataFrame, address: str, range_bytes: int) -> DataFrame:
             if end < size:
                 with system.open_input_file(f"{root}/{path}") as file:
                     data = file.read_at(end - start, start)
-                if start == 0 and data.startswith(_BYTE_ORDER_MARK):
-                    data = data.replace(_BYTE_ORDER_MARK, b"," * len(_BYTE_ORDER_MARK), 1)
+                data = data if start else _unmarked(data)
                 scans = (record_ends(data, state) for state in (FIELD_START, UNQUOTED, QUOTED))
                 outcomes = [(state, len(ends), start + int(ends.max(initial=0))) for ends, state in scans]
             yield pa.record_batch([[path], [start], [end], [outcomes]], schema=report_schema)
@@ -148,8 +174,6 @@ def _cut(files: DataFrame, address: str, range_bytes: int) -> DataFrame:
                     cut_at, records = last_end - 1, records + ended
             yield pa.RecordBatch.from_pylist(pieces, piece_schema)
 
-    total = files.agg(F.sum("bytes")).first()[0]
-    tasks = max(files.sparkSession.sparkContext.defaultParallelism, total // (range_bytes * RANGES_PER_TASK))
     ranges = files.selectExpr("path", "bytes", f"explode(sequence(0L, bytes - 1, {range_bytes}L)) AS start")
     reports = ranges.repartition(tasks).mapInArrow(report, _REPORT)
     in_order = reports.repartition("path").sortWithinPartitions("path", "start")
