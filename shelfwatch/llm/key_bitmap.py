@@ -6,7 +6,8 @@ from collections.abc import Callable
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+
+from shelfwatch.operators.key_filter import bitmap_test
 
 # The bitmap is broadcast. It has 64 bits for each key until it has so many words, which are 32 MB.
 MAX_WORDS = 1 << 22
@@ -17,9 +18,4 @@ def key_test(table: DataFrame, key_hash: Column) -> Callable[[np.ndarray], np.nd
 
     It is also true for one other hash in 64, and for more and more once there are over ``MAX_WORDS`` keys.
     """
-    words = np.zeros(min(table.count() + 1, MAX_WORDS), np.int64)
-    places = table.select(key_hash.alias("key")).groupBy(F.pmod(F.shiftright("key", 6), F.lit(len(words))))
-    filled, bits = places.agg(F.expr("bit_or(shiftleft(1L, int(key & 63)))")).toArrow().columns
-    words[filled.to_numpy()] = bits.to_numpy()
-    shared = table.sparkSession.sparkContext.broadcast(words)
-    return lambda keys: shared.value[(keys >> 6) % len(shared.value)] >> (keys & 63) & 1 == 1
+    return bitmap_test(table, key_hash, MAX_WORDS)

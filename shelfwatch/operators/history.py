@@ -18,6 +18,7 @@ from shelfwatch.functions.prices import (
 from shelfwatch.functions.text import NO_NAME, is_blank
 from shelfwatch.functions.times import utc_day, within_days
 from shelfwatch.operators.asof import numbered_runs, with_run
+from shelfwatch.operators.key_filter import may_repeat
 from shelfwatch.operators.relational import keep_first, lookup, sort_key
 from shelfwatch.sources.schemas import DOUBLE, STRING, TIMESTAMP, columns
 
@@ -85,17 +86,19 @@ def rule_violations(offers: DataFrame) -> DataFrame:
     )
 
 
-def compact(offers: DataFrame, runs: DataFrame) -> DataFrame:
-    """Each offer once per run, as first read, with ``run_id`` and the number of its ``copies``."""
+def compact(offers: DataFrame, runs: DataFrame, work: str) -> DataFrame:
+    """Each offer once per run, as first read, with ``run_id`` and the number of its ``copies``.
+
+    Most offers have no copy. So hashes are counted first, and an offer whose hash occurs once stays
+    in the task that scans it. Only the others are shuffled, and compared in full.
+    """
     keys = ["run_id", "store", "product", "price", "price_no_discount", "price_currency", "url"]
-    first = F.min(F.struct("timestamp", "installments", "installment_payment", "installment_currency"))
-    return (
-        with_run(offers, runs)
-        .withColumns({name: nan_to_null(name) for name in ("price", "price_no_discount")})
-        .groupBy(*sort_key(keys))
-        .agg(first.alias("first"), F.count("*").alias("copies"))
-        .select(*keys, "first.*", "copies")
-    )
+    others = ["timestamp", "installments", "installment_payment", "installment_currency"]
+    rows = with_run(offers, runs).withColumns({name: nan_to_null(name) for name in ("price", "price_no_discount")})
+    suspected = may_repeat(rows, keys, offers.count(), work)
+    groups = rows.where(suspected).groupBy(*sort_key(keys))
+    firsts = groups.agg(F.min(F.struct(*others)).alias("first"), F.count("*").alias("copies"))
+    return firsts.select(*keys, "first.*", "copies").union(rows.where(~suspected).selectExpr(*keys, *others, "1L"))
 
 
 def label_usage(offers: DataFrame, labels: DataFrame) -> DataFrame:

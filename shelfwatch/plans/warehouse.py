@@ -17,6 +17,7 @@ from shelfwatch.operators.asof import around_runs
 from shelfwatch.operators.captures import of_runs, run_ids
 from shelfwatch.operators.relational import checksum, lookup, relabel, time_slices
 from shelfwatch.plans.loader import Inputs, SnapshotJob, record_job
+from shelfwatch.session import direct_writing
 from shelfwatch.shops.modules import ALL_MODULES, module_is, modules_named
 from shelfwatch.sinks import catalog, csv_export
 from shelfwatch.sinks.actions import run_together, try_repeatedly
@@ -218,12 +219,14 @@ def history_compaction(
 
     Only the given runs, by default all, are replaced in the table, which is returned whole.
     """
-    offers, calendar = read_table(spark, data_dir, "offer_history"), read_table(spark, data_dir, "crawl_runs")
+    direct = direct_writing(spark)
+    offers, calendar = read_table(direct, data_dir, "offer_history"), read_table(direct, data_dir, "crawl_runs")
     if runs is not None:
         offers = around_runs(offers, calendar, runs)
-    compacted = of_runs(history.compact(offers, calendar), runs).select("run_id", *OFFER.names, "copies")
     path = f"{output_folder(spark, output_dir, 'warehouse')}/compacted"
-    replace_partitions(compacted, path, ["run_id"], covering=[(run_id,) for run_id in runs or ()])
+    with work_folder(spark) as work:
+        compacted = of_runs(history.compact(offers, calendar, work), runs).select("run_id", *OFFER.names, "copies")
+        replace_partitions(compacted, path, ["run_id"], covering=[(run_id,) for run_id in runs or ()], gather=False)
     table = read_written(spark, path, compacted.schema)
     return table.drop("installments", "installment_payment", "installment_currency")
 

@@ -21,6 +21,9 @@ from pyspark.sql.types import StructType
 
 from shelfwatch.sinks.folders import Files
 
+# Offers are mostly names and links, which Spark's default codec hardly shrinks.
+CODEC = "zstd"
+
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that the optimizer sees through and drops from joins and unions."""
@@ -56,7 +59,7 @@ def replacing(spark: SparkSession, path: str) -> Iterator[str]:
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Make ``rows`` the whole content of a table, and return them as read back."""
     with replacing(rows.sparkSession, path) as staged:
-        rows.write.parquet(staged)
+        rows.write.parquet(staged, compression=CODEC)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -67,7 +70,7 @@ def write_once(rows: DataFrame, path: str) -> None:
 
 
 def replace_partitions(
-    rows: DataFrame, path: str, by: Sequence[str], covering: Iterable[Sequence[int | str]] = ()
+    rows: DataFrame, path: str, by: Sequence[str], covering: Iterable[Sequence[int | str]] = (), gather: bool = True
 ) -> None:
     """Replace the partitions that ``rows`` falls into and leave all others alone.
 
@@ -77,7 +80,7 @@ def replace_partitions(
     files = Files(rows.sparkSession, path)
     covered = {"/".join(f"{name}={value}" for name, value in zip(by, key)) for key in covering}
     with files.scratch(path) as scratch:
-        staged = set(stage_partitions(rows, files, f"{scratch}/rows", by))
+        staged = set(stage_partitions(rows, files, f"{scratch}/rows", by, gather))
         for partition in sorted(staged | covered):
             _swap(files, f"{scratch}/rows/{partition}" if partition in staged else None, path, partition)
 
@@ -91,12 +94,13 @@ def append_partitions(rows: DataFrame, path: str, by: Sequence[str]) -> None:
                 files.move(f"{scratch}/rows/{partition}/{name}", f"{path}/{partition}/{name}")
 
 
-def stage_partitions(rows: DataFrame, files: Files, path: str, by: Sequence[str]) -> list[str]:
+def stage_partitions(rows: DataFrame, files: Files, path: str, by: Sequence[str], gather: bool = True) -> list[str]:
     """Write ``rows`` to ``path`` and list the partition folders, relative to it.
 
-    Rebalancing gives a small partition one file and spreads a large one over many tasks.
+    Rebalancing gives a small partition one file and spreads a large one over many tasks. A table that is
+    too large to ``gather`` so is written from where its rows lie, best in a ``session.direct_writing``.
     """
-    rows.hint("rebalance", *by).write.partitionBy(*by).parquet(path)
+    (rows.hint("rebalance", *by) if gather else rows).write.partitionBy(*by).parquet(path, compression=CODEC)
     found = [""]
     for column in by:
         found = [

@@ -93,6 +93,18 @@ def test_plain_and_damaged_records_read_from_a_folder_as_they_do_from_a_table(sp
     assert_same_rows(read_archive_folder(spark, str(tmp_path)).drop("file_id"), expected)
 
 
+@pytest.mark.parametrize("words", [1, 1000])
+def test_compaction_shuffles_only_suspects_and_is_exact_with_any_bitmap(spark, tmp_path, written, monkeypatch, words):
+    monkeypatch.setattr(key_filter, "BITMAP_WORDS", words)
+    offers = [offer(f"Mesa {number % 300}", timestamp=at(seconds=number)) for number in range(400)]
+    offers += [offer("Silla", price) for price in (0.0, -0.0, None, float("nan"))]
+    table = warehouse.history_compaction(spark, write_tables(tmp_path / "in", offer_history=offers), str(tmp_path))
+    assert dict(table.groupBy("copies").count().collect()) == {1: 200, 2: 102}
+    assert "REBALANCE" not in "".join(written[-1])
+    assert written[-1][0].startswith("AdaptiveSparkPlan") and "Union" in written[-1][1]
+    assert sum("ArrowEvalPython [is_marked" in line for line in written[-1]) == 2
+
+
 def pages_per_result(spark, monkeypatch, read):
     """Hand one batch of twelve long pages to the task function that ``read`` makes, and size its batches."""
 
