@@ -3,15 +3,22 @@
 Only *priced* offers count: pesos or dollars, finite and above 0. A *series* is a store, product
 and currency. Its *close* on a UTC day is its latest offer that day.
 
-``daily_closes`` thins any number of copies down to a row per day before the shuffle. From
-there on a series is no longer than the calendar, so windows over it are safe under any skew.
+``daily_closes`` thins any number of copies down to a row per day, a bounded chunk at a time before
+the shuffle and wholly after it. From there on a series is no longer than the calendar, so windows
+over it are safe under any skew.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from shelfwatch.functions.batches import merged
 from shelfwatch.functions.prices import DOLLARS, PESOS, is_positive, list_price
 from shelfwatch.functions.times import utc_day
 from shelfwatch.operators.medians import exact_median
@@ -24,6 +31,9 @@ SERIES = ("store", "product", "price_currency")
 # and leaves a series' rows side by side, which makes shuffles smaller and later sorts shorter.
 BY_SERIES = ("series_hash", *SERIES)
 
+# Offers shrink twentyfold in Parquet, so a scan's split is too large to sort in memory. A chunk of this size is not.
+CHUNK_BYTES = 24 << 20
+
 PERIOD = columns(
     store=STRING,
     product=STRING,
@@ -44,13 +54,42 @@ def priced(offers: DataFrame) -> DataFrame:
 
 def daily_closes(offers: DataFrame, with_list_price: bool = False) -> DataFrame:
     """A row per series and ``day``. Ties in time take the lowest price, then the highest list price."""
-    values, order = {"price": F.col("price")}, [F.desc("timestamp"), "price"]
+    return _closes_by_year(offers, with_list_price).drop("year")
+
+
+def yearly_closes(offers: DataFrame) -> DataFrame:
+    """A row per series and ``year`` with the list of its ``closes``, each a ``day`` and a ``price``."""
+    closes = F.collect_list(F.struct("day", "price")).alias("closes")
+    return _closes_by_year(offers, False).groupBy(*BY_SERIES, "year").agg(closes).drop("series_hash")
+
+
+def _closes_by_year(offers: DataFrame, with_list_price: bool) -> DataFrame:
+    """The closes, with each ``year`` of a series side by side in one task, where its names compress away."""
+    values, order = {"price": F.col("price")}, {"time": "descending", "price": "ascending"}
     if with_list_price:
-        values["list_price"] = list_price(F.col("price"), F.col("price_no_discount"))
-        order.append(F.desc("list_price"))
-    dated = priced(offers).withColumns({"series_hash": F.xxhash64(*SERIES), "day": utc_day("timestamp"), **values})
-    place = F.row_number().over(Window.partitionBy("series_hash", "day", *SERIES).orderBy(*order))
-    return dated.withColumn("place", place).where("place = 1").select(*BY_SERIES, "day", *values)
+        values["list_price"], order["list_price"] = list_price(F.col("price"), F.col("price_no_discount")), "descending"
+    times = {"day": utc_day("timestamp"), "time": F.unix_micros("timestamp")}
+    dated = priced(offers).withColumns(times | values).select(*SERIES, *times, *values)
+    years = _thinned(dated, order).withColumn("year", F.trunc("day", "year")).repartition(*SERIES, "year")
+    in_order = (F.asc(name) if direction == "ascending" else F.desc(name) for name, direction in order.items())
+    place = F.row_number().over(Window.partitionBy(*BY_SERIES, "year", "day").orderBy(*in_order))
+    placed = years.withColumn("series_hash", F.xxhash64(*SERIES)).withColumn("place", place)
+    return placed.where("place = 1").select(*BY_SERIES, "year", "day", *values)
+
+
+def _thinned(dated: DataFrame, order: dict[str, str]) -> DataFrame:
+    """Of each chunk of rows, the first of every series and day by ``order``, which begins with the time."""
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in merged(batches, CHUNK_BYTES):
+            *names, days = (chunk[name].dictionary_encode("encode").indices.to_numpy() for name in (*SERIES, "day"))
+            series = np.ravel_multi_index(names, [codes.max() + 1 for codes in names])
+            keyed = chunk.append_column("series", pa.array(series))
+            places = pc.sort_indices(keyed, [("series", "ascending"), *order.items()]).to_numpy()
+            opens = np.append(True, (np.diff(series[places]) != 0) | (np.diff(days[places]) != 0))
+            yield chunk.take(places[opens])
+
+    return dated.mapInArrow(thin, dated.schema)
 
 
 def along_series(order: str | Column = "day") -> WindowSpec:

@@ -332,7 +332,9 @@ def _refresh_changes(offers: DataFrame, path: str) -> DataFrame:
         both = now.union(read_written(spark, f"{path}/{basis}", now.schema)) if is_written(spark, path) else now
         touched = both.groupBy("store", "content").count().where("count = 1").select("store").distinct()
         touched = materialize(touched, work)
-        fresh = series.changes(series.daily_closes(lookup(offers, touched, ["store"], "left_semi")))
+        # The first time every store is touched, and a join would move all offers only to keep them.
+        changed = lookup(offers, touched, ["store"], "left_semi") if is_written(spark, path) else offers
+        fresh = series.changes(series.daily_closes(changed))
         if not is_written(spark, path) or not touched.isEmpty():
             kept = lookup(read_written(spark, path, fresh.schema), touched, ["store"], "left_anti")
             with replacing(spark, path) as staged:

@@ -105,6 +105,21 @@ def test_compaction_shuffles_only_suspects_and_is_exact_with_any_bitmap(spark, t
     assert sum("ArrowEvalPython [is_marked" in line for line in written[-1]) == 2
 
 
+def test_closes_are_the_same_in_chunks_of_any_size_and_no_split_is_sorted(spark, awkward_dir, settings, monkeypatch):
+    offers = spark.read.parquet(f"{awkward_dir}/offer_history.parquet")
+    assert_no_split_is_sorted([executed_plan(series.daily_closes(offers))])
+    whole = series.daily_closes(offers, with_list_price=True).toArrow()
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "1"})
+    monkeypatch.setattr(series, "CHUNK_BYTES", 1)
+    assert_same_rows(series.daily_closes(offers, with_list_price=True), whole)
+
+
+def test_a_first_refresh_does_not_join_the_offers_to_their_stores(spark, history_dir, tmp_path, written):
+    offers = spark.read.parquet(f"{history_dir}/offer_history.parquet")
+    assert warehouse._refresh_changes(offers, str(tmp_path / "changes")).count() == 6
+    assert not any("Join" in line for plan in written for line in plan)
+
+
 def pages_per_result(spark, monkeypatch, read):
     """Hand one batch of twelve long pages to the task function that ``read`` makes, and size its batches."""
 
