@@ -21,6 +21,7 @@ from shelfwatch.operators.captures import SHOP_RUN, list_pages
 from shelfwatch.operators.discovery import single_page_landings
 from shelfwatch.operators.extraction import cut_cards, explode_cards, layouts_of
 from shelfwatch.operators.gating import gate_by_module, ruled_out_by_status
+from shelfwatch.operators.key_filter import may_repeat
 from shelfwatch.operators.relational import keep_first, lookup, relabel, union_all
 from shelfwatch.shops.modules import module_is, per_module
 from shelfwatch.shops.rules import Duplicates, Module
@@ -43,6 +44,9 @@ CARD_ORDER = ("on_landing", "site_id", "group_no", "entry_no", "page_no", "page_
 # The reasons that point at a broken rule or page. All others are pages skipped on purpose.
 FAULTS = ("missing_field", "bad_number", "no_container")
 
+# From so many cards on, it pays to look for possible duplicates first and to shuffle only those.
+MANY_CARDS = 1 << 19
+
 
 def judge_cards(
     captures: DataFrame,
@@ -168,13 +172,23 @@ def offer_identity(modules: Sequence[Module]) -> list[str | Column]:
 
 
 def first_offers(
-    outcomes: DataFrame, modules: Sequence[Module], labels: DataFrame | None = None, *others: Column
+    outcomes: DataFrame,
+    modules: Sequence[Module],
+    labels: DataFrame | None = None,
+    *others: Column,
+    work: str | None = None,
 ) -> DataFrame:
     """The first accepted card of every offer, in the ``SNAPSHOT`` columns and any ``others``.
 
     A card that names an agency is that agency's offer; ``labels`` give agencies their names.
+    Given a ``work`` folder, the cards of a large stored table that have no duplicate are not shuffled.
     """
-    firsts = keep_first(accepted(outcomes), offer_identity(modules), CARD_ORDER)
+    cards, identity = accepted(outcomes), offer_identity(modules)
+    if work and (count := outcomes.count()) >= MANY_CARDS:
+        suspected = may_repeat(cards, identity, count, work)
+        firsts = keep_first(cards.where(suspected), identity, CARD_ORDER).unionByName(cards.where(~suspected))
+    else:
+        firsts = keep_first(cards, identity, CARD_ORDER)
     if labels is not None and any("agency" in module.layout.fields for module in modules):
         firsts = relabel(firsts, labels, "agency")
     offers = firsts.withColumns(

@@ -239,7 +239,7 @@ class SnapshotJob:
                 # A row that names no options leaves its unit unfinished for every job, should this one stop.
                 replace_table(entries, f"{self.output_dir}/loads/{number}")
                 replace_table(old_files, f"{self.output_dir}/outdated/{number}")
-            usable = self._write_tables(inputs, modules, outcomes, menus, units)
+            usable = self._write_tables(inputs, modules, outcomes, menus, units, work)
             loaded, entry = self._loaded_offers().where(wanted), f"{self.output_dir}/loads/{self._next_load()}"
             options = {"strict": F.lit(self.strict), "exported": F.lit(self.daily_exports)}
             counts = reports.load_counts(entries.withColumns(options), outcomes, usable, loaded)
@@ -306,7 +306,13 @@ class SnapshotJob:
         return f"load={max(numbers, default=0) + 1}"
 
     def _write_tables(
-        self, inputs: Inputs, modules: Sequence[Module], outcomes: DataFrame, menus: DataFrame | None, units: Iterable
+        self,
+        inputs: Inputs,
+        modules: Sequence[Module],
+        outcomes: DataFrame,
+        menus: DataFrame | None,
+        units: Iterable,
+        work: str,
     ) -> DataFrame:
         """Replace the partitions of ``units`` in every table; return the outcomes that were not withheld."""
         usable, skipped = outcomes, offers.skipped_pages(outcomes)
@@ -318,7 +324,7 @@ class SnapshotJob:
             usable = offers.without_shops(outcomes, tables["withheld"])
         elif is_written(self.spark, f"{self.output_dir}/withheld"):
             tables["withheld"] = offers.faulty_shops(outcomes).limit(0)
-        tables["offers"] = offers.first_offers(usable, modules, inputs.labels)
+        tables["offers"] = offers.first_offers(usable, modules, inputs.labels, work=work)
         write = partial(replace_partitions, by=UNIT, covering=units)
         run_together(self.spark, *(partial(write, rows, f"{self.output_dir}/{name}") for name, rows in tables.items()))
         return usable

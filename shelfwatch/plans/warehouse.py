@@ -266,8 +266,7 @@ def _open_warehouse(spark: SparkSession, data_dir: str, folder: str) -> Warehous
     Each of that load's files holds one span of time, so that a filter on days skips the others.
     """
     warehouse = Warehouse(spark, f"{folder}/warehouse")
-    offers = read_table(spark, data_dir, "offer_history", checked=True)
-    warehouse.append(HISTORY_LOAD, offers.repartitionByRange("timestamp", F.xxhash64("store", "product")))
+    warehouse.append_by_time(HISTORY_LOAD, read_table(direct_writing(spark), data_dir, "offer_history", checked=True))
     return warehouse
 
 

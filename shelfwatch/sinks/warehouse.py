@@ -6,13 +6,16 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfwatch.operators.relational import checksum
 from shelfwatch.sinks.folders import Files
-from shelfwatch.sinks.tables import is_written, read_written, replace_table, write_once
+from shelfwatch.sinks.tables import is_written, read_written, replace_table, replacing, stage_partitions, write_once
 from shelfwatch.sources.schemas import OFFER
 from shelfwatch.sources.tables import check_schema
 
+TIME_SPANS = 8
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -42,6 +45,22 @@ class Warehouse:
         check_schema(offers, OFFER, f"load {load}")
         write_once(offers.select(*provenance, *OFFER.names), self.load_path(load))
 
+    def append_by_time(self, load: str, offers: DataFrame) -> None:
+        """``append`` for a long history. Nothing is shuffled, yet each file holds only one of ``TIME_SPANS``."""
+        check_schema(offers, OFFER, f"load {load}")
+        if is_written(self.spark, self.load_path(load)):
+            return
+        files, time = Files(self.spark, self.path), F.unix_seconds("timestamp")
+        first, last = (end or 0 for end in offers.select(F.min(time), F.max(time)).first())
+        rows = offers.select(*OFFER.names, F.floor((time - first) * TIME_SPANS / (last - first + 1)).alias("span"))
+        with replacing(self.spark, self.load_path(load)) as staged, files.scratch(self.path) as scratch:
+            files.create_folder(staged)
+            for number, span in enumerate(stage_partitions(rows, files, f"{scratch}/rows", ["span"], gather=False)):
+                for name in files.children(f"{scratch}/rows/{span}"):
+                    files.move(f"{scratch}/rows/{span}/{name}", f"{staged}/{number}-{name}")
+            if not files.children(staged):
+                offers.select(*OFFER.names).write.mode("append").parquet(staged)
+
     def replace(self, load: str, offers: DataFrame, provenance: Sequence[str] = ()) -> None:
         """``append``, but in place of a load of that name, unless that has the same rows. Other loads stay."""
         check_schema(offers, OFFER, f"load {load}")

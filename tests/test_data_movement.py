@@ -120,6 +120,23 @@ def test_a_first_refresh_does_not_join_the_offers_to_their_stores(spark, history
     assert not any("Join" in line for plan in written for line in plan)
 
 
+def test_the_history_is_stored_by_spans_of_time_without_a_shuffle(spark, history_dir, tmp_path, written):
+    table = warehouse._open_warehouse(spark, history_dir, str(tmp_path))
+    assert_same_rows(table.read(), load(history_dir, "offer_history"))
+    assert not any("Exchange" in stage for stage in scan_stages(written, "offer_history"))
+    files = (tmp_path / "warehouse").rglob("*.parquet")
+    assert [len(pq.ParquetFile(file).read()["timestamp"].unique()) for file in files] == [1] * 8
+
+
+def test_a_large_load_shuffles_only_possible_duplicates_and_keeps_the_same_cards(
+    spark, awkward_dir, written, monkeypatch
+):
+    expected = snapshots.full_run_snapshot(spark, awkward_dir).toArrow()
+    monkeypatch.setattr("shelfwatch.operators.offers.MANY_CARDS", 0)
+    assert_same_rows(snapshots.full_run_snapshot(spark, awkward_dir), expected)
+    assert any("ArrowEvalPython [is_marked" in line for plan in written for line in plan)
+
+
 def pages_per_result(spark, monkeypatch, read):
     """Hand one batch of twelve long pages to the task function that ``read`` makes, and size its batches."""
 
