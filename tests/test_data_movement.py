@@ -137,6 +137,14 @@ def test_a_large_load_shuffles_only_possible_duplicates_and_keeps_the_same_cards
     assert any("ArrowEvalPython [is_marked" in line for plan in written for line in plan)
 
 
+def test_quotes_of_a_day_are_shuffled_only_once(spark):
+    quotes = [("A", "Mesa", 4.0), ("A", "MESA", 2.0), ("B", "mesa", 2.0), ("C", "Mesa", 5.0), ("D", "Mesa", 9.0)]
+    quotes += [("A", "Silla", 1.0), ("A", "SILLA", 2.0), ("B", "Cama", 3.0)]
+    best = competition.best_quotes(frame(spark, "offer_history", [offer(n, p, store=s) for s, n, p in quotes]))
+    assert sum(bool(re.search(r"Exchange hash.*day#", line)) for line in executed_plan(best)) == 1
+    assert list(map(tuple, best.collect())) == [("mesa", "$", date(2024, 1, 29), 4, 2.0, 3.5, 9.0, "A")]
+
+
 def pages_per_result(spark, monkeypatch, read):
     """Hand one batch of twelve long pages to the task function that ``read`` makes, and size its batches."""
 
