@@ -158,3 +158,8 @@ def pages_per_result(spark, monkeypatch, read):
     monkeypatch.setattr(type(captures), "mapInArrow", noting)
     read(captures)
     return sizes
+
+
+def test_cards_leave_python_after_a_bounded_amount_of_markup(spark, monkeypatch):
+    sizes = pages_per_result(spark, monkeypatch, lambda pages: extraction.final_pages(pages, extraction.layouts_of()))
+    assert sum(sizes) == 12 and max(sizes) <= 2
