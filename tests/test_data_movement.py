@@ -163,3 +163,8 @@ def pages_per_result(spark, monkeypatch, read):
 def test_cards_leave_python_after_a_bounded_amount_of_markup(spark, monkeypatch):
     sizes = pages_per_result(spark, monkeypatch, lambda pages: extraction.final_pages(pages, extraction.layouts_of()))
     assert sum(sizes) == 12 and max(sizes) <= 2
+
+
+def test_price_periods_sort_no_split(spark, history_dir, tmp_path, written):
+    assert prices.price_intervals(spark, history_dir, str(tmp_path)).count() == 8
+    assert_no_split_is_sorted(written)
