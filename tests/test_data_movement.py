@@ -168,3 +168,8 @@ def test_cards_leave_python_after_a_bounded_amount_of_markup(spark, monkeypatch)
 def test_price_periods_sort_no_split(spark, history_dir, tmp_path, written):
     assert prices.price_intervals(spark, history_dir, str(tmp_path)).count() == 8
     assert_no_split_is_sorted(written)
+
+
+def test_the_forecast_sorts_no_split(spark, history_dir, tmp_path, written):
+    assert price_forecast.price_change_forecast(spark, history_dir, str(tmp_path)).count() == 2
+    assert_no_split_is_sorted(written)
