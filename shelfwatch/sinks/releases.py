@@ -156,6 +156,8 @@ class Releases:
             yield from ()
 
         unlisted = self._present().join(self.manifest(), "path", "left_anti")
+        # One task lists all files of a release. Moving them takes far longer, so all cores share that.
+        unlisted = unlisted.repartition(self.spark.sparkContext.defaultParallelism)
         unlisted.mapInArrow(move_out, "nothing string").write.format("noop").mode("append").save()
         for name in map(_MANIFEST_NAME.format, self._numbers()[:-1]):
             files.move(f"{self.folder}/{name}", f"{archive}/{name}")

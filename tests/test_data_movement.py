@@ -173,3 +173,12 @@ def test_price_periods_sort_no_split(spark, history_dir, tmp_path, written):
 def test_the_forecast_sorts_no_split(spark, history_dir, tmp_path, written):
     assert price_forecast.price_change_forecast(spark, history_dir, str(tmp_path)).count() == 2
     assert_no_split_is_sorted(written)
+
+
+def test_all_cores_move_the_stale_files_of_a_release(spark, tmp_path, written):
+    releases = Releases(spark, str(tmp_path / "releases"))
+    for price in (1.0, 2.0):
+        releases.publish(frame(spark, "offer_history", [offer(price=price)]), str(tmp_path))
+    assert [row.price for row in releases.read().collect()] == [2.0]
+    assert len(list((tmp_path / "releases").rglob("*.csv"))) == 1
+    assert "REPARTITION_BY_NUM" in "".join(written[-1])
