@@ -55,7 +55,7 @@ def export_by_store_and_day(offers: DataFrame, folder: str, even_if_empty: DataF
 def export_as(offers: DataFrame, folder: str, name: str) -> None:
     """Write all offers, if only the header, to ``<name>.csv``, in place of any earlier one."""
     lines = offers.select(record_line().alias("text")).union(offers.sparkSession.sql("SELECT ''"))
-    write_files(lines.withColumns({"stem": F.lit(name), "suffix": F.lit("")}), folder)
+    write_files(lines.withColumns({"stem": F.lit(name), "suffix": F.lit("")}), folder, gather=False)
 
 
 def export_in_parts(offers: DataFrame, folder: str, name: str) -> None:
@@ -125,8 +125,11 @@ def read_records(files: DataFrame, folder: str, range_bytes: int = RANGE_BYTES)
     return map_pieces(files, folder, split, columns(path=STRING, has_header=BOOLEAN, text=BinaryType()), range_bytes)
 
 
-def write_files(texts: DataFrame, folder: str, header: bytes = HEADER) -> None:
-    """Write ``header`` and each ``text`` of a ``stem`` and ``suffix``, in any order, to ``<stem><suffix>.csv``."""
+def write_files(texts: DataFrame, folder: str, header: bytes = HEADER, gather: bool = True) -> None:
+    """Write ``header`` and each ``text`` of a ``stem`` and ``suffix``, in any order, to ``<stem><suffix>.csv``.
+
+    There is no need to ``gather`` the texts by file if they all belong to one.
+    """
     spark = texts.sparkSession
     Files(spark, folder).create_folder(folder)
     with work_folder(spark) as work:
@@ -142,7 +145,7 @@ def write_files(texts: DataFrame, folder: str, header: bytes = HEADER) -> None:
                 system.move(unfinished, f"{root}/{name}")
             yield from ()
 
-        assembled = in_file_order(spool_pieces(texts, source)).mapInArrow(assemble, "nothing string")
+        assembled = in_file_order(spool_pieces(texts, source, gather)).mapInArrow(assemble, "nothing string")
         assembled.write.format("noop").mode("append").save()
 
 
@@ -152,7 +155,7 @@ def in_file_order(pieces: DataFrame) -> DataFrame:
     return pieces.repartition(cores, "stem", "suffix").sortWithinPartitions("stem", "suffix")
 
 
-def spool_pieces(texts: DataFrame, address: str) -> DataFrame:
+def spool_pieces(texts: DataFrame, address: str, gather: bool = True) -> DataFrame:
     """Let each task write its texts to a ``spool`` file, and say where the pieces of each file lie in it."""
 
     def spool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,7 +172,7 @@ def spool_pieces(texts: DataFrame, address: str) -> DataFrame:
 
     named = texts.selectExpr("coalesce(stem, '') AS stem", "coalesce(suffix, '') AS suffix", "binary(text) AS text")
     # Rebalancing gives a small file to one task and spreads a large one over many.
-    grouped = named.hint("rebalance", "stem", "suffix").sortWithinPartitions("stem", "suffix")
+    grouped = named.hint("rebalance", "stem", "suffix").sortWithinPartitions("stem", "suffix") if gather else named
     return grouped.mapInArrow(spool, "stem string, suffix string, spool string, offset bigint, size bigint")
 
 

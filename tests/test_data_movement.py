@@ -182,3 +182,9 @@ def test_all_cores_move_the_stale_files_of_a_release(spark, tmp_path, written):
     assert [row.price for row in releases.read().collect()] == [2.0]
     assert len(list((tmp_path / "releases").rglob("*.csv"))) == 1
     assert "REPARTITION_BY_NUM" in "".join(written[-1])
+
+
+def test_a_single_file_is_written_without_a_sort_or_a_shuffle(spark, history_dir, tmp_path, written):
+    assert exports.single_file_export(spark, history_dir, str(tmp_path)).agg(F.sum("offers")).first()[0] == 16
+    (plan,) = written
+    assert not re.search(r"Exchange|Sort \[", "".join(plan).rpartition("MapInArrow")[2])
