@@ -188,3 +188,8 @@ def test_a_single_file_is_written_without_a_sort_or_a_shuffle(spark, history_dir
     assert exports.single_file_export(spark, history_dir, str(tmp_path)).agg(F.sum("offers")).first()[0] == 16
     (plan,) = written
     assert not re.search(r"Exchange|Sort \[", "".join(plan).rpartition("MapInArrow")[2])
+
+
+def test_marketplace_cards_leave_python_after_a_bounded_amount_of_markup(spark, monkeypatch):
+    sizes = pages_per_result(spark, monkeypatch, marketplace.result_cards)
+    assert sum(sizes) == 12 and max(sizes) <= 2
