@@ -199,3 +199,8 @@ def test_typical_prices_sort_no_split(spark, history_dir, tmp_path, written):
     offers, rates = (spark.read.parquet(f"{history_dir}/{name}.parquet") for name in ("offer_history", "fx_rates"))
     assert dict(name_prices.typical_prices(offers, rates, str(tmp_path)).collect()) == {"Mesa": 101.5, "Silla": 101.5}
     assert_no_split_is_sorted(written)
+
+
+def test_elements_leave_python_after_a_bounded_amount_of_markup(spark, monkeypatch):
+    sizes = pages_per_result(spark, monkeypatch, lambda pages: layout_rules._unread_elements(pages, {}))
+    assert sum(sizes) == 12 and max(sizes) <= 2
