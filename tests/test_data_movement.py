@@ -204,3 +204,7 @@ def test_typical_prices_sort_no_split(spark, history_dir, tmp_path, written):
 def test_elements_leave_python_after_a_bounded_amount_of_markup(spark, monkeypatch):
     sizes = pages_per_result(spark, monkeypatch, lambda pages: layout_rules._unread_elements(pages, {}))
     assert sum(sizes) == 12 and max(sizes) <= 2
+
+
+def test_the_store_index_sorts_no_split(spark, history_dir, written):
+    assert_no_split_is_sorted([executed_plan(prices.store_price_index(spark, history_dir))])
