@@ -208,3 +208,7 @@ def test_elements_leave_python_after_a_bounded_amount_of_markup(spark, monkeypat
 
 def test_the_store_index_sorts_no_split(spark, history_dir, written):
     assert_no_split_is_sorted([executed_plan(prices.store_price_index(spark, history_dir))])
+
+
+def test_repricing_sorts_no_split(spark, history_dir, written):
+    assert_no_split_is_sorted([executed_plan(prices.repricing_frequency(spark, history_dir))])
