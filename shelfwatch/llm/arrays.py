@@ -5,6 +5,9 @@ A list of lists is held as its values and its ``edges``: list ``i`` is ``values[
 
 from __future__ import annotations
 
+import ctypes
+import gc
+import sys
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 
@@ -18,6 +21,17 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 MEMO_BYTES = 64 << 20
 
 
+def release_memory() -> None:
+    """Give the system back what this worker has freed, in this task or in any earlier one.
+
+    Workers outlive their tasks, and both Arrow and the C library let them keep the most that they ever needed.
+    """
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def edges_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 

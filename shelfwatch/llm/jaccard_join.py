@@ -27,6 +27,9 @@ from shelfwatch.operators.components import connected_components
 from shelfwatch.sinks.folders import work_folder
 
 SET_KEY = ["set_hash", "set_check"]
+# Each of the many tables on the way has at most a file for every core, or for so many shingles of the corpus.
+# A file costs a writer's buffers, and on a local disk Hadoop may start several processes for it.
+SHINGLES_PER_FILE = 1 << 20
 
 
 def jaccard_components(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -36,10 +39,10 @@ def jaccard_components(documents: DataFrame, width: int = 5, percent: int = 80)
     ``component_id`` (the least id that links lead to).
     """
     with workspace(documents.sparkSession) as keep:
-        members, links = _join(documents, width, percent, False, keep)
-        roots = _roots(links.select("doc_id", "other_id"), keep)
+        members, links, files = _join(documents, width, percent, False, keep)
+        roots = _roots(links.select("doc_id", "other_id"), keep, files)
         grouped = members.join(roots, "class_id", "left").withColumn("component_id", F.coalesce("root", "class_id"))
-        return stored(grouped.select(*members.columns, "component_id"), "jaccard_components")
+        return stored(grouped.select(*members.columns, "component_id").coalesce(files), "jaccard_components")
 
 
 def jaccard_links(documents: DataFrame, width: int = 5, percent: int = 80) -> tuple[DataFrame, DataFrame]:
@@ -50,19 +53,22 @@ def jaccard_links(documents: DataFrame, width: int = 5, percent: int = 80) -> tu
     links, so prefer ``jaccard_components`` where the groups are enough.
     """
     with workspace(documents.sparkSession) as keep:
-        members, links = _join(documents, width, percent, True, keep)
+        members, links, _ = _join(documents, width, percent, True, keep)
         ordered = links.selectExpr(
             "least(doc_id, other_id) AS class_id", "greatest(doc_id, other_id) AS other_id", "similarity"
         )
         return stored(members, "jaccard_classes"), stored(ordered.distinct(), "jaccard_links")
 
 
-def _roots(links: DataFrame, keep: Keep) -> DataFrame:
+def _roots(links: DataFrame, keep: Keep, files: int) -> DataFrame:
     with work_folder(links.sparkSession) as work:
-        return keep(connected_components(links, work).toDF("class_id", "root"))
+        return keep(connected_components(links, work, files).toDF("class_id", "root"))
 
 
-def _join(documents: DataFrame, width: int, percent: int, every_link: bool, keep: Keep) -> tuple[DataFrame, DataFrame]:
+def _join(
+    documents: DataFrame, width: int, percent: int, every_link: bool, store: Keep
+) -> tuple[DataFrame, DataFrame, int]:
+    """The members of the classes, the links between classes, and the files that suit a table of this corpus."""
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("width must be at least 1, and percent from 1 to 100")
 
@@ -73,7 +79,13 @@ def _join(documents: DataFrame, width: int, percent: int, every_link: bool, keep
     # A row is named by its id and text together, since ids may repeat.
     texts = documents.select(F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("row"), "text")
     summary = "size bigint, set_hash bigint, set_check bigint"
-    rows = keep(annotate(texts, "text", summarise, summary, TEXT_BYTES).drop("text"))
+    rows = store(annotate(texts, "text", summarise, summary, TEXT_BYTES).drop("text"))
+    weight = rows.selectExpr("nvl(sum(size + 1), 0)").first()[0]
+    files = max(rows.sparkSession.sparkContext.defaultParallelism, weight // SHINGLES_PER_FILE)
+
+    def keep(table: DataFrame) -> DataFrame:
+        return store(table.coalesce(files))
+
     named = rows.where("size > 0 AND row.doc_id IS NOT NULL")
     classes = keep(named.groupBy(*SET_KEY, "size").agg(F.min("row").alias("row")))
 
@@ -85,7 +97,7 @@ def _join(documents: DataFrame, width: int, percent: int, every_link: bool, keep
 
     members = rows.join(classes.select(*SET_KEY, F.col("row.doc_id").alias("least_id")), SET_KEY, "left")
     class_id = "if(size = 0, row.doc_id, least_id) AS class_id"
-    return members.selectExpr("row.doc_id", "size AS n_shingles", class_id), links
+    return members.selectExpr("row.doc_id", "size AS n_shingles", class_id), links, files
 
 
 def _spelt_out(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame:

@@ -23,19 +23,23 @@ from shelfwatch.sinks.folders import materialize
 BATCHES_PER_CONTRACTION = 100
 
 
-def connected_components(edges: DataFrame, work: str) -> DataFrame:
+def connected_components(edges: DataFrame, work: str, files: int | None = None) -> DataFrame:
     """``node`` and ``root``, the least node of its component, for every node but the roots.
 
     ``edges`` has two columns of one ordered type. Every pass is stored in ``work``, so losing an
-    executor costs part of one pass.
+    executor costs part of one pass. A caller that knows the graph's size may limit the ``files`` of a pass.
     """
+
+    def keep(table: DataFrame) -> DataFrame:
+        return materialize(table.coalesce(files) if files else table, work)
+
     one, other = edges.columns
     links = edges.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
     while True:
-        links = materialize(_contract_locally(links.where("node != root").distinct()).distinct(), work)
+        links = keep(_contract_locally(links.where("node != root").distinct()).distinct())
         if _are_stars(links):
             return links
-        links = _small_star(materialize(_large_star(links), work))
+        links = _small_star(keep(_large_star(links)))
 
 
 def _lowest_neighbour(links: DataFrame) -> DataFrame:
