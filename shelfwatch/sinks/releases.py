@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import posixpath
 import re
+import threading
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -35,6 +36,9 @@ from shelfwatch.sources.schemas import BIGINT, DATE, STRING, columns
 
 MANIFEST = columns(path=STRING, bytes=BIGINT, store=STRING, day=DATE, records=BIGINT, checksum=STRING)
 
+# Spark refuses one of two threads that register a data source at the same moment.
+_registering = threading.Lock()
+
 _FILE = ["store", "day"]
 _MANIFEST_NAME = "manifest-{:06d}.jsonl"
 _CHANGE = """CASE WHEN path IS NULL THEN 'added' WHEN checksum IS NULL THEN 'removed'
@@ -117,7 +121,8 @@ class Releases:
             F.to_json(F.struct(*_FILE, "records", "checksum")).alias("about"),
         )
         pieces = listed.join(csv_export.spool_pieces(changed.select(*name, "text"), spools), ["stem", "suffix"], "left")
-        self.spark.dataSource.register(ReleaseSource)
+        with _registering:
+            self.spark.dataSource.register(ReleaseSource)
         csv_export.in_file_order(pieces).write.format(ReleaseSource.name()).mode("append").save(
             destination=arrow_address(self.spark, self.folder),
             spools=spools,
