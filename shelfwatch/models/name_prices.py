@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from shelfwatch.functions.text import ascii_lower
 from shelfwatch.models.training import fit_and_save, hold_out, report_quality, term_vectors, with_terms
 from shelfwatch.operators.asof import in_pesos
-from shelfwatch.operators.medians import exact_median
-from shelfwatch.operators.series import daily_closes
+from shelfwatch.operators.medians import median_of_lists
+from shelfwatch.operators.series import SERIES, daily_closes
 from shelfwatch.sinks.folders import materialize, output_folder, work_folder
 from shelfwatch.sinks.tables import replace_table
 from shelfwatch.sources.tables import read_table
@@ -27,8 +27,12 @@ LOG_DECIMALS = 3
 
 def typical_prices(offers: DataFrame, rates: DataFrame, work: str) -> DataFrame:
     """Each distinct ``product`` with the median of its daily peso prices as ``actual``; null without any."""
-    prices = materialize(in_pesos(daily_closes(offers), rates).groupBy("product", "price_pesos").count(), work)
-    medians = exact_median(prices, ["product"], "price_pesos").withColumnRenamed("median", "actual")
+    prices = in_pesos(daily_closes(offers), rates).where("price_pesos IS NOT NULL")
+    # A series lies in one task, so its prices are counted and listed without a shuffle.
+    counted = prices.groupBy(*SERIES, F.col("price_pesos").alias("value")).count()
+    lists = counted.groupBy(*SERIES).agg(F.collect_list(F.struct("value", "count")).alias("counts"))
+    stored = materialize(lists.select("product", "counts"), work)
+    medians = median_of_lists(stored, ["product"], work).withColumnRenamed("median", "actual")
     return offers.select("product").distinct().join(medians, "product", "left")
 
 

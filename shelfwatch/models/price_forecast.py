@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions.prices import DOLLARS
 from shelfwatch.models.training import report_quality, score_chance
-from shelfwatch.operators.series import SERIES, along_series, daily_closes
+from shelfwatch.operators.series import SERIES, along_series, lined_up, with_previous, yearly_closes
 from shelfwatch.sinks.folders import materialize, output_folder, work_folder
 from shelfwatch.sinks.tables import replace_table
 from shelfwatch.sources.tables import read_table
@@ -15,7 +15,7 @@ from shelfwatch.sources.tables import read_table
 # What is known on the day of a close. Rates start from one change in five closes.
 FEATURES = {
     "own_odds": "ln((changes + 1) / (closes - changes + 3))",
-    "store_odds": "ln((store_changes + 1) / (store_comparisons - store_changes + 4))",
+    "store_odds": "ln(store_ratio)",
     "steady_for": "ln(1 + date_diff(day, steady_since))",
     "just_rose": "if(step > 0, 1, 0)",
     "just_fell": "if(step < 0, 1, 0)",
@@ -44,15 +44,25 @@ def _track_records(closes: DataFrame) -> DataFrame:
     )
 
 
-def _with_features(records: DataFrame, work: str) -> DataFrame:
+def _store_ratios(closes: DataFrame) -> DataFrame:
+    """Per store and ``year``, the ``ratios`` of its changed to its unchanged closes up to each day."""
     so_far = Window.partitionBy("store").orderBy("day")
-    store_days = records.groupBy("store", "day").agg(
-        F.sum(F.count_if(F.expr("step != 0"))).over(so_far).alias("store_changes"),
-        F.sum(F.count_if(F.expr("closes > 1"))).over(so_far).alias("store_comparisons"),
+    store_days = with_previous(closes).groupBy("store", "day").agg(
+        F.sum(F.count_if(F.expr("price != old_price"))).over(so_far).alias("changes"),
+        F.sum(F.count("old_price")).over(so_far).alias("comparisons"),
     )
+    ratios = F.collect_list(F.struct("day", F.expr("(changes + 1) / (comparisons - changes + 4)")))
+    years = store_days.groupBy("store", F.trunc("day", "year").alias("year"))
+    return years.agg(F.map_from_entries(ratios).alias("ratios"))
+
+
+def _with_features(years: DataFrame, count: int, work: str) -> DataFrame:
+    """The features of each close that has a next one. Stores are joined to the closes while these are still lists."""
+    stores = materialize(_store_ratios(lined_up(years.drop("list_price"), count)), work)
+    informed = years.join(stores, ["store", "year"]).withColumn("store_ratio", F.expr("transform(day, d -> ratios[d])"))
+    records = _track_records(lined_up(informed.drop("ratios"), count)).where("next_day IS NOT NULL")
     features = (f"{formula} AS {name}" for name, formula in FEATURES.items())
-    informed = records.join(materialize(store_days, work), ["store", "day"])
-    return informed.selectExpr(*SERIES, "next_day", "changed", *features)
+    return records.selectExpr(*SERIES, "next_day", "changed", *features)
 
 
 def _ranking_quality(scored: DataFrame) -> DataFrame:
@@ -76,9 +86,10 @@ def forecast_changes(offers: DataFrame, folder: str) -> DataFrame:
     The model learns from the steps between earlier closes and sees nothing of the newest day.
     """
     with work_folder(offers.sparkSession) as work:
-        records = materialize(_track_records(daily_closes(offers, with_list_price=True)), work)
-        test_day = F.lit(records.select(F.max("day")).first()[0])
-        examples, next_day = _with_features(records, work), F.col("next_day")
+        years = materialize(yearly_closes(offers, with_list_price=True), work)
+        last_day, count = years.select(F.max(F.array_max("day")), F.sum(F.size("day"))).first()
+        examples = materialize(_with_features(years, count or 0, work), work)
+        test_day, next_day = F.lit(last_day), F.col("next_day")
         scored = score_chance(
             examples.where(next_day == test_day), examples.where(next_day < test_day), list(FEATURES), "changed", folder
         )

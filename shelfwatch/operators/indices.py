@@ -87,8 +87,7 @@ def week_comparisons(closes: DataFrame) -> DataFrame:
                 )
 
     return (
-        closes.repartition(*BY_SERIES)
-        .groupBy(*BY_SERIES, monday("day").alias("week"))
+        closes.groupBy(*BY_SERIES, monday("day").alias("week"))
         .agg(F.avg(F.log("price")).alias("log_price"))
         .groupBy(*BY_SERIES)
         .agg(F.collect_list(F.struct("week", "log_price")).alias("weeks"))

@@ -7,11 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwatch.operators.relational import lookup
+from shelfwatch.operators.relational import lookup, tasks_for
+from shelfwatch.sinks.folders import materialize
 
 # Bands are a thousandth wide in relative terms, so a factor of ten spans about 2,300 of them.
 BANDS_PER_LOG_UNIT = 1000
 
+# A task easily holds so many values of one group.
+FEW_VALUES = 1 << 16
+
 
 def exact_median(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Per key, the ``median`` of positive values: the mean of the middle two if their number is even.
@@ -40,3 +44,17 @@ def exact_median(counts: DataFrame, keys: Sequence[str], value: str) -> DataFram
         .groupBy(*keys)
         .agg(F.avg(value).alias("median"))
     )
+
+
+def median_of_lists(lists: DataFrame, keys: Sequence[str], work: str) -> DataFrame:
+    """``exact_median`` for very many groups, from a stored table whose rows list ``counts`` of a ``value``.
+
+    Bands save nothing in a group with few values. Its lists are moved once, to a task that holds them all.
+    """
+    sizes = lists.groupBy(*keys).agg(F.sum(F.size("counts")).alias("size"))
+    crowded = materialize(sizes.where(F.col("size") > FEW_VALUES).select(*keys), work)
+    many = lookup(lists, crowded, keys, "left_semi").select(*keys, F.inline("counts"))
+    tasks = tasks_for(lists, lists.select(F.sum(F.size("counts"))).first()[0] or 0)
+    few = lookup(lists, crowded, keys, "left_anti").repartition(tasks, *keys).select(*keys, F.inline("counts"))
+    medians = few.groupBy(*keys).agg(F.percentile("value", 0.5, F.col("count")).alias("median"))
+    return medians.unionByName(exact_median(many, keys, "value"))

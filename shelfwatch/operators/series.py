@@ -5,7 +5,8 @@ and currency. Its *close* on a UTC day is its latest offer that day.
 
 ``daily_closes`` thins any number of copies down to a row per day, a bounded chunk at a time before
 the shuffle and wholly after it. From there on a series is no longer than the calendar, so windows
-over it are safe under any skew.
+over it are safe under any skew. Closes travel as lists, so that a series' names are moved once a year
+and not once a day, and become rows only in the task that works on them.
 """
 
 from __future__ import annotations
@@ -20,9 +21,9 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions.batches import merged
 from shelfwatch.functions.prices import DOLLARS, PESOS, is_positive, list_price
-from shelfwatch.functions.times import utc_day
+from shelfwatch.functions.times import MICROS_PER_SECOND, utc_day
 from shelfwatch.operators.medians import exact_median
-from shelfwatch.operators.relational import lookup
+from shelfwatch.operators.relational import lookup, sort_key, tasks_for
 from shelfwatch.sources.schemas import BIGINT, DATE, DOUBLE, STRING, columns
 
 SERIES = ("store", "product", "price_currency")
@@ -34,6 +35,8 @@ BY_SERIES = ("series_hash", *SERIES)
 # Offers shrink twentyfold in Parquet, so a scan's split is too large to sort in memory. A chunk of this size is not.
 CHUNK_BYTES = 24 << 20
 
+MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
+
 PERIOD = columns(
     store=STRING,
     product=STRING,
@@ -52,44 +55,71 @@ def priced(offers: DataFrame) -> DataFrame:
     return offers.where(F.col("price_currency").isin(PESOS, DOLLARS) & is_positive(F.col("price")))
 
 
-def daily_closes(offers: DataFrame, with_list_price: bool = False) -> DataFrame:
-    """A row per series and ``day``. Ties in time take the lowest price, then the highest list price."""
-    return _closes_by_year(offers, with_list_price).drop("year")
-
+def daily_closes(offers: DataFrame, with_list_price: bool = False, part_of: DataFrame | None = None) -> DataFrame:
+    """A row per series and ``day``. Ties in time take the lowest price, then the highest list price.
 
-def yearly_closes(offers: DataFrame) -> DataFrame:
-    """A row per series and ``year`` with the list of its ``closes``, each a ``day`` and a ``price``."""
-    closes = F.collect_list(F.struct("day", "price")).alias("closes")
-    return _closes_by_year(offers, False).groupBy(*BY_SERIES, "year").agg(closes).drop("series_hash")
+    The offers are counted to size the tasks. If a join picks them, name the table that they are ``part_of``.
+    """
+    return lined_up(yearly_closes(offers, with_list_price), (offers if part_of is None else part_of).count())
 
 
-def _closes_by_year(offers: DataFrame, with_list_price: bool) -> DataFrame:
-    """The closes, with each ``year`` of a series side by side in one task, where its names compress away."""
+def yearly_closes(offers: DataFrame, with_list_price: bool = False) -> DataFrame:
+    """A row per series and ``year`` with its closes, as lists of equal length for ``day`` and each price."""
     values, order = {"price": F.col("price")}, {"time": "descending", "price": "ascending"}
     if with_list_price:
         values["list_price"], order["list_price"] = list_price(F.col("price"), F.col("price_no_discount")), "descending"
-    times = {"day": utc_day("timestamp"), "time": F.unix_micros("timestamp")}
-    dated = priced(offers).withColumns(times | values).select(*SERIES, *times, *values)
-    years = _thinned(dated, order).withColumn("year", F.trunc("day", "year")).repartition(*SERIES, "year")
-    in_order = (F.asc(name) if direction == "ascending" else F.desc(name) for name, direction in order.items())
-    place = F.row_number().over(Window.partitionBy(*BY_SERIES, "year", "day").orderBy(*in_order))
-    placed = years.withColumn("series_hash", F.xxhash64(*SERIES)).withColumn("place", place)
-    return placed.where("place = 1").select(*BY_SERIES, "year", "day", *values)
-
-
-def _thinned(dated: DataFrame, order: dict[str, str]) -> DataFrame:
-    """Of each chunk of rows, the first of every series and day by ``order``, which begins with the time."""
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    keys, listed, prices = [*SERIES, "year"], list(order), list(values)
+
+    def thinned(names: pa.RecordBatch, quotes: pa.RecordBatch, owners: np.ndarray) -> pa.RecordBatch:
+        """Each distinct row of ``names``, in the order met, with each day's first of the ``quotes`` that it owns."""
+        codes = [column.dictionary_encode("encode").indices.to_numpy() for column in names.columns]
+        combined = pa.array(np.ravel_multi_index(codes, [column.max() + 1 for column in codes]))
+        groups = combined.dictionary_encode().indices.take(owners)
+        sort_keys = [("group", "ascending"), *order.items()]
+        places = pc.sort_indices(quotes.append_column("group", groups), sort_keys).to_numpy()
+        opens = np.diff(groups.to_numpy()[places], prepend=-1) != 0
+        is_close = opens | (np.diff(quotes["time"].to_numpy()[places] // MICROS_PER_DAY, prepend=0) != 0)
+        closes = quotes.take(places[is_close])
+        offsets = np.append(np.flatnonzero(opens[is_close]), len(closes)).astype(np.int32)
+        lists = [pa.ListArray.from_arrays(offsets, column) for column in closes.columns]
+        return pa.record_batch(names.take(owners[places[opens]]).columns + lists, keys + listed)
+
+    def dated(years: pa.RecordBatch) -> pa.RecordBatch:
+        days = pa.array((years["time"].values.to_numpy() // MICROS_PER_DAY).astype(np.int32), pa.date32())
+        return years.set_column(len(keys), "day", pa.ListArray.from_arrays(years["time"].offsets, days))
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in merged(batches, CHUNK_BYTES):
-            *names, days = (chunk[name].dictionary_encode("encode").indices.to_numpy() for name in (*SERIES, "day"))
-            series = np.ravel_multi_index(names, [codes.max() + 1 for codes in names])
-            keyed = chunk.append_column("series", pa.array(series))
-            places = pc.sort_indices(keyed, [("series", "ascending"), *order.items()]).to_numpy()
-            opens = np.append(True, (np.diff(series[places]) != 0) | (np.diff(days[places]) != 0))
-            yield chunk.take(places[opens])
-
-    return dated.mapInArrow(thin, dated.schema)
+            yield thinned(chunk.select(keys), chunk.select(listed), np.arange(len(chunk)))
+
+    def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The lists of a series and year arrive side by side. Those that end a chunk wait for the next one."""
+        waiting = []
+        for arrived in merged(batches, CHUNK_BYTES // 4):
+            chunk = pa.concat_batches([*waiting, arrived])
+            quotes = pa.record_batch([chunk[name].flatten() for name in listed], listed)
+            years = thinned(chunk.select(keys), quotes, pc.list_parent_indices(chunk["time"]).to_numpy())
+            waiting = [years.take([len(years) - 1])]
+            if len(years) > 1:
+                yield dated(years)[:-1]
+        yield from map(dated, waiting)
+
+    times = {"year": F.trunc(utc_day("timestamp"), "year"), "time": F.unix_micros("timestamp")}
+    quotes = priced(offers).withColumns(times | values).select(*keys, *listed)
+    shape = quotes.select(*keys, *(F.array(name).alias(name) for name in listed))
+    result = shape.select(*keys, F.array(F.lit(None).cast("date")).alias("day"), *prices).schema
+    pieces = quotes.mapInArrow(pack, shape.schema).repartition(*keys)
+    return pieces.sortWithinPartitions(*sort_key(keys)).mapInArrow(unite, result)
+
+
+def lined_up(years: DataFrame, count: int) -> DataFrame:
+    """The lists of ``yearly_closes`` as at most ``count`` rows, in tasks that can sort theirs in memory.
+
+    A series lies in one task. So do all of a store's, unless it is too large, which lets tasks finish sums by store.
+    """
+    lists = F.arrays_zip(*years.drop(*SERIES, "year").columns)
+    ranges = years.repartitionByRange(tasks_for(years, count), *SERIES).withColumn("series_hash", F.xxhash64(*SERIES))
+    return ranges.select(*BY_SERIES, F.inline(lists))
 
 
 def along_series(order: str | Column = "day") -> WindowSpec:

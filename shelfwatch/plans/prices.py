@@ -59,7 +59,7 @@ def merge_periods(table: KeyedTable, load: DataFrame, offers: DataFrame) -> None
         periods = series.validity_periods(placed.where("standing = 'new'"), earlier=stored)
         if not (late := placed.where("standing = 'late'")).isEmpty():
             rewritten = late.select(*SERIES).distinct()
-            past = daily_closes(lookup(offers, rewritten, SERIES, "left_semi"), with_list_price=True)
+            past = daily_closes(lookup(offers, rewritten, SERIES, "left_semi"), with_list_price=True, part_of=offers)
             periods = lookup(periods, rewritten, SERIES, "left_anti").unionByName(series.validity_periods(past))
         table.upsert(periods)
 

@@ -333,7 +333,7 @@ def _refresh_changes(offers: DataFrame, path: str) -> DataFrame:
         touched = materialize(touched, work)
         # The first time every store is touched, and a join would move all offers only to keep them.
         changed = lookup(offers, touched, ["store"], "left_semi") if is_written(spark, path) else offers
-        fresh = series.changes(series.daily_closes(changed))
+        fresh = series.changes(series.daily_closes(changed, part_of=offers))
         if not is_written(spark, path) or not touched.isEmpty():
             kept = lookup(read_written(spark, path, fresh.schema), touched, ["store"], "left_anti")
             with replacing(spark, path) as staged:

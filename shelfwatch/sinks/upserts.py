@@ -66,8 +66,9 @@ class KeyedTable:
             keys = [key for key in self.keys if key in only.columns]
             rows = lookup(rows, only.select(*keys).distinct(), keys, "left_semi")
         if max(map(len, parts)) > 1:
-            age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("version")))
-            rows = rows.withColumn("age", age).where("age = 1")
+            # A filter on a rank would have Spark sort each whole split before the shuffle.
+            newest = F.max("version").over(Window.partitionBy(*self.keys))
+            rows = rows.withColumn("newest", newest).where("version = newest")
         return rows.select(*self.schema.names)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
