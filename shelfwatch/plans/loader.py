@@ -37,6 +37,7 @@ from shelfwatch.operators.captures import of_runs
 from shelfwatch.operators.relational import checksum, keep_first, lookup
 from shelfwatch.operators.reports import CARD_COUNTS, UNIT
 from shelfwatch.operators.routing import reroute
+from shelfwatch.session import direct_writing
 from shelfwatch.shops.modules import ALL_MODULES, module_is, widened
 from shelfwatch.shops.rules import Module
 from shelfwatch.sinks import csv_export
@@ -44,6 +45,7 @@ from shelfwatch.sinks.actions import MAX_TRIES, IncompleteJob, cancelled_after,
 from shelfwatch.sinks.folders import Files, materialize, work_folder
 from shelfwatch.sinks.offer_table import OfferTable
 from shelfwatch.sinks.tables import (
+    CODEC,
     append_partitions,
     is_written,
     read_written,
@@ -131,7 +133,7 @@ class Inputs:
         menus = None
         if any(module.menu_crawled for module in modules):
             menus = materialize(discovery.subcategories(self.captures, self.sites, modules), work)
-        return materialize(offers.judge_cards(self.captures, modules, self.sites, menus), work), menus
+        return materialize(offers.judge_cards(self.captures, modules, self.sites, menus), work, codec=CODEC), menus
 
 
 @dataclass(frozen=True)
@@ -219,9 +221,11 @@ class SnapshotJob:
 
         Added offers are part of their unit's load. So when a better rule loads them in the ordinary way,
         the one replaces the other, and no card is in the table twice.
+        The folder has gathered each unit already, so the tasks that scan its offers write them.
         """
-        named = self._stored_offers().where(_is_one_of(units)).withColumn("load", F.concat_ws("-", F.lit("run"), *UNIT))
-        target.append(named, [f"run-{run_id}-{name}" for run_id, name in units])
+        stored = self._stored_offers(direct_writing(self.spark)).where(_is_one_of(units))
+        named = stored.withColumn("load", F.concat_ws("-", F.lit("run"), *UNIT))
+        target.append(named, [f"run-{run_id}-{name}" for run_id, name in units], gather=False)
 
     def load(self, units: Mapping[Unit, Basis]) -> None:
         """Load ``units`` in one pass over their captures; any error is raised."""
@@ -294,8 +298,8 @@ class SnapshotJob:
 
         return try_repeatedly(within_limit, label, tries)
 
-    def _stored_offers(self) -> DataFrame:
-        return read_written(self.spark, f"{self.output_dir}/offers", STORED_OFFER)
+    def _stored_offers(self, spark: SparkSession | None = None) -> DataFrame:
+        return read_written(spark or self.spark, f"{self.output_dir}/offers", STORED_OFFER)
 
     def _loaded_offers(self) -> DataFrame:
         return self._stored_offers().where("recovered IS NULL AND cause IS NULL").select(*offers.SNAPSHOT.names)

@@ -94,11 +94,12 @@ class OfferTable:
         load = F.nullif(F.regexp_extract("_metadata.file_name", _LOADED_FILE, 1), F.lit(""))
         return self.spark.table(self.name).select(*OFFER.names, load.alias("load"))
 
-    def append(self, offers: DataFrame, loads: Collection[str]) -> list[str]:
+    def append(self, offers: DataFrame, loads: Collection[str], gather: bool = True) -> list[str]:
         """Let the table hold each of ``loads`` once, as the rows of ``offers`` with that ``load``.
 
         A load's name is made of letters, digits, - and _. The partition is the UTC day of ``timestamp``,
         and the table's other columns are null. Returns the loads that were new or had changed.
+        There is no need to ``gather`` offers that are scanned from files of one load each.
         """
         check_schema(offers, OFFER, "offers")
         files, offers = Files(self.spark, self.location), offers.where(F.col("load").isin(list(loads)))
@@ -109,7 +110,7 @@ class OfferTable:
         self._require_intact(files, [held[load] for load in changed if load in held])
         if changed:
             with files.scratch(self.location) as scratch:
-                staged = self._stage(offers.where(F.col("load").isin(changed)), files, f"{scratch}/rows")
+                staged = self._stage(offers.where(F.col("load").isin(changed)), files, f"{scratch}/rows", gather)
                 for load in changed:
                     draft, number = f"{scratch}/rows/{_LOAD}={load}", len(journal[load]) + 1
                     content = {"checksum": checksums.get(load), "files": staged.get(load, [])}
@@ -124,13 +125,13 @@ class OfferTable:
         versions = (f"{folder}/{number}" for number in files.children(folder))
         return [_Entry(version, **json.loads(files.read_text(f"{version}/entry.json"))) for version in versions]
 
-    def _stage(self, offers: DataFrame, files: Files, path: str) -> dict[str, list[str]]:
+    def _stage(self, offers: DataFrame, files: Files, path: str, gather: bool) -> dict[str, list[str]]:
         """Write all loads in the table's own columns, in one pass, and list the files of each."""
         day = F.coalesce(utc_day("timestamp"), F.raise_error("an offer without a timestamp has no day"))
         values = {name: F.col(name) for name in OFFER.names} | {(self.day_column or "").lower(): day}
         shaped = (values.get(f.name.lower(), F.lit(None)).cast(f.dataType).alias(f.name) for f in self.schema)
         rows, staged = offers.select(F.col("load").alias(_LOAD), *shaped), {}
-        for folder in stage_partitions(rows, files, path, [_LOAD, *filter(None, [self.day_column])]):
+        for folder in stage_partitions(rows, files, path, [_LOAD, *filter(None, [self.day_column])], gather):
             load, _, partition = folder.removeprefix(f"{_LOAD}=").partition("/")
             names = (name for name in files.children(f"{path}/{folder}") if name.endswith(".parquet"))
             staged.setdefault(load, []).extend(posixpath.join(partition, name) for name in names)

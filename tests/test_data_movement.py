@@ -212,3 +212,15 @@ def test_the_store_index_sorts_no_split(spark, history_dir, written):
 
 def test_repricing_sorts_no_split(spark, history_dir, written):
     assert_no_split_is_sorted([executed_plan(prices.repricing_frequency(spark, history_dir))])
+
+
+def test_a_load_goes_into_an_existing_table_without_a_shuffle(spark, tmp_path, written):
+    pages = [capture(n, platform_card(f"Mesa {n}"), page_no=n, fetched_at=at(days=n % 2)) for n in range(1, 5)]
+    owned = frame(spark, "offer_history", [offer()]).withColumn("day", F.lit(date(2024, 1, 29)))
+    owned.write.saveAsTable("unshuffled_offers", "parquet", partitionBy="day", path=str(tmp_path / "table"))
+    tables = write_tables(tmp_path / "in", page_captures=pages)
+    snapshots.platform_snapshot(spark, tables, str(tmp_path / "out"), table="unshuffled_offers")
+    days = spark.table("unshuffled_offers").groupBy("day").count()
+    assert dict(days.collect()) == {date(2024, 1, 29): 3, date(2024, 1, 30): 2}
+    (delivery,) = (plan for plan in map("".join, written) if "shelfwatch_load" in plan)
+    assert "Exchange" not in delivery
