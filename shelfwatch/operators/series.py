@@ -96,7 +96,8 @@ def yearly_closes(offers: DataFrame, with_list_price: bool = False) -> DataFrame
         """The lists of a series and year arrive side by side. Those that end a chunk wait for the next one."""
         waiting = []
         for arrived in merged(batches, CHUNK_BYTES // 4):
-            chunk = pa.concat_batches([*waiting, arrived])
+            # Spark names list items and marks nulls in its own way, and Arrow joins only batches of one schema.
+            chunk = pa.concat_batches([*(last.cast(arrived.schema) for last in waiting), arrived])
             quotes = pa.record_batch([chunk[name].flatten() for name in listed], listed)
             years = thinned(chunk.select(keys), quotes, pc.list_parent_indices(chunk["time"]).to_numpy())
             waiting = [years.take([len(years) - 1])]

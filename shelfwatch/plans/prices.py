@@ -12,7 +12,7 @@ from shelfwatch.operators import asof, discounts, indices, series, sketches
 from shelfwatch.operators.relational import lookup
 from shelfwatch.operators.series import PERIOD, SERIES, daily_closes
 from shelfwatch.sinks.folders import materialize, output_folder, work_folder
-from shelfwatch.sinks.tables import read_written, replace_table
+from shelfwatch.sinks.tables import CODEC, read_written, replace_table
 from shelfwatch.sinks.upserts import KeyedTable
 from shelfwatch.sources.tables import read_table
 
@@ -51,12 +51,14 @@ def merge_periods(table: KeyedTable, load: DataFrame, offers: DataFrame) -> None
 
     New days extend and close the stored periods, and a repeat of the last day changes nothing;
     neither reads the history. Only the series whose past the load rewrites are cut anew from it.
+    No new day alters a closed period, so those are carried over without being sorted with the closes.
     """
     with work_folder(table.spark) as work:
         closes = materialize(daily_closes(load, with_list_price=True), work)
-        stored = table.read(only=closes)
+        stored = materialize(table.read(only=closes), work, codec=CODEC)
         placed = materialize(series.place_closes(closes, stored), work)
-        periods = series.validity_periods(placed.where("standing = 'new'"), earlier=stored)
+        current, closed = stored.where("valid_to IS NULL"), stored.where("valid_to IS NOT NULL")
+        periods = series.validity_periods(placed.where("standing = 'new'"), earlier=current).unionByName(closed)
         if not (late := placed.where("standing = 'late'")).isEmpty():
             rewritten = late.select(*SERIES).distinct()
             past = daily_closes(lookup(offers, rewritten, SERIES, "left_semi"), with_list_price=True, part_of=offers)

@@ -224,3 +224,24 @@ def test_a_load_goes_into_an_existing_table_without_a_shuffle(spark, tmp_path, w
     assert dict(days.collect()) == {date(2024, 1, 29): 3, date(2024, 1, 30): 2}
     (delivery,) = (plan for plan in map("".join, written) if "shelfwatch_load" in plan)
     assert "Exchange" not in delivery
+
+
+@pytest.fixture
+def small_chunks(settings, monkeypatch):
+    """Every row is a chunk of its own, so that a task meets several, as it does in a large history."""
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "1"})
+    monkeypatch.setattr(series, "CHUNK_BYTES", 1)
+
+
+def test_only_open_periods_are_sorted_with_a_new_day(spark, history_dir, tmp_path, small_chunks, monkeypatch):
+    def noting(closes, earlier=None):
+        if earlier is not None:
+            ends.extend(row.valid_to for row in earlier.collect())
+        return validity_periods(closes, earlier)
+
+    ends, validity_periods = [], series.validity_periods
+    monkeypatch.setattr(series, "validity_periods", noting)
+    periods = prices.price_intervals(spark, history_dir, str(tmp_path)).select("product", "price", "closes")
+    expected = [(name, 100.0 + step, 2) for name in ("Mesa", "Silla") for step in range(4)]
+    assert sorted(map(tuple, periods.collect())) == expected
+    assert ends == [None, None]
