@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.prices import DOLLARS
-from shelfwatch.models.training import report_quality, score_chance
+from shelfwatch.models.training import report_quality, score_by_counts
 from shelfwatch.operators.series import SERIES, along_series, lined_up, with_previous, yearly_closes
 from shelfwatch.sinks.folders import materialize, output_folder, work_folder
-from shelfwatch.sinks.tables import replace_table
+from shelfwatch.sinks.tables import CODEC, replace_table
 from shelfwatch.sources.tables import read_table
 
 # What is known on the day of a close. Rates start from one change in five closes.
@@ -65,6 +65,16 @@ def _with_features(years: DataFrame, count: int, work: str) -> DataFrame:
     return records.selectExpr(*SERIES, "next_day", "changed", *features)
 
 
+def _counted(examples: DataFrame, test_day: Column) -> DataFrame:
+    """Equal examples as one row with their ``count``. Only those that are ``tested`` keep their series.
+
+    They are counted by the tasks that find them. Those have a bounded number of rows, which a scan's split has not.
+    """
+    tested = F.col("next_day") == test_day
+    names = (F.when(tested, F.col(name)).alias(name) for name in SERIES)
+    return examples.groupBy(tested.alias("tested"), *names, "changed", *FEATURES).count()
+
+
 def _ranking_quality(scored: DataFrame) -> DataFrame:
     """The Brier score and the area under the ROC curve, taken over a thousand steps of score."""
     steps = scored.groupBy(F.round("score", 3).alias("step")).agg(
@@ -86,13 +96,11 @@ def forecast_changes(offers: DataFrame, folder: str) -> DataFrame:
     The model learns from the steps between earlier closes and sees nothing of the newest day.
     """
     with work_folder(offers.sparkSession) as work:
-        years = materialize(yearly_closes(offers, with_list_price=True), work)
+        years = materialize(yearly_closes(offers, with_list_price=True), work, codec=CODEC)
         last_day, count = years.select(F.max(F.array_max("day")), F.sum(F.size("day"))).first()
-        examples = materialize(_with_features(years, count or 0, work), work)
-        test_day, next_day = F.lit(last_day), F.col("next_day")
-        scored = score_chance(
-            examples.where(next_day == test_day), examples.where(next_day < test_day), list(FEATURES), "changed", folder
-        )
+        examples = materialize(_counted(_with_features(years, count or 0, work), F.lit(last_day)), work)
+        training = examples.where("NOT tested").selectExpr(*FEATURES, "double(changed) AS label", "count")
+        scored = score_by_counts(examples.where("tested"), training, list(FEATURES), folder)
         forecast = replace_table(scored.select(*SERIES, "changed", "score"), f"{folder}/forecast")
     report_quality(_ranking_quality(forecast), folder)
     return forecast

@@ -68,15 +68,19 @@ def score_chance(rows: DataFrame, training: DataFrame, features: list[str], targ
     The solver passes over its input dozens of times. So equal examples are counted first.
     """
     counted = training.selectExpr(*features, f"double({target}) AS label").groupBy(*features, "label").count()
+    with work_folder(rows.sparkSession) as work:
+        return score_by_counts(rows, materialize(counted, work), features, folder)
+
+
+def score_by_counts(rows: DataFrame, examples: DataFrame, features: list[str], folder: str) -> DataFrame:
+    """``score_chance`` for stored ``examples`` that have a ``label`` of 0 or 1 and say their ``count``."""
+    if examples.isEmpty():
+        return rows.withColumn("score", F.lit(0.5))
     stages = [
         VectorAssembler(inputCols=features, outputCol="features"),
         LogisticRegression(family="binomial", weightCol="count", regParam=0.001, maxIter=30, tol=1e-4),
     ]
-    with work_folder(rows.sparkSession) as work:
-        examples = materialize(counted, work)
-        if examples.isEmpty():
-            return rows.withColumn("score", F.lit(0.5))
-        model = fit_and_save(stages, examples, folder)
+    model = fit_and_save(stages, examples, folder)
     return model.transform(rows).withColumn("score", F.round(vector_to_array("probability")[1], SCORE_DECIMALS))
 
 

@@ -245,3 +245,18 @@ def test_only_open_periods_are_sorted_with_a_new_day(spark, history_dir, tmp_pat
     expected = [(name, 100.0 + step, 2) for name in ("Mesa", "Silla") for step in range(4)]
     assert sorted(map(tuple, periods.collect())) == expected
     assert ends == [None, None]
+
+
+def test_the_forecast_stores_equal_examples_once(spark, history_dir, tmp_path, monkeypatch):
+    def noting(*arguments, **options):
+        stored = materialize(*arguments, **options)
+        if "changed" in stored.columns:
+            examples.extend(stored.collect())
+        return stored
+
+    examples, materialize = [], price_forecast.materialize
+    monkeypatch.setattr(price_forecast, "materialize", noting)
+    forecast = price_forecast.price_change_forecast(spark, history_dir, str(tmp_path))
+    assert dict(forecast.select("product", "changed").collect()) == {"Mesa": False, "Silla": False}
+    assert len(examples) == 8
+    assert sorted((row.product or "", row["count"]) for row in examples) == [*[("", 2)] * 6, ("Mesa", 1), ("Silla", 1)]
