@@ -260,3 +260,12 @@ def test_the_forecast_stores_equal_examples_once(spark, history_dir, tmp_path, m
     assert dict(forecast.select("product", "changed").collect()) == {"Mesa": False, "Silla": False}
     assert len(examples) == 8
     assert sorted((row.product or "", row["count"]) for row in examples) == [*[("", 2)] * 6, ("Mesa", 1), ("Silla", 1)]
+
+
+def test_typical_prices_are_exact_for_few_and_many_values_in_many_chunks(spark, tmp_path, small_chunks, monkeypatch):
+    monkeypatch.setattr("shelfwatch.operators.medians.FEW_VALUES", 3)
+    quoted = {"Mesa": [1.0, 2.0, 4.0, 8.0, 9.0, 9.0], "Silla": [5.0, 5.0, 7.0, 8.0], "Cama": [None]}
+    offers = [offer(name, price, at(days=day)) for name, own in quoted.items() for day, price in enumerate(own)]
+    tables = frame(spark, "offer_history", offers * 2), frame(spark, "fx_rates", [])
+    typical = name_prices.typical_prices(*tables, str(tmp_path))
+    assert sorted(map(tuple, typical.collect())) == [("Cama", None), ("Mesa", 6.0), ("Silla", 6.0)]
