@@ -269,3 +269,9 @@ def test_typical_prices_are_exact_for_few_and_many_values_in_many_chunks(spark,
     tables = frame(spark, "offer_history", offers * 2), frame(spark, "fx_rates", [])
     typical = name_prices.typical_prices(*tables, str(tmp_path))
     assert sorted(map(tuple, typical.collect())) == [("Cama", None), ("Mesa", 6.0), ("Silla", 6.0)]
+
+
+def test_the_store_index_is_right_when_tasks_meet_many_chunks(spark, history_dir, small_chunks):
+    days = sorted(prices.store_price_index(spark, history_dir).collect())
+    assert [row.matched for row in days] == [0] + [2] * 7
+    assert [row.price_index for row in days] == pytest.approx([100 + day // 2 for day in range(8)])
