@@ -275,3 +275,9 @@ def test_the_store_index_is_right_when_tasks_meet_many_chunks(spark, history_dir
     days = sorted(prices.store_price_index(spark, history_dir).collect())
     assert [row.matched for row in days] == [0] + [2] * 7
     assert [row.price_index for row in days] == pytest.approx([100 + day // 2 for day in range(8)])
+
+
+def test_repricing_is_right_when_tasks_meet_many_chunks(spark, history_dir, small_chunks):
+    months = sorted(prices.repricing_frequency(spark, history_dir).collect())
+    assert [(row.comparisons, row.rises, row.cuts) for row in months] == [(4, 2, 0), (10, 4, 0)]
+    assert [row.median_size for row in months] == pytest.approx([1 / 100, (1 / 101 + 1 / 102) / 2])
