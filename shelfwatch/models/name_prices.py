@@ -10,7 +10,7 @@ from shelfwatch.functions.text import ascii_lower
 from shelfwatch.models.training import fit_and_save, hold_out, report_quality, term_vectors, with_terms
 from shelfwatch.operators.asof import in_pesos
 from shelfwatch.operators.medians import median_of_lists
-from shelfwatch.operators.series import SERIES, daily_closes
+from shelfwatch.operators.series import SERIES, daily_closes, unpriced
 from shelfwatch.sinks.folders import materialize, output_folder, work_folder
 from shelfwatch.sinks.tables import replace_table
 from shelfwatch.sources.tables import read_table
@@ -27,13 +27,16 @@ LOG_DECIMALS = 3
 
 def typical_prices(offers: DataFrame, rates: DataFrame, work: str) -> DataFrame:
     """Each distinct ``product`` with the median of its daily peso prices as ``actual``; null without any."""
-    prices = in_pesos(daily_closes(offers), rates).where("price_pesos IS NOT NULL")
+    prices = in_pesos(daily_closes(offers), rates)
     # A series lies in one task, so its prices are counted and listed without a shuffle.
     counted = prices.groupBy(*SERIES, F.col("price_pesos").alias("value")).count()
-    lists = counted.groupBy(*SERIES).agg(F.collect_list(F.struct("value", "count")).alias("counts"))
+    converted = F.when(F.isnotnull("value"), F.struct("value", "count"))
+    lists = counted.groupBy(*SERIES).agg(F.collect_list(converted).alias("counts"))
     stored = materialize(lists.select("product", "counts"), work)
     medians = median_of_lists(stored, ["product"], work).withColumnRenamed("median", "actual")
-    return offers.select("product").distinct().join(medians, "product", "left")
+    # The lists name every priced product. Taken from the offers, a name would be moved once for each split.
+    names = stored.select("product").union(unpriced(offers).select("product"))
+    return names.distinct().join(medians, "product", "left")
 
 
 def estimate_prices(products: DataFrame, folder: str) -> DataFrame:

@@ -50,9 +50,18 @@ PERIOD = columns(
 )
 
 
+def _is_priced() -> Column:
+    return F.col("price_currency").isin(PESOS, DOLLARS) & is_positive(F.col("price"))
+
+
 def priced(offers: DataFrame) -> DataFrame:
     """The offers that have a usable price."""
-    return offers.where(F.col("price_currency").isin(PESOS, DOLLARS) & is_positive(F.col("price")))
+    return offers.where(_is_priced())
+
+
+def unpriced(offers: DataFrame) -> DataFrame:
+    """All other offers, also those without a price or a currency."""
+    return offers.where(~_is_priced().eqNullSafe(True))
 
 
 def daily_closes(offers: DataFrame, with_list_price: bool = False, part_of: DataFrame | None = None) -> DataFrame:
@@ -60,11 +69,16 @@ def daily_closes(offers: DataFrame, with_list_price: bool = False, part_of: Data
 
     The offers are counted to size the tasks. If a join picks them, name the table that they are ``part_of``.
     """
-    return lined_up(yearly_closes(offers, with_list_price), (offers if part_of is None else part_of).count())
+    count = (offers if part_of is None else part_of).count()
+    return lined_up(yearly_closes(offers, with_list_price, count), count)
+
 
+def yearly_closes(offers: DataFrame, with_list_price: bool = False, count: int | None = None) -> DataFrame:
+    """A row per series and ``year`` with its closes, as lists of equal length for ``day`` and each price.
 
-def yearly_closes(offers: DataFrame, with_list_price: bool = False) -> DataFrame:
-    """A row per series and ``year`` with its closes, as lists of equal length for ``day`` and each price."""
+    Where a load is larger than a chunk, no chunk meets a series twice and every offer becomes a list of its own.
+    So the tasks that sort the lists are sized by the ``count`` of offers, which is taken here if it isn't given.
+    """
     values, order = {"price": F.col("price")}, {"time": "descending", "price": "ascending"}
     if with_list_price:
         values["list_price"], order["list_price"] = list_price(F.col("price"), F.col("price_no_discount")), "descending"
@@ -109,8 +123,10 @@ def yearly_closes(offers: DataFrame, with_list_price: bool = False) -> DataFrame
     quotes = priced(offers).withColumns(times | values).select(*keys, *listed)
     shape = quotes.select(*keys, *(F.array(name).alias(name) for name in listed))
     result = shape.select(*keys, F.array(F.lit(None).cast("date")).alias("day"), *prices).schema
-    pieces = quotes.mapInArrow(pack, shape.schema).repartition(*keys)
-    return pieces.sortWithinPartitions(*sort_key(keys)).mapInArrow(unite, result)
+    tasks = tasks_for(offers, offers.count() if count is None else count)
+    # The years of a series stay together, so that its names compress in this shuffle and in the next.
+    pieces = quotes.mapInArrow(pack, shape.schema).repartition(tasks, *SERIES)
+    return pieces.sortWithinPartitions(*sort_key(SERIES), "year").mapInArrow(unite, result)
 
 
 def lined_up(years: DataFrame, count: int) -> DataFrame:

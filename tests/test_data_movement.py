@@ -281,3 +281,43 @@ def test_repricing_is_right_when_tasks_meet_many_chunks(spark, history_dir, smal
     months = sorted(prices.repricing_frequency(spark, history_dir).collect())
     assert [(row.comparisons, row.rises, row.cuts) for row in months] == [(4, 2, 0), (10, 4, 0)]
     assert [row.median_size for row in months] == pytest.approx([1 / 100, (1 / 101 + 1 / 102) / 2])
+
+
+@pytest.fixture
+def loads_dir(tmp_path, settings, small_chunks, monkeypatch):
+    """A history in the order of its loads, each larger than a chunk. It fills twelve tasks; the session has one."""
+    settings({"spark.sql.shuffle.partitions": "1"})
+    monkeypatch.setattr("shelfwatch.operators.relational.ROWS_PER_TASK", 10)
+    loads = {-31: 100.0, -30: 100.0, -28: 125.0, -27: 50.0}
+    offers = [offer(f"Mesa {n}", price, at(days=day)) for day, price in loads.items() for n in range(30)]
+    return write_tables(tmp_path / "tables", offer_history=offers)
+
+
+def tasks_that_sort_lists(plans):
+    (stage,) = (stage for stage in scan_stages(plans, "offer_history") if "MapInArrow" in stage)
+    return int(re.match(r"Exchange hashpartitioning\(.*, (\d+)\)", stage)[1])
+
+
+def test_typical_prices_sort_lists_in_as_many_tasks_as_the_history_fills(spark, loads_dir, tmp_path, written):
+    offers, rates = (spark.read.parquet(f"{loads_dir}/{name}.parquet") for name in ("offer_history", "fx_rates"))
+    typical = name_prices.typical_prices(offers, rates, str(tmp_path))
+    assert dict(typical.collect()) == {f"Mesa {n}": 100.0 for n in range(30)}
+    assert tasks_that_sort_lists(written) >= 12
+
+
+def test_yearly_closes_spread_the_series_and_keep_the_years_of_each_together(spark, loads_dir):
+    years = series.yearly_closes(spark.read.parquet(f"{loads_dir}/offer_history.parquet"))
+    places = years.select("product", F.spark_partition_id()).collect()
+    assert len(places) == 60 and places[::2] == places[1::2]
+    assert len({task for _, task in places}) > 6
+
+
+def test_typical_prices_scan_only_unpriced_offers_for_names_and_lose_no_product(spark, tmp_path, written):
+    offers = [offer("Mesa"), offer("Mesa", None), offer("Silla", price_currency="U$S"), offer("Cama", None)]
+    offers += [offer("Banco", price_currency=None), offer("Sofá", float("nan")), offer("Baúl", 0.0)]
+    history = spark.read.parquet(f"{write_tables(tmp_path / 'in', offer_history=offers)}/offer_history.parquet")
+    typical = name_prices.typical_prices(history, frame(spark, "fx_rates", []), str(tmp_path))
+    without = [(name, None) for name in ("Banco", "Baúl", "Cama", "Silla", "Sofá")]
+    assert sorted(map(tuple, typical.collect())) == sorted([("Mesa", 100.0), *without])
+    (stage,) = scan_stages([executed_plan(typical)], "offer_history")
+    assert re.search("Filter NOT.*price_currency", stage)
