@@ -1,6 +1,7 @@
 """The markup helper on its own. The broken pages are made up for the tests."""
 
 import time
+import tracemalloc
 
 import pytest
 from hypothesis import given, settings
@@ -79,3 +80,16 @@ def test_hostile_pages_take_linear_time(piece):
     started = time.perf_counter()
     Page(piece * 100_000)
     assert time.perf_counter() - started < 5
+
+
+def test_inline_images_are_not_remembered_from_page_to_page():
+    tracemalloc.start()
+    try:
+        for number in range(200):
+            # The image data is made up for the test.
+            source = f"data:image/png;base64,{number}{'A' * 100_000}"
+            assert Page(f'<img alt="Mesa" src="{source}">').attributes(0) == {"alt": "Mesa", "src": source}
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 2 << 20
