@@ -321,3 +321,11 @@ def test_typical_prices_scan_only_unpriced_offers_for_names_and_lose_no_product(
     assert sorted(map(tuple, typical.collect())) == sorted([("Mesa", 100.0), *without])
     (stage,) = scan_stages([executed_plan(typical)], "offer_history")
     assert re.search("Filter NOT.*price_currency", stage)
+
+
+def test_the_store_index_sorts_lists_in_as_many_tasks_as_the_history_fills(spark, loads_dir, written):
+    index = prices.store_price_index(spark, loads_dir)
+    assert tasks_that_sort_lists([executed_plan(index)]) >= 12
+    days = sorted(index.collect())
+    assert [row.matched for row in days] == [0, 30, 30, 30]
+    assert [row.price_index for row in days] == pytest.approx([100, 100, 125, 50])
