@@ -329,3 +329,12 @@ def test_the_store_index_sorts_lists_in_as_many_tasks_as_the_history_fills(spark
     days = sorted(index.collect())
     assert [row.matched for row in days] == [0, 30, 30, 30]
     assert [row.price_index for row in days] == pytest.approx([100, 100, 125, 50])
+
+
+def test_repricing_sorts_lists_in_as_many_tasks_as_the_history_fills(spark, loads_dir, written):
+    months = prices.repricing_frequency(spark, loads_dir)
+    assert tasks_that_sort_lists([executed_plan(months)]) >= 12
+    assert sorted(map(tuple, months.collect())) == [
+        ("Shop", date(2023, 12, 1), 30, 0, 0, None),
+        ("Shop", date(2024, 1, 1), 60, 30, 30, pytest.approx((0.25 + 0.6) / 2)),
+    ]
