@@ -19,11 +19,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.batches import merged
+from shelfwatch.functions.batches import PARCEL, chunkwise, merged, opened, parcelled
 from shelfwatch.functions.prices import DOLLARS, PESOS, is_positive, list_price
 from shelfwatch.functions.times import MICROS_PER_SECOND, utc_day
 from shelfwatch.operators.medians import exact_median
-from shelfwatch.operators.relational import lookup, sort_key, tasks_for
+from shelfwatch.operators.relational import Census, lookup, take_census, tasks_for
 from shelfwatch.sources.schemas import BIGINT, DATE, DOUBLE, STRING, columns
 
 SERIES = ("store", "product", "price_currency")
@@ -35,6 +35,9 @@ BY_SERIES = ("series_hash", *SERIES)
 # Offers shrink twentyfold in Parquet, so a scan's split is too large to sort in memory. A chunk of this size is not.
 CHUNK_BYTES = 24 << 20
 
+# Buckets go to tasks by their hash. A few tasks get even shares only if there are many more buckets.
+MIN_BUCKETS = 256
+
 MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
 
 PERIOD = columns(
@@ -69,24 +72,28 @@ def daily_closes(offers: DataFrame, with_list_price: bool = False, part_of: Data
 
     The offers are counted to size the tasks. If a join picks them, name the table that they are ``part_of``.
     """
-    count = (offers if part_of is None else part_of).count()
-    return lined_up(yearly_closes(offers, with_list_price, count), count)
+    census = take_census(offers if part_of is None else part_of, "store")
+    return lined_up(yearly_closes(offers, with_list_price, census), census.rows)
 
 
-def yearly_closes(offers: DataFrame, with_list_price: bool = False, count: int | None = None) -> DataFrame:
+def yearly_closes(offers: DataFrame, with_list_price: bool = False, census: Census | None = None) -> DataFrame:
     """A row per series and ``year`` with its closes, as lists of equal length for ``day`` and each price.
 
     Where a load is larger than a chunk, no chunk meets a series twice and every offer becomes a list of its own.
-    So the tasks that sort the lists are sized by the ``count`` of offers, which is taken here if it isn't given.
+    So a chunk sends one compressed parcel to each bucket of series, and not a row for each list. A store's series
+    share a bucket, where their similar names and times compress well; those of a crowded store are spread over all.
+    The ``census`` of stores, which is taken here if it isn't given, makes buckets small enough to unite in memory.
     """
     values, order = {"price": F.col("price")}, {"time": "descending", "price": "ascending"}
     if with_list_price:
         values["list_price"], order["list_price"] = list_price(F.col("price"), F.col("price_no_discount")), "descending"
     keys, listed, prices = [*SERIES, "year"], list(order), list(values)
+    types = dict.fromkeys(SERIES, pa.string()) | {"year": pa.date32(), "time": pa.list_(pa.int64())}
+    packed = pa.schema(types | dict.fromkeys(prices, pa.list_(pa.float64())))
 
     def thinned(names: pa.RecordBatch, quotes: pa.RecordBatch, owners: np.ndarray) -> pa.RecordBatch:
         """Each distinct row of ``names``, in the order met, with each day's first of the ``quotes`` that it owns."""
-        codes = [column.dictionary_encode("encode").indices.to_numpy() for column in names.columns]
+        codes = [column.dictionary_encode("encode").indices.to_numpy() for column in names.select(keys).columns]
         combined = pa.array(np.ravel_multi_index(codes, [column.max() + 1 for column in codes]))
         groups = combined.dictionary_encode().indices.take(owners)
         sort_keys = [("group", "ascending"), *order.items()]
@@ -96,37 +103,39 @@ def yearly_closes(offers: DataFrame, with_list_price: bool = False, count: int |
         closes = quotes.take(places[is_close])
         offsets = np.append(np.flatnonzero(opens[is_close]), len(closes)).astype(np.int32)
         lists = [pa.ListArray.from_arrays(offsets, column) for column in closes.columns]
-        return pa.record_batch(names.take(owners[places[opens]]).columns + lists, keys + listed)
+        return pa.record_batch(names.take(owners[places[opens]]).columns + lists, names.column_names + listed)
 
     def dated(years: pa.RecordBatch) -> pa.RecordBatch:
         days = pa.array((years["time"].values.to_numpy() // MICROS_PER_DAY).astype(np.int32), pa.date32())
         return years.set_column(len(keys), "day", pa.ListArray.from_arrays(years["time"].offsets, days))
 
+    def parcels_of(chunk: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        years = thinned(chunk.drop_columns(listed), chunk.select(listed), np.arange(len(chunk)))
+        return parcelled(years.select(packed.names).cast(packed).append_column("bucket", years["bucket"]))
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in merged(batches, CHUNK_BYTES):
-            yield thinned(chunk.select(keys), chunk.select(listed), np.arange(len(chunk)))
+        return chunkwise(batches, CHUNK_BYTES, parcels_of)
 
     def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The lists of a series and year arrive side by side. Those that end a chunk wait for the next one."""
-        waiting = []
-        for arrived in merged(batches, CHUNK_BYTES // 4):
-            # Spark names list items and marks nulls in its own way, and Arrow joins only batches of one schema.
-            chunk = pa.concat_batches([*(last.cast(arrived.schema) for last in waiting), arrived])
-            quotes = pa.record_batch([chunk[name].flatten() for name in listed], listed)
-            years = thinned(chunk.select(keys), quotes, pc.list_parent_indices(chunk["time"]).to_numpy())
-            waiting = [years.take([len(years) - 1])]
-            if len(years) > 1:
-                yield dated(years)[:-1]
-        yield from map(dated, waiting)
-
+        """A task holds the closes of one bucket and a chunk of its lists, however many copies are still to come."""
+        for bucket in opened(batches, packed):
+            years = pa.RecordBatch.from_pylist([], packed)
+            for arrived in merged(bucket, CHUNK_BYTES):
+                chunk = pa.concat_batches([years.cast(packed), arrived])
+                quotes = pa.record_batch([chunk[name].flatten() for name in listed], listed)
+                years = thinned(chunk.select(keys), quotes, pc.list_parent_indices(chunk["time"]).to_numpy())
+            # The years of a series stay together, so that its names compress in the next shuffle.
+            yield dated(years).sort_by([(key, "ascending") for key in keys])
+
+    census = census or take_census(offers, "store")
+    tasks = tasks_for(offers, census.rows)
+    place = F.xxhash64("store", F.when(census.is_crowded, F.col("product")))
     times = {"year": F.trunc(utc_day("timestamp"), "year"), "time": F.unix_micros("timestamp")}
     quotes = priced(offers).withColumns(times | values).select(*keys, *listed)
     shape = quotes.select(*keys, *(F.array(name).alias(name) for name in listed))
     result = shape.select(*keys, F.array(F.lit(None).cast("date")).alias("day"), *prices).schema
-    tasks = tasks_for(offers, offers.count() if count is None else count)
-    # The years of a series stay together, so that its names compress in this shuffle and in the next.
-    pieces = quotes.mapInArrow(pack, shape.schema).repartition(tasks, *SERIES)
-    return pieces.sortWithinPartitions(*sort_key(SERIES), "year").mapInArrow(unite, result)
+    parcels = quotes.withColumn("bucket", F.pmod(place, max(tasks, MIN_BUCKETS))).mapInArrow(pack, PARCEL)
+    return parcels.repartition(tasks, "bucket").sortWithinPartitions("bucket").mapInArrow(unite, result)
 
 
 def lined_up(years: DataFrame, count: int) -> DataFrame:

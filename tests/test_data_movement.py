@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from shelfwatch.functions import batches
 from shelfwatch.models import layout_rules, name_prices, price_forecast
 from shelfwatch.operators import competition, extraction, key_filter, marketplace, series
 from shelfwatch.plans import exports, prices, snapshots, warehouse
@@ -338,3 +339,46 @@ def test_repricing_sorts_lists_in_as_many_tasks_as_the_history_fills(spark, load
         ("Shop", date(2023, 12, 1), 30, 0, 0, None),
         ("Shop", date(2024, 1, 1), 60, 30, 30, pytest.approx((0.25 + 0.6) / 2)),
     ]
+
+
+def test_the_store_index_shuffles_a_load_as_one_compressed_row_per_store(spark, tmp_path, monkeypatch):
+    def noting(self, *arguments):
+        shuffled.append(self.toArrow())
+        return repartition(self, *arguments)
+
+    names = [(store, f"Mesa de comedor {number}") for store in "ABC" for number in range(500)]
+    offers = [offer(name, 100.0 + day, at(days=day), store) for day in range(2) for store, name in names]
+    shuffled, frames = [], type(spark.range(0))
+    repartition = frames.repartition
+    monkeypatch.setattr(frames, "repartition", noting)
+    days = sorted(prices.store_price_index(spark, write_tables(tmp_path, offer_history=offers)).collect())
+    assert [(row.matched, row.price_index) for row in days] == [(0, 100), (500, pytest.approx(101))] * 3
+    (moved,) = shuffled
+    assert len(moved) <= 3 and moved.nbytes < 16 * len(offers)
+
+
+@pytest.mark.parametrize("large_types", ["false", "true"])
+def test_closes_of_crowded_small_and_nameless_stores_are_united_from_many_parcels(
+    spark, small_chunks, settings, monkeypatch, large_types
+):
+    settings({"spark.sql.execution.arrow.useLargeVarTypes": large_types})
+    monkeypatch.setattr("shelfwatch.operators.relational.ROWS_PER_TASK", 160)
+    names = [(store, f"Mesa {number}") for store in ("Large", None) for number in range(5)]
+    names += [("Large", None), ("Small", "Mesa 0"), ("Small", None)]
+    quotes = [(-31, 1, 7.0), (0, 2, 3.0), (0, 1, 1.0), (0, 2, 2.0), (0, 2, 2.0), (1, 0, 5.0)]
+    offers = [offer(name, price, at(days=d, hours=h), store) for d, h, price in quotes for store, name in names]
+    closes = series.daily_closes(frame(spark, "offer_history", offers)).select("store", "product", "day", "price")
+    expected = [(*name, at(days=d).date(), price) for name in names for d, price in [(-31, 7.0), (0, 2.0), (1, 5.0)]]
+    assert sorted(map(tuple, closes.collect()), key=str) == sorted(expected, key=str)
+
+
+def test_the_results_of_a_chunk_leave_python_between_the_reads_of_the_next():
+    def read():
+        for number in range(7):
+            events.append("read")
+            yield pa.record_batch({"number": [number]})
+
+    events = []
+    for result in batches.chunkwise(read(), 24, lambda chunk: (chunk[n : n + 1] for n in range(len(chunk)))):
+        events.extend(result["number"].to_pylist())
+    assert events == [*["read"] * 4, 0, "read", 1, "read", 2, "read", 3, 4, 5, 6]
