@@ -23,24 +23,27 @@ def exact_median(counts: DataFrame, keys: Sequence[str], value: str) -> DataFram
     ``counts`` has the keys, the ``value`` and how often it occurs, as ``count``. Spark's own
     ``median`` holds all of a group's distinct values in one task's memory. Here a histogram of
     narrow bands finds where the middle ranks lie, and only those one or two bands are sorted.
+    The values are shuffled once, by band. They are summed where they land, and the middle bands come to them.
     """
-    banded = counts.where(F.isnotnull(value)).select(
-        *keys, value, "count", F.floor(F.log(value) * BANDS_PER_LOG_UNIT).alias("band")
-    )
+    band = F.struct(*keys, F.floor(F.log(value) * BANDS_PER_LOG_UNIT).alias("number"))
+    banded = counts.where(F.isnotnull(value)).select(band.alias("band"), value, "count").repartition("band")
     holds_middle = "upto >= (total + 1) DIV 2 AND upto - count <= total DIV 2"
-    group, band = Window.partitionBy(*keys), [*keys, "band"]
+    group = Window.partitionBy(*keys)
+    # Mentioning the value lets the histogram read the same shuffle as the join.
+    histogram = banded.groupBy("band").agg(F.sum(F.when(F.isnotnull(value), F.col("count"))).alias("count"))
     middle_bands = (
-        banded.groupBy(*band)
-        .agg(F.sum("count").alias("count"))
-        .withColumns({"upto": F.sum("count").over(group.orderBy("band")), "total": F.sum("count").over(group)})
+        histogram.select("band.*", "count")
+        .withColumns({"upto": F.sum("count").over(group.orderBy("number")), "total": F.sum("count").over(group)})
         .where(holds_middle)
-        .selectExpr(*band, "total", "upto - count AS below")
+        .withColumn("band", F.struct(*keys, "number"))
+        .selectExpr("band", "total", "upto - count AS below")
     )
-    so_far = Window.partitionBy(*band).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = Window.partitionBy("band").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        lookup(banded, middle_bands, band, "inner")
+        banded.join(middle_bands, "band")
         .withColumn("upto", F.col("below") + F.sum("count").over(so_far))
         .where(holds_middle)
+        .select("band.*", value)
         .groupBy(*keys)
         .agg(F.avg(value).alias("median"))
     )
@@ -57,4 +60,6 @@ def median_of_lists(lists: DataFrame, keys: Sequence[str], work: str) -> DataFra
     tasks = tasks_for(lists, lists.select(F.sum(F.size("counts"))).first()[0] or 0)
     few = lookup(lists, crowded, keys, "left_anti").repartition(tasks, *keys).select(*keys, F.inline("counts"))
     medians = few.groupBy(*keys).agg(F.percentile("value", 0.5, F.col("count")).alias("median"))
-    return medians.unionByName(exact_median(many, keys, "value"))
+    # A value that very many lists share is added up first, or its band would crowd one task.
+    distinct = many.groupBy(*keys, "value").agg(F.sum("count").alias("count"))
+    return medians.unionByName(exact_median(distinct, keys, "value"))

@@ -382,3 +382,15 @@ def test_the_results_of_a_chunk_leave_python_between_the_reads_of_the_next():
     for result in batches.chunkwise(read(), 24, lambda chunk: (chunk[n : n + 1] for n in range(len(chunk)))):
         events.extend(result["number"].to_pylist())
     assert events == [*["read"] * 4, 0, "read", 1, "read", 2, "read", 3, 4, 5, 6]
+
+
+@pytest.mark.parametrize("broadcast_bytes, shuffles", [("-1", 2), ("10m", 1)])
+def test_repricing_shuffles_its_steps_by_band_only_once(spark, tmp_path, settings, broadcast_bytes, shuffles):
+    settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes})
+    quoted = [100.0, 110.0, 110.0, 55.0, 66.0, 132.0]
+    offers = [offer("Mesa", price, at(days=3 + d), store) for store in ("A", None) for d, price in enumerate(quoted)]
+    months = prices.repricing_frequency(spark, write_tables(tmp_path, offer_history=offers))
+    # One shuffle moves the steps, and one the middle bands unless they are broadcast.
+    assert sum(bool(re.search(r"- Exchange hash.*band", line)) for line in executed_plan(months)) == shuffles
+    expected = (date(2024, 2, 1), 5, 3, 1, pytest.approx((0.2 + 0.5) / 2))
+    assert {row.store: row[1:] for row in months.collect()} == {"A": expected, None: expected}
